@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.text import ascii_only, ascii_upper
-from nearloci.kernels.arrays import slabs
+from nearloci.kernels.arrays import RESIDUES, slabs
 from nearloci.kernels.sets import distinct_words, nearest_sets
 from nearloci.operators.annotate import project_hits
 from nearloci.operators.clusters import merged_gene_sets
@@ -64,14 +64,17 @@ def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def protein_families(proteins: DataFrame, hits: DataFrame, min_jaccard: Fraction = Fraction(1, 4)) -> DataFrame:
     """Group the proteins without any hit into families by the words of eight residues that they share.
 
-    A family is named after its least member. Proteins with equal sequences are compared as one.
+    A family is named after its least member. Proteins with equal sequences are compared as one, except that
+    a protein without any word always stands alone.
     """
     sequences = F.array_join(F.sort_array(F.collect_set(ascii_upper(ascii_only(F.col("residues"))))), " ")
+    has_words = F.col("residues").rlike(f"[{RESIDUES}]{{{WORD_LENGTH}}}")
+    identity = F.when(has_words, F.col("residues")).otherwise(F.to_json(F.struct(*PROTEIN)))
     unmatched = materialize(
         proteins.groupBy(*PROTEIN)
         .agg(sequences.alias("residues"))
         .join(project_hits(hits).select(*PROTEIN).distinct(), PROTEIN, "left_anti")
-        .withColumn("digest", F.unhex(F.sha2("residues", 256)))
+        .withColumn("digest", F.unhex(F.sha2(identity, 256)))
     )
     sets = materialize(
         unmatched.select("digest", "residues")

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nearloci.workspace import materialize
@@ -119,12 +119,16 @@ def chains(
         The keys, ``first_at`` and ``last_at`` (the run's positions, also visible to ``linked`` and
         ``merge``), the merged columns, and ``chain_no``, which counts a group's runs from 1.
     """
+
+    def continues(window: WindowSpec) -> Column:
+        return F.lag("first_at").over(window).isNotNull() & linked(lambda name: F.lag(name).over(window))
+
     block = Window.partitionBy(*keys, "_block").orderBy("first_at")
     fragments = (
         rows.withColumns({"first_at": F.col(position), "last_at": F.col(position), "_block": block_of(position, scale)})
         .withColumns(
             {
-                "_opens": F.when(linked(lambda name: F.lag(name).over(block)), 0).otherwise(1),
+                "_opens": F.when(continues(block), 0).otherwise(1),
                 "_is_last": F.lead("first_at").over(block).isNull(),
             }
         )
@@ -136,10 +140,10 @@ def chains(
     # Inner fragments keep their block as lane. Edge fragments share the null lane, where the last of a
     # block also counts the inner ones before it, which makes ``_chain`` the true number there.
     lane = Window.partitionBy(*keys, "_lane").orderBy("first_at")
-    continues = F.expr("_run = 1") & linked(lambda name: F.lag(name).over(lane))
+    n_opened = F.expr("IF(_is_last, greatest(_run - 1, 1), 1)")
     merged = (
         fragments.withColumn("_lane", F.expr("IF(_run = 1 OR _is_last, NULL, _block)"))
-        .withColumn("_opens", F.when(continues, 0).otherwise(F.expr("IF(_is_last, greatest(_run - 1, 1), 1)")))
+        .withColumn("_opens", F.when(F.expr("_run = 1") & continues(lane), 0).otherwise(n_opened))
         .withColumn("_chain", F.sum("_opens").over(lane.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*keys, "_lane", "_chain")
         .agg(*_extent(), *merge)

@@ -1,7 +1,8 @@
 """Plain SQL, in DuckDB's dialect, that states what the analyses return.
 
 Each file in ``sql/`` holds one query over the collection's tables and is named for what it computes. A line
-``-- uses: a, b`` lets it read the results of other files as tables.
+``-- uses: a, b`` lets it read the results of other files as tables. ``${name}`` stands for the whole of
+another statement, which then reads the tables that a surrounding ``WITH`` puts in place of the usual ones.
 """
 
 import re
@@ -27,4 +28,4 @@ def _used_by(name: str) -> list[str]:
 def statement(name: str) -> str:
     """The named query with everything it uses, ready to run."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_text(step)})" for step in (*_used_by(name), name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return re.sub(r"\$\{(\w+)\}", lambda inner: statement(inner[1]), f"WITH {steps}\nSELECT * FROM {name}")
