@@ -46,8 +46,7 @@ def _result_file_pattern(extension: str) -> str:
 
 def has_ordinal(protein: Column | str) -> Column:
     """Whether a protein is named ``<scaffold>_<ordinal>``."""
-    ordinal = F.substring_index(protein, "_", -1)
-    return (F.octet_length(protein) > F.octet_length(ordinal) + 1) & matches(ordinal, _DIGITS)
+    return matches(protein, f".+_{_DIGITS}")
 
 
 def scaffold_of(protein: Column | str) -> Column:

@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from nearloci.functions.text import ascii_only, ascii_upper, chunks, without_suffix
 from nearloci.kernels import codons
@@ -35,6 +35,16 @@ def _translate_genes(genes: pa.Array) -> pa.Array:
     return codons.translate_genes(genes)
 
 
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in ("n_bases", "n_gc", "n_ambiguous")]))
+def _count_bases(sequences: pa.Array) -> pa.Array:
+    return codons.count_bases(sequences)
+
+
+def base_counts(bases: Column) -> Column:
+    """A struct of ``n_bases``, ``n_gc`` and ``n_ambiguous``, the characters outside ACGT, in either case."""
+    return _count_bases(ascii_only(bases))
+
+
 def translate_gene(bases: Column) -> Column:
     """Translate a gene's whole codons: ``M`` for its start codon, ``*`` for a stop, ``X`` if ambiguous."""
     return _translate_genes(ascii_only(bases))

@@ -57,6 +57,14 @@ def chunks(text: Column | str, width: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{width}}}"), 0)
 
 
+def computed_once(value: Column) -> Column:
+    """``value``, for one column of a ``select``, such that later filters read it instead of repeating the work.
+
+    Spark copies an expression into each filter that it pushes down, but can't push one past a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def parse_field(text: Column, kind: DataType) -> Column:
     """Read a field as ``kind``; null if it is empty, not a plain number, or too large for the type."""
     if isinstance(kind, StringType):

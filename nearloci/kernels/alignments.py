@@ -13,18 +13,18 @@ from nearloci.kernels.placements import CELLS_AT_ONCE, LETTERS, SPACED, ProteinS
 BACKGROUND = (7.9, 1.5, 5.4, 6.7, 4.0, 7.0, 2.3, 5.9, 5.9, 9.6, 2.4, 4.1, 4.8, 4.0, 5.4, 6.8, 5.4, 6.7, 1.1, 3.0)
 
 # A pair is aligned if an ungapped stretch scores this many bits above what its size gives by chance.
-FILTER_BITS = 3.0
+FILTER_BITS = 5.0
 
 # The prior odds, in bits, against a match being due to composition alone.
 BIAS_PRIOR_BITS = 8.0
 
 
 def _promising(slab: ProteinSlab, scores: np.ndarray, match: np.ndarray) -> np.ndarray:
-    """The proteins that have a good ungapped stretch on a diagonal with at least two seeds."""
+    """The proteins that have a good ungapped stretch on a diagonal with at least three seeds."""
     size = len(scores)
     at, position = (np.concatenate(part) for part in zip(*(slab.seed_matches(scores, seed) for seed in SPACED)))
     keys = np.sort((at - position + size) * len(slab.starts) + slab.owner[at])
-    keys = keys[1:][keys[1:] == keys[:-1]]
+    keys = keys[2:][keys[2:] == keys[:-2]]
     diagonal, protein = np.divmod(keys[run_starts(keys)], len(slab.starts))
     windows = sliding_window_view(np.pad(slab.codes, size), size)
     positions, best = np.arange(size), np.zeros(len(protein))

@@ -55,6 +55,14 @@ def translate_genes(genes: pa.Array) -> pa.Array:
     return pc.if_else(genes.is_valid(), to_texts(letters, n_codons), None)
 
 
+def count_bases(sequences: pa.Array) -> pa.Array:
+    """A struct of ``n_bases``, ``n_gc`` and ``n_ambiguous`` for each sequence."""
+    bases, starts, lengths = encode(sequences, BASES)
+    n_gc = np.add.reduceat((bases == BASES.index("C")) | (bases == BASES.index("G")), starts, dtype=np.int64)
+    n_ambiguous = np.add.reduceat(bases == len(BASES), starts, dtype=np.int64) - 1
+    return pa.StructArray.from_arrays([lengths, n_gc, n_ambiguous], ["n_bases", "n_gc", "n_ambiguous"])
+
+
 class Frame(NamedTuple):
     """One reading frame; ``bases`` and ``codons`` run along its own strand."""
 

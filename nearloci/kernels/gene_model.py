@@ -73,6 +73,12 @@ class ModelledTiles:
         self.bases, self.starts, self.lengths = encode(tiles["bases"], BASES)
         self.owner = np.repeat(np.arange(tiles.num_rows, dtype=np.int32), self.lengths + 1)
 
+    def own_bases(self) -> np.ndarray:
+        """Where the bases outside the tiles' margins lie."""
+        first_pos, own_from, own_to = (self.tiles[name].to_numpy() for name in ("first_pos", "own_from", "own_to"))
+        last_pos = np.minimum(own_to, first_pos + self.lengths - 1)
+        return ranges(self.starts + own_from - first_pos, last_pos - own_from + 1)
+
     def _tile_of(self, frame: Frame, codon: np.ndarray) -> np.ndarray:
         return self.owner.take(frame.leftmost_base(codon, codon), mode="clip")
 
@@ -97,7 +103,8 @@ class ModelledTiles:
         last = end - ~has_stop
         places = np.arange(UPSTREAM_BASES)
         before = frame.upstream(first, UPSTREAM_BASES)
-        start_bits = self.model.starts[tile, frame.codons[first]] + self.model.upstream[tile[:, None], places, before].sum(1)
+        upstream_bits = self.model.upstream[tile[:, None], places, before].sum(axis=1)
+        start_bits = self.model.starts[tile, frame.codons[first]] + upstream_bits
         score = self.coding_bits(frame, first, last) + np.round(start_bits, 3) * has_start - COST_OF_A_GENE
         kept = (has_stop | self._is_off_the_end(frame, end, tile)) & (3 * (last - first + 1) >= min_bases) & (score > 0)
         found = {"first": first, "last": last, "has_start": has_start, "has_stop": has_stop, "score": score}
@@ -155,8 +162,9 @@ def count_genes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codons, n_inner = codons_at_each_base(bases), lengths // 3 - 1
         inner = np.repeat(starts, n_inner) + 3 * ranges(np.ones_like(n_inner), n_inner)
         before = encode(genes["upstream"].combine_chunks(), BASES)[0].reshape(-1, UPSTREAM_BASES + 1)[:, :-1]
+        own = slab.own_bases()
         seen = {
-            "bases": (genomes.indices.to_numpy()[slab.owner], slab.bases),
+            "bases": (genomes.indices.to_numpy()[slab.owner[own]], slab.bases[own]),
             "codons": (np.repeat(genome, n_inner), codons[inner]),
             "starts": (genome, codons[starts]),
             "upstream": (genome[:, None], before + _N_LETTERS * np.arange(UPSTREAM_BASES)),

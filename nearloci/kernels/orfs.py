@@ -8,7 +8,7 @@ import pyarrow as pa
 from nearloci.kernels.arrays import BASES, encode, ranges, slabs, to_texts
 from nearloci.kernels.codons import AMINO_ACID, Frame, open_reading_frames, six_frames
 
-SLAB_BASES = 1_000_000
+SLAB_BASES = 500_000
 UPSTREAM_BASES = 20
 
 _LETTERS = np.frombuffer(f"{BASES}N".encode(), np.uint8)

@@ -15,18 +15,18 @@ def fit(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegress
 
     One light, featureless example of each class is added, so that a model exists for any input.
     """
-    examples = rows.where(F.col(label).isNotNull()).selectExpr(
-        f"array({', '.join(f'double({feature})' for feature in features)}) AS x", f"double({label}) AS label", "1D AS weight"
-    )
-    prior = rows.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {len(features)})", "double(id)", "0.1D")
-    training = examples.union(prior).select(array_to_vector(F.col("x")).alias("features"), "label", "weight")
+    values = F.array(*(F.expr(feature).cast("double") for feature in features)).alias("values")
+    examples = rows.select(values, F.expr(f"double({label}) AS label"), F.expr("1D AS weight")).dropna(subset="label")
+    prior = rows.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id", F.lit(0.1))
+    training = examples.union(prior).withColumn("features", array_to_vector(F.col("values")))
     return LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
 
 
 def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
     """The model as a plain expression, to six decimals, which hides the order in which Spark added things up."""
-    terms = (f"{weight!r}D * double({feature})" for weight, feature in zip(model.coefficients.toArray().tolist(), features))
-    return F.expr(f"round(1 / (1 + exp(-({model.intercept!r}D + {' + '.join(terms)}))), 6)")
+    weights = model.coefficients.toArray().tolist()
+    terms = " + ".join(f"{weight!r}D * double({feature})" for weight, feature in zip(weights, features))
+    return F.expr(f"round(1 / (1 + exp(-({model.intercept!r}D + {terms}))), 6)")
 
 
 def save(spark: SparkSession, model: LogisticRegressionModel, path: str) -> None:

@@ -35,7 +35,9 @@ def learn_coding_orfs(scaffolds: DataFrame, calls: DataFrame, model_path: str, n
     """
     stop = [*SCAFFOLD, "strand", "stop"]
     called = calls.withColumns({"scaffold": scaffold_of("protein"), "stop": stop_position()}).select(*stop).distinct()
-    described, called = run_together(calls.sparkSession, partial(_described_orfs, scaffolds), partial(materialize, called))
+    described, called = run_together(
+        calls.sparkSession, partial(_described_orfs, scaffolds), partial(materialize, called)
+    )
     marked = described.withColumn("stop", stop_position()).join(called.selectExpr("*", "true AS hit"), stop, "left")
     orfs = materialize(
         join_aggregate(marked, called.selectExpr("genome", "false AS miss").distinct(), ["genome"], "left").selectExpr(

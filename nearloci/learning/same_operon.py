@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from nearloci.functions.names import has_ordinal, ordinal_of, scaffold_of
 from nearloci.learning import classifier
 from nearloci.operators.annotate import split_protein_name
-from nearloci.operators.orf_index import one_per_site, sound_orfs
-from nearloci.schemas import PROTEIN, SITE
+from nearloci.operators.orf_index import genes_at
+from nearloci.schemas import PROTEIN
 from nearloci.workspace import materialize
 
 # Spacing matters only between genes of one strand, and differently for direct neighbours and for the rest.
@@ -31,7 +31,7 @@ FEATURES = [
 def describe_pairs(pairs: DataFrame, orfs: DataFrame) -> DataFrame:
     """Add spacing and strands to the pairs whose ``protein_a`` and ``protein_b`` lie on one scaffold."""
     named = split_protein_name(pairs.selectExpr("genome", "explode(array(protein_a, protein_b)) AS protein"))
-    genes = one_per_site(sound_orfs(orfs).join(named.select(*SITE).distinct(), SITE, "left_semi"))
+    genes = genes_at(named, orfs)
     genes = materialize(genes.selectExpr(*PROTEIN, "struct(scaffold, protein_id, start_pos, end_pos, strand) AS gene"))
     return (
         pairs.join(genes.toDF("genome", "protein_a", "a"), ["genome", "protein_a"])
@@ -64,10 +64,11 @@ def learn_same_operon(labels: DataFrame, orfs: DataFrame, model_path: str) -> Da
 def tune_distance_threshold(labels: DataFrame, annotated: DataFrame, max_threshold: int = 50) -> DataFrame:
     """How well each distance threshold reproduces the training labels on matched genes, and which is best."""
     matched = annotated.select(*PROTEIN).distinct()
-    on_one_scaffold = has_ordinal("protein_a") & has_ordinal("protein_b") & (scaffold_of("protein_a") == scaffold_of("protein_b"))
+    on_one_scaffold = scaffold_of("protein_a") == scaffold_of("protein_b")
     distance = F.least(F.abs(ordinal_of("protein_a") - ordinal_of("protein_b")), F.lit(max_threshold + 1))
     histogram = (
-        labels.where(F.expr("NOT held_out AND same_operon IS NOT NULL") & on_one_scaffold)
+        labels.where("NOT held_out AND same_operon IS NOT NULL")
+        .where(has_ordinal("protein_a") & has_ordinal("protein_b") & on_one_scaffold)
         .withColumns({"distance": distance, "protein": F.expr("explode(array(protein_a, protein_b))")})
         .join(matched, PROTEIN, "left_semi")
         .groupBy("label_id", "same_operon", "distance")
@@ -88,8 +89,9 @@ def tune_distance_threshold(labels: DataFrame, annotated: DataFrame, max_thresho
         )
         .selectExpr("*", "coalesce(try_divide(2 * n_tp, 2 * n_tp + n_fp + n_fn), 0) AS f1")
     )
+    best = F.expr("max_by(threshold, struct(f1, -threshold))")
     return (
-        rated.agg(F.expr("collect_list(struct(*)) AS rated"), F.expr("max_by(threshold, struct(f1, -threshold)) AS best"))
+        rated.agg(F.expr("collect_list(struct(*)) AS rated"), best.alias("best"))
         .selectExpr("inline(rated)", "best")
         .selectExpr(*rated.columns, "threshold = best AS is_best")
     )

@@ -22,9 +22,9 @@ def project_metadata(metadata: DataFrame, extra: Sequence[str] = ()) -> DataFram
 
 def split_protein_name(rows: DataFrame) -> DataFrame:
     """Add ``scaffold`` and ``protein_id``, leaving out the rows that :func:`malformed_names` returns."""
-    return rows.where(has_ordinal("protein")).withColumns(
-        {"scaffold": scaffold_of("protein"), "protein_id": ordinal_of("protein")}
-    )
+    # As a filter, the check would be copied to every table joined by protein, and run on all its rows too.
+    parts = F.struct(scaffold_of("protein").alias("scaffold"), ordinal_of("protein").alias("protein_id"))
+    return rows.select("*", F.inline(F.when(has_ordinal("protein"), F.array(parts))))
 
 
 def malformed_names(hits: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def annotate_hits(hits: DataFrame, orfs: DataFrame, metadata: DataFrame, extra:
     Spark broadcasts the metadata while its measured size allows, and splits hot keys otherwise.
     """
     listed = project_hits(hits).join(project_metadata(metadata), "query_name", "left_semi")
-    located = join_orfs(split_protein_name(listed), orfs)
+    located = split_protein_name(join_orfs(listed, orfs))
     return join_metadata(located, metadata, extra).select(*extra, *ANNOTATED)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearloci.operators.joins import join_ranges
 from nearloci.operators.layout import anchor_place
 from nearloci.operators.ordered import chains, concatenated, running
-from nearloci.operators.orf_index import one_per_site, sound_orfs
+from nearloci.operators.orf_index import genes_at
 from nearloci.operators.proximity import DEFAULT_THRESHOLD, NO_THRESHOLD, check_threshold
 from nearloci.schemas import CLUSTER, SCAFFOLD, SITE
 from nearloci.workspace import materialize
@@ -128,7 +128,7 @@ def basepair_clusters(annotated: DataFrame, orfs: DataFrame, max_gap: int = 5000
     A gene is measured against the furthest end of all genes that start before it, so a long gene links
     others beyond those nested in it.
     """
-    genes = one_per_site(sound_orfs(orfs).join(annotated.select(*SITE).distinct(), SITE, "left_semi"))
+    genes = genes_at(annotated, orfs)
     totals = [
         F.expr("max(end_pos) AS end_pos"),
         F.expr("sum(n_orfs) AS n_orfs"),

@@ -67,39 +67,44 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     top, bottom = min_jaccard.as_integer_ratio()
 
     def enough(overlap: str, size: str, other_size: str) -> str:
+        """SQL for: this overlap makes sets of these sizes similar."""
         return f"{top + bottom}L * {overlap} >= {top}L * ({size} + {other_size})"
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.distinct()
-            .repartition(task_count(sets.sparkSession), "other")
+    def components_of(candidates: DataFrame) -> DataFrame:
+        """Link ``a`` to ``b`` wherever the sets ``id`` and ``other`` turn out to be similar."""
+        return connected_components(
+            candidates.select("id", "other", "a", "b")
+            .distinct()
+            .repartition(task_count(sets.sparkSession))
             .join(sets.selectExpr("id AS other", "tokens AS other_tokens"), "other")
             .join(sets.select("id", "tokens"), "id")
             .where(enough("size(array_intersect(tokens, other_tokens))", "size(tokens)", "size(other_tokens)"))
         )
 
     # A set looks for partners no larger than itself. ``rest`` bounds their overlap if this is the rarest
-    # token they share, and the smaller partner needs more of its tokens, so it is filed under fewer.
+    # token they share. The smaller partner needs more of its tokens, so it is filed under fewer.
     probes = materialize(_shared_tokens(sets).where(f"{bottom}L * rest >= {top}L * size"))
-    filed = enough("rest", "size", "size")
+    is_filed = enough("rest", "size", "size")
 
-    pivots = probes.where(filed).groupBy("token").agg(F.expr("min(struct(size, id)) AS pivot"))
-    stars = join_aggregate(probes, pivots, ["token"]).where(f"id != pivot.id AND {enough('rest', 'size', 'pivot.size')}")
-    first = connected_components(verified(stars.selectExpr("id", "pivot.id AS other")).selectExpr("id AS a", "other AS b"))
+    pivots = probes.where(is_filed).groupBy("token").agg(F.expr("min(struct(size, id)) AS pivot"))
+    first = components_of(
+        join_aggregate(probes, pivots, ["token"])
+        .where(f"id != pivot.id AND {enough('rest', 'size', 'pivot.size')}")
+        .selectExpr("id", "pivot.id AS other", "id AS a", "pivot.id AS b")
+    )
 
-    probes = with_component(probes, "id", first).withColumnRenamed("component", "a")
-    holders = probes.where(filed).selectExpr("token", "a AS b", "id AS other", "size AS other_size", "rest AS other_rest")
+    probes = with_component(probes, "id", first).selectExpr("token", "component AS a", "id", "size", "rest")
+    holders = probes.where(is_filed).toDF("token", "b", "other", "other_size", "other_rest")
     groups = holders.groupBy("token", "b").agg(
         F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
     )
-    across = (
+    second = components_of(
         probes.join(groups, "token")
         .where(f"a != b AND least_size <= size AND {enough('least(rest, most_rest)', 'size', 'least_size')}")
         .join(holders, ["token", "b"])
         .where("other_size < size OR (other_size = size AND other < id)")
         .where(enough("least(rest, other_rest)", "size", "other_size"))
     )
-    second = connected_components(verified(across.select("id", "other", "a", "b")).select("a", "b").distinct())
 
     grouped = with_component(sets.select("id"), "id", first).withColumnRenamed("component", "group")
     return with_component(grouped, "group", second).select("id", "component")

@@ -1,33 +1,27 @@
 """Checks on delivered files, and which genomes still need a run."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearloci.functions.names import split_orf_header
+from nearloci.functions.sequences import base_counts
 from nearloci.functions.text import first_word
 from nearloci.operators.audits import add_up
 from nearloci.sources import fasta, hit_tables
 from nearloci.sources.files import TextFiles
 
 
-def _n_ambiguous() -> Column:
-    return F.length(F.regexp_replace("sequence", "[ACGTacgt]+", ""))
-
-
 def assembly_stats(records: DataFrame) -> DataFrame:
     """Each genome's size, fragmentation (N50) and GC content, from its non-empty FASTA records.
 
     N50 is read off the genome's histogram of record lengths, which has at most sqrt(2 * bases) rows.
     """
-    without_gc = "replace(replace(replace(replace(sequence, 'G'), 'C'), 'g'), 'c')"
     histogram = (
-        records.select("genome", F.expr("bigint(length(sequence)) AS length"), "sequence")
-        .groupBy("genome", "length")
+        records.select("genome", base_counts(F.col("sequence")).alias("counts"))
+        .groupBy("genome", F.col("counts.n_bases").alias("length"))
         .agg(
             F.count("*").alias("n_records"),
-            F.sum("length").alias("n_bases"),
-            F.sum(_n_ambiguous()).alias("n_ambiguous"),
-            F.expr(f"sum(length - length({without_gc})) AS n_gc"),
+            *(F.sum(f"counts.{name}").alias(name) for name in ("n_bases", "n_gc", "n_ambiguous")),
         )
         .where("n_bases > 0")
     )
@@ -56,7 +50,7 @@ def validate_genome_files(files: TextFiles) -> DataFrame:
         .agg(
             F.count_if(is_record).alias("n_records"),
             F.count_if(is_record & (F.col("sequence") == "")).alias("n_empty"),
-            F.sum(F.when(is_record, _n_ambiguous())).alias("n_ambiguous"),
+            F.sum(F.when(is_record, F.length(F.regexp_replace("sequence", "[ACGTacgt]+", "")))).alias("n_ambiguous"),
             F.count_if(~is_record & F.expr("header != '' OR sequence != ''")).alias("n_preambles"),
         )
         .selectExpr("*", "IF(name = '', n_records, 0) AS n_unnamed", "IF(name != '', n_records - 1, 0) AS n_repeated")

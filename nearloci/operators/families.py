@@ -47,7 +47,9 @@ def gene_modules(gene_sets: DataFrame, min_shared: int = 2, min_jaccard: float =
     links = materialize(strong.selectExpr("gene_a AS a", "gene_b AS b"))
     degrees = links.selectExpr("explode(array(a, b)) AS gene_name").groupBy("gene_name").count()
     genes = with_component(clusters_per_gene(gene_sets), "gene_name", connected_components(links))
-    modules = genes.groupBy("component").agg(F.min("gene_name").alias("module_label"), F.count("*").alias("module_size"))
+    modules = genes.groupBy("component").agg(
+        F.min("gene_name").alias("module_label"), F.count("*").alias("module_size")
+    )
     return (
         genes.join(modules, "component")
         .join(degrees, "gene_name", "left")
@@ -102,7 +104,9 @@ def conserved_gap_families(families: DataFrame, gap_genes: DataFrame, clusters:
         .join(clusters.select(*CLUSTER, "gene_set"), CLUSTER)
     )
     recurring = visits.groupBy(*family).agg(
-        F.sum("count").alias("n_inside"), F.count("*").alias("n_clusters"), F.count_distinct("genome").alias("n_genomes")
+        F.sum("count").alias("n_inside"),
+        F.count("*").alias("n_clusters"),
+        F.count_distinct("genome").alias("n_genomes"),
     )
     met = visits.selectExpr(*FAMILY, "explode(gene_set) AS companion_gene").groupBy(*FAMILY, "companion_gene").count()
     companions = first_per_group(met, FAMILY, [F.desc("count"), "companion_gene"]).drop("count")

@@ -9,19 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.functions.text import DECIMAL, matches, parse_field
+from nearloci.functions.text import parse_field
 from nearloci.kernels.alignments import find_domains
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.library import ProfileLibrary
 from nearloci.operators.ranking import first_per_group
 from nearloci.operators.search import searchable
 from nearloci.schemas import DOUBLE, HIT
-from nearloci.sources.profiles import MILLIBITS, model_lines, tagged_word
+from nearloci.sources.profiles import COST, MILLIBITS, SPACE, model_lines, tagged_word
 
 # -ln(p) of the moves m->m, m->i, m->d, i->m, i->i, d->m and d->d, for profiles that give none.
 DEFAULT_TRANSITIONS = "0.02 4.6 4.6 0.62 0.77 0.49 0.96"
 
-_TRANSITION_LINE = rf"(?:\*|{DECIMAL})(?: (?:\*|{DECIMAL})){{6}}"
+_TRANSITION_LINE = rf"{COST}(?:{SPACE}++{COST}){{6}}(?!{SPACE}*+\S)"
 _IMPOSSIBLE_MOVE = -100_000
 
 
@@ -31,12 +31,12 @@ def gapped_library(profiles: DataFrame) -> ProfileLibrary:
     lines = f"IF(size(moves) >= n_positions, {given}, array_repeat('{DEFAULT_TRANSITIONS}', n_positions))"
     score = f"int(least(greatest(rint(-{MILLIBITS} * try_cast(cost AS double) / ln(2)), {_IMPOSSIBLE_MOVE}), 0))"
     return ProfileLibrary(
-        profiles.withColumn("moves", F.filter(model_lines(), lambda line: matches(line, _TRANSITION_LINE))).select(
+        profiles.withColumn("moves", model_lines(_TRANSITION_LINE)).select(
             "query_name",
             "accession",
             "n_positions",
             "scores",
-            F.expr(f"transform({lines}, line -> transform(split(line, ' '), cost -> {score})) AS transitions"),
+            F.expr(rf"transform({lines}, line -> transform(split(line, r'\s+'), cost -> {score})) AS transitions"),
             F.expr("tc_seq AS min_score"),
             F.expr("coalesce(tc_dom, tc_seq) AS tc_dom"),
             parse_field(tagged_word("STATS LOCAL VITERBI"), DOUBLE).alias("mu"),

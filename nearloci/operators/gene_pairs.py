@@ -90,9 +90,10 @@ def gene_colocation_rate(annotated: DataFrame, threshold: int = DEFAULT_THRESHOL
 
 def gene_adjacency(annotated: DataFrame, orfs: DataFrame) -> DataFrame:
     """Pairs of directly adjacent genes, each under its best name, by relative direction and with their spacing."""
-    names = best_hits(annotated, "orf").where("gene_name IS NOT NULL").selectExpr(*SITE, "protein AS named", "gene_name")
+    named = best_hits(annotated, "orf").where("gene_name IS NOT NULL")
+    names = materialize(named.selectExpr(*SITE, "protein AS named", "gene_name"))
     genes = one_per_site(sound_orfs(orfs).join(names, SITE), "named").where("protein = named")
-    genes = genes.selectExpr(*SITE, "struct(gene_name AS name, start_pos, end_pos, strand) AS gene")
+    genes = materialize(genes.selectExpr(*SITE, "struct(gene_name AS name, start_pos, end_pos, strand) AS gene"))
     lower = genes.withColumnRenamed("gene", "low")
     higher = genes.selectExpr(*SCAFFOLD, "protein_id - 1 AS protein_id", "gene AS high")
     return (

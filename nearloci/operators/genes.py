@@ -11,7 +11,7 @@ from nearloci.functions.sequences import prepared_residues, reverse_complement,
 from nearloci.kernels import orfs as orf_kernels
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.ordered import running
-from nearloci.operators.tiles import TILE, cut_regions, cut_tiles, with_scaffold_length
+from nearloci.operators.tiles import TILE, Tiles, cut_regions, cut_tiles, with_scaffold_length
 from nearloci.schemas import COORDINATES, SCAFFOLD
 from nearloci.workspace import materialize
 
@@ -23,17 +23,16 @@ TILE_GENES = (
 )
 
 
-def call_by_tile(scaffolds: DataFrame, caller: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a gene caller on the tiles of all scaffolds and name its genes ``<scaffold>_<ordinal>``.
+def call_by_tile(tiles: Tiles, caller: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a gene caller on all tiles and name its genes ``<scaffold>_<ordinal>``.
 
     ``caller`` maps tiles to rows that begin like ``TILE_GENES``. The few scaffolds of several tiles are
     counted first, so each tile knows its first ordinal and no gene has to be shuffled to get its name.
     """
-    whole, pieces = cut_tiles(scaffolds)
-    counts = caller(pieces.selectExpr("*", "0L AS n_before")).groupBy(*TILE).count()
+    counts = caller(tiles.pieces.selectExpr("*", "0L AS n_before")).groupBy(*TILE).count()
     offsets = running(counts, SCAFFOLD, "tile_no", "sum", "count", "n_before").drop("count")
-    tiles = whole.unionByName(pieces.join(offsets, TILE), allowMissingColumns=True).fillna({"n_before": 0})
-    genes = caller(tiles)
+    numbered = tiles.whole.unionByName(tiles.pieces.join(offsets, TILE), allowMissingColumns=True)
+    genes = caller(numbered.fillna({"n_before": 0}))
     return genes.selectExpr(
         *SCAFFOLD,
         "n_before + rank AS protein_id",
@@ -51,7 +50,7 @@ def find_orfs(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES, sequences: S
     """
     kernel = partial(orf_kernels.find_orfs, min_bases=min_bases, sequences=sequences)
     schema = TILE_GENES + "".join(f", {name} string" for name in sequences)
-    return call_by_tile(scaffolds, lambda tiles: tiles.mapInArrow(kernel, schema))
+    return call_by_tile(cut_tiles(scaffolds), lambda tiles: tiles.mapInArrow(kernel, schema))
 
 
 def predict_genes(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES) -> DataFrame:

@@ -18,7 +18,9 @@ from nearloci.workspace import materialize
 MAX_SETS_IN_ONE_TASK = 20_000
 
 
-def frequent_gene_sets(gene_sets: DataFrame, min_clusters: int = 5, min_share: Fraction = Fraction(1, 100)) -> DataFrame:
+def frequent_gene_sets(
+    gene_sets: DataFrame, min_clusters: int = 5, min_share: Fraction = Fraction(1, 100)
+) -> DataFrame:
     """The sets of two or more genes that recur in clusters and can't be extended without losing one.
 
     ``gene_sets`` comes from :func:`~nearloci.operators.gene_pairs.distinct_gene_sets`. A branch of the search

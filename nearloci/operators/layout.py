@@ -14,14 +14,15 @@ def anchor_place(anchor: str | None) -> Column:
     return F.when(F.col("gene_name") == F.lit(anchor), F.struct(*order))
 
 
+def points_backwards(place: Column) -> Column:
+    """Whether an :func:`anchor_place` is on the reverse strand; false if there is none."""
+    return place["strand"].eqNullSafe(-1)
+
+
 def anchor_orientation(summary: DataFrame, anchor: str | None) -> DataFrame:
     """For each genome that has the anchor, ``invert``: whether its first copy is on the reverse strand."""
-    first_copy = F.min(anchor_place(anchor))
-    return (
-        summary.where(F.col("gene_name") == F.lit(anchor))
-        .groupBy("genome")
-        .agg(first_copy["strand"].eqNullSafe(-1).alias("invert"))
-    )
+    copies = summary.where(F.col("gene_name") == F.lit(anchor))
+    return copies.groupBy("genome").agg(points_backwards(F.min(anchor_place(anchor))).alias("invert"))
 
 
 def join_orientation(panels: DataFrame, summary: DataFrame, anchor: str | None) -> DataFrame:
@@ -38,11 +39,11 @@ def scaffolds_per_genome(summary: DataFrame) -> DataFrame:
 
 def scaffold_extent(summary: DataFrame) -> DataFrame:
     """The stretch of each scaffold that its panel shows."""
-    return (
-        summary.groupBy(*SCAFFOLD)
-        .agg(F.min("start_pos").alias("panel_start"), F.max("end_pos").alias("panel_end"))
-        .selectExpr("*", "panel_end - panel_start + 1 AS panel_length")
-    )
+    return summary.groupBy(*SCAFFOLD).agg(*_extent()).selectExpr("*", "panel_end - panel_start + 1 AS panel_length")
+
+
+def _extent() -> list[Column]:
+    return [F.min("start_pos").alias("panel_start"), F.max("end_pos").alias("panel_end")]
 
 
 def scaffold_features(summary: DataFrame) -> DataFrame:
@@ -95,19 +96,21 @@ def scaffold_panels(summary: DataFrame) -> DataFrame:
 def gene_map_layout(summary: DataFrame, anchor: str | None = None) -> DataFrame:
     """Place every hit on its panel, flipping the genomes whose anchor gene points backwards.
 
-    ``x_start`` and ``x_end`` count from 1 at the panel's left edge. Reads ``summary`` several times, so
-    pass a stored table.
+    ``x_start`` and ``x_end`` count from 1 at the panel's left edge. Reads ``summary`` twice, so pass a
+    stored table.
     """
-    numbered = number_sorted(scaffold_extent(summary).orderBy(*SCAFFOLD), "panel_no", ["genome"])
-    panels = join_orientation(join_aggregate(numbered, scaffolds_per_genome(summary), ["genome"]), summary, anchor)
-    return summary.join(panels, SCAFFOLD).selectExpr(
+    panels = summary.groupBy(*SCAFFOLD).agg(
+        *_extent(), F.expr("1L AS n_panels"), F.min(anchor_place(anchor)).alias("anchor")
+    )
+    numbered = number_sorted(panels.orderBy(*SCAFFOLD), "panel_no", ["genome"], n_panels=F.sum, anchor=F.min)
+    return summary.join(numbered.withColumn("invert", points_backwards(F.col("anchor"))), SCAFFOLD).selectExpr(
         *SCAFFOLD,
         "protein",
         *COORDINATES,
         "gene_name",
         "color",
         "panel_no",
-        "n_scaffolds AS n_panels",
+        "n_panels",
         "panel_start",
         "panel_end",
         "invert",

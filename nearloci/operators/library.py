@@ -36,7 +36,9 @@ class ProfileLibrary:
         stored = materialize(profiles)
         self.profiles = stored.where("min_score IS NOT NULL")
         self.without_cutoff = stored.where("min_score IS NULL").select("query_name")
-        self.n_positions = self.profiles.agg(F.sum("n_positions")).first()[0] or 0
+        n_positions, lowest_cutoff = self.profiles.agg(F.sum("n_positions"), F.min("min_score")).first()
+        self.n_positions = n_positions or 0
+        self.has_cutoffs = lowest_cutoff != -math.inf
 
     @classmethod
     def ungapped(cls, profiles: DataFrame, cutoffs: DataFrame | None = None) -> "ProfileLibrary":

@@ -61,7 +61,9 @@ def edge_clusters(clusters: DataFrame, orfs: DataFrame) -> DataFrame:
     up to 64-fold, and turns counting into a running total plus a bit count.
     """
     spans = materialize(clusters.select(*CLUSTER, "first_id", "last_id"))
-    genes = sound_orfs(orfs).selectExpr(*SCAFFOLD, "protein_id div 64 AS word", "shiftleft(1L, protein_id % 64) AS mask")
+    genes = sound_orfs(orfs).selectExpr(
+        *SCAFFOLD, "protein_id div 64 AS word", "shiftleft(1L, protein_id % 64) AS mask"
+    )
     ends = spans.selectExpr(*SCAFFOLD, "explode(array(first_id div 64, last_id div 64)) AS word", "0L AS mask")
     words = materialize(genes.union(ends).groupBy(*SCAFFOLD, "word").agg(F.expr("bit_or(mask) AS mask")))
     words = words.withColumn("n_genes", F.bit_count("mask"))

@@ -27,21 +27,29 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
-def number_sorted(rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+def number_sorted(
+    rows: DataFrame, name: str, within: Sequence[str] = (), **totals: Callable[[str], Column]
+) -> DataFrame:
     """Number sorted rows from 1, overall or afresh for each value of the leading sort keys ``within``.
 
-    Each partition counts its own rows; the counts of the partitions before it are then added.
+    Each partition counts its own rows; the counts of the partitions before it are then added. The columns
+    named in ``totals`` are replaced by the given sum, minimum or maximum over the row's whole group.
     """
     placed = materialize(rows.withColumns({"_part": F.spark_partition_id(), "_at": F.monotonically_increasing_id()}))
-    parts = placed.groupBy(*within, "_part").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    parts = placed.groupBy(*within, "_part").agg(
+        F.min("_at").alias("_first"),
+        F.count("*").alias("_n"),
+        *(fold(column).alias(column) for column, fold in totals.items()),
+    )
     if within:
         earlier = Window.partitionBy(*within).orderBy("_part")
-        offsets = parts.withColumn("_before", F.sum("_n").over(earlier) - F.col("_n"))
+        whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        folded = {column: fold(column).over(whole) for column, fold in totals.items()}
+        offsets = parts.withColumns({"_before": F.sum("_n").over(earlier) - F.col("_n"), **folded})
     else:
         offsets = _count_earlier(parts, "_part", "ascending")
-    return placed.join(offsets, [*within, "_part"]).select(
-        *rows.columns, F.expr("_before + _at - _first + 1").alias(name)
-    )
+    numbered = placed.drop(*totals).join(offsets, [*within, "_part"])
+    return numbered.selectExpr(*rows.columns, f"_before + _at - _first + 1 AS {name}")
 
 
 def rank_by_count(rows: DataFrame, count: str, name: str, descending: bool = False) -> DataFrame:

@@ -44,6 +44,15 @@ def distinct_genes(orfs: DataFrame) -> DataFrame:
     return one_per_site(sound_orfs(orfs))
 
 
+def genes_at(sites: DataFrame, orfs: DataFrame) -> DataFrame:
+    """The :func:`distinct_genes` at the positions in ``sites``.
+
+    The positions are stored first, so that the planner can see when they are few enough to filter the ORFs
+    where they lie.
+    """
+    return one_per_site(sound_orfs(orfs).join(materialize(sites.select(*SITE).distinct()), SITE, "left_semi"))
+
+
 def orf_index(orfs: DataFrame) -> DataFrame:
     """:func:`distinct_genes` with ``row_no``, the gene's place in genomic order."""
     return number_sorted(distinct_genes(orfs).orderBy(*SITE), "row_no")

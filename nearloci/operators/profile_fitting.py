@@ -18,15 +18,16 @@ from nearloci.workspace import materialize
 EULER_GAMMA = 0.5772156649
 
 
-def calibrate_cutoffs(scored: DataFrame, known_hits: DataFrame) -> DataFrame:
+def calibrate_cutoffs(proteins: DataFrame, profiles: DataFrame, known_hits: DataFrame) -> DataFrame:
     """For each profile, the score of a known hit that separates known hits from the rest with fewest errors.
 
     Rows are first counted per score. A profile has a bounded number of possible scores, so the running
     totals stay small however many proteins there are.
     """
-    known = known_hits.select(*HIT).distinct().withColumn("is_known", F.lit(True))
+    known = known_hits.join(proteins.select(*PROTEIN).distinct(), PROTEIN, "left_semi")
     histogram = (
-        scored.join(known, HIT, "left")
+        profile_search(proteins, ProfileLibrary.ungapped(profiles))
+        .join(materialize(known.selectExpr(*HIT, "true AS is_known").distinct()), HIT, "left")
         .groupBy("query_name", "full_score")
         .agg(F.count("is_known").alias("positives"), F.expr("count_if(is_known IS NULL) AS negatives"))
     )
@@ -49,7 +50,7 @@ def estimate_evalues(proteins: DataFrame, library: ProfileLibrary) -> DataFrame:
     """The ungapped hits, each with an E-value from a Gumbel fit, by moments, to the scores of reversed proteins."""
     hits = profile_search(proteins, library)
     reversed_proteins = searchable(proteins).withColumn("residues", F.reverse("residues"))
-    decoys = best_per_protein(place_profiles(reversed_proteins, ProfileLibrary.ungapped(library.profiles)))
+    decoys = best_per_protein(reversed_proteins, ProfileLibrary.ungapped(library.profiles))
     spread = F.when(F.max("full_score") > F.min("full_score"), F.stddev_pop("full_score"))
     fits = decoys.groupBy("query_name").agg(
         F.count("*").alias("n_decoys"),

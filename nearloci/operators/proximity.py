@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nearloci.operators.ordered import block_of, sort_evenly
 from nearloci.schemas import GENOMIC_ORDER, SCAFFOLD
+from nearloci.session import task_count
 
 DEFAULT_THRESHOLD = 20
 NO_THRESHOLD = -1
@@ -30,10 +31,11 @@ def neighbor_distances(annotated: DataFrame, within: Sequence[str] = ()) -> Data
     scaffold = [*within, *SCAFFOLD]
     order = [name for name in GENOMIC_ORDER if name in annotated.columns and name not in scaffold]
 
-    # A row between two others of its ORF is 0 from both. Of each partition's pile, two rows go on.
-    before, after = _gaps(Window.partitionBy(*scaffold, "protein_id", "_origin").orderBy(*order))
-    piled = annotated.withColumn("_origin", F.spark_partition_id()).withColumns(
-        {"_pile": F.when((before + after).isNotNull(), F.col("_origin")), "_block": block_of("protein_id")}
+    # A row between two others of its ORF is 0 from both, so of each salted pile only two rows go on.
+    salt = F.pmod(F.hash(*order, F.spark_partition_id()), 4 * task_count(annotated.sparkSession))
+    before, after = _gaps(Window.partitionBy("protein_id", *scaffold, "_salt").orderBy(*order))
+    piled = annotated.withColumn("_salt", salt).withColumns(
+        {"_pile": F.when((before + after).isNotNull(), F.col("_salt")), "_block": block_of("protein_id")}
     )
 
     # Inside a block of ordinals, all but the first and last row find both neighbours.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from nearloci.kernels import gene_model
 from nearloci.operators.genes import MIN_ORF_BASES, TILE_GENES, call_by_tile
-from nearloci.operators.tiles import cut_tiles
+from nearloci.operators.tiles import Tiles, cut_tiles
 from nearloci.workspace import materialize
 
 
@@ -24,12 +24,12 @@ def _with_counts(tiles: DataFrame, models: DataFrame | None) -> DataFrame:
     return tiles.join(models, "genome").select(*tiles.columns, "counts")
 
 
-def train_gene_models(scaffolds: DataFrame, n_passes: int = 3) -> DataFrame:
+def train_gene_models(stored: Tiles, n_passes: int = 3) -> DataFrame:
     """``genome`` and its ``counts``. The first pass knows only that genes have no inner stop codon.
 
     Tiles are counted independently and their counts added up, so a genome of any size is learned in parallel.
     """
-    tiles = DataFrame.unionByName(*cut_tiles(scaffolds))
+    tiles = stored.whole.union(stored.pieces)
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("counts")))).alias("counts")
     models = None
     for _ in range(n_passes):
@@ -44,18 +44,18 @@ def self_trained_genes(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES) ->
     A gene may run off its scaffold, in which case ``has_start`` or ``has_stop`` is false. None spans an
     ambiguous base.
     """
-    scaffolds = materialize(scaffolds)
-    models = train_gene_models(scaffolds)
+    stored = cut_tiles(scaffolds).stored()
+    models = train_gene_models(stored)
     kernel = partial(gene_model.call_genes, min_bases=min_bases)
     schema = f"{TILE_GENES}, residues string, has_start boolean, has_stop boolean, score double"
-    genes = call_by_tile(scaffolds, lambda tiles: _with_counts(tiles, models).mapInArrow(kernel, schema))
+    genes = call_by_tile(stored, lambda tiles: _with_counts(tiles, models).mapInArrow(kernel, schema))
     return genes.withColumn("residues", F.expr("IF(has_start, 'M' || substr(residues, 2), residues)"))
 
 
 def orfs_with_coding_evidence(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES) -> DataFrame:
     """The six-frame ORFs with ``coding_bits`` under their genome's own model, and the share ``shadowed``."""
-    scaffolds = materialize(scaffolds)
-    models = train_gene_models(scaffolds, n_passes=1)
+    stored = cut_tiles(scaffolds).stored()
+    models = train_gene_models(stored, n_passes=1)
     kernel = partial(gene_model.describe_orfs, min_bases=min_bases)
     schema = f"{TILE_GENES}, coding_bits double, shadowed double"
-    return call_by_tile(scaffolds, lambda tiles: _with_counts(tiles, models).mapInArrow(kernel, schema))
+    return call_by_tile(stored, lambda tiles: _with_counts(tiles, models).mapInArrow(kernel, schema))

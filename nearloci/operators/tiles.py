@@ -1,17 +1,21 @@
 """Cutting scaffolds into pieces, so that a very long one is shared among tasks."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.functions.text import ascii_only, ascii_upper, chunks
+from nearloci.functions.text import ascii_only, ascii_upper, chunks, computed_once
 from nearloci.operators.joins import join_aggregate
 from nearloci.schemas import SCAFFOLD
 from nearloci.session import task_count
+from nearloci.workspace import materialize
 
 TILE = [*SCAFFOLD, "tile_no"]
 
+MAX_WHOLE_BASES = 4_000_000
 MARGIN_BASES = 20_000
-MARGINS_PER_TILE = 100
+MARGINS_PER_TILE = 30
 REGION_CHUNK_BASES = 4096
 
 
@@ -25,15 +29,31 @@ def _closes_every_frame() -> str:
     return "(?is)^" + "".join(frames)
 
 
-def cut_tiles(scaffolds: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The scaffolds that fit one tile, and the tiles of the others, spread over the cluster.
+class Tiles(NamedTuple):
+    """The scaffolds that stay ``whole``, and the ``pieces`` of the others, spread over the cluster.
+
+    A tile's ``bases`` begin at ``first_pos``. It owns the genes that start from ``own_from`` to ``own_to``.
+    """
+
+    whole: DataFrame
+    pieces: DataFrame
+
+    def stored(self) -> "Tiles":
+        """The same tiles, cut once, for work that takes several passes."""
+        both = materialize(self.whole.selectExpr("*", "true AS is_whole").union(self.pieces.selectExpr("*", "false")))
+        return Tiles(both.where("is_whole").drop("is_whole"), both.where("NOT is_whole").drop("is_whole"))
+
+
+def cut_tiles(scaffolds: DataFrame) -> Tiles:
+    """Cut the very long scaffolds into tiles with a margin on each side.
 
-    A tile's ``bases`` begin at ``first_pos``. It owns the genes that start from ``own_from`` to ``own_to``
-    and has a margin on each side. A scaffold is cut only where both margins close every reading frame, so
-    a tile sees the whole of each open frame that it owns, however long.
+    A scaffold is cut only where both margins close every reading frame, so a tile sees the whole of each
+    open frame that it owns, however long.
     """
-    scaffolds = scaffolds.select(*SCAFFOLD, ascii_only(F.col("bases")).alias("bases"))
-    is_long = F.octet_length("bases") > 2 * MARGIN_BASES * MARGINS_PER_TILE
+    # With the keys known to be present, later joins add no filters, and all branches share one shuffle.
+    scaffolds = scaffolds.where("genome IS NOT NULL AND scaffold IS NOT NULL")
+    scaffolds = scaffolds.select(*SCAFFOLD, computed_once(ascii_only(F.col("bases"))).alias("bases"))
+    is_long = F.octet_length("bases") > MAX_WHOLE_BASES
     whole = scaffolds.where(~is_long).selectExpr(
         *SCAFFOLD, "0 AS tile_no", "1L AS first_pos", "1L AS own_from", "bigint(octet_length(bases)) AS own_to", "bases"
     )
@@ -56,8 +76,9 @@ def cut_tiles(scaffolds: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select(*SCAFFOLD, chunks("bases", MARGIN_BASES).alias("margins"))
         .selectExpr("*", f"{cuts} AS cuts")
         .selectExpr(*SCAFFOLD, f"inline({tiles})")
+        .where("tile_no IS NOT NULL")
     )
-    return whole, pieces.repartition(task_count(scaffolds.sparkSession), *TILE)
+    return Tiles(whole, pieces.repartition(task_count(scaffolds.sparkSession), *TILE))
 
 
 def with_scaffold_length(rows: DataFrame, scaffolds: DataFrame) -> DataFrame:

@@ -44,6 +44,8 @@ def export_cluster_proteins(summary: DataFrame, proteins: DataFrame, output: str
 def export_cluster_dna(clusters: DataFrame, scaffolds: DataFrame, output: str, flank: int = 200) -> DataFrame:
     """Write each cluster's DNA as a FASTA record named ``genome|scaffold:start-end(strand)``."""
     regions = materialize(cluster_regions(clusters, scaffolds, flank))
-    name = F.format_string("%s|%s:%d-%d(%s)", *SCAFFOLD, "region_start", "region_end", F.expr("IF(is_reversed, '-', '+')"))
-    write_fasta(regions.withColumn("name", name), f"{output}/cluster_regions.fna", "name", "bases", [*SCAFFOLD, "first_id"])
+    sign = F.expr("IF(is_reversed, '-', '+')")
+    name = F.format_string("%s|%s:%d-%d(%s)", *SCAFFOLD, "region_start", "region_end", sign)
+    named = regions.withColumn("name", name)
+    write_fasta(named, f"{output}/cluster_regions.fna", "name", "bases", [*SCAFFOLD, "first_id"])
     return regions

@@ -50,7 +50,8 @@ def search_stage(
 
     def work(todo: DataFrame, change: Change) -> None:
         hits = change.write("hits", searcher.hits(proteins_of(todo)))
-        write_tsv_per_key(hits, f"{output}/hit_tables", ["genome"], HIT_FIELDS.names, ["query_name", "target_name"], todo)
+        order = ["query_name", "target_name"]
+        write_tsv_per_key(hits, f"{output}/hit_tables", ["genome"], HIT_FIELDS.names, order, todo)
 
     config_hash, _ = run_together(
         spark,
@@ -98,7 +99,7 @@ def merge_library(profile_files: TextFiles, output: str) -> DataFrame:
     accepted = accepted_profiles(parsed)
     library, _, _ = run_together(
         parsed.sparkSession,
-        lambda: write_table(accepted.drop("lines"), f"{output}/library"),
+        lambda: write_table(accepted.drop("text"), f"{output}/library"),
         lambda: write_profiles(accepted, f"{output}/library.hmm"),
         lambda: write_table(rejected_profiles(parsed), f"{output}/quarantine/profiles"),
     )

@@ -104,4 +104,5 @@ def split_aligned_fields(spark: SparkSession, folder: str) -> DataFrame:
 def wrap_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored protein cut into the lines of a FASTA record."""
     lines = F.posexplode(sequences.wrap_sequence("residues"))
-    return Analysis(spark, folder).proteins.select(*PROTEIN, lines).selectExpr(*PROTEIN, "pos + 1 AS line_no", "col AS line_text")
+    wrapped = Analysis(spark, folder).proteins.select(*PROTEIN, lines)
+    return wrapped.selectExpr(*PROTEIN, "pos + 1 AS line_no", "col AS line_text")

@@ -8,16 +8,15 @@ from nearloci.sinks.text import write_text
 
 
 def write_profiles(profiles: DataFrame, path: str) -> None:
-    """Write profiles, from the ``lines`` they were read from, as one library in order of name."""
-    write_text(profiles, F.array_join("lines", "\n"), path, ["query_name"])
+    """Write the ``text`` of all profiles as one library, in order of name."""
+    write_text(profiles, F.concat("text", F.lit("\n//")), path, ["query_name"])
 
 
-def fitted_profile_lines(fitted: DataFrame) -> DataFrame:
-    """``query_name`` and ``lines`` of profiles given as ``score_bits`` by ``pos`` and ``residue``."""
-    cost = F.format_string("%.7f", F.expr(f"ln({len(RESIDUES)}) - score_bits * ln(2)"))
-    positions = fitted.groupBy("query_name", "pos").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("residue", cost.alias("cost"))))["cost"], " ").alias("costs")
-    )
-    opening = f"array('HMMER3/f', 'NAME ' || query_name, 'LENG ' || count(*), 'ALPH amino', 'HMM {' '.join(RESIDUES)}')"
-    body = "sort_array(collect_list(struct(pos, pos || ' ' || costs AS line))).line"
-    return positions.groupBy("query_name").agg(F.expr(f"concat({opening}, {body}, array('//')) AS lines"))
+def as_profile_text(fitted: DataFrame) -> DataFrame:
+    """``query_name`` and ``text`` of profiles given as ``score_bits`` by ``pos`` and ``residue``."""
+    cost = f"format_string('%.7f', ln({len(RESIDUES)}) - score_bits * ln(2))"
+    costs = F.expr(f"array_join(sort_array(collect_list(struct(residue, {cost} AS cost))).cost, ' ') AS costs")
+    tags = f"'HMMER3/f', 'NAME ' || query_name, 'LENG ' || count(*), 'ALPH amino', 'HMM {' '.join(RESIDUES)}'"
+    lines = "sort_array(collect_list(struct(pos, pos || ' ' || costs AS line))).line"
+    positions = fitted.groupBy("query_name", "pos").agg(costs)
+    return positions.groupBy("query_name").agg(F.expr(rf"concat_ws('\n', {tags}, {lines}) AS text"))

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from nearloci.operators.ordered import sort_evenly
 from nearloci.workspace import claim
 
 
@@ -13,6 +14,6 @@ def write_table(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> Data
     With ``sort_by``, the files and row groups cover disjoint ranges of those columns, so a reader who
     filters on the first of them skips all the others.
     """
-    ordered = rows.orderBy(*sort_by) if sort_by else rows
+    ordered = sort_evenly(rows, sort_by) if sort_by else rows
     ordered.write.mode("overwrite").parquet(claim(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.names import genome_from_path, split_orf_header
-from nearloci.functions.text import first_word, rtrim_space
+from nearloci.functions.text import computed_once, first_word, rtrim_space
 from nearloci.operators.ranking import first_per_group
 from nearloci.schemas import SCAFFOLD
 from nearloci.sources.files import TextFiles
@@ -60,9 +60,8 @@ def rejected_scaffolds(records: DataFrame) -> DataFrame:
 
 def gene_calls(records: DataFrame) -> DataFrame:
     """A gene caller's protein records, with the coordinates moved from the header into columns."""
-    # Exploding the parsed header works it out once; a filter and four projections would each repeat it.
-    call = F.inline(F.array_compact(F.array(split_orf_header("header"))))
-    return records.select("genome", "record_no", call, F.col("sequence").alias("residues"))
+    calls = records.withColumn("call", computed_once(split_orf_header("header"))).where("call IS NOT NULL")
+    return calls.selectExpr("genome", "record_no", "call.*", "sequence AS residues")
 
 
 def invalid_gene_calls(records: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nearloci.functions.text import trim_space
 from nearloci.operators.joins import broadcast_if_small
+from nearloci.operators.ordered import chains, concatenated
 from nearloci.schemas import DELIVERED_FILES
 from nearloci.session import setting, task_count
 from nearloci.workspace import SharedPath, materialize
@@ -48,6 +50,21 @@ class TextFiles(ABC):
         numbered = self.sections("", *labels).where("section_no > 0")
         return numbered.withColumnsRenamed({"section_no": "line_no", "section": "line"})
 
+    def blocks(self, terminator: str) -> DataFrame:
+        """Cut each file at the lines that hold only ``terminator`` and white space.
+
+        Gives ``file_path``, ``block_no``, the ``text`` between those lines, and whether it ``is_closed`` by one.
+        """
+        lines = self.lines().withColumn("is_closed", trim_space("line") == terminator)
+        merged = chains(
+            lines.withColumn("lines", F.expr("IF(is_closed, array(), array(line))")),
+            ["file_path"],
+            "line_no",
+            linked=lambda previous: ~previous("is_closed"),
+            merge=[F.expr("max(is_closed) AS is_closed"), concatenated("lines")],
+        )
+        return merged.selectExpr("file_path", "chain_no AS block_no", r"array_join(lines, '\n') AS text", "is_closed")
+
     def latest(self, *keys: Column) -> DataFrame:
         """Keys, ``arrived_at`` and ``file_path`` of each key's current file: the last to arrive."""
         newest = self.listing.groupBy(*keys).agg(F.expr("max(struct(arrived_at, file_path)) AS newest"))
@@ -74,6 +91,17 @@ class DeliveredFiles(TextFiles):
             *labelled.columns[:-1], F.col("section_no").cast("bigint"), "section"
         )
 
+    def blocks(self, terminator: str) -> DataFrame:
+        """As for any files, but without a shuffle, since each file is in one row."""
+        closing_line = rf"\n[^\S\n]*+{re.escape(terminator)}[^\S\n]*+(?![^\n])"
+        return (
+            self._table.select("file_path", F.split(F.concat(F.lit("\n"), "file_text"), closing_line).alias("parts"))
+            .selectExpr("file_path", "size(parts) AS n_parts", "posexplode_outer(parts) AS (place, part)")
+            .withColumn("block_no", F.expr("place + 1L"))
+            .selectExpr("file_path", "block_no", "substr(part, 2) AS text", "block_no < n_parts AS is_closed")
+            .where("block_no IS NOT NULL")
+        )
+
     def only(self, wanted: DataFrame) -> "DeliveredFiles":
         return DeliveredFiles(_path_filter(self.listing, wanted)(self._table))
 
@@ -84,7 +112,8 @@ class DeliveredFiles(TextFiles):
 class FolderFiles(TextFiles):
     """Plain or gzipped files under the given paths or globs; a file arrives when it was last modified.
 
-    Large plain files are read in parallel splits. Spark skips names that begin with ``_`` or ``.``.
+    Large plain files are read in parallel splits. Spark skips names that begin with ``_`` or ``.``, and
+    Hadoop file systems refuse names with a colon.
     """
 
     def __init__(

@@ -5,11 +5,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.functions.text import DECIMAL, matches, parse_field, trim_space
+from nearloci.functions.text import DECIMAL, computed_once, parse_field
 from nearloci.kernels.arrays import RESIDUES
-from nearloci.operators.ordered import chains, concatenated
 from nearloci.operators.ranking import first_per_group
 from nearloci.schemas import DOUBLE, INT
+from nearloci.session import task_count
 from nearloci.sources.files import TextFiles
 
 # Scores are whole milli-bits against a uniform background, so that their sums are exact.
@@ -17,64 +17,50 @@ MILLIBITS = 1000
 MIN_SCORE = -10_000
 MAX_SCORE = 2**31 - 1
 
-# A position's first line: its number, -ln(p) for each residue (* where p is 0), then any notes.
-POSITION_LINE = rf"[0-9]++(?: (?:\*|{DECIMAL})){{{len(RESIDUES)}}}(?: .*)?"
+SPACE = r"[^\S\n]"
 
+# Probabilities are written as -ln(p), or * where p is 0.
+COST = rf"(?:\*|{DECIMAL})"
 
-def profile_blocks(files: TextFiles) -> DataFrame:
-    """One row per block of lines up to a ``//``: ``file_path``, ``line_no``, ``is_closed`` and ``lines``.
-
-    Lines are trimmed and have one space between words. A library of any size is read line by line.
-    """
-    lines = files.lines().withColumn("line", F.regexp_replace(trim_space("line"), r"\s{2,}|[^\S ]", " "))
-    blocks = chains(
-        lines.selectExpr("file_path", "line_no", "line = '//' AS is_closed", "array(line) AS lines"),
-        ["file_path"],
-        "line_no",
-        linked=lambda previous: ~previous("is_closed"),
-        merge=[F.expr("max(is_closed) AS is_closed"), concatenated("lines")],
-    )
-    blocks = blocks.selectExpr("file_path", "first_at AS line_no", "is_closed", "array_remove(lines, '') AS lines")
-    return blocks.where("size(lines) > 0")
 
+def tagged_word(tag: str, place: int = 0, ignoring: str = "") -> Column:
+    """The word at ``place`` after ``tag``, on the first line of a profile's ``text`` that begins with that tag."""
+    line = F.regexp_extract("text", rf"(?md)^{SPACE}*{f'{SPACE}+'.join(tag.split())}(?!\S)(.*)", 1)
+    return F.get(F.regexp_extract_all(F.replace(line, F.lit(ignoring)), F.lit(r"\S+"), 0), place)
 
-def tagged_word(tag: str, place: int = 0) -> Column:
-    """The word at ``place`` after ``tag``, on the first of a block's ``lines`` that begins with that tag."""
-    line = f"get(filter(lines, line -> line = '{tag}' OR startswith(line, '{tag} ')), 0)"
-    if tag == "TC":
-        line = f"replace({line}, ';')"
-    return F.expr(f"get(split({line}, ' +'), {tag.count(' ') + 1 + place})")
 
+def model_lines(pattern: str) -> Column:
+    """What matches ``pattern`` at the start of each line after the one that begins with ``HMM``."""
+    model = F.get(F.split("text", rf"(?md)^{SPACE}*HMM(?!\S)", 2), 1)
+    return F.regexp_extract_all(F.coalesce(model, F.lit("")), F.lit(rf"\n{SPACE}*+({pattern})(?!\S)"), 1)
 
-def model_lines() -> Column:
-    """A block's lines after the one that begins with ``HMM``; none if there is no such line."""
-    header = "array_position(transform(lines, line -> line = 'HMM' OR startswith(line, 'HMM ')), true)"
-    return F.expr(f"slice(lines, int(coalesce(nullif({header}, 0), size(lines))) + 1, size(lines))")
 
+def _positions() -> Column:
+    """The readable positions in order: each line's number, and its cost for every residue as a score."""
 
-def _position(line: Column) -> Column:
-    def score(value: Column) -> Column:
-        bits = (math.log(len(RESIDUES)) - value.try_cast("double")) / math.log(2)
+    def score(cost: Column) -> Column:
+        bits = (math.log(len(RESIDUES)) - cost.try_cast("double")) / math.log(2)
         return F.least(F.greatest(F.rint(MILLIBITS * bits), F.lit(MIN_SCORE)), F.lit(MAX_SCORE)).cast("int")
 
-    return F.struct(
-        F.substring_index(line, " ", 1).try_cast("int").alias("pos"),
-        F.transform(F.slice(F.split(line, " "), 2, len(RESIDUES)), score).alias("scores"),
-    )
+    def position(words: Column) -> Column:
+        scores = F.transform(F.slice(words, 2, len(RESIDUES)), score)
+        return F.struct(words[0].try_cast("int").alias("pos"), scores.alias("scores"))
+
+    lines = model_lines(rf"[0-9]++(?:{SPACE}++{COST}){{{len(RESIDUES)}}}")
+    return F.sort_array(F.transform(F.transform(lines, lambda line: F.split(line, r"\s+")), position))
 
 
 def parse_profiles(files: TextFiles) -> DataFrame:
-    """Every block with its tags, its ``scores`` by position and residue, and its ``problem``, if any."""
-    readable = F.filter(model_lines(), lambda line: matches(line, POSITION_LINE))
-    # Exploding an array of one keeps later filters from parsing the positions again.
-    parsed = profile_blocks(files).select(
+    """Every block's ``text`` and tags, its ``scores`` by position and residue, and its ``problem``, if any."""
+    blocks = files.blocks("//").where(F.col("text").rlike(r"\S"))
+    parsed = blocks.repartition(task_count(files.spark), "file_path", "block_no").select(
         "*",
         tagged_word("NAME").alias("query_name"),
         tagged_word("ACC").alias("accession"),
         parse_field(tagged_word("LENG"), INT).alias("n_positions"),
-        parse_field(tagged_word("TC"), DOUBLE).alias("tc_seq"),
-        parse_field(tagged_word("TC", 1), DOUBLE).alias("tc_dom"),
-        F.explode(F.array(F.sort_array(F.transform(readable, _position)))).alias("positions"),
+        parse_field(tagged_word("TC", 0, ignoring=";"), DOUBLE).alias("tc_seq"),
+        parse_field(tagged_word("TC", 1, ignoring=";"), DOUBLE).alias("tc_dom"),
+        computed_once(_positions()).alias("positions"),
     )
     problem = """
         CASE WHEN NOT is_closed THEN 'unclosed'
@@ -86,13 +72,13 @@ def parse_profiles(files: TextFiles) -> DataFrame:
 
 def accepted_profiles(parsed: DataFrame) -> DataFrame:
     """The library: of the sound profiles that share a name, the first by file and place."""
-    return first_per_group(parsed.where("problem IS NULL"), ["query_name"], ["file_path", "line_no"]).drop("problem")
+    return first_per_group(parsed.where("problem IS NULL"), ["query_name"], ["file_path", "block_no"]).drop("problem")
 
 
 def rejected_profiles(parsed: DataFrame) -> DataFrame:
     """The other blocks, with the ``reason``: ``unclosed``, ``nameless``, ``bad_positions`` or ``repeated``."""
-    left_out = parsed.join(accepted_profiles(parsed), ["file_path", "line_no"], "left_anti")
-    return left_out.selectExpr("file_path", "line_no", "query_name", "coalesce(problem, 'repeated') AS reason")
+    left_out = parsed.join(accepted_profiles(parsed), ["file_path", "block_no"], "left_anti")
+    return left_out.selectExpr("file_path", "block_no", "query_name", "coalesce(problem, 'repeated') AS reason")
 
 
 def read_profiles(files: TextFiles) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearloci.functions.names import genome_from_result_path, is_result_file
-from nearloci.functions.text import parse_field, without_suffix
+from nearloci.functions.text import computed_once, parse_field, without_suffix
 from nearloci.schemas import HIT_FIELDS, ORFS, PROFILE_METADATA, TSV_SPELLING
 from nearloci.session import setting, task_count
 from nearloci.sources.files import TextFiles
@@ -36,7 +36,7 @@ def read_tsv(files: TextFiles, schema: StructType, *labels: Column) -> DataFrame
     rows = (
         files.lines(*labels, places)
         .where(r"line_no > 1 AND line NOT IN ('', '\r')")
-        .withColumn("_fields", F.split(without_suffix("line", "\r"), "\t"))
+        .withColumn("_fields", computed_once(F.split(without_suffix("line", "\r"), "\t")))
     )
     typed = {
         field.name: parse_field(F.expr(f"get(_fields, _places[{place}])"), field.dataType)

@@ -95,7 +95,8 @@ class ToolOutputPairing(StreamJob):
         )
         located = hits.withColumnRenamed("target_name", "protein").join(calls, PROTEIN)
         places = ["genome", "library", "line_no", "record_no"]
-        change.write("located", located.select(*places, "protein", *COORDINATES, "query_name", "full_evalue", "full_score"))
+        found = ["protein", *COORDINATES, "query_name", "full_evalue", "full_score"]
+        change.write("located", located.select(*places, *found))
 
     def table(self) -> DataFrame:
         return self.store.read("located")

@@ -36,7 +36,7 @@ def write_collection(folder: Path, seed: int = 1) -> None:
             for _ in range(12)
         ],
         "profile_metadata": _metadata(),
-        "cutoffs": [*((name, 12.0) for name in PROFILES[:-4]), (PROFILES[-4], None), (PROFILES[-1], -5.0), ("none", 1.0)],
+        "cutoffs": [*((name, 12.0) for name in PROFILES[:10]), ("P10", None), ("P13", -5.0), ("none", 1.0)],
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -78,7 +78,8 @@ def _orfs(rng: random.Random) -> list[tuple]:
         broken = [(None, None, strand), (0, end, strand), (end, 1, strand), (start, end, 0), (start, end, None)]
         rows[place] = (genome, protein, *rng.choice(broken))
     rows.append((*rows[30][:2], 1, 10**17, 1))
-    return rows + [("plain", name, 1, 90, 1) for name in ("123", "_5", "c_x", "c_", "c_٣", "c_1\n", "", "c_" + "1" * 19)]
+    malformed = ["123", "_5", "c_x", "c_", "c_٣", "c_1\n", "", "c_" + "1" * 19]
+    return rows + [("plain", name, 1, 90, 1) for name in malformed]
 
 
 def _hits(rng: random.Random, orfs: list[tuple]) -> list[tuple]:
@@ -99,7 +100,7 @@ def _mutated(rng: random.Random, residues: str, rate: float) -> str:
 
 
 def _proteins(rng: random.Random, orfs: list[tuple], motifs: dict[str, str]) -> list[tuple]:
-    ancestors = [random_text(rng, RESIDUES, 40) + motif * 2 + random_text(rng, RESIDUES, 30) for motif in motifs.values()]
+    ancestors = [random_text(rng, RESIDUES, 40) + core * 2 + random_text(rng, RESIDUES, 30) for core in motifs.values()]
     odd = [None, "", "*", "**", "MK", "A" * 75, "A" * 76, "AC-GT\r\nMK*", "ıſ" * 9, motifs["P0"], motifs["P0"][1:]]
     rows = []
     for genome, protein, *_ in rng.choices(orfs, k=260):
@@ -167,12 +168,14 @@ def _deliveries(rng: random.Random, motifs: dict[str, str]) -> dict[str, list[tu
                 bases += random_text(rng, rng.choice(["ACGT", "ACGT", "ACGTNRß𝔤"]), rng.randrange(120))
                 span = f"{len(bases) + 1} # {len(bases) + len(gene) + rng.choice([0] * 8 + [-1, 30])}"
                 bases += gene if strand == 1 else other_strand(gene)
-                calls.append((f"{scaffold}_{ordinal} # {span} # {strand} # ID>1", f"M{residues}{rng.choice(['*', ''])}"))
+                header = f"{scaffold}_{ordinal} # {span} # {strand} # ID>1"
+                calls.append((header, f"M{residues}{rng.choice(['*', ''])}"))
                 lines += [rng.choice(["", " "]) + "  ".join(_hit_fields(rng, f"{scaffold}_{ordinal}", profile))]
             dna.append((scaffold + rng.choice(["", " words >", "\tx"]), bases.lower() if batch % 3 == 0 else bases))
         dna += rng.sample([("", "ACGT"), (" x", dna[0][1]), (dna[0][0], dna[1][1]), ("empty", "")], batch % 3)
-        bad = ["bare", "x # 1 # 2", "x # 1 # 2 # +1", " # 1 # 9 # 1", "x #  1 # 9 # 1", "c # 0 # 9 # 1", "c # 2 # 3 # -1"]
-        calls += [calls[0], (calls[1][0], calls[0][1].lower()), *((header, "") for header in rng.sample(bad, 3))]
+        odd = ["bare", "x # 1 # 2", "x # 1 # 2 # +1", " # 1 # 9 # 1", "x #  1 # 9 # 1"]
+        odd += ["c # 0 # 9 # 1", "c # 2 # 3 # -1"]
+        calls += [calls[0], (calls[1][0], calls[0][1].lower()), *((header, "") for header in rng.sample(odd, 3))]
         lines += [lines[-1], " ".join(_hit_fields(rng, "ghost_1", "P0")), rng.choice([" # [ok] ", lines[-1][:30]])]
         stem, arrived = f"b{batch:02}/{genome}{rng.choice(['', '_genomic', '_genomic_v2_genomic'])}", day(batch % 2)
         genome_files.append((stem + rng.choice([".fna", ".fna.gz", ".fa"]), arrived, _fasta(rng, dna)))
@@ -180,7 +183,8 @@ def _deliveries(rng: random.Random, motifs: dict[str, str]) -> dict[str, list[tu
         for library in rng.sample(["core", "extra_v2"], rng.randint(1, 2)):
             hit_files.append((f"{stem}_cleaned_{library}.hmmtbl", arrived, rng.choice(["\n", "\r\n"]).join(lines)))
     genome_files += [("x/NA.fna", day(5), None), ("x/void", day(0), ""), ("x/cut.gz", day(0), "ACGT\n>")]
-    protein_files += [("x/void.faa", day(0), None), ("x/no hits.faa", day(0), ">bare\nMK"), ("x/new.faa", day(0), ">n # 1 # 3 # 1")]
+    protein_files += [("x/void.faa", day(0), None), ("x/no hits.faa", day(0), ">bare\nMK")]
+    protein_files += [("x/new.faa", day(0), ">n # 1 # 3 # 1")]
     hit_files += [("x/a_cleaned_b_cleaned_c.hmmtbl", day(0), hit_files[0][2]), ("x_cleaned_y/z.hmmtbl", day(0), "x")]
     hit_files += [("x/void_cleaned_core.hmmtbl", day(0), None)]
     return {"genome_files": genome_files, "protein_files": protein_files, "hit_files": hit_files}
@@ -193,12 +197,13 @@ def _tsv(rng: random.Random, header: list[str], rows: list[list[str]]) -> str:
 
 
 def _tsv_files(rng: random.Random) -> list[tuple]:
-    files = {"a_orf_summary.tsv": None, "b_orf_summary.tsv": "genome\n", "c_orf_summary.tsv": "\nx", "other.tsv": "a\n1"}
+    files = {"a_orf_summary.tsv": None, "b_orf_summary.tsv": "genome\n", "c_orf_summary.tsv": "\nx", "x.tsv": "a\n1"}
     numbers = ["1", "1", "1", "-1", "+1", "01", " 1", "1.0", "n/a", "", "3000000000", "9" * 19]
     for batch, genome in enumerate([*GENOMES[:4], "NA", "007"]):
         names = [f"c_{rng.randrange(90)}" for _ in range(12)] + ["bare", ""]
         orfs = [[genome, name, *rng.choices(numbers, k=3)] for name in names]
         hits = [_hit_fields(rng, name, rng.choice(PROFILES)) for name in names]
         files[f"{batch}/{genome}_orf_summary.tsv"] = _tsv(rng, ["genome", "protein", "start", "end", "strand"], orfs)
-        files[f"{batch}/{genome}_genomic_cleaned_x.cleaned.tsv"] = _tsv(rng, header_line(HIT_FIELDS.names).split(), hits)
+        hit_header = header_line(HIT_FIELDS.names).split()
+        files[f"{batch}/{genome}_genomic_cleaned_x.cleaned.tsv"] = _tsv(rng, hit_header, hits)
     return [(path, day(0), text) for path, text in files.items()]

@@ -27,11 +27,21 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def small_folder() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_folder() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
@@ -44,6 +54,7 @@ def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Shrink every size limit, so that a few rows take the paths meant for huge groups."""
     monkeypatch.setattr(ordered, "BLOCK_WIDTH", 7)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(tiles, "MAX_WHOLE_BASES", 600)
     monkeypatch.setattr(tiles, "MARGIN_BASES", 150)
     monkeypatch.setattr(tiles, "MARGINS_PER_TILE", 2)
     monkeypatch.setattr(tiles, "REGION_CHUNK_BASES", 50)
