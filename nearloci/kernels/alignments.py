@@ -67,37 +67,50 @@ def best_local_alignments(
     return top, begin[firsts + end], end
 
 
+def _domains(
+    slab: ProteinSlab, protein: np.ndarray, match: np.ndarray, transitions: np.ndarray
+) -> Iterator[dict[str, np.ndarray]]:
+    """Each protein's best alignment, and further ones to its left and right while they add to the score."""
+    composition = np.logaddexp2.reduce(match / 1000, axis=0) - np.log2(len(match))
+    # Half of all alignments begin at the first position and half end at the last; the rest do so anywhere.
+    anywhere = np.log2(len(match))
+    with_ends = match.copy()
+    np.add.at(with_ends, [0, -1], round(1000 * anywhere))
+
+    left, right, is_first = slab.starts[protein], slab.starts[protein] + slab.lengths[protein], True
+    while len(protein):
+        codes = slab.codes[ranges(left, right - left)]
+        raw, begin, end = best_local_alignments(codes, right - left, with_ends, transitions)
+        n, span = slab.lengths[protein], end - begin + 1
+        stay, move = np.log2(n / (n + 3)), np.log2(3 / (n + 3))
+        gain = raw / 1000 - 2 * (1 + anywhere) - 1 + move - span * stay
+        letters = composition[slab.codes[ranges(left + begin, span)]]
+        found = {
+            "protein_row": protein,
+            "ali_from": left + begin - slab.starts[protein] + 1,
+            "ali_to": left + end - slab.starts[protein] + 1,
+            "base": move + n * stay - n * np.log2(n / (n + 1)) + np.log2(n + 1),
+            "gain": gain,
+            "bias": np.logaddexp2(0, np.add.reduceat(letters, np.cumsum(span) - span) - BIAS_PRIOR_BITS),
+        }
+        yield {name: values[(gain > 0) | is_first] for name, values in found.items()}
+        left, right = np.concatenate([left, left + end + 1]), np.concatenate([left + begin, right])
+        goes_on = np.tile(gain > 0, 2) & (left < right)
+        protein, left, right, is_first = np.tile(protein, 2)[goes_on], left[goes_on], right[goes_on], False
+
+
 def find_domains(residues: pa.Array, profiles: pa.Table, prefilter: bool) -> Iterator[dict[str, np.ndarray]]:
-    """Each protein's best alignment to each profile, and further ones in the rest while they add to the score.
+    """The domains of each profile in each protein.
 
-    A protein scores ``base`` plus the ``gain`` of its domains, in bits, under the multi-hit local model of
-    Eddy (PLoS Comput Biol 4:e1000069, 2008). ``bias`` is what a domain owes to its composition.
+    A protein scores ``base`` plus the ``gain`` of its domains, in bits, under the multi-hit model with a
+    length-dependent background of Eddy (PLoS Comput Biol 4:e1000069, 2008). ``bias`` is what a domain owes to
+    its composition.
     """
     slab = ProteinSlab(residues)
     rarity = np.append(np.rint(-1000 * np.log2(np.array(BACKGROUND) * len(RESIDUES) / sum(BACKGROUND))), 0)
     for number, scores in enumerate(score_matrices(profiles)):
-        size, match = len(scores), scores + rarity.astype(np.int64)
-        transitions = profiles["transitions"][number].values.flatten().to_numpy().reshape(size, -1).astype(np.int64)
-        composition = np.logaddexp2.reduce(match / 1000, axis=0) - np.log2(size)
-        protein = _promising(slab, scores, match) if prefilter else np.flatnonzero(slab.lengths)
-        left, right, is_first = slab.starts[protein], slab.starts[protein] + slab.lengths[protein], True
-        while len(protein):
-            codes = slab.codes[ranges(left, right - left)]
-            raw, begin, end = best_local_alignments(codes, right - left, match, transitions)
-            n, span = slab.lengths[protein], end - begin + 1
-            stay, move = np.log2(n / (n + 3)), np.log2(3 / (n + 3))
-            gain = raw / 1000 - np.log2(size * (size + 1.0)) + move - span * stay
-            letters = composition[slab.codes[ranges(left + begin, span)]]
-            found = {
-                "protein_row": protein,
-                "profile_row": np.full(len(protein), number),
-                "ali_from": left + begin - slab.starts[protein] + 1,
-                "ali_to": left + end - slab.starts[protein] + 1,
-                "base": move + n * stay - n * np.log2(n / (n + 1)) + np.log2(n + 1),
-                "gain": gain,
-                "bias": np.logaddexp2(0, np.add.reduceat(letters, np.cumsum(span) - span) - BIAS_PRIOR_BITS),
-            }
-            yield {name: values[(gain > 0) | is_first] for name, values in found.items()}
-            left, right = np.concatenate([left, left + end + 1]), np.concatenate([left + begin, right])
-            goes_on = np.tile(gain > 0, 2) & (left < right)
-            protein, left, right, is_first = np.tile(protein, 2)[goes_on], left[goes_on], right[goes_on], False
+        match = scores + rarity.astype(np.int64)
+        transitions = profiles["transitions"][number].values.flatten().to_numpy().reshape(len(scores), -1)
+        proteins = _promising(slab, scores, match) if prefilter else np.flatnonzero(slab.lengths)
+        for found in _domains(slab, proteins, match, transitions.astype(np.int64)):
+            yield {**found, "profile_row": np.full(len(found["gain"]), number)}

@@ -1,5 +1,6 @@
 """Spark sessions set up for the library's jobs. Any other session gives the same results."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,9 +15,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs build and compile many small plans; these settings make each one cheaper.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_listing_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; leave ``master`` out under ``spark-submit``."""
@@ -43,6 +49,13 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+@contextmanager
+def coarse_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists many paths in a few tasks, instead of starting a task for each."""
+    with _listing_lock, setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
 

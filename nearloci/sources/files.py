@@ -14,7 +14,7 @@ from nearloci.functions.text import trim_space
 from nearloci.operators.joins import broadcast_if_small
 from nearloci.operators.ordered import chains, concatenated
 from nearloci.schemas import DELIVERED_FILES
-from nearloci.session import setting, task_count
+from nearloci.session import coarse_listing
 from nearloci.workspace import SharedPath, materialize
 
 
@@ -124,7 +124,7 @@ class FolderFiles(TextFiles):
         self._keep = keep or (lambda rows: rows)
 
     def _scan(self, file_format: str, **options: str) -> DataFrame:
-        with setting(self.spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(self.spark)):
+        with coarse_listing(self.spark):
             scan = self.spark.read.load(self._paths, file_format, recursiveFileLookup=True, **options)
         decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         return scan.select("*", "_metadata", F.regexp_replace(decoded, "^file:/+", "file:/").alias("file_path"))

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 from nearloci.functions.names import genome_from_result_path, is_result_file
 from nearloci.functions.text import computed_once, parse_field, without_suffix
 from nearloci.schemas import HIT_FIELDS, ORFS, PROFILE_METADATA, TSV_SPELLING
-from nearloci.session import setting, task_count
+from nearloci.session import coarse_listing
 from nearloci.sources.files import TextFiles
-from nearloci.workspace import materialize
+from nearloci.workspace import SharedPath, materialize
 
 ORF_TABLE_SUFFIX = "_orf_summary.tsv"
 HIT_TABLE_EXTENSION = ".cleaned.tsv"
@@ -69,8 +69,11 @@ def read_exported_tsv(
 ) -> DataFrame:
     """Read back what the TSV sinks wrote. The ``keys`` come from the folders that the files are in."""
     layout = ", ".join(f"{name} string" for name in ("value", *keys))
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
-        lines = spark.read.schema(layout).text(path)
+    if keys and not any("=" in name for name in SharedPath(spark, path).children()):
+        lines = spark.createDataFrame([], layout)
+    else:
+        with coarse_listing(spark):
+            lines = spark.read.schema(layout).text(path)
     rows = lines.where(F.col("value") != header_line(schema.names)).withColumn("fields", F.split("value", "\t"))
     typed = (
         f"CAST(nullif(fields[{place}], '') AS {field.dataType.simpleString()}) AS {field.name}"

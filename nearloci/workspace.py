@@ -3,6 +3,7 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,12 @@ class SharedPath:
     def touch(self) -> None:
         self._fs.create(self._path, True).close()
 
-    def children(self) -> list[str]:
+    def children(self) -> Iterator[str]:
         """Names of the entries of this folder; none if it doesn't exist."""
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
+        if self.exists():
+            entries = self._fs.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()

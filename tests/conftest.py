@@ -16,7 +16,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
