@@ -28,6 +28,7 @@ def build_parser() -> argparse.ArgumentParser:
         help="keep only hits at most this many genes from another; by default all are kept",
     )
     shared.add_argument("--best-per", choices=BEST_HIT_SCOPES, help="keep only the best hits before measuring")
+    shared.add_argument("--no-drawings", action="store_true", help="write the gene maps only as a table, not as SVG")
 
     parser = argparse.ArgumentParser(prog="nearloci", description="Find genes that lie together in many genomes.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
     try:
-        settings = OperonSettings(args.name, args.anchor, args.threshold, args.best_per)
+        settings = OperonSettings(args.name, args.anchor, args.threshold, args.best_per, not args.no_drawings)
     except ValueError as error:
         parser.error(str(error))
 

@@ -44,21 +44,27 @@ def _result_file_pattern(extension: str) -> str:
     return rf"(?s)\A(.*){LIBRARY_SEPARATOR}(.*){re.escape(extension)}\z"
 
 
-def has_ordinal(protein: Column | str) -> Column:
+def has_ordinal(protein: str) -> Column:
     """Whether a protein is named ``<scaffold>_<ordinal>``."""
-    return matches(protein, f".+_{_DIGITS}")
+    suffix = _last_part(protein)
+    return matches(suffix, _DIGITS) & (F.octet_length(protein) > F.octet_length(suffix) + 1)
 
 
-def scaffold_of(protein: Column | str) -> Column:
+def scaffold_of(protein: str) -> Column:
     """A protein's name before its last underscore, or all of it if there is none."""
-    length = F.length(protein)
-    kept = length - F.length(F.substring_index(protein, "_", -1)) - 1
-    return F.left(protein, F.when(F.contains(protein, F.lit("_")), kept).otherwise(length))
+    # Cutting by bytes saves counting the characters.
+    n_bytes = F.octet_length(protein) - F.octet_length(_last_part(protein)) - 1
+    before = F.substring(F.col(protein).cast("binary"), 1, n_bytes).cast("string")
+    return F.when(F.col(protein).contains("_"), before).otherwise(F.col(protein))
 
 
-def ordinal_of(protein: Column | str) -> Column:
+def ordinal_of(protein: str) -> Column:
     """The gene's number on its scaffold, for a name that passes :func:`has_ordinal`."""
-    return F.substring_index(protein, "_", -1).try_cast("bigint")
+    return _last_part(protein).try_cast("bigint")
+
+
+def _last_part(protein: str) -> Column:
+    return F.substring_index(protein, "_", -1)
 
 
 def split_orf_header(header: Column | str) -> Column:

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearloci.workspace import claim
 
+Model = GeneralizedLinearRegressionModel
 
-def fit(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
-    """Fit the boolean ``label`` where it is not null.
+
+def fit(rows: DataFrame, features: Sequence[str], label: str) -> Model:
+    """Fit the boolean ``label`` where it is not null, by reweighted least squares, which takes few passes.
 
     One light, featureless example of each class is added, so that a model exists for any input.
     """
@@ -19,19 +21,19 @@ def fit(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegress
     examples = rows.select(values, F.expr(f"double({label}) AS label"), F.expr("1D AS weight")).dropna(subset="label")
     prior = rows.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id", F.lit(0.1))
     training = examples.union(prior).withColumn("features", array_to_vector(F.col("values")))
-    return LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
+    return GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2).fit(training)
 
 
-def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Column:
+def probability(model: Model, features: Sequence[str]) -> Column:
     """The model as a plain expression, to six decimals, which hides the order in which Spark added things up."""
     weights = model.coefficients.toArray().tolist()
     terms = " + ".join(f"{weight!r}D * double({feature})" for weight, feature in zip(weights, features))
     return F.expr(f"round(1 / (1 + exp(-({model.intercept!r}D + {terms}))), 6)")
 
 
-def save(spark: SparkSession, model: LogisticRegressionModel, path: str) -> None:
+def save(spark: SparkSession, model: Model, path: str) -> None:
     model.write().overwrite().save(claim(spark, path))
 
 
-def load(path: str) -> LogisticRegressionModel:
-    return LogisticRegressionModel.load(path)
+def load(path: str) -> Model:
+    return Model.load(path)

@@ -7,31 +7,39 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.operators.gene_pairs import distinct_gene_sets
+from nearloci.operators.gene_pairs import clusters_per_gene, distinct_gene_sets
 from nearloci.schemas import CLUSTER
 from nearloci.session import run_together
 from nearloci.workspace import materialize
 
+# Further random starts are tried only if the first leaves more than this share of the variance unexplained.
+GOOD_ENOUGH = 0.55
+MAX_STARTS = 12
 
-def learn_cluster_types(clusters: DataFrame, n_types: int = 12, n_starts: int = 4) -> DataFrame:
+
+def learn_cluster_types(clusters: DataFrame, n_types: int = 12) -> DataFrame:
     """Give each cluster with named genes a ``cluster_type`` from 1 to ``n_types``.
 
-    K-means runs on the distinct gene sets, weighted by their clusters, and the best of ``n_starts`` is kept.
+    K-means runs on the distinct gene sets, weighted by their clusters, so equal sets share a type.
     """
     members = materialize(clusters.where("size(gene_set) > 0").select(*CLUSTER, "gene_set"))
-    sets = distinct_gene_sets(members)
-    # The names come from the metadata, so their number doesn't grow with the genomes.
-    names = sets.select(F.explode("gene_set").alias("name")).agg(F.sort_array(F.collect_set("name"))).first()[0]
-    if names:
-        vectors = CountVectorizerModel.from_vocabulary(names, "gene_set", "features", binary=True).transform(sets)
-
-        def fit(seed: int) -> KMeansModel:
-            return KMeans(k=n_types, weightCol="n_clusters", seed=seed, tol=1e-2).fit(vectors)
-
-        models = run_together(clusters.sparkSession, *(partial(fit, seed) for seed in range(n_starts)))
-        typed = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
-    else:
-        typed = sets.withColumn("prediction", F.lit(0))
-    return members.join(typed, "gene_set").selectExpr(
+    return members.join(_typed(distinct_gene_sets(members), n_types), "gene_set").selectExpr(
         *CLUSTER, "bigint(size(gene_set)) AS n_genes", "prediction + 1 AS cluster_type"
     )
+
+
+def _typed(sets: DataFrame, n_types: int) -> DataFrame:
+    # Gene names come from the metadata, so their number doesn't grow with the genomes.
+    share = F.col("n_clusters") / sets.agg(F.sum("n_clusters")).scalar()
+    spread = dict(clusters_per_gene(sets).select("gene_name", F.col("n_clusters") * (1 - share)).collect())
+    if not spread:
+        return sets.withColumn("prediction", F.lit(0))
+    vectors = CountVectorizerModel.from_vocabulary(sorted(spread), "gene_set", "features").transform(sets)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_types, weightCol="n_clusters", seed=seed, tol=0.05).fit(vectors)
+
+    models = [fit(0)]
+    if models[0].summary.trainingCost > GOOD_ENOUGH * sum(spread.values()):
+        models += run_together(sets.sparkSession, *(partial(fit, seed) for seed in range(1, MAX_STARTS)))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

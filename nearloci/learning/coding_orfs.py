@@ -2,7 +2,6 @@
 
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ def _described_orfs(scaffolds: DataFrame) -> DataFrame:
     return orfs_with_coding_evidence(scaffolds).selectExpr("*", "end_pos - start_pos + 1 AS n_bases")
 
 
-def score_orfs(scaffolds: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score_orfs(scaffolds: DataFrame, model: classifier.Model) -> DataFrame:
     """The ``probability`` of each six-frame ORF of new genomes being a gene."""
     return _described_orfs(scaffolds).select(*PROTEIN, classifier.probability(model, FEATURES).alias("probability"))
 
@@ -50,7 +49,7 @@ def learn_coding_orfs(scaffolds: DataFrame, calls: DataFrame, model_path: str, n
         )
     )
 
-    def fit_without(fold: int) -> LogisticRegressionModel:
+    def fit_without(fold: int) -> classifier.Model:
         return classifier.fit(orfs.where(F.col("fold") != fold), FEATURES, "is_called")
 
     def fit_and_save() -> None:

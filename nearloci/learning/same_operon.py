@@ -1,6 +1,5 @@
 """Learning from curated gene pairs which genes are transcribed together."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +46,7 @@ def describe_pairs(pairs: DataFrame, orfs: DataFrame) -> DataFrame:
     )
 
 
-def score_pairs(pairs: DataFrame, orfs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score_pairs(pairs: DataFrame, orfs: DataFrame, model: classifier.Model) -> DataFrame:
     """Add the ``probability`` that each pair is transcribed together."""
     chance = classifier.probability(model, FEATURES).alias("probability")
     return describe_pairs(pairs, orfs).select(*pairs.columns, chance)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nearloci.functions.names import has_ordinal, ordinal_of, scaffold_of
 from nearloci.operators.ordered import number_sorted, sort_evenly
-from nearloci.schemas import ANNOTATED, GENOMIC_ORDER, HIT, ORFS, PROTEIN, SCORES
+from nearloci.schemas import ANNOTATED, GENOMIC_ORDER, HIT, ORFS, PROTEIN, SCAFFOLD, SCORES
 
 
 def project_hits(hits: DataFrame) -> DataFrame:
@@ -27,6 +27,10 @@ def split_protein_name(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.inline(F.when(has_ordinal("protein"), F.array(parts))))
 
 
+def scaffolds_with_hits(hits: DataFrame) -> DataFrame:
+    return split_protein_name(project_hits(hits)).select(*SCAFFOLD).distinct()
+
+
 def malformed_names(hits: DataFrame) -> DataFrame:
     """Hits that can't be placed, because the protein isn't named ``<scaffold>_<ordinal>``."""
     return project_hits(hits).where(~F.coalesce(has_ordinal("protein"), F.lit(False)))

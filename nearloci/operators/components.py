@@ -56,8 +56,8 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
 def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """Group sets by single linkage at a Jaccard index of at least ``min_jaccard``, exactly.
 
-    ``sets`` is a stored table of a unique ``id`` and ``tokens``, an array without repeats. Returns ``id``
-    and ``component``.
+    ``sets``, which is read twice, has a unique ``id`` and ``tokens``, an array without repeats. Returns
+    ``node`` and ``component`` for at least the sets that have a partner; see :func:`with_component`.
 
     Two similar sets must share one of their rarest tokens (Xiao et al., "Efficient similarity joins for
     near duplicate detection", 2008). A family of near copies still shares those, so its pairs are never
@@ -66,6 +66,10 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     """
     top, bottom = min_jaccard.as_integer_ratio()
 
+    def may_link(overlap: str) -> str:
+        """SQL for: this overlap could make a set of ``size`` similar to some other."""
+        return f"{bottom}L * {overlap} >= {top}L * size"
+
     def enough(overlap: str, size: str, other_size: str) -> str:
         """SQL for: this overlap makes sets of these sizes similar."""
         return f"{top + bottom}L * {overlap} >= {top}L * ({size} + {other_size})"
@@ -76,14 +80,16 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
             candidates.select("id", "other", "a", "b")
             .distinct()
             .repartition(task_count(sets.sparkSession))
-            .join(sets.selectExpr("id AS other", "tokens AS other_tokens"), "other")
-            .join(sets.select("id", "tokens"), "id")
-            .where(enough("size(array_intersect(tokens, other_tokens))", "size(tokens)", "size(other_tokens)"))
+            .join(shared.toDF("other", "other_size", "other_tokens"), "other")
+            .join(shared, "id")
+            .where(enough("size(array_intersect(tokens, other_tokens))", "size", "other_size"))
         )
 
     # A set looks for partners no larger than itself. ``rest`` bounds their overlap if this is the rarest
     # token they share. The smaller partner needs more of its tokens, so it is filed under fewer.
-    probes = materialize(_shared_tokens(sets).where(f"{bottom}L * rest >= {top}L * size"))
+    shared = materialize(_shared_tokens(sets).where(may_link("size(tokens)")))
+    probes = shared.selectExpr("id", "size", "posexplode(tokens)").selectExpr("*", "col AS token", "pos + 1 AS rest")
+    probes = probes.where(may_link("rest"))
     is_filed = enough("rest", "size", "size")
 
     pivots = probes.where(is_filed).groupBy("token").agg(F.expr("min(struct(size, id)) AS pivot"))
@@ -106,18 +112,16 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
         .where(enough("least(rest, other_rest)", "size", "other_size"))
     )
 
-    grouped = with_component(sets.select("id"), "id", first).withColumnRenamed("component", "group")
-    return with_component(grouped, "group", second).select("id", "component")
+    grouped = with_component(shared.select("id"), "id", first).withColumnRenamed("component", "group")
+    return with_component(grouped, "group", second).selectExpr("id AS node", "component")
 
 
 def _shared_tokens(sets: DataFrame) -> DataFrame:
-    """Each set's tokens that another set has too, with ``rest``: how many of them are at least as common."""
+    """Each set's ``size``, and those of its ``tokens`` that another set has too, the commonest first."""
     postings = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
     frequencies = postings.groupBy("token").count().where("count > 1")
     return (
-        join_aggregate(postings, frequencies, ["token"])
+        join_aggregate(postings, frequencies.hint("shuffle_hash"), ["token"])
         .groupBy("id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, token)), false).token AS commonest_first"))
-        .selectExpr("id", "size", "posexplode(commonest_first) AS (place, token)")
-        .selectExpr("id", "size", "token", "place + 1 AS rest")
+        .agg(F.expr("sort_array(collect_list(struct(count, token)), false).token AS tokens"))
     )

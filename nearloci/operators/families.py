@@ -33,7 +33,7 @@ def cluster_families(clusters: DataFrame, min_genes: int = 3, min_jaccard: Fract
     """
     members = materialize(clusters.where(F.size("gene_set") >= min_genes).selectExpr(*CLUSTER, "gene_set AS tokens"))
     sets = materialize(members.groupBy("tokens").count().withColumn("id", F.monotonically_increasing_id()))
-    grouped = materialize(sets.join(similar_set_components(sets, min_jaccard), "id"))
+    grouped = materialize(with_component(sets, "id", similar_set_components(sets, min_jaccard)))
     families = grouped.groupBy("component").agg(
         F.expr("min(array_join(tokens, ',')) AS family_label"), F.sum("count").alias("family_size")
     )
@@ -60,7 +60,7 @@ def gene_modules(gene_sets: DataFrame, min_shared: int = 2, min_jaccard: float =
 def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for slab in slabs(batch, "residues", SLAB_RESIDUES):
-            yield pa.record_batch({"digest": slab["digest"], "tokens": distinct_words(slab["residues"], WORD_LENGTH)})
+            yield pa.record_batch({"id": slab["id"], "tokens": distinct_words(slab["residues"], WORD_LENGTH)})
 
 
 def protein_families(proteins: DataFrame, hits: DataFrame, min_jaccard: Fraction = Fraction(1, 4)) -> DataFrame:
@@ -78,14 +78,10 @@ def protein_families(proteins: DataFrame, hits: DataFrame, min_jaccard: Fraction
         .join(project_hits(hits).select(*PROTEIN).distinct(), PROTEIN, "left_anti")
         .withColumn("digest", F.unhex(F.sha2(identity, 256)))
     )
-    sets = materialize(
-        unmatched.select("digest", "residues")
-        .distinct()
-        .repartition(task_count(proteins.sparkSession), "digest")
-        .mapInArrow(_with_words, "digest binary, tokens array<bigint>")
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    grouped = sets.select("digest", "id").join(similar_set_components(sets, min_jaccard), "id")
+    distinct = unmatched.select("digest", "residues").distinct().repartition(task_count(proteins.sparkSession))
+    numbered = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+    sets = numbered.select("id", "residues").mapInArrow(_with_words, "id bigint, tokens array<bigint>")
+    grouped = with_component(numbered.select("digest", "id"), "id", similar_set_components(sets, min_jaccard))
     members = materialize(unmatched.join(grouped, "digest").select(*PROTEIN, "component"))
     families = members.groupBy("component").agg(
         F.expr("min(struct(genome AS family_genome, protein AS family_protein)) AS least"),

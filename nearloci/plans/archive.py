@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearloci.functions.names import scaffold_of
-from nearloci.operators.annotate import project_hits, split_protein_name
+from nearloci.operators.annotate import project_hits, scaffolds_with_hits
 from nearloci.operators.audits import resolve_genomes
 from nearloci.operators.orf_index import orf_index, unsound_orfs
 from nearloci.operators.ranking import latest_hits
@@ -72,6 +72,8 @@ class StoredSummary:
     """A summary that follows late hits. Distances never cross scaffolds, so only those hit are redone."""
 
     def __init__(self, path: str, orfs: DataFrame, metadata: DataFrame, settings: OperonSettings):
+        if settings.best_per == "genome":
+            raise ValueError("A genome's best hit can move between scaffolds, so such a summary can't be refreshed.")
         self._store = KeyedStore(orfs.sparkSession, path, SCAFFOLD)
         self._orfs, self._metadata, self._settings = orfs, metadata, settings
 
@@ -83,8 +85,7 @@ class StoredSummary:
         is_first = self._store.is_empty()
         change = self._store.begin()
         hits = project_hits(all_hits)
-        arrived = hits if is_first else project_hits(new_hits)
-        touched = change.write_entries(split_protein_name(arrived).select(*SCAFFOLD).distinct())
+        touched = change.write_entries(scaffolds_with_hits(hits if is_first else new_hits))
         if not is_first:
             hits = hits.withColumn("scaffold", scaffold_of("protein")).join(touched, SCAFFOLD, "left_semi")
         new = change.write("summary", self._settings.summarize(hits, self._orfs, self._metadata))

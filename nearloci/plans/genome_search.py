@@ -1,7 +1,5 @@
 """The whole analysis, from genome files to co-located genes."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,9 +88,8 @@ def resume_search(
     searcher, current = run_together(
         spark, lambda: Searcher(profile_files, cutoffs), lambda: materialize(fasta.latest_per_genome(genome_files))
     )
-    config_hash = config_hash or settings_hash(
-        {**asdict(settings), "caller": caller}, library=searcher.library.profiles, metadata=metadata
-    )
+    parameters = {"threshold": settings.threshold, "best_per": settings.best_per, "caller": caller}
+    config_hash = config_hash or settings_hash(parameters, library=searcher.library.profiles, metadata=metadata)
 
     manifest = spark.createDataFrame([], RUN_MANIFEST) if earlier_runs is None else earlier_runs
     if not store.is_empty():

@@ -13,6 +13,7 @@ from nearloci.operators.proximity import DEFAULT_THRESHOLD, check_threshold, col
 from nearloci.operators.ranking import best_hits
 from nearloci.schemas import GENOME_HITS, GENOMIC_ORDER, ORFS, SUMMARY
 from nearloci.session import run_together
+from nearloci.sinks.drawings import write_drawings
 from nearloci.sinks.tables import write_table
 from nearloci.sinks.tsv import write_tsv, write_tsv_per_key
 from nearloci.sources import fasta, hit_tables, tsv
@@ -29,12 +30,14 @@ class OperonSettings:
         anchor: the gene that should point to the right on the gene maps, if any.
         threshold: the greatest distance, in genes, between co-located hits; -1 keeps every hit.
         best_per: ``"genome"``, ``"scaffold"`` or ``"orf"`` to keep only the best hits before measuring.
+        draw: whether to write the gene maps as pictures as well as a table.
     """
 
     name: str
     anchor: str | None = None
     threshold: int = DEFAULT_THRESHOLD
     best_per: str | None = None
+    draw: bool = False
 
     def __post_init__(self) -> None:
         check_threshold(self.threshold)
@@ -78,7 +81,10 @@ def find_operons(
 def write_gene_maps(summary: DataFrame, output: str, settings: OperonSettings) -> DataFrame:
     """Store the layout of a stored summary, sorted by genome so that :func:`read_gene_map` reads little."""
     layout = gene_map_layout(summary, settings.anchor)
-    return write_table(layout, settings.result_path(output, "gene_maps"), ["genome", "panel_no", "x_start"])
+    stored = write_table(layout, settings.result_path(output, "gene_maps"), ["genome", "panel_no", "x_start"])
+    if settings.draw:
+        write_drawings(stored, settings.result_path(output, "drawings"))
+    return stored
 
 
 def read_gene_map(spark: SparkSession, output: str, settings: OperonSettings, genome: str) -> DataFrame:

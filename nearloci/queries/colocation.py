@@ -8,6 +8,7 @@ from nearloci.operators.ranking import best_hits
 from nearloci.plans import operons
 from nearloci.queries.standard import SETTINGS, Analysis
 from nearloci.schemas import SCAFFOLD, SITE, SUMMARY
+from nearloci.sinks.drawings import write_drawings
 from nearloci.sources import tsv
 from nearloci.workspace import materialize
 
@@ -76,6 +77,13 @@ def gene_map_layout(spark: SparkSession, folder: str) -> DataFrame:
     return operons.write_gene_maps(materialize(data.summary), data.output, SETTINGS)
 
 
+def gene_map_drawings(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw each genome's gene map as an SVG file; the result is the written lines."""
+    data = Analysis(spark, folder)
+    placed = materialize(layout.gene_map_layout(materialize(data.summary), SETTINGS.anchor))
+    return write_drawings(placed, SETTINGS.result_path(data.output, "drawings"))
+
+
 def scaffold_panels(spark: SparkSession, folder: str) -> DataFrame:
     """One gene-map panel, with its extent and features, for each scaffold that keeps a hit."""
     return layout.scaffold_panels(materialize(Analysis(spark, folder).summary))

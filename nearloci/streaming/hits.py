@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.times import DAY_MICROS, utc_day
-from nearloci.operators.annotate import annotate_hits
+from nearloci.operators.annotate import annotate_hits, scaffolds_with_hits
 from nearloci.operators.clusters import clusters_of, hit_sites, site_totals
 from nearloci.operators.named_operons import expected_genes, operon_members
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
@@ -89,8 +89,8 @@ class GrowingClusters(StreamJob):
         self._orfs, self._metadata, self._threshold = orfs, metadata, threshold
 
     def apply(self, batch: DataFrame, change: Change) -> None:
-        sites = materialize(hit_sites(annotate_hits(batch, self._orfs, self._metadata)))
-        touched = change.write_entries(sites.select(*SCAFFOLD).distinct())
+        touched = change.write_entries(scaffolds_with_hits(batch))
+        sites = hit_sites(annotate_hits(batch, self._orfs, self._metadata))
         if not self.store.is_empty():
             sites = sites.unionByName(self.store.read("sites", touched)).groupBy(*SITE).agg(*site_totals())
         chained = clusters_of(change.write("sites", sites), self._threshold)

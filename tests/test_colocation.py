@@ -1,5 +1,8 @@
 """The main analysis on examples worked out by hand, and its laws on random input."""
 
+from itertools import groupby
+from xml.etree import ElementTree
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -10,8 +13,10 @@ from nearloci.operators.layout import gene_map_layout
 from nearloci.operators.proximity import colocated_hits, neighbor_distances
 from nearloci.operators.ranking import best_hits
 from nearloci.plans.operons import OperonSettings, find_operons, read_gene_map
+from nearloci.queries.colocation import gene_map_drawings
 from nearloci.schemas import GENOMIC_ORDER, ORFS, SUMMARY
-from tests.support import bag, file_text, frame
+from nearloci.sinks.drawings import NO_COLOR
+from tests.support import bag, file_text, frame, stated
 
 METADATA = [("H_A", "geneA", "#1b9e77"), ("H_B", "geneB", "#d95f02"), ("H_C", "geneC", None)]
 GENES = [
@@ -121,6 +126,28 @@ def test_the_job_writes_summary_maps_and_quarantine(spark, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/quarantine/protein_names").select("protein")) == bag([("c1_x",)])
 
 
+def test_drawings_show_each_gene_once_and_to_scale(spark, tmp_path):
+    find_operons(*inputs(spark), str(tmp_path), OperonSettings("x", "geneA", draw=True))
+    (part,) = tmp_path.glob("x_drawings/genome=g1/*.svg")
+    arrows = {
+        group.findtext("{*}title"): (group.get("transform"), *map(group.find("{*}polygon").get, ("transform", "fill")))
+        for group in ElementTree.parse(part).iterfind(".//{*}polygon/..")
+    }
+    assert arrows == {
+        "geneA: NZ_c1.1_2, 1001 to 1900": ("translate(901.1)", "scale(1,1)", "#1b9e77"),
+        "geneB: NZ_c1.1_3, 2001 to 2600": ("translate(865.4)", "scale(1,1)", "#d95f02"),
+        "geneC: NZ_c1.1_23, 22001 to 22900": ("translate(18.9)", "scale(-1,1)", NO_COLOR),
+        "geneA/geneB: NZ_c2.1_7, 6001 to 6900": ("translate(460.0)", "scale(-1,1)", "#d95f02"),
+    }
+
+
+def test_drawings_of_awkward_rows_are_well_formed(spark, awkward_folder):
+    lines = gene_map_drawings(spark, awkward_folder).orderBy("genome", "panel_no", "layer", "element").collect()
+    pictures = ["".join(line.element for line in group) for _, group in groupby(lines, lambda line: line.genome)]
+    titles = {(ElementTree.fromstring(picture).findtext("{*}text"),) for picture in pictures}
+    assert titles == set(bag(stated(awkward_folder, "scaffolds_per_genome").select(["genome"])))
+
+
 def test_no_hits_give_an_empty_summary(spark, tmp_path):
     summary = find_operons(*inputs(spark, hits=[]), str(tmp_path), OperonSettings("x", "geneA"))
     assert (summary.columns, summary.count()) == (SUMMARY, 0)

@@ -80,6 +80,18 @@ def test_cluster_types_explain_a_good_part_of_the_variance(spark, sample_folder)
     assert within <= 0.65 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
+def test_exactly_the_pairs_of_indexed_genes_on_one_scaffold_are_described(spark, awkward_folder):
+    data = Analysis(spark, awkward_folder)
+    index = stated(awkward_folder, "orf_index").select([*PROTEIN, "scaffold"])
+    scaffold = {(genome, protein): name for genome, protein, name in bag(index)}
+    expected = [
+        (pair.label_id,)
+        for pair in data.pair_labels.collect()
+        if scaffold.get((pair.genome, pair.protein_a), "") == scaffold.get((pair.genome, pair.protein_b))
+    ]
+    assert bag(same_operon.describe_pairs(data.pair_labels, data.orfs).select("label_id")) == bag(expected)
+
+
 @pytest.mark.parametrize("learn", [models.learn_same_operon, models.learn_coding_orfs])
 def test_awkward_rows_get_a_probability(spark, awkward_folder, learn):
     chances = learn(spark, awkward_folder).toPandas().probability

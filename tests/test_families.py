@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from nearloci.operators.components import connected_components, similar_set_components
+from nearloci.operators.components import connected_components, similar_set_components, with_component
 from nearloci.operators.itemsets import frequent_gene_sets
 from nearloci.queries.patterns import approx_nearest_genomes
 from tests.support import bag, frame, stated
@@ -45,7 +45,8 @@ def test_similar_sets_are_grouped_exactly(spark, threshold):
     table = frame(spark, [(i, sorted(tokens)) for i, tokens in numbered], "id bigint, tokens array<bigint>")
     expected = naive_components(links + [(i, i) for i, _ in numbered])
     assert 5 < len(expected) < 280
-    assert groups(similar_set_components(table, threshold).collect()) == expected
+    labelled = with_component(table.select("id"), "id", similar_set_components(table, threshold))
+    assert groups(labelled.collect()) == expected
 
 
 def test_a_conserved_set_of_sixty_genes_is_one_closed_set(spark):

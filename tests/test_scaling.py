@@ -45,14 +45,16 @@ def test_genome_files_are_parsed_and_shuffled_once(spark, awkward_folder, tiny_l
 
 @pytest.mark.parametrize("ordinal", ["id * 50", "7L"], ids=["one long scaffold", "one gene"])
 def test_a_group_that_holds_every_hit_is_spread_over_the_tasks(spark, ordinal):
-    hits = spark.range(40_000).selectExpr("'g' AS genome", "'s' AS scaffold", f"{ordinal} AS protein_id", "id AS strand")
+    site = ["'g' AS genome", "'s' AS scaffold", f"{ordinal} AS protein_id"]
+    hits = spark.range(40_000).selectExpr(*site, "id AS full_score")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         sizes = neighbor_distances(hits).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
     assert max(size for _, size in sizes) < 24_000
 
 
 def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark):
-    rows = spark.range(60_000, numPartitions=6).selectExpr("IF(id % 3 = 0, id % 300, 0) AS key", "md5(string(id)) AS text")
+    key = "IF(id % 3 = 0, id % 300, 0) AS key"
+    rows = spark.range(60_000, numPartitions=6).selectExpr(key, "md5(string(id)) AS text")
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
