@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from nearloci.operators.neighborhoods import cluster_proteins, cluster_regions
 from nearloci.operators.ordered import number_sorted, sort_evenly
 from nearloci.schemas import GENOME_HITS, HIT_FIELDS, PROTEIN, SCAFFOLD
+from nearloci.session import run_together
 from nearloci.sinks.fasta import on_one_line, record_lines, write_fasta, write_fasta_per_key
-from nearloci.sinks.text import write_text_per_key
 from nearloci.sinks.tsv import write_tsv, write_tsv_per_key
 from nearloci.sources.tsv import read_exported_tsv
 from nearloci.workspace import materialize
@@ -17,8 +17,12 @@ def export_proteins(proteins: DataFrame, output: str) -> DataFrame:
     """Write a FASTA file per genome, ordered by name and sequence, and return its numbered lines."""
     records = proteins.select("genome", *(on_one_line(name).alias(name) for name in ("protein", "residues")))
     text = F.explode(record_lines("protein", "residues")).alias("line_text")
-    lines = number_sorted(sort_evenly(records, records.columns).select("genome", text), "line_no", ["genome"])
-    write_text_per_key(lines, F.col("line_text"), f"{output}/proteins", ["genome"], ["line_no"])
+    order = ["protein", "residues"]
+    lines, _ = run_together(
+        proteins.sparkSession,
+        lambda: number_sorted(sort_evenly(records, ["genome", *order]).select("genome", text), "line_no", ["genome"]),
+        lambda: write_fasta_per_key(records, f"{output}/proteins", ["genome"], "protein", "residues", order),
+    )
     return lines.select("genome", "line_no", "line_text")
 
 

@@ -74,7 +74,7 @@ def gene_presence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """For every genome, its co-located copies of each gene of the standard operon."""
     data = Analysis(spark, folder)
     columns = {gene: f"{gene[:-1]}_{gene[-1].lower()}" for gene in OPERON_GENES}
-    return named_operons.gene_presence_matrix(data.summary, data.orfs, columns)
+    return named_operons.gene_presence_matrix(data.kept_features, data.orfs, columns)
 
 
 def similar_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def similar_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_protein_export(spark: SparkSession, folder: str) -> DataFrame:
     """The stored proteins of co-located genes, written as one FASTA file per gene name."""
     data = Analysis(spark, folder)
-    return exports.export_cluster_proteins(data.summary, data.proteins, data.output)
+    return exports.export_cluster_proteins(data.kept_features, data.proteins, data.output)
 
 
 def cluster_dna_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,13 +74,13 @@ def best_hit_per_orf(spark: SparkSession, folder: str) -> DataFrame:
 def gene_map_layout(spark: SparkSession, folder: str) -> DataFrame:
     """The co-located hits as plot-ready gene maps, oriented by the anchor gene."""
     data = Analysis(spark, folder)
-    return operons.write_gene_maps(materialize(data.summary), data.output, SETTINGS)
+    return operons.write_gene_maps(materialize(data.kept_features), data.output, SETTINGS)
 
 
 def gene_map_drawings(spark: SparkSession, folder: str) -> DataFrame:
     """Draw each genome's gene map as an SVG file; the result is the written lines."""
     data = Analysis(spark, folder)
-    placed = materialize(layout.gene_map_layout(materialize(data.summary), SETTINGS.anchor))
+    placed = materialize(layout.gene_map_layout(materialize(data.kept_features), SETTINGS.anchor))
     return write_drawings(placed, SETTINGS.result_path(data.output, "drawings"))
 
 
@@ -156,12 +156,12 @@ def proximity_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def scaffolds_per_genome(spark: SparkSession, folder: str) -> DataFrame:
     """How many panels each genome's map has."""
-    return layout.scaffolds_per_genome(Analysis(spark, folder).summary)
+    return layout.scaffolds_per_genome(Analysis(spark, folder).kept_features)
 
 
 def scaffold_extent(spark: SparkSession, folder: str) -> DataFrame:
     """The bases that each panel spans."""
-    return layout.scaffold_extent(Analysis(spark, folder).summary)
+    return layout.scaffold_extent(Analysis(spark, folder).kept_features)
 
 
 def scaffold_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,10 +171,10 @@ def scaffold_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def anchor_orientation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the map is flipped, for each genome that keeps the anchor gene."""
-    return layout.anchor_orientation(Analysis(spark, folder).summary, SETTINGS.anchor)
+    return layout.anchor_orientation(Analysis(spark, folder).kept_features, SETTINGS.anchor)
 
 
 def join_orientation(spark: SparkSession, folder: str) -> DataFrame:
     """Each panel's extent, and whether it is flipped."""
-    summary = materialize(Analysis(spark, folder).summary)
+    summary = materialize(Analysis(spark, folder).kept_features)
     return layout.join_orientation(layout.scaffold_extent(summary), summary, SETTINGS.anchor)

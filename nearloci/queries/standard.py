@@ -9,6 +9,7 @@ from nearloci.operators.clusters import find_clusters
 from nearloci.operators.library import ProfileLibrary
 from nearloci.operators.proximity import colocated_hits
 from nearloci.plans.operons import OperonSettings
+from nearloci.schemas import SCORES
 from nearloci.sources import fasta, hit_tables
 from nearloci.sources.profiles import read_profiles
 from nearloci.sources.tables import Collection
@@ -36,6 +37,11 @@ class Analysis(Collection):
     def summary(self) -> DataFrame:
         return colocated_hits(self.annotated, SETTINGS.threshold)
 
+    @cached_property
+    def kept_features(self) -> DataFrame:
+        """The summary's rows without their scores, which would only weigh down its sorts."""
+        return colocated_hits(self.annotated.drop(*SCORES), SETTINGS.threshold)
+
     @cached_property
     def clusters(self) -> DataFrame:
         return find_clusters(self.annotated, SETTINGS.threshold)

@@ -8,6 +8,7 @@ from nearloci.functions.text import computed_once, first_word, rtrim_space
 from nearloci.operators.ranking import first_per_group
 from nearloci.schemas import SCAFFOLD
 from nearloci.sources.files import TextFiles
+from nearloci.workspace import materialize
 
 
 def genome_label() -> Column:
@@ -45,17 +46,21 @@ def fasta_records(files: TextFiles) -> DataFrame:
     return fasta_sections(files).where("record_no > 0")
 
 
+def _first_of_each_name(records: DataFrame) -> DataFrame:
+    named = records.withColumn("scaffold", first_word("header")).where("scaffold != ''")
+    return first_per_group(named, SCAFFOLD, ["record_no"])
+
+
 def scaffolds(records: DataFrame) -> DataFrame:
     """The usable DNA records: named by their header's first word, and the genome's first of that name."""
-    named = records.withColumn("scaffold", first_word("header")).where("scaffold != ''")
-    return first_per_group(named, SCAFFOLD, ["record_no"]).selectExpr(*SCAFFOLD, "record_no", "sequence AS bases")
+    return _first_of_each_name(records).selectExpr(*SCAFFOLD, "record_no", "sequence AS bases")
 
 
 def rejected_scaffolds(records: DataFrame) -> DataFrame:
     """The other DNA records, with the ``reason`` ``unnamed`` or ``repeated``."""
+    headers = materialize(records.drop("sequence"))
     reason = F.when(first_word("header") == "", "unnamed").otherwise("repeated")
-    headers = records.select("file_path", "genome", "record_no", "header", reason.alias("reason"))
-    return headers.join(scaffolds(records), ["genome", "record_no"], "left_anti")
+    return headers.join(_first_of_each_name(headers), ["genome", "record_no"], "left_anti").withColumn("reason", reason)
 
 
 def gene_calls(records: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ class StreamJob(ABC):
             batch.write.format("noop").mode("append").save()
             return
         change = self.store.begin(label)
-        self.apply(batch, change)
+        try:
+            self.apply(batch.persist(), change)
+        finally:
+            batch.unpersist()
         change.commit()
 
     def start(self, every: str | None = None) -> StreamingQuery:

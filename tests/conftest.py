@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from nearloci.kernels import orfs
 from nearloci.operators import components, itemsets, joins, library, ordered, tiles
 from nearloci.session import build_session
 from nearloci.sinks import text
@@ -59,6 +60,8 @@ def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(tiles, "REGION_CHUNK_BASES", 50)
     monkeypatch.setattr(library, "MAX_BROADCAST_POSITIONS", 40)
     monkeypatch.setattr(library, "BLOCK_RESIDUES", 3000)
+    monkeypatch.setattr(library, "SLAB_RESIDUES", 700)
+    monkeypatch.setattr(orfs, "SLAB_BASES", 2000)
     monkeypatch.setattr(components, "MAX_EDGES_IN_ONE_TASK", 10)
     monkeypatch.setattr(itemsets, "MAX_SETS_IN_ONE_TASK", 12)
     monkeypatch.setattr(text, "MAX_ROWS_PER_FILE", 20)
