@@ -60,9 +60,8 @@ def learn_same_operon(labels: DataFrame, orfs: DataFrame, model_path: str) -> Da
     return described.select("label_id", "held_out", classifier.probability(model, FEATURES).alias("probability"))
 
 
-def tune_distance_threshold(labels: DataFrame, annotated: DataFrame, max_threshold: int = 50) -> DataFrame:
-    """How well each distance threshold reproduces the training labels on matched genes, and which is best."""
-    matched = annotated.select(*PROTEIN).distinct()
+def tune_distance_threshold(labels: DataFrame, matched: DataFrame, max_threshold: int = 50) -> DataFrame:
+    """How well each distance threshold reproduces the training labels on ``matched`` proteins, and the best."""
     on_one_scaffold = scaffold_of("protein_a") == scaffold_of("protein_b")
     distance = F.least(F.abs(ordinal_of("protein_a") - ordinal_of("protein_b")), F.lit(max_threshold + 1))
     histogram = (

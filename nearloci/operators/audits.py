@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.names import has_ordinal
-from nearloci.operators.annotate import annotate_hits, project_hits, project_metadata
-from nearloci.operators.clusters import chain_sites, hit_sites
-from nearloci.operators.proximity import DEFAULT_THRESHOLD, NO_THRESHOLD, colocated_hits
+from nearloci.operators.annotate import project_hits, project_metadata
+from nearloci.operators.clusters import chain_sites
+from nearloci.operators.joins import join_aggregate
+from nearloci.operators.proximity import DEFAULT_THRESHOLD, NO_THRESHOLD
 from nearloci.operators.ranking import usable_score
-from nearloci.schemas import HIT, PROTEIN, SITE
+from nearloci.operators.sites import colocated_proteins, matched_proteins, matched_sites
+from nearloci.schemas import HIT, PROTEIN
 
 # Sketches of 2**14 hashes are exact up to that many values and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -30,7 +32,7 @@ def genome_report(
     # The filter keeps exactly the hits whose chain has a second hit.
     kept = "true" if threshold == NO_THRESHOLD else "n_hits >= 2"
     scaffolds = (
-        chain_sites(hit_sites(annotate_hits(hits, orfs, metadata)), threshold)
+        chain_sites(matched_sites(hits, orfs, metadata), threshold)
         .groupBy("genome", "scaffold")
         .agg(
             F.expr("sum(n_hits) AS n_annotated"),
@@ -51,25 +53,22 @@ def audit_dropped_hits(
     hits: DataFrame, orfs: DataFrame, metadata: DataFrame, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Every distinct hit that is not in the summary, with the first ``reason`` that applies."""
-    kept = colocated_hits(annotate_hits(hits, orfs, metadata).select(*SITE, "protein", "query_name"), threshold)
-    dropped = (
-        project_hits(hits)
-        .selectExpr(*HIT, "false AS is_kept")
-        .union(kept.selectExpr(*HIT, "true"))
-        .groupBy(*HIT)
-        .agg(F.count("*").alias("n_rows"), F.max("is_kept").alias("is_kept"))
-        .where("NOT is_kept")
-    )
+    kept = colocated_proteins(matched_proteins(hits, orfs, metadata), threshold)
+    counted = project_hits(hits).groupBy(*HIT).agg(F.count("*").alias("n_rows"))
+    located = orfs.join(counted.select(*PROTEIN), PROTEIN, "left_semi")
+    listed = project_metadata(metadata).selectExpr("query_name", "true AS is_listed").distinct()
     reason = (
         F.when(~has_ordinal("protein"), "bad_name")
         .when(F.col("has_orf").isNull(), "no_orf")
         .when(F.col("is_listed").isNull(), "no_metadata")
-        .otherwise("isolated")
+        .when(F.col("is_kept").isNull(), "isolated")
     )
     return (
-        dropped.join(orfs.selectExpr(*PROTEIN, "true AS has_orf").distinct(), PROTEIN, "left")
-        .join(project_metadata(metadata).selectExpr("query_name", "true AS is_listed").distinct(), "query_name", "left")
+        join_aggregate(counted, listed, ["query_name"], "left")
+        .join(located.selectExpr(*PROTEIN, "true AS has_orf").distinct(), PROTEIN, "left")
+        .join(kept.selectExpr(*PROTEIN, "true AS is_kept"), PROTEIN, "left")
         .select(*HIT, "n_rows", reason.alias("reason"))
+        .where("reason IS NOT NULL")
     )
 
 

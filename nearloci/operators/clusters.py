@@ -1,4 +1,4 @@
-"""Chains of nearby hits, and the candidate operons among them."""
+"""Chains of nearby :mod:`~nearloci.operators.sites`, and the candidate operons among them."""
 
 from collections.abc import Sequence
 
@@ -6,29 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.operators.joins import join_ranges
-from nearloci.operators.layout import anchor_place
 from nearloci.operators.ordered import chains, concatenated, running
 from nearloci.operators.orf_index import genes_at
 from nearloci.operators.proximity import DEFAULT_THRESHOLD, NO_THRESHOLD, check_threshold
+from nearloci.operators.sites import hit_sites, site_totals
 from nearloci.schemas import CLUSTER, SCAFFOLD, SITE
 from nearloci.workspace import materialize
 
 _BASES_PER_GENE = 1000
 
 
-def hit_sites(annotated: DataFrame, within: Sequence[str] = (), anchor: str | None = None) -> DataFrame:
-    """One row per matched gene position, with its hits folded together."""
-    return annotated.groupBy(*within, *SITE).agg(
-        F.count("*").alias("n_hits"),
-        F.min("start_pos").alias("start_pos"),
-        F.max("end_pos").alias("end_pos"),
-        F.expr("sort_array(collect_set(gene_name)) AS gene_set"),
-        F.min(anchor_place(anchor)).alias("anchor"),
-    )
-
-
 def chain_sites(sites: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, within: Sequence[str] = ()) -> DataFrame:
-    """One row per maximal chain of :func:`hit_sites` at most ``threshold`` genes apart, lone ones included.
+    """One row per maximal chain of sites at most ``threshold`` genes apart, lone ones included.
 
     ``cluster_id`` numbers a scaffold's chains from 1. ``gene_list`` has the names along the chain and
     ``gene_set`` the distinct ones. Spark computes only the columns that the caller goes on to use.
@@ -46,32 +35,11 @@ def chain_sites(sites: DataFrame, threshold: int | Column = DEFAULT_THRESHOLD, w
     return merged.withColumnsRenamed({"first_at": "first_id", "last_at": "last_id", "chain_no": "cluster_id"})
 
 
-def site_totals() -> list[Column]:
-    """Aggregates that fold rows of :func:`hit_sites` into one."""
-    return [
-        F.expr("sum(n_hits) AS n_hits"),
-        F.expr("min(start_pos) AS start_pos"),
-        F.expr("max(end_pos) AS end_pos"),
-        merged_gene_sets(),
-        F.expr("min(anchor) AS anchor"),
-    ]
-
-
-def merged_gene_sets() -> Column:
-    """The sorted union of a group's ``gene_set`` arrays."""
-    return F.expr("sort_array(array_distinct(flatten(collect_set(gene_set)))) AS gene_set")
-
-
-def clusters_of(sites: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def find_clusters(sites: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """The candidate operons: chains of at least two genes, with the columns of :func:`chain_sites`."""
     return chain_sites(sites, threshold).where("n_orfs >= 2")
 
 
-def find_clusters(annotated: DataFrame, threshold: int = DEFAULT_THRESHOLD, anchor: str | None = None) -> DataFrame:
-    """:func:`clusters_of` the annotated hits. Their ``anchor`` column is their first hit of that gene."""
-    return clusters_of(hit_sites(annotated, anchor=anchor), threshold)
-
-
 def cluster_summary(clusters: DataFrame) -> DataFrame:
     """The flat cluster table: span, size and gene order."""
     extent = ["first_id", "last_id", "start_pos", "end_pos"]
@@ -88,12 +56,12 @@ def assign_clusters(annotated: DataFrame, threshold: int = DEFAULT_THRESHOLD) ->
     return join_ranges(annotated, spans, SCAFFOLD, 4 * (threshold + 1)).select(*annotated.columns, "cluster_id")
 
 
-def threshold_sweep(annotated: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+def threshold_sweep(sites: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """For each threshold, the hits that the filter keeps and the clusters that form, in one pass."""
     if any(threshold < 0 for threshold in thresholds):
         raise ValueError(f"Thresholds must be at least 0: {thresholds}")
     each = F.explode(F.lit(sorted(set(thresholds)))).alias("threshold")
-    found = chain_sites(hit_sites(annotated).select("*", each), F.col("threshold"), ["threshold"])
+    found = chain_sites(sites.select("*", each), F.col("threshold"), ["threshold"])
     totals = (
         found.where("n_hits >= 2")
         .groupBy("threshold")
@@ -104,14 +72,13 @@ def threshold_sweep(annotated: DataFrame, thresholds: Sequence[int]) -> DataFram
             F.expr("max(IF(n_orfs >= 2, n_orfs, 0)) AS max_orfs"),
         )
     )
-    return annotated.sparkSession.range(1).select(each).join(totals, "threshold", "left").fillna(0)
+    return sites.sparkSession.range(1).select(each).join(totals, "threshold", "left").fillna(0)
 
 
-def tandem_duplications(annotated: DataFrame) -> DataFrame:
+def tandem_duplications(sites: DataFrame) -> DataFrame:
     """Runs of at least two consecutive genes that carry the same name."""
-    copies = annotated.where("gene_name IS NOT NULL").select(*SITE, "gene_name").distinct()
     runs = chains(
-        copies,
+        sites.selectExpr(*SITE, "explode(gene_set) AS gene_name"),
         [*SCAFFOLD, "gene_name"],
         "protein_id",
         linked=lambda previous: F.col("first_at") - previous("last_at") == 1,
@@ -122,13 +89,13 @@ def tandem_duplications(annotated: DataFrame) -> DataFrame:
     )
 
 
-def basepair_clusters(annotated: DataFrame, orfs: DataFrame, max_gap: int = 5000) -> DataFrame:
+def basepair_clusters(sites: DataFrame, orfs: DataFrame, max_gap: int = 5000) -> DataFrame:
     """Groups of matched genes with at most ``max_gap`` bases between them, whatever their ordinals.
 
     A gene is measured against the furthest end of all genes that start before it, so a long gene links
     others beyond those nested in it.
     """
-    genes = genes_at(annotated, orfs)
+    genes = genes_at(sites, orfs)
     totals = [
         F.expr("max(end_pos) AS end_pos"),
         F.expr("sum(n_orfs) AS n_orfs"),

@@ -11,13 +11,13 @@ from nearloci.functions.text import ascii_only, ascii_upper
 from nearloci.kernels.arrays import RESIDUES, slabs
 from nearloci.kernels.sets import distinct_words, nearest_sets
 from nearloci.operators.annotate import project_hits
-from nearloci.operators.clusters import merged_gene_sets
 from nearloci.operators.components import connected_components, similar_set_components, with_component
 from nearloci.operators.gene_pairs import clusters_per_gene, gene_cooccurrence
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.library import SLAB_RESIDUES
 from nearloci.operators.ordered import number_sorted
 from nearloci.operators.ranking import first_per_group
+from nearloci.operators.sites import merged_gene_sets
 from nearloci.schemas import CLUSTER, PROTEIN
 from nearloci.session import task_count
 from nearloci.workspace import materialize

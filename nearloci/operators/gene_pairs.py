@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearloci.operators.annotate import project_hits
-from nearloci.operators.clusters import hit_sites, merged_gene_sets
 from nearloci.operators.ordered import block_of, rank_by_count
 from nearloci.operators.orf_index import one_per_site, sound_orfs
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
-from nearloci.operators.ranking import best_hits, usable_score
+from nearloci.operators.ranking import usable_score
+from nearloci.operators.sites import merged_gene_sets
 from nearloci.schemas import HIT, PROTEIN, SCAFFOLD, SITE
 from nearloci.workspace import materialize
 
@@ -51,13 +51,13 @@ def gene_cooccurrence(gene_sets: DataFrame) -> DataFrame:
     )
 
 
-def gene_colocation_rate(annotated: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def gene_colocation_rate(sites: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Of the genomes that have two genes, how many have them on one scaffold, and how many close together.
 
     The three counts are one computation on three kinds of gene set: a genome's, a scaffold's, and that of
     the ``threshold`` ordinals from each matched gene onwards.
     """
-    sites = materialize(hit_sites(annotated.where("gene_name IS NOT NULL")).select(*SITE, "gene_set"))
+    sites = materialize(sites.select(*SITE, "gene_set"))
     by_scaffold = sites.groupBy(*SCAFFOLD).agg(merged_gene_sets())
     by_genome = by_scaffold.groupBy("genome").agg(merged_gene_sets())
 
@@ -88,9 +88,9 @@ def gene_colocation_rate(annotated: DataFrame, threshold: int = DEFAULT_THRESHOL
     )
 
 
-def gene_adjacency(annotated: DataFrame, orfs: DataFrame) -> DataFrame:
+def gene_adjacency(best_per_orf: DataFrame, orfs: DataFrame) -> DataFrame:
     """Pairs of directly adjacent genes, each under its best name, by relative direction and with their spacing."""
-    named = best_hits(annotated, "orf").where("gene_name IS NOT NULL")
+    named = best_per_orf.where("gene_name IS NOT NULL")
     names = materialize(named.selectExpr(*SITE, "protein AS named", "gene_name"))
     genes = one_per_site(sound_orfs(orfs).join(names, SITE), "named").where("protein = named")
     genes = materialize(genes.selectExpr(*SITE, "struct(gene_name AS name, start_pos, end_pos, strand) AS gene"))

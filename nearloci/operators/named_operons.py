@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.operators.annotate import annotate_by_operon
-from nearloci.operators.clusters import chain_sites, hit_sites, merged_gene_sets
+from nearloci.operators.clusters import chain_sites
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.ordered import rank_by_count
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
-from nearloci.schemas import CLUSTER, PROTEIN, SCAFFOLD
+from nearloci.operators.sites import matched_sites, merged_gene_sets
+from nearloci.schemas import CLUSTER, SCAFFOLD
 
 _OPERON = ["operon_name"]
 
@@ -25,8 +25,7 @@ def expected_genes(metadata: DataFrame) -> DataFrame:
 
 
 def _operon_chains(hits: DataFrame, orfs: DataFrame, metadata: DataFrame, threshold: int) -> DataFrame:
-    sites = hit_sites(annotate_by_operon(hits, orfs, operon_members(metadata)), _OPERON)
-    return chain_sites(sites, threshold, _OPERON)
+    return chain_sites(matched_sites(hits, orfs, operon_members(metadata), _OPERON), threshold, _OPERON)
 
 
 def operon_completeness(
@@ -68,13 +67,13 @@ def operon_calls(
     )
 
 
-def gene_presence_matrix(summary: DataFrame, genomes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """For each of ``genomes``, its co-located copies of each gene. ``columns`` maps gene to column name."""
-    copies = summary.where(F.col("gene_name").isin(*columns)).select(*PROTEIN, "gene_name").distinct()
+def gene_presence_matrix(colocated: DataFrame, genomes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """For each of ``genomes``, its ``colocated`` proteins of each gene. ``columns`` maps gene to column name."""
     counts = (
-        copies.unionByName(genomes.select("genome"), allowMissingColumns=True)
+        colocated.select("genome", "gene_set")
+        .unionByName(genomes.select("genome"), allowMissingColumns=True)
         .groupBy("genome")
-        .agg(*(F.count_if(F.col("gene_name") == gene).alias(name) for gene, name in columns.items()))
+        .agg(*(F.count_if(F.array_contains("gene_set", gene)).alias(name) for gene, name in columns.items()))
     )
     return counts.withColumn("n_present", F.expr(" + ".join(f"int(`{name}` > 0)" for name in columns.values())))
 

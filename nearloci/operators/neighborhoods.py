@@ -18,7 +18,7 @@ from nearloci.workspace import materialize
 def anchor_neighborhood(sites: DataFrame, orfs: DataFrame, anchor: str, reach: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Every gene within ``reach`` ordinals of each copy of ``anchor``, seen in the anchor's direction.
 
-    ``sites`` come from :func:`~nearloci.operators.clusters.hit_sites` and are read twice.
+    The matched ``sites`` are read twice, so pass a stored table.
     """
     spans = sites.where(F.array_contains("gene_set", anchor)).selectExpr(
         *SCAFFOLD, "protein_id AS anchor_id", f"protein_id - {reach} AS first_id", f"protein_id + {reach} AS last_id"
@@ -89,9 +89,9 @@ def edge_clusters(clusters: DataFrame, orfs: DataFrame) -> DataFrame:
     )
 
 
-def cluster_proteins(summary: DataFrame, proteins: DataFrame) -> DataFrame:
+def cluster_proteins(colocated: DataFrame, proteins: DataFrame) -> DataFrame:
     """One sequence, the longest, for each gene name and co-located protein, under a header unique to it."""
-    members = summary.where("gene_name IS NOT NULL").select("gene_name", *PROTEIN).distinct()
+    members = colocated.selectExpr("explode(gene_set) AS gene_name", *PROTEIN)
     candidates = proteins.where("residues != ''").join(members, PROTEIN)
     longest = first_per_group(candidates, ["gene_name", *PROTEIN], [F.length("residues").desc(), "residues"])
     header = F.concat_ws("|", *PROTEIN).alias("header")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nearloci.operators.annotate import annotate_hits, project_hits
 from nearloci.schemas import GENOMIC_ORDER, HIT, SCORES
 
 BEST_HIT_SCOPES = {
@@ -35,6 +36,12 @@ def best_hits(annotated: DataFrame, scope: str) -> DataFrame:
     return first_per_group(annotated, BEST_HIT_SCOPES[scope], [usable_score().desc_nulls_last(), *GENOMIC_ORDER])
 
 
+def annotate_best_hits(hits: DataFrame, orfs: DataFrame, metadata: DataFrame, scope: str) -> DataFrame:
+    """The :func:`best_hits` among the annotated hits. Only each hit's best copy is joined to the ORFs."""
+    strongest = first_per_group(project_hits(hits), HIT, [usable_score().desc_nulls_last(), *SCORES])
+    return best_hits(annotate_hits(strongest, orfs, metadata), scope)
+
+
 def latest_hits(hits: DataFrame) -> DataFrame:
     """The most recently searched version of each hit, whatever order the versions were loaded in."""
     order = ["searched_at", "loaded_at", "full_score", "dom_score", "full_evalue", "dom_evalue"]

@@ -38,9 +38,9 @@ def export_hits(hits: DataFrame, output: str, merged: bool = False) -> DataFrame
     return read_exported_tsv(hits.sparkSession, f"{output}/hit_tables", HIT_FIELDS)
 
 
-def export_cluster_proteins(summary: DataFrame, proteins: DataFrame, output: str) -> DataFrame:
+def export_cluster_proteins(colocated: DataFrame, proteins: DataFrame, output: str) -> DataFrame:
     """Write the proteins of co-located genes as one FASTA file per gene name, for alignments and trees."""
-    members = materialize(cluster_proteins(summary, proteins))
+    members = materialize(cluster_proteins(colocated, proteins))
     write_fasta_per_key(members, f"{output}/gene_proteins", ["gene_name"], "header", "residues", PROTEIN)
     return members
 

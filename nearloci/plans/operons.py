@@ -10,7 +10,7 @@ from nearloci.operators.annotate import annotate_by_operon, annotate_hits, malfo
 from nearloci.operators.clusters import cluster_summary, find_clusters
 from nearloci.operators.layout import gene_map_layout
 from nearloci.operators.proximity import DEFAULT_THRESHOLD, check_threshold, colocated_hits, summary_order
-from nearloci.operators.ranking import best_hits
+from nearloci.operators.ranking import annotate_best_hits
 from nearloci.schemas import GENOME_HITS, GENOMIC_ORDER, ORFS, SUMMARY
 from nearloci.session import run_together
 from nearloci.sinks.drawings import write_drawings
@@ -46,8 +46,9 @@ class OperonSettings:
         return f"{output}/{quote(self.name, safe='')}_{kind}"
 
     def summarize(self, hits: DataFrame, orfs: DataFrame, metadata: DataFrame) -> DataFrame:
-        annotated = annotate_hits(hits, orfs, metadata)
-        return colocated_hits(best_hits(annotated, self.best_per) if self.best_per else annotated, self.threshold)
+        if self.best_per:
+            return colocated_hits(annotate_best_hits(hits, orfs, metadata, self.best_per), self.threshold)
+        return colocated_hits(annotate_hits(hits, orfs, metadata), self.threshold)
 
 
 def metadata_table(metadata: DataFrame | TextFiles) -> DataFrame:
@@ -159,13 +160,13 @@ def screen_operon_sets(
     return summaries
 
 
-def report_best_hits(annotated: DataFrame, scope: str, output: str) -> DataFrame:
+def report_best_hits(hits: DataFrame, orfs: DataFrame, metadata: DataFrame, scope: str, output: str) -> DataFrame:
     """Write the best hits of the given scope as a table and as TSV in genomic order."""
-    best = write_table(best_hits(annotated, scope), f"{output}/best_hits")
+    best = write_table(annotate_best_hits(hits, orfs, metadata, scope), f"{output}/best_hits")
     write_tsv(best, f"{output}/best_hits.tsv", GENOMIC_ORDER)
     return best
 
 
-def report_clusters(annotated: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Write the table of candidate operons."""
-    return write_table(cluster_summary(find_clusters(annotated, threshold)), f"{output}/clusters")
+def report_clusters(sites: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Write the table of candidate operons among the matched sites."""
+    return write_table(cluster_summary(find_clusters(sites, threshold)), f"{output}/clusters")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearloci.operators import clusters, named_operons, neighborhoods
-from nearloci.operators.annotate import annotate_hits
+from nearloci.operators.sites import matched_sites
 from nearloci.plans import exports, operons
 from nearloci.queries.standard import OPERON_GENES, SETTINGS, Analysis
 from nearloci.workspace import materialize
@@ -19,23 +19,23 @@ def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per candidate operon, with its span, size and gene order."""
     data = Analysis(spark, folder)
-    return operons.report_clusters(data.annotated, data.output)
+    return operons.report_clusters(data.sites, data.output)
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the result changes with the distance threshold."""
-    return clusters.threshold_sweep(Analysis(spark, folder).annotated, SWEPT_THRESHOLDS)
+    return clusters.threshold_sweep(Analysis(spark, folder).sites, SWEPT_THRESHOLDS)
 
 
 def basepair_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Matched genes grouped by distance in bases, which doesn't depend on the gene caller's numbering."""
     data = Analysis(spark, folder)
-    return clusters.basepair_clusters(data.annotated, data.orfs)
+    return clusters.basepair_clusters(data.sites, data.orfs)
 
 
 def tandem_duplications(spark: SparkSession, folder: str) -> DataFrame:
     """Genes repeated back to back, which pass the distance filter without being operons."""
-    return clusters.tandem_duplications(Analysis(spark, folder).annotated)
+    return clusters.tandem_duplications(Analysis(spark, folder).sites)
 
 
 def edge_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,34 +47,34 @@ def edge_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def anchor_neighborhood(spark: SparkSession, folder: str) -> DataFrame:
     """Every gene around each copy of the anchor gene, unannotated ones included."""
     data = Analysis(spark, folder)
-    sites = materialize(clusters.hit_sites(data.annotated))
+    sites = materialize(data.sites)
     return neighborhoods.anchor_neighborhood(sites, data.orfs, SETTINGS.anchor)
 
 
 def cluster_gap_genes(spark: SparkSession, folder: str) -> DataFrame:
     """The unannotated genes inside clusters: insertions, or members that the library doesn't know."""
     data = Analysis(spark, folder)
-    sites = materialize(clusters.hit_sites(data.annotated))
-    return neighborhoods.cluster_gap_genes(clusters.clusters_of(sites), sites, data.orfs, data.raw_hits)
+    sites = materialize(data.sites)
+    return neighborhoods.cluster_gap_genes(clusters.find_clusters(sites), sites, data.orfs, data.raw_hits)
 
 
 def operon_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Each copy of each named operon, with the genes it has and lacks."""
     data = Analysis(spark, folder)
-    return named_operons.operon_completeness(data.raw_hits, data.orfs, data.profile_metadata)
+    return named_operons.operon_completeness(*data.archive)
 
 
 def operon_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each genome holds each named operon intact, scattered, split or in part."""
     data = Analysis(spark, folder)
-    return named_operons.operon_calls(data.raw_hits, data.orfs, data.profile_metadata)
+    return named_operons.operon_calls(*data.archive)
 
 
 def gene_presence_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """For every genome, its co-located copies of each gene of the standard operon."""
     data = Analysis(spark, folder)
     columns = {gene: f"{gene[:-1]}_{gene[-1].lower()}" for gene in OPERON_GENES}
-    return named_operons.gene_presence_matrix(data.kept_features, data.orfs, columns)
+    return named_operons.gene_presence_matrix(data.kept_proteins, data.orfs, columns)
 
 
 def similar_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,12 +85,11 @@ def similar_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_protein_export(spark: SparkSession, folder: str) -> DataFrame:
     """The stored proteins of co-located genes, written as one FASTA file per gene name."""
     data = Analysis(spark, folder)
-    return exports.export_cluster_proteins(data.kept_features, data.proteins, data.output)
+    return exports.export_cluster_proteins(data.kept_proteins, data.proteins, data.output)
 
 
 def cluster_dna_export(spark: SparkSession, folder: str) -> DataFrame:
     """The DNA, with flanks, of the clusters in the outside tools' output, oriented by the anchor gene."""
     data = Analysis(spark, folder)
-    annotated = annotate_hits(data.outside_hits, data.outside_calls, data.profile_metadata)
-    found = clusters.find_clusters(annotated, anchor=SETTINGS.anchor)
-    return exports.export_cluster_dna(found, data.scaffolds, data.output)
+    sites = matched_sites(data.outside_hits, data.outside_calls, data.profile_metadata, anchor=SETTINGS.anchor)
+    return exports.export_cluster_dna(clusters.find_clusters(sites), data.scaffolds, data.output)

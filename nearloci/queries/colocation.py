@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearloci.operators import annotate, layout, proximity
 from nearloci.operators.ordered import number_sorted
-from nearloci.operators.ranking import best_hits
+from nearloci.operators.ranking import annotate_best_hits
 from nearloci.plans import operons
 from nearloci.queries.standard import SETTINGS, Analysis
 from nearloci.schemas import SCAFFOLD, SITE, SUMMARY
@@ -16,7 +16,7 @@ from nearloci.workspace import materialize
 def find_operons(spark: SparkSession, folder: str) -> DataFrame:
     """The archived hits that lie within 20 genes of another hit on their scaffold."""
     data = Analysis(spark, folder)
-    return operons.find_operons(data.raw_hits, data.orfs, data.profile_metadata, data.output, SETTINGS)
+    return operons.find_operons(*data.archive, data.output, SETTINGS)
 
 
 def find_operons_from_tool_output(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +41,7 @@ def find_operons_best_per_orf(spark: SparkSession, folder: str) -> DataFrame:
 def screen_operon_sets(spark: SparkSession, folder: str) -> DataFrame:
     """The same analysis for every named operon at once, each with only its own genes."""
     data = Analysis(spark, folder)
-    return operons.screen_operon_sets(data.raw_hits, data.orfs, data.profile_metadata, data.output, SETTINGS.threshold)
+    return operons.screen_operon_sets(*data.archive, data.output, SETTINGS.threshold)
 
 
 def annotate_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,17 +58,17 @@ def neighbor_distances(spark: SparkSession, folder: str) -> DataFrame:
 def best_hit_per_genome(spark: SparkSession, folder: str) -> DataFrame:
     """Each genome's best match for each profile."""
     data = Analysis(spark, folder)
-    return operons.report_best_hits(data.annotated, "genome", data.output)
+    return operons.report_best_hits(*data.archive, "genome", data.output)
 
 
 def best_hit_per_scaffold(spark: SparkSession, folder: str) -> DataFrame:
     """Each scaffold's best match for each profile."""
-    return best_hits(annotate_hits(spark, folder), "scaffold")
+    return annotate_best_hits(*Analysis(spark, folder).archive, "scaffold")
 
 
 def best_hit_per_orf(spark: SparkSession, folder: str) -> DataFrame:
     """Each matched gene's best listed profile."""
-    return best_hits(annotate_hits(spark, folder), "orf")
+    return annotate_best_hits(*Analysis(spark, folder).archive, "orf")
 
 
 def gene_map_layout(spark: SparkSession, folder: str) -> DataFrame:

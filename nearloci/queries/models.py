@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearloci.learning import cluster_types, coding_orfs, same_operon
+from nearloci.operators.sites import matched_proteins
 from nearloci.queries.standard import Analysis
 
 
@@ -15,7 +16,7 @@ def learn_same_operon(spark: SparkSession, folder: str) -> DataFrame:
 def tune_distance_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """The distance threshold that best reproduces the curators' labels on matched genes."""
     data = Analysis(spark, folder)
-    return same_operon.tune_distance_threshold(data.pair_labels, data.annotated)
+    return same_operon.tune_distance_threshold(data.pair_labels, matched_proteins(*data.archive))
 
 
 def learn_coding_orfs(spark: SparkSession, folder: str) -> DataFrame:

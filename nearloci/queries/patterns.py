@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearloci.operators import families, gene_pairs, itemsets
-from nearloci.operators.clusters import clusters_of, hit_sites
+from nearloci.operators.clusters import find_clusters
 from nearloci.operators.neighborhoods import genes_inside
+from nearloci.operators.ranking import annotate_best_hits
 from nearloci.queries.standard import Analysis
 from nearloci.schemas import CLUSTER
 from nearloci.session import run_together
@@ -19,7 +20,7 @@ def gene_order_patterns(spark: SparkSession, folder: str) -> DataFrame:
 def gene_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """Conserved pairs of directly adjacent genes, with their direction and spacing."""
     data = Analysis(spark, folder)
-    return gene_pairs.gene_adjacency(data.annotated, data.orfs)
+    return gene_pairs.gene_adjacency(annotate_best_hits(*data.archive, "orf"), data.orfs)
 
 
 def gene_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def gene_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 def gene_colocation_rate(spark: SparkSession, folder: str) -> DataFrame:
     """For each gene pair, how often the genomes that have both keep them close together."""
-    return gene_pairs.gene_colocation_rate(Analysis(spark, folder).annotated)
+    return gene_pairs.gene_colocation_rate(Analysis(spark, folder).sites)
 
 
 def shared_orf_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +64,8 @@ def conserved_gap_families(spark: SparkSession, folder: str) -> DataFrame:
     data = Analysis(spark, folder)
 
     def clusters_and_gaps() -> tuple[DataFrame, DataFrame]:
-        sites = materialize(hit_sites(data.annotated))
-        clusters = materialize(clusters_of(sites).select(*CLUSTER, "first_id", "last_id", "gene_set"))
+        sites = materialize(data.sites)
+        clusters = materialize(find_clusters(sites).select(*CLUSTER, "first_id", "last_id", "gene_set"))
         return clusters, materialize(genes_inside(clusters, sites, data.orfs))
 
     members, (clusters, gaps) = run_together(spark, lambda: protein_families(spark, folder), clusters_and_gaps)

@@ -26,13 +26,13 @@ def assembly_stats(spark: SparkSession, folder: str) -> DataFrame:
 def genome_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each genome's hits survive each stage."""
     data = Analysis(spark, folder)
-    return audits.genome_report(data.raw_hits, data.orfs, data.profile_metadata)
+    return audits.genome_report(*data.archive)
 
 
 def audit_dropped_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Why the main analysis leaves out each hit that it does."""
     data = Analysis(spark, folder)
-    return audits.audit_dropped_hits(data.raw_hits, data.orfs, data.profile_metadata)
+    return audits.audit_dropped_hits(*data.archive)
 
 
 def audit_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from nearloci.operators.annotate import annotate_hits
 from nearloci.operators.clusters import find_clusters
 from nearloci.operators.library import ProfileLibrary
 from nearloci.operators.proximity import colocated_hits
+from nearloci.operators.sites import colocated_proteins, matched_proteins, matched_sites
 from nearloci.plans.operons import OperonSettings
 from nearloci.schemas import SCORES
 from nearloci.sources import fasta, hit_tables
@@ -29,9 +30,14 @@ class Analysis(Collection):
     def output(self) -> str:
         return scratch_path(self.spark, "output")
 
+    @property
+    def archive(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Hits, ORFs and metadata, in the order in which the operators take them."""
+        return self.raw_hits, self.orfs, self.profile_metadata
+
     @cached_property
     def annotated(self) -> DataFrame:
-        return annotate_hits(self.raw_hits, self.orfs, self.profile_metadata)
+        return annotate_hits(*self.archive)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -42,9 +48,17 @@ class Analysis(Collection):
         """The summary's rows without their scores, which would only weigh down its sorts."""
         return colocated_hits(self.annotated.drop(*SCORES), SETTINGS.threshold)
 
+    @cached_property
+    def kept_proteins(self) -> DataFrame:
+        return colocated_proteins(matched_proteins(*self.archive), SETTINGS.threshold)
+
+    @cached_property
+    def sites(self) -> DataFrame:
+        return matched_sites(*self.archive)
+
     @cached_property
     def clusters(self) -> DataFrame:
-        return find_clusters(self.annotated, SETTINGS.threshold)
+        return find_clusters(self.sites, SETTINGS.threshold)
 
     @cached_property
     def dna_records(self) -> DataFrame:

@@ -7,6 +7,7 @@ from nearloci.operators.annotate import annotate_hits
 from nearloci.operators.clusters import cluster_summary, find_clusters
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
 from nearloci.operators.ranking import first_per_group
+from nearloci.operators.sites import hit_sites
 from nearloci.plans.genome_search import store_genes_and_hits
 from nearloci.plans.hit_search import Searcher
 from nearloci.schemas import COORDINATES, PROTEIN
@@ -46,7 +47,8 @@ class GenomeSearch(StreamJob):
         known = None if self.store.is_empty() else self.store.entries(among=arrivals)
         todo = change.write_entries(_current_files(arrivals, known, ["genome"]).where("is_new").drop("is_new"))
         genes, hits = store_genes_and_hits(files.only(todo), self._searcher, change)
-        clusters = cluster_summary(find_clusters(annotate_hits(hits, genes, self._metadata), self._threshold))
+        sites = hit_sites(annotate_hits(hits, genes, self._metadata))
+        clusters = cluster_summary(find_clusters(sites, self._threshold))
         change.write("clusters", clusters.drop("cluster_id", "n_hits").join(todo.drop("arrived_at"), "genome"))
 
     def table(self) -> DataFrame:

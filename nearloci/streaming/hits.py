@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.times import DAY_MICROS, utc_day
-from nearloci.operators.annotate import annotate_hits, scaffolds_with_hits
-from nearloci.operators.clusters import clusters_of, hit_sites, site_totals
+from nearloci.operators.annotate import scaffolds_with_hits
+from nearloci.operators.clusters import find_clusters
 from nearloci.operators.named_operons import expected_genes, operon_members
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
 from nearloci.operators.ranking import usable_score
+from nearloci.operators.sites import matched_sites, site_totals
 from nearloci.schemas import SCAFFOLD, SITE
 from nearloci.sinks.store import Change
 from nearloci.streaming.job import AggregateJob, StreamJob
@@ -90,10 +91,10 @@ class GrowingClusters(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         touched = change.write_entries(scaffolds_with_hits(batch))
-        sites = hit_sites(annotate_hits(batch, self._orfs, self._metadata))
+        sites = matched_sites(batch, self._orfs, self._metadata)
         if not self.store.is_empty():
             sites = sites.unionByName(self.store.read("sites", touched)).groupBy(*SITE).agg(*site_totals())
-        chained = clusters_of(change.write("sites", sites), self._threshold)
+        chained = find_clusters(change.write("sites", sites), self._threshold)
         change.write("clusters", chained.select(*SCAFFOLD, "first_id", "last_id", "n_hits", "n_orfs"))
 
     def table(self) -> DataFrame:

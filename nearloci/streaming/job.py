@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from nearloci.sinks.store import Change, KeyedStore
+from nearloci.workspace import brief_scratch
 
 
 class StreamJob(ABC):
@@ -17,6 +18,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    rereads_batch = True
 
     def __init__(self, stream: DataFrame, folder: str, keys: Sequence[str]):
         self.stream = stream
@@ -40,7 +42,8 @@ class StreamJob(ABC):
             return
         change = self.store.begin(label)
         try:
-            self.apply(batch.persist(), change)
+            with brief_scratch(batch.sparkSession):
+                self.apply(batch.persist() if self.rereads_batch else batch, change)
         finally:
             batch.unpersist()
         change.commit()
@@ -61,6 +64,7 @@ class AggregateJob(StreamJob):
     """Keeps a streaming aggregate in Spark's state store and saves only the rows that a batch changed."""
 
     output_mode = "update"
+    rereads_batch = False
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         change.write_entries(batch)

@@ -4,20 +4,24 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_run_folders: dict[tuple[str, str], str] = {}
-_run_folders_lock = threading.Lock()
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's objects for a path and for its file system."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 class SharedPath:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path, self._fs = _locate(spark, path)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -35,12 +39,24 @@ class SharedPath:
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 
-    def make_temporary_child(self) -> str:
-        """Make a new, uniquely named folder in this one; it is removed when the application ends."""
-        child = self._spark._jvm.org.apache.hadoop.fs.Path(self._path, f"nearloci-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+
+class ScratchFolder:
+    """A new, uniquely named folder in the shared folder, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = f"{shared_folder(spark).rstrip('/')}/nearloci-{uuid.uuid4().hex}"
+        self._location, self._fs = _locate(spark, self.path)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._location)
+        self._fs.delete(self._location, True)
+
+
+_application_scratch: dict[tuple[str, str], ScratchFolder] = {}
+_application_scratch_lock = threading.Lock()
+_block_scratch: ContextVar[ScratchFolder | None] = ContextVar("block_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,13 +72,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
-    folder = shared_folder(spark)
-    run = (spark.sparkContext.applicationId, folder)
-    with _run_folders_lock:
-        if run not in _run_folders:
-            _run_folders[run] = SharedPath(spark, folder).make_temporary_child()
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts as long as the application, or :func:`brief_scratch`."""
+    scratch = _block_scratch.get()
+    if scratch is None:
+        run = (spark.sparkContext.applicationId, shared_folder(spark))
+        with _application_scratch_lock:
+            scratch = _application_scratch[run] = _application_scratch.get(run) or ScratchFolder(spark)
+    return f"{scratch.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def brief_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made in a ``with`` block at its end, so a long job doesn't pile them up."""
+    scratch = ScratchFolder(spark)
+    outer = _block_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _block_scratch.reset(outer)
+        scratch.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

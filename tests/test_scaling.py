@@ -6,11 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearloci.operators import joins
+from nearloci.operators.clusters import find_clusters, tandem_duplications
 from nearloci.operators.joins import broadcast_if_small, join_aggregate
 from nearloci.operators.proximity import neighbor_distances
+from nearloci.operators.ranking import annotate_best_hits
+from nearloci.operators.sites import hit_sites, matched_sites
 from nearloci.queries import clusters, colocation, genes, patterns
-from nearloci.session import setting
-from nearloci.workspace import materialize, shared_folder
+from nearloci.schemas import PROFILE_METADATA, SCORES
+from nearloci.session import run_together, setting
+from nearloci.workspace import SharedPath, brief_scratch, materialize, shared_folder
+from tests.support import frame
 
 
 def executed_plan(rows):
@@ -35,7 +40,7 @@ def test_table_analyses_stay_in_the_jvm_and_join_on_keys(spark, small_folder, an
 
 
 def test_only_the_needed_hit_columns_are_read(spark, small_folder):
-    plan = executed_plan(clusters.tandem_duplications(spark, small_folder))
+    plan = executed_plan(tandem_duplications(hit_sites(colocation.annotate_hits(spark, small_folder))))
     assert "ReadSchema: struct<genome:string,target_name:string,query_name:string>" in plan
 
 
@@ -52,6 +57,16 @@ def test_a_group_that_holds_every_hit_is_spread_over_the_tasks(spark, ordinal):
     assert max(size for _, size in sizes) < 24_000
 
 
+def test_copies_on_both_sides_are_counted_without_being_multiplied_out(spark):
+    copies = spark.range(400_000).selectExpr("'g' AS genome", "'s_' || (id % 2) AS protein", "id")
+    hits = copies.selectExpr("*", "'P' AS query_name", *(f"double(id) AS {name}" for name in SCORES))
+    orfs = copies.selectExpr("*", "id + 1 AS start_pos", "id + 90 AS end_pos", "1 AS strand")
+    metadata = frame(spark, [("P", "p", None, None)], PROFILE_METADATA)
+    assert find_clusters(matched_sites(hits, orfs, metadata)).first().n_hits == 2 * 200_000**2
+    best = annotate_best_hits(hits, orfs, metadata, "genome").first()
+    assert (best.protein, best.start_pos, best.full_score) == ("s_1", 2, 399_999)
+
+
 def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(spark):
     key = "IF(id % 3 = 0, id % 300, 0) AS key"
     rows = spark.range(60_000, numPartitions=6).selectExpr(key, "md5(string(id)) AS text")
@@ -72,6 +87,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_brief_scratch_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3))
+    with brief_scratch(spark):
+        (brief,) = run_together(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert not SharedPath(spark, brief[0]).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
