@@ -1,7 +1,9 @@
 """Connected components of a graph, and of the graph that links similar sets."""
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 
 from nearloci.kernels.sets import label_components
 from nearloci.operators.joins import join_aggregate
-from nearloci.session import task_count
+from nearloci.session import run_together, task_count
 from nearloci.workspace import materialize
 
 MAX_EDGES_IN_ONE_TASK = 2_000_000
+MAX_SUBSETS = 1200
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -125,3 +128,49 @@ def _shared_tokens(sets: DataFrame) -> DataFrame:
         .groupBy("id", "size")
         .agg(F.expr("sort_array(collect_list(struct(count, token)), false).token AS tokens"))
     )
+
+
+def near_equal_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
+    """:func:`similar_set_components` for a stored table of small, sorted sets in which no token is rare.
+
+    Each set is filed under a 128-bit digest of every subset that it could share with a partner. If a subset
+    makes two of its holders similar, it makes both similar to its smallest holder, so linking to that one is
+    exact and needs no pairs. Only sets with too many subsets, and those large enough to be their partners, are
+    compared by their tokens.
+    """
+    top, bottom = min_jaccard.as_integer_ratio()
+    choices = _subset_masks(min_jaccard)
+    max_size = choices["size"][-1].as_py()
+
+    def links_among_small() -> DataFrame:
+        holders = (
+            sets.repartition(task_count(sets.sparkSession))
+            .selectExpr("id", "tokens", "size(tokens) AS size")
+            .join(F.broadcast(sets.sparkSession.createDataFrame(choices)), "size")
+            .withColumn("subset", F.expr("filter(tokens, (token, place) -> getbit(left_out, place) = 0)"))
+            .selectExpr("id", "size", "size(subset) AS overlap", "xxhash64(subset) AS h1", "xxhash64(1, subset) AS h2")
+        )
+        smallest = holders.groupBy("h1", "h2").agg(F.expr("min(size) AS least"), F.expr("min_by(id, size) AS b"))
+        links = join_aggregate(holders, smallest, ["h1", "h2"]).where(
+            f"id != b AND {top + bottom} * overlap >= {top} * (size + least)"
+        )
+        return materialize(links.selectExpr("id AS a", "b"))
+
+    def links_among_large() -> DataFrame:
+        large = sets.where(F.size("tokens") >= math.ceil(min_jaccard * (max_size + 1)))
+        return similar_set_components(large, min_jaccard).toDF("a", "b")
+
+    small_links, large_links = run_together(sets.sparkSession, links_among_small, links_among_large)
+    return connected_components(small_links.union(large_links))
+
+
+def _subset_masks(min_jaccard: Fraction) -> pa.Table:
+    """For each ``size`` with at most ``MAX_SUBSETS`` of them, the bit masks of the places that may be ``left_out``."""
+    rows = []
+    for size in range(1, 64):
+        counts = range(math.floor(size * (1 - min_jaccard)) + 1)
+        if sum(math.comb(size, count) for count in counts) > MAX_SUBSETS:
+            break
+        bits = [1 << place for place in range(size)]
+        rows += [{"size": size, "left_out": sum(chosen)} for count in counts for chosen in combinations(bits, count)]
+    return pa.Table.from_pylist(rows)

@@ -11,7 +11,12 @@ from nearloci.functions.text import ascii_only, ascii_upper
 from nearloci.kernels.arrays import RESIDUES, slabs
 from nearloci.kernels.sets import distinct_words, nearest_sets
 from nearloci.operators.annotate import project_hits
-from nearloci.operators.components import connected_components, similar_set_components, with_component
+from nearloci.operators.components import (
+    connected_components,
+    near_equal_set_components,
+    similar_set_components,
+    with_component,
+)
 from nearloci.operators.gene_pairs import clusters_per_gene, gene_cooccurrence
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.library import SLAB_RESIDUES
@@ -33,7 +38,7 @@ def cluster_families(clusters: DataFrame, min_genes: int = 3, min_jaccard: Fract
     """
     members = materialize(clusters.where(F.size("gene_set") >= min_genes).selectExpr(*CLUSTER, "gene_set AS tokens"))
     sets = materialize(members.groupBy("tokens").count().withColumn("id", F.monotonically_increasing_id()))
-    grouped = materialize(with_component(sets, "id", similar_set_components(sets, min_jaccard)))
+    grouped = materialize(with_component(sets, "id", near_equal_set_components(sets, min_jaccard)))
     families = grouped.groupBy("component").agg(
         F.expr("min(array_join(tokens, ',')) AS family_label"), F.sum("count").alias("family_size")
     )

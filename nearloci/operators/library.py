@@ -73,7 +73,9 @@ class ProfileLibrary:
 
     def _scan_in_shards(self, proteins: DataFrame, scorer: Scorer, schema: str) -> DataFrame:
         numbered = materialize(proteins.withColumn("_block", F.xxhash64(F.monotonically_increasing_id())))
-        n_blocks = (numbered.agg(F.sum(F.octet_length("residues"))).first()[0] or 0) // BLOCK_RESIDUES + 1
+        # A cell's results are held in memory, and without cutoffs there are far more of them.
+        block_residues = BLOCK_RESIDUES if self.has_cutoffs else SLAB_RESIDUES
+        n_blocks = (numbered.agg(F.sum(F.octet_length("residues"))).first()[0] or 0) // block_residues + 1
         n_shards = self.n_positions // MAX_BROADCAST_POSITIONS + 1
         cell = ["_block", "_shard"]
         n_tasks = max(task_count(proteins.sparkSession), n_blocks)

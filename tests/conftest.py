@@ -4,11 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from nearloci.kernels import orfs
-from nearloci.operators import components, itemsets, joins, library, ordered, tiles
 from nearloci.session import build_session
-from nearloci.sinks import text
 from tests import awkward
+from tests.limits import shrink_limits
 
 
 @pytest.fixture(scope="session")
@@ -51,17 +49,4 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Shrink every size limit, so that a few rows take the paths meant for huge groups."""
-    monkeypatch.setattr(ordered, "BLOCK_WIDTH", 7)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
-    monkeypatch.setattr(tiles, "MAX_WHOLE_BASES", 600)
-    monkeypatch.setattr(tiles, "MARGIN_BASES", 150)
-    monkeypatch.setattr(tiles, "MARGINS_PER_TILE", 2)
-    monkeypatch.setattr(tiles, "REGION_CHUNK_BASES", 50)
-    monkeypatch.setattr(library, "MAX_BROADCAST_POSITIONS", 40)
-    monkeypatch.setattr(library, "BLOCK_RESIDUES", 3000)
-    monkeypatch.setattr(library, "SLAB_RESIDUES", 700)
-    monkeypatch.setattr(orfs, "SLAB_BASES", 2000)
-    monkeypatch.setattr(components, "MAX_EDGES_IN_ONE_TASK", 10)
-    monkeypatch.setattr(itemsets, "MAX_SETS_IN_ONE_TASK", 12)
-    monkeypatch.setattr(text, "MAX_ROWS_PER_FILE", 20)
+    shrink_limits(monkeypatch)

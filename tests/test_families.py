@@ -7,7 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from nearloci.operators.components import connected_components, similar_set_components, with_component
+from nearloci.operators.components import (
+    connected_components,
+    near_equal_set_components,
+    similar_set_components,
+    with_component,
+)
 from nearloci.operators.itemsets import frequent_gene_sets
 from nearloci.queries.patterns import approx_nearest_genomes
 from tests.support import bag, frame, stated
@@ -35,7 +40,8 @@ def test_contraction_handles_a_long_path_and_a_hub(spark, tiny_limits):
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(1, 2), Fraction(4, 5)])
-def test_similar_sets_are_grouped_exactly(spark, threshold):
+@pytest.mark.parametrize("method", [similar_set_components, near_equal_set_components])
+def test_similar_sets_are_grouped_exactly(spark, method, threshold):
     rng, sets = random.Random(8), [set()]
     for _ in range(300):
         inherited = {token for token in rng.choice(sets) if rng.random() < threshold**0.6}
@@ -45,7 +51,7 @@ def test_similar_sets_are_grouped_exactly(spark, threshold):
     table = frame(spark, [(i, sorted(tokens)) for i, tokens in numbered], "id bigint, tokens array<bigint>")
     expected = naive_components(links + [(i, i) for i, _ in numbered])
     assert 5 < len(expected) < 280
-    labelled = with_component(table.select("id"), "id", similar_set_components(table, threshold))
+    labelled = with_component(table.select("id"), "id", method(table, threshold))
     assert groups(labelled.collect()) == expected
 
 

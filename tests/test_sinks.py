@@ -8,11 +8,12 @@ from nearloci.plans.exports import export_hits, export_proteins
 from nearloci.plans.hit_search import merge_library
 from nearloci.queries.searches import refit_profiles
 from nearloci.schemas import PROTEINS
+from nearloci.session import setting
 from nearloci.sinks import store
 from nearloci.sinks.profiles import as_profile_text, write_profiles
 from nearloci.sinks.store import KeyedStore
 from nearloci.sinks.tables import write_table
-from nearloci.sinks.tsv import write_tsv_per_key
+from nearloci.sinks.tsv import write_tsv, write_tsv_per_key
 from nearloci.sources.files import FolderFiles
 from nearloci.sources.profiles import position_scores, read_profiles
 from nearloci.sources.tables import Collection
@@ -45,6 +46,13 @@ def test_a_large_key_is_written_in_ordered_parts_under_one_header(spark, tmp_pat
     assert len(list(tmp_path.glob("out/genome=small/part-*"))) == 1
 
 
+def test_the_parts_of_a_sorted_table_follow_one_header(spark, tmp_path):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        write_tsv(spark.range(600).repartition(3), f"{tmp_path}/out", ["id"])
+    assert file_text(tmp_path / "out").split() == ["id", *map(str, range(600))]
+    assert len(list(tmp_path.glob("out/part-*"))) > 2
+
+
 def test_hits_can_be_merged_into_a_single_file(spark, awkward_folder, tmp_path):
     merged = export_hits(Collection(spark, awkward_folder).raw_hits, str(tmp_path), merged=True)
     assert bag(merged.fillna({"genome": ""})) == bag(stated(awkward_folder, "tsv_sink"))
