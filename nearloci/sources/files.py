@@ -122,6 +122,8 @@ class FolderFiles(TextFiles):
         self.spark = spark
         self._paths = [paths] if isinstance(paths, str) else list(paths)
         self._keep = keep or (lambda rows: rows)
+        if not SharedPath(spark, self._paths[0]).takes_any_name():
+            raise RuntimeError("Start Spark with LC_ALL=C.UTF-8, or it silently skips files with non-ASCII names.")
 
     def _scan(self, file_format: str, **options: str) -> DataFrame:
         with coarse_listing(self.spark):

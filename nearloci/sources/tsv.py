@@ -74,6 +74,8 @@ def read_exported_tsv(
     else:
         with coarse_listing(spark):
             lines = spark.read.schema(layout).text(path)
+    if not SharedPath(spark, path).takes_any_name():
+        lines = lines.withColumns({key: F.url_decode(key) for key in keys})
     rows = lines.where(F.col("value") != header_line(schema.names)).withColumn("fields", F.split("value", "\t"))
     typed = (
         f"CAST(nullif(fields[{place}], '') AS {field.dataType.simpleString()}) AS {field.name}"

@@ -17,10 +17,15 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _file_name_encoding(spark: SparkSession) -> str:
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+
+
 class SharedPath:
     """A path on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path, self._fs = _locate(spark, path)
 
     def exists(self) -> bool:
@@ -36,6 +41,10 @@ class SharedPath:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def takes_any_name(self) -> bool:
+        """False on a mounted file system if the JVM was started without a UTF-8 locale."""
+        return self._fs.getUri().getScheme() != "file" or _file_name_encoding(self._spark) == "UTF-8"
+
     def modified_millis(self) -> int:
         return self._fs.getFileStatus(self._path).getModificationTime()
 

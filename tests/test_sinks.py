@@ -4,6 +4,7 @@ from urllib.parse import unquote
 
 import pytest
 
+from nearloci import workspace
 from nearloci.plans.exports import export_hits, export_proteins
 from nearloci.plans.hit_search import merge_library
 from nearloci.queries.searches import refit_profiles
@@ -61,6 +62,15 @@ def test_hits_can_be_merged_into_a_single_file(spark, awkward_folder, tmp_path):
     assert (header[0], header[5], header[8], header[11]) == ("genome", "full_E-value", "dom_E-value", "exp")
 
 
+def test_names_survive_or_are_refused_without_a_utf8_locale(spark, awkward_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "_file_name_encoding", lambda spark: "ANSI_X3.4-1968")
+    exported = export_hits(Collection(spark, awkward_folder).raw_hits, str(tmp_path))
+    assert bag(exported) == bag(stated(awkward_folder, "tsv_sink"))
+    assert all(folder.name.isascii() for folder in tmp_path.glob("hit_tables/*"))
+    with pytest.raises(RuntimeError, match="UTF-8"):
+        FolderFiles(spark, str(tmp_path))
+
+
 def test_someone_elses_folder_is_never_overwritten(spark, tmp_path):
     (tmp_path / "out").mkdir()
     (tmp_path / "out/notes.txt").write_text("keep")
