@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,10 @@ class SharedPath:
         self._spark = spark
         self._path, self._fs = _locate(spark, path)
 
+    def uri(self) -> str:
+        """The path with its file system and with special characters escaped, as :mod:`nearloci.storage` takes it."""
+        return quote(self._fs.makeQualified(self._path).toString(), safe=":/@")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
