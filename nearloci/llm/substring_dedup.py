@@ -148,7 +148,7 @@ def _cut(passages: DataFrame, window: int, anchor_size: int) -> DataFrame:
 
     def fold_runs(row: int, block: np.ndarray) -> np.ndarray:
         starts, sizes, _, anchors, digests = block
-        firsts = run_starts(anchors ^ digests)
+        firsts = run_starts(digests)
         reach = np.maximum.reduceat(starts + sizes, firsts) - starts[firsts]
         return np.array([np.full(len(firsts), row), reach, *block[:, firsts]])
 
