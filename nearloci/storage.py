@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -10,23 +11,38 @@ from pyarrow.fs import FileSystem
 BUFFER_BYTES = 1 << 20
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Java leaves the non-ASCII letters of a URI as they are, which Arrow refuses."""
+    return FileSystem.from_uri(quote(uri, safe="%:/@"))
+
+
 def open_stream(uri: str) -> pa.NativeFile:
     """The bytes of a file as they are stored, whatever its extension."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _locate(uri)
     return files.open_input_stream(path, compression=None)
 
 
+def modified_millis(uri: str) -> int:
+    files, path = _locate(uri)
+    return files.get_file_info(path).mtime_ns // 1_000_000
+
+
 class TaskFolder:
     """A folder, named by a full URI, into which many tasks write files of their own."""
 
     def __init__(self, uri: str):
-        self.files, self.path = FileSystem.from_uri(uri)
+        self.files, self.path = _locate(uri)
         self.files.create_dir(self.path)
 
     @contextmanager
     def publish(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that gets its name only when it is whole, so a lost or repeated task leaves no partial one."""
-        draft = f"{self.path}/.{uuid.uuid4().hex}.draft"
-        with self.files.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as stream:
+        draft, stream = self.draft()
+        with stream:
             yield stream
         self.files.move(draft, f"{self.path}/{name}")
+
+    def draft(self) -> tuple[str, pa.NativeFile]:
+        """A new hidden file, by its path and open for writing."""
+        path = f"{self.path}/.{uuid.uuid4().hex}.draft"
+        return path, self.files.open_output_stream(path, compression=None, buffer_size=BUFFER_BYTES)
