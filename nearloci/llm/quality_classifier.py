@@ -26,7 +26,7 @@ CHARACTER_ORDERS = (1, 3, 5)
 DIMENSIONS = 8
 N_CLASSES = 2
 SHARD_DOCUMENTS = 2000
-MAX_PASSES_PER_EPOCH = 8
+MAX_PASSES_PER_EPOCH = 32
 
 
 @dataclass(frozen=True)
