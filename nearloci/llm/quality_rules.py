@@ -27,6 +27,10 @@ UNTAGGED = ""
 
 BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
+# Rounding bounds the memory of the median, and decimals make the mean independent of the order of the rows.
+_MEDIAN = "median(rint(share * 2000)) / 2000"
+_MEAN = "double(avg(CAST(share AS decimal(20, 9))))"
+
 
 @dataclass(frozen=True)
 class DivergenceRules:
@@ -83,9 +87,9 @@ def apply_quality_rules(
     measured = measured.withColumn(
         "base_failed", F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
     )
-    # Junk bends the first references, so they are fitted again on what they accept.
-    references = _fit_references(measured.where("NOT base_failed"), outlines, rules)
-    references = _fit_references(_judge(measured, references, rules).where("kept"), outlines, rules) or references
+    # Junk would bend a mean, so medians say first which documents the means are taken over.
+    rough = _fit_references(measured.where("NOT base_failed"), outlines, _MEDIAN, rules)
+    references = _fit_references(_judge(measured, rough, rules).where("kept"), outlines, _MEAN, rules)
     return _judge(measured, references, rules).select(
         *KEY, *BASE_COLUMNS, "kept", "nearest.reference", "nearest.char_distance", "nearest.word_distance"
     )
@@ -185,23 +189,29 @@ def _tally(ordered: Column) -> Column:
     return F.map_from_arrays(F.array_distinct(ordered), let(F.array_compact(ends), steps))
 
 
-def _fit_references(sound: DataFrame, outlines: Sequence[Reference], rules: DivergenceRules) -> list[Reference]:
-    """Each language's mean shares over its distinct texts, summed as decimals so that reruns agree exactly."""
+def _fit_references(
+    sound: DataFrame, outlines: Sequence[Reference], centre: str, rules: DivergenceRules
+) -> list[Reference]:
+    """For each language and bin, the ``centre`` of the shares of its distinct texts."""
     n_classes = len(CHARACTER_CLASSES) + 2
     words = F.get(_own(_table(outlines)), 0)["words"]
-    shares = F.concat(_shares(F.col("char_counts")), _word_shares(words)).cast("array<decimal(20, 9)>")
-    means = (
+    shares = F.concat(_shares(F.col("char_counts")), _word_shares(words))
+    centres = (
         sound.dropDuplicates(["language", "text_hash"])
         .select("language", F.posexplode(shares).alias("bin", "share"))
         .groupBy("language", "bin")
-        .agg(F.avg("share").cast("double").alias("mean"), F.count("*").alias("n"))
+        .agg(F.expr(centre), F.count("*").alias("n"))
         .where(F.col("n") >= rules.min_reference_documents)
     )
     fitted: dict[str, list[float]] = {}
-    for language, _, mean, _ in sorted(means.collect()):
-        fitted.setdefault(language, []).append(mean)
+    for language, _, share, _ in sorted(centres.collect()):
+        fitted.setdefault(language, []).append(share)
+
+    def scaled(bins: list[float]) -> list[float]:
+        return [share / (math.fsum(bins) or 1) for share in bins]
+
     return [
-        Reference(outline.language, outline.words, bins[:n_classes], bins[n_classes:])
+        Reference(outline.language, outline.words, scaled(bins[:n_classes]), scaled(bins[n_classes:]))
         for outline in outlines
         if (bins := fitted.get(outline.language))
     ]
