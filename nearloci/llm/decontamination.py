@@ -61,4 +61,4 @@ def find_contamination(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, min_percent: int = 5) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`find_contamination` doesn't find contaminated."""
     findings = find_contamination(PositionalIndex.build(docs), benchmark, window_words, min_percent)
-    return without(docs, materialize(findings.where("contaminated").select(*KEY)))
+    return without(docs, findings.where("contaminated"))

@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearloci.kernels.arrays import slabs
+from nearloci.operators.joins import broadcast_if_small
+from nearloci.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -78,10 +80,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose key is not among the keyed rows ``unwanted``."""
+    """The rows of ``docs`` whose key is not in ``unwanted``. Texts move only if that is too large to broadcast."""
     key = spare_name(docs, "key")
-    keyed = docs.withColumn(key, F.struct(*key_columns()))
-    return keyed.join(unwanted.select(F.struct(*KEY).alias(key)), key, "left_anti").drop(key)
+    keys = materialize(unwanted.select(F.struct(*KEY).alias(key)))
+    few = broadcast_if_small(keys)
+    return docs.withColumn(key, F.struct(*key_columns())).join(keys if few is None else few, key, "left_anti").drop(key)
 
 
 def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
