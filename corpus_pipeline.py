@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearloci.llm.decontamination import decontaminate
-from nearloci.llm.documents import KEY, WORD, without
+from nearloci.llm.documents import WORD, without
 from nearloci.llm.language_id import identify_languages, train_text_model
 from nearloci.llm.line_dedup import remove_repeated_lines
 from nearloci.llm.mixing import document_sizes, plan_mix
@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     tag in the corpus all do. Repeated rows stay or go together.
     """
     found = identify_languages(docs, train_text_model(docs), declared=F.col("lang"), host=F.col("source"))
-    return without(docs, materialize(found.where("NOT kept").select(*KEY)))
+    return without(docs, found.where("NOT kept"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
