@@ -25,6 +25,7 @@ BUCKET_BITS = 17
 CHARACTER_ORDERS = (1, 3, 5)
 DIMENSIONS = 8
 N_CLASSES = 2
+OUTPUT_RATE_SHARE = 0.1
 SHARD_DOCUMENTS = 2000
 MAX_PASSES_PER_EPOCH = 32
 
@@ -62,8 +63,10 @@ class SubwordModel:
         error[label] -= 1
         # Scaled so that the mean moves equally far for short and long documents.
         self.vectors[buckets] = vectors - np.outer(shares / (shares @ shares), rate * error @ self.output)
-        self.output[:] -= rate / 10 * np.outer(error, mean)
-        self.bias[:] -= rate / 10 * error
+        self.bias[:] -= rate * OUTPUT_RATE_SHARE * error
+        output = self.output - self.output.mean(axis=0) - rate * OUTPUT_RATE_SHARE * np.outer(error, mean)
+        # The vectors learn only through the output layer, so that may not shrink away.
+        self.output[:] = output / min(np.linalg.norm(output), 1)
 
 
 def train_quality_model(
