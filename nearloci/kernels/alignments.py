@@ -4,38 +4,73 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from nearloci.kernels.arrays import RESIDUES, ranges, run_starts
-from nearloci.kernels.placements import CELLS_AT_ONCE, LETTERS, SPACED, ProteinSlab, score_matrices
+from nearloci.kernels.placements import CELLS_AT_ONCE, ProteinSlab, score_matrices
 
 # Percent of each of ACDEFGHIKLMNPQRSTVWY in known proteins, which the scores are odds against.
 BACKGROUND = (7.9, 1.5, 5.4, 6.7, 4.0, 7.0, 2.3, 5.9, 5.9, 9.6, 2.4, 4.1, 4.8, 4.0, 5.4, 6.8, 5.4, 6.7, 1.1, 3.0)
 
-# A pair is aligned if an ungapped stretch scores this many bits above what its size gives by chance.
-FILTER_BITS = 5.0
-
 # The prior odds, in bits, against a match being due to composition alone.
 BIAS_PRIOR_BITS = 8.0
 
+# Score bounds are rounded up to units of this many millibits, so that they fit 16 bits.
+BOUND_UNIT = 8
+# Reported scores are rounded, which can lift one by this many bits.
+ROUNDING_BITS = 0.05
+
+
+def _length_terms(n: np.ndarray, n_positions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """In bits, for proteins of ``n`` residues: the base score, a domain's cost, and its credit per residue covered."""
+    stay, move = np.log2(n / (n + 3)), np.log2(3 / (n + 3))
+    return move + n * stay - n * np.log2(n / (n + 1)) + np.log2(n + 1), 3 + 2 * np.log2(n_positions) - move, -stay
+
 
-def _promising(slab: ProteinSlab, scores: np.ndarray, match: np.ndarray) -> np.ndarray:
-    """The proteins that have a good ungapped stretch on a diagonal with at least three seeds."""
-    size = len(scores)
-    at, position = (np.concatenate(part) for part in zip(*(slab.seed_matches(scores, seed) for seed in SPACED)))
-    keys = np.sort((at - position + size) * len(slab.starts) + slab.owner[at])
-    keys = keys[2:][keys[2:] == keys[:-2]]
-    diagonal, protein = np.divmod(keys[run_starts(keys)], len(slab.starts))
-    windows = sliding_window_view(np.pad(slab.codes, size), size)
-    positions, best = np.arange(size), np.zeros(len(protein))
-    step = max(CELLS_AT_ONCE // size, 1)
-    for first in range(0, len(protein), step):
-        part = slice(first, first + step)
-        offset = (diagonal[part] - size - slab.starts[protein[part]]) + positions[:, None]
-        cells = match.take(windows[diagonal[part]].T + LETTERS * positions[:, None])
-        totals = np.cumsum(cells * ((offset >= 0) & (offset < slab.lengths[protein[part]])), axis=0)
-        best[part] = (totals - np.minimum(np.minimum.accumulate(totals), 0)).max(axis=0)
-    return np.unique(protein[best / 1000 >= np.log2(size * slab.lengths[protein]) + FILTER_BITS])
+def _within_reach(slab: ProteinSlab, match: np.ndarray, transitions: np.ndarray, cutoff: float) -> np.ndarray:
+    """The proteins for which an upper bound on the best domain leaves a hit possible; no hit is lost.
+
+    Further domains count only if the best gains more than it costs, so it must do that or reach the cutoff alone.
+    """
+    base, cost, credit = _length_terms(np.maximum(slab.lengths, 1), len(match))
+    needed = np.floor((cost + np.minimum(cutoff - ROUNDING_BITS - base, 0)) * 1000 / BOUND_UNIT)
+    ceiling = int(cost.max() * 1000 / BOUND_UNIT) + 1
+    # Below the ceiling, a path has lost everything after this many inserted residues.
+    spare = ceiling * BOUND_UNIT + transitions[:, 1] + transitions[:, 3]
+    longest = np.clip(spare / np.maximum(-transitions[:, 4], 1e-9) + 1, 1, max(slab.lengths.max(), 1)).astype(int)
+
+    def rounded_up(millibits: np.ndarray) -> np.ndarray:
+        return np.clip(np.ceil(millibits / BOUND_UNIT), -ceiling, ceiling).astype(np.min_scalar_type(-4 * ceiling))
+
+    credits = rounded_up(1000 * credit * np.minimum(slab.lengths, [[1], [longest.max()]]))
+    cuts = slab.starts[run_starts(slab.starts // CELLS_AT_ONCE)[1:]]
+    bounds = [
+        _score_bounds(codes, credits.take(owners, axis=1), rounded_up(match), rounded_up(transitions), longest, ceiling)
+        for codes, owners in zip(np.split(slab.codes, cuts), np.split(slab.owner, cuts))
+    ]
+    return np.flatnonzero((np.maximum.reduceat(np.concatenate(bounds), slab.starts) >= needed) & (slab.lengths > 0))
+
+
+def _score_bounds(
+    codes: np.ndarray, credits: np.ndarray, match: np.ndarray, moves: np.ndarray, longest: np.ndarray, ceiling: int
+) -> np.ndarray:
+    """The Viterbi recurrence on small integers, without tracking paths and cut off at ``ceiling``, for each residue.
+
+    ``credits`` are what a residue earns if it is matched, and at most what an insertion that ends in it earns.
+    """
+    codes = codes.astype(np.intp)
+    entering, deleted, best, fresh = np.zeros((4, len(codes)), match.dtype)
+    highest = fresh + ceiling
+    for emission, (mm, mi, md, im, ii, dm, dd), most in zip(match, moves.tolist(), longest.tolist()):
+        matched = np.minimum(entering + emission.take(codes, mode="wrap") + credits[0], highest)
+        np.maximum(best, matched, out=best)
+        inserted = matched[:-1] + max(mi + im, -ceiling)
+        for step in (1 << power for power in range((most - 1).bit_length())):
+            np.maximum(inserted[step:], inserted[:-step] + max(step * ii, -ceiling), out=inserted[step:])
+        onward = np.maximum(matched + mm, deleted + dm)
+        np.maximum(onward[1:], inserted + credits[1, 1:], out=onward[1:])
+        np.maximum(onward[:-1], fresh[1:], out=entering[1:])
+        deleted = np.maximum(matched + md, deleted + dd)
+    return best
 
 
 def best_local_alignments(
@@ -68,28 +103,27 @@ def best_local_alignments(
 
 
 def _domains(
-    slab: ProteinSlab, protein: np.ndarray, match: np.ndarray, transitions: np.ndarray
+    slab: ProteinSlab, match: np.ndarray, transitions: np.ndarray, cutoff: float | None
 ) -> Iterator[dict[str, np.ndarray]]:
     """Each protein's best alignment, and further ones to its left and right while they add to the score."""
     composition = np.logaddexp2.reduce(match / 1000, axis=0) - np.log2(len(match))
     # Half of all alignments begin at the first position and half end at the last; the rest do so anywhere.
-    anywhere = np.log2(len(match))
     with_ends = match.copy()
-    np.add.at(with_ends, [0, -1], round(1000 * anywhere))
+    np.add.at(with_ends, [0, -1], round(1000 * np.log2(len(match))))
 
+    protein = np.flatnonzero(slab.lengths) if cutoff is None else _within_reach(slab, with_ends, transitions, cutoff)
     left, right, is_first = slab.starts[protein], slab.starts[protein] + slab.lengths[protein], True
     while len(protein):
         codes = slab.codes[ranges(left, right - left)]
         raw, begin, end = best_local_alignments(codes, right - left, with_ends, transitions)
-        n, span = slab.lengths[protein], end - begin + 1
-        stay, move = np.log2(n / (n + 3)), np.log2(3 / (n + 3))
-        gain = raw / 1000 - 2 * (1 + anywhere) - 1 + move - span * stay
+        (base, cost, credit), span = _length_terms(slab.lengths[protein], len(match)), end - begin + 1
+        gain = raw / 1000 - cost + span * credit
         letters = composition[slab.codes[ranges(left + begin, span)]]
         found = {
             "protein_row": protein,
             "ali_from": left + begin - slab.starts[protein] + 1,
             "ali_to": left + end - slab.starts[protein] + 1,
-            "base": move + n * stay - n * np.log2(n / (n + 1)) + np.log2(n + 1),
+            "base": base,
             "gain": gain,
             "bias": np.logaddexp2(0, np.add.reduceat(letters, np.cumsum(span) - span) - BIAS_PRIOR_BITS),
         }
@@ -104,13 +138,13 @@ def find_domains(residues: pa.Array, profiles: pa.Table, prefilter: bool) -> Ite
 
     A protein scores ``base`` plus the ``gain`` of its domains, in bits, under the multi-hit model with a
     length-dependent background of Eddy (PLoS Comput Biol 4:e1000069, 2008). ``bias`` is what a domain owes to
-    its composition.
+    its composition. With ``prefilter``, proteins that can't reach the profile's ``min_score`` may be left out.
     """
     slab = ProteinSlab(residues)
     rarity = np.append(np.rint(-1000 * np.log2(np.array(BACKGROUND) * len(RESIDUES) / sum(BACKGROUND))), 0)
     for number, scores in enumerate(score_matrices(profiles)):
         match = scores + rarity.astype(np.int64)
         transitions = profiles["transitions"][number].values.flatten().to_numpy().reshape(len(scores), -1)
-        proteins = _promising(slab, scores, match) if prefilter else np.flatnonzero(slab.lengths)
-        for found in _domains(slab, proteins, match, transitions.astype(np.int64)):
+        cutoff = profiles["min_score"][number].as_py() if prefilter else None
+        for found in _domains(slab, match, transitions.astype(np.int64), cutoff):
             yield {**found, "profile_row": np.full(len(found["gain"]), number)}

@@ -6,37 +6,51 @@ all alignments.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.functions.text import parse_field
+from nearloci.functions.text import first_word, parse_field
 from nearloci.kernels.alignments import find_domains
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.library import ProfileLibrary
 from nearloci.operators.ranking import first_per_group
 from nearloci.operators.search import searchable
 from nearloci.schemas import DOUBLE, HIT
-from nearloci.sources.profiles import COST, MILLIBITS, SPACE, model_lines, tagged_word
+from nearloci.sources.profiles import COST, MILLIBITS, POSITION_LINE, SPACE, model_lines, tagged_word
 
-# -ln(p) of the moves m->m, m->i, m->d, i->m, i->i, d->m and d->d, for profiles that give none.
+# -ln(p) of the moves m->m, m->i, m->d, i->m, i->i, d->m and d->d, for positions whose own can't be read.
 DEFAULT_TRANSITIONS = "0.02 4.6 4.6 0.62 0.77 0.49 0.96"
 
-_TRANSITION_LINE = rf"{COST}(?:{SPACE}++{COST}){{6}}(?!{SPACE}*+\S)"
+_TRANSITION_LINE = rf"\n{SPACE}*+({COST}(?:{SPACE}++{COST}){{6}})(?!{SPACE}*+\S)"
 _IMPOSSIBLE_MOVE = -100_000
 
 
+def _transition_lines() -> Column:
+    """For each position in order, the transition line among the two that follow its own; empty if there is none."""
+    further_line = rf"\n(?!{SPACE}*+{POSITION_LINE})[^\n]*+"
+    blocks = model_lines(rf"{POSITION_LINE}(?!\S)[^\n]*+(?:{further_line}){{0,2}}")
+
+    def numbered(block: Column) -> Column:
+        return F.struct(first_word(block).try_cast("int"), F.regexp_extract(block, _TRANSITION_LINE, 1).alias("line"))
+
+    return F.sort_array(F.transform(blocks, numbered))["line"]
+
+
 def gapped_library(profiles: DataFrame) -> ProfileLibrary:
-    """A library with transition scores, trusted cutoffs and the parameters of the chance scores."""
-    given = "slice(moves, -n_positions, n_positions)"
-    lines = f"IF(size(moves) >= n_positions, {given}, array_repeat('{DEFAULT_TRANSITIONS}', n_positions))"
+    """A library with transition scores, trusted cutoffs and the parameters of the chance scores.
+
+    A position without a readable transition line gets the default moves, and is listed in ``default_moves_at``.
+    """
+    costs = rf"split(IF(line = '', '{DEFAULT_TRANSITIONS}', line), r'\s+')"
     score = f"int(least(greatest(rint(-{MILLIBITS} * try_cast(cost AS double) / ln(2)), {_IMPOSSIBLE_MOVE}), 0))"
     return ProfileLibrary(
-        profiles.withColumn("moves", model_lines(_TRANSITION_LINE)).select(
+        profiles.withColumn("moves", _transition_lines()).select(
             "query_name",
             "accession",
             "n_positions",
             "scores",
-            F.expr(rf"transform({lines}, line -> transform(split(line, r'\s+'), cost -> {score})) AS transitions"),
+            F.expr(f"transform(moves, line -> transform({costs}, cost -> {score})) AS transitions"),
+            F.expr("array_compact(transform(moves, (line, i) -> IF(line = '', i + 1, NULL))) AS default_moves_at"),
             F.expr("tc_seq AS min_score"),
             F.expr("coalesce(tc_dom, tc_seq) AS tc_dom"),
             parse_field(tagged_word("STATS LOCAL VITERBI"), DOUBLE).alias("mu"),
@@ -45,11 +59,16 @@ def gapped_library(profiles: DataFrame) -> ProfileLibrary:
     )
 
 
+def unreadable_transitions(library: ProfileLibrary) -> DataFrame:
+    """``query_name`` and ``pos`` of each position of a gapped library that uses the default moves."""
+    return library.profiles.selectExpr("query_name", "explode(default_moves_at) AS pos")
+
+
 def align_domains(proteins: DataFrame, library: ProfileLibrary, prefilter: bool = True) -> DataFrame:
     """One row per domain, with ``ali_from``, ``ali_to`` and its parts of the score.
 
-    ``variant`` tells apart different sequences under one name. Without ``prefilter``, every protein is
-    aligned to every profile, which takes far longer and finds a few more borderline hits.
+    ``variant`` tells apart different sequences under one name. The ``prefilter`` skips only pairs that provably
+    miss the cutoff; without it, their domains are returned too, which takes several times as long.
     """
     sequences = searchable(proteins).withColumn("variant", F.xxhash64("residues"))
     columns = "ali_from bigint, ali_to bigint, base double, gain double, bias double"
@@ -61,6 +80,8 @@ def gapped_search(proteins: DataFrame, library: ProfileLibrary, prefilter: bool
     """``genome`` and the 19 hit fields of every protein and profile that reach the trusted protein cutoff.
 
     E-values count the proteins of the hit's own genome as the search space, so genomes don't affect each other.
+    Domains never overlap and each is a region of its own, so ``reg``, ``env`` and ``dom`` agree, and ``clu`` and ``ov``
+    are 0. The result is the same with and without ``prefilter``.
     """
     settings = library.profiles.select("query_name", "accession", "min_score", "tc_dom", "mu", "slope")
     scored = (

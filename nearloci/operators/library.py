@@ -1,8 +1,8 @@
 """Bringing every protein together with every profile of a library."""
 
 import math
-from collections.abc import Callable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 
 from nearloci.functions.text import ascii_only
 from nearloci.kernels.arrays import slabs
-from nearloci.session import task_count
+from nearloci.session import spread
 from nearloci.workspace import materialize
 
 # About 100 bytes per position reach each Python worker.
 MAX_BROADCAST_POSITIONS = 1_000_000
 SLAB_RESIDUES = 500_000
-BLOCK_RESIDUES = 20_000_000
 
 # Given a batch's residues and some profiles, a scorer yields columns of results. Among them,
 # ``protein_row`` and ``profile_row`` say which protein and profile each result belongs to.
-Scorer = Callable[[pa.Array, pa.Table], Iterator[dict[str, np.ndarray]]]
+Scorer = Callable[..., Iterator[dict[str, np.ndarray]]]
 
 
 class ProfileLibrary:
@@ -49,57 +48,41 @@ class ProfileLibrary:
         return cls(profiles.join(cutoffs.select("query_name", "min_score"), "query_name", "left"))
 
     @cached_property
-    def _broadcast(self) -> Broadcast:
-        return self.profiles.sparkSession.sparkContext.broadcast(self.profiles.toArrow().combine_chunks())
+    def _whole(self) -> Broadcast:
+        return _broadcast(self.profiles)
 
-    def scan(self, proteins: DataFrame, scorer: Scorer, result_columns: str) -> DataFrame:
-        """Apply ``scorer`` to the ``residues`` of all proteins.
+    def scan(self, proteins: DataFrame, scorer: Scorer, result_columns: str, options: Sequence[str] = ()) -> DataFrame:
+        """Apply ``scorer`` to the ``residues`` of all proteins, and to their columns named in ``options``.
 
-        Each result has the protein's other columns, ``query_name`` and ``result_columns``. A small library
-        is broadcast. A larger one is split into shards, each of which is paired with each block of proteins.
+        Each result has the protein's other columns, ``query_name`` and ``result_columns``. The proteins stay where
+        they are read, and the library comes to them: at once if it is small, else one bounded shard after another.
         """
         proteins = proteins.withColumn("residues", ascii_only(F.col("residues")))
-        carried = [f"{name} {kind}" for name, kind in proteins.dtypes if name != "residues"]
+        carried = [f"{name} {kind}" for name, kind in proteins.dtypes if name not in ("residues", *options)]
         schema = ", ".join([*carried, "query_name string", result_columns])
-        if self.n_positions > MAX_BROADCAST_POSITIONS:
-            return self._scan_in_shards(proteins, scorer, schema)
-        profiles = self._broadcast
+        n_shards = self.n_positions // MAX_BROADCAST_POSITIONS + 1
+        if n_shards == 1:
+            return spread(proteins).mapInArrow(partial(_score, self._whole, scorer, options), schema)
 
-        def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from _score(batch, profiles.value, scorer)
+        stored, results = materialize(spread(proteins)), []
+        for number in range(n_shards):
+            shard = _broadcast(self.profiles.where(F.pmod(F.hash("query_name"), F.lit(n_shards)) == number))
+            results.append(materialize(stored.mapInArrow(partial(_score, shard, scorer, options), schema)))
+            shard.unpersist()
+        return reduce(DataFrame.union, results)
 
-        return proteins.repartition(task_count(proteins.sparkSession)).mapInArrow(scan_partition, schema)
 
-    def _scan_in_shards(self, proteins: DataFrame, scorer: Scorer, schema: str) -> DataFrame:
-        numbered = materialize(proteins.withColumn("_block", F.xxhash64(F.monotonically_increasing_id())))
-        # A cell's results are held in memory, and without cutoffs there are far more of them.
-        block_residues = BLOCK_RESIDUES if self.has_cutoffs else SLAB_RESIDUES
-        n_blocks = (numbered.agg(F.sum(F.octet_length("residues"))).first()[0] or 0) // block_residues + 1
-        n_shards = self.n_positions // MAX_BROADCAST_POSITIONS + 1
-        cell = ["_block", "_shard"]
-        n_tasks = max(task_count(proteins.sparkSession), n_blocks)
-        blocks = numbered.withColumns(
-            {"_block": F.expr(f"int(pmod(_block, {n_blocks}))"), "_shard": F.expr(f"explode(sequence(1, {n_shards}))")}
-        )
-        shards = self.profiles.selectExpr(
-            "*", f"explode(sequence(0, {n_blocks - 1})) AS _block", f"pmod(hash(query_name), {n_shards}) + 1 AS _shard"
-        )
-
-        def scan_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-            batches = block.drop_columns(cell).to_batches() if shard.num_rows else []
-            found = [result for batch in batches for result in _score(batch, shard, scorer)]
-            return pa.Table.from_batches(found) if found else pa.table({})
-
-        blocks, shards = (side.repartition(n_tasks, *cell).groupBy(*cell) for side in (blocks, shards))
-        return blocks.cogroup(shards).applyInArrow(scan_cell, schema)
-
-
-def _score(batch: pa.RecordBatch, profiles: pa.Table, scorer: Scorer) -> Iterator[pa.RecordBatch]:
-    for slab in slabs(batch, "residues", SLAB_RESIDUES):
-        parts = list(scorer(slab["residues"], profiles))
+def _broadcast(profiles: DataFrame) -> Broadcast:
+    return profiles.sparkSession.sparkContext.broadcast(profiles.toArrow().combine_chunks())
+
+
+def _score(
+    profiles: Broadcast, scorer: Scorer, options: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for slab in (slab for batch in batches for slab in slabs(batch, "residues", SLAB_RESIDUES)):
+        parts = list(scorer(slab["residues"], profiles.value, **{name: slab[name] for name in options}))
         if parts:
             found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-            carried = slab.drop_columns("residues").take(found.pop("protein_row"))
-            names = profiles["query_name"].take(found.pop("profile_row")).combine_chunks()
+            carried = slab.drop_columns(["residues", *options]).take(found.pop("protein_row"))
+            names = profiles.value["query_name"].take(found.pop("profile_row")).combine_chunks()
             yield pa.record_batch({**dict(zip(carried.column_names, carried.columns)), "query_name": names, **found})

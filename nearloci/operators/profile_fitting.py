@@ -66,16 +66,21 @@ def estimate_evalues(proteins: DataFrame, library: ProfileLibrary) -> DataFrame:
     )
 
 
+def _digested(proteins: DataFrame) -> DataFrame:
+    """The proteins with their prepared ``residues`` and a ``digest`` of those, which stands for them in joins."""
+    prepared = proteins.where("residues IS NOT NULL").withColumn("residues", prepared_residues("residues"))
+    return prepared.withColumn("digest", F.unhex(F.sha2("residues", 256)))
+
+
 def _distinct_sequences(proteins: DataFrame) -> DataFrame:
-    """Each prepared sequence once, as both its name, ``sequence``, and its ``residues``."""
-    sequences = proteins.where("residues IS NOT NULL").select(prepared_residues("residues").alias("sequence"))
-    return sequences.distinct().selectExpr("sequence", "sequence AS residues")
+    return materialize(_digested(proteins).select("digest", "residues").dropDuplicates(["digest"]))
 
 
-def _residue_counts(placed: DataFrame, profiles: DataFrame) -> DataFrame:
+def _residue_counts(placed: DataFrame, sequences: DataFrame, profiles: DataFrame) -> DataFrame:
     """``counts``: for each profile and ``pos``, how many placed sequences have each of the 20 residues."""
-    letters = placed.join(profiles.select("query_name", "n_positions"), "query_name").selectExpr(
-        "query_name", "posexplode(split(substr(sequence, match_start, n_positions), '')) AS (place, letter)"
+    sized = placed.join(sequences, "digest").join(profiles.select("query_name", "n_positions"), "query_name")
+    letters = sized.selectExpr(
+        "query_name", "posexplode(split(substr(residues, match_start, n_positions), '')) AS (place, letter)"
     )
     counts = ", ".join(f"count_if(letter = '{residue}')" for residue in RESIDUES)
     return letters.groupBy("query_name", F.expr("place + 1").alias("pos")).agg(F.expr(f"array({counts}) AS counts"))
@@ -83,8 +88,8 @@ def _residue_counts(placed: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def refit_profiles(proteins: DataFrame, library: ProfileLibrary) -> DataFrame:
     """Re-estimate position scores, with one pseudocount, from the distinct sequences that reach the cutoffs."""
-    size = len(RESIDUES)
-    counts = _residue_counts(place_profiles(_distinct_sequences(proteins), library), library.profiles)
+    size, sequences = len(RESIDUES), _distinct_sequences(proteins)
+    counts = _residue_counts(place_profiles(sequences, library), sequences, library.profiles)
     return (
         counts.selectExpr("*", "aggregate(counts, 0L, (total, n) -> total + n) AS total")
         .selectExpr("query_name", "pos", "total", "posexplode(counts) AS (letter, n_observed)")
@@ -98,7 +103,7 @@ def refit_profiles(proteins: DataFrame, library: ProfileLibrary) -> DataFrame:
     )
 
 
-def _rebuilt_profiles(members: DataFrame, profiles: DataFrame, prior_weight: float) -> DataFrame:
+def _rebuilt_profiles(members: DataFrame, sequences: DataFrame, profiles: DataFrame, prior_weight: float) -> DataFrame:
     """The profiles with their members' residues mixed in; the original counts as ``prior_weight`` members."""
     size = len(RESIDUES)
     total = "aggregate(counts, 0L, (total, n) -> total + n)"
@@ -107,7 +112,7 @@ def _rebuilt_profiles(members: DataFrame, profiles: DataFrame, prior_weight: flo
     return (
         profiles.selectExpr("query_name", "n_positions", "min_score", "posexplode(scores) AS (place, priors)")
         .withColumn("pos", F.col("place") + 1)
-        .join(_residue_counts(members, profiles).selectExpr("*", f"{total} AS total"), ["query_name", "pos"])
+        .join(_residue_counts(members, sequences, profiles).selectExpr("*", f"{total} AS total"), ["query_name", "pos"])
         .groupBy("query_name", "n_positions", "min_score")
         .agg(F.expr(f"sort_array(collect_list(struct(pos, {mixed} AS scores))).scores AS scores"))
     )
@@ -120,17 +125,17 @@ def iterative_search(proteins: DataFrame, original: ProfileLibrary, prior_weight
     Returns a row per protein and profile, with the ``iteration`` in which it joined and the ``full_score``
     and ``match_start`` it had then. Iteration 1 is the plain seeded search.
     """
-    sequences = materialize(_distinct_sequences(proteins).select("sequence")).selectExpr("*", "sequence AS residues")
+    sequences = _distinct_sequences(proteins)
     members = joined = materialize(place_profiles(sequences, original).withColumn("iteration", F.lit(1)))
     iteration = 1
     while not joined.isEmpty():
         iteration += 1
         grown = original.profiles.join(joined.select("query_name").distinct(), "query_name", "left_semi")
-        found = place_profiles(sequences, ProfileLibrary(_rebuilt_profiles(members, grown, prior_weight)))
-        new = found.join(members, ["sequence", "query_name"], "left_anti")
+        found = place_profiles(sequences, ProfileLibrary(_rebuilt_profiles(members, sequences, grown, prior_weight)))
+        new = found.join(members, ["digest", "query_name"], "left_anti")
         joined = materialize(new.withColumn("iteration", F.lit(iteration)))
         members = members.unionByName(joined)
 
-    named = proteins.select(*PROTEIN, prepared_residues("residues").alias("sequence")).join(members, "sequence")
-    first_joined = first_per_group(named.drop("sequence"), HIT, ["iteration", F.desc("full_score"), "match_start"])
+    named = _digested(proteins).select(*PROTEIN, "digest").join(members, "digest")
+    first_joined = first_per_group(named.drop("digest"), HIT, ["iteration", F.desc("full_score"), "match_start"])
     return first_joined.select(*HIT, "iteration", "full_score", "match_start")

@@ -1,5 +1,6 @@
 """Spark sessions set up for the library's jobs. Any other session gives the same results."""
 
+import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -23,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MIN_TASK_BYTES = 32 << 10
+
 _listing_lock = threading.Lock()
 
 
@@ -40,6 +43,25 @@ def task_count(spark: SparkSession) -> int:
     return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a file one task reads at most."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """``rows``, in enough tasks for costly work on each, by the size of the largest table that they come from.
+
+    A table with a split for every core is left as it is, so the tasks grow with it and nothing is shuffled. Only a
+    smaller one is dealt out.
+    """
+    spark, tables = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = max(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    n_cores = spark.sparkContext.defaultParallelism
+    if n_bytes >= n_cores * split_bytes(spark) or n_bytes <= MIN_TASK_BYTES:
+        return rows
+    return rows.repartition(min(n_cores, math.ceil(n_bytes / MIN_TASK_BYTES)))
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
     """Change one SQL setting for the length of a ``with`` block."""

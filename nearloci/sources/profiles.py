@@ -21,6 +21,7 @@ SPACE = r"[^\S\n]"
 
 # Probabilities are written as -ln(p), or * where p is 0.
 COST = rf"(?:\*|{DECIMAL})"
+POSITION_LINE = rf"[0-9]++(?:{SPACE}++{COST}){{{len(RESIDUES)}}}"
 
 
 def tagged_word(tag: str, place: int = 0, ignoring: str = "") -> Column:
@@ -46,7 +47,7 @@ def _positions() -> Column:
         scores = F.transform(F.slice(words, 2, len(RESIDUES)), score)
         return F.struct(words[0].try_cast("int").alias("pos"), scores.alias("scores"))
 
-    lines = model_lines(rf"[0-9]++(?:{SPACE}++{COST}){{{len(RESIDUES)}}}")
+    lines = model_lines(POSITION_LINE)
     return F.sort_array(F.transform(F.transform(lines, lambda line: F.split(line, r"\s+")), position))
 
 

@@ -23,6 +23,7 @@ from nearloci.sources.files import DeliveredFiles
 from nearloci.sources.tables import TABLE_SCHEMAS
 
 CODE = dict(zip(map("".join, product("TCAG", repeat=3)), STANDARD_CODE))
+MOVES = "0.03046 3.91202 4.60517 0.59784 0.79851 0.51083 0.91629"
 
 
 def day(number: float) -> datetime:
@@ -73,6 +74,11 @@ def file_text(folder: Path) -> str:
     return "".join(part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
 
 
+def files_in(folder: Path) -> dict[str, str]:
+    """The text of every file in a folder, hidden ones too, by name."""
+    return {file.name: file.read_bytes().decode() for file in folder.iterdir()}
+
+
 def random_text(rng: random.Random, letters: str, length: int) -> str:
     return "".join(rng.choices(letters, k=length))
 
@@ -100,10 +106,20 @@ def naive_orfs(bases: str, min_bases: int) -> list[tuple[int, int, int, str]]:
 
 def profile_text(name: str, consensus: str, tags: str = "TC 10.0 8.0;", peak: float = 0.6) -> str:
     """A profile that gives each consensus residue the probability ``peak`` and shares out the rest."""
-    inserts, moves = " ".join(["2.99573"] * 20), "0.03046 3.91202 4.60517 0.59784 0.79851 0.51083 0.91629"
-    lines = ["HMMER3/f", f"NAME  {name}", f"LENG  {len(consensus)}", tags, f"HMM   {'  '.join(RESIDUES)}"]
-    lines += ["  m->m m->i m->d i->m i->i d->m d->d", f"  COMPO {inserts}", f"  {inserts}", f"  {moves}"]
-    for pos, best in enumerate(consensus, 1):
-        costs = (-math.log(peak if residue == best else (1 - peak) / 19) for residue in RESIDUES)
-        lines += [f"  {pos}  {'  '.join(f'{cost:.5f}' for cost in costs)}  {pos} - -", f"  {inserts}", f"  {moves}"]
+    return profile_from_columns(name, [profile_column({best: peak}) for best in consensus], tags)
+
+
+def profile_column(likely: dict[str, float]) -> list[float]:
+    """The probability of each residue, with what the ``likely`` ones leave shared out evenly."""
+    rest = (1 - sum(likely.values())) / (len(RESIDUES) - len(likely))
+    return [likely.get(residue, rest) for residue in RESIDUES]
+
+
+def profile_from_columns(name: str, columns: list[list[float]], tags: str) -> str:
+    inserts = " ".join(["2.99573"] * 20)
+    lines = ["HMMER3/f", f"NAME  {name}", f"LENG  {len(columns)}", tags, f"HMM   {'  '.join(RESIDUES)}"]
+    lines += ["  m->m m->i m->d i->m i->i d->m d->d", f"  COMPO {inserts}", f"  {inserts}", f"  {MOVES}"]
+    for pos, column in enumerate(columns, 1):
+        costs = "  ".join(f"{-math.log(probability):.5f}" for probability in column)
+        lines += [f"  {pos}  {costs}  {pos} - -", f"  {inserts}", f"  {MOVES}"]
     return "\n".join([*lines, "//", ""])

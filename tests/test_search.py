@@ -4,19 +4,33 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from nearloci.kernels.alignments import best_local_alignments
+from nearloci.kernels.alignments import _domains, best_local_alignments
 from nearloci.kernels.arrays import RESIDUES
-from nearloci.operators.gapped import gapped_library, gapped_search
+from nearloci.kernels.placements import ProteinSlab
+from nearloci.operators.gapped import gapped_library, gapped_search, unreadable_transitions
 from nearloci.operators.library import ProfileLibrary
 from nearloci.operators.profile_fitting import iterative_search
 from nearloci.operators.search import profile_search
 from nearloci.queries import searches
 from nearloci.queries.standard import Analysis
 from nearloci.schemas import CUTOFFS, GENOME_HITS, HIT, PROTEINS
+from nearloci.sources.files import DeliveredFiles
 from nearloci.sources.profiles import read_profiles
-from tests.support import bag, delivered, frame, profile_text, random_text, run_sql, stated
+from tests.support import (
+    MOVES,
+    bag,
+    delivered,
+    frame,
+    profile_column,
+    profile_from_columns,
+    profile_text,
+    random_text,
+    run_sql,
+    stated,
+)
 
 MOTIF = "WCHYFKDENQRWMCPHYGTIWCFKDYENHQHHWYCFPDKENMQRWCYTGH"
 
@@ -54,14 +68,69 @@ def test_the_exhaustive_search_equals_a_plain_loop(spark, awkward_folder):
 
 
 @pytest.mark.parametrize("collection", ["awkward_folder", "small_folder"])
-def test_screening_finds_nearly_all_true_hits_and_no_others(spark, request, collection):
+def test_screening_finds_exactly_the_true_hits(spark, request, collection):
     folder = request.getfixturevalue(collection)
     data = Analysis(spark, folder)
     exhaustive = profile_search(data.proteins, data.library_with_cutoffs, "exhaustive")
-    true = {row[:3]: row.full_score for row in exhaustive.collect()}
-    found = searches.approx_profile_search(spark, folder).collect()
-    assert all(row.full_score <= true[row[:3]] for row in found)
-    assert len(found) == len({row[:3] for row in found}) >= 0.95 * len(true) > 0
+    assert bag(searches.approx_profile_search(spark, folder)) == bag(exhaustive) != bag([])
+
+
+def family_columns(rng, kind):
+    """Profiles whose members share few runs of residues with the consensus."""
+    if kind == "three residues":
+        return [profile_column(dict.fromkeys(rng.sample(RESIDUES, 3), 0.28)) for _ in range(60)]
+    conserved = range(0, 120, 8) if kind == "every eighth" else rng.sample(range(120), 15)
+    return [profile_column({rng.choice(RESIDUES): 0.9 if pos in conserved else 0.08}) for pos in range(120)]
+
+
+@pytest.mark.parametrize("kind", ["scattered", "every eighth", "three residues"])
+def test_neither_filter_loses_a_hit_of_an_unevenly_conserved_family(spark, kind):
+    rng = random.Random(kind)
+    columns, sequences = family_columns(rng, kind), {}
+    for number in range(600):
+        member = "".join(rng.choices(RESIDUES, column)[0] for column in columns)
+        at, noise = rng.randrange(len(member)), random_text(rng, RESIDUES, rng.randrange(12))
+        variants = [member, member[:at] + noise + member[at:], member[:at] + member[at + 5 :], member[at : at + 20] * 4]
+        sequences[f"p{number}"] = noise + [*variants, member[:at], noise * 9][number % 6]
+    table = proteins(spark, sequences)
+    family = read_profiles(delivered(spark, {"f.hmm": profile_from_columns("P", columns, "TC 25.0 25.0")}))
+
+    ungapped = ProfileLibrary.ungapped(family, frame(spark, [("P", 25.0)], CUTOFFS))
+    screened, exhaustive = (bag(profile_search(table, ungapped, strategy)) for strategy in ("screened", "exhaustive"))
+    assert screened == exhaustive and 90 < exhaustive.total() < 500
+    library = gapped_library(family)
+    filtered, unfiltered = (bag(gapped_search(table, library, prefilter)) for prefilter in (True, False))
+    assert filtered == unfiltered and 200 < unfiltered.total() < 550
+
+
+@pytest.mark.parametrize("size", [1, 2, 9, 40])
+@pytest.mark.parametrize("dearest_move", [1, 1500, 9000])
+def test_the_score_bound_keeps_every_protein_that_could_be_a_hit(size, dearest_move):
+    rng = np.random.default_rng(size)
+    slab = ProteinSlab(pa.array(["".join(rng.choice([*RESIDUES, "X"], n)) for n in rng.integers(0, 90, 400)]))
+    match, moves = rng.integers(-9000, 4500, (size, 21)), rng.integers(-dearest_move, 1, (size, 7))
+    best = next(_domains(slab, match, moves, None))
+    for cutoff in np.quantile(best["base"] + best["gain"], [0.1, 0.5, 0.9, 1]):
+        needed = best["protein_row"][(best["gain"] > 0) | (best["base"] + best["gain"] >= cutoff)]
+        assert set(needed) <= set(next(_domains(slab, match, moves, cutoff))["protein_row"])
+
+
+def test_the_bound_loses_no_remote_relative(spark, small_folder):
+    remote = spark.read.parquet(f"{small_folder}/remote_proteins.parquet")
+    files = spark.read.parquet(f"{small_folder}/remote_profile_files.parquet")
+    library = gapped_library(read_profiles(DeliveredFiles(files)))
+    assert bag(gapped_search(remote, library)) == bag(gapped_search(remote, library, prefilter=False)) != bag([])
+
+
+def test_an_unreadable_transition_line_affects_only_its_position(spark):
+    before, *after = profile_text("P", "MKFW").split(MOVES)
+    # The second position's line is made up with a decimal comma.
+    lines = [f"{cost} 4 4 1 1 1 *" for cost in ("0.9", "0.1", "0,2", "0.3", "0.4")]
+    text = before + "".join(line + rest for line, rest in zip(lines, after))
+    library = gapped_library(read_profiles(delivered(spark, {"p.hmm": text})))
+    stays = [round(-moves[0] * math.log(2) / 1000, 2) for moves in library.profiles.first().transitions]
+    assert stays == [0.1, 0.02, 0.3, 0.4]
+    assert bag(unreadable_transitions(library)) == bag([("P", 2)])
 
 
 def naive_viterbi(codes, match, moves):
