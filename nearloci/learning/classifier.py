@@ -12,16 +12,18 @@ from nearloci.workspace import claim
 Model = GeneralizedLinearRegressionModel
 
 
-def fit(rows: DataFrame, features: Sequence[str], label: str) -> Model:
+def fit(rows: DataFrame, features: Sequence[str], label: str, tolerance: float = 1e-2) -> Model:
     """Fit the boolean ``label`` where it is not null, by reweighted least squares, which takes few passes.
 
-    One light, featureless example of each class is added, so that a model exists for any input.
+    One light, featureless example of each class is added, so that a model exists for any input. The passes end when
+    no weight moves by more than ``tolerance``; they are Newton steps, so the error left is about its square.
     """
     values = F.array(*(F.expr(feature).cast("double") for feature in features)).alias("values")
     examples = rows.select(values, F.expr(f"double({label}) AS label"), F.expr("1D AS weight")).dropna(subset="label")
     prior = rows.sparkSession.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id", F.lit(0.1))
     training = examples.union(prior).withColumn("features", array_to_vector(F.col("values")))
-    return GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-2).fit(training)
+    estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=tolerance)
+    return estimator.fit(training)
 
 
 def probability(model: Model, features: Sequence[str]) -> Column:

@@ -1,5 +1,6 @@
 """Sorting clusters into types by gene content, with k-means."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -12,23 +13,34 @@ from nearloci.schemas import CLUSTER
 from nearloci.session import run_together
 from nearloci.workspace import materialize
 
-# Further random starts are tried only if the first leaves more than this share of the variance unexplained.
-GOOD_ENOUGH = 0.55
-MAX_STARTS = 12
 
+@dataclass(frozen=True)
+class Effort:
+    """When k-means stops.
 
-def learn_cluster_types(clusters: DataFrame, n_types: int = 12) -> DataFrame:
+    Attributes:
+        tolerance: a start ends when no centre moves further than this; one gene more or less is a distance of 1.
+        good_enough: further starts are tried only if the first leaves more than this share of the variance.
+        max_starts: how many random starts are then compared.
+    """
+
+    tolerance: float = 0.05
+    good_enough: float = 0.55
+    max_starts: int = 12
+
+
+def learn_cluster_types(clusters: DataFrame, n_types: int = 12, effort: Effort = Effort()) -> DataFrame:
     """Give each cluster with named genes a ``cluster_type`` from 1 to ``n_types``.
 
     K-means runs on the distinct gene sets, weighted by their clusters, so equal sets share a type.
     """
     members = materialize(clusters.where("size(gene_set) > 0").select(*CLUSTER, "gene_set"))
-    return members.join(_typed(distinct_gene_sets(members), n_types), "gene_set").selectExpr(
+    return members.join(_typed(distinct_gene_sets(members), n_types, effort), "gene_set").selectExpr(
         *CLUSTER, "bigint(size(gene_set)) AS n_genes", "prediction + 1 AS cluster_type"
     )
 
 
-def _typed(sets: DataFrame, n_types: int) -> DataFrame:
+def _typed(sets: DataFrame, n_types: int, effort: Effort) -> DataFrame:
     # Gene names come from the metadata, so their number doesn't grow with the genomes.
     share = F.col("n_clusters") / sets.agg(F.sum("n_clusters")).scalar()
     spread = dict(clusters_per_gene(sets).select("gene_name", F.col("n_clusters") * (1 - share)).collect())
@@ -37,9 +49,9 @@ def _typed(sets: DataFrame, n_types: int) -> DataFrame:
     vectors = CountVectorizerModel.from_vocabulary(sorted(spread), "gene_set", "features").transform(sets)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_types, weightCol="n_clusters", seed=seed, tol=0.05).fit(vectors)
+        return KMeans(k=n_types, weightCol="n_clusters", seed=seed, tol=effort.tolerance).fit(vectors)
 
     models = [fit(0)]
-    if models[0].summary.trainingCost > GOOD_ENOUGH * sum(spread.values()):
-        models += run_together(sets.sparkSession, *(partial(fit, seed) for seed in range(1, MAX_STARTS)))
+    if models[0].summary.trainingCost > effort.good_enough * sum(spread.values()):
+        models += run_together(sets.sparkSession, *(partial(fit, seed) for seed in range(1, effort.max_starts)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

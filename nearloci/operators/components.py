@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.kernels.sets import label_components
-from nearloci.operators.joins import join_aggregate
+from nearloci.operators.joins import join_aggregate, join_in_blocks
 from nearloci.session import run_together, task_count
 from nearloci.workspace import materialize
 
@@ -65,7 +65,8 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     Two similar sets must share one of their rarest tokens (Xiao et al., "Efficient similarity joins for
     near duplicate detection", 2008). A family of near copies still shares those, so its pairs are never
     listed. Each set is first compared with one pivot per token, which joins up such families in linear
-    time, and after that only with the holders of a token that are still in another component.
+    time, and after that only with the holders of a token that are still in another component. Where
+    many of those remain, as in a family just below the threshold, they meet in pairs of blocks, over many tasks.
     """
     top, bottom = min_jaccard.as_integer_ratio()
 
@@ -108,7 +109,7 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
         F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
     )
     second = components_of(
-        probes.join(groups, "token")
+        join_in_blocks(probes, "id", materialize(groups), "b", ["token"])
         .where(f"a != b AND least_size <= size AND {enough('least(rest, most_rest)', 'size', 'least_size')}")
         .join(holders, ["token", "b"])
         .where("other_size < size OR (other_size = size AND other < id)")

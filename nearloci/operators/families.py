@@ -1,5 +1,6 @@
 """Families of clusters, genes and proteins, found from the data alone."""
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -27,6 +28,10 @@ from nearloci.schemas import CLUSTER, PROTEIN
 from nearloci.session import task_count
 from nearloci.workspace import materialize
 
+# The Jaccard indices that a search for neighbours is laid out for: with the nearest genome, and with any other.
+NEIGHBOR_JACCARD = 0.7
+STRANGER_JACCARD = 0.25
+
 WORD_LENGTH = 8
 FAMILY = ["family_genome", "family_protein"]
 
@@ -114,15 +119,28 @@ def conserved_gap_families(families: DataFrame, gap_genes: DataFrame, clusters:
     return recurring.where("n_clusters >= 2").join(companions, FAMILY, "left")
 
 
-def nearest_genomes(clusters: DataFrame, n_orderings: int = 12, group_size: int = 512) -> DataFrame:
+def orderings_for(n_sets: int, group_size: int, recall: float) -> int:
+    """How many orderings put a set into one run with its nearest with the probability ``recall``.
+
+    A run shares a signature prefix long enough to single it out among the runs. A neighbour shares that prefix with
+    the probability ``n_runs ** -rho`` (Indyk and Motwani, 1998), and about half of those lie in the same run.
+    """
+    if n_sets < group_size:
+        return 1
+    rho = math.log(NEIGHBOR_JACCARD) / math.log(STRANGER_JACCARD)
+    return math.ceil(math.log(1 - recall) / math.log(1 - (n_sets / group_size) ** -rho / 2))
+
+
+def nearest_genomes(clusters: DataFrame, recall: float = 0.99, group_size: int = 512) -> DataFrame:
     """For each genome, another whose clustered genes are nearly the most similar, with the exact Jaccard index.
 
     Genomes with equal repertoires are paired directly. The distinct repertoires are sorted by MinHash
-    signature, in ``n_orderings`` independent ways, which tends to put similar ones next to each other, and
-    each is compared within its run of ``group_size``. Unlike hash buckets, such runs can't be skewed.
+    signature, in as many independent ways as their number and ``recall`` call for, which tends to put similar ones
+    next to each other. Each is compared within its run of ``group_size``; unlike hash buckets, runs can't be skewed.
     """
     genomes = materialize(clusters.groupBy("genome").agg(merged_gene_sets()).where("size(gene_set) > 0"))
     repertoires = genomes.groupBy("gene_set").agg(F.min("genome").alias("least"), F.max("genome").alias("greatest"))
+    n_orderings = orderings_for(repertoires.count(), group_size, recall)
     signature = "transform(sequence(1, 12), k -> array_min(transform(gene_set, gene -> hash(gene, ordering, k))))"
     orderings = (
         repertoires.selectExpr("least AS genome", "gene_set", f"explode(sequence(1, {n_orderings})) AS ordering")

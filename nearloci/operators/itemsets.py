@@ -6,7 +6,9 @@ Arimura, "LCM ver. 2", 2004), so the work follows the size of the answer.
 """
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +18,7 @@ from nearloci.kernels.sets import closed_supersets
 from nearloci.workspace import materialize
 
 MAX_SETS_IN_ONE_TASK = 20_000
+CLOSED_SETS_AT_ONCE = 10_000
 
 
 def frequent_gene_sets(
@@ -29,10 +32,11 @@ def frequent_gene_sets(
     n_clusters = gene_sets.agg(F.sum("n_clusters")).first()[0] or 0
     min_support = max(min_clusters, math.ceil(min_share * n_clusters))
 
-    def finish_branch(sets: pa.Table) -> pa.Table:
-        found = list(closed_supersets(sets, sets["last"][0].as_py(), min_support))
-        closed = pa.array([names for names, _ in found], pa.list_(pa.string()))
-        return pa.table({"closed": closed, "support": pa.array([support for _, support in found], pa.int64())})
+    def finish_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = pa.Table.from_batches(batches)
+        found = closed_supersets(sets, sets["last"][0].as_py(), min_support)
+        while some := list(islice(found, CLOSED_SETS_AT_ONCE)):
+            yield pa.record_batch([list(column) for column in zip(*some)], ["closed", "support"])
 
     occurrences = gene_sets.selectExpr("*", "CAST(array() AS array<string>) AS closed", "string(NULL) AS last")
     result = None

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearloci.session import task_count
+from nearloci.workspace import materialize
+
 MAX_BROADCAST_ROWS = 200_000
+BLOCK_ROWS = 128
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
@@ -25,6 +29,27 @@ def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
+def join_in_blocks(left: DataFrame, left_id: str, right: DataFrame, right_id: str, keys: Sequence[str]) -> DataFrame:
+    """Join on ``keys`` that may have many rows on both sides. Reads ``right`` twice.
+
+    Adaptive execution sees only a join's input, which is small next to such a key's pairs. So the key's rows are cut
+    into blocks by their ids, about ``BLOCK_ROWS`` on the right, and each pair of blocks is placed on its own.
+    """
+    n_blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("_n_blocks")
+    hot = materialize(right.groupBy(*keys).agg(n_blocks).where("_n_blocks > 1"))
+    if hot.isEmpty():
+        return left.join(right, list(keys))
+    own, other = "_left_block", "_right_block"
+    cell = [*keys, own, other]
+
+    def in_cells(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        sized = rows.join(hot, list(keys), "left").fillna({"_n_blocks": 1})
+        blocks = {own: F.pmod(F.xxhash64(row_id), "_n_blocks"), other: F.expr("explode(sequence(0, _n_blocks - 1))")}
+        return sized.withColumns(blocks).drop("_n_blocks").repartition(task_count(rows.sparkSession), *cell)
+
+    return in_cells(left, left_id, own, other).join(in_cells(right, right_id, other, own), cell).drop(own, other)
+
+
 def join_ranges(rows: DataFrame, spans: DataFrame, keys: Sequence[str], bucket_width: int = 64) -> DataFrame:
     """Pair each row with the spans of equal keys whose ``first_id`` to ``last_id`` hold its ``protein_id``.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nearloci.functions.names import has_ordinal
 from nearloci.operators.annotate import split_protein_name
+from nearloci.operators.joins import join_in_blocks
 from nearloci.operators.ordered import chains, number_sorted
 from nearloci.operators.ranking import first_per_group
 from nearloci.schemas import COORDINATES, SCAFFOLD, SITE
@@ -89,7 +90,8 @@ def overlapping_orfs(orfs: DataFrame, min_shared: int = 60) -> DataFrame:
 
     In such a pair one gene starts inside the other. Each gene is therefore filed under the position bins
     it covers and looked up by the bin of its start, so only genes close to each other ever meet. Very
-    long genes are filed at a level with wider bins, which bounds the bins per gene.
+    long genes are filed at a level with wider bins, which bounds the bins per gene. A pile of genes
+    in one bin is shared among tasks.
     """
     genes = materialize(distinct_genes(orfs).where(f"end_pos - start_pos >= {min_shared - 1}").drop("protein"))
     level = F.expr(f"int(greatest(length(bin(end_pos - start_pos)) - {_BIN_BITS + 1}, 0) div {_LEVEL_BITS})")
@@ -105,7 +107,7 @@ def overlapping_orfs(orfs: DataFrame, min_shared: int = 60) -> DataFrame:
         *SCAFFOLD, "level", F.struct("protein_id", *COORDINATES).alias("b"), _bin("start_pos").alias("bin")
     )
     return (
-        outer.join(inner, [*SCAFFOLD, "level", "bin"])
+        join_in_blocks(outer, "a", inner, "b", [*SCAFFOLD, "level", "bin"])
         .where("a.start_pos < b.start_pos OR (a.start_pos = b.start_pos AND a.protein_id < b.protein_id)")
         .selectExpr(
             *SCAFFOLD,

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from nearloci.operators.ordered import block_of, sort_evenly
 from nearloci.schemas import GENOMIC_ORDER, SCAFFOLD
 from nearloci.session import task_count
+from nearloci.workspace import materialize
 
 DEFAULT_THRESHOLD = 20
 NO_THRESHOLD = -1
+MAX_BLOCK_ROWS = 32_768
 
 
 def check_threshold(threshold: int) -> None:
@@ -24,33 +26,37 @@ def neighbor_distances(annotated: DataFrame, within: Sequence[str] = ()) -> Data
     Neighbours share genome, scaffold and the ``within`` columns, whatever their strands. The distance
     is 0 between rows on one ORF and null where there is no neighbour.
 
-    The result is that of ``lag`` and ``lead`` over each scaffold in genomic order. It is reached in three
-    steps, each of which settles the rows it can and leaves them spread out, so that neither a huge
-    scaffold nor a pile of hits on one ORF ends up in one task.
+    The result is that of ``lag`` and ``lead`` over each scaffold in genomic order. The rows are stored, and then
+    shuffled and sorted once, by blocks of ordinals, so that a huge scaffold is spread over many tasks. A post at the
+    nearest ordinal on either side of a block stands in for its neighbours there.
     """
     scaffold = [*within, *SCAFFOLD]
+    block = [*scaffold, "_block"]
     order = [name for name in GENOMIC_ORDER if name in annotated.columns and name not in scaffold]
-
-    # A row between two others of its ORF is 0 from both, so of each salted pile only two rows go on.
-    salt = F.pmod(F.hash(*order, F.spark_partition_id()), 4 * task_count(annotated.sparkSession))
-    before, after = _gaps(Window.partitionBy("protein_id", *scaffold, "_salt").orderBy(*order))
-    piled = annotated.withColumn("_salt", salt).withColumns(
-        {"_pile": F.when((before + after).isNotNull(), F.col("_salt")), "_block": block_of("protein_id")}
-    )
-
-    # Inside a block of ordinals, all but the first and last row find both neighbours.
-    before, after = _gaps(Window.partitionBy(*scaffold, "_block", "_pile").orderBy(*order))
-    in_pile = F.expr("IF(_pile IS NULL, NULL, 0L)")
-    blocked = piled.withColumns(
-        {"upstream_dist": F.coalesce(in_pile, before), "downstream_dist": F.coalesce(in_pile, after)}
-    ).withColumn("_lane", F.expr("IF(upstream_dist IS NULL OR downstream_dist IS NULL, NULL, _block)"))
-
-    # Those two rows of every block meet in the scaffold's null lane.
-    before, after = _gaps(Window.partitionBy(*scaffold, "_lane", "_pile").orderBy("protein_id", "upstream_dist"))
-    return blocked.select(
-        *annotated.columns,
-        F.coalesce("upstream_dist", before).alias("upstream_dist"),
-        F.coalesce("downstream_dist", after).alias("downstream_dist"),
+    rows = materialize(annotated).withColumns({"_block": block_of("protein_id"), "_pile": F.lit(None).cast("int")})
+    extents = F.min("protein_id").alias("low"), F.max("protein_id").alias("high"), F.count("*").alias("n")
+    blocks = rows.groupBy(*block).agg(*extents)
+
+    crowded = blocks.where(F.col("n") > MAX_BLOCK_ROWS).select(*block)
+    if not crowded.isEmpty():
+        # A row between two others of its ORF is 0 from both. It stays in its salted pile, and only two go on.
+        crowded = materialize(crowded)
+        salt = F.pmod(F.hash(*order, F.spark_partition_id()), 4 * task_count(annotated.sparkSession))
+        before, after = _gaps(Window.partitionBy("protein_id", *scaffold, "_pile").orderBy(*order))
+        salted = rows.join(crowded, block, "left_semi").withColumn("_pile", salt)
+        piled = salted.withColumn("_pile", F.when((before + after).isNotNull(), F.col("_pile")))
+        rows = rows.join(crowded, block, "left_anti").unionByName(piled)
+
+    along = Window.partitionBy(*scaffold).orderBy("_block")
+    nearest = blocks.select(*block, F.array(F.lag("high").over(along), F.lead("low").over(along)).alias("ordinals"))
+    posts = nearest.selectExpr(*block, "explode(array_compact(ordinals)) AS protein_id", "true AS _is_post")
+    gaps = _gaps(Window.partitionBy(*block, "_pile").orderBy(*order))
+    upstream, downstream = (F.when(F.col("_pile").isNull(), gap).otherwise(0) for gap in gaps)
+    return (
+        rows.unionByName(posts, allowMissingColumns=True)
+        .withColumns({"upstream_dist": upstream, "downstream_dist": downstream})
+        .where("_is_post IS NULL")
+        .select(*annotated.columns, "upstream_dist", "downstream_dist")
     )
 
 

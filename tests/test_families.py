@@ -13,6 +13,7 @@ from nearloci.operators.components import (
     similar_set_components,
     with_component,
 )
+from nearloci.operators.families import orderings_for
 from nearloci.operators.itemsets import frequent_gene_sets
 from nearloci.queries.patterns import approx_nearest_genomes
 from tests.support import bag, frame, stated
@@ -55,6 +56,20 @@ def test_similar_sets_are_grouped_exactly(spark, method, threshold):
     assert groups(labelled.collect()) == expected
 
 
+def test_a_large_family_just_below_the_threshold_equals_brute_force(spark):
+    rng = random.Random(9)
+    sets = list(enumerate(set(rng.sample(range(90), 20)) for _ in range(500)))
+    links = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if 5 * len(a & b) >= 2 * len(a | b)]
+    table = frame(spark, [(i, sorted(tokens)) for i, tokens in sets], "id bigint, tokens array<bigint>")
+    labelled = with_component(table.select("id"), "id", similar_set_components(table, Fraction(2, 5)))
+    assert links and groups(labelled.collect()) == naive_components(links + [(i, i) for i, _ in sets])
+
+
+def test_larger_collections_get_more_orderings():
+    counts = [orderings_for(n_sets, 512, 0.99) for n_sets in (100, 1000, 10**5, 10**7)]
+    assert counts[0] == 1 and counts == sorted(set(counts))
+
+
 def test_a_conserved_set_of_sixty_genes_is_one_closed_set(spark):
     core = [f"g{number:02}" for number in range(60)]
     sets = frame(spark, [(core, 6), (core[:40] + ["x"], 4), ([], 10)], "gene_set array<string>, n_clusters bigint")
