@@ -1,13 +1,19 @@
-"""Command line for the three ways into the analysis: from genomes, from outside tools' output, or from TSV."""
+"""Command line for the ways into the analysis: from genomes, from outside tools' output, or from TSV tables."""
 
 import argparse
 from collections.abc import Sequence
 
+from nearloci.functions.names import stem_from_path
 from nearloci.operators.proximity import NO_THRESHOLD
 from nearloci.operators.ranking import BEST_HIT_SCOPES
 from nearloci.plans.gene_calls import GENE_CALLERS
 from nearloci.plans.genome_search import search_genomes
-from nearloci.plans.operons import OperonSettings, find_operons_from_tool_output, find_operons_from_tsv
+from nearloci.plans.operons import (
+    OperonSettings,
+    find_operons_from_merged,
+    find_operons_from_tool_output,
+    find_operons_from_tsv,
+)
 from nearloci.schemas import CUTOFFS
 from nearloci.session import build_session
 from nearloci.sources.files import FolderFiles
@@ -38,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     genomes.add_argument("--profiles", **paths, help="profile libraries in the HMMER3 text format")
     genomes.add_argument("--caller", choices=GENE_CALLERS, default="self_trained", help="default: %(default)s")
     genomes.add_argument("--cutoffs", help="TSV of query_name and min_score, for the faster ungapped search")
+    genomes.add_argument("--library-name", help="for the hit tables; default: the one profile file's stem, or --name")
 
     tools = commands.add_parser("from-tool-output", parents=[shared], help="analyse outside gene calls and hits")
     tools.add_argument("--proteins", **paths, help="protein FASTA files with coordinates in their headers")
@@ -45,9 +52,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     tables = commands.add_parser("from-tsv", parents=[shared], help="analyse per-genome ORF and hit tables")
     tables.add_argument("--tables", **paths, help="STEM_orf_summary.tsv and STEM_cleaned_LIBRARY.cleaned.tsv files")
+
+    merged = commands.add_parser("from-merged", parents=[shared], help="analyse the two merged tables of a run")
+    merged.add_argument("--hits", required=True, metavar="PATH", help="OPERON_summary.tsv, with or without genomes")
+    merged.add_argument("--orfs", required=True, metavar="PATH", help="orf_summary.tsv")
     return parser
 
 
+def _only_stem(files: FolderFiles) -> str | None:
+    stems = files.listing.select(stem_from_path("file_path")).take(2)
+    return stems[0][0] if len(stems) == 1 else None
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
@@ -60,11 +76,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     rest = FolderFiles(spark, args.metadata), args.output, settings
     if args.command == "from-genomes":
         cutoffs = read_tsv(FolderFiles(spark, args.cutoffs), CUTOFFS) if args.cutoffs else None
-        inputs = FolderFiles(spark, args.genomes), FolderFiles(spark, args.profiles), cutoffs
-        summary = search_genomes(*inputs, *rest, args.caller)
+        genomes, profiles = FolderFiles(spark, args.genomes), FolderFiles(spark, args.profiles)
+        library_name = args.library_name or _only_stem(profiles)
+        summary = search_genomes(genomes, profiles, cutoffs, *rest, args.caller, library_name)
     elif args.command == "from-tool-output":
         inputs = FolderFiles(spark, args.proteins), FolderFiles(spark, args.results)
         summary = find_operons_from_tool_output(*inputs, *rest)
+    elif args.command == "from-merged":
+        summary = find_operons_from_merged(args.hits, args.orfs, *rest)
     else:
         summary = find_operons_from_tsv(FolderFiles(spark, args.tables), *rest)
     print(f"{summary.count()} hits kept in {settings.result_path(args.output, 'filtered_summary.tsv')}")

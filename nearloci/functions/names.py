@@ -1,11 +1,12 @@
 """What file names, protein names and gene-call headers say."""
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nearloci.functions.text import matches
+from nearloci.functions.text import matches, without_suffix
 
 # Naming conventions of genome files and of the files derived from them.
 GENOME_SUFFIX = "_genomic"
@@ -20,10 +21,37 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def stem_from_path(path: Column | str) -> Column:
+    """A file's name without a final ``.gz`` and then one extension; the files derived from it are named after that."""
+    return F.regexp_replace(F.regexp_replace(file_name(path), r"\.gz\z", ""), r"\.[^.]*\z", "")
+
+
 def genome_from_path(path: Column | str) -> Column:
     """The genome of a FASTA file: ``batch/GCF_1.2_genomic.fna.gz`` gives ``GCF_1.2``."""
-    unzipped = F.regexp_replace(file_name(path), r"\.gz\z", "")
-    return F.substring_index(F.regexp_replace(unzipped, r"\.[^.]*\z", ""), GENOME_SUFFIX, 1)
+    return F.substring_index(stem_from_path(path), GENOME_SUFFIX, 1)
+
+
+def file_for(key: Column | str, extension: str) -> Column:
+    """A file name for any text. What a name can't hold, or what would hide the file, is percent-encoded."""
+    name = F.concat(key, F.lit(extension))
+    for char in "%/:\0\t\n\r":
+        name = F.replace(name, F.lit(char), F.lit(f"%{ord(char):02X}"))
+    return F.regexp_replace(F.regexp_replace(name, r"\A\.", "%2E"), r"\A_", "%5F")
+
+
+def key_of_file(name: Column | str, extension: str) -> Column:
+    """The inverse of :func:`file_for`."""
+    return without_suffix(percent_decoded(name), extension)
+
+
+def percent_decoded(text: Column | str) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def name_part(name: str) -> str:
+    """An operon's or library's name as part of a file name that is visible and can't be taken for another's."""
+    misleading = r"\A[._]|\Ao(?=rf\Z)|_(?=filtered\Z)|c(?=leaned_)"
+    return re.sub(misleading, lambda char: f"%{ord(char[0]):02X}", quote(name, safe=" +")) or "%"
 
 
 def is_result_file(path: Column | str, extension: str) -> Column:

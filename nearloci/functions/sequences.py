@@ -1,9 +1,11 @@
 """Expressions on DNA and protein sequences."""
 
+from functools import reduce
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from nearloci.functions.text import ascii_only, ascii_upper, chunks, without_suffix
 from nearloci.kernels import codons
@@ -35,14 +37,25 @@ def _translate_genes(genes: pa.Array) -> pa.Array:
     return codons.translate_genes(genes)
 
 
-@F.arrow_udf(StructType([StructField(name, LongType()) for name in ("n_bases", "n_gc", "n_ambiguous")]))
-def _count_bases(sequences: pa.Array) -> pa.Array:
-    return codons.count_bases(sequences)
+@F.arrow_udf(StringType())
+def _translate_frames(frames: pa.Array) -> pa.Array:
+    return codons.translate_genes(frames, has_start=False)
 
 
 def base_counts(bases: Column) -> Column:
     """A struct of ``n_bases``, ``n_gc`` and ``n_ambiguous``, the characters outside ACGT, in either case."""
-    return _count_bases(ascii_only(bases))
+    without_gc = reduce(lambda rest, letter: F.replace(rest, F.lit(letter)), "GCgc", bases)
+    counts = {
+        "n_bases": F.length(bases),
+        "n_gc": F.octet_length(bases) - F.octet_length(without_gc),
+        "n_ambiguous": F.length(F.regexp_replace(bases, "[ACGTacgt]+", "")),
+    }
+    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+
+
+def translate_frame(bases: Column) -> Column:
+    """Translate all whole codons of ASCII bases, the first like any other."""
+    return _translate_frames(bases)
 
 
 def translate_gene(bases: Column) -> Column:

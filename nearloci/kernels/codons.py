@@ -45,24 +45,16 @@ def codons_at_each_base(bases: np.ndarray) -> np.ndarray:
     return np.where((first | second | third) > 3, np.uint8(AMBIGUOUS), 16 * first + 4 * second + third)
 
 
-def translate_genes(genes: pa.Array) -> pa.Array:
-    """Translate the whole codons of each gene, reading any start codon in first place as ``M``."""
+def translate_genes(genes: pa.Array, has_start: bool = True) -> pa.Array:
+    """Translate the whole codons of each gene, reading a start codon in first place as ``M`` if ``has_start``."""
     bases, starts, lengths = encode(genes, BASES)
     n_codons = lengths // 3
     place = ranges(np.zeros_like(n_codons), n_codons)
     codons = codons_at_each_base(bases)[np.repeat(starts, n_codons) + 3 * place]
-    letters = np.where((place == 0) & IS_START[codons], np.uint8(ord("M")), AMINO_ACID[codons])
+    letters = np.where(has_start & (place == 0) & IS_START[codons], np.uint8(ord("M")), AMINO_ACID[codons])
     return pc.if_else(genes.is_valid(), to_texts(letters, n_codons), None)
 
 
-def count_bases(sequences: pa.Array) -> pa.Array:
-    """A struct of ``n_bases``, ``n_gc`` and ``n_ambiguous`` for each sequence."""
-    bases, starts, lengths = encode(sequences, BASES)
-    n_gc = np.add.reduceat((bases == BASES.index("C")) | (bases == BASES.index("G")), starts, dtype=np.int64)
-    n_ambiguous = np.add.reduceat(bases == len(BASES), starts, dtype=np.int64) - 1
-    return pa.StructArray.from_arrays([lengths, n_gc, n_ambiguous], ["n_bases", "n_gc", "n_ambiguous"])
-
-
 class Frame(NamedTuple):
     """One reading frame; ``bases`` and ``codons`` run along its own strand."""
 

@@ -20,14 +20,25 @@ from nearloci.kernels.codons import (
 )
 from nearloci.kernels.orfs import SLAB_BASES, UPSTREAM_BASES, describe, place_on_scaffolds
 
+# The words of the ribosome-binding site AGGAGG, and how many bases may lie between one and the start codon.
+BINDING_WORDS = ("AGGA", "GGAG", "GAGG")
+BINDING_SPACERS = range(5, 11)
+_BINDING_CODES = np.array([[BASES.index(base) for base in word] for word in BINDING_WORDS])
+
 # A genome's counts lie in one array, so that Spark can add them up over its tiles.
 _N_LETTERS, _N_CODONS = len(BASES) + 1, AMBIGUOUS + 1
-_COUNT_SIZES = {"bases": _N_LETTERS, "codons": _N_CODONS, "starts": _N_CODONS, "upstream": UPSTREAM_BASES * _N_LETTERS}
+_COUNT_SIZES = {
+    "bases": _N_LETTERS,
+    "codons": _N_CODONS,
+    "starts": _N_CODONS,
+    "upstream": UPSTREAM_BASES * _N_LETTERS,
+    "binding": 2 * len(BINDING_WORDS),
+}
 N_COUNTS = sum(_COUNT_SIZES.values())
 
 # What is assumed before a genome's own genes are counted, and how many observations that is worth.
 PRIOR_START_SHARES = (0.8, 0.13, 0.07)
-PRIOR_CODONS, PRIOR_STARTS, PRIOR_UPSTREAMS = 300, 50, 500
+PRIOR_CODONS, PRIOR_STARTS, PRIOR_UPSTREAMS, PRIOR_BINDING = 300, 50, 500, 10
 
 MAX_OVERLAP = 30
 MIN_TRAINING_BASES = 300
@@ -40,11 +51,12 @@ class GeneModel(NamedTuple):
     codons: np.ndarray
     starts: np.ndarray
     upstream: np.ndarray
+    binding: np.ndarray
 
     @classmethod
     def from_counts(cls, counts: pa.Array) -> "GeneModel":
         table = counts.flatten().to_numpy().reshape(-1, N_COUNTS)
-        bases, codons, starts, upstream = np.split(table, np.cumsum(list(_COUNT_SIZES.values()))[:-1], axis=1)
+        bases, codons, starts, upstream, binding = np.split(table, np.cumsum(list(_COUNT_SIZES.values()))[:-1], axis=1)
         base_share = _shares(bases[:, :4] + bases[:, 3::-1] + 1)
         by_chance = np.pad(np.einsum("ti,tj,tk->tijk", *[base_share] * 3).reshape(-1, 64), ((0, 0), (0, 1)), "edge")
         is_sense = ~IS_STOP & (np.arange(_N_CODONS) < AMBIGUOUS)
@@ -53,10 +65,13 @@ class GeneModel(NamedTuple):
         usual_starts[[codon_number(codon) for codon in START_CODONS]] = PRIOR_START_SHARES
         start_share = _shares(starts + PRIOR_STARTS * usual_starts)
         before = upstream.reshape(-1, UPSTREAM_BASES, _N_LETTERS)[:, :, :4] + PRIOR_UPSTREAMS * base_share[:, None]
+        lacks_word = (1 - base_share[:, _BINDING_CODES].prod(axis=2)) ** len(BINDING_SPACERS)
+        by_accident = np.stack([lacks_word, 1 - lacks_word], axis=2)
         return cls(
             np.log2(np.where(is_sense, in_genes / by_chance, 1)),
             np.log2(np.where(IS_START, start_share / (64 * by_chance), 1)),
             np.pad(np.log2(_shares(before) / base_share[:, None]), ((0, 0), (0, 0), (0, 1))),
+            np.log2(_shares(binding.reshape(by_accident.shape) + PRIOR_BINDING * by_accident) / by_accident),
         )
 
 
@@ -64,6 +79,14 @@ def _shares(counts: np.ndarray) -> np.ndarray:
     return counts / counts.sum(axis=-1, keepdims=True)
 
 
+def _binding_words(before: np.ndarray) -> np.ndarray:
+    """For the bases before each start, 1 or 0 for whether each of the ``BINDING_WORDS`` lies at a fitting distance."""
+    size = _BINDING_CODES.shape[1]
+    places = UPSTREAM_BASES - size - np.array(BINDING_SPACERS)[:, None] + np.arange(size)
+    digits = _N_LETTERS ** np.arange(size)
+    return ((before[:, places] @ digits)[:, :, None] == _BINDING_CODES @ digits).any(axis=1).astype(int)
+
+
 class ModelledTiles:
     """A slab of tiles, each with its genome's ``counts``."""
 
@@ -104,7 +127,8 @@ class ModelledTiles:
         places = np.arange(UPSTREAM_BASES)
         before = frame.upstream(first, UPSTREAM_BASES)
         upstream_bits = self.model.upstream[tile[:, None], places, before].sum(axis=1)
-        start_bits = self.model.starts[tile, frame.codons[first]] + upstream_bits
+        binding_bits = self.model.binding[tile[:, None], np.arange(len(BINDING_WORDS)), _binding_words(before)]
+        start_bits = self.model.starts[tile, frame.codons[first]] + upstream_bits + binding_bits.sum(axis=1)
         score = self.coding_bits(frame, first, last) + np.round(start_bits, 3) * has_start - COST_OF_A_GENE
         kept = (has_stop | self._is_off_the_end(frame, end, tile)) & (3 * (last - first + 1) >= min_bases) & (score > 0)
         found = {"first": first, "last": last, "has_start": has_start, "has_stop": has_stop, "score": score}
@@ -168,6 +192,7 @@ def count_genes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "codons": (np.repeat(genome, n_inner), codons[inner]),
             "starts": (genome, codons[starts]),
             "upstream": (genome[:, None], before + _N_LETTERS * np.arange(UPSTREAM_BASES)),
+            "binding": (genome[:, None], _binding_words(before) + 2 * np.arange(len(BINDING_WORDS))),
         }
         n_genomes = len(genomes.dictionary)
         counts = [

@@ -17,22 +17,20 @@ from nearloci.workspace import materialize
 
 MIN_ORF_BASES = 90
 
-TILE_GENES = (
-    "genome string, scaffold string, tile_no int, n_before bigint, rank bigint,"
-    " start_pos bigint, end_pos bigint, strand int"
-)
+TILE_GENES = "genome string, scaffold string, tile_no int, rank bigint, start_pos bigint, end_pos bigint, strand int"
 
 
 def call_by_tile(tiles: Tiles, caller: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a gene caller on all tiles and name its genes ``<scaffold>_<ordinal>``.
+    """Run a gene caller once on every tile and name its genes ``<scaffold>_<ordinal>``.
 
-    ``caller`` maps tiles to rows that begin like ``TILE_GENES``. The few scaffolds of several tiles are
-    counted first, so each tile knows its first ordinal and no gene has to be shuffled to get its name.
+    ``caller`` maps tiles to rows that begin like ``TILE_GENES``. A whole scaffold's genes are named where they are
+    called. Those of a scaffold in several tiles are stored, and then get the number of genes in the earlier tiles.
     """
-    counts = caller(tiles.pieces.selectExpr("*", "0L AS n_before")).groupBy(*TILE).count()
-    offsets = running(counts, SCAFFOLD, "tile_no", "sum", "count", "n_before").drop("count")
-    numbered = tiles.whole.unionByName(tiles.pieces.join(offsets, TILE), allowMissingColumns=True)
-    genes = caller(numbered.fillna({"n_before": 0}))
+    genes = caller(tiles.whole).withColumn("n_before", F.lit(0))
+    pieces = materialize(caller(tiles.pieces))
+    if not pieces.isEmpty():
+        offsets = running(pieces.groupBy(*TILE).count(), SCAFFOLD, "tile_no", "sum", "count", "n_before").drop("count")
+        genes = genes.unionByName(pieces.join(offsets, TILE).fillna({"n_before": 0}))
     return genes.selectExpr(
         *SCAFFOLD,
         "n_before + rank AS protein_id",

@@ -1,8 +1,8 @@
 """A gene caller that learns from each genome itself.
 
 It follows the plan of Hyatt et al. (BMC Bioinformatics 11:119, 2010): call genes, learn from the calls what
-this genome's genes look like, and call again. The model has codon usage, start codon usage and the bases
-before the start.
+this genome's genes look like, and call again. The model has codon usage, start codon usage, the bases
+before the start and the use of ribosome-binding sites.
 """
 
 from functools import partial
@@ -24,7 +24,7 @@ def _with_counts(tiles: DataFrame, models: DataFrame | None) -> DataFrame:
     return tiles.join(models, "genome").select(*tiles.columns, "counts")
 
 
-def train_gene_models(stored: Tiles, n_passes: int = 3) -> DataFrame:
+def train_gene_models(stored: Tiles, n_passes: int) -> DataFrame:
     """``genome`` and its ``counts``. The first pass knows only that genes have no inner stop codon.
 
     Tiles are counted independently and their counts added up, so a genome of any size is learned in parallel.
@@ -38,24 +38,25 @@ def train_gene_models(stored: Tiles, n_passes: int = 3) -> DataFrame:
     return models
 
 
-def self_trained_genes(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES) -> DataFrame:
+def self_trained_genes(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES, n_passes: int = 3) -> DataFrame:
     """Genes that barely overlap, each with its best start among ATG, GTG and TTG and a ``score`` in bits.
 
     A gene may run off its scaffold, in which case ``has_start`` or ``has_stop`` is false. None spans an
-    ambiguous base.
+    ambiguous base. Every genome is trained for the same ``n_passes`` over all its DNA, so that its genes don't
+    depend on how fast the other genomes settle.
     """
     stored = cut_tiles(scaffolds).stored()
-    models = train_gene_models(stored)
+    models = train_gene_models(stored, n_passes)
     kernel = partial(gene_model.call_genes, min_bases=min_bases)
     schema = f"{TILE_GENES}, residues string, has_start boolean, has_stop boolean, score double"
     genes = call_by_tile(stored, lambda tiles: _with_counts(tiles, models).mapInArrow(kernel, schema))
     return genes.withColumn("residues", F.expr("IF(has_start, 'M' || substr(residues, 2), residues)"))
 
 
-def orfs_with_coding_evidence(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES) -> DataFrame:
-    """The six-frame ORFs with ``coding_bits`` under their genome's own model, and the share ``shadowed``."""
+def orfs_with_coding_evidence(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES, n_passes: int = 1) -> DataFrame:
+    """The six-frame ORFs with the share ``shadowed``, and ``coding_bits`` after ``n_passes`` of training."""
     stored = cut_tiles(scaffolds).stored()
-    models = train_gene_models(stored, n_passes=1)
+    models = train_gene_models(stored, n_passes)
     kernel = partial(gene_model.describe_orfs, min_bases=min_bases)
     schema = f"{TILE_GENES}, coding_bits double, shadowed double"
     return call_by_tile(stored, lambda tiles: _with_counts(tiles, models).mapInArrow(kernel, schema))

@@ -50,8 +50,6 @@ def cut_tiles(scaffolds: DataFrame) -> Tiles:
     A scaffold is cut only where both margins close every reading frame, so a tile sees the whole of each
     open frame that it owns, however long.
     """
-    # With the keys known to be present, later joins add no filters, and all branches share one shuffle.
-    scaffolds = scaffolds.where("genome IS NOT NULL AND scaffold IS NOT NULL")
     scaffolds = scaffolds.select(*SCAFFOLD, computed_once(ascii_only(F.col("bases"))).alias("bases"))
     is_long = F.octet_length("bases") > MAX_WHOLE_BASES
     whole = scaffolds.where(~is_long).selectExpr(

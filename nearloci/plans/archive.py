@@ -10,11 +10,12 @@ from nearloci.operators.orf_index import orf_index, unsound_orfs
 from nearloci.operators.ranking import latest_hits
 from nearloci.plans.operons import OperonSettings
 from nearloci.schemas import HIT, ORFS, SCAFFOLD, SUMMARY
-from nearloci.session import run_together
+from nearloci.session import run_together, task_count
 from nearloci.sinks.store import KeyedStore
 from nearloci.sinks.tables import write_table
 from nearloci.sources import fasta
 from nearloci.sources.files import TextFiles
+from nearloci.workspace import materialize
 
 
 class OrfArchive:
@@ -22,7 +23,7 @@ class OrfArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._store = KeyedStore(spark, f"{path}/orfs", ["genome"])
+        self._store = KeyedStore(spark, f"{path}/orfs", ["genome"], task_count(spark))
 
     def load(self, orfs: DataFrame) -> DataFrame:
         """Make ``orfs`` the only rows of their genomes. Returns each genome's ``origin``: added or replaced."""
@@ -55,12 +56,13 @@ class HitArchive:
     """The latest version of every hit. Loads may come in any order and grouping, and may be replayed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = KeyedStore(spark, path, HIT)
+        self._store = KeyedStore(spark, path, HIT, task_count(spark))
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's new hits, and update those for which it has a later search."""
         winners = latest_hits(load)
         if not self._store.is_empty():
+            winners = materialize(winners)
             winners = latest_hits(winners.unionByName(self._store.entries(among=winners)))
         self._store.replace(winners)
 
@@ -74,7 +76,7 @@ class StoredSummary:
     def __init__(self, path: str, orfs: DataFrame, metadata: DataFrame, settings: OperonSettings):
         if settings.best_per == "genome":
             raise ValueError("A genome's best hit can move between scaffolds, so such a summary can't be refreshed.")
-        self._store = KeyedStore(orfs.sparkSession, path, SCAFFOLD)
+        self._store = KeyedStore(orfs.sparkSession, path, SCAFFOLD, task_count(orfs.sparkSession))
         self._orfs, self._metadata, self._settings = orfs, metadata, settings
 
     def refresh(self, all_hits: DataFrame, new_hits: DataFrame) -> DataFrame:

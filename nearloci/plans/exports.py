@@ -3,45 +3,68 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearloci.functions.names import file_for, file_name, key_of_file
 from nearloci.operators.neighborhoods import cluster_proteins, cluster_regions
-from nearloci.operators.ordered import number_sorted, sort_evenly
+from nearloci.plans.exchange import CONVERTED_HITS, ORF_TABLES, PROTEIN_FILES
+from nearloci.plans.gene_calls import catalog_orfs
+from nearloci.plans.hit_search import convert_hit_tables
 from nearloci.schemas import GENOME_HITS, HIT_FIELDS, PROTEIN, SCAFFOLD
 from nearloci.session import run_together
-from nearloci.sinks.fasta import on_one_line, record_lines, write_fasta, write_fasta_per_key
-from nearloci.sinks.tsv import write_tsv, write_tsv_per_key
+from nearloci.sinks.fasta import on_one_line, record_text, write_fasta
+from nearloci.sinks.named_files import write_files
+from nearloci.sinks.tsv import write_tsv_files
+from nearloci.sources.files import TextFiles
+from nearloci.sources.named_files import read_lines
 from nearloci.sources.tsv import read_exported_tsv
 from nearloci.workspace import materialize
 
 
 def export_proteins(proteins: DataFrame, output: str) -> DataFrame:
-    """Write a FASTA file per genome, ordered by name and sequence, and return its numbered lines."""
-    records = proteins.select("genome", *(on_one_line(name).alias(name) for name in ("protein", "residues")))
-    text = F.explode(record_lines("protein", "residues")).alias("line_text")
-    order = ["protein", "residues"]
-    lines, _ = run_together(
-        proteins.sparkSession,
-        lambda: number_sorted(sort_evenly(records, ["genome", *order]).select("genome", text), "line_no", ["genome"]),
-        lambda: write_fasta_per_key(records, f"{output}/proteins", ["genome"], "protein", "residues", order),
-    )
-    return lines.select("genome", "line_no", "line_text")
+    """Write ``GENOME.faa`` for each genome, ordered by name and sequence, and return the lines that the files hold."""
+    order, folder = ["protein", "residues"], f"{output}/proteins"
+    records = proteins.select(file_for("genome", ".faa"), *map(on_one_line, order)).toDF("file_name", *order)
+    names = write_files(records, record_text("protein", "residues"), folder, order)
+    return read_lines(names, folder).select(key_of_file("file_name", ".faa").alias("genome"), "line_no", "line_text")
 
 
 def export_hits(hits: DataFrame, output: str, merged: bool = False) -> DataFrame:
-    """Write the 19 hit fields as a TSV file per genome, and return what the files hold.
+    """Write the 19 hit fields as ``GENOME.tsv`` for each genome, and return what the files hold.
 
-    With ``merged``, write a single file instead, with the genome as an extra first column.
+    With ``merged``, write the single file ``hits.tsv`` instead, with the genome as an extra first column.
     """
     if merged:
-        write_tsv(hits.select(*GENOME_HITS.names), f"{output}/hits.tsv", single_part=True)
-        return read_exported_tsv(hits.sparkSession, f"{output}/hits.tsv", GENOME_HITS, keys=())
-    write_tsv_per_key(hits, f"{output}/hit_tables", ["genome"], HIT_FIELDS.names)
-    return read_exported_tsv(hits.sparkSession, f"{output}/hit_tables", HIT_FIELDS)
+        folder, name = f"{output}/merged", F.lit("hits.tsv").alias("file_name")
+        only_file = hits.sparkSession.range(1).select(name)
+        names = write_tsv_files(hits.select("*", name), folder, GENOME_HITS.names, also=only_file)
+        return read_exported_tsv(names, folder, GENOME_HITS).drop("file_name")
+    folder = f"{output}/hit_tables"
+    names = write_tsv_files(hits.withColumn("file_name", file_for("genome", ".tsv")), folder, HIT_FIELDS.names)
+    rows = read_exported_tsv(names, folder, HIT_FIELDS)
+    return rows.select(key_of_file("file_name", ".tsv").alias("genome"), *HIT_FIELDS.names)
+
+
+def export_exchange_files(protein_files: TextFiles, hit_files: TextFiles, output: str) -> DataFrame:
+    """Turn outside tools' output into each genome's exchange files, skipping the finished ones.
+
+    Returns ``genome``, ``file_name``, ``line_no`` and ``line_text`` as read from the files; an empty one has line 0.
+    """
+    catalog, converted = run_together(
+        protein_files.spark, lambda: catalog_orfs(protein_files, output), lambda: convert_hit_tables(hit_files, output)
+    )
+    proteins, orfs, hits = (
+        stage.inputs().select("genome", F.concat(F.lit(f"{kind.folder}/"), kind.name()).alias("file_name"))
+        for stage, kind in ((catalog, PROTEIN_FILES), (catalog, ORF_TABLES), (converted, CONVERTED_HITS))
+    )
+    files = materialize(proteins.union(orfs).union(hits))
+    lines = read_lines(files, output).join(files, "file_name")
+    return lines.select("genome", file_name("file_name").alias("file_name"), "line_no", "line_text")
 
 
 def export_cluster_proteins(colocated: DataFrame, proteins: DataFrame, output: str) -> DataFrame:
-    """Write the proteins of co-located genes as one FASTA file per gene name, for alignments and trees."""
+    """Write the proteins of co-located genes as ``GENE.faa`` for each gene name, for alignments and trees."""
     members = materialize(cluster_proteins(colocated, proteins))
-    write_fasta_per_key(members, f"{output}/gene_proteins", ["gene_name"], "header", "residues", PROTEIN)
+    named = members.withColumn("file_name", file_for("gene_name", ".faa"))
+    write_files(named, record_text(on_one_line("header"), on_one_line("residues")), f"{output}/gene_proteins", PROTEIN)
     return members
 
 

@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame
 
 from nearloci.operators import genes
 from nearloci.operators.self_training import self_trained_genes
+from nearloci.plans.exchange import ORF_TABLES, PROTEIN_FILES
 from nearloci.plans.stages import FinishedStage, run_stage, settings_hash
 from nearloci.schemas import ORFS
 from nearloci.session import run_together
-from nearloci.sinks.fasta import write_fasta_per_key
+from nearloci.sinks.fasta import record_text
+from nearloci.sinks.named_files import write_files
 from nearloci.sinks.store import Change
 from nearloci.sinks.tables import write_table
-from nearloci.sinks.tsv import write_tsv_per_key
+from nearloci.sinks.tsv import write_tsv_files
 from nearloci.sources import fasta
 from nearloci.sources.files import TextFiles
+from nearloci.workspace import materialize
 
 GENE_CALLERS = {"six_frame": genes.predict_genes, "self_trained": self_trained_genes}
 
@@ -27,7 +30,7 @@ def load_sequences(genome_files: TextFiles, output: str) -> DataFrame:
 def predict_genes(
     genome_files: TextFiles, output: str, caller: str = "six_frame", min_bases: int = genes.MIN_ORF_BASES
 ) -> FinishedStage:
-    """Call the genes of each unfinished genome, and write its protein FASTA file and its ORF table.
+    """Call the genes of each unfinished genome, and write its ``STEM_cleaned.faa`` and ``STEM_orf_summary.tsv``.
 
     The stage's tables are ``genes`` and ``quarantine``, which lists unnamed and repeated scaffolds.
     """
@@ -35,8 +38,9 @@ def predict_genes(
 
     def work(todo: DataFrame, change: Change) -> None:
         records = fasta.fasta_records(genome_files.only(todo))
-        called = call_genes(fasta.scaffolds(records), min_bases)
-        _store_and_export(change, todo, called, fasta.rejected_scaffolds(records), ["scaffold", "protein_id"], output)
+        rejected = change.write("quarantine", fasta.rejected_scaffolds(records))
+        called = change.write("genes", call_genes(fasta.scaffolds(records, rejected), min_bases))
+        _export(todo, called, called, ["scaffold", "protein_id"], output)
 
     config_hash = settings_hash({"caller": caller, "min_bases": min_bases})
     return run_stage(f"{output}/stages/genes", ["genome"], fasta.latest_per_genome(genome_files), config_hash, work)
@@ -50,20 +54,25 @@ def catalog_orfs(protein_files: TextFiles, output: str) -> FinishedStage:
 
     def work(todo: DataFrame, change: Change) -> None:
         records = fasta.fasta_records(protein_files.only(todo))
-        calls, invalid = fasta.gene_calls(records), fasta.invalid_gene_calls(records)
-        _store_and_export(change, todo, calls, invalid, ["record_no"], output)
+        calls, headers = run_together(
+            todo.sparkSession,
+            lambda: change.write("genes", fasta.gene_calls(records)),
+            lambda: materialize(records.drop("sequence")),
+        )
+        change.write("quarantine", fasta.invalid_gene_calls(headers))
+        _export(todo, calls, fasta.spelt_gene_calls(headers), ["record_no"], output)
 
     current = fasta.latest_per_genome(protein_files)
     return run_stage(f"{output}/stages/catalog", ["genome"], current, settings_hash({}), work)
 
 
-def _store_and_export(
-    change: Change, todo: DataFrame, called: DataFrame, rejected: DataFrame, order: list[str], output: str
-) -> None:
-    spark = todo.sparkSession
-    stored, _ = run_together(spark, lambda: change.write("genes", called), lambda: change.write("quarantine", rejected))
+def _export(inputs: DataFrame, proteins: DataFrame, orfs: DataFrame, order: list[str], output: str) -> None:
+    """Write the protein file and the ORF table of each input's genome, also if it has no genes."""
+    fastas, tables = PROTEIN_FILES.names(inputs), ORF_TABLES.names(inputs)
+    proteins, orfs = proteins.join(fastas, "genome"), orfs.join(tables, "genome")
+    text = record_text("protein", "residues")
     run_together(
-        spark,
-        lambda: write_fasta_per_key(stored, f"{output}/proteins", ["genome"], "protein", "residues", order, todo),
-        lambda: write_tsv_per_key(stored, f"{output}/orf_tables", ["genome"], ORFS.names, order, todo),
+        inputs.sparkSession,
+        lambda: write_files(proteins, text, f"{output}/{PROTEIN_FILES.folder}", order, also=fastas),
+        lambda: write_tsv_files(orfs, f"{output}/{ORF_TABLES.folder}", ORFS.names, order, also=tables),
     )

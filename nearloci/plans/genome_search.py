@@ -1,5 +1,8 @@
 """The whole analysis, from genome files to co-located genes."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,15 +10,18 @@ from nearloci.operators.audits import add_up
 from nearloci.operators.deliveries import pending_genomes
 from nearloci.plans.gene_calls import GENE_CALLERS, predict_genes
 from nearloci.plans.hit_search import Searcher, search_stage
-from nearloci.plans.operons import OperonSettings, gather_and_find_operons, metadata_table
-from nearloci.plans.stages import settings_hash
+from nearloci.plans.operons import OperonSettings, find_operons, gather_hits, gather_orfs, metadata_table
+from nearloci.plans.stages import FinishedStage, settings_hash
 from nearloci.schemas import RUN_MANIFEST
 from nearloci.session import run_together
 from nearloci.sinks.store import Change, KeyedStore
 from nearloci.sources import fasta
 from nearloci.sources.files import TextFiles
+from nearloci.sources.profiles import read_profiles
 from nearloci.workspace import materialize
 
+OPERONS_AT_ONCE = 4
+
 
 def search_genomes(
     genome_files: TextFiles,
@@ -25,21 +31,67 @@ def search_genomes(
     output: str,
     settings: OperonSettings,
     caller: str = "six_frame",
+    library_name: str | None = None,
 ) -> DataFrame:
     """Call genes, search them against the library, and return the co-located hits.
 
     Writes each genome's proteins, ORF table and hit table, the gathered tables, the summary and the gene
     maps. Gene calling and search each skip the genomes they have finished with the same file and settings,
-    so a rerun with another threshold only redoes the summary, and one with another library keeps the genes.
+    so a rerun with another threshold only redoes the summary. Several operons can share the output folder and its
+    genes: hits are kept under ``library_name``, by default the operon's name, and the rest under the operon's.
     """
     genes, searcher = run_together(
         genome_files.spark,
         lambda: predict_genes(genome_files, output, caller),
-        lambda: Searcher(profile_files, cutoffs),
+        lambda: Searcher(profile_files, cutoffs, library_name or settings.name),
+    )
+    summary, _ = run_together(
+        genome_files.spark,
+        lambda: _search_and_summarize(genes, searcher, metadata, output, settings),
+        lambda: gather_orfs(genes.table("genes"), output),
     )
+    return summary
+
+
+def search_operon_series(
+    genome_files: TextFiles,
+    profile_files: TextFiles,
+    cutoffs: DataFrame | None,
+    metadata: DataFrame | TextFiles,
+    output: str,
+    operons: Sequence[OperonSettings],
+    caller: str = "six_frame",
+) -> None:
+    """:func:`search_genomes` for each of several distinct operons in one output folder, calling the genes once.
+
+    An operon has the metadata rows with its ``operon_name``, and a library of the profiles that they list.
+    """
+    spark, metadata = genome_files.spark, metadata_table(metadata)
+    genes, profiles = run_together(
+        spark, lambda: predict_genes(genome_files, output, caller), lambda: materialize(read_profiles(profile_files))
+    )
+
+    def search_for(settings: OperonSettings) -> None:
+        listed = metadata.where(F.col("operon_name") == settings.name)
+        library = profiles.join(listed.selectExpr("hmm_name AS query_name"), "query_name", "left_semi")
+        _search_and_summarize(genes, Searcher(library, cutoffs, settings.name), listed, output, settings)
+
+    gather_orfs(genes.table("genes"), output)
+    for first in range(0, len(operons), OPERONS_AT_ONCE):
+        run_together(spark, *(partial(search_for, settings) for settings in operons[first : first + OPERONS_AT_ONCE]))
+
+
+def _search_and_summarize(
+    genes: FinishedStage, searcher: Searcher, metadata: DataFrame | TextFiles, output: str, settings: OperonSettings
+) -> DataFrame:
     called = genes.inputs().withColumnRenamed("config_hash", "genes_hash")
-    hits = search_stage(called, lambda todo: genes.store.read("genes", todo), searcher, output)
-    return gather_and_find_operons(hits.table("hits"), genes.table("genes"), metadata, output, settings)
+    hits = search_stage(called, lambda todo: genes.store.read("genes", todo), searcher, output).table("hits")
+    summary, _ = run_together(
+        hits.sparkSession,
+        lambda: find_operons(hits, genes.table("genes"), metadata, output, settings),
+        lambda: gather_hits(hits, output, settings),
+    )
+    return summary
 
 
 def store_genes_and_hits(
@@ -47,11 +99,8 @@ def store_genes_and_hits(
 ) -> tuple[DataFrame, DataFrame]:
     """Write the files' ``genes``, ``hits`` and ``quarantine`` to a change, and return the first two."""
     records = fasta.fasta_records(genome_files)
-    genes, _ = run_together(
-        genome_files.spark,
-        lambda: change.write("genes", GENE_CALLERS[caller](fasta.scaffolds(records))),
-        lambda: change.write("quarantine", fasta.rejected_scaffolds(records)),
-    )
+    rejected = change.write("quarantine", fasta.rejected_scaffolds(records))
+    genes = change.write("genes", GENE_CALLERS[caller](fasta.scaffolds(records, rejected)))
     return genes, change.write("hits", searcher.hits(genes))
 
 

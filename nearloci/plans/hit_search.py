@@ -4,16 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from nearloci.functions.names import name_part
 from nearloci.operators import gapped, search
 from nearloci.operators.annotate import project_hits
 from nearloci.operators.library import ProfileLibrary
+from nearloci.plans.exchange import CONVERTED_HITS, hit_tables_of
 from nearloci.plans.stages import FinishedStage, run_stage, settings_hash
 from nearloci.schemas import HIT_FIELDS
 from nearloci.session import run_together
 from nearloci.sinks.profiles import write_profiles
 from nearloci.sinks.store import Change
 from nearloci.sinks.tables import write_table
-from nearloci.sinks.tsv import write_tsv_per_key
+from nearloci.sinks.tsv import write_tsv_files
 from nearloci.sources import fasta, hit_tables
 from nearloci.sources.files import TextFiles
 from nearloci.sources.profiles import accepted_profiles, parse_profiles, read_profiles, rejected_profiles
@@ -24,12 +26,13 @@ class Searcher:
     """A library, read once, and the way to search with it.
 
     With a table of ``cutoffs`` the search is ungapped. Without one it is gapped and uses the trusted
-    cutoffs in the profile files.
+    cutoffs in the profile files. The profiles may also be given as already read. The hits of libraries with
+    different names are kept apart.
     """
 
-    def __init__(self, profile_files: TextFiles, cutoffs: DataFrame | None):
-        self.is_gapped = cutoffs is None
-        profiles = read_profiles(profile_files)
+    def __init__(self, profiles: TextFiles | DataFrame, cutoffs: DataFrame | None, name: str = "library"):
+        self.name, self.is_gapped = name, cutoffs is None
+        profiles = read_profiles(profiles) if isinstance(profiles, TextFiles) else profiles
         self.library = gapped.gapped_library(profiles) if self.is_gapped else ProfileLibrary.ungapped(profiles, cutoffs)
 
     def hits(self, proteins: DataFrame) -> DataFrame:
@@ -38,27 +41,31 @@ class Searcher:
             return gapped.gapped_search(proteins, self.library)
         return search.as_hit_table(search.profile_search(proteins, self.library))
 
-    def report_missing_cutoffs(self, output: str) -> DataFrame:
-        return write_table(self.library.without_cutoff, f"{output}/quarantine/profiles_without_cutoff")
+    def report_faults(self, output: str) -> None:
+        """Quarantine the profiles without a cutoff, and the positions whose transitions can't be read."""
+        prefix = f"{output}/quarantine/{name_part(self.name)}"
+        write_table(self.library.without_cutoff, f"{prefix}_profiles_without_cutoff")
+        if self.is_gapped:
+            write_table(gapped.unreadable_transitions(self.library), f"{prefix}_unreadable_transitions")
 
 
 def search_stage(
     inputs: DataFrame, proteins_of: Callable[[DataFrame], DataFrame], searcher: Searcher, output: str
 ) -> FinishedStage:
-    """Search the proteins of each unfinished genome, and write its hit TSV, which may be just a header."""
-    spark = inputs.sparkSession
+    """Search the proteins of each unfinished genome, and write its ``STEM_cleaned_LIBRARY.cleaned.tsv``."""
+    spark, tables = inputs.sparkSession, hit_tables_of(searcher.name)
 
     def work(todo: DataFrame, change: Change) -> None:
         hits = change.write("hits", searcher.hits(proteins_of(todo)))
-        order = ["query_name", "target_name"]
-        write_tsv_per_key(hits, f"{output}/hit_tables", ["genome"], HIT_FIELDS.names, order, todo)
+        names, order = tables.names(todo), ["query_name", "target_name"]
+        write_tsv_files(hits.join(names, "genome"), f"{output}/{tables.folder}", HIT_FIELDS.names, order, also=names)
 
     config_hash, _ = run_together(
         spark,
         lambda: settings_hash({"is_gapped": searcher.is_gapped}, library=searcher.library.profiles),
-        lambda: searcher.report_missing_cutoffs(output),
+        lambda: searcher.report_faults(output),
     )
-    return run_stage(f"{output}/stages/hits", ["genome"], inputs, config_hash, work)
+    return run_stage(f"{output}/stages/hits/{name_part(searcher.name)}", ["genome"], inputs, config_hash, work)
 
 
 def search_proteins(
@@ -74,20 +81,21 @@ def search_proteins(
 
 
 def convert_hit_tables(hit_files: TextFiles, output: str) -> FinishedStage:
-    """Turn each current result file of an outside search into a TSV file.
+    """Turn each current result file of an outside search into a TSV file, with its fields spelt as they were.
 
     The stage's tables are ``hits`` and ``quarantine``, which has the file, number and text of invalid lines.
     """
-    keys = ["genome", "library"]
+    keys, folder = ["genome", "library"], f"{output}/{CONVERTED_HITS.folder}"
 
     def work(todo: DataFrame, change: Change) -> None:
-        lines = hit_tables.result_lines(hit_files.only(todo))
-        hits, _ = run_together(
+        lines = materialize(hit_tables.result_lines(hit_files.only(todo)))
+        fields = hit_tables.hit_fields(lines).select("*", CONVERTED_HITS.name())
+        run_together(
             todo.sparkSession,
             lambda: change.write("hits", hit_tables.parse_hits(lines)),
             lambda: change.write("quarantine", hit_tables.invalid_lines(lines)),
+            lambda: write_tsv_files(fields, folder, HIT_FIELDS.names, ["line_no"], also=CONVERTED_HITS.names(todo)),
         )
-        write_tsv_per_key(hits, f"{output}/cleaned_hit_tables", keys, HIT_FIELDS.names, ["line_no"], todo)
 
     current = hit_tables.latest_per_library(hit_files)
     return run_stage(f"{output}/stages/converted_hits", keys, current, settings_hash({}), work)

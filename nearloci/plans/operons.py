@@ -1,21 +1,23 @@
 """The main analysis, on hits and ORFs from the archive, from outside tools, or from earlier runs."""
 
 from dataclasses import dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from nearloci.operators.annotate import annotate_by_operon, annotate_hits, malformed_names
+from nearloci.functions.names import file_for, name_part
+from nearloci.operators.annotate import annotate_by_operon, annotate_hits, malformed_names, project_hits
+from nearloci.operators.audits import resolve_genomes
 from nearloci.operators.clusters import cluster_summary, find_clusters
 from nearloci.operators.layout import gene_map_layout
 from nearloci.operators.proximity import DEFAULT_THRESHOLD, check_threshold, colocated_hits, summary_order
 from nearloci.operators.ranking import annotate_best_hits
-from nearloci.schemas import GENOME_HITS, GENOMIC_ORDER, ORFS, SUMMARY
+from nearloci.schemas import GENOME_HITS, GENOMIC_ORDER, HIT, ORFS, SUMMARY
 from nearloci.session import run_together
 from nearloci.sinks.drawings import write_drawings
 from nearloci.sinks.tables import write_table
-from nearloci.sinks.tsv import write_tsv, write_tsv_per_key
+from nearloci.sinks.tsv import write_tsv, write_tsv_files
 from nearloci.sources import fasta, hit_tables, tsv
 from nearloci.sources.files import TextFiles
 from nearloci.workspace import materialize
@@ -43,7 +45,7 @@ class OperonSettings:
         check_threshold(self.threshold)
 
     def result_path(self, output: str, kind: str) -> str:
-        return f"{output}/{quote(self.name, safe='')}_{kind}"
+        return f"{output}/{name_part(self.name)}_{kind}"
 
     def summarize(self, hits: DataFrame, orfs: DataFrame, metadata: DataFrame) -> DataFrame:
         if self.best_per:
@@ -69,7 +71,7 @@ def find_operons(
     summary, _ = run_together(
         spark,
         lambda: write_table(found, settings.result_path(output, "filtered_summary")),
-        lambda: write_table(malformed_names(hits), f"{output}/quarantine/protein_names"),
+        lambda: write_table(malformed_names(hits), settings.result_path(f"{output}/quarantine", "protein_names")),
     )
     run_together(
         spark,
@@ -97,9 +99,21 @@ def gather_orfs(orfs: DataFrame, output: str) -> None:
     write_tsv(orfs.select(*ORFS.names), f"{output}/orf_summary.tsv")
 
 
-def gather_hits(hits: DataFrame, output: str) -> None:
-    """Write all genomes' hits as one TSV table with a single header and a ``genome`` column."""
-    write_tsv(hits.select(*GENOME_HITS.names), f"{output}/hit_summary.tsv")
+def gather_hits(hits: DataFrame, output: str, settings: OperonSettings) -> None:
+    """Write all genomes' hits as the operon's TSV table, with a single header and a ``genome`` column."""
+    write_tsv(hits.select(*GENOME_HITS.names), settings.result_path(output, "summary.tsv"))
+
+
+def read_operon_hits(spark: SparkSession, output: str, settings: OperonSettings) -> DataFrame:
+    """The gathered hits that a run left, each with ``n_kept``, the number of its rows in the filtered summary."""
+
+    def read(kind: str, columns: str) -> DataFrame:
+        return tsv.read_gathered_tsv(spark, settings.result_path(output, kind), StructType.fromDDL(columns)).fillna("")
+
+    hits = read("summary.tsv", "genome string, target_name string, query_name string, full_score double")
+    kept = read("filtered_summary.tsv", "genome string, protein string, query_name string")
+    counts = kept.groupBy(*HIT).agg(F.count("*").alias("n_kept"))
+    return hits.toDF(*HIT, "full_score").join(counts, HIT, "left").fillna({"n_kept": 0})
 
 
 def gather_and_find_operons(
@@ -110,17 +124,17 @@ def gather_and_find_operons(
         hits.sparkSession,
         lambda: find_operons(hits, orfs, metadata, output, settings),
         lambda: gather_orfs(orfs, output),
-        lambda: gather_hits(hits, output),
+        lambda: gather_hits(hits, output, settings),
     )
     return summary
 
 
 def read_tool_output(protein_files: TextFiles, hit_files: TextFiles) -> list[DataFrame]:
-    """The records of the current protein files and the lines of the current result files."""
+    """The headers of the current protein files and the lines of the current result files, each read once."""
     return run_together(
         protein_files.spark,
-        lambda: fasta.fasta_records(fasta.current_fasta(protein_files)),
-        lambda: hit_tables.result_lines(hit_tables.current_results(hit_files)),
+        lambda: materialize(fasta.fasta_records(fasta.current_fasta(protein_files)).withColumn("sequence", F.lit(""))),
+        lambda: materialize(hit_tables.result_lines(hit_tables.current_results(hit_files))),
     )
 
 
@@ -133,30 +147,59 @@ def find_operons_from_tool_output(
 ) -> DataFrame:
     """Run the analysis on an outside gene caller's and search tool's files, quarantining what can't be read."""
     records, lines = read_tool_output(protein_files, hit_files)
-    orfs, hits, _, _ = run_together(
+    hits, orfs = hit_tables.parse_hits(lines), fasta.gene_calls(records)
+    summary, _, _ = run_together(
         protein_files.spark,
-        lambda: materialize(fasta.gene_calls(records).select(*ORFS.names)),
-        lambda: materialize(hit_tables.parse_hits(lines)),
+        lambda: gather_and_find_operons(hits, orfs, metadata, output, settings),
         lambda: write_table(fasta.invalid_gene_calls(records), f"{output}/quarantine/records"),
         lambda: write_table(hit_tables.invalid_lines(lines), f"{output}/quarantine/lines"),
     )
-    return gather_and_find_operons(hits, orfs, metadata, output, settings)
+    return summary
 
 
 def find_operons_from_tsv(
     tsv_files: TextFiles, metadata: DataFrame | TextFiles, output: str, settings: OperonSettings
 ) -> DataFrame:
     """Run the analysis on the per-genome ORF and hit tables of earlier runs, without searching again."""
+    if tsv_files.listing.where(tsv.is_exchange_table()).isEmpty() and not tsv_files.listing.isEmpty():
+        raise FileNotFoundError("No file is named STEM_orf_summary.tsv or STEM_cleaned_LIBRARY.cleaned.tsv.")
     return find_operons(tsv.read_hit_tables(tsv_files), tsv.read_orf_tables(tsv_files), metadata, output, settings)
 
 
+def find_operons_from_merged(
+    hits: DataFrame | str, orfs: DataFrame | str, metadata: DataFrame | TextFiles, output: str, settings: OperonSettings
+) -> DataFrame:
+    """Run the analysis on a merged hit table and ORF table, each given as a table or as the path of a TSV table.
+
+    A hit that names no genome gets the one genome whose ORFs have its protein. If there are several or none, the hit
+    is quarantined as ``ambiguous`` or ``missing`` and is nobody's neighbour.
+    """
+    metadata = metadata_table(metadata)
+    spark = metadata.sparkSession
+    hits = tsv.read_gathered_tsv(spark, hits, GENOME_HITS) if isinstance(hits, str) else hits
+    orfs = tsv.read_gathered_tsv(spark, orfs, ORFS) if isinstance(orfs, str) else orfs
+    hits = hits if "genome" in hits.columns else hits.withColumn("genome", F.lit(None).cast("string"))
+
+    unplaced = hits.where("genome IS NULL").drop("genome")
+    owners = resolve_genomes(unplaced, orfs).selectExpr("protein AS target_name", "status", "genome")
+    labelled = unplaced.join(materialize(owners), "target_name", "left").fillna({"status": "missing"})
+    placed = project_hits(hits).union(project_hits(labelled)).where("genome IS NOT NULL")
+    summary, _ = run_together(
+        spark,
+        lambda: find_operons(placed, orfs, metadata, output, settings),
+        lambda: write_table(labelled.where("genome IS NULL"), settings.result_path(f"{output}/quarantine", "hits")),
+    )
+    return summary
+
+
 def screen_operon_sets(
     hits: DataFrame, orfs: DataFrame, metadata: DataFrame, output: str, threshold: int = DEFAULT_THRESHOLD
 ) -> DataFrame:
     """Run the analysis for all named operons in one pass over the data, and write a summary for each."""
     found = colocated_hits(annotate_by_operon(hits, orfs, metadata), threshold, ["operon_name"])
     summaries = write_table(found, f"{output}/summaries")
-    write_tsv_per_key(summaries, f"{output}/summaries.tsv", ["operon_name"], SUMMARY, summary_order())
+    named = summaries.withColumn("file_name", file_for("operon_name", "_filtered_summary.tsv"))
+    write_tsv_files(named, f"{output}/summary_tables", SUMMARY, summary_order())
     return summaries
 
 

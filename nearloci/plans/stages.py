@@ -50,7 +50,7 @@ def run_stage(
     is_first_run = store.is_empty()
     if not is_first_run:
         finished = store.entries()
-        for begun in store.abandoned_entries():
+        for begun in store.abandoned_entries(todo.schema):
             finished = finished.join(begun, list(keys), "left_anti")
         todo = todo.subtract(finished.select(*todo.columns))
     if is_first_run or not todo.isEmpty():

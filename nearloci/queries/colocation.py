@@ -33,6 +33,13 @@ def find_operons_from_tsv(spark: SparkSession, folder: str) -> DataFrame:
     return operons.find_operons_from_tsv(data.tsv_files, data.profile_metadata, data.output, SETTINGS)
 
 
+def find_operons_from_merged(spark: SparkSession, folder: str) -> DataFrame:
+    """The same analysis, taking the archive's hits for a merged table that names no genomes."""
+    data = Analysis(spark, folder)
+    hits = data.raw_hits.drop("genome")
+    return operons.find_operons_from_merged(hits, data.orfs, data.profile_metadata, data.output, SETTINGS)
+
+
 def find_operons_best_per_orf(spark: SparkSession, folder: str) -> DataFrame:
     """The same analysis with one profile per gene, so that no gene counts as its own neighbour."""
     return proximity.colocated_hits(best_hit_per_orf(spark, folder), SETTINGS.threshold)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearloci.functions import names, sequences, text
 from nearloci.plans import exports, gene_calls, hit_search, operons
-from nearloci.queries.standard import Analysis
+from nearloci.queries.standard import SETTINGS, Analysis
 from nearloci.schemas import GENOME_HITS, HIT_FIELDS, ORFS, PROTEIN
 from nearloci.sources import fasta, tsv
 from nearloci.sources.profiles import position_scores
@@ -48,7 +49,7 @@ def gather_hit_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Gather the per-genome hit TSV files into one table that remembers each hit's genome."""
     data = Analysis(spark, folder)
     hits = materialize(tsv.read_hit_tables(data.tsv_files))
-    operons.gather_hits(hits, data.output)
+    operons.gather_hits(hits, data.output, SETTINGS)
     return hits
 
 
@@ -66,8 +67,13 @@ def tsv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def tsv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read all TSV files, of either kind, by their headers; a column that a file lacks is null."""
-    schema = ORFS[1:].add(HIT_FIELDS["target_name"]).add(HIT_FIELDS["query_name"]).add(HIT_FIELDS["full_evalue"])
-    return tsv.read_tsv(Analysis(spark, folder).tsv_files, schema)
+    return tsv.read_tsv(Analysis(spark, folder).tsv_files, StructType([*ORFS, *HIT_FIELDS]))
+
+
+def export_exchange_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand over each genome's cleaned proteins, ORF table and hit tables as single files; the result is their lines."""
+    data = Analysis(spark, folder)
+    return exports.export_exchange_files(data.protein_files, data.hit_files, data.output)
 
 
 def union_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ WITH current_files AS (
     WHERE regexp_full_match(name, '(?s).*_cleaned_.*\.hmmtbl')
     QUALIFY 1 = row_number() OVER (PARTITION BY genome, library ORDER BY arrived_at DESC, file_path DESC)
 ), lines AS (
-    SELECT genome, library, generate_subscripts(parts, 1) AS line_no,
+    SELECT name, genome, library, generate_subscripts(parts, 1) AS line_no,
            regexp_replace(unnest(parts), '^[[:space:]]+|[[:space:]]+$', '', 'g') AS line
     FROM current_files
 ), split AS (

@@ -35,7 +35,7 @@ def stream_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_hits(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor a search campaign by daily hit counts per profile."""
     data = Analysis(spark, folder)
-    return hits.daily_hits(data.stream("raw_hits"), data.output).catch_up()
+    return hits.DailyHits(data.stream("raw_hits"), data.output).catch_up()
 
 
 def stream_operon_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.sequences import FASTA_LINE_WIDTH, wrap_sequence
-from nearloci.sinks.text import write_text, write_text_per_key
+from nearloci.sinks.text import write_text
 
 
 def on_one_line(text: Column | str) -> Column:
@@ -14,26 +14,13 @@ def on_one_line(text: Column | str) -> Column:
     return F.replace(F.replace(F.coalesce(text, F.lit("")), F.lit("\r")), F.lit("\n"))
 
 
-def record_lines(header: Column | str, sequence: Column | str, width: int = FASTA_LINE_WIDTH) -> Column:
-    return F.concat(F.array(F.concat(F.lit(">"), on_one_line(header))), wrap_sequence(on_one_line(sequence), width))
+def record_text(header: Column | str, sequence: Column | str, width: int = FASTA_LINE_WIDTH) -> Column:
+    """The lines of a record whose header and sequence hold no line feed."""
+    return F.concat_ws("\n", F.concat(F.lit(">"), header), wrap_sequence(sequence, width))
 
 
 def write_fasta(
     rows: DataFrame, path: str, header: str, sequence: str, order: Sequence[str] = (), width: int = FASTA_LINE_WIDTH
 ) -> None:
     """Write a record for each row, from its ``header`` and ``sequence`` columns."""
-    write_text(rows, F.array_join(record_lines(header, sequence, width), "\n"), path, order)
-
-
-def write_fasta_per_key(
-    rows: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    header: str,
-    sequence: str,
-    order: Sequence[str] = (),
-    only: DataFrame | None = None,
-    width: int = FASTA_LINE_WIDTH,
-) -> None:
-    """Write a FASTA file for each key; see :func:`~nearloci.sinks.text.write_text_per_key`."""
-    write_text_per_key(rows, F.array_join(record_lines(header, sequence, width), "\n"), path, keys, order, only=only)
+    write_text(rows, record_text(on_one_line(header), on_one_line(sequence), width), path, order)

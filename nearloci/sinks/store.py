@@ -1,11 +1,13 @@
-"""Parquet tables in which a key's rows are replaced all at once, without rewriting the other keys."""
+"""Parquet tables in which a key's rows are replaced all at once, without reading or rewriting the other keys."""
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,116 +16,175 @@ from nearloci.operators.ranking import first_per_group
 from nearloci.workspace import SharedPath
 
 _ENTRIES = "entries"
-_SNAPSHOT = "snapshot"
-_COMMITTED = re.compile(r"(?P<folder>(?P<version>\d+)-(?P<label>\w+)-[0-9a-f]+)\.committed")
+_BUCKET = "store_bucket"
 
-# Readers merge the changes since the last snapshot, so a new one is taken after this many.
-MAX_CHANGES = 16
+# Readers merge the layers of a bucket, so more than this many of one tier become one layer of the next.
+MAX_CHANGES = 8
+
+# For each bucket, oldest first: the folder of each layer, and how often its rows have been merged.
+Layers = Mapping[int, Sequence[tuple[str, int]]]
+
+
+def in_buckets(stored: DataFrame, buckets: Sequence[int]) -> DataFrame:
+    """The rows in these buckets; the files of the others are never opened."""
+    return stored.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET) if _BUCKET in stored.columns else stored
 
 
 class Change:
     """One update of a :class:`KeyedStore`. Nothing of it is visible before :meth:`commit`."""
 
-    def __init__(self, store: "KeyedStore", folder: str):
+    def __init__(self, store: "KeyedStore", folder: str, label: str | None):
         self._store = store
-        self._folder = folder
+        self.folder, self.label = folder, label
+        self.schemas: dict[str, dict] = {}
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Store the changed keys' new rows of ``table`` and return them as stored."""
-        rows.write.parquet(f"{self._store.path}/{self._folder}/{table}")
-        return self._store.read_part(self._folder, table, rows.schema)
+        self.schemas[table] = rows.schema.jsonValue()
+        return self._store.write_in_buckets(rows, f"{self._store.path}/{self.folder}/{table}").drop(_BUCKET)
 
     def write_entries(self, entries: DataFrame) -> DataFrame:
         """Store which keys change: one row each, with whatever should be remembered about the key."""
         return self.write(_ENTRIES, entries)
 
     def commit(self) -> None:
-        SharedPath(self._store.spark, f"{self._store.path}/{self._folder}.committed").touch()
-        if len(self._store.live_folders()) > MAX_CHANGES:
-            self._store.compact()
+        self._store.publish(self)
+        self._store.compact()
 
 
 class KeyedStore:
     """A group of tables that share key columns, for one writer at a time.
 
-    Each change goes to a folder of its own, and an empty marker file written last makes it count. A stop
-    at any moment therefore leaves the previous state readable, and a retry never doubles rows. A key's
-    rows are those of the last change that lists it among its entries, which may be none.
+    Each change goes to a folder of its own, and a numbered log entry written last makes it count. A stop at any
+    moment therefore leaves the previous state readable, and a retry never doubles rows. A key's rows are those of
+    the last change that lists it among its entries, which may be none.
+
+    The keys are spread over ``n_buckets`` by a hash of their first column; the number is fixed by the first commit.
+    A lookup reads only its keys' buckets, and only the buckets that keep changing are compacted, in tiers, so that
+    a row is rewritten a logarithmic number of times. With one bucket, writing needs no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = 1):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._schemas: dict[str, StructType] = {}
-
-    def _committed(self) -> list[re.Match]:
-        found = (_COMMITTED.fullmatch(name) for name in SharedPath(self.spark, self.path).children())
-        return sorted(filter(None, found), key=lambda change: int(change["version"]))
+        self._known = {"version": 0, "schemas": {}, "layers": [[] for _ in range(n_buckets)]}
+
+    def _log_entry(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/log/{version:08d}.json")
+
+    def _state(self) -> dict:
+        """The last log entry, found in doubling and halving steps instead of by listing the history."""
+        version, step = self._known["version"], 1
+        while step:
+            is_logged = self._log_entry(version + step).exists()
+            version, step = (version + step, step * 2) if is_logged else (version, step // 2)
+        if version > self._known["version"]:
+            self._known = json.loads(self._log_entry(version).read_text())
+        return self._known
+
+    @property
+    def n_buckets(self) -> int:
+        return len(self._state()["layers"])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.n_buckets)).cast("int")
+
+    def buckets_of(self, keys: DataFrame | None) -> list[int]:
+        """The buckets in which such keys can lie."""
+        if self.n_buckets == 1 or keys is None or self.keys[0] not in keys.columns:
+            return list(range(self.n_buckets))
+        return [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+
+    def write_in_buckets(self, rows: DataFrame, path: str) -> DataFrame:
+        """Write a table with a folder for each of this store's buckets, and return it for :func:`in_buckets`."""
+        if self.n_buckets == 1:
+            rows.write.parquet(path)
+        else:
+            rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def live_folders(self) -> list[str]:
-        """The folders that readers need. Any other may be dropped once no job is running on the store."""
-        changes = self._committed()
-        start = max((place for place, change in enumerate(changes) if change["label"] == _SNAPSHOT), default=0)
-        return [change["folder"] for change in changes[start:]]
+        """The folders that readers need. Any other change may be dropped once no job is running on the store."""
+        return sorted({folder for layers in self._state()["layers"] for folder, _ in layers})
 
     def is_empty(self) -> bool:
-        return not self._committed()
+        return not self._state()["version"]
 
     def has(self, label: str) -> bool:
         """Whether a change with this label was committed, so that a replay can be skipped."""
-        return any(change["label"] == label for change in self._committed())
+        versions = SharedPath(self.spark, f"{self.path}/labels/{label}").children()
+        tried = (self._log_entry(int(version)) for version in versions if version.isdigit())
+        return any(entry.exists() and json.loads(entry.read_text())["label"] == label for entry in tried)
 
-    def begin(self, label: str = "change") -> Change:
-        if not re.fullmatch(r"\w+", label):
+    def begin(self, label: str | None = None) -> Change:
+        if label is not None and not re.fullmatch(r"\w+", label):
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        return Change(self, f"{self._next_version()}-{label}-{uuid.uuid4().hex}")
+        return Change(self, f"{self._attempts_folder()}/{uuid.uuid4().hex}", label)
 
-    def _next_version(self) -> str:
-        return f"{max((int(change['version']) for change in self._committed()), default=0) + 1:08d}"
+    def _attempts_folder(self) -> str:
+        return f"changes/{self._state()['version'] + 1:08d}"
 
-    def abandoned_entries(self) -> list[DataFrame]:
+    def abandoned_entries(self, schema: StructType) -> list[DataFrame]:
         """The entries of each change that was begun since the last commit."""
-        version = self._next_version()
-        begun = (name for name in SharedPath(self.spark, self.path).children() if name.startswith(f"{version}-"))
-        listed = (name for name in begun if SharedPath(self.spark, f"{self.path}/{name}/{_ENTRIES}/_SUCCESS").exists())
-        return [self.read_part(name, _ENTRIES) for name in listed]
-
-    def read_part(self, folder: str, table: str, schema: StructType | None = None) -> DataFrame:
-        path = f"{self.path}/{folder}/{table}"
-        self._schemas[table] = schema or self._schemas.get(table) or self.spark.read.parquet(path).schema
-        return self.spark.read.schema(self._schemas[table]).parquet(path)
-
-    def _versions(self, table: str, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
-        parts = (self.read_part(name, table).withColumn("_version", F.lit(age)) for age, name in enumerate(folders))
-        return reduce(DataFrame.unionByName, parts)
-
-    def _restrict(self, rows: DataFrame, among: DataFrame | None) -> DataFrame:
-        if among is None:
-            return rows
-        return rows.join(among, [key for key in self.keys if key in among.columns], "left_semi").select(*rows.columns)
+        attempts = f"{self.path}/{self._attempts_folder()}"
+        begun = (f"{attempts}/{name}/{_ENTRIES}" for name in SharedPath(self.spark, attempts).children())
+        listed = (path for path in begun if SharedPath(self.spark, f"{path}/_SUCCESS").exists())
+        return [self.spark.read.schema(schema).parquet(path).drop(_BUCKET) for path in listed]
+
+    def publish(self, change: Change, merged: Layers | None = None) -> None:
+        """Log a change as the newest layer of the buckets that it has entries in, in place of those ``merged``."""
+        state = self._state()
+        version, layers = state["version"] + 1, list(state["layers"])
+        names = SharedPath(self.spark, f"{self.path}/{change.folder}/{_ENTRIES}").children()
+        touched = [int(name.partition("=")[2]) for name in names if "=" in name] if len(layers) > 1 else [0]
+        for bucket in touched:
+            gone = merged[bucket] if merged else []
+            kept = [layer for layer in layers[bucket] if layer not in gone]
+            layers[bucket] = [*kept, (change.folder, gone[0][1] + 1 if gone else 0)]
+        if change.label:
+            SharedPath(self.spark, f"{self.path}/labels/{change.label}/{version}").touch()
+        schemas = state["schemas"] | change.schemas
+        entry = {"version": version, "label": change.label, "schemas": schemas, "layers": layers}
+        self._log_entry(version).publish(json.dumps(entry))
 
     def entries(self, among: DataFrame | None = None) -> DataFrame:
         """Each key's latest entry. ``among`` limits the keys, by those key columns that it has."""
-        folders = self.live_folders()
-        versions = self._restrict(self._versions(_ENTRIES, folders), among)
-        if len(folders) > 1:
-            versions = first_per_group(versions, self.keys, [F.desc("_version")])
-        return versions.drop("_version")
+        return self.read(_ENTRIES, among)
 
     def read(self, table: str, among: DataFrame | None = None) -> DataFrame:
         """The current rows of ``table``, for all keys or those ``among`` the given ones."""
-        folders = self.live_folders()
-        versions = self._restrict(self._versions(table, folders), among)
-        if len(folders) > 1:
-            listed = self._restrict(self._versions(_ENTRIES, folders), among)
-            latest = listed.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            versions = join_aggregate(versions, latest, [*self.keys, "_version"], "left_semi").select(*versions.columns)
-        return versions.drop("_version")
-
-    def replace(self, entries: DataFrame, label: str = "change", **tables: DataFrame) -> None:
+        if self.is_empty():
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
+        layers = self._state()["layers"]
+        return self._latest(table, {bucket: layers[bucket] for bucket in self.buckets_of(among)}, among)
+
+    def _latest(self, table: str, layers: Layers, among: DataFrame | None = None) -> DataFrame:
+        versions = self._versions(table, layers, among)
+        if all(len(stack) < 2 for stack in layers.values()):
+            return versions.drop("_version")
+        if table == _ENTRIES:
+            return first_per_group(versions, self.keys, [F.desc("_version")]).drop("_version")
+        latest = self._versions(_ENTRIES, layers, among).groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        return join_aggregate(versions, latest, [*self.keys, "_version"], "left_semi").select(*versions.columns[:-1])
+
+    def _versions(self, table: str, layers: Layers, among: DataFrame | None) -> DataFrame:
+        schema, buckets_in = StructType.fromJson(self._state()["schemas"][table]), defaultdict(list)
+        for bucket, stack in layers.items():
+            for folder, _ in stack:
+                buckets_in[folder].append(bucket)
+
+        def part(folder: str) -> DataFrame:
+            stored = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}/{table}")
+            return in_buckets(stored, buckets_in[folder])
+
+        parts = [part(folder) for folder in sorted(buckets_in)] or [self.spark.createDataFrame([], schema)]
+        rows = reduce(DataFrame.union, (rows.withColumn("_version", F.lit(age)) for age, rows in enumerate(parts)))
+        if among is None:
+            return rows
+        return rows.join(among, [key for key in self.keys if key in among.columns], "left_semi").select(*rows.columns)
+
+    def replace(self, entries: DataFrame, label: str | None = None, **tables: DataFrame) -> None:
         """Give the keys of ``entries`` the rows in ``tables``, in one change."""
         change = self.begin(label)
         for table, rows in {_ENTRIES: entries, **tables}.items():
@@ -131,6 +192,16 @@ class KeyedStore:
         change.commit()
 
     def compact(self) -> None:
-        """Write the current state as a snapshot, after which readers ignore all earlier changes."""
-        tables = set(SharedPath(self.spark, f"{self.path}/{self.live_folders()[-1]}").children()) - {_ENTRIES}
-        self.replace(self.entries(), _SNAPSHOT, **{table: self.read(table) for table in tables})
+        """In each bucket whose newest tier has too many layers, merge those."""
+        while due := self._overfull():
+            change = self.begin()
+            for table in self._state()["schemas"]:
+                change.write(table, self._latest(table, due))
+            self.publish(change, due)
+
+    def _overfull(self) -> Layers:
+        newest_tiers = {
+            bucket: [layer for layer in stack if layer[1] == stack[-1][1]]
+            for bucket, stack in enumerate(self._state()["layers"])
+        }
+        return {bucket: tier for bucket, tier in newest_tiers.items() if len(tier) > MAX_CHANGES}

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.sinks.text import write_text, write_text_per_key
+from nearloci.sinks.named_files import write_files
+from nearloci.sinks.text import write_text
 from nearloci.sources.tsv import header_line
 
 
@@ -18,18 +19,17 @@ def _tsv_line(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(rf"array_join(array({', '.join(fields)}), '\t', '')")
 
 
-def write_tsv(rows: DataFrame, path: str, order: Sequence[Column | str] = (), single_part: bool = False) -> None:
-    """Write all columns as one table with a single header."""
-    write_text(rows, _tsv_line(rows, rows.columns), path, order, header_line(rows.columns), single_part)
+def write_tsv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
+    """Write all columns as one table with a single header; see :mod:`nearloci.sinks.text`."""
+    write_text(rows, _tsv_line(rows, rows.columns), path, order, header_line(rows.columns))
 
 
-def write_tsv_per_key(
+def write_tsv_files(
     rows: DataFrame,
-    path: str,
-    keys: Sequence[str],
+    folder: str,
     columns: Sequence[str],
     order: Sequence[Column | str] = (),
-    only: DataFrame | None = None,
-) -> None:
-    """Write a table of ``columns`` for each key; see :func:`~nearloci.sinks.text.write_text_per_key`."""
-    write_text_per_key(rows, _tsv_line(rows, columns), path, keys, order, header_line(columns), only)
+    also: DataFrame | None = None,
+) -> DataFrame:
+    """Write a table of ``columns`` for each ``file_name``; see :func:`~nearloci.sinks.named_files.write_files`."""
+    return write_files(rows, _tsv_line(rows, columns), folder, order, header_line(columns), also)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.functions.names import genome_from_path, split_orf_header
+from nearloci.functions.names import HEADER_SEPARATOR, genome_from_path, split_orf_header
 from nearloci.functions.text import computed_once, first_word, rtrim_space
-from nearloci.operators.ranking import first_per_group
-from nearloci.schemas import SCAFFOLD
+from nearloci.operators.joins import broadcast_if_small, join_aggregate
+from nearloci.schemas import COORDINATES, SCAFFOLD
 from nearloci.sources.files import TextFiles
 from nearloci.workspace import materialize
 
@@ -46,21 +46,30 @@ def fasta_records(files: TextFiles) -> DataFrame:
     return fasta_sections(files).where("record_no > 0")
 
 
-def _first_of_each_name(records: DataFrame) -> DataFrame:
-    named = records.withColumn("scaffold", first_word("header")).where("scaffold != ''")
-    return first_per_group(named, SCAFFOLD, ["record_no"])
-
+def rejected_scaffolds(records: DataFrame) -> DataFrame:
+    """The DNA records that can't be used, with the ``reason`` ``unnamed`` or ``repeated``."""
+    headers = materialize(records.drop("sequence").withColumn("scaffold", first_word("header")))
+    names = headers.groupBy(*SCAFFOLD).agg(F.min("record_no").alias("first_no"), F.count("*").alias("n"))
+    faulty = join_aggregate(headers, names.where("n > 1 OR scaffold = ''"), SCAFFOLD)
+    reason = "CASE WHEN scaffold = '' THEN 'unnamed' WHEN record_no > first_no THEN 'repeated' END AS reason"
+    return faulty.selectExpr("genome", "record_no", "file_path", "header", reason).where("reason IS NOT NULL")
 
-def scaffolds(records: DataFrame) -> DataFrame:
-    """The usable DNA records: named by their header's first word, and the genome's first of that name."""
-    return _first_of_each_name(records).selectExpr(*SCAFFOLD, "record_no", "sequence AS bases")
 
+def scaffolds(records: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """The usable DNA records: named by their header's first word, and the genome's first of that name.
 
-def rejected_scaffolds(records: DataFrame) -> DataFrame:
-    """The other DNA records, with the ``reason`` ``unnamed`` or ``repeated``."""
-    headers = materialize(records.drop("sequence"))
-    reason = F.when(first_word("header") == "", "unnamed").otherwise("repeated")
-    return headers.join(_first_of_each_name(headers), ["genome", "record_no"], "left_anti").withColumn("reason", reason)
+    The others are found from the headers alone; pass them as ``rejected`` if they are known. The bases then move
+    only if there are too many of those to broadcast, and only for the genomes that have any.
+    """
+    rejected = (rejected_scaffolds(records) if rejected is None else rejected).select("genome", "record_no")
+    if (few := broadcast_if_small(rejected)) is not None:
+        usable = records.join(few, rejected.columns, "left_anti")
+    elif (affected := broadcast_if_small(rejected.select("genome").distinct())) is not None:
+        sifted = records.join(affected, "genome", "left_semi").join(rejected, rejected.columns, "left_anti")
+        usable = records.join(affected, "genome", "left_anti").unionByName(sifted)
+    else:
+        usable = records.join(rejected, rejected.columns, "left_anti")
+    return usable.withColumn("scaffold", first_word("header")).selectExpr(*SCAFFOLD, "record_no", "sequence AS bases")
 
 
 def gene_calls(records: DataFrame) -> DataFrame:
@@ -69,6 +78,13 @@ def gene_calls(records: DataFrame) -> DataFrame:
     return calls.selectExpr("genome", "record_no", "call.*", "sequence AS residues")
 
 
+def spelt_gene_calls(records: DataFrame) -> DataFrame:
+    """``genome``, ``record_no``, and the name and coordinates of :func:`gene_calls` as the header spells them."""
+    fields = F.split("header", HEADER_SEPARATOR)
+    spelt = (fields[place].alias(name) for place, name in enumerate(["protein", *COORDINATES]))
+    return records.where(split_orf_header("header").isNotNull()).select("genome", "record_no", *spelt)
+
+
 def invalid_gene_calls(records: DataFrame) -> DataFrame:
     """The protein records whose header has no readable name, coordinates and strand."""
     return records.where(split_orf_header("header").isNull()).select("file_path", "genome", "record_no", "header")

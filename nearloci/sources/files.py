@@ -2,21 +2,24 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
-from urllib.parse import unquote
 
-import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nearloci.functions.names import percent_decoded
 from nearloci.functions.text import trim_space
 from nearloci.operators.joins import broadcast_if_small
 from nearloci.operators.ordered import chains, concatenated
 from nearloci.schemas import DELIVERED_FILES
-from nearloci.session import coarse_listing
+from nearloci.session import coarse_listing, split_bytes
+from nearloci.storage import modified_millis
 from nearloci.workspace import SharedPath, materialize
 
+MAX_WHOLE_FILE_BYTES = 8 << 20
+
 
 class TextFiles(ABC):
     """Text files that the format readers parse, wherever they are kept."""
@@ -103,7 +106,13 @@ class DeliveredFiles(TextFiles):
         )
 
     def only(self, wanted: DataFrame) -> "DeliveredFiles":
-        return DeliveredFiles(_path_filter(self.listing, wanted)(self._table))
+        """The wanted or the unwanted paths are broadcast, whichever are few; the text is shuffled if both are many."""
+        wanted = wanted.select("file_path")
+        for paths, how in ((wanted, "left_semi"), (self.listing.select("file_path").subtract(wanted), "left_anti")):
+            few = broadcast_if_small(paths)
+            if few is not None:
+                return DeliveredFiles(self._table.join(few, "file_path", how))
+        return DeliveredFiles(self._table.join(wanted, "file_path", "left_semi"))
 
     def where(self, condition: Column) -> "DeliveredFiles":
         return DeliveredFiles(self._table.where(condition))
@@ -112,46 +121,57 @@ class DeliveredFiles(TextFiles):
 class FolderFiles(TextFiles):
     """Plain or gzipped files under the given paths or globs; a file arrives when it was last modified.
 
-    Large plain files are read in parallel splits. Spark skips names that begin with ``_`` or ``.``, and
-    Hadoop file systems refuse names with a colon.
+    Small files are read whole, like delivered ones. Only large files are read in parallel splits, whose pieces are
+    stored once to be numbered. The list of files stays in Spark's file index. Spark skips names that begin with ``_``
+    or ``.``, and Hadoop file systems refuse names with a colon.
     """
 
-    def __init__(
-        self, spark: SparkSession, paths: str | Sequence[str], keep: Callable[[DataFrame], DataFrame] | None = None
-    ):
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self.spark = spark
-        self._paths = [paths] if isinstance(paths, str) else list(paths)
-        self._keep = keep or (lambda rows: rows)
+        self._paths = [paths] if isinstance(paths, str) else paths
         if not SharedPath(spark, self._paths[0]).takes_any_name():
             raise RuntimeError("Start Spark with LC_ALL=C.UTF-8, or it silently skips files with non-ASCII names.")
 
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
+    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
+        reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
         with coarse_listing(self.spark):
-            scan = self.spark.read.load(self._paths, file_format, recursiveFileLookup=True, **options)
-        decoded = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        return scan.select("*", "_metadata", F.regexp_replace(decoded, "^file:/+", "file:/").alias("file_path"))
+            scan = DataFrame(reader._jreader.load(self.spark._jvm.PythonUtils.toSeq(self._paths)), self.spark)
+        return scan.select("*", "_metadata", _path_of("_metadata.file_path"))
 
     @cached_property
-    def listing(self) -> DataFrame:
+    def _sized_listing(self) -> DataFrame:
         scan = self._scan("binaryFile")
-        listed = materialize(scan.selectExpr("file_path", "modificationTime AS arrived_at"))
-        return self._keep(listed.union(self._empty_files(scan, listed)))
-
-    def _empty_files(self, scan: DataFrame, listed: DataFrame) -> DataFrame:
-        """Listing rows for the files of no bytes, which Spark finds but never opens."""
-        found = [re.sub("^file:/+", "file:/", unquote(uri)) for uri in scan.inputFiles()]
-        names = self.spark.createDataFrame(pa.table({"file_path": pa.array(found, pa.string())}))
-        empty = names.join(listed, "file_path", "left_anti").toArrow()
-        times = [SharedPath(self.spark, path).modified_millis() for path in empty["file_path"].to_pylist()]
-        return self.spark.createDataFrame(empty.append_column("millis", pa.array(times, pa.int64()))).selectExpr(
-            "file_path", "timestamp_millis(millis) AS arrived_at"
-        )
+        listed = materialize(scan.selectExpr("file_path", "modificationTime AS arrived_at", "length"))
+
+        # Spark finds the files of no bytes but never opens them, so the executors ask for their times.
+        indexed = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+        uris = self.spark._jsparkSession.createDataset(indexed, self._strings)
+        found = DataFrame(uris.toDF(), self.spark).select(_path_of("value"), "value")
+        millis = F.udf(modified_millis, "long", useArrow=True)("value")
+        empty = found.join(listed, "file_path", "left_anti").select("file_path", F.timestamp_millis(millis), F.lit(0))
+        return listed if found.count() == listed.count() else materialize(listed.union(empty))
+
+    @property
+    def _strings(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.Encoders.STRING()
+
+    @property
+    def listing(self) -> DataFrame:
+        return self._sized_listing.drop("length")
 
     def sections(self, marker: str, *labels: Column) -> DataFrame:
-        scan = self._scan("text", lineSep="\n" + marker).selectExpr(
-            "file_path", "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _at", "value"
-        )
-        pieces = materialize(self._keep(scan))
+        limit = min(MAX_WHOLE_FILE_BYTES, split_bytes(self.spark))
+        small = self._scan("text", wholetext=True).where(F.col("_metadata.file_size") <= limit)
+        text = F.expr(r"IF(startswith(value, '\uFEFF'), substr(value, 2), value) AS file_text")
+        sections = DeliveredFiles(small.select("file_path", text)).sections(marker, *labels)
+        if self._sized_listing.where(F.col("length") > limit).isEmpty():
+            return sections
+        return sections.union(self._sections_in_splits(limit, marker, *labels))
+
+    def _sections_in_splits(self, limit: int, marker: str, *labels: Column) -> DataFrame:
+        large = self._scan("text", lineSep="\n" + marker).where(F.col("_metadata.file_size") > limit)
+        places = "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _at"
+        pieces = materialize(large.selectExpr("file_path", *places, "value"))
 
         # A split numbers its own pieces; the sizes of the file's earlier splits turn that into a place.
         in_file = Window.partitionBy("file_path").orderBy("_split")
@@ -178,26 +198,14 @@ class FolderFiles(TextFiles):
         )
 
     def only(self, wanted: DataFrame) -> TextFiles:
-        wanted = self.listing.join(wanted, "file_path", "left_semi").select("file_path")
-        few = broadcast_if_small(wanted)
-        if few is None:
-            also = _path_filter(self.listing, wanted)
-            return FolderFiles(self.spark, self._paths, lambda rows: also(self._keep(rows)))
-        literal_paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", row.file_path) for row in few.collect()]
-        if not literal_paths:
+        """The other files are never opened: the wanted paths go straight into a new file index."""
+        literal = F.regexp_replace("file_path", r"[\\*?\[\]{}]", r"\\$0")
+        chosen = self.listing.join(wanted, "file_path", "left_semi").select(literal)
+        paths = getattr(chosen._jdf, "as")(self._strings).collectAsList()
+        if not paths:
             return DeliveredFiles(self.spark.createDataFrame([], DELIVERED_FILES))
-        return FolderFiles(self.spark, literal_paths)
-
+        return self if len(paths) == self.listing.count() else FolderFiles(self.spark, paths)
 
-def _path_filter(listing: DataFrame, wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A step that keeps the rows of the wanted files.
 
-    It broadcasts the wanted or the unwanted paths, whichever are few, and shuffles the files' text only
-    if both are many.
-    """
-    wanted = wanted.select("file_path")
-    for paths, how in ((wanted, "left_semi"), (listing.select("file_path").subtract(wanted), "left_anti")):
-        few = broadcast_if_small(paths)
-        if few is not None:
-            return lambda rows: rows.join(few, "file_path", how)
-    return lambda rows: rows.join(wanted, "file_path", "left_semi")
+def _path_of(uri: str) -> Column:
+    return F.regexp_replace(percent_decoded(uri), "^file:/+", "file:/").alias("file_path")

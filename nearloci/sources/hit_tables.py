@@ -39,14 +39,17 @@ def result_lines(files: TextFiles) -> DataFrame:
     return lines.withColumn("kind", kind.otherwise("invalid"))
 
 
+def hit_fields(lines: DataFrame) -> DataFrame:
+    """``file_path``, ``genome``, ``library``, ``line_no`` and the 19 fields of every hit line, as they are spelt."""
+    split = lines.where("kind = 'hit'").withColumn("fields", split_aligned_fields("line", len(HIT_FIELDS)))
+    fields = (f"fields[{place}] AS {name}" for place, name in enumerate(HIT_FIELDS.names))
+    return split.selectExpr("file_path", "genome", "library", "line_no", *fields)
+
+
 def parse_hits(lines: DataFrame) -> DataFrame:
     """``genome``, ``library``, ``line_no`` and the 19 typed fields of every hit line."""
-    split = lines.where("kind = 'hit'").withColumn("fields", split_aligned_fields("line", len(HIT_FIELDS)))
-    typed = (
-        f"CAST(fields[{place}] AS {field.dataType.simpleString()}) AS {field.name}"
-        for place, field in enumerate(HIT_FIELDS)
-    )
-    return split.selectExpr("genome", "library", "line_no", *typed)
+    typed = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in HIT_FIELDS)
+    return hit_fields(lines).selectExpr("genome", "library", "line_no", *typed)
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:

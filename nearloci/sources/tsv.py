@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from nearloci.functions.names import genome_from_result_path, is_result_file
 from nearloci.functions.text import computed_once, parse_field, without_suffix
 from nearloci.schemas import HIT_FIELDS, ORFS, PROFILE_METADATA, TSV_SPELLING
-from nearloci.session import coarse_listing
 from nearloci.sources.files import TextFiles
+from nearloci.sources.named_files import read_lines
 from nearloci.workspace import SharedPath, materialize
 
 ORF_TABLE_SUFFIX = "_orf_summary.tsv"
@@ -30,19 +30,42 @@ def read_tsv(files: TextFiles, schema: StructType, *labels: Column) -> DataFrame
 
     A missing column, an empty field and an unreadable number all give null. Other columns are ignored.
     """
-    header = F.split(without_suffix("first_line", "\r"), "\t")
-    wanted = F.split(F.lit(header_line(schema.names)), "\t")
-    places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1).alias("_places")
-    rows = (
-        files.lines(*labels, places)
-        .where(r"line_no > 1 AND line NOT IN ('', '\r')")
-        .withColumn("_fields", computed_once(F.split(without_suffix("line", "\r"), "\t")))
-    )
+    lines = files.lines(*labels, _places(F.col("first_line"), schema))
+    return _parse_lines(lines.where("line_no > 1").drop("line_no"), schema)
+
+
+def read_gathered_tsv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like :func:`read_tsv`, for one table in a file or in a folder of parts that have a single header between them.
+
+    The lines need no numbers, so the table is read in place whatever its size. Repeats of the header are skipped.
+    """
+    parts = (name for name in SharedPath(spark, path).children() if name.startswith("part-"))
+    first_part = min((f"{path}/{name}" for name in parts), default=path)
+    opening = spark.read.text(first_part, lineSep="\n").where("_metadata.file_block_start = 0").first()
+    header = F.lit(opening["value"] if opening else "")
+    lines = spark.read.text(path, lineSep="\n").where(F.col("value") != header)
+    return _parse_lines(lines.select(F.col("value").alias("line"), _places(header, schema)), schema)
+
+
+def _places(header: Column, schema: StructType) -> Column:
+    names = F.split(without_suffix(header, "\r"), "\t")
+    wanted = header_line(schema.names).split("\t")
+    return F.array(*(F.array_position(names, name) for name in wanted)).cast("array<int>").alias("_places")
+
+
+def _parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    fields = computed_once(F.split(without_suffix("line", "\r"), "\t"))
+    rows = lines.where(r"line NOT IN ('', '\r')").withColumn("_fields", fields)
     typed = {
-        field.name: parse_field(F.expr(f"get(_fields, _places[{place}])"), field.dataType)
+        field.name: parse_field(F.expr(f"get(_fields, _places[{place}] - 1)"), field.dataType)
         for place, field in enumerate(schema)
     }
-    return rows.withColumns(typed).drop("_places", "_fields", "line_no", "line")
+    return rows.withColumns(typed).drop("_places", "_fields", "line")
+
+
+def is_exchange_table() -> Column:
+    """Whether a ``file_path`` is named like a genome's ORF table or hit table."""
+    return F.endswith("file_path", F.lit(ORF_TABLE_SUFFIX)) | is_result_file("file_path", HIT_TABLE_EXTENSION)
 
 
 def read_orf_tables(files: TextFiles) -> DataFrame:
@@ -64,22 +87,11 @@ def read_metadata(files: TextFiles) -> DataFrame:
     return materialize(read_tsv(files, PROFILE_METADATA).drop("file_path"))
 
 
-def read_exported_tsv(
-    spark: SparkSession, path: str, schema: StructType, keys: Sequence[str] = ("genome",)
-) -> DataFrame:
-    """Read back what the TSV sinks wrote. The ``keys`` come from the folders that the files are in."""
-    layout = ", ".join(f"{name} string" for name in ("value", *keys))
-    if keys and not any("=" in name for name in SharedPath(spark, path).children()):
-        lines = spark.createDataFrame([], layout)
-    else:
-        with coarse_listing(spark):
-            lines = spark.read.schema(layout).text(path)
-    if not SharedPath(spark, path).takes_any_name():
-        lines = lines.withColumns({key: F.url_decode(key) for key in keys})
-    rows = lines.where(F.col("value") != header_line(schema.names)).withColumn("fields", F.split("value", "\t"))
+def read_exported_tsv(names: DataFrame, folder: str, schema: StructType) -> DataFrame:
+    """``file_name`` and the rows of files that the TSV sink wrote with the columns of ``schema``."""
+    rows = read_lines(names, folder).where("line_no > 1").withColumn("fields", F.split("line_text", "\t"))
     typed = (
         f"CAST(nullif(fields[{place}], '') AS {field.dataType.simpleString()}) AS {field.name}"
         for place, field in enumerate(schema)
     )
-    # Spark reads the folder of an empty key as null.
-    return rows.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in keys), *typed)
+    return rows.selectExpr("file_name", *typed)

@@ -38,7 +38,8 @@ class GenomeSearch(StreamJob):
         folder: str,
         threshold: int = DEFAULT_THRESHOLD,
     ):
-        super().__init__(genome_files, folder, ["genome"])
+        # Only the small table of entries is ever looked up, so the genes aren't shuffled into buckets.
+        super().__init__(genome_files, folder, ["genome"], n_buckets=1)
         self._searcher, self._metadata, self._threshold = searcher, metadata, threshold
 
     def apply(self, batch: DataFrame, change: Change) -> None:

@@ -11,9 +11,11 @@ from nearloci.operators.proximity import DEFAULT_THRESHOLD
 from nearloci.operators.ranking import usable_score
 from nearloci.operators.sites import matched_sites, site_totals
 from nearloci.schemas import SCAFFOLD, SITE
-from nearloci.sinks.store import Change
+from nearloci.sinks.store import Change, in_buckets
 from nearloci.streaming.job import AggregateJob, StreamJob
-from nearloci.workspace import materialize
+from nearloci.workspace import materialize, scratch_path
+
+_PROFILE_DAY = ["search_day", "query_name"]
 
 
 def best_hits(hits: DataFrame, folder: str) -> StreamJob:
@@ -28,25 +30,36 @@ def best_hits(hits: DataFrame, folder: str) -> StreamJob:
     return AggregateJob(best, folder, keys)
 
 
-def daily_hits(hits: DataFrame, folder: str) -> StreamJob:
-    """Hit counts per UTC day of the search and profile, with repeats and loads over a day late shown."""
-    keys = ["search_day", "query_name"]
-    dated = hits.withColumn("search_day", utc_day("searched_at"))
-    is_late = F.unix_micros("loaded_at") - F.unix_micros("searched_at") > DAY_MICROS
-    rows = dated.select(*keys, is_late.alias("is_late"), usable_score().alias("score"))
-    # A stream has no distinct count, so each protein's first row of the day is fed in once more, marked.
-    firsts = dated.select(*keys, "genome", "target_name").dropDuplicates().selectExpr(*keys, "true AS is_first")
-    counts = (
-        rows.unionByName(firsts, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.expr("count_if(is_first IS NULL) AS n_rows"),
-            F.expr("count_if(is_first) AS n_proteins"),
-            F.expr("count_if(is_late) AS n_late"),
-            F.expr("max(score) AS max_score"),
+class DailyHits(StreamJob):
+    """Hit counts per UTC day of the search and profile, with repeats and loads over a day late shown.
+
+    Nothing is kept in memory between batches. The store's entries are the proteins seen so far, in buckets by day,
+    and a day's counts are filed under the empty protein. A batch is first added up, then meets only its own days.
+    """
+
+    rereads_batch = False
+
+    def __init__(self, hits: DataFrame, folder: str):
+        super().__init__(hits, folder, [*_PROFILE_DAY, "protein"])
+
+    def apply(self, batch: DataFrame, change: Change) -> None:
+        is_late = F.unix_micros("loaded_at") - F.unix_micros("searched_at") > DAY_MICROS
+        parts = materialize(
+            batch.groupBy(utc_day("searched_at"), "query_name", F.to_json(F.array("genome", "target_name")))
+            .agg(F.count("*"), F.count_if(is_late), F.max(usable_score()))
+            .toDF(*self.store.keys, "n_rows", "n_late", "max_score")
         )
-    )
-    return AggregateJob(counts, folder, keys)
+        unseen, totals = parts.select(*self.store.keys), parts.selectExpr(*_PROFILE_DAY, "'' AS protein").distinct()
+        if not self.store.is_empty():
+            unseen = unseen.join(self.store.entries(among=unseen), self.store.keys, "left_anti")
+            parts = parts.unionByName(self.store.read("counts", totals), allowMissingColumns=True)
+        firsts = change.write_entries(unseen.union(totals)).where("protein != ''").withColumn("n_proteins", F.lit(1))
+        sums = (F.sum(name).alias(name) for name in ("n_rows", "n_proteins", "n_late"))
+        counts = parts.unionByName(firsts, allowMissingColumns=True).groupBy(*_PROFILE_DAY)
+        change.write("counts", counts.agg(*sums, F.max("max_score").alias("max_score"), F.lit("").alias("protein")))
+
+    def table(self) -> DataFrame:
+        return self.store.read("counts").where("protein = ''").drop("protein")
 
 
 def operon_alerts(hits: DataFrame, metadata: DataFrame, folder: str) -> StreamJob:
@@ -80,18 +93,20 @@ class GrowingClusters(StreamJob):
     """Clusters that grow and merge as hits come in.
 
     The store keeps each scaffold's matched positions. A batch adds to them and chains only the scaffolds
-    it touches again, whose new clusters replace all their old ones.
+    it touches again, whose new clusters replace all their old ones. The ORFs are put into buckets by genome when
+    the job is set up, so that a batch reads only those of its own genomes.
     """
 
     def __init__(
         self, hits: DataFrame, orfs: DataFrame, metadata: DataFrame, folder: str, threshold: int = DEFAULT_THRESHOLD
     ):
         super().__init__(hits, folder, SCAFFOLD)
-        self._orfs, self._metadata, self._threshold = orfs, metadata, threshold
+        self._metadata, self._threshold = metadata, threshold
+        self._orfs = self.store.write_in_buckets(orfs, scratch_path(orfs.sparkSession, "orfs"))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         touched = change.write_entries(scaffolds_with_hits(batch))
-        sites = matched_sites(batch, self._orfs, self._metadata)
+        sites = matched_sites(batch, in_buckets(self._orfs, self.store.buckets_of(touched)), self._metadata)
         if not self.store.is_empty():
             sites = sites.unionByName(self.store.read("sites", touched)).groupBy(*SITE).agg(*site_totals())
         chained = find_clusters(change.write("sites", sites), self._threshold)

@@ -6,9 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from nearloci.session import setting, task_count
 from nearloci.sinks.store import Change, KeyedStore
 from nearloci.workspace import brief_scratch
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """Applies each micro-batch to a store as one change.
@@ -20,10 +23,11 @@ class StreamJob(ABC):
     output_mode = "append"
     rereads_batch = True
 
-    def __init__(self, stream: DataFrame, folder: str, keys: Sequence[str]):
+    def __init__(self, stream: DataFrame, folder: str, keys: Sequence[str], n_buckets: int | None = None):
         self.stream = stream
         self.folder = folder
-        self.store = KeyedStore(stream.sparkSession, f"{folder}/store", keys)
+        spark = stream.sparkSession
+        self.store = KeyedStore(spark, f"{folder}/store", keys, n_buckets or task_count(spark))
 
     @abstractmethod
     def apply(self, batch: DataFrame, change: Change) -> None:
@@ -61,11 +65,15 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """Keeps a streaming aggregate in Spark's state store and saves only the rows that a batch changed."""
+    """Keeps a streaming aggregate in Spark's state store, off the heap, and saves the rows that a batch changed."""
 
     output_mode = "update"
     rereads_batch = False
 
+    def start(self, every: str | None = None) -> StreamingQuery:
+        with setting(self.stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE):
+            return super().start(every)
+
     def apply(self, batch: DataFrame, change: Change) -> None:
         change.write_entries(batch)
 

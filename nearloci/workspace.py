@@ -1,10 +1,9 @@
 """Folders on the cluster's shared storage: scratch space, intermediate tables and job outputs."""
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from urllib.parse import quote
 
@@ -50,8 +49,17 @@ class SharedPath:
         """False on a mounted file system if the JVM was started without a UTF-8 locale."""
         return self._fs.getUri().getScheme() != "file" or _file_name_encoding(self._spark) == "UTF-8"
 
-    def modified_millis(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    def read_text(self) -> str:
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def publish(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(f"{self._path.toString()} was written by someone else in the meantime.")
 
 
 class ScratchFolder:
@@ -74,15 +82,14 @@ _block_scratch: ContextVar[ScratchFolder | None] = ContextVar("block_scratch", d
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
+    """The folder named by ``spark.checkpoint.dir``. A local session may leave it to its default file system."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nearloci-"))
-    return context.getCheckpointDir()
+    return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -1,22 +1,24 @@
 import pytest
 
 from nearloci.kernels import orfs
-from nearloci.operators import components, itemsets, joins, library, ordered, tiles
-from nearloci.sinks import text
+from nearloci.operators import components, itemsets, joins, library, ordered, proximity, rescue, tiles
+from nearloci.sources import named_files
 
 
 def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     """Shrink every size limit, so that a few rows take the paths meant for huge groups."""
     monkeypatch.setattr(ordered, "BLOCK_WIDTH", 7)
+    monkeypatch.setattr(proximity, "MAX_BLOCK_ROWS", 4)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 2)
     monkeypatch.setattr(tiles, "MAX_WHOLE_BASES", 600)
     monkeypatch.setattr(tiles, "MARGIN_BASES", 150)
     monkeypatch.setattr(tiles, "MARGINS_PER_TILE", 2)
     monkeypatch.setattr(tiles, "REGION_CHUNK_BASES", 50)
     monkeypatch.setattr(library, "MAX_BROADCAST_POSITIONS", 40)
-    monkeypatch.setattr(library, "BLOCK_RESIDUES", 3000)
     monkeypatch.setattr(library, "SLAB_RESIDUES", 700)
     monkeypatch.setattr(orfs, "SLAB_BASES", 2000)
     monkeypatch.setattr(components, "MAX_EDGES_IN_ONE_TASK", 10)
     monkeypatch.setattr(itemsets, "MAX_SETS_IN_ONE_TASK", 12)
-    monkeypatch.setattr(text, "MAX_ROWS_PER_FILE", 20)
+    monkeypatch.setattr(named_files, "RANGE_BYTES", 300)
+    monkeypatch.setattr(rescue, "TILE_BASES", 70)

@@ -123,12 +123,12 @@ def test_the_job_writes_summary_maps_and_quarantine(spark, tmp_path):
     assert [line[3] for line in lines] == [hit[1] for hit in PLACED if hit[1] != "NZ_c1.1_44"]
     assert lines[2][-3:] == ["", "20", "21"]
     assert read_gene_map(spark, str(tmp_path), chosen, "g2").count() == 2
-    assert bag(spark.read.parquet(f"{tmp_path}/quarantine/protein_names").select("protein")) == bag([("c1_x",)])
+    assert bag(spark.read.parquet(f"{tmp_path}/quarantine/a%2Fb_protein_names").select("protein")) == bag([("c1_x",)])
 
 
 def test_drawings_show_each_gene_once_and_to_scale(spark, tmp_path):
     find_operons(*inputs(spark), str(tmp_path), OperonSettings("x", "geneA", draw=True))
-    (part,) = tmp_path.glob("x_drawings/genome=g1/*.svg")
+    (part,) = tmp_path.glob("x_drawings/g1.svg")
     arrows = {
         group.findtext("{*}title"): (group.get("transform"), *map(group.find("{*}polygon").get, ("transform", "fill")))
         for group in ElementTree.parse(part).iterfind(".//{*}polygon/..")

@@ -10,6 +10,8 @@ from nearloci.operators import tiles
 from nearloci.operators.genes import compare_gene_calls, predict_genes, translate_orfs
 from nearloci.operators.self_training import self_trained_genes
 from nearloci.queries.standard import Analysis
+from nearloci.sources import fasta
+from nearloci.sources.files import DeliveredFiles
 from nearloci.workspace import materialize
 from tests.support import bag, frame, gene_for, naive_orfs, other_strand, random_text
 
@@ -58,6 +60,18 @@ def test_self_trained_calls_agree_with_the_outside_caller(sample_calls):
     assert totals.n_exact / totals.n_same_stop >= 0.75
 
 
+def test_ribosome_binding_motifs_lead_to_the_right_starts(spark, sample_folder):
+    def records(kind):
+        files = DeliveredFiles(spark.read.parquet(f"{sample_folder}/isolate_{kind}_files.parquet"))
+        return fasta.fasta_records(fasta.current_fasta(files))
+
+    dna = fasta.scaffolds(records("genome"))
+    compared = compare_gene_calls(self_trained_genes(dna), fasta.gene_calls(records("protein")), dna)
+    totals = compared.toPandas().sum(numeric_only=True)
+    assert totals.n_same_stop / totals.n_outside >= 0.95
+    assert totals.n_exact / totals.n_same_stop >= 0.85
+
+
 def test_self_trained_calls_translate_and_barely_overlap(sample_calls):
     data, calls = sample_calls
     assert translate_orfs(calls, data.scaffolds).where("NOT translation <=> residues").isEmpty()

@@ -7,11 +7,12 @@ import pytest
 from nearloci import cli
 from nearloci.plans import gene_calls, genome_search, hit_search
 from nearloci.plans.archive import HitArchive, OrfArchive, StoredSummary
-from nearloci.plans.operons import OperonSettings
+from nearloci.plans.operons import OperonSettings, find_operons_from_merged, find_operons_from_tsv
 from nearloci.schemas import CUTOFFS, PROFILE_METADATA
 from nearloci.sinks.store import Change
+from nearloci.sources.files import FolderFiles
 from nearloci.sources.tables import Collection
-from tests.support import bag, delivered, file_text, frame, gene_for, profile_text, stated
+from tests.support import bag, delivered, file_text, files_in, frame, gene_for, profile_text, stated
 
 MOTIFS = {"A": "WCHYFKDENQRWMCPHYGTIWCFKDYENHQ", "B": "HHWYCFPDKENMQRWCYTGHFWICDKYEPN"}
 SETTINGS = OperonSettings("demo", "geneA")
@@ -43,9 +44,9 @@ def library(spark, min_score=40.0):
     )
 
 
-def parts(folder, pattern):
-    """Part files have unique names, so a file that is written again shows here."""
-    return set(folder.glob(f"{pattern}/part-*"))
+def versions(folder, pattern):
+    """The matching files with their times, so that a file that is written again shows."""
+    return {(file.name, file.stat().st_mtime_ns) for file in folder.glob(pattern) if file.is_file()}
 
 
 def test_a_search_redoes_only_what_is_new_or_changed(spark, tmp_path):
@@ -56,21 +57,63 @@ def test_a_search_redoes_only_what_is_new_or_changed(spark, tmp_path):
 
     texts = {"1/kept.fna": genome("A", "B"), "1/emptied.fna": genome("B", "A"), "1/bare.fna": ">c\nACGT"}
     assert run(texts) == ["emptied", "emptied", "kept", "kept"]
-    finished = parts(tmp_path, "*/genome=kept") | parts(tmp_path, "*/genome=bare")
+    finished = versions(tmp_path, "*/kept_*") | versions(tmp_path, "*/bare_*")
     assert len(finished) == 6
 
     texts |= {"2/emptied.fna": None, "2/new.fna": genome("A", "A")}
     assert run(texts) == ["kept", "kept", "new", "new"]
-    assert finished <= parts(tmp_path, "*/genome=*")
-    assert file_text(tmp_path / "proteins/genome=emptied").strip() == ""
-    assert file_text(tmp_path / "orf_tables/genome=emptied") == "genome\tprotein\tstart\tend\tstrand\n"
-    assert file_text(tmp_path / "hit_tables/genome=emptied").count("\n") == 1
-    assert file_text(tmp_path / "hit_summary.tsv").count("\n") == 5
+    assert finished <= versions(tmp_path, "*/*")
+    assert (tmp_path / "proteins/emptied_cleaned.faa").read_text() == ""
+    assert (tmp_path / "orf_tables/emptied_orf_summary.tsv").read_text() == "genome\tprotein\tstart\tend\tstrand\n"
+    assert (tmp_path / "hit_tables/emptied_cleaned_demo.cleaned.tsv").read_text().count("\n") == 1
+    assert file_text(tmp_path / "demo_summary.tsv").count("\n") == 5
 
-    genes = parts(tmp_path, "proteins/*")
+    genes = versions(tmp_path, "proteins/*")
     assert run(texts, min_score=None) == []
-    assert parts(tmp_path, "proteins/*") == genes
-    assert bag(spark.read.parquet(f"{tmp_path}/quarantine/profiles_without_cutoff")) == bag([("A",)])
+    assert versions(tmp_path, "proteins/*") == genes
+    assert bag(spark.read.parquet(f"{tmp_path}/quarantine/demo_profiles_without_cutoff")) == bag([("A",)])
+
+
+def test_the_tables_that_a_search_leaves_give_its_summary_again(spark, tmp_path, tiny_limits):
+    genomes = delivered(spark, {"a b+é_genomic.v2.fna.gz": genome("A", "B", "A"), "007.fna": genome("B", "A")})
+    output, metadata = f"{tmp_path}/first", library(spark)[2]
+    summary = bag(genome_search.search_genomes(genomes, *library(spark), output, SETTINGS))
+    assert summary.total() == 5 and (tmp_path / "first/proteins/a b+é_genomic.v2_cleaned.faa").exists()
+    assert bag(find_operons_from_tsv(FolderFiles(spark, output), metadata, f"{tmp_path}/second", SETTINGS)) == summary
+    merged = f"{output}/demo_summary.tsv", f"{output}/orf_summary.tsv"
+    assert bag(find_operons_from_merged(*merged, metadata, f"{tmp_path}/third", SETTINGS)) == summary
+    with pytest.raises(FileNotFoundError, match="No file is named"):
+        find_operons_from_tsv(FolderFiles(spark, f"{output}/proteins"), metadata, f"{tmp_path}/fourth", SETTINGS)
+
+
+def test_merged_hits_without_a_genome_are_resolved_or_quarantined(spark, tmp_path):
+    orfs = ["protein\tgenome\tstart", "s_1\t007\t1", "s_2\t007\t9", "s_3\t007\t20", "s_2\tNA\t5"]
+    hits = ["query_name\ttarget_name", "A\ts_1", "A\ts_2", "B\ts_3", "B\ts_4", "query_name\ttarget_name"]
+    (tmp_path / "orf_summary.tsv").write_text("\n".join(orfs))
+    (tmp_path / "demo_summary.tsv").write_text("\r\n".join([*hits, ""]))
+    merged = f"{tmp_path}/demo_summary.tsv", f"{tmp_path}/orf_summary.tsv"
+    summary = find_operons_from_merged(*merged, library(spark)[2], f"{tmp_path}/out", SETTINGS)
+    assert bag(summary.select("genome", "protein", "downstream_dist")) == bag([("007", "s_1", 2), ("007", "s_3", 21)])
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine/demo_hits").select("target_name", "status")
+    assert bag(quarantined) == bag([("s_2", "ambiguous"), ("s_4", "missing")])
+
+
+def test_operons_share_an_output_folder_and_its_genes(spark, tmp_path, monkeypatch):
+    genomes, (_, cutoffs, metadata) = delivered(spark, {"g.fna": genome("A", "A", "B", "B", "B")}), library(spark)
+
+    def run(name):
+        profiles = delivered(spark, {"library.hmm": profile_text(name, MOTIFS[name])})
+        return genome_search.search_genomes(genomes, profiles, cutoffs, metadata, str(tmp_path), OperonSettings(name))
+
+    assert run("A").count() == 2
+    genes = versions(tmp_path, "proteins/*")
+    assert run("B").count() == 3
+    monkeypatch.delattr(hit_search.Searcher, "hits")
+    assert run("A").count() == 2
+    assert versions(tmp_path, "proteins/*") == genes
+    tables = {name: text.count("\n") for name, text in files_in(tmp_path / "hit_tables").items()}
+    assert tables == {"g_cleaned_A.cleaned.tsv": 3, "g_cleaned_B.cleaned.tsv": 4}
+    assert [file_text(tmp_path / f"{name}_summary.tsv").count("\n") for name in "AB"] == [3, 4]
 
 
 def test_files_left_by_a_stopped_run_are_written_again(spark, tmp_path, monkeypatch):
@@ -83,15 +126,15 @@ def test_files_left_by_a_stopped_run_are_written_again(spark, tmp_path, monkeypa
     stage = run(*first)
     assert bag(stage.table("genes")) == bag([("g", 1, "c_1", 1, 6, 1, "M*")])
     assert bag(stage.table("quarantine")) == bag([("1/g.faa", "g", 2, "broken")])
-    assert file_text(tmp_path / "proteins/genome=g") == ">c_1\nM*\n"
+    assert (tmp_path / "proteins/g_cleaned.faa").read_text() == ">c_1\nM*\n"
 
 
 def test_converted_result_files_are_skipped(spark, awkward_folder, tmp_path):
     files = Collection(spark, awkward_folder).hit_files
     hit_search.convert_hit_tables(files, str(tmp_path))
-    written = parts(tmp_path, "**")
+    written = versions(tmp_path, "**/*")
     stage = hit_search.convert_hit_tables(files, str(tmp_path))
-    assert parts(tmp_path, "**") == written
+    assert versions(tmp_path, "**/*") == written
     assert bag(stage.table("hits")) == bag(stated(awkward_folder, "hit_table_scan"))
     assert not stage.table("quarantine").where("line = 'warning: stray text'").isEmpty()
 
@@ -150,5 +193,6 @@ def test_the_command_line_runs_from_files_on_storage(spark, tmp_path, capsys):
     inputs = [f"--{option}={tmp_path}/{path}" for option, path in paths.items()]
     cli.main(["from-genomes", *inputs, f"--output={tmp_path}/out", "--name=demo", "--anchor=geneA", "--threshold=1"])
     assert capsys.readouterr().out.startswith("2 hits kept")
+    assert list(files_in(tmp_path / "out/hit_tables")) == ["a b+c_genomic_cleaned_library.cleaned.tsv"]
     rows = [line.split("\t") for line in file_text(tmp_path / "out/demo_filtered_summary.tsv").splitlines()[1:]]
     assert [(row[0], row[3], row[8]) for row in rows] == [("a b+c", "c_1", "geneA"), ("a b+c", "c_2", "NA")]

@@ -5,15 +5,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from nearloci.kernels.orfs import find_orfs
 from nearloci.operators import joins
 from nearloci.operators.clusters import find_clusters, tandem_duplications
-from nearloci.operators.joins import broadcast_if_small, join_aggregate
+from nearloci.operators.genes import TILE_GENES, call_by_tile
+from nearloci.operators.joins import broadcast_if_small, join_aggregate, join_in_blocks
 from nearloci.operators.proximity import neighbor_distances
 from nearloci.operators.ranking import annotate_best_hits
 from nearloci.operators.sites import hit_sites, matched_sites
+from nearloci.operators.tiles import cut_tiles
 from nearloci.queries import clusters, colocation, genes, patterns
+from nearloci.queries.standard import Analysis
 from nearloci.schemas import PROFILE_METADATA, SCORES
-from nearloci.session import run_together, setting
+from nearloci.session import run_together, setting, spread
 from nearloci.workspace import SharedPath, brief_scratch, materialize, shared_folder
 from tests.support import frame
 
@@ -44,8 +48,36 @@ def test_only_the_needed_hit_columns_are_read(spark, small_folder):
     assert "ReadSchema: struct<genome:string,target_name:string,query_name:string>" in plan
 
 
-def test_genome_files_are_parsed_and_shuffled_once(spark, awkward_folder, tiny_limits):
-    assert executed_plan(genes.find_orfs(spark, awkward_folder)).count("file_text:string") == 1
+def test_whole_scaffolds_are_never_shuffled(spark, awkward_folder):
+    plan = executed_plan(genes.find_orfs(spark, awkward_folder))
+    assert plan.count("file_text:string") == plan.count("MapInArrow") == 1
+    assert "Sort" not in plan and plan.count("Exchange") == plan.count("BroadcastExchange")
+
+
+def test_each_tile_is_called_once(spark, awkward_folder, tiny_limits):
+    tiles, n_calls = cut_tiles(Analysis(spark, awkward_folder).scaffolds).stored(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_calls.add(len(batch))
+            yield from find_orfs([batch], 30, ())
+
+    assert call_by_tile(tiles, lambda some: some.mapInArrow(counted, TILE_GENES)).collect()
+    assert n_calls.value == tiles.whole.count() + tiles.pieces.count() > tiles.whole.count()
+
+
+def test_search_tasks_follow_the_size_of_the_input(spark, large_folder):
+    proteins = Analysis(spark, large_folder).proteins
+    assert spread(proteins).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "100k"):
+        assert spread(proteins) is proteins and proteins.rdd.getNumPartitions() > 12
+
+
+def test_a_key_that_is_hot_on_both_sides_is_spread_over_the_tasks(spark):
+    left, right = (spark.range(600).selectExpr("0 AS key", f"id AS {name}") for name in "ab")
+    pairs = join_in_blocks(left, "a", right, "b", ["key"])
+    sizes = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert sum(size for _, size in sizes) == pairs.distinct().count() == 600**2 > 2 * max(size for _, size in sizes)
 
 
 @pytest.mark.parametrize("ordinal", ["id * 50", "7L"], ids=["one long scaffold", "one gene"])

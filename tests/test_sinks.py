@@ -10,41 +10,57 @@ from nearloci.plans.hit_search import merge_library
 from nearloci.queries.searches import refit_profiles
 from nearloci.schemas import PROTEINS
 from nearloci.session import setting
-from nearloci.sinks import store
+from nearloci.sinks import named_files, store
 from nearloci.sinks.profiles import as_profile_text, write_profiles
 from nearloci.sinks.store import KeyedStore
 from nearloci.sinks.tables import write_table
-from nearloci.sinks.tsv import write_tsv, write_tsv_per_key
+from nearloci.sinks.tsv import write_tsv, write_tsv_files
 from nearloci.sources.files import FolderFiles
+from nearloci.sources.named_files import read_lines
 from nearloci.sources.profiles import position_scores, read_profiles
 from nearloci.sources.tables import Collection
-from tests.support import bag, file_text, frame, stated
-
-
-def files_by_key(folder):
-    return {unquote(entry.name.split("=", 1)[1]): file_text(entry) for entry in folder.glob("*=*")}
+from tests.support import bag, file_text, files_in, frame, stated
 
 
 def test_fasta_files_hold_the_returned_lines(spark, awkward_folder, tmp_path):
     lines = export_proteins(Collection(spark, awkward_folder).proteins, str(tmp_path)).orderBy("line_no").collect()
     genomes = {line.genome for line in lines}
     expected = {genome: "".join(f"{line.line_text}\n" for line in lines if line.genome == genome) for genome in genomes}
-    assert files_by_key(tmp_path / "proteins") == expected
-    assert len(list(tmp_path.glob("proteins/*/part-*"))) == len(genomes)
+    assert {unquote(name)[:-4]: text for name, text in files_in(tmp_path / "proteins").items()} == expected
+    assert (tmp_path / "proteins/a b+c.faa").exists()
 
 
-def test_a_rerun_replaces_the_files(spark, tmp_path):
+def test_a_rerun_replaces_its_own_files_and_removes_none(spark, tmp_path):
     export_proteins(frame(spark, [("old", "p_1", "MK"), ("both", "p_1", "MK")], PROTEINS), str(tmp_path))
-    export_proteins(frame(spark, [("both", "p_2", None)], PROTEINS), str(tmp_path))
-    assert files_by_key(tmp_path / "proteins") == {"both": ">p_2\n"}
+    lines = export_proteins(frame(spark, [("both", "p_2", None)], PROTEINS), str(tmp_path))
+    assert bag(lines) == bag([("both", 1, ">p_2")])
+    assert files_in(tmp_path / "proteins") == {"both.faa": ">p_2\n", "old.faa": ">p_1\nMK\n"}
+
+
+def test_no_name_leaves_its_folder_or_hides_its_file(spark, tmp_path):
+    genomes = ["", "..", "../up", "_x", "a/b", "a%2Fb", "a\nb"]
+    lines = export_proteins(frame(spark, [(genome, "p", "") for genome in genomes], PROTEINS), str(tmp_path))
+    assert bag(lines) == bag((genome, 1, ">p") for genome in genomes)
+    assert len([name for name in files_in(tmp_path / "proteins") if name[0] not in "._"]) == len(genomes)
+
 
+def test_a_large_file_is_prepared_in_parts_and_ends_as_one(spark, tmp_path, tiny_limits, monkeypatch):
+    stored = []
 
-def test_a_large_key_is_written_in_ordered_parts_under_one_header(spark, tmp_path, tiny_limits):
-    rows = spark.range(600).selectExpr("IF(id < 5, 'small', 'large') AS genome", "id").repartition(3)
-    write_tsv_per_key(rows, f"{tmp_path}/out", ["genome"], ["id"], ["id"])
-    assert file_text(tmp_path / "out/genome=large").split() == ["id", *map(str, range(5, 600))]
-    assert len(list(tmp_path.glob("out/genome=large/part-*"))) > 1
-    assert len(list(tmp_path.glob("out/genome=small/part-*"))) == 1
+    def remember(rows):
+        stored.append(workspace.materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(named_files, "materialize", remember)
+    rows = spark.range(600).selectExpr("IF(id < 5, string(id), 'large') AS file_name", "id").repartition(3)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        names = write_tsv_files(rows, f"{tmp_path}/out", ["id"], ["id"], frame(spark, [("none",)], "file_name string"))
+    assert stored[0].where("file_name = 'large'").count() > 2
+    expected = {"large": ["id", *map(str, range(5, 600))], "none": ["id"], **{str(n): ["id", str(n)] for n in range(5)}}
+    assert {name: text.split() for name, text in files_in(tmp_path / "out").items()} == expected
+    assert bag(read_lines(names, f"{tmp_path}/out")) == bag(
+        (name, *line) for name, lines in expected.items() for line in enumerate(lines, 1)
+    )
 
 
 def test_the_parts_of_a_sorted_table_follow_one_header(spark, tmp_path):
@@ -57,7 +73,7 @@ def test_the_parts_of_a_sorted_table_follow_one_header(spark, tmp_path):
 def test_hits_can_be_merged_into_a_single_file(spark, awkward_folder, tmp_path):
     merged = export_hits(Collection(spark, awkward_folder).raw_hits, str(tmp_path), merged=True)
     assert bag(merged.fillna({"genome": ""})) == bag(stated(awkward_folder, "tsv_sink"))
-    (part,) = tmp_path.glob("hits.tsv/part-*")
+    (part,) = tmp_path.glob("merged/*")
     header = part.read_text().split("\t")
     assert (header[0], header[5], header[8], header[11]) == ("genome", "full_E-value", "dom_E-value", "exp")
 
@@ -66,7 +82,7 @@ def test_names_survive_or_are_refused_without_a_utf8_locale(spark, awkward_folde
     monkeypatch.setattr(workspace, "_file_name_encoding", lambda spark: "ANSI_X3.4-1968")
     exported = export_hits(Collection(spark, awkward_folder).raw_hits, str(tmp_path))
     assert bag(exported) == bag(stated(awkward_folder, "tsv_sink"))
-    assert all(folder.name.isascii() for folder in tmp_path.glob("hit_tables/*"))
+    assert (tmp_path / "hit_tables/étang.tsv").exists()
     with pytest.raises(RuntimeError, match="UTF-8"):
         FolderFiles(spark, str(tmp_path))
 
@@ -97,8 +113,9 @@ def keyed(spark, rows):
     return frame(spark, rows, "key string, value int")
 
 
-def test_a_change_replaces_its_keys_even_with_nothing(spark, tmp_path):
-    table = KeyedStore(spark, str(tmp_path), ["key"])
+@pytest.mark.parametrize("n_buckets", [1, 3])
+def test_a_change_replaces_its_keys_even_with_nothing(spark, tmp_path, n_buckets):
+    table = KeyedStore(spark, str(tmp_path), ["key"], n_buckets)
     table.replace(keyed(spark, [("a", 1), ("b", 1), ("c", 1)]), rows=keyed(spark, [("a", 1), ("b", 2), ("c", 3)] * 2))
     table.replace(keyed(spark, [("a", 2), ("b", 2)]), rows=keyed(spark, [("a", 9)]))
     reopened = KeyedStore(spark, str(tmp_path), ["key"])
@@ -109,13 +126,14 @@ def test_a_change_replaces_its_keys_even_with_nothing(spark, tmp_path):
 def test_a_change_without_a_commit_is_invisible(spark, tmp_path):
     table = KeyedStore(spark, str(tmp_path), ["key"])
     table.replace(keyed(spark, [("a", 1)]))
-    table.begin().write_entries(keyed(spark, [("a", 2)]))
-    assert [bag(entries) for entries in table.abandoned_entries()] == [bag([("a", 2)])]
+    begun = table.begin("lost").write_entries(keyed(spark, [("a", 2)]))
+    assert not table.has("lost")
+    assert [bag(entries) for entries in table.abandoned_entries(begun.schema)] == [bag([("a", 2)])]
     table.replace(keyed(spark, [("b", 3)]))
     assert bag(table.entries()) == bag([("a", 1), ("b", 3)])
 
 
-def test_snapshots_bound_the_folders_that_readers_merge(spark, tmp_path, monkeypatch):
+def test_compaction_bounds_the_folders_that_readers_merge(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_CHANGES", 2)
     table = KeyedStore(spark, str(tmp_path), ["key"])
     for value, key in enumerate("abac"):
@@ -123,3 +141,24 @@ def test_snapshots_bound_the_folders_that_readers_merge(spark, tmp_path, monkeyp
     assert len(table.live_folders()) == 2
     assert table.has("step0")
     assert bag(table.read("rows")) == bag(table.entries()) == bag([("a", 2), ("b", 1), ("c", 3)])
+
+
+def test_changes_to_one_key_read_and_compact_one_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_CHANGES", 1)
+    table, first = KeyedStore(spark, str(tmp_path), ["key"], 4), [(f"k{number}", 0) for number in range(40)]
+    table.replace(keyed(spark, first), rows=keyed(spark, first))
+    own = f"store_bucket={table.buckets_of(keyed(spark, first[:1]))[0]}"
+
+    # The other buckets' files are damaged on purpose for a while, so that opening one would fail.
+    others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if file.parent.name != own}
+    for file in others:
+        file.write_text("damaged")
+    for value in (1, 2):
+        table.replace(keyed(spark, [("k0", value)]), rows=keyed(spark, [("k0", value)] * value))
+    assert bag(table.read("rows", among=keyed(spark, first[:1]))) == bag([("k0", 2)] * 2)
+    assert {file.parent.name for file in tmp_path.rglob("*.parquet") if file not in others} == {own}
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert len(others) == 6 and len(list(tmp_path.glob("changes/*"))) == 4
+    assert bag(table.entries()) == bag([("k0", 2), *first[1:]])

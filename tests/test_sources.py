@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions import names, sequences
+from nearloci.queries.formats import tsv_scan
+from nearloci.schemas import DELIVERED_FILES
 from nearloci.session import setting
 from nearloci.sources import fasta, hit_tables, tsv
 from nearloci.sources.files import DeliveredFiles, FolderFiles
@@ -52,10 +54,36 @@ def test_files_read_the_same_in_splits_that_cut_through_records(spark, awkward_f
     check_against_table(spark, awkward_folder, tmp_path, table)
 
 
-def test_files_are_selected_by_a_join_when_there_are_many(spark, awkward_folder, tmp_path, tiny_limits):
+def test_files_read_the_same_when_nothing_can_be_broadcast(spark, awkward_folder, tmp_path, tiny_limits):
     check_against_table(spark, awkward_folder, tmp_path, "genome_files")
 
 
+def test_small_files_are_read_in_place_and_unwanted_ones_never(spark, tmp_path):
+    (tmp_path / "a [1]*.fna").write_text("\ufeff>s\nAC")
+    # Made up to be unreadable: it isn't gzipped.
+    (tmp_path / "b.fna.gz").write_text(">s\nGT")
+    records = fasta.fasta_records(FolderFiles(spark, str(tmp_path)).where(F.col("file_path").endswith(".fna")))
+    assert bag(records.drop("file_path")) == bag([("a [1]*", 1, "s", "AC")])
+    assert [Path(path).suffix for path in records.inputFiles()] == [".fna"]
+
+
+def test_tsv_files_come_back_with_all_their_values(spark, tmp_path):
+    orf = {"strand": -1, "end": 99, "genome": "007", "start": 4, "protein": "s_1"}
+    names = ["target_name", "target_accession", "query_name", "query_accession"]
+    decimals = ["full_E-value", "full_score", "full_bias", "dom_E-value", "dom_score", "dom_bias", "exp"]
+    hit = dict(zip(names, ["s_1", "-", "NA", "PF1.2"])) | dict(zip(decimals, [1e-300, 88.5, 0.1, 2e-9, 80.0, 0.2, 1.5]))
+    hit |= dict(zip(["reg", "clu", "ov", "env", "dom", "rep", "inc"], range(7))) | {"description": "two words"}
+    texts = {
+        path: "\t".join(sorted(row)) + "\n" + "\t".join(str(row[name]) for name in sorted(row))
+        for path, row in (("o.tsv", orf), ("h.tsv", hit))
+    }
+    files = frame(spark, [(path, None, text) for path, text in texts.items()], DELIVERED_FILES)
+    files.write.parquet(f"{tmp_path}/tsv_files.parquet")
+    assert bag(tsv_scan(spark, str(tmp_path))) == bag(
+        [("o.tsv", "007", "s_1", 4, 99, -1, *[None] * 19), ("h.tsv", *[None] * 5, *hit.values())]
+    )
+
+
 def test_a_record_of_millions_of_bases(spark, tmp_path):
     content = b">a\n" + b"ACGTACGTAC\n" * 300_000 + b">b\n" + b"T" * 2_000_000
     (tmp_path / "long.fna.gz").write_bytes(gzip.compress(content))

@@ -1,18 +1,21 @@
 """Each streaming job must end with the batch result, however the rows are ordered, batched or replayed."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from nearloci.plans.hit_search import Searcher
+from nearloci.schemas import PROFILE_METADATA, SCORES
 from nearloci.sinks.store import Change
 from nearloci.sources.tables import Collection
 from nearloci.streaming import files, hits
-from tests.support import bag, stated
+from tests.support import bag, frame, stated
 
 JOBS = {
     "stream_best_hits": lambda feed, data, out: hits.best_hits(feed("raw_hits"), out),
-    "stream_daily_hits": lambda feed, data, out: hits.daily_hits(feed("raw_hits"), out),
+    "stream_daily_hits": lambda feed, data, out: hits.DailyHits(feed("raw_hits"), out),
     "stream_operon_alerts": lambda feed, data, out: hits.operon_alerts(feed("raw_hits"), data.profile_metadata, out),
     "stream_clusters": lambda feed, data, out: hits.GrowingClusters(
         feed("raw_hits"), data.orfs, data.profile_metadata, out
@@ -56,3 +59,18 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, awkward_
             restart()
     deliver(awkward_folder, tmp_path, 2)
     assert bag(restart()) == bag(stated(awkward_folder, name))
+
+
+def test_a_batch_reads_only_the_orfs_of_its_genomes(spark, tmp_path):
+    genes = spark.range(80).selectExpr("'g' || id div 2 AS genome", "'s_' || id % 2 AS protein")
+    orfs = genes.selectExpr("*", "1L AS start_pos", "9L AS end_pos", "1 AS strand")
+    batch = genes.where("genome = 'g7'").selectExpr("*", "'P' AS query_name", *(f"1D AS {name}" for name in SCORES))
+    job = hits.GrowingClusters(batch, orfs, frame(spark, [("P", "p", None, None)], PROFILE_METADATA), str(tmp_path))
+
+    # The files without that genome are damaged on purpose, so that opening one would fail the batch.
+    stored = [Path(uri.removeprefix("file:")) for uri in job._orfs.inputFiles()]
+    others = [file for file in stored if "g7" not in pq.ParquetFile(file).read()["genome"].to_pylist()]
+    for file in others:
+        file.write_text("damaged")
+    job.process(batch, 0)
+    assert len(others) > len(stored) / 2 and bag(job.table()) == bag([("g7", "s", 0, 1, 2, 2)])
