@@ -26,7 +26,7 @@ def call_by_tile(tiles: Tiles, caller: Callable[[DataFrame], DataFrame]) -> Data
     ``caller`` maps tiles to rows that begin like ``TILE_GENES``. A whole scaffold's genes are named where they are
     called. Those of a scaffold in several tiles are stored, and then get the number of genes in the earlier tiles.
     """
-    genes = caller(tiles.whole).withColumn("n_before", F.lit(0))
+    genes = caller(tiles.whole).selectExpr("0L AS n_before", "*")
     pieces = materialize(caller(tiles.pieces))
     if not pieces.isEmpty():
         offsets = running(pieces.groupBy(*TILE).count(), SCAFFOLD, "tile_no", "sum", "count", "n_before").drop("count")
