@@ -70,12 +70,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
     """Set columns of ``docs`` from keyed ``findings``, which have at most one row per document.
 
-    ``derive`` gets that row as a struct, null if there is none, and returns the columns by name.
+    ``derive`` gets that row as a struct, null if there is none, and returns the columns by name. Findings grow with
+    the corpus and have no bound on their width, so they are never broadcast; a hash join saves sorting the texts.
     """
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     values = [name for name in findings.columns if name not in KEY]
     packed = findings.select(F.struct(*KEY).alias(key), F.struct(*values).alias(found))
-    joined = docs.withColumn(key, F.struct(*key_columns())).join(packed, key, "left")
+    joined = docs.withColumn(key, F.struct(*key_columns())).join(packed.hint("shuffle_hash"), key, "left")
     return joined.withColumns(derive(F.col(found))).drop(key, found)
 
 
