@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearloci.functions.text import ascii_only, ascii_upper, chunks, computed_once
 from nearloci.operators.joins import join_aggregate
 from nearloci.schemas import SCAFFOLD
-from nearloci.session import task_count
+from nearloci.session import spread, task_count
 from nearloci.workspace import materialize
 
 TILE = [*SCAFFOLD, "tile_no"]
@@ -40,7 +40,8 @@ class Tiles(NamedTuple):
 
     def stored(self) -> "Tiles":
         """The same tiles, cut once, for work that takes several passes."""
-        both = materialize(self.whole.selectExpr("*", "true AS is_whole").union(self.pieces.selectExpr("*", "false")))
+        whole = spread(self.whole).selectExpr("*", "true AS is_whole")
+        both = materialize(whole.union(self.pieces.selectExpr("*", "false")))
         return Tiles(both.where("is_whole").drop("is_whole"), both.where("NOT is_whole").drop("is_whole"))
 
 
