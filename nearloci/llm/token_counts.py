@@ -31,11 +31,13 @@ from nearloci.workspace import materialize
 WIDENING = 8
 SHORT_TEXT_BYTES_AT_ONCE = 16 << 20
 
-_COUNTS = f"{KEY_SCHEMA}, n_bytes long, n_tokens long, n_chunks long, overlap long"
+_COUNTS = f"{KEY_SCHEMA}, n_bytes long, n_tokens long, n_chunks long, overlap long, token_ids array<int>"
 _CHUNK = f"{KEY_SCHEMA}, n_bytes long, start long, is_last boolean"
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768, overlap: int = 256, with_ids: bool = False
+) -> DataFrame:
     """Count the tokens of every whole text, as one call of the tokenizer's library would.
 
     No begin or end tokens are added, nothing is truncated or padded, and special strings inside a text are treated
@@ -46,22 +48,23 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768
         tokenizer_path: a ``tokenizers`` (.json) or ``sentencepiece`` (.model) file on the calling machine.
         chunk_chars: the distance between the starts of chunks. Texts of at most that many bytes are not shuffled.
         overlap: how many characters neighbouring chunks share at first.
+        with_ids: whether to return the tokens themselves as well.
 
     Returns:
-        One row per input row, repeated rows too: the key, ``n_bytes``, ``n_tokens``, and the ``n_chunks`` and
-        ``overlap`` with which the text aligned.
+        One row per input row, repeated rows too: the key, ``n_bytes``, ``n_tokens``, the ``n_chunks`` and
+        ``overlap`` with which the text aligned, and ``token_ids``, which is null unless asked for.
     """
     if chunk_chars < 1 or overlap < 1:
         raise ValueError("Chunks and overlaps need at least one character.")
     tokenizer = docs.sparkSession.sparkContext.broadcast(TokenizerFile.read(tokenizer_path))
     texts = keyed_bytes(docs)
-    counts = _count_whole(texts.where(F.length("text") <= chunk_chars), tokenizer)
+    counts = _count_whole(texts.where(F.length("text") <= chunk_chars), tokenizer, with_ids)
     pending = texts.where(F.length("text") > chunk_chars)
     while True:
         chunks = _chunks(pending, max(chunk_chars, 2 * overlap), overlap)
-        spliced = materialize(_splice(_encode_chunks(chunks, tokenizer, overlap)))
+        spliced = materialize(_splice(_encode_chunks(chunks, tokenizer, overlap, with_ids)))
         rows = spliced.where("is_aligned").withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
-        counts = counts.union(rows.select(*KEY, "n_bytes", "n_tokens", "n_chunks", F.lit(overlap)))
+        counts = counts.union(rows.select(*KEY, "n_bytes", "n_tokens", "n_chunks", F.lit(overlap), "token_ids"))
         failed = spliced.where("NOT is_aligned").select(F.struct(*KEY).alias("key"))
         if failed.isEmpty():
             return counts
@@ -69,17 +72,23 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 32_768
         overlap *= WIDENING
 
 
-def _count_whole(texts: DataFrame, tokenizer: Broadcast) -> DataFrame:
+def _count_whole(texts: DataFrame, tokenizer: Broadcast, with_ids: bool) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for slab in text_slabs(batches, SHORT_TEXT_BYTES_AT_ONCE):
             encoder = encoder or tokenizer.value.encoder()
+            if with_ids:
+                ids = pa.array([encoder.encode(text).ids for text in decoded(slab["text"])])
+                n_tokens = ids.value_lengths().to_numpy()
+            else:
+                ids, n_tokens = pa.nulls(len(slab), pa.list_(pa.int32())), encoder.count(slab["text"])
             yield replace_text(
                 slab,
                 n_bytes=pc.binary_length(slab["text"]).cast(pa.int64()),
-                n_tokens=encoder.count(slab["text"]).astype(np.int64),
+                n_tokens=n_tokens.astype(np.int64),
                 n_chunks=np.ones(len(slab), np.int64),
                 overlap=np.zeros(len(slab), np.int64),
+                token_ids=ids,
             )
 
     return texts.mapInArrow(count, _COUNTS)
@@ -105,9 +114,9 @@ def _chunks(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     return distinct.repartition(task_count(texts.sparkSession), *KEY, "start")
 
 
-def _encode_chunks(chunks: DataFrame, tokenizer: Broadcast, overlap: int) -> DataFrame:
+def _encode_chunks(chunks: DataFrame, tokenizer: Broadcast, overlap: int, with_ids: bool) -> DataFrame:
     """Each chunk's ``n_tokens``, and for its ``head`` and ``tail`` overlap the tokens before each place to splice."""
-    columns = f"{_CHUNK}, n_copies long, n_tokens long, head map<long, long>, tail map<long, long>"
+    columns = f"{_CHUNK}, n_copies long, n_tokens long, ids array<int>, head map<long, long>, tail map<long, long>"
     schema = arrow_schema(columns)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +126,7 @@ def _encode_chunks(chunks: DataFrame, tokenizer: Broadcast, overlap: int) -> Dat
             rows, guard = slab.drop_columns("text").to_pylist(), encoder.longest_special + 1
             for row, text in zip(rows, decoded(slab["text"])):
                 encoded = encoder.encode(text)
-                row["n_tokens"] = len(encoded.ids)
+                row["n_tokens"], row["ids"] = len(encoded.ids), encoded.ids if with_ids else None
                 row["head"] = _places(encoded, row["start"], guard, overlap - guard)
                 row["tail"] = _places(encoded, row["start"], len(text) - overlap + guard, len(text) - guard)
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -136,14 +145,18 @@ def _places(encoded: Encoded, start: int, low: int, high: int) -> dict[int, int]
 
 
 def _splice(chunks: DataFrame) -> DataFrame:
-    """Sum the chunks' tokens up to each splice, less those that the next chunk has before it."""
-    seams = (
-        chunks.withColumn("next_head", F.lead("head").over(Window.partitionBy(*KEY).orderBy("start")))
+    """Take from each chunk the tokens between its splice with the previous chunk and that with the next."""
+    in_order = Window.partitionBy(*KEY).orderBy("start")
+    parts = (
+        chunks.withColumn("next_head", F.lead("head").over(in_order))
         .withColumn("place", F.expr("get(array_intersect(map_keys(tail), map_keys(next_head)), 0)"))
-        .withColumn("share", F.expr("IF(is_last, n_tokens, tail[place] - next_head[place])"))
+        .withColumn("first", F.lag(F.expr("next_head[place]"), default=0).over(in_order))
+        .withColumn("n_taken", F.expr("IF(is_last, n_tokens, tail[place]) - first"))
+        .withColumn("taken", F.expr("slice(ids, int(first) + 1, int(n_taken))"))
     )
-    return seams.groupBy(*KEY, "n_bytes", "n_copies").agg(
-        F.sum("share").alias("n_tokens"),
+    return parts.groupBy(*KEY, "n_bytes", "n_copies").agg(
+        F.sum("n_taken").alias("n_tokens"),
         F.count("*").alias("n_chunks"),
-        F.every(F.col("share").isNotNull()).alias("is_aligned"),
+        F.expr("flatten(sort_array(collect_list(struct(start, taken))).taken) AS token_ids"),
+        F.every(F.col("n_taken").isNotNull()).alias("is_aligned"),
     )

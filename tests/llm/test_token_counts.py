@@ -19,13 +19,15 @@ FRAGILE = [
 ]
 
 
+def whole_ids(rows, name):
+    if name.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(tokenizer_path(name)).encode([row[1] or "" for row in rows])
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(name))
+    return [tokenizer.encode(row[1] or "", add_special_tokens=False).ids for row in rows]
+
+
 def whole_counts(rows, name):
-    if name.endswith(".json"):
-        tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path(name))
-        encodings = [tokenizer.encode(row[1] or "", add_special_tokens=False) for row in rows]
-    else:
-        encodings = sentencepiece.SentencePieceProcessor(tokenizer_path(name)).encode([row[1] or "" for row in rows])
-    return [(row[0], len((row[1] or "").encode()), len(encoding)) for row, encoding in zip(rows, encodings)]
+    return [(row[0], len((row[1] or "").encode()), len(ids)) for row, ids in zip(rows, whole_ids(rows, name))]
 
 
 def counted(docs, name, **sizes):
@@ -33,10 +35,13 @@ def counted(docs, name, **sizes):
 
 
 @pytest.mark.parametrize("name", [WORD_LEVEL, "byte_bpe_50k.json", "piece_bpe_32k.model"])
-def test_spliced_chunks_count_like_one_call(spark, name):
+def test_spliced_chunks_give_the_tokens_of_one_call(spark, name):
     rng = random.Random(5)
     rows = [(n, "".join(rng.choices(FRAGILE, k=rng.choice([3, 30, 120, 400])))) for n in range(600)]
     assert counted(documents(spark, rows), name, chunk_chars=170, overlap=80) == bag(whole_counts(rows, name))
+    rows += [(600, None)]
+    encoded = count_tokens(documents(spark, rows), tokenizer_path(name), 170, 80, with_ids=True)
+    assert bag(encoded.select("doc_id", "token_ids")) == bag(enumerate(whole_ids(rows, name)))
 
 
 def test_overlaps_widen_only_where_alignment_fails(spark):
