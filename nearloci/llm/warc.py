@@ -79,9 +79,8 @@ def write_archives(
                 written = [stream.write(frame) for frame in chain([leading_frame], frames)]
             yield pa.record_batch([[f"{folder_uri}/{name}"], [len(written) - 1], [sum(written)]], schema=schema)
 
-    # Hashing the page, not the payload, spreads copies of one payload, and deals the same rows to a repeated task.
-    n_tasks = max(task_count(spark), (sizes.agg(F.sum("n_bytes")).first()[0] or 0) // archive_bytes)
-    dealt = rows.repartition(n_tasks, "page").join(revisits.distinct().repartition(n_tasks, "page"), "page", "left")
+    # Joining by page, not by payload, spreads the copies of one payload, and deals the same rows to a repeated task.
+    dealt = rows.join(revisits.distinct().hint("shuffle_hash"), "page", "left")
     return materialize(dealt.sortWithinPartitions("page").mapInArrow(write, _ARCHIVES))
 
 
