@@ -7,7 +7,7 @@ named like a result column is replaced by the result.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -91,10 +91,15 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of ``docs`` for each key among the keyed rows ``wanted``."""
     key = spare_name(docs, "key")
-    keyed = docs.withColumn(key, F.struct(*key_columns()))
+    keyed = docs.withColumn(key, join_key(key_columns(), KEY_SCHEMA))
     return keyed.join(wanted.select(F.struct(*KEY).alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
+def join_key(fields: Sequence[Column], schema: str) -> Column:
+    """A struct whose fields are all nullable. A join would cast any other, and couldn't share a shuffle on it."""
+    return F.struct(*fields).cast(StructType.fromDDL(schema))
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A column name that ``rows`` doesn't use."""
     taken = {name.lower() for name in rows.columns}

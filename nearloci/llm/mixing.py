@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.llm.documents import KEY, WORD, key_columns, spare_name, whole_text
+from nearloci.llm.documents import KEY, KEY_SCHEMA, WORD, join_key, key_columns, spare_name, whole_text
 from nearloci.operators.ordered import BLOCK_WIDTH, number_sorted, running
 from nearloci.session import task_count
 from nearloci.workspace import materialize
@@ -105,7 +105,8 @@ class Mix:
             .agg(F.min("shard").alias("shard"), F.sum("n_tokens").alias("taken"))
             .select(F.struct("origin", *KEY).alias(key), F.struct("size", "epoch", "shard", "taken").alias(use))
         )
-        keyed = docs.withColumn(key, F.struct(_origin(), *key_columns())).dropDuplicates([key])
+        identity = join_key([_origin(), *key_columns()], f"origin struct<source: string>, {KEY_SCHEMA}")
+        keyed = docs.withColumn(key, identity).dropDuplicates([key])
         found = {name: F.col(use)[name] for name in ("epoch", "shard", "taken")}
         words = F.regexp_extract_all("text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
         start = F.array_join(F.slice(words, 1, found["taken"].cast("int")), "")

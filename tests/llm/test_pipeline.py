@@ -1,9 +1,11 @@
 import random
+import re
 
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from nearloci.session import setting
 from nearloci.workspace import materialize
 from tests.llm.corpus import CLASHING_NAMES, LANGUAGES, documents, odd_rows, prose, words, write_tables
 from tests.support import bag
@@ -43,8 +45,12 @@ def test_each_stage_takes_out_what_is_planted_for_it(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_rows_and_empty_tables(spark, small_folder, odd_docs, no_docs, name, stage):
-    result = stage(spark, odd_docs, small_folder).toArrow()
+def test_a_stage_takes_any_rows_and_shuffles_texts_at_most_once(spark, small_folder, odd_docs, no_docs, name, stage):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        planned = stage(spark, odd_docs, small_folder)
+        plan = spark._jvm.PythonSQLUtils.explainString(planned._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", plan)) <= 1
+    result = planned.toArrow()
     assert result.column_names[: len(odd_docs.columns)] == odd_docs.columns
     assert set(bag(result.select(CLASHING_NAMES))) == {("extra",) * len(CLASHING_NAMES)}
     if name in DROPPED_ODD_IDS:
