@@ -35,10 +35,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose cost is far above what its input size suggests."""
     n_cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local"):
+    if is_one_process(spark):
         return n_cores
     return max(n_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 

@@ -10,6 +10,8 @@ from urllib.parse import quote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from nearloci.session import is_one_process
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's objects for a path and for its file system."""
@@ -83,11 +85,10 @@ _block_scratch: ContextVar[ScratchFolder | None] = ContextVar("block_scratch", d
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. A local session may leave it to its default file system."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_one_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
 
