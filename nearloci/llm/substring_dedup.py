@@ -9,7 +9,7 @@ models better", 2022). No task could hold that array, so it is built in shards t
 2. Pieces are grouped by anchor, as narrow rows, and identical pieces are counted instead of kept, so that a
    passage with a million copies is indexed at most once.
 3. Groups are packed into shards of bounded size, each indexed column by column (:mod:`.collection_bwt`). A group
-   too large for a shard is cut again around longer anchors, at last as long as the window itself.
+   that would crowd a shard is cut again around longer anchors, at last as long as the window itself.
 """
 
 from collections.abc import Iterator
@@ -34,6 +34,7 @@ from nearloci.workspace import SharedPath, materialize, scratch_path
 
 # The anchors' length as a share of the window, for the first cut and for those of groups that are still too large.
 ANCHOR_SHARES = (0.6, 0.9, 1.0)
+MAX_GROUP_PIECES = 256
 SHARD_PIECES = 1024
 WINDOWS_AT_ONCE = 1 << 13
 
@@ -92,11 +93,11 @@ def _repeats(passages: DataFrame, window: int, anchor_sizes: list[int]) -> DataF
     undecided = undecided.where("n_kinds > 1 AND fewest = 1")
     wanted = join_aggregate(kinds, undecided, ["anchor"]).select("anchor", "n_kinds", "example.*")
     examples = materialize(_with_bytes(wanted, passages))
-    crowded = examples.where(F.col("n_kinds") > SHARD_PIECES)
+    crowded = examples.where(F.col("n_kinds") > MAX_GROUP_PIECES)
     if longer_sizes and not crowded.isEmpty():
         spans = spans.union(_repeats(crowded.select(*KEY, "text", "offset"), window, longer_sizes))
-        examples = examples.where(F.col("n_kinds") <= SHARD_PIECES)
-    return spans.union(_search_shards(examples.drop("n_kinds"), window, anchor_size))
+        examples = examples.where(F.col("n_kinds") <= MAX_GROUP_PIECES)
+    return spans.union(materialize(_search_shards(examples.drop("n_kinds"), window, anchor_size)))
 
 
 class _Cutter:

@@ -62,6 +62,7 @@ def test_a_repeat_counts_from_exactly_the_window_size(spark):
 @pytest.mark.parametrize("window", [1, 9, 20])
 def test_dense_repeats_match_brute_force_when_groups_outgrow_a_shard(spark, monkeypatch, window):
     monkeypatch.setattr(substring_dedup, "SHARD_PIECES", 5)
+    monkeypatch.setattr(substring_dedup, "MAX_GROUP_PIECES", 5)
     monkeypatch.setattr(substring_dedup, "WINDOWS_AT_ONCE", 16)
     rng = random.Random(window)
     shared = random_text(rng, "abé", 14)
@@ -72,7 +73,7 @@ def test_dense_repeats_match_brute_force_when_groups_outgrow_a_shard(spark, monk
 
 
 def test_a_passage_in_most_documents_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "SHARD_PIECES", 64)
+    monkeypatch.setattr(substring_dedup, "MAX_GROUP_PIECES", 64)
     rng = random.Random(2)
     passages = [prose(rng, 200)[:size] for size in (380, 900)]
     rows = [(n, prose(rng, 20) + passages[n % 2] + prose(rng, 20)) for n in range(400)]
