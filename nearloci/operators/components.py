@@ -56,11 +56,12 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
     return joined.withColumn("component", F.coalesce("component", node))
 
 
-def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
+def similar_set_components(sets: DataFrame, min_jaccard: Fraction, parts: DataFrame | None = None) -> DataFrame:
     """Group sets by single linkage at a Jaccard index of at least ``min_jaccard``, exactly.
 
-    ``sets``, which is read twice, has a unique ``id`` and ``tokens``, an array without repeats. Returns
-    ``node`` and ``component`` for at least the sets that have a partner; see :func:`with_component`.
+    ``sets``, which is read twice, has a unique ``id`` and ``tokens``, an array without repeats. ``parts`` has
+    further sets, each as the union of any number of such rows with one ``id``. Returns ``node`` and
+    ``component`` for at least the sets that have a partner; see :func:`with_component`.
 
     Two similar sets must share one of their rarest tokens (Xiao et al., "Efficient similarity joins for
     near duplicate detection", 2008). A family of near copies still shares those, so its pairs are never
@@ -91,7 +92,7 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
 
     # A set looks for partners no larger than itself. ``rest`` bounds their overlap if this is the rarest
     # token they share. The smaller partner needs more of its tokens, so it is filed under fewer.
-    shared = materialize(_shared_tokens(sets).where(may_link("size(tokens)")))
+    shared = materialize(_shared_tokens(sets, parts).where(may_link("size(tokens)")))
     probes = shared.selectExpr("id", "size", "posexplode(tokens)").selectExpr("*", "col AS token", "pos + 1 AS rest")
     probes = probes.where(may_link("rest"))
     is_filed = enough("rest", "size", "size")
@@ -120,9 +121,13 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
     return with_component(grouped, "group", second).selectExpr("id AS node", "component")
 
 
-def _shared_tokens(sets: DataFrame) -> DataFrame:
+def _shared_tokens(sets: DataFrame, parts: DataFrame | None) -> DataFrame:
     """Each set's ``size``, and those of its ``tokens`` that another set has too, the commonest first."""
     postings = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
+    if parts is not None:
+        united = materialize(parts.selectExpr("id", "explode(tokens) AS token").distinct())
+        sizes = united.groupBy("id").agg(F.count("*").cast("int").alias("size"))
+        postings = postings.unionByName(join_aggregate(united, sizes, ["id"]))
     frequencies = postings.groupBy("token").count().where("count > 1")
     return (
         join_aggregate(postings, frequencies.hint("shuffle_hash"), ["token"])

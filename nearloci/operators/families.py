@@ -67,37 +67,56 @@ def gene_modules(gene_sets: DataFrame, min_shared: int = 2, min_jaccard: float =
     )
 
 
-def _with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for slab in slabs(batch, "residues", SLAB_RESIDUES):
-            yield pa.record_batch({"id": slab["id"], "tokens": distinct_words(slab["residues"], WORD_LENGTH)})
+def _words_of(sequences: DataFrame) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for slab in slabs(batch, "residues", SLAB_RESIDUES):
+                yield pa.record_batch({"id": slab["id"], "tokens": distinct_words(slab["residues"], WORD_LENGTH)})
+
+    return sequences.select("id", "residues").mapInArrow(cut, "id bigint, tokens array<bigint>")
+
+
+def _unmatched_sequences(proteins: DataFrame, hits: DataFrame) -> DataFrame:
+    """``name``, ``residues`` and their 128-bit ``hash`` for each row without a hit; both null if it has no word."""
+    has_words = F.col("residues").rlike(f"(?i)[{RESIDUES}]{{{WORD_LENGTH}}}")
+    residues = F.when(has_words, ascii_upper(ascii_only(F.col("residues")))).alias("residues")
+    halves = F.array(*(F.xxhash64(F.lit(half), "residues") for half in (0, 1)))
+    return (
+        join_aggregate(proteins, project_hits(hits).select(*PROTEIN).distinct(), PROTEIN, "left_anti")
+        .select(F.struct(*PROTEIN).alias("name"), residues)
+        .withColumn("hash", F.when(F.col("residues").isNotNull(), halves))
+    )
 
 
 def protein_families(proteins: DataFrame, hits: DataFrame, min_jaccard: Fraction = Fraction(1, 4)) -> DataFrame:
     """Group the proteins without any hit into families by the words of eight residues that they share.
 
     A family is named after its least member. Proteins with equal sequences are compared as one, except that
-    a protein without any word always stands alone.
+    a protein without any word always stands alone. A protein with several sequences has the words of them all;
+    they are cut row by row, so its sequences are never gathered in one place.
     """
-    sequences = F.array_join(F.sort_array(F.collect_set(ascii_upper(ascii_only(F.col("residues"))))), " ")
-    has_words = F.col("residues").rlike(f"[{RESIDUES}]{{{WORD_LENGTH}}}")
-    identity = F.when(has_words, F.col("residues")).otherwise(F.to_json(F.struct(*PROTEIN)))
-    unmatched = materialize(
-        proteins.groupBy(*PROTEIN)
-        .agg(sequences.alias("residues"))
-        .join(project_hits(hits).select(*PROTEIN).distinct(), PROTEIN, "left_anti")
-        .withColumn("digest", F.unhex(F.sha2(identity, 256)))
+    rows = materialize(_unmatched_sequences(proteins, hits))
+    digest = F.array(*(F.bit_xor(F.col("hash")[half]) for half in (0, 1))).alias("digest")
+    names = materialize(rows.select("name", "hash").distinct().groupBy("name").agg(digest, F.count("hash").alias("n")))
+    distinct = (
+        rows.where("residues IS NOT NULL")
+        .join(materialize(names.where("n > 1")), "name", "left")
+        .selectExpr("coalesce(digest, hash) AS digest", "n IS NOT NULL AS is_part", "residues")
+        .distinct()
+        .repartition(task_count(proteins.sparkSession))
     )
-    distinct = unmatched.select("digest", "residues").distinct().repartition(task_count(proteins.sparkSession))
     numbered = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
-    sets = numbered.select("id", "residues").mapInArrow(_with_words, "id bigint, tokens array<bigint>")
-    grouped = with_component(numbered.select("digest", "id"), "id", similar_set_components(sets, min_jaccard))
-    members = materialize(unmatched.join(grouped, "digest").select(*PROTEIN, "component"))
+    ids = numbered.groupBy("digest").agg(F.min("id").alias("id"))
+    parts = join_aggregate(numbered.where("is_part").drop("id"), ids, ["digest"])
+    components = similar_set_components(_words_of(numbered.where("NOT is_part")), min_jaccard, _words_of(parts))
+
+    members = materialize(names.join(with_component(ids, "id", components), "digest").select("name.*", "component"))
     families = members.groupBy("component").agg(
         F.expr("min(struct(genome AS family_genome, protein AS family_protein)) AS least"),
         F.count("*").alias("family_size"),
     )
-    return join_aggregate(members, families, ["component"]).select(*PROTEIN, "least.*", "family_size")
+    grouped = join_aggregate(members, families, ["component"]).select(*PROTEIN, "least.*", "family_size")
+    return grouped.union(names.where("n = 0").selectExpr("name.*", "name.*", "1L"))
 
 
 def conserved_gap_families(families: DataFrame, gap_genes: DataFrame, clusters: DataFrame) -> DataFrame:

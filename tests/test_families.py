@@ -7,15 +7,17 @@ from itertools import combinations
 
 import pytest
 
+from nearloci.kernels.arrays import RESIDUES
 from nearloci.operators.components import (
     connected_components,
     near_equal_set_components,
     similar_set_components,
     with_component,
 )
-from nearloci.operators.families import orderings_for
+from nearloci.operators.families import orderings_for, protein_families
 from nearloci.operators.itemsets import frequent_gene_sets
 from nearloci.queries.patterns import approx_nearest_genomes
+from nearloci.schemas import PROTEINS, RAW_HITS
 from tests.support import bag, frame, stated
 
 
@@ -65,6 +67,27 @@ def test_a_large_family_just_below_the_threshold_equals_brute_force(spark):
     assert links and groups(labelled.collect()) == naive_components(links + [(i, i) for i, _ in sets])
 
 
+def test_a_protein_with_many_sequences_has_the_words_of_them_all(spark):
+    rng = random.Random(10)
+    pool = ["".join(rng.choices(RESIDUES, k=20)) for _ in range(400)]
+    sequences = {
+        "all": [*pool, *pool[:50], pool[0][:12], None],
+        "all_again": [sequence.lower() for sequence in pool],
+        "quarter": pool[:100],
+        "under_a_quarter": pool[100:199],
+        "one": pool[300:301],
+        "one_and_no_word": [pool[300], "MK", None],
+        "two": pool[300:302],
+        "wordless": ["MK", None],
+        "wordless_too": ["MK"],
+    }
+    proteins = frame(spark, [("g", name, row) for name, rows in sequences.items() for row in rows], PROTEINS)
+    families = [["all", "all_again", "quarter"], ["one", "one_and_no_word", "two"]]
+    families += [["under_a_quarter"], ["wordless"], ["wordless_too"]]
+    expected = [("g", name, "g", family[0], len(family)) for family in families for name in family]
+    assert bag(protein_families(proteins, frame(spark, [], RAW_HITS))) == bag(expected)
+
+
 def test_larger_collections_get_more_orderings():
     counts = [orderings_for(n_sets, 512, 0.99) for n_sets in (100, 1000, 10**5, 10**7)]
     assert counts[0] == 1 and counts == sorted(set(counts))
