@@ -2,7 +2,9 @@
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -16,6 +18,7 @@ from nearloci.llm.documents import decoded
 
 TEXTS_AT_ONCE = 32
 WORDS_AT_ONCE = 1024
+RECENT_WORD_BYTES = 48 << 20
 
 # The published split pattern of word-level BPE tokenizers. None of its alternatives matches white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -35,6 +38,28 @@ class Encoded:
     chars_before: np.ndarray
 
 
+class RecentWords:
+    """The token counts of the words seen last, in at most ``max_bytes``. A forgotten word is just encoded again."""
+
+    def __init__(self, count_anew: Callable[[pa.Array], np.ndarray], max_bytes: int = RECENT_WORD_BYTES):
+        self._count_anew, self._max_bytes = count_anew, max_bytes
+        self._words, self._counts = pa.array([], pa.binary()), np.zeros(0, np.int32)
+
+    def count(self, distinct: pa.Array) -> np.ndarray:
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        recurs = places >= 0
+        counts = np.full(len(distinct), -1, np.int32)
+        counts[places[recurs]] = self._counts[recurs]
+        is_new = counts < 0
+        counts[is_new] = self._count_anew(distinct.filter(is_new))
+
+        words = pa.concat_arrays([distinct, self._words.filter(~recurs)])
+        # Each word also takes four bytes for its offset and four for its count.
+        n_kept = np.searchsorted(np.cumsum(pc.binary_length(words).to_numpy() + 8), self._max_bytes, side="right")
+        self._words, self._counts = words[:n_kept], np.append(counts, self._counts[~recurs])[:n_kept]
+        return counts
+
+
 class PipelineEncoder:
     """A ``tokenizers`` JSON file. Its model sees one pre-token at a time, so the boundaries are theirs."""
 
@@ -44,7 +69,8 @@ class PipelineEncoder:
         self._tokenizer.no_padding()
         settings = json.loads(content)
         self.longest_special = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
-        self._encodes_words_alone = _encodes_words_alone(settings)
+        self.encodes_words_alone = _encodes_words_alone(settings)
+        self._recent_words = RecentWords(partial(self._count_each, at_once=WORDS_AT_ONCE))
 
     def encode(self, text: str) -> Encoded:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -55,11 +81,11 @@ class PipelineEncoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each of many short texts. Where it is exact, each distinct word is encoded once."""
-        if not self._encodes_words_alone:
+        if not self.encodes_words_alone:
             return self._count_each(texts, TEXTS_AT_ONCE)
         words = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
         distinct = words.flatten().dictionary_encode()
-        counts = self._count_each(distinct.dictionary.cast(pa.binary()), WORDS_AT_ONCE)[distinct.indices.to_numpy()]
+        counts = self._recent_words.count(distinct.dictionary.cast(pa.binary()))[distinct.indices.to_numpy()]
         return np.diff(np.cumulative_sum(counts, include_initial=True)[words.offsets.to_numpy()])
 
     def _count_each(self, texts: pa.Array, at_once: int) -> np.ndarray:
@@ -91,6 +117,7 @@ class PieceEncoder:
     """A ``sentencepiece`` model. A boundary lies before a space that no piece joins to the character before it."""
 
     longest_special = 0
+    encodes_words_alone = False
 
     def __init__(self, content: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -123,7 +150,9 @@ class TokenizerFile:
             raise ValueError(f"{path} is neither a tokenizers (.json) nor a sentencepiece (.model) file.")
         return cls(Path(path).suffix, Path(path).read_bytes())
 
+    @cached_property
     def encoder(self) -> PipelineEncoder | PieceEncoder:
+        """Made once in each process, so that the tasks of one worker share the words that it has encoded."""
         # A task has one core; the library would start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return PipelineEncoder(self.content) if self.suffix == ".json" else PieceEncoder(self.content)

@@ -10,6 +10,9 @@ wrong near its cuts. Two neighbours are spliced at a place in their overlap wher
 The first chunk starts right, and a tokenizer carries nothing over a boundary. So by induction each chunk is right
 from its splice on. If an overlap has no such place, say because one word fills it, the document is cut anew with
 wider overlaps, until it aligns or fits one chunk.
+
+Only the overlaps need offsets. If just counts are wanted and the tokenizer encodes every word alone, the words between
+a chunk's overlaps are counted like those of a short text, each distinct one being encoded once.
 """
 
 from collections.abc import Iterator
@@ -29,7 +32,7 @@ from nearloci.session import task_count
 from nearloci.workspace import materialize
 
 WIDENING = 8
-SHORT_TEXT_BYTES_AT_ONCE = 16 << 20
+TEXT_BYTES_AT_ONCE = 16 << 20
 
 _COUNTS = f"{KEY_SCHEMA}, n_bytes long, n_tokens long, n_chunks long, overlap long, token_ids array<int>"
 _CHUNK = f"{KEY_SCHEMA}, n_bytes long, start long, is_last boolean"
@@ -74,9 +77,8 @@ def count_tokens(
 
 def _count_whole(texts: DataFrame, tokenizer: Broadcast, with_ids: bool) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for slab in text_slabs(batches, SHORT_TEXT_BYTES_AT_ONCE):
-            encoder = encoder or tokenizer.value.encoder()
+        for slab in text_slabs(batches, TEXT_BYTES_AT_ONCE):
+            encoder = tokenizer.value.encoder
             if with_ids:
                 ids = pa.array([encoder.encode(text).ids for text in decoded(slab["text"])])
                 n_tokens = ids.value_lengths().to_numpy()
@@ -120,20 +122,29 @@ def _encode_chunks(chunks: DataFrame, tokenizer: Broadcast, overlap: int, with_i
     schema = arrow_schema(columns)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for slab in text_slabs(batches):
-            encoder = encoder or tokenizer.value.encoder()
+        for slab in text_slabs(batches, TEXT_BYTES_AT_ONCE):
+            encoder = tokenizer.value.encoder
             rows, guard = slab.drop_columns("text").to_pylist(), encoder.longest_special + 1
-            for row, text in zip(rows, decoded(slab["text"])):
-                encoded = encoder.encode(text)
-                row["n_tokens"], row["ids"] = len(encoded.ids), encoded.ids if with_ids else None
+            by_words = encoder.encodes_words_alone and not with_ids
+            parts = [_edges_and_inside(text, overlap) if by_words else (text, "") for text in decoded(slab["text"])]
+            inside_counts = encoder.count(pa.array([inside for _, inside in parts], pa.binary())).tolist()
+            for row, (edges, inside), n_inside in zip(rows, parts, inside_counts):
+                encoded = encoder.encode(edges)
+                row["n_tokens"], row["ids"] = len(encoded.ids) + n_inside, encoded.ids if with_ids else None
                 row["head"] = _places(encoded, row["start"], guard, overlap - guard)
-                row["tail"] = _places(encoded, row["start"], len(text) - overlap + guard, len(text) - guard)
+                tail = _places(encoded, row["start"] + len(inside), len(edges) - overlap + guard, len(edges) - guard)
+                row["tail"] = {place: n_before + n_inside for place, n_before in tail.items()}
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     return chunks.mapInArrow(encode, columns)
 
 
+def _edges_and_inside(text: str, margin: int) -> tuple[str, str]:
+    """A text without the whole words that lie more than ``margin`` from both its ends, and those words."""
+    start, end = text.find(" ", margin), text.rfind(" ", 0, max(len(text) - margin, 0))
+    return (text[:start] + text[end:], text[start:end]) if 0 <= start < end else (text, "")
+
+
 def _places(encoded: Encoded, start: int, low: int, high: int) -> dict[int, int]:
     """The tokens before each boundary in a range, under a digest of its place and of what follows up to the next."""
     inside = (low <= encoded.chars_before) & (encoded.chars_before <= high)

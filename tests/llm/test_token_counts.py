@@ -1,10 +1,13 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 
 from nearloci.llm import queries
+from nearloci.llm.encoders import RecentWords
 from nearloci.llm.token_counts import count_tokens
 from tests.llm.corpus import documents, odd_rows, prose, read_rows, tokenizer_path
 from tests.support import bag
@@ -58,6 +61,19 @@ def test_odd_rows_count_like_one_call(odd_docs):
     assert counted(odd_docs, WORD_LEVEL, chunk_chars=300, overlap=100) == expected
 
 
+def test_words_are_encoded_again_only_once_they_are_forgotten():
+    encoded = []
+
+    def count_letters(words):
+        encoded.append(words.to_pylist())
+        return np.array([len(word) for word in encoded[-1]], np.int32)
+
+    recent = RecentWords(count_letters, max_bytes=32)
+    for batch in ([b"a", b"bb"], [b"ccc", b"a"], [], [b"dddd"], [b"bb", b"a", b"ccc"], [b"x" * 99, b""]):
+        assert recent.count(pa.array(batch, pa.binary())).tolist() == [len(word) for word in batch]
+    assert encoded == [[b"a", b"bb"], [b"ccc"], [], [b"dddd"], [b"bb"], [b"x" * 99, b""]]
+
+
 def test_an_empty_table_stays_empty(no_docs):
     assert not counted(no_docs, WORD_LEVEL)
 
