@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from nearloci.llm.documents import decoded
 
@@ -137,22 +138,21 @@ class PieceEncoder:
         return np.array([len(self._processor.encode(text)) for text in decoded(texts)], np.int64)
 
 
-@dataclass(frozen=True)
-class TokenizerFile:
-    """A tokenizer's file in memory, a few megabytes, so that executors need no copy of their own."""
-
-    suffix: str
-    content: bytes
+class SharedTokenizer:
+    """A tokenizer's file, a few megabytes, sent to the executors so that they need no copy of their own."""
 
-    @classmethod
-    def read(cls, path: str) -> "TokenizerFile":
-        if Path(path).suffix not in (".json", ".model"):
+    def __init__(self, spark: SparkSession, path: str):
+        self._kind = {".json": PipelineEncoder, ".model": PieceEncoder}.get(Path(path).suffix)
+        if self._kind is None:
             raise ValueError(f"{path} is neither a tokenizers (.json) nor a sentencepiece (.model) file.")
-        return cls(Path(path).suffix, Path(path).read_bytes())
+        # Unlike a task, a broadcast carries no code, so it may hold no class of this package.
+        self._shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
 
-    @cached_property
     def encoder(self) -> PipelineEncoder | PieceEncoder:
-        """Made once in each process, so that the tasks of one worker share the words that it has encoded."""
-        # A task has one core; the library would start a thread for each of the machine's.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return PipelineEncoder(self.content) if self.suffix == ".json" else PieceEncoder(self.content)
+        """Kept with each worker's own copy of the file, so that its tasks share the words that it has encoded."""
+        local = self._shared.value
+        if "encoder" not in local:
+            # A task has one core; the library would start a thread for each of the machine's.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            local["encoder"] = self._kind(local["content"])
+        return local["encoder"]

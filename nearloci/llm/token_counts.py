@@ -22,12 +22,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearloci.llm.documents import KEY, KEY_SCHEMA, arrow_schema, decoded, keyed_bytes, replace_text, text_slabs
-from nearloci.llm.encoders import Encoded, TokenizerFile
+from nearloci.llm.encoders import Encoded, SharedTokenizer
 from nearloci.session import task_count
 from nearloci.workspace import materialize
 
@@ -59,7 +58,7 @@ def count_tokens(
     """
     if chunk_chars < 1 or overlap < 1:
         raise ValueError("Chunks and overlaps need at least one character.")
-    tokenizer = docs.sparkSession.sparkContext.broadcast(TokenizerFile.read(tokenizer_path))
+    tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     texts = keyed_bytes(docs)
     counts = _count_whole(texts.where(F.length("text") <= chunk_chars), tokenizer, with_ids)
     pending = texts.where(F.length("text") > chunk_chars)
@@ -75,10 +74,10 @@ def count_tokens(
         overlap *= WIDENING
 
 
-def _count_whole(texts: DataFrame, tokenizer: Broadcast, with_ids: bool) -> DataFrame:
+def _count_whole(texts: DataFrame, tokenizer: SharedTokenizer, with_ids: bool) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in text_slabs(batches, TEXT_BYTES_AT_ONCE):
-            encoder = tokenizer.value.encoder
+            encoder = tokenizer.encoder()
             if with_ids:
                 ids = pa.array([encoder.encode(text).ids for text in decoded(slab["text"])])
                 n_tokens = ids.value_lengths().to_numpy()
@@ -116,14 +115,14 @@ def _chunks(texts: DataFrame, stride: int, overlap: int) -> DataFrame:
     return distinct.repartition(task_count(texts.sparkSession), *KEY, "start")
 
 
-def _encode_chunks(chunks: DataFrame, tokenizer: Broadcast, overlap: int, with_ids: bool) -> DataFrame:
+def _encode_chunks(chunks: DataFrame, tokenizer: SharedTokenizer, overlap: int, with_ids: bool) -> DataFrame:
     """Each chunk's ``n_tokens``, and for its ``head`` and ``tail`` overlap the tokens before each place to splice."""
     columns = f"{_CHUNK}, n_copies long, n_tokens long, ids array<int>, head map<long, long>, tail map<long, long>"
     schema = arrow_schema(columns)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in text_slabs(batches, TEXT_BYTES_AT_ONCE):
-            encoder = tokenizer.value.encoder
+            encoder = tokenizer.encoder()
             rows, guard = slab.drop_columns("text").to_pylist(), encoder.longest_special + 1
             by_words = encoder.encodes_words_alone and not with_ids
             parts = [_edges_and_inside(text, overlap) if by_words else (text, "") for text in decoded(slab["text"])]
