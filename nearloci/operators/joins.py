@@ -29,13 +29,16 @@ def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how
     return rows.join(per_key.hint("rebalance"), list(keys), how)
 
 
-def join_in_blocks(left: DataFrame, left_id: str, right: DataFrame, right_id: str, keys: Sequence[str]) -> DataFrame:
+def join_in_blocks(
+    left: DataFrame, left_id: str, right: DataFrame, right_id: str, keys: Sequence[str], block_rows: int | None = None
+) -> DataFrame:
     """Join on ``keys`` that may have many rows on both sides. Reads ``right`` twice.
 
     Adaptive execution sees only a join's input, which is small next to such a key's pairs. So the key's rows are cut
-    into blocks by their ids, about ``BLOCK_ROWS`` on the right, and each pair of blocks is placed on its own.
+    into blocks by their ids, and each pair of blocks is placed on its own. A block has about ``block_rows`` on the
+    right, by default ``BLOCK_ROWS``.
     """
-    n_blocks = F.ceil(F.count("*") / BLOCK_ROWS).alias("_n_blocks")
+    n_blocks = F.ceil(F.count("*") / (block_rows or BLOCK_ROWS)).alias("_n_blocks")
     hot = materialize(right.groupBy(*keys).agg(n_blocks).where("_n_blocks > 1"))
     if hot.isEmpty():
         return left.join(right, list(keys))

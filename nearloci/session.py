@@ -4,7 +4,7 @@ import math
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -80,6 +80,11 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a query's shuffle files go as soon as it ends. This suits steps that end in stored tables."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 @contextmanager
 def coarse_listing(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark lists many paths in a few tasks, instead of starting a task for each."""
