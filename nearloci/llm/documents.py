@@ -47,6 +47,11 @@ def keyed_bytes(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(*key_columns(), whole_text().cast("binary").alias("text"), *more)
 
 
+def seeded_digest(seed: int, id_column: str) -> Column:
+    """The SHA-256 of ``SEED:ID`` in hex, for choices that every run makes alike. A null id counts as empty."""
+    return F.sha2(F.concat_ws("", F.lit(f"{seed}:"), F.col(id_column).cast("string")), 256)
+
+
 def corpus_order() -> list[Column]:
     """Which of two keyed documents is the earlier: by id, null last, then by the hash of the text."""
     return [F.isnull("doc_id").alias("has_no_id"), F.col("doc_id"), F.col("text_hash")]
@@ -95,6 +100,18 @@ def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return keyed.join(wanted.select(F.struct(*KEY).alias(key)), key, "left_semi").dropDuplicates([key]).drop(key)
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the UTF-8 ``text`` to ``wanted``, which has one row per key.
+
+    The other texts stay where they are, unless the keys are too many to broadcast.
+    """
+    wanted = materialize(wanted.withColumn("key", F.struct(*KEY)))
+    texts = docs.select(join_key(key_columns(), KEY_SCHEMA).alias("key"), whole_text().cast("binary").alias("text"))
+    if (few := broadcast_if_small(wanted.select("key"))) is not None:
+        texts = texts.join(few, "key", "left_semi")
+    return texts.dropDuplicates(["key"]).join(wanted.hint("merge"), "key").drop("key")
+
+
 def join_key(fields: Sequence[Column], schema: str) -> Column:
     """A struct whose fields are all nullable. A join would cast any other, and couldn't share a shuffle on it."""
     return F.struct(*fields).cast(StructType.fromDDL(schema))

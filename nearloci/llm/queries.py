@@ -1,17 +1,22 @@
 """The corpus operators with standard settings, each on a whole table in a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url,
-html) and ``benchmark`` (item_id, text). The operators say what becomes of nulls, repeated rows and empty tables.
+html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). The operators say what becomes of nulls,
+repeated rows and empty tables.
 """
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearloci.llm import web
+from nearloci.llm.centroid_clustering import cluster_embeddings
 from nearloci.llm.decontamination import find_contamination
 from nearloci.llm.documents import whole_text
+from nearloci.llm.importance_resampling import draw, fit_importance, importance_weights
+from nearloci.llm.jaccard_join import JaccardJoin
 from nearloci.llm.language_id import identify_languages, train_text_model
 from nearloci.llm.line_dedup import remove_repeated_lines
 from nearloci.llm.mixing import document_sizes, plan_mix
@@ -131,3 +136,31 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items, digest = F.size("item_ids").cast("long").alias("n_items"), F.sha2(items, 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
+
+
+def centroid_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every 64-dimensional embedding among 40, after five rounds, with the inertia and the centroid."""
+    embeddings = read_table(spark, folder, "embeddings")
+    members, clusters = cluster_embeddings(embeddings, n_dimensions=64, n_clusters=40, n_rounds=5, seed=2)
+    (inertia,) = clusters.agg(F.sum("inertia")).first()
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    joined = members.join(F.broadcast(described), "cluster")
+    return joined.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of distinct three-word shingles, and its group at a Jaccard index of 0.9."""
+    join = JaccardJoin.build(read_table(spark, folder, "documents"), shingle_words=3, threshold=Fraction(9, 10))
+    return join.groups().drop("text_hash")
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is in the quarter that is drawn by that."""
+    docs = read_table(spark, folder, "documents")
+    weights = importance_weights(docs, fit_importance(docs, read_table(spark, folder, "benchmark")))
+    return draw(weights, Fraction(1, 4), seed=7).select("doc_id", "n_features", "weight", "score", "rank")

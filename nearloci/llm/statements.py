@@ -4,5 +4,5 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The query in ``sql/<name>.sql``, over the tables ``documents``, ``pages`` and ``benchmark``."""
+    """The query in ``sql/<name>.sql``, over the tables that :mod:`.queries` lists."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

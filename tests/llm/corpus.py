@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their texts, names and addresses are made up."""
 
+import math
 import os
 import random
 import re
@@ -19,6 +20,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING_NAMES = [
     *("text_hash", "_key0", "_KEY1", "_found0", "_use0", "key", "count", "start", "end", "spans", "offset", "size"),
     *("lines", "words", "language", "name", "label", "score", "kept", "fingerprint", "origin", "others", "row", "a.b"),
+    *("id", "rank", "weight", "vector", "cluster", "distance", "component", "n_shingles", "n_words"),
 ]
 
 # Each invented language has its own function words and syllables.
@@ -69,6 +71,19 @@ def odd_rows(long_words: int = 60_000) -> list[tuple]:
     ]
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return frame(spark, rows, "vec_id long, embedding array<float>")
+
+
+def odd_vectors(n_dimensions: int) -> list[tuple]:
+    """Vectors on a coarse grid, so that distances tie, among unusable ones, null ids and repeated rows."""
+    rng = random.Random(11)
+    rows = [(number, [rng.randint(-2, 2) / 256 for _ in range(n_dimensions)]) for number in range(150)]
+    rest = [0.5] * (n_dimensions - 1)
+    unusable = [None, [], rest, [*rest, 0, 0], *([*rest, x] for x in (None, math.nan, math.inf, -math.inf))]
+    return [*rows, *enumerate(unusable, 200), rows[3], (3, rows[4][1]), (None, rows[5][1]), (-7, [*rest, -900.25])]
+
+
 def write_tables(folder: Path, **tables: pa.Table) -> str:
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")

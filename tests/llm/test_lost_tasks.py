@@ -13,6 +13,9 @@ JOBS = [
     queries.warc_round_trip,
     queries.substring_dedup,
     queries.benchmark_contamination,
+    queries.centroid_clusters,
+    queries.jaccard_groups,
+    queries.importance_sample,
 ]
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from nearloci.llm import queries
 from nearloci.llm.statements import statement
-from tests.llm.corpus import documents, odd_rows, prose, write_tables
+from tests.llm.corpus import documents, embeddings, odd_rows, odd_vectors, prose, write_tables
 from tests.support import bag
 
 STATED = {
@@ -16,6 +16,8 @@ STATED = {
     "base_quality_counts": queries.quality_rules,
     "warc_round_trip": queries.warc_round_trip,
     "benchmark_contamination": queries.benchmark_contamination,
+    "centroid_clusters": queries.centroid_clusters,
+    "jaccard_groups": queries.jaccard_groups,
 }
 
 
@@ -29,6 +31,7 @@ def odd_folder(spark, tmp_path_factory):
         documents=documents(spark, rows).toArrow(),
         pages=pa.table({"page_id": range(2 * len(texts)), "url": texts[::-1] * 2, "html": texts * 2}),
         benchmark=pa.table({"item_id": range(len(items)), "text": items}),
+        embeddings=embeddings(spark, [(number, row[1]) for number, row in enumerate(odd_vectors(64))]).toArrow(),
     )
 
 
@@ -37,7 +40,7 @@ def odd_folder(spark, tmp_path_factory):
 def test_a_query_returns_what_its_sql_states(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     with duckdb.connect() as connection:
-        for table in ("documents", "pages", "benchmark"):
+        for table in ("documents", "pages", "benchmark", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{folder}/{table}.parquet'")
         expected = connection.sql(statement(name)).to_arrow_table()
     result = STATED[name](spark, folder).toArrow().select(range(expected.num_columns))
