@@ -65,6 +65,25 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def repeat_flags(values: Column) -> Column:
+    """For each element of an array, whether an earlier one equals it. Only an array with repeats has to be sorted."""
+
+    def flag_neighbours(ranked: Column) -> Column:
+        def flag(entry: Column, rank: Column) -> Column:
+            return F.struct(entry["place"], entry["value"].eqNullSafe(F.get(ranked, rank - 1)["value"]).alias("flag"))
+
+        return F.sort_array(F.transform(ranked, flag))["flag"]
+
+    def flag_all(listed: Column) -> Column:
+        placed = F.transform(listed, lambda value, place: F.struct(value.alias("value"), place.alias("place")))
+        has_repeats = F.size(F.array_distinct(listed)) < F.size(listed)
+        flags = F.transform(F.array(F.sort_array(placed)), flag_neighbours)[0]
+        return F.when(has_repeats, flags).otherwise(F.array_repeat(F.lit(False), F.size(listed)))
+
+    # An array that is the argument of a lambda is computed once, however often the body mentions it.
+    return F.transform(F.array(values), flag_all)[0]
+
+
 def parse_field(text: Column, kind: DataType) -> Column:
     """Read a field as ``kind``; null if it is empty, not a plain number, or too large for the type."""
     if isinstance(kind, StringType):

@@ -5,12 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from nearloci.kernels.arrays import RESIDUES, ranges, run_starts
+from nearloci.kernels.arrays import ranges, run_starts
 from nearloci.kernels.placements import CELLS_AT_ONCE, ProteinSlab, score_matrices
 
-# Percent of each of ACDEFGHIKLMNPQRSTVWY in known proteins, which the scores are odds against.
-BACKGROUND = (7.9, 1.5, 5.4, 6.7, 4.0, 7.0, 2.3, 5.9, 5.9, 9.6, 2.4, 4.1, 4.8, 4.0, 5.4, 6.8, 5.4, 6.7, 1.1, 3.0)
-
 # The prior odds, in bits, against a match being due to composition alone.
 BIAS_PRIOR_BITS = 8.0
 
@@ -18,12 +15,15 @@ BIAS_PRIOR_BITS = 8.0
 BOUND_UNIT = 8
 # Reported scores are rounded, which can lift one by this many bits.
 ROUNDING_BITS = 0.05
+# How many cells of an alignment's table are kept at a time, to trace its path back.
+TRACED_CELLS = 1 << 23
+
+_NEVER = -(1 << 61)
 
 
-def _length_terms(n: np.ndarray, n_positions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """In bits, for proteins of ``n`` residues: the base score, a domain's cost, and its credit per residue covered."""
-    stay, move = np.log2(n / (n + 3)), np.log2(3 / (n + 3))
-    return move + n * stay - n * np.log2(n / (n + 1)) + np.log2(n + 1), 3 + 2 * np.log2(n_positions) - move, -stay
+def _domain_cost(n_residues: np.ndarray, n_positions: int) -> np.ndarray:
+    """In millibits: the choice of a stretch of the profile, and of a place in the protein."""
+    return np.rint(1000 * np.log2(n_positions * (n_positions + 1) * (n_residues + 3) / 3)).astype(np.int64)
 
 
 def _within_reach(slab: ProteinSlab, match: np.ndarray, transitions: np.ndarray, cutoff: float) -> np.ndarray:
@@ -31,9 +31,9 @@ def _within_reach(slab: ProteinSlab, match: np.ndarray, transitions: np.ndarray,
 
     Further domains count only if the best gains more than it costs, so it must do that or reach the cutoff alone.
     """
-    base, cost, credit = _length_terms(np.maximum(slab.lengths, 1), len(match))
-    needed = np.floor((cost + np.minimum(cutoff - ROUNDING_BITS - base, 0)) * 1000 / BOUND_UNIT)
-    ceiling = int(cost.max() * 1000 / BOUND_UNIT) + 1
+    cost = _domain_cost(slab.lengths, len(match))
+    needed = np.floor((cost + 1000 * min(cutoff - ROUNDING_BITS, 0)) / BOUND_UNIT)
+    ceiling = int(cost.max() / BOUND_UNIT) + 1
     # Below the ceiling, a path has lost everything after this many inserted residues.
     spare = ceiling * BOUND_UNIT + transitions[:, 1] + transitions[:, 3]
     longest = np.clip(spare / np.maximum(-transitions[:, 4], 1e-9) + 1, 1, max(slab.lengths.max(), 1)).astype(int)
@@ -41,110 +41,169 @@ def _within_reach(slab: ProteinSlab, match: np.ndarray, transitions: np.ndarray,
     def rounded_up(millibits: np.ndarray) -> np.ndarray:
         return np.clip(np.ceil(millibits / BOUND_UNIT), -ceiling, ceiling).astype(np.min_scalar_type(-4 * ceiling))
 
-    credits = rounded_up(1000 * credit * np.minimum(slab.lengths, [[1], [longest.max()]]))
-    cuts = slab.starts[run_starts(slab.starts // CELLS_AT_ONCE)[1:]]
-    bounds = [
-        _score_bounds(codes, credits.take(owners, axis=1), rounded_up(match), rounded_up(transitions), longest, ceiling)
-        for codes, owners in zip(np.split(slab.codes, cuts), np.split(slab.owner, cuts))
-    ]
+    parts = np.split(slab.codes, slab.starts[run_starts(slab.starts // CELLS_AT_ONCE)[1:]])
+    bounds = [_score_bounds(codes, rounded_up(match), rounded_up(transitions), longest, ceiling) for codes in parts]
     return np.flatnonzero((np.maximum.reduceat(np.concatenate(bounds), slab.starts) >= needed) & (slab.lengths > 0))
 
 
 def _score_bounds(
-    codes: np.ndarray, credits: np.ndarray, match: np.ndarray, moves: np.ndarray, longest: np.ndarray, ceiling: int
+    codes: np.ndarray, match: np.ndarray, moves: np.ndarray, longest: np.ndarray, ceiling: int
 ) -> np.ndarray:
-    """The Viterbi recurrence on small integers, without tracking paths and cut off at ``ceiling``, for each residue.
-
-    ``credits`` are what a residue earns if it is matched, and at most what an insertion that ends in it earns.
-    """
+    """The Viterbi recurrence on small integers, without tracking paths and cut off at ``ceiling``, for each residue."""
     codes = codes.astype(np.intp)
     entering, deleted, best, fresh = np.zeros((4, len(codes)), match.dtype)
     highest = fresh + ceiling
     for emission, (mm, mi, md, im, ii, dm, dd), most in zip(match, moves.tolist(), longest.tolist()):
-        matched = np.minimum(entering + emission.take(codes, mode="wrap") + credits[0], highest)
+        matched = np.minimum(entering + emission.take(codes, mode="wrap"), highest)
         np.maximum(best, matched, out=best)
         inserted = matched[:-1] + max(mi + im, -ceiling)
         for step in (1 << power for power in range((most - 1).bit_length())):
             np.maximum(inserted[step:], inserted[:-step] + max(step * ii, -ceiling), out=inserted[step:])
         onward = np.maximum(matched + mm, deleted + dm)
-        np.maximum(onward[1:], inserted + credits[1, 1:], out=onward[1:])
+        np.maximum(onward[1:], inserted, out=onward[1:])
         np.maximum(onward[:-1], fresh[1:], out=entering[1:])
         deleted = np.maximum(matched + md, deleted + dd)
     return best
 
 
+def _advance(
+    matched: np.ndarray, deleted: np.ndarray, fresh: np.ndarray, moves: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One Viterbi step for all residues at once: the best ways into the next position's match and its deletion."""
+    mm, mi, md, im, ii, dm, dd = moves
+    ramp = np.arange(len(matched)) * ii
+    onward = np.maximum(matched + mm, deleted + dm)
+    np.maximum(onward[1:], (np.maximum.accumulate(matched - ramp) + ramp)[:-1] + (mi + im), out=onward[1:])
+    return np.append(fresh[0], np.maximum(fresh[1:], onward[:-1])), np.maximum(matched + md, deleted + dd)
+
+
+def _floors(lengths: np.ndarray, height: int) -> np.ndarray:
+    """Lifts each sequence's cells higher than the previous one's can reach, so that no path crosses between them."""
+    return np.repeat(np.arange(len(lengths)) * (int(height) + 1), lengths)
+
+
+def _best_endings(
+    codes: np.ndarray, lengths: np.ndarray, match: np.ndarray, transitions: np.ndarray, head_start: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each residue, the score and first offset of the best local alignment that ends in matching it.
+
+    A path begins with the ``head_start`` of its first residue. A cell holds its score times ``unit`` plus the offset
+    at which its path began, so each maximum carries the start along.
+    """
+    unit, floors = int(lengths.max()), _floors(lengths, head_start.max() + np.abs(match).max(axis=1).sum())
+    entering = fresh = (floors + head_start) * unit + ranges(np.zeros_like(lengths), lengths)
+    best = deleted = np.full(len(codes), _NEVER)
+    for emission, moves in zip(match * unit, transitions * unit):
+        matched = entering + emission.take(codes)
+        best = np.maximum(best, matched)
+        entering, deleted = _advance(matched, deleted, fresh, moves)
+    score, begin = np.divmod(best, unit)
+    return score - floors, begin
+
+
+def _best_so_far(scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each residue, the highest score up to it in its sequence, and the last offset that has it."""
+    unit, floors = int(lengths.max()), _floors(lengths, np.ptp(scores))
+    best, offset = np.divmod(np.maximum.accumulate((floors + scores) * unit + ranges(0 * lengths, lengths)), unit)
+    return best - floors, offset
+
+
 def best_local_alignments(
     codes: np.ndarray, lengths: np.ndarray, match: np.ndarray, transitions: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Viterbi score, first and last offset of the best local alignment to each of the sequences in ``codes``.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The Viterbi score of the best local alignment to each of the non-empty sequences in ``codes``, and its path.
 
-    The profile is walked position by position, with all residues at once. A cell holds its score times
-    ``unit`` plus the offset at which its path began, so each maximum carries the start along. Every
-    sequence's cells sit higher than the previous one's can reach, so no path crosses between sequences.
+    A path gives, for each position of the profile, the offset of the residue that is matched there, or -1.
     """
     firsts = np.cumsum(lengths) - lengths
-    place = np.arange(len(codes))
-    offset = place - np.repeat(firsts, lengths)
-    unit = int(lengths.max())
-    floor = np.repeat(np.arange(len(lengths)), lengths) * (int(np.abs(match).max(axis=1).sum()) + 1) * unit
-    fresh, impossible = floor + offset, np.full(len(codes), -(1 << 61))
-    entering, deleted, inserted, best = fresh.copy(), impossible, impossible.copy(), impossible
-    for emission, (mm, mi, md, im, ii, dm, dd) in zip(match * unit, transitions * unit):
-        matched = entering + emission.take(codes)
+    cuts = run_starts(firsts * len(match) // TRACED_CELLS)[1:]
+    parts = zip(np.split(codes, firsts[cuts]), np.split(lengths, cuts))
+    scores, paths = zip(*(_traced(*part, match, transitions) for part in parts))
+    return np.concatenate(scores), np.concatenate(paths)
+
+
+def _traced(
+    codes: np.ndarray, lengths: np.ndarray, match: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Here a cell carries the number of its path's last match along, and each match notes the one before it."""
+    longest, firsts, offsets = int(lengths.max()), np.cumsum(lengths) - lengths, ranges(0 * lengths, lengths)
+    unit, floors = len(match) * longest + 1, _floors(lengths, np.abs(match).max(axis=1).sum())
+    entering = fresh = floors * unit
+    best = deleted = np.full(len(codes), _NEVER)
+    previous = np.empty((len(match), len(codes)), np.min_scalar_type(-unit))
+    for position, (emission, moves) in enumerate(zip(match, transitions * unit)):
+        score, previous[position] = np.divmod(entering, unit)
+        matched = (score + emission.take(codes)) * unit + position * longest + offsets + 1
         best = np.maximum(best, matched)
-        ramp = place * ii
-        inserted[1:] = (np.maximum.accumulate(matched - ramp) + ramp)[:-1] + mi
-        onward = np.maximum(np.maximum(matched + mm, inserted + im), deleted + dm)
-        entering[1:] = np.maximum(fresh[1:], onward[:-1])
-        deleted = np.maximum(matched + md, deleted + dd)
-    score, begin = np.divmod(best - floor, unit)
-    top, end = np.divmod(np.maximum.reduceat(score * unit + offset, firsts), unit)
-    return top, begin[firsts + end], end
+        entering, deleted = _advance(matched, deleted, fresh, np.maximum(moves, _NEVER // len(codes) // unit * unit))
+
+    scores, cells = np.divmod(np.maximum.reduceat(best, firsts), unit)
+    paths, rows = np.full((len(lengths), len(match)), -1), np.arange(len(lengths))
+    while len(rows):
+        positions, places = np.divmod(cells - 1, longest)
+        paths[rows, positions] = places
+        cells = previous[positions, firsts[rows] + places].astype(np.int64)
+        rows, cells = rows[cells > 0], cells[cells > 0]
+    return scores - floors[firsts], paths
 
 
 def _domains(
     slab: ProteinSlab, match: np.ndarray, transitions: np.ndarray, cutoff: float | None
 ) -> Iterator[dict[str, np.ndarray]]:
-    """Each protein's best alignment, and further ones to its left and right while they add to the score."""
-    composition = np.logaddexp2.reduce(match / 1000, axis=0) - np.log2(len(match))
-    # Half of all alignments begin at the first position and half end at the last; the rest do so anywhere.
-    with_ends = match.copy()
-    np.add.at(with_ends, [0, -1], round(1000 * np.log2(len(match))))
-
-    protein = np.flatnonzero(slab.lengths) if cutoff is None else _within_reach(slab, with_ends, transitions, cutoff)
-    left, right, is_first = slab.starts[protein], slab.starts[protein] + slab.lengths[protein], True
-    while len(protein):
-        codes = slab.codes[ranges(left, right - left)]
-        raw, begin, end = best_local_alignments(codes, right - left, with_ends, transitions)
-        (base, cost, credit), span = _length_terms(slab.lengths[protein], len(match)), end - begin + 1
-        gain = raw / 1000 - cost + span * credit
-        letters = composition[slab.codes[ranges(left + begin, span)]]
-        found = {
-            "protein_row": protein,
-            "ali_from": left + begin - slab.starts[protein] + 1,
-            "ali_to": left + end - slab.starts[protein] + 1,
-            "base": base,
-            "gain": gain,
-            "bias": np.logaddexp2(0, np.add.reduceat(letters, np.cumsum(span) - span) - BIAS_PRIOR_BITS),
+    """The domains of each protein that don't overlap and together score highest, from the last to the first.
+
+    Each pass lets an alignment begin with the best total that the pass before it reached further left, and so allows
+    one more domain. A protein drops out when that changes nothing.
+    """
+    proteins = np.flatnonzero(slab.lengths) if cutoff is None else _within_reach(slab, match, transitions, cutoff)
+    if not len(proteins):
+        return
+    lengths = slab.lengths[proteins]
+    codes, firsts = slab.codes[ranges(slab.starts[proteins], lengths)], np.cumsum(lengths) - lengths
+    cost = np.repeat(_domain_cost(lengths, len(match)), lengths)
+
+    head_start, total, begin, end = np.zeros((4, len(codes)), np.int64)
+    rows, best_single = np.arange(len(proteins)), None
+    while len(rows):
+        sizes, at = lengths[rows], ranges(firsts[rows], lengths[rows])
+        score, begin[at] = _best_endings(codes[at], sizes, match, transitions, head_start[at])
+        total[at], end[at] = _best_so_far(score - cost[at], sizes)
+        best_single = total[firsts + lengths - 1] if best_single is None else best_single
+        reached = np.roll(total[at].clip(min=0), 1)
+        reached[np.cumsum(sizes) - sizes] = 0
+        rows = rows[np.logical_or.reduceat(reached > head_start[at], np.cumsum(sizes) - sizes)]
+        head_start[at] = reached
+
+    composition = np.append(0, np.cumsum((np.logaddexp2.reduce(match / 1000, axis=0) - np.log2(len(match)))[codes]))
+    rows, limit = np.arange(len(proteins)), firsts + lengths - 1
+    while len(rows):
+        last = firsts[rows] + end[limit]
+        first = firsts[rows] + begin[last]
+        yield {
+            "protein_row": proteins[rows],
+            "ali_from": first - firsts[rows] + 1,
+            "ali_to": last - firsts[rows] + 1,
+            "millibits": total[limit] - head_start[first],
+            "best_millibits": best_single[rows],
+            "bias": np.logaddexp2(0, composition[last + 1] - composition[first] - BIAS_PRIOR_BITS).round(3),
         }
-        yield {name: values[(gain > 0) | is_first] for name, values in found.items()}
-        left, right = np.concatenate([left, left + end + 1]), np.concatenate([left + begin, right])
-        goes_on = np.tile(gain > 0, 2) & (left < right)
-        protein, left, right, is_first = np.tile(protein, 2)[goes_on], left[goes_on], right[goes_on], False
+        rows, limit = rows[head_start[first] > 0], first[head_start[first] > 0] - 1
+
+
+def transition_matrices(profiles: pa.Table) -> list[np.ndarray]:
+    """For each profile, the scores of the seven moves out of each position."""
+    return [moves.values.flatten().to_numpy().reshape(-1, 7).astype(np.int64) for moves in profiles["transitions"]]
 
 
 def find_domains(residues: pa.Array, profiles: pa.Table, prefilter: bool) -> Iterator[dict[str, np.ndarray]]:
     """The domains of each profile in each protein.
 
-    A protein scores ``base`` plus the ``gain`` of its domains, in bits, under the multi-hit model with a
-    length-dependent background of Eddy (PLoS Comput Biol 4:e1000069, 2008). ``bias`` is what a domain owes to
-    its composition. With ``prefilter``, proteins that can't reach the profile's ``min_score`` may be left out.
+    A protein scores the sum of its domains' ``millibits``. ``best_millibits`` is the score of its best single domain,
+    which may span several of those, and ``bias`` is what a domain owes to its composition, in bits. With
+    ``prefilter``, proteins that can't reach the profile's ``min_score`` may be left out.
     """
     slab = ProteinSlab(residues)
-    rarity = np.append(np.rint(-1000 * np.log2(np.array(BACKGROUND) * len(RESIDUES) / sum(BACKGROUND))), 0)
-    for number, scores in enumerate(score_matrices(profiles)):
-        match = scores + rarity.astype(np.int64)
-        transitions = profiles["transitions"][number].values.flatten().to_numpy().reshape(len(scores), -1)
+    for number, (match, transitions) in enumerate(zip(score_matrices(profiles), transition_matrices(profiles))):
         cutoff = profiles["min_score"][number].as_py() if prefilter else None
-        for found in _domains(slab, match, transitions.astype(np.int64), cutoff):
-            yield {**found, "profile_row": np.full(len(found["gain"]), number)}
+        for found in _domains(slab, match.astype(np.int64), transitions, cutoff):
+            yield {**found, "profile_row": np.full(len(found["bias"]), number)}

@@ -1,7 +1,8 @@
 """Profile search with insertions, deletions and several domains, above the library's trusted cutoffs.
 
-Scores are those of the best alignments (Viterbi), so they are a little below those of tools that sum over
-all alignments.
+A domain aligns a stretch of a protein of ``L`` residues with a stretch of a profile of ``M`` positions, from match to
+match. It scores the bits of its matches and moves, less ``log2(M (M + 1) (L + 3) / 3)`` for the choice of the two
+stretches. Scores are those of the best alignments (Viterbi), so they are below those of tools that sum over all.
 """
 
 from functools import partial
@@ -9,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.functions.text import first_word, parse_field
+from nearloci.functions.text import computed_once, first_word, parse_field
 from nearloci.kernels.alignments import find_domains
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.library import ProfileLibrary
@@ -18,15 +19,13 @@ from nearloci.operators.search import searchable
 from nearloci.schemas import DOUBLE, HIT
 from nearloci.sources.profiles import COST, MILLIBITS, POSITION_LINE, SPACE, model_lines, tagged_word
 
-# -ln(p) of the moves m->m, m->i, m->d, i->m, i->i, d->m and d->d, for positions whose own can't be read.
-DEFAULT_TRANSITIONS = "0.02 4.6 4.6 0.62 0.77 0.49 0.96"
-
-_TRANSITION_LINE = rf"\n{SPACE}*+({COST}(?:{SPACE}++{COST}){{6}})(?!{SPACE}*+\S)"
-_IMPOSSIBLE_MOVE = -100_000
+# A position's third line has -ln(p) of the moves m->m, m->i, m->d, i->m, i->i, d->m and d->d.
+_TRANSITION_LINE = rf"\A(?:[^\n]*+\n){{2}}{SPACE}*+({COST}(?:{SPACE}++{COST}){{6}})(?!{SPACE}*+\S)"
+_IMPOSSIBLE_MOVE = -2_000_000
 
 
 def _transition_lines() -> Column:
-    """For each position in order, the transition line among the two that follow its own; empty if there is none."""
+    """For each position in order, its transition line; empty if it can't be read."""
     further_line = rf"\n(?!{SPACE}*+{POSITION_LINE})[^\n]*+"
     blocks = model_lines(rf"{POSITION_LINE}(?!\S)[^\n]*+(?:{further_line}){{0,2}}")
 
@@ -36,22 +35,30 @@ def _transition_lines() -> Column:
     return F.sort_array(F.transform(blocks, numbered))["line"]
 
 
+def with_transitions(profiles: DataFrame) -> DataFrame:
+    """Add the scores of the ``transitions``, and the positions at which they are ``unreadable``."""
+    score = f"int(least(greatest(rint(-{MILLIBITS} * try_cast(cost AS double) / ln(2)), {_IMPOSSIBLE_MOVE}), 0))"
+    return profiles.withColumn("moves", computed_once(_transition_lines())).selectExpr(
+        *profiles.columns,
+        rf"transform(moves, line -> transform(split(line, r'\s+'), cost -> {score})) AS transitions",
+        "array_compact(transform(moves, (line, i) -> IF(line = '', i + 1, NULL))) AS unreadable",
+    )
+
+
 def gapped_library(profiles: DataFrame) -> ProfileLibrary:
     """A library with transition scores, trusted cutoffs and the parameters of the chance scores.
 
-    A position without a readable transition line gets the default moves, and is listed in ``default_moves_at``.
+    Profiles without a trusted cutoff, or with a transition line that can't be read, are skipped.
     """
-    costs = rf"split(IF(line = '', '{DEFAULT_TRANSITIONS}', line), r'\s+')"
-    score = f"int(least(greatest(rint(-{MILLIBITS} * try_cast(cost AS double) / ln(2)), {_IMPOSSIBLE_MOVE}), 0))"
     return ProfileLibrary(
-        profiles.withColumn("moves", _transition_lines()).select(
+        with_transitions(profiles).select(
             "query_name",
             "accession",
             "n_positions",
             "scores",
-            F.expr(f"transform(moves, line -> transform({costs}, cost -> {score})) AS transitions"),
-            F.expr("array_compact(transform(moves, (line, i) -> IF(line = '', i + 1, NULL))) AS default_moves_at"),
-            F.expr("tc_seq AS min_score"),
+            "transitions",
+            "unreadable",
+            F.expr("IF(size(unreadable) = 0, tc_seq, NULL) AS min_score"),
             F.expr("coalesce(tc_dom, tc_seq) AS tc_dom"),
             parse_field(tagged_word("STATS LOCAL VITERBI"), DOUBLE).alias("mu"),
             parse_field(tagged_word("STATS LOCAL VITERBI", 1), DOUBLE).alias("slope"),
@@ -60,8 +67,8 @@ def gapped_library(profiles: DataFrame) -> ProfileLibrary:
 
 
 def unreadable_transitions(library: ProfileLibrary) -> DataFrame:
-    """``query_name`` and ``pos`` of each position of a gapped library that uses the default moves."""
-    return library.profiles.selectExpr("query_name", "explode(default_moves_at) AS pos")
+    """``query_name`` and ``pos`` of each transition line for which a gapped library skips its profile."""
+    return library.skipped.selectExpr("query_name", "explode(unreadable) AS pos")
 
 
 def align_domains(proteins: DataFrame, library: ProfileLibrary, prefilter: bool = True) -> DataFrame:
@@ -71,7 +78,7 @@ def align_domains(proteins: DataFrame, library: ProfileLibrary, prefilter: bool
     miss the cutoff; without it, their domains are returned too, which takes several times as long.
     """
     sequences = searchable(proteins).withColumn("variant", F.xxhash64("residues"))
-    columns = "ali_from bigint, ali_to bigint, base double, gain double, bias double"
+    columns = "ali_from bigint, ali_to bigint, millibits bigint, best_millibits bigint, bias double"
     domains = library.scan(sequences, partial(find_domains, prefilter=prefilter), columns)
     return domains.dropDuplicates([*HIT, "variant", "ali_from"])
 
@@ -81,21 +88,21 @@ def gapped_search(proteins: DataFrame, library: ProfileLibrary, prefilter: bool
 
     E-values count the proteins of the hit's own genome as the search space, so genomes don't affect each other.
     Domains never overlap and each is a region of its own, so ``reg``, ``env`` and ``dom`` agree, and ``clu`` and ``ov``
-    are 0. The result is the same with and without ``prefilter``.
+    are 0. The bias is reported but not subtracted. The result is the same with and without ``prefilter``.
     """
     settings = library.profiles.select("query_name", "accession", "min_score", "tc_dom", "mu", "slope")
     scored = (
         align_domains(proteins, library, prefilter)
         .join(settings, "query_name")
-        .selectExpr("*", "round(base + gain - bias, 1) AS score")
         .groupBy("genome", "protein", "variant", *settings.columns)
         .agg(
-            F.expr("round(max(base) + sum(gain - bias), 1) AS full_score"),
-            F.expr("round(sum(bias), 1) AS full_bias"),
-            F.expr("max(struct(score, round(bias, 1) AS bias)) AS best"),
-            F.expr("round(sum(1 / (1 + pow(2, -gain))), 1) AS exp_dom"),
+            F.expr(f"round(sum(millibits) / {MILLIBITS}, 1) AS full_score"),
+            F.expr("round(sum(CAST(bias AS decimal(20, 3))), 1)::double AS full_bias"),
+            F.expr(f"round(max(best_millibits) / {MILLIBITS}, 1) AS dom_score"),
+            F.expr("round(max(struct(millibits, bias)).bias, 1) AS dom_bias"),
+            F.expr(f"round(sum(1 / (1 + pow(2, -millibits / {MILLIBITS}))), 1) AS exp_dom"),
             F.expr("int(count(*)) AS n_domains"),
-            F.expr("int(count_if(score >= tc_dom)) AS n_trusted"),
+            F.expr(f"int(count_if(round(millibits / {MILLIBITS}, 1) >= tc_dom)) AS n_trusted"),
         )
         .where("full_score >= min_score")
     )
@@ -110,9 +117,9 @@ def gapped_search(proteins: DataFrame, library: ProfileLibrary, prefilter: bool
         f"{_evalue('full_score')} AS full_evalue",
         "full_score",
         "full_bias",
-        f"{_evalue('best.score')} AS dom_evalue",
-        "best.score AS dom_score",
-        "best.bias AS dom_bias",
+        f"{_evalue('dom_score')} AS dom_evalue",
+        "dom_score",
+        "dom_bias",
         "exp_dom",
         "n_domains AS reg",
         "0 AS clu",
@@ -127,4 +134,5 @@ def gapped_search(proteins: DataFrame, library: ProfileLibrary, prefilter: bool
 
 def _evalue(score: str) -> str:
     """The Gumbel tail that the profile was calibrated with, or else the bound 2**-score."""
-    return f"n_searched * coalesce(-expm1(-exp(-slope * ({score} - mu))), least(pow(2, -{score}), 1))"
+    tail = f"IF(slope > 0, -expm1(-exp(-slope * ({score} - mu))), NULL)"
+    return f"n_searched * coalesce({tail}, least(pow(2, -{score}), 1))"

@@ -1,17 +1,22 @@
 """Finding and translating genes, and checking an outside gene caller's work."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nearloci.functions.names import scaffold_of
 from nearloci.functions.sequences import prepared_residues, reverse_complement, translate_gene, without_stop
 from nearloci.kernels import orfs as orf_kernels
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.ordered import running
-from nearloci.operators.tiles import TILE, Tiles, cut_regions, cut_tiles, with_scaffold_length
+from nearloci.operators.regions import cut_regions
+from nearloci.operators.tiles import TILE, TILE_COLUMNS, Tiles, cut_tiles
 from nearloci.schemas import COORDINATES, SCAFFOLD
 from nearloci.workspace import materialize
 
@@ -20,15 +25,23 @@ MIN_ORF_BASES = 90
 TILE_GENES = "genome string, scaffold string, tile_no int, rank bigint, start_pos bigint, end_pos bigint, strand int"
 
 
-def call_by_tile(tiles: Tiles, caller: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a gene caller once on every tile and name its genes ``<scaffold>_<ordinal>``.
+class GeneCalls(NamedTuple):
+    """What one scan of DNA records gives: the ``genes``, and stored rows among which all ``rejected`` records are."""
 
-    ``caller`` maps tiles to rows that begin like ``TILE_GENES``. A whole scaffold's genes are named where they are
-    called. Those of a scaffold in several tiles are stored, and then get the number of genes in the earlier tiles.
+    genes: DataFrame
+    rejected: DataFrame
+
+
+def call_by_tile(tiles: Tiles, caller: Callable[[DataFrame], DataFrame], whole: DataFrame | None = None) -> DataFrame:
+    """Run a gene caller once on every stored tile and name its genes ``<scaffold>_<ordinal>``.
+
+    ``caller`` maps tiles to rows that begin like ``TILE_GENES``; pass those of the ``whole`` scaffolds if they are
+    known. They are named where they are called. The genes of a scaffold in several tiles are stored, and then get the
+    number of genes in the earlier tiles.
     """
-    genes = caller(tiles.whole).selectExpr("0L AS n_before", "*")
-    pieces = materialize(caller(tiles.pieces))
-    if not pieces.isEmpty():
+    genes = (caller(tiles.whole) if whole is None else whole).selectExpr("0L AS n_before", "*")
+    if tiles.has_pieces():
+        pieces = materialize(caller(tiles.pieces))
         offsets = running(pieces.groupBy(*TILE).count(), SCAFFOLD, "tile_no", "sum", "count", "n_before").drop("count")
         genes = genes.unionByName(pieces.join(offsets, TILE).fillna({"n_before": 0}))
     return genes.selectExpr(
@@ -39,6 +52,35 @@ def call_by_tile(tiles: Tiles, caller: Callable[[DataFrame], DataFrame]) -> Data
     )
 
 
+def call_six_frames(
+    records: DataFrame, min_bases: int = MIN_ORF_BASES, sequences: Sequence[str] = ("residues",)
+) -> GeneCalls:
+    """:func:`find_orfs` in a single scan of the DNA, without a shuffle.
+
+    A scaffold's ORFs are found by the task that reads it. Only the tiles of very long scaffolds, and rejected records,
+    are set aside, into the table that stores those ORFs.
+    """
+    columns = TILE_GENES + "".join(f", {name} string" for name in sequences)
+    fields = to_arrow_schema(StructType.fromDDL(columns))
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return orf_kernels.find_orfs(batches, min_bases, sequences)
+
+    def call_or_set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            aside = batch.filter(pc.invert(batch["is_whole"])).to_struct_array()
+            for genes in call([batch.select(TILE_COLUMNS).filter(batch["is_whole"])]):
+                yield genes.append_column("aside", pa.nulls(len(genes), aside.type))
+            if len(aside):
+                blanks = {field.name: pa.nulls(len(aside), field.type) for field in fields}
+                yield pa.record_batch(blanks | {"aside": aside})
+
+    tiles = cut_tiles(records).rows
+    found = materialize(tiles.mapInArrow(call_or_set_aside, f"{columns}, aside {tiles.schema.simpleString()}"))
+    aside, whole = found.where("rank IS NULL").select("aside.*"), found.where("rank IS NOT NULL").drop("aside")
+    return GeneCalls(call_by_tile(Tiles(aside), lambda pieces: pieces.mapInArrow(call, columns), whole), aside)
+
+
 def find_orfs(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES, sequences: Sequence[str] = ()) -> DataFrame:
     """The open reading frames of all six frames, each from the first ATG after a break through its stop.
 
@@ -46,28 +88,24 @@ def find_orfs(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES, sequences: S
     ``sequences`` may ask for the columns ``residues`` (the translation), ``bases`` (the ORF along its own
     strand) and ``upstream`` (the bases just before it).
     """
-    kernel = partial(orf_kernels.find_orfs, min_bases=min_bases, sequences=sequences)
-    schema = TILE_GENES + "".join(f", {name} string" for name in sequences)
-    return call_by_tile(cut_tiles(scaffolds), lambda tiles: tiles.mapInArrow(kernel, schema))
+    return call_six_frames(scaffolds, min_bases, sequences).genes
 
 
 def predict_genes(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES) -> DataFrame:
     """The six-frame ORFs with their translations."""
-    return find_orfs(scaffolds, min_bases, ["residues"])
+    return call_six_frames(scaffolds, min_bases).genes
 
 
 def translate_orfs(orfs: DataFrame, scaffolds: DataFrame) -> DataFrame:
-    """Add ``scaffold_length``, ``gene_bases`` and ``translation`` to gene calls from any source.
+    """Add ``scaffold_length``, ``gene_bases`` and ``translation`` to stored gene calls from any source.
 
-    The sequences are null where the scaffold is unknown or the coordinates fall outside it. Reads ``orfs``
-    twice.
+    The sequences are null where the scaffold is unknown or the coordinates fall outside it. The calls go to their
+    scaffolds, which are read once; see :func:`~nearloci.operators.regions.cut_regions`.
     """
-    inside = "start_pos BETWEEN 1 AND end_pos AND end_pos <= scaffold_length"
-    regions = with_scaffold_length(orfs.withColumn("scaffold", scaffold_of("protein")), scaffolds).selectExpr(
-        "*", f"IF({inside}, start_pos, NULL) AS region_start", f"IF({inside}, end_pos, NULL) AS region_end"
-    )
+    places = {"scaffold": scaffold_of("protein"), "region_start": F.col("start_pos"), "region_end": F.col("end_pos")}
     along_strand = F.when(F.col("strand") == -1, reverse_complement("bases")).otherwise(F.col("bases"))
-    cut = cut_regions(regions, scaffolds).select(*orfs.columns, "scaffold_length", along_strand.alias("gene_bases"))
+    gene_bases = F.when(F.expr("start_pos >= 1 AND end_pos <= scaffold_length"), along_strand).alias("gene_bases")
+    cut = cut_regions(orfs.withColumns(places), scaffolds).select(*orfs.columns, "scaffold_length", gene_bases)
     return cut.withColumn("translation", translate_gene(F.col("gene_bases")))
 
 

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from nearloci.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 BLOCK_ROWS = 128
+MAX_FILTER_WORDS = 1 << 22
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
@@ -20,6 +22,24 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the wide ``rows`` whose keys are not in the stored table ``wanted``, without a shuffle, ahead of a join.
+
+    Few keys are broadcast as they are. Many become a Bloom filter of at most ``MAX_FILTER_WORDS`` words, which lets
+    about one unwanted row in two thousand pass, and more once the keys far outnumber its words.
+    """
+    wanted = wanted.select(*keys)
+    n_keys = wanted.count()
+    if n_keys <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    word = F.pmod(F.xxhash64(*keys), F.lit(min(n_keys // 2 + 1, MAX_FILTER_WORDS)))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(F.lit(seed), *keys)) for seed in range(4))
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    has_all_bits = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
+
+
 def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate on the same keys, in such a way that a hot key can be split.
 

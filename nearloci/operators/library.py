@@ -30,11 +30,11 @@ class ProfileLibrary:
     def __init__(self, profiles: DataFrame):
         """``profiles`` has ``query_name``, ``n_positions``, ``min_score`` and whatever the scorers read.
 
-        A profile whose ``min_score`` is null can give no hits; it is set aside in ``without_cutoff``.
+        A profile whose ``min_score`` is null can give no hits; it is set aside in ``skipped``.
         """
         stored = materialize(profiles)
         self.profiles = stored.where("min_score IS NOT NULL")
-        self.without_cutoff = stored.where("min_score IS NULL").select("query_name")
+        self.skipped = stored.where("min_score IS NULL")
         n_positions, lowest_cutoff = self.profiles.agg(F.sum("n_positions"), F.min("min_score")).first()
         self.n_positions = n_positions or 0
         self.has_cutoffs = lowest_cutoff != -math.inf

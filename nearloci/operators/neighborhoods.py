@@ -10,7 +10,7 @@ from nearloci.operators.ordered import running
 from nearloci.operators.orf_index import one_per_site, sound_orfs
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
 from nearloci.operators.ranking import first_per_group
-from nearloci.operators.tiles import cut_regions, with_scaffold_length
+from nearloci.operators.regions import cut_regions
 from nearloci.schemas import CLUSTER, COORDINATES, PROTEIN, SCAFFOLD, SITE
 from nearloci.workspace import materialize
 
@@ -101,16 +101,15 @@ def cluster_proteins(colocated: DataFrame, proteins: DataFrame) -> DataFrame:
 def cluster_regions(clusters: DataFrame, scaffolds: DataFrame, flank: int = 200) -> DataFrame:
     """Each cluster's DNA with ``flank`` bases on both sides, turned so that its anchor gene reads forwards."""
     regions = materialize(
-        with_scaffold_length(clusters, scaffolds)
-        .where("scaffold_length IS NOT NULL AND start_pos IS NOT NULL AND end_pos IS NOT NULL")
-        .selectExpr(
+        clusters.where("start_pos IS NOT NULL AND end_pos IS NOT NULL").selectExpr(
             *SCAFFOLD,
             "first_id",
             f"greatest(start_pos - {flank}, 1) AS region_start",
-            f"least(end_pos + {flank}, scaffold_length) AS region_end",
+            f"end_pos + {flank} AS region_end",
             "anchor.strand <=> -1 AS is_reversed",
         )
-        .where("region_start <= region_end")
     )
     oriented = F.when(F.col("is_reversed"), reverse_complement("bases")).otherwise(F.col("bases"))
-    return cut_regions(regions, scaffolds).select(*regions.columns, oriented.alias("bases"))
+    cut = cut_regions(regions, scaffolds).where("bases IS NOT NULL")
+    clipped = cut.withColumns({"region_end": F.least("region_end", "scaffold_length"), "bases": oriented})
+    return clipped.drop("scaffold_length")

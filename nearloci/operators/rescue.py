@@ -12,6 +12,7 @@ from nearloci.operators.joins import join_aggregate
 from nearloci.operators.library import ProfileLibrary
 from nearloci.operators.ranking import first_per_group
 from nearloci.schemas import COORDINATES, SCAFFOLD
+from nearloci.session import task_count
 
 TILE_BASES = 90_000
 
@@ -37,7 +38,9 @@ def rescue_genes(missing: DataFrame, scaffolds: DataFrame, profiles: DataFrame,
     sizes = library.profiles.selectExpr("query_name", "3 * n_positions AS n_bases")
     wanted = missing.groupBy("genome").agg(F.collect_set("query_name").alias("wanted"))
     tiles = _overlapping_tiles(scaffolds, (sizes.agg(F.max("n_bases")).first()[0] or 0) + 3)
-    frames = _six_frames(join_aggregate(tiles, wanted, ["genome"]))
+    # Searching a tile costs far more than moving it, so those of a long scaffold are dealt out.
+    dealt = join_aggregate(tiles, wanted, ["genome"]).repartition(task_count(tiles.sparkSession), *SCAFFOLD, "first_pos")
+    frames = _six_frames(dealt)
 
     scorer, columns = partial(best_placements, strategy="seeded"), "full_score double, match_start int"
     placed = (

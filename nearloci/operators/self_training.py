@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.kernels import gene_model
-from nearloci.operators.genes import MIN_ORF_BASES, TILE_GENES, call_by_tile
+from nearloci.operators.genes import MIN_ORF_BASES, TILE_GENES, GeneCalls, call_by_tile
 from nearloci.operators.tiles import Tiles, cut_tiles
 from nearloci.workspace import materialize
 
@@ -38,19 +38,29 @@ def train_gene_models(stored: Tiles, n_passes: int) -> DataFrame:
     return models
 
 
-def self_trained_genes(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES, n_passes: int = 3) -> DataFrame:
-    """Genes that barely overlap, each with its best start among ATG, GTG and TTG and a ``score`` in bits.
-
-    A gene may run off its scaffold, in which case ``has_start`` or ``has_stop`` is false. None spans an
-    ambiguous base. Every genome is trained for the same ``n_passes`` over all its DNA, so that its genes don't
-    depend on how fast the other genomes settle.
-    """
-    stored = cut_tiles(scaffolds).stored()
+def call_self_trained(records: DataFrame, min_bases: int = MIN_ORF_BASES, n_passes: int = 3) -> GeneCalls:
+    """:func:`self_trained_genes` of DNA records, which are read once; the passes go over their stored tiles."""
+    stored = cut_tiles(records).stored()
     models = train_gene_models(stored, n_passes)
     kernel = partial(gene_model.call_genes, min_bases=min_bases)
     schema = f"{TILE_GENES}, residues string, has_start boolean, has_stop boolean, score double"
     genes = call_by_tile(stored, lambda tiles: _with_counts(tiles, models).mapInArrow(kernel, schema))
-    return genes.withColumn("residues", F.expr("IF(has_start, 'M' || substr(residues, 2), residues)"))
+    finished = {
+        "residues": "IF(has_start, 'M' || substr(residues, 2), residues)",
+        "partial_left": "NOT IF(strand = 1, has_start, has_stop)",
+        "partial_right": "NOT IF(strand = 1, has_stop, has_start)",
+    }
+    return GeneCalls(genes.withColumns({name: F.expr(value) for name, value in finished.items()}), stored.rows)
+
+
+def self_trained_genes(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES, n_passes: int = 3) -> DataFrame:
+    """Genes that barely overlap, each with its best start among ATG, GTG and TTG and a ``score`` in bits.
+
+    A gene may run off its scaffold, in which case ``has_start`` or ``has_stop`` is false, and ``partial_left`` or
+    ``partial_right`` true. None spans an ambiguous base. Every genome is trained for the same ``n_passes`` over all
+    its DNA, so that its genes don't depend on how fast the other genomes settle.
+    """
+    return call_self_trained(scaffolds, min_bases, n_passes).genes
 
 
 def orfs_with_coding_evidence(scaffolds: DataFrame, min_bases: int = MIN_ORF_BASES, n_passes: int = 1) -> DataFrame:

@@ -1,22 +1,21 @@
 """Cutting scaffolds into pieces, so that a very long one is shared among tasks."""
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.functions.text import ascii_only, ascii_upper, chunks, computed_once
-from nearloci.operators.joins import join_aggregate
+from nearloci.functions.text import ascii_only, chunks, computed_once
 from nearloci.schemas import SCAFFOLD
 from nearloci.session import spread, task_count
 from nearloci.workspace import materialize
 
 TILE = [*SCAFFOLD, "tile_no"]
+TILE_COLUMNS = [*TILE, "first_pos", "own_from", "own_to", "bases"]
 
 MAX_WHOLE_BASES = 4_000_000
 MARGIN_BASES = 20_000
 MARGINS_PER_TILE = 30
-REGION_CHUNK_BASES = 4096
 
 
 def _closes_every_frame() -> str:
@@ -29,81 +28,63 @@ def _closes_every_frame() -> str:
     return "(?is)^" + "".join(frames)
 
 
-class Tiles(NamedTuple):
-    """The scaffolds that stay ``whole``, and the ``pieces`` of the others, spread over the cluster.
+@dataclass(frozen=True)
+class Tiles:
+    """The scaffolds that stay whole (``is_whole``), the pieces of the others, and the records with a ``rejection``.
 
     A tile's ``bases`` begin at ``first_pos``. It owns the genes that start from ``own_from`` to ``own_to``.
     """
 
-    whole: DataFrame
-    pieces: DataFrame
+    rows: DataFrame
+
+    @property
+    def whole(self) -> DataFrame:
+        return self.rows.where("is_whole").select(*TILE_COLUMNS)
+
+    @property
+    def pieces(self) -> DataFrame:
+        """The tiles of the long scaffolds, spread over the cluster."""
+        return self._pieces().repartition(task_count(self.rows.sparkSession), *TILE)
+
+    def has_pieces(self) -> bool:
+        return not self._pieces().isEmpty()
+
+    def _pieces(self) -> DataFrame:
+        return self.rows.where("NOT is_whole AND rejection IS NULL").select(*TILE_COLUMNS)
 
     def stored(self) -> "Tiles":
         """The same tiles, cut once, for work that takes several passes."""
-        whole = spread(self.whole).selectExpr("*", "true AS is_whole")
-        both = materialize(whole.union(self.pieces.selectExpr("*", "false")))
-        return Tiles(both.where("is_whole").drop("is_whole"), both.where("NOT is_whole").drop("is_whole"))
+        return Tiles(materialize(spread(self.rows)))
 
 
 def cut_tiles(scaffolds: DataFrame) -> Tiles:
-    """Cut the very long scaffolds into tiles with a margin on each side.
+    """Cut the very long scaffolds into tiles with a margin on each side, in the scan that reads all the others.
 
     A scaffold is cut only where both margins close every reading frame, so a tile sees the whole of each
-    open frame that it owns, however long.
+    open frame that it owns, however long. Rows with a ``rejection`` come along without their bases.
     """
-    scaffolds = scaffolds.select(*SCAFFOLD, computed_once(ascii_only(F.col("bases"))).alias("bases"))
-    is_long = F.octet_length("bases") > MAX_WHOLE_BASES
-    whole = scaffolds.where(~is_long).selectExpr(
-        *SCAFFOLD, "0 AS tile_no", "1L AS first_pos", "1L AS own_from", "bigint(octet_length(bases)) AS own_to", "bases"
-    )
+    if "rejection" not in scaffolds.columns:
+        scaffolds = scaffolds.withColumn("rejection", F.lit(None).cast("struct<reason: string>"))
+    bases = computed_once(F.when(F.isnull("rejection"), F.col("bases")).otherwise(""))
 
     closed = _closes_every_frame()
     cuts = f"""
         array_append(
-            filter(sequence(0, size(margins) - 1, {MARGINS_PER_TILE}),
+            filter(sequence(0, array_size(margins) - 1, {MARGINS_PER_TILE}),
                    i -> i = 0 OR (margins[i - 1] RLIKE '{closed}' AND margins[i] RLIKE '{closed}')),
-            size(margins))"""
-    tiles = f"""
-        transform(slice(cuts, 2, size(cuts)), (next, i) -> struct(
+            array_size(margins))"""
+    pieces = f"""
+        transform(slice(cuts, 2, array_size(cuts)), (next, i) -> struct(
             i AS tile_no,
             greatest(cuts[i] - 1, 0) * {MARGIN_BASES}L + 1 AS first_pos,
             cuts[i] * {MARGIN_BASES}L + 1 AS own_from,
             next * {MARGIN_BASES}L AS own_to,
             array_join(slice(margins, greatest(cuts[i], 1), next + 2 - greatest(cuts[i], 1)), '') AS bases))"""
-    pieces = (
-        scaffolds.where(is_long)
-        .select(*SCAFFOLD, chunks("bases", MARGIN_BASES).alias("margins"))
-        .selectExpr("*", f"{cuts} AS cuts")
-        .selectExpr(*SCAFFOLD, f"inline({tiles})")
-        .where("tile_no IS NOT NULL")
-    )
-    return Tiles(whole, pieces.repartition(task_count(scaffolds.sparkSession), *TILE))
-
-
-def with_scaffold_length(rows: DataFrame, scaffolds: DataFrame) -> DataFrame:
-    """Add ``scaffold_length``, which is null where the scaffold is unknown."""
-    lengths = scaffolds.selectExpr(*SCAFFOLD, "bigint(length(bases)) AS scaffold_length")
-    return join_aggregate(rows, lengths, SCAFFOLD, "left")
-
-
-def cut_regions(regions: DataFrame, scaffolds: DataFrame) -> DataFrame:
-    """Add the upper-cased ``bases`` from ``region_start`` to ``region_end``, or null where those are null.
-
-    Regions must lie within their scaffold. They are joined to short chunks of it, never to the whole, so
-    the work per region doesn't grow with the scaffold and a long scaffold's regions spread over many tasks.
-    """
-    width = REGION_CHUNK_BASES
-    span = [*SCAFFOLD, "region_start", "region_end"]
-    pieces = scaffolds.select(*SCAFFOLD, F.posexplode(chunks("bases", width)).alias("chunk_no", "chunk"))
-    found = (
-        regions.select(*span)
-        .distinct()
-        .selectExpr("*", f"explode(sequence((region_start - 1) div {width}, (region_end - 1) div {width})) AS chunk_no")
-        .join(pieces, [*SCAFFOLD, "chunk_no"])
-        .selectExpr("*", f"int(greatest(region_start - chunk_no * {width}, 1)) AS cut_from")
-        .selectExpr("*", f"substr(chunk, cut_from, int(region_end - chunk_no * {width}) - cut_from + 1) AS part")
-        .groupBy(*span)
-        .agg(F.expr("array_join(sort_array(collect_list(struct(chunk_no, part))).part, '') AS bases"))
-        .withColumn("bases", ascii_upper(F.col("bases")))
+    whole = "struct(0 AS tile_no, 1L AS first_pos, 1L AS own_from, bigint(octet_length(bases)) AS own_to, bases)"
+    return Tiles(
+        scaffolds.select(*SCAFFOLD, "rejection", bases.alias("bases"))
+        .withColumn("bases", ascii_only(F.col("bases")))
+        .withColumn("margins", F.when(F.octet_length("bases") > MAX_WHOLE_BASES, chunks("bases", MARGIN_BASES)))
+        .selectExpr("*", f"{cuts} AS cuts", "margins IS NULL AND rejection IS NULL AS is_whole")
+        .selectExpr(*SCAFFOLD, f"inline(coalesce({pieces}, array({whole})))", "is_whole", "rejection")
     )
-    return join_aggregate(regions, found, span, "left")

@@ -20,6 +20,10 @@ class ExchangeFiles:
         """The ``file_name`` for a row's ``file_path``."""
         return F.concat(stem_from_path("file_path"), F.lit(self.suffix)).alias("file_name")
 
+    def path(self) -> Column:
+        """The same, as seen from the output folder."""
+        return F.concat(F.lit(f"{self.folder}/"), self.name())
+
     def names(self, inputs: DataFrame) -> DataFrame:
         return inputs.select("genome", self.name())
 

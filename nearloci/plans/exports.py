@@ -1,21 +1,26 @@
-"""Exports for tools outside Spark."""
+"""Exports for tools outside Spark. A rerun leaves in each folder exactly the files of its own input."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.names import file_for, file_name, key_of_file
 from nearloci.operators.neighborhoods import cluster_proteins, cluster_regions
-from nearloci.plans.exchange import CONVERTED_HITS, ORF_TABLES, PROTEIN_FILES
+from nearloci.plans.exchange import ORF_TABLES
 from nearloci.plans.gene_calls import catalog_orfs
 from nearloci.plans.hit_search import convert_hit_tables
-from nearloci.schemas import GENOME_HITS, HIT_FIELDS, PROTEIN, SCAFFOLD
+from nearloci.plans.operons import GATHERED_ORFS, OperonSettings, find_operons
+from nearloci.plans.stages import FinishedStage
+from nearloci.schemas import GENOME_HITS, HIT_FIELDS, ORFS, PROTEIN, SCAFFOLD
 from nearloci.session import run_together
 from nearloci.sinks.fasta import on_one_line, record_text, write_fasta
-from nearloci.sinks.named_files import write_files
+from nearloci.sinks.named_files import concatenate_files, write_files
+from nearloci.sinks.profiles import join_profile_files
 from nearloci.sinks.tsv import write_tsv_files
 from nearloci.sources.files import TextFiles
 from nearloci.sources.named_files import read_lines
-from nearloci.sources.tsv import read_exported_tsv
+from nearloci.sources.tsv import header_line, read_exported_tsv
 from nearloci.workspace import materialize
 
 
@@ -43,23 +48,50 @@ def export_hits(hits: DataFrame, output: str, merged: bool = False) -> DataFrame
     return rows.select(key_of_file("file_name", ".tsv").alias("genome"), *HIT_FIELDS.names)
 
 
+def _convert_tool_output(protein_files: TextFiles, hit_files: TextFiles, output: str) -> list[FinishedStage]:
+    return run_together(
+        protein_files.spark, lambda: catalog_orfs(protein_files, output), lambda: convert_hit_tables(hit_files, output)
+    )
+
+
 def export_exchange_files(protein_files: TextFiles, hit_files: TextFiles, output: str) -> DataFrame:
     """Turn outside tools' output into each genome's exchange files, skipping the finished ones.
 
     Returns ``genome``, ``file_name``, ``line_no`` and ``line_text`` as read from the files; an empty one has line 0.
     """
-    catalog, converted = run_together(
-        protein_files.spark, lambda: catalog_orfs(protein_files, output), lambda: convert_hit_tables(hit_files, output)
-    )
-    proteins, orfs, hits = (
-        stage.inputs().select("genome", F.concat(F.lit(f"{kind.folder}/"), kind.name()).alias("file_name"))
-        for stage, kind in ((catalog, PROTEIN_FILES), (catalog, ORF_TABLES), (converted, CONVERTED_HITS))
-    )
-    files = materialize(proteins.union(orfs).union(hits))
+    catalog, converted = _convert_tool_output(protein_files, hit_files, output)
+    files = materialize(catalog.files().unionByName(converted.files().drop("library")))
     lines = read_lines(files, output).join(files, "file_name")
     return lines.select("genome", file_name("file_name").alias("file_name"), "line_no", "line_text")
 
 
+def export_run_files(
+    protein_files: TextFiles,
+    hit_files: TextFiles,
+    profile_files: TextFiles,
+    metadata: DataFrame | TextFiles,
+    output: str,
+    settings: OperonSettings,
+) -> list[str]:
+    """Hand over a run on outside tools' output as four plain files, and return their paths.
+
+    They are the joined library ``NAME.hmm``, the exchange tables of the present input's genomes joined into
+    ``orf_summary.tsv`` and ``NAME_summary.tsv``, and ``NAME_filtered_summary.tsv``.
+    """
+    catalog, converted = _convert_tool_output(protein_files, hit_files, output)
+    settings = replace(settings, single_files=True)
+    library, orfs = settings.library_path(output), f"{output}/{GATHERED_ORFS}"
+    hits, summary = (settings.result_path(output, kind) for kind in ("summary.tsv", "filtered_summary.tsv"))
+    run_together(
+        protein_files.spark,
+        lambda: join_profile_files(profile_files, library),
+        lambda: concatenate_files(catalog.files(ORF_TABLES), output, orfs, header_line(ORFS.names)),
+        lambda: concatenate_files(converted.files(), output, hits, header_line(HIT_FIELDS.names)),
+        lambda: find_operons(converted.table("hits"), catalog.table("genes"), metadata, output, settings),
+    )
+    return [library, orfs, hits, summary]
+
+
 def export_cluster_proteins(colocated: DataFrame, proteins: DataFrame, output: str) -> DataFrame:
     """Write the proteins of co-located genes as ``GENE.faa`` for each gene name, for alignments and trees."""
     members = materialize(cluster_proteins(colocated, proteins))

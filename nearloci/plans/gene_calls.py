@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from nearloci.operators import genes
-from nearloci.operators.self_training import self_trained_genes
+from nearloci.operators.self_training import call_self_trained
 from nearloci.plans.exchange import ORF_TABLES, PROTEIN_FILES
-from nearloci.plans.stages import FinishedStage, run_stage, settings_hash
+from nearloci.plans.stages import FinishedStage, Stage, settings_hash
 from nearloci.schemas import ORFS
 from nearloci.session import run_together
 from nearloci.sinks.fasta import record_text
@@ -17,7 +17,7 @@ from nearloci.sources import fasta
 from nearloci.sources.files import TextFiles
 from nearloci.workspace import materialize
 
-GENE_CALLERS = {"six_frame": genes.predict_genes, "self_trained": self_trained_genes}
+GENE_CALLERS = {"six_frame": genes.call_six_frames, "self_trained": call_self_trained}
 
 
 def load_sequences(genome_files: TextFiles, output: str) -> DataFrame:
@@ -27,23 +27,37 @@ def load_sequences(genome_files: TextFiles, output: str) -> DataFrame:
     return write_table(records.selectExpr(*columns), f"{output}/sequences")
 
 
+def store_genes(
+    genome_files: TextFiles, change: Change, caller: str = "six_frame", min_bases: int = genes.MIN_ORF_BASES
+) -> DataFrame:
+    """Write the ``genes`` of one file per genome to a change and return them. The files are read once.
+
+    Unnamed and repeated scaffolds go to the table ``quarantine``.
+    """
+    calls = GENE_CALLERS[caller](fasta.dna_records(genome_files), min_bases)
+    called, _ = run_together(
+        genome_files.spark,
+        lambda: change.write("genes", calls.genes),
+        lambda: change.write("quarantine", fasta.rejected_scaffolds(calls.rejected)),
+    )
+    return called
+
+
 def predict_genes(
     genome_files: TextFiles, output: str, caller: str = "six_frame", min_bases: int = genes.MIN_ORF_BASES
 ) -> FinishedStage:
     """Call the genes of each unfinished genome, and write its ``STEM_cleaned.faa`` and ``STEM_orf_summary.tsv``.
 
-    The stage's tables are ``genes`` and ``quarantine``, which lists unnamed and repeated scaffolds.
+    The stage's tables are those of :func:`store_genes`.
     """
-    call_genes = GENE_CALLERS[caller]
 
-    def work(todo: DataFrame, change: Change) -> None:
-        records = fasta.fasta_records(genome_files.only(todo))
-        rejected = change.write("quarantine", fasta.rejected_scaffolds(records))
-        called = change.write("genes", call_genes(fasta.scaffolds(records, rejected), min_bases))
-        _export(todo, called, called, ["scaffold", "protein_id"], output)
+    def work(todo: DataFrame, change: Change) -> list[DataFrame]:
+        called = store_genes(genome_files.only(todo), change, caller, min_bases)
+        return _export(todo, called, called, ["scaffold", "protein_id"], output)
 
+    stage = Stage(genome_files.spark, output, "genes", ["genome"], PROTEIN_FILES, ORF_TABLES)
     config_hash = settings_hash({"caller": caller, "min_bases": min_bases})
-    return run_stage(f"{output}/stages/genes", ["genome"], fasta.latest_per_genome(genome_files), config_hash, work)
+    return stage.run(fasta.latest_per_genome(genome_files), config_hash, work)
 
 
 def catalog_orfs(protein_files: TextFiles, output: str) -> FinishedStage:
@@ -52,7 +66,7 @@ def catalog_orfs(protein_files: TextFiles, output: str) -> FinishedStage:
     The stage's tables are ``genes`` and ``quarantine``, which has the file and header of invalid records.
     """
 
-    def work(todo: DataFrame, change: Change) -> None:
+    def work(todo: DataFrame, change: Change) -> list[DataFrame]:
         records = fasta.fasta_records(protein_files.only(todo))
         calls, headers = run_together(
             todo.sparkSession,
@@ -60,19 +74,20 @@ def catalog_orfs(protein_files: TextFiles, output: str) -> FinishedStage:
             lambda: materialize(records.drop("sequence")),
         )
         change.write("quarantine", fasta.invalid_gene_calls(headers))
-        _export(todo, calls, fasta.spelt_gene_calls(headers), ["record_no"], output)
+        return _export(todo, calls, fasta.spelt_gene_calls(headers), ["record_no"], output)
 
-    current = fasta.latest_per_genome(protein_files)
-    return run_stage(f"{output}/stages/catalog", ["genome"], current, settings_hash({}), work)
+    stage = Stage(protein_files.spark, output, "catalog", ["genome"], PROTEIN_FILES, ORF_TABLES)
+    return stage.run(fasta.latest_per_genome(protein_files), settings_hash({}), work)
 
 
-def _export(inputs: DataFrame, proteins: DataFrame, orfs: DataFrame, order: list[str], output: str) -> None:
+def _export(inputs: DataFrame, proteins: DataFrame, orfs: DataFrame, order: list[str], output: str) -> list[DataFrame]:
     """Write the protein file and the ORF table of each input's genome, also if it has no genes."""
     fastas, tables = PROTEIN_FILES.names(inputs), ORF_TABLES.names(inputs)
     proteins, orfs = proteins.join(fastas, "genome"), orfs.join(tables, "genome")
     text = record_text("protein", "residues")
-    run_together(
+    fasta_folder, table_folder = f"{output}/{PROTEIN_FILES.folder}", f"{output}/{ORF_TABLES.folder}"
+    return run_together(
         inputs.sparkSession,
-        lambda: write_files(proteins, text, f"{output}/{PROTEIN_FILES.folder}", order, also=fastas),
-        lambda: write_tsv_files(orfs, f"{output}/{ORF_TABLES.folder}", ORFS.names, order, also=tables),
+        lambda: write_files(proteins, text, fasta_folder, order, also=fastas, keep_former=True),
+        lambda: write_tsv_files(orfs, table_folder, ORFS.names, order, also=tables, keep_former=True),
     )

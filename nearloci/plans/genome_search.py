@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from nearloci.operators.audits import add_up
 from nearloci.operators.deliveries import pending_genomes
-from nearloci.plans.gene_calls import GENE_CALLERS, predict_genes
-from nearloci.plans.hit_search import Searcher, search_stage
+from nearloci.plans.gene_calls import predict_genes, store_genes
+from nearloci.plans.hit_search import Searcher, search_stage, withdraw_outdated_hits
 from nearloci.plans.operons import OperonSettings, find_operons, gather_hits, gather_orfs, metadata_table
 from nearloci.plans.stages import FinishedStage, settings_hash
 from nearloci.schemas import RUN_MANIFEST
 from nearloci.session import run_together
+from nearloci.sinks.profiles import join_profile_files
 from nearloci.sinks.store import Change, KeyedStore
 from nearloci.sources import fasta
 from nearloci.sources.files import TextFiles
@@ -39,16 +40,21 @@ def search_genomes(
     maps. Gene calling and search each skip the genomes they have finished with the same file and settings,
     so a rerun with another threshold only redoes the summary. Several operons can share the output folder and its
     genes: hits are kept under ``library_name``, by default the operon's name, and the rest under the operon's.
+
+    When a genome is delivered again, the files made from its former delivery are retired, those of other libraries
+    too. With ``settings.single_files``, the profile files are also joined into ``NAME.hmm``.
     """
     genes, searcher = run_together(
         genome_files.spark,
         lambda: predict_genes(genome_files, output, caller),
         lambda: Searcher(profile_files, cutoffs, library_name or settings.name),
     )
-    summary, _ = run_together(
+    withdraw_outdated_hits(_called(genes), output, but_not=[searcher.name])
+    summary, *_ = run_together(
         genome_files.spark,
         lambda: _search_and_summarize(genes, searcher, metadata, output, settings),
-        lambda: gather_orfs(genes.table("genes"), output),
+        lambda: gather_orfs(genes.table("genes"), output, settings.single_files),
+        *([partial(join_profile_files, profile_files, settings.library_path(output))] if settings.single_files else []),
     )
     return summary
 
@@ -76,16 +82,21 @@ def search_operon_series(
         library = profiles.join(listed.selectExpr("hmm_name AS query_name"), "query_name", "left_semi")
         _search_and_summarize(genes, Searcher(library, cutoffs, settings.name), listed, output, settings)
 
-    gather_orfs(genes.table("genes"), output)
+    withdraw_outdated_hits(_called(genes), output, but_not=[settings.name for settings in operons])
+    gather_orfs(genes.table("genes"), output, any(settings.single_files for settings in operons))
     for first in range(0, len(operons), OPERONS_AT_ONCE):
         run_together(spark, *(partial(search_for, settings) for settings in operons[first : first + OPERONS_AT_ONCE]))
 
 
+def _called(genes: FinishedStage) -> DataFrame:
+    """What a search starts from: each genome's delivery, and the settings that its genes were called with."""
+    return genes.inputs().withColumnRenamed("config_hash", "genes_hash")
+
+
 def _search_and_summarize(
     genes: FinishedStage, searcher: Searcher, metadata: DataFrame | TextFiles, output: str, settings: OperonSettings
 ) -> DataFrame:
-    called = genes.inputs().withColumnRenamed("config_hash", "genes_hash")
-    hits = search_stage(called, lambda todo: genes.store.read("genes", todo), searcher, output).table("hits")
+    hits = search_stage(_called(genes), lambda todo: genes.store.read("genes", todo), searcher, output).table("hits")
     summary, _ = run_together(
         hits.sparkSession,
         lambda: find_operons(hits, genes.table("genes"), metadata, output, settings),
@@ -98,9 +109,7 @@ def store_genes_and_hits(
     genome_files: TextFiles, searcher: Searcher, change: Change, caller: str = "six_frame"
 ) -> tuple[DataFrame, DataFrame]:
     """Write the files' ``genes``, ``hits`` and ``quarantine`` to a change, and return the first two."""
-    records = fasta.fasta_records(genome_files)
-    rejected = change.write("quarantine", fasta.rejected_scaffolds(records))
-    genes = change.write("genes", GENE_CALLERS[caller](fasta.scaffolds(records, rejected)))
+    genes = store_genes(genome_files, change, caller)
     return genes, change.write("hits", searcher.hits(genes))
 
 

@@ -1,15 +1,17 @@
 """From profile libraries and proteins, or from an outside tool's results, to hit tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from nearloci.functions.names import name_part
+from nearloci.functions.names import file_for, name_part
 from nearloci.operators import gapped, search
 from nearloci.operators.annotate import project_hits
 from nearloci.operators.library import ProfileLibrary
 from nearloci.plans.exchange import CONVERTED_HITS, hit_tables_of
-from nearloci.plans.stages import FinishedStage, run_stage, settings_hash
+from nearloci.plans.stages import FinishedStage, Stage, settings_hash
 from nearloci.schemas import HIT_FIELDS
 from nearloci.session import run_together
 from nearloci.sinks.profiles import write_profiles
@@ -19,7 +21,7 @@ from nearloci.sinks.tsv import write_tsv_files
 from nearloci.sources import fasta, hit_tables
 from nearloci.sources.files import TextFiles
 from nearloci.sources.profiles import accepted_profiles, parse_profiles, read_profiles, rejected_profiles
-from nearloci.workspace import materialize
+from nearloci.workspace import SharedPath, materialize
 
 
 class Searcher:
@@ -42,11 +44,12 @@ class Searcher:
         return search.as_hit_table(search.profile_search(proteins, self.library))
 
     def report_faults(self, output: str) -> None:
-        """Quarantine the profiles without a cutoff, and the positions whose transitions can't be read."""
-        prefix = f"{output}/quarantine/{name_part(self.name)}"
-        write_table(self.library.without_cutoff, f"{prefix}_profiles_without_cutoff")
+        """Quarantine the skipped profiles: those without a cutoff, and those whose transitions can't be read."""
+        prefix, skipped = f"{output}/quarantine/{name_part(self.name)}", self.library.skipped
         if self.is_gapped:
             write_table(gapped.unreadable_transitions(self.library), f"{prefix}_unreadable_transitions")
+            skipped = skipped.where("size(unreadable) = 0")
+        write_table(skipped.select("query_name"), f"{prefix}_profiles_without_cutoff")
 
 
 def search_stage(
@@ -55,17 +58,33 @@ def search_stage(
     """Search the proteins of each unfinished genome, and write its ``STEM_cleaned_LIBRARY.cleaned.tsv``."""
     spark, tables = inputs.sparkSession, hit_tables_of(searcher.name)
 
-    def work(todo: DataFrame, change: Change) -> None:
-        hits = change.write("hits", searcher.hits(proteins_of(todo)))
+    def work(todo: DataFrame, change: Change) -> list[DataFrame]:
         names, order = tables.names(todo), ["query_name", "target_name"]
-        write_tsv_files(hits.join(names, "genome"), f"{output}/{tables.folder}", HIT_FIELDS.names, order, also=names)
+        hits = change.write("hits", searcher.hits(proteins_of(todo))).join(names, "genome")
+        return [write_tsv_files(hits, f"{output}/{tables.folder}", HIT_FIELDS.names, order, names, keep_former=True)]
 
     config_hash, _ = run_together(
         spark,
         lambda: settings_hash({"is_gapped": searcher.is_gapped}, library=searcher.library.profiles),
         lambda: searcher.report_faults(output),
     )
-    return run_stage(f"{output}/stages/hits/{name_part(searcher.name)}", ["genome"], inputs, config_hash, work)
+    return _stage_of(spark, searcher.name, output).run(inputs, config_hash, work)
+
+
+def withdraw_outdated_hits(inputs: DataFrame, output: str, but_not: Collection[str]) -> None:
+    """Take back the hits that other libraries found in former deliveries of the genomes among ``inputs``.
+
+    Genes that are called anew get the names of the former ones, so such hits would fall on the wrong genes. The next
+    search with one of those libraries finds its genomes unfinished.
+    """
+    spark = inputs.sparkSession
+    libraries = {unquote(name.removesuffix("%")) for name in SharedPath(spark, f"{output}/stages/hits").children()}
+    stages = (_stage_of(spark, library, output) for library in libraries - set(but_not))
+    run_together(spark, *(partial(stage.withdraw_outdated, inputs) for stage in stages))
+
+
+def _stage_of(spark: SparkSession, library: str, output: str) -> Stage:
+    return Stage(spark, output, f"hits/{name_part(library)}", ["genome"], hit_tables_of(library))
 
 
 def search_proteins(
@@ -80,25 +99,39 @@ def search_proteins(
     )
 
 
+def search_stored_proteins(proteins: DataFrame, searcher: Searcher, output: str) -> DataFrame:
+    """Search a table of proteins, and write the table ``hits`` and a ``GENOME.tsv`` for each of its genomes."""
+    name = file_for("genome", ".tsv").alias("file_name")
+    hits, _ = run_together(
+        proteins.sparkSession,
+        lambda: write_table(searcher.hits(proteins), f"{output}/hits"),
+        lambda: searcher.report_faults(output),
+    )
+    folder, order = f"{output}/hits_by_genome", ["query_name", "target_name"]
+    write_tsv_files(hits.select("*", name), folder, HIT_FIELDS.names, order, also=proteins.select(name).distinct())
+    return hits
+
+
 def convert_hit_tables(hit_files: TextFiles, output: str) -> FinishedStage:
     """Turn each current result file of an outside search into a TSV file, with its fields spelt as they were.
 
     The stage's tables are ``hits`` and ``quarantine``, which has the file, number and text of invalid lines.
     """
-    keys, folder = ["genome", "library"], f"{output}/{CONVERTED_HITS.folder}"
+    folder = f"{output}/{CONVERTED_HITS.folder}"
 
-    def work(todo: DataFrame, change: Change) -> None:
+    def work(todo: DataFrame, change: Change) -> list[DataFrame]:
         lines = materialize(hit_tables.result_lines(hit_files.only(todo)))
-        fields = hit_tables.hit_fields(lines).select("*", CONVERTED_HITS.name())
-        run_together(
+        fields, names = hit_tables.hit_fields(lines).select("*", CONVERTED_HITS.name()), CONVERTED_HITS.names(todo)
+        manifest, _, _ = run_together(
             todo.sparkSession,
+            lambda: write_tsv_files(fields, folder, HIT_FIELDS.names, ["line_no"], names, keep_former=True),
             lambda: change.write("hits", hit_tables.parse_hits(lines)),
             lambda: change.write("quarantine", hit_tables.invalid_lines(lines)),
-            lambda: write_tsv_files(fields, folder, HIT_FIELDS.names, ["line_no"], also=CONVERTED_HITS.names(todo)),
         )
+        return [manifest]
 
-    current = hit_tables.latest_per_library(hit_files)
-    return run_stage(f"{output}/stages/converted_hits", keys, current, settings_hash({}), work)
+    stage = Stage(hit_files.spark, output, "converted_hits", ["genome", "library"], CONVERTED_HITS)
+    return stage.run(hit_tables.latest_per_library(hit_files), settings_hash({}), work)
 
 
 def merge_library(profile_files: TextFiles, output: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearloci.functions.names import file_for, name_part
+from nearloci.functions.names import file_for, name_part, ordinal_of, scaffold_of
 from nearloci.operators.annotate import annotate_by_operon, annotate_hits, malformed_names, project_hits
 from nearloci.operators.audits import resolve_genomes
 from nearloci.operators.clusters import cluster_summary, find_clusters
@@ -22,6 +22,8 @@ from nearloci.sources import fasta, hit_tables, tsv
 from nearloci.sources.files import TextFiles
 from nearloci.workspace import materialize
 
+GATHERED_ORFS = "orf_summary.tsv"
+
 
 @dataclass(frozen=True)
 class OperonSettings:
@@ -33,6 +35,8 @@ class OperonSettings:
         threshold: the greatest distance, in genes, between co-located hits; -1 keeps every hit.
         best_per: ``"genome"``, ``"scaffold"`` or ``"orf"`` to keep only the best hits before measuring.
         draw: whether to write the gene maps as pictures as well as a table.
+        single_files: whether the summary and the gathered tables are each one plain file, not a folder of parts. One
+            task has to copy such a file together, so this suits the sizes that other tools can open.
     """
 
     name: str
@@ -40,6 +44,7 @@ class OperonSettings:
     threshold: int = DEFAULT_THRESHOLD
     best_per: str | None = None
     draw: bool = False
+    single_files: bool = False
 
     def __post_init__(self) -> None:
         check_threshold(self.threshold)
@@ -47,6 +52,9 @@ class OperonSettings:
     def result_path(self, output: str, kind: str) -> str:
         return f"{output}/{name_part(self.name)}_{kind}"
 
+    def library_path(self, output: str) -> str:
+        return f"{output}/{name_part(self.name)}.hmm"
+
     def summarize(self, hits: DataFrame, orfs: DataFrame, metadata: DataFrame) -> DataFrame:
         if self.best_per:
             return colocated_hits(annotate_best_hits(hits, orfs, metadata, self.best_per), self.threshold)
@@ -73,9 +81,10 @@ def find_operons(
         lambda: write_table(found, settings.result_path(output, "filtered_summary")),
         lambda: write_table(malformed_names(hits), settings.result_path(f"{output}/quarantine", "protein_names")),
     )
+    as_text = settings.result_path(output, "filtered_summary.tsv")
     run_together(
         spark,
-        lambda: write_tsv(summary, settings.result_path(output, "filtered_summary.tsv"), summary_order()),
+        lambda: write_tsv(summary, as_text, summary_order(), settings.single_files),
         lambda: write_gene_maps(summary, output, settings),
     )
     return summary
@@ -94,14 +103,16 @@ def read_gene_map(spark: SparkSession, output: str, settings: OperonSettings, ge
     return spark.read.parquet(settings.result_path(output, "gene_maps")).where(F.col("genome") == genome)
 
 
-def gather_orfs(orfs: DataFrame, output: str) -> None:
-    """Write all genomes' ORFs as one TSV table with a single header."""
-    write_tsv(orfs.select(*ORFS.names), f"{output}/orf_summary.tsv")
+def gather_orfs(orfs: DataFrame, output: str, single_file: bool = False) -> None:
+    """Write all genomes' ORFs as one TSV table with a single header; a ``single_file`` is sorted by genome."""
+    order = ["genome", scaffold_of("protein"), ordinal_of("protein"), *ORFS.names[1:]] if single_file else []
+    write_tsv(orfs.select(*ORFS.names), f"{output}/{GATHERED_ORFS}", order, single_file)
 
 
 def gather_hits(hits: DataFrame, output: str, settings: OperonSettings) -> None:
     """Write all genomes' hits as the operon's TSV table, with a single header and a ``genome`` column."""
-    write_tsv(hits.select(*GENOME_HITS.names), settings.result_path(output, "summary.tsv"))
+    path, order = settings.result_path(output, "summary.tsv"), GENOME_HITS.names if settings.single_files else []
+    write_tsv(hits.select(*GENOME_HITS.names), path, order, settings.single_files)
 
 
 def read_operon_hits(spark: SparkSession, output: str, settings: OperonSettings) -> DataFrame:
@@ -123,7 +134,7 @@ def gather_and_find_operons(
     summary, _, _ = run_together(
         hits.sparkSession,
         lambda: find_operons(hits, orfs, metadata, output, settings),
-        lambda: gather_orfs(orfs, output),
+        lambda: gather_orfs(orfs, output, settings.single_files),
         lambda: gather_hits(hits, output, settings),
     )
     return summary

@@ -1,4 +1,4 @@
-"""Stages that remember which inputs they have finished, so that a rerun does only the rest."""
+"""Stages that remember which inputs they have finished and which files each owns, so a rerun does only the rest."""
 
 import hashlib
 import json
@@ -6,10 +6,18 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearloci.plans.exchange import ExchangeFiles
+from nearloci.sinks.manifests import damaged_files, retire_files
 from nearloci.sinks.store import Change, KeyedStore
+from nearloci.workspace import materialize
+
+_FILES = "files"
+
+# Given the unfinished inputs, writes their tables to a change and their files, and returns a manifest for each kind.
+Work = Callable[[DataFrame, Change], Sequence[DataFrame]]
 
 
 def settings_hash(parameters: Mapping[str, object], **tables: DataFrame) -> str:
@@ -35,26 +43,81 @@ class FinishedStage:
     def inputs(self) -> DataFrame:
         return self.store.entries(self.among)
 
+    def files(self, kind: ExchangeFiles | None = None) -> DataFrame:
+        """The manifest: the keys with the ``file_name`` in the output folder and ``n_bytes`` of each file they own."""
+        return self.table(_FILES).where(F.col("file_name").startswith(f"{kind.folder}/" if kind else ""))
 
-def run_stage(
-    path: str, keys: Sequence[str], inputs: DataFrame, config_hash: str, work: Callable[[DataFrame, Change], None]
-) -> FinishedStage:
-    """Call ``work`` on the inputs that the store at ``path`` hasn't finished under ``config_hash``.
 
-    ``inputs`` has a row per key, whose other columns tell one delivery from another. ``work`` writes its
-    tables to the change and may export files as well. Only after it returns do those inputs count as
-    finished, even the ones that gave no rows. Whatever a stopped run had begun is done again.
+class Stage:
+    """A step that turns each input into rows of stored tables and into one file of each of its ``kinds``.
+
+    An input's rows, the manifest of its files and its being finished are committed together. Before that, the files
+    that its key owned until then are retired, so the output folder never holds two deliveries of a finished key.
     """
-    store = KeyedStore(inputs.sparkSession, path, keys)
-    todo = inputs.withColumn("config_hash", F.lit(config_hash))
-    is_first_run = store.is_empty()
-    if not is_first_run:
-        finished = store.entries()
-        for begun in store.abandoned_entries(todo.schema):
-            finished = finished.join(begun, list(keys), "left_anti")
-        todo = todo.subtract(finished.select(*todo.columns))
-    if is_first_run or not todo.isEmpty():
-        change = store.begin()
-        work(change.write_entries(todo), change)
+
+    def __init__(self, spark: SparkSession, output: str, name: str, keys: Sequence[str], *kinds: ExchangeFiles):
+        self.store = KeyedStore(spark, f"{output}/stages/{name}", keys)
+        self._output, self._keys, self._kinds = output, list(keys), kinds
+
+    def run(self, inputs: DataFrame, config_hash: str, work: Work) -> FinishedStage:
+        """Call ``work`` on the inputs that aren't finished under ``config_hash``.
+
+        ``inputs`` has a row per key, whose ``file_path`` and other columns tell one delivery from another. Only after
+        ``work`` returns do they count as finished, even the ones that gave no rows. Whatever a stopped run had begun
+        is done again, and so is an input whose file has been lost or cut short since. Other keys keep what they have.
+        """
+        todo = inputs.withColumn("config_hash", F.lit(config_hash))
+        if begun := self.store.abandoned_entries(todo.schema):
+            self._withdraw(reduce(DataFrame.unionByName, begun))
+        if self.store.is_empty():
+            self._finish(todo, work)
+            return FinishedStage(self.store, None)
+
+        damaged = damaged_files(self.store.read(_FILES, inputs), self._output)
+        finished = self.store.entries().join(damaged, self._keys, "left_anti")
+        todo = materialize(todo.subtract(finished.select(*todo.columns)))
+        if not todo.isEmpty():
+            self._finish(todo, work)
+        return FinishedStage(self.store, inputs)
+
+    def withdraw_outdated(self, inputs: DataFrame) -> None:
+        """Take back what the keys of ``inputs`` have from other deliveries or from a stopped run, files included.
+
+        A stage that was run on inputs of another kind, with other columns, is left alone.
+        """
+        schema = inputs.withColumn("config_hash", F.lit("")).schema
+        outdated = self.store.abandoned_entries(schema)
+        if not self.store.is_empty():
+            finished = self.store.entries(inputs).where("config_hash IS NOT NULL")
+            if set(finished.columns) != set(schema.names):
+                return
+            outdated.append(finished.select(*inputs.columns).subtract(inputs).withColumn("config_hash", F.lit("")))
+        if outdated and not (entries := materialize(reduce(DataFrame.unionByName, outdated))).isEmpty():
+            self._withdraw(entries)
+
+    def _names(self, entries: DataFrame) -> DataFrame:
+        return entries.select(*self._keys, F.explode(F.array([kind.path() for kind in self._kinds])).alias("file_name"))
+
+    def _finish(self, todo: DataFrame, work: Work) -> None:
+        """The entries are written first: they tell a later run which files this one may have left."""
+        change = self.store.begin()
+        todo = change.write_entries(todo)
+        manifests = (
+            written.withColumn("file_name", F.concat(F.lit(f"{kind.folder}/"), "file_name"))
+            for kind, written in zip(self._kinds, work(todo, change), strict=True)
+        )
+        files = change.write(_FILES, self._names(todo).join(reduce(DataFrame.union, manifests), "file_name"))
+        if not self.store.is_empty():
+            retire_files(self.store.read(_FILES, todo).join(files, "file_name", "left_anti"), self._output)
+        change.commit()
+
+    def _withdraw(self, entries: DataFrame) -> None:
+        """Leave the keys of these entries unfinished, without rows and without files, whichever of them exist."""
+        if self.store.is_empty():
+            return retire_files(self._names(entries), self._output)
+        change = self.store.begin()
+        change.write_entries(entries.dropDuplicates(self._keys).withColumn("config_hash", F.lit(None).cast("string")))
+        change.leave_others_empty()
+        names = self._names(entries).select("file_name").union(self.store.read(_FILES, entries).select("file_name"))
+        retire_files(names, self._output)
         change.commit()
-    return FinishedStage(store, None if is_first_run else inputs)

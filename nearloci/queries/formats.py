@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 from nearloci.functions import names, sequences, text
 from nearloci.plans import exports, gene_calls, hit_search, operons
 from nearloci.queries.standard import SETTINGS, Analysis
-from nearloci.schemas import GENOME_HITS, HIT_FIELDS, ORFS, PROTEIN
+from nearloci.schemas import GENOME_HITS, HIT_FIELDS, ORFS, PROTEIN, SCORES, SUMMARY
 from nearloci.sources import fasta, tsv
+from nearloci.sources.named_files import read_lines
 from nearloci.sources.profiles import position_scores
 from nearloci.workspace import materialize
 
@@ -76,6 +77,23 @@ def export_exchange_files(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_exchange_files(data.protein_files, data.hit_files, data.output)
 
 
+def export_run_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand over a run's library, ORFs, hits and filtered summary as one plain file each; the result is their lines.
+
+    The summary's scores and E-values are moved out of its lines, into columns of numbers.
+    """
+    data = Analysis(spark, folder)
+    inputs = data.protein_files, data.hit_files, data.profile_files, data.profile_metadata
+    written = [path.rpartition("/")[2] for path in exports.export_run_files(*inputs, data.output, SETTINGS)]
+    lines = read_lines(spark.range(1).select(F.explode(F.lit(written)).alias("file_name")), data.output)
+    fields = F.when((F.col("file_name") == written[-1]) & (F.col("line_no") > 1), F.split("line_text", "\t"))
+    places = {name: SUMMARY.index(name) for name in SCORES}
+    blanked = F.transform(fields, lambda field, place: F.when(place.isin(*places.values()), "").otherwise(field))
+    numbers = (F.nullif(fields[place], F.lit("")).cast("double").alias(name) for name, place in places.items())
+    line_text = F.coalesce(F.array_join(blanked, "\t"), "line_text").alias("line_text")
+    return lines.select("file_name", "line_no", line_text, *numbers)
+
+
 def union_tables(spark: SparkSession, folder: str) -> DataFrame:
     """All known hits in one table, repeats included, with the ``origin`` archive, tool or tsv."""
     data = Analysis(spark, folder)

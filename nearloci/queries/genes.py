@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearloci.operators import genes, self_training
+from nearloci.operators import genes
 from nearloci.operators import orf_index as index
 from nearloci.plans import archive, gene_calls
 from nearloci.queries.standard import Analysis
-from nearloci.schemas import ORFS, PROTEIN
+from nearloci.schemas import COORDINATES, ORFS, PROTEIN, SITE
+from nearloci.sources.files import DeliveredFiles
 from nearloci.workspace import materialize
 
 
@@ -29,8 +30,11 @@ def predict_genes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def self_trained_gene_calls(spark: SparkSession, folder: str) -> DataFrame:
-    """Genes called with a model of each genome's own, with chosen starts, few overlaps and partial genes."""
-    return self_training.self_trained_genes(Analysis(spark, folder).scaffolds)
+    """The genes of all genomes and isolates, by a model of each one's own: chosen starts, few overlaps, open ends."""
+    data = Analysis(spark, folder)
+    files = DeliveredFiles(data.read_with_supplement("genome_files"))
+    called = gene_calls.predict_genes(files, data.output, "self_trained").table("genes")
+    return called.select(*SITE, "protein", *COORDINATES, "partial_left", "partial_right", "residues")
 
 
 def verify_gene_calls(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from nearloci.operators.sites import colocated_proteins, matched_proteins, match
 from nearloci.plans.operons import OperonSettings
 from nearloci.schemas import SCORES
 from nearloci.sources import fasta, hit_tables
+from nearloci.sources.files import TextFiles
 from nearloci.sources.profiles import read_profiles
 from nearloci.sources.tables import Collection
 from nearloci.workspace import scratch_path
@@ -60,13 +61,17 @@ class Analysis(Collection):
     def clusters(self) -> DataFrame:
         return find_clusters(self.sites, SETTINGS.threshold)
 
+    @cached_property
+    def current_genomes(self) -> TextFiles:
+        return fasta.current_fasta(self.genome_files)
+
     @cached_property
     def dna_records(self) -> DataFrame:
-        return fasta.fasta_records(fasta.current_fasta(self.genome_files))
+        return fasta.fasta_records(self.current_genomes)
 
     @cached_property
     def scaffolds(self) -> DataFrame:
-        return fasta.scaffolds(self.dna_records)
+        return fasta.scaffolds(fasta.dna_records(self.current_genomes))
 
     @cached_property
     def protein_records(self) -> DataFrame:

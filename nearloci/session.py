@@ -1,7 +1,6 @@
 """Spark sessions set up for the library's jobs. Any other session gives the same results."""
 
 import math
-import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -26,8 +25,6 @@ RECOMMENDED_SETTINGS = {
 
 MIN_TASK_BYTES = 32 << 10
 
-_listing_lock = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; leave ``master`` out under ``spark-submit``."""
@@ -85,13 +82,6 @@ def brief_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
-@contextmanager
-def coarse_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark lists many paths in a few tasks, instead of starting a task for each."""
-    with _listing_lock, setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_count(spark)):
-        yield
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle.
 

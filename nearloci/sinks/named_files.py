@@ -1,21 +1,31 @@
-"""Text files under given names, one for each name however large it is, written by the executors."""
+"""Text files under given names, one for each name however large it is, written by the executors.
 
-import shutil
-from collections.abc import Iterator, Sequence
+Writing has two steps. First every task drafts its part of each file in a hidden folder and reports its length and
+checksum. Only when all have done so are the parts put together and given their names. Each file is then held against
+its expected length, so a part that was lost or cut short fails the job instead of leaving a plausible file.
+"""
+
+import zlib
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileType
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.operators.ordered import sort_evenly
 from nearloci.session import task_count
-from nearloci.storage import BUFFER_BYTES, TaskFolder
-from nearloci.workspace import SharedPath, claim, materialize
+from nearloci.sinks.manifests import FolderManifests, retirement_folder
+from nearloci.storage import TaskFolder, blocks_of
+from nearloci.workspace import ScratchFolder, SharedPath, claim, materialize
+
+# Turns a task's sorted rows into bytes, each with the name of its file.
+Contents = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[str, bytes | pa.Buffer]]]
 
 
 def write_files(
@@ -25,51 +35,138 @@ def write_files(
     order: Sequence[Column | str] = (),
     header: str | None = None,
     also: DataFrame | None = None,
+    keep_former: bool = False,
 ) -> DataFrame:
     """Write the ``text`` of each row, and a line feed, to the file that its column ``file_name`` names.
 
     The names in ``also`` get a file even without rows. A file takes the place of an earlier one of its name only when
-    it is whole, and other files in the folder stay as they are. Returns the distinct ``file_name`` values.
+    it is whole. The other files that earlier calls put into the folder are retired (:mod:`.manifests`), unless the
+    caller has a manifest of its own and asks to ``keep_former``. Anyone else's files stay.
 
-    The rows are sorted across the cluster, so a large file is prepared by many tasks. Only the first and last name
-    of a task can go on in another; those parts are joined in a second step, which just copies bytes.
+    The rows are sorted across the cluster, so a large file is prepared by many tasks. Returns the manifest.
     """
     spark = rows.sparkSession
-    folder_uri = SharedPath(spark, claim(spark, folder)).uri()
-    opening = b"" if header is None else f"{header}\n".encode()
+    with _drafted(_sorted_lines(rows, text, order, also), _runs, claim(spark, folder), header) as drafts:
+        if keep_former:
+            drafts.publish()
+        else:
+            manifests = FolderManifests(spark, folder)
+            run = manifests.announce(drafts.manifest())
+            drafts.publish()
+            manifests.commit(run)
+        return drafts.manifest()
+
+
+def write_file(
+    rows: DataFrame, text: Column, path: str, order: Sequence[Column | str] = (), header: str | None = None
+) -> None:
+    """Like :func:`write_files` for the one file ``path``, which is written even without rows."""
+    name = F.lit(path.rpartition("/")[2]).alias("file_name")
+    lines = _sorted_lines(rows.withColumn("file_name", name), text, order, rows.sparkSession.range(1).select(name))
+    _publish_one(lines, _runs, path, header)
+
+
+def concatenate_files(manifest: DataFrame, folder: str, path: str, header: str) -> None:
+    """Join the files of a manifest, which all begin with ``header``, into one with a single header, in order of name.
+
+    Only the names are sorted; the lines are copied as bytes. A file that doesn't match the manifest raises an error.
+    """
+    spark = manifest.sparkSession
+    folder_uri, name, opening = SharedPath(spark, folder).uri(), path.rpartition("/")[2], f"{header}\n".encode()
+
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+        source = TaskFolder(folder_uri)
+        yield name, b""
+        for file in (file for batch in batches for file in batch.drop_null().to_pylist()):
+            with source.open(file["file_name"]) as stream:
+                if source.sizes([file["file_name"]]) != [file["n_bytes"]] or stream.read(len(opening)) != opening:
+                    raise OSError(f"{file['file_name']} has changed since it was written.")
+                yield from ((name, block) for block in blocks_of(stream))
+
+    at_least_one = manifest.select("file_name", "n_bytes").union(spark.range(1).selectExpr("NULL", "NULL"))
+    ordered = at_least_one.repartitionByRange(task_count(spark), "file_name").sortWithinPartitions("file_name")
+    _publish_one(ordered, bodies, path, header)
+
+
+@dataclass(frozen=True)
+class _Drafts:
+    """Files whose parts are all written, each beginning with the header, but which don't have their names yet."""
+
+    parts: DataFrame
+    drafts_uri: str
+    folder_uri: str
+    header_bytes: int
+
+    def _length(self) -> Column:
+        return (F.sum(F.col("n_bytes") - self.header_bytes) + self.header_bytes).alias("n_bytes")
+
+    def manifest(self) -> DataFrame:
+        return self.parts.groupBy("file_name").agg(self._length())
+
+    def publish(self) -> None:
+        drafts_uri, folder_uri, header_bytes = self.drafts_uri, self.folder_uri, self.header_bytes
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            drafts, folder = TaskFolder(drafts_uri), TaskFolder(folder_uri)
+            for batch in batches:
+                names = batch["file_name"].to_pylist()
+                for name, parts in zip(names, batch["parts"].to_pylist()):
+                    _assemble(drafts, parts, f"{folder.path}/{name}", header_bytes)
+                for name, size, expected in zip(names, folder.sizes(names), batch["n_bytes"].to_pylist()):
+                    if size != expected:
+                        raise OSError(f"{name} should have {expected} bytes, but has {size}.")
+                yield batch.select(["file_name"])
+
+        in_order = F.expr("sort_array(collect_list(struct(task, part, n_bytes, checksum))) AS parts")
+        dealt = self.parts.repartition(task_count(self.parts.sparkSession), "file_name")
+        dealt.groupBy("file_name").agg(self._length(), in_order).mapInArrow(finish, "file_name string").count()
+
+
+@contextmanager
+def _drafted(ordered: DataFrame, contents: Contents, folder: str, header: str | None) -> Iterator[_Drafts]:
+    """Write all parts into a folder of their own, which goes at the end with whatever lost tasks left in it."""
+    spark, opening = ordered.sparkSession, b"" if header is None else f"{header}\n".encode()
+    scratch = ScratchFolder(spark, folder)
+    drafts_uri = SharedPath(spark, scratch.path).uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drafts, task, parts = TaskFolder(drafts_uri), TaskContext.get().partitionId(), []
+        for name, runs in groupby(contents(batches), itemgetter(0)):
+            (part, stream), n_bytes, checksum = drafts.draft(), len(opening), zlib.crc32(opening)
+            with stream:
+                stream.write(opening)
+                for _, content in runs:
+                    stream.write(content)
+                    n_bytes, checksum = n_bytes + len(content), zlib.crc32(content, checksum)
+            parts.append({"file_name": name, "task": task, "part": part, "n_bytes": n_bytes, "checksum": checksum})
+        if parts:
+            yield pa.RecordBatch.from_pylist(parts)
+
+    try:
+        schema = "file_name string, task long, part string, n_bytes long, checksum long"
+        parts = materialize(ordered.mapInArrow(write, schema))
+        yield _Drafts(parts, drafts_uri, SharedPath(spark, folder).uri(), len(opening))
+    finally:
+        scratch.remove()
+
+
+def _publish_one(ordered: DataFrame, contents: Contents, path: str, header: str | None) -> None:
+    """An earlier run may have written this result as a folder of parts, which is retired to make room."""
+    target = SharedPath(ordered.sparkSession, claim(ordered.sparkSession, path))
+    folder, _, name = target.full_path().rpartition("/")
+    with _drafted(ordered, contents, folder, header) as drafts:
+        if target.is_folder():
+            target.move_to(f"{retirement_folder(folder)}/{name}")
+        drafts.publish()
+
+
+def _sorted_lines(rows: DataFrame, text: Column, order: Sequence[Column | str], also: DataFrame | None) -> DataFrame:
     sort_keys = {f"by{place}": F.col(by) if isinstance(by, str) else by for place, by in enumerate(order)}
     content = F.concat(text, F.lit("\n")).alias("content")
     lines = rows.select("file_name", content, *(key.alias(name) for name, key in sort_keys.items()))
     if also is not None:
         lines = lines.unionByName(also.select("file_name"), allowMissingColumns=True)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, names, parts = TaskFolder(folder_uri), [], []
-        for name, runs in groupby(_runs(batches), itemgetter(0)):
-            if len(names) > 1:
-                target.files.move(parts[-1], f"{target.path}/{names[-1]}")
-                parts[-1] = None
-            part, stream = target.draft()
-            with stream:
-                stream.write(opening)
-                stream.writelines(map(itemgetter(1), runs))
-            names.append(name)
-            parts.append(part)
-        columns = pa.array(names, pa.string()), pa.repeat(TaskContext.get().partitionId(), len(names))
-        yield pa.record_batch([*columns, pa.array(parts, pa.string())], ["file_name", "task", "part"])
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                _join(TaskFolder(folder_uri), row["file_name"], row["parts"], len(opening))
-            yield batch
-
-    ordered = sort_evenly(lines, ["file_name", *sort_keys]).selectExpr("file_name", "coalesce(content, '') AS content")
-    written = materialize(ordered.mapInArrow(write, "file_name string, task long, part string"))
-    in_order = F.expr("sort_array(collect_list(struct(task, part))).part AS parts")
-    unfinished = written.where("part IS NOT NULL").groupBy("file_name").agg(in_order)
-    unfinished.repartition(task_count(spark), "file_name").mapInArrow(finish, unfinished.schema).count()
-    return written.select("file_name").distinct()
+    return sort_evenly(lines, ["file_name", *sort_keys]).selectExpr("file_name", "coalesce(content, '') AS content")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
@@ -80,17 +177,30 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         yield from zip(runs.values.to_pylist(), (joined.as_buffer() for joined in pc.binary_join(contents, "")))
 
 
-def _join(folder: TaskFolder, name: str, parts: Sequence[str], header_bytes: int) -> None:
-    """Turn a file's parts, each with the header, into the file. If one is gone, an earlier attempt has done so."""
-    if any(part.type == FileType.NotFound for part in folder.files.get_file_info(parts)):
-        return
-    if len(parts) == 1:
-        folder.files.move(parts[0], f"{folder.path}/{name}")
-        return
-    with folder.publish(name) as whole:
-        for number, part in enumerate(parts):
-            with folder.files.open_input_stream(part, compression=None) as stream:
-                stream.read(header_bytes if number else 0)
-                shutil.copyfileobj(stream, whole, BUFFER_BYTES)
-    for part in parts:
-        folder.files.delete_file(part)
+def _assemble(drafts: TaskFolder, parts: Sequence[dict], target: str, header_bytes: int) -> None:
+    """Turn a file's parts into the file. Several are copied, so they outlast a lost task; a single one is moved."""
+    if len(parts) > 1:
+        whole, stream = drafts.draft()
+        with stream:
+            for number, part in enumerate(parts):
+                stream.writelines(_checked_blocks(drafts, part["part"], part, header_bytes if number else 0, target))
+        drafts.files.move(whole, target)
+    elif drafts.files.get_file_info(parts[0]["part"]).size == parts[0]["n_bytes"]:
+        drafts.files.move(parts[0]["part"], target)
+    else:
+        # An earlier attempt may have moved it, but the file could as well be an earlier run's of the same length.
+        for _ in _checked_blocks(drafts, target, parts[0], 0, target):
+            pass
+
+
+def _checked_blocks(drafts: TaskFolder, path: str, part: dict, skip: int, target: str) -> Iterator[bytes]:
+    """The bytes of ``path`` after the first ``skip``; raises an error unless they are all as ``part`` was written."""
+    if drafts.files.get_file_info(path).size == part["n_bytes"]:
+        with drafts.files.open_input_stream(path, compression=None) as stream:
+            checksum = zlib.crc32(stream.read(skip))
+            for block in blocks_of(stream):
+                checksum = zlib.crc32(block, checksum)
+                yield block
+        if checksum == part["checksum"]:
+            return
+    raise OSError(f"A part of {target} was lost or damaged before the file was finished.")

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearloci.functions.text import without_suffix
 from nearloci.kernels.arrays import RESIDUES
+from nearloci.operators.joins import join_aggregate
 from nearloci.sinks.text import write_text
+from nearloci.sources.files import TextFiles
+from nearloci.workspace import materialize
 
 
 def write_profiles(profiles: DataFrame, path: str) -> None:
@@ -12,6 +16,15 @@ def write_profiles(profiles: DataFrame, path: str) -> None:
     write_text(profiles, F.concat("text", F.lit("\n//")), path, ["query_name"])
 
 
+def join_profile_files(files: TextFiles, path: str) -> None:
+    """Write the lines of all profile files as one file, by path and unchecked, each ending in a plain line feed."""
+    lines = materialize(files.lines())
+    # What follows a file's last line feed is a line only if it isn't empty.
+    ends = lines.groupBy("file_path").agg(F.max("line_no").alias("last_no"))
+    kept = join_aggregate(lines, ends, ["file_path"]).where("line_no < last_no OR line != ''")
+    write_text(kept, without_suffix("line", "\r"), path, ["file_path", "line_no"], single_file=True)
+
+
 def as_profile_text(fitted: DataFrame) -> DataFrame:
     """``query_name`` and ``text`` of profiles given as ``score_bits`` by ``pos`` and ``residue``."""
     cost = f"format_string('%.7f', ln({len(RESIDUES)}) - score_bits * ln(2))"

@@ -17,6 +17,7 @@ from nearloci.workspace import SharedPath
 
 _ENTRIES = "entries"
 _BUCKET = "store_bucket"
+_MERGED = "merged-"
 
 # Readers merge the layers of a bucket, so more than this many of one tier become one layer of the next.
 MAX_CHANGES = 8
@@ -47,6 +48,11 @@ class Change:
         """Store which keys change: one row each, with whatever should be remembered about the key."""
         return self.write(_ENTRIES, entries)
 
+    def leave_others_empty(self) -> None:
+        """Give the changed keys no rows in the tables that this change hasn't written."""
+        for table in self._store.tables() - self.schemas.keys():
+            self.write(table, self._store.read(table).limit(0))
+
     def commit(self) -> None:
         self._store.publish(self)
         self._store.compact()
@@ -108,6 +114,9 @@ class KeyedStore:
         """The folders that readers need. Any other change may be dropped once no job is running on the store."""
         return sorted({folder for layers in self._state()["layers"] for folder, _ in layers})
 
+    def tables(self) -> set[str]:
+        return set(self._state()["schemas"])
+
     def is_empty(self) -> bool:
         return not self._state()["version"]
 
@@ -126,9 +135,10 @@ class KeyedStore:
         return f"changes/{self._state()['version'] + 1:08d}"
 
     def abandoned_entries(self, schema: StructType) -> list[DataFrame]:
-        """The entries of each change that was begun since the last commit."""
+        """The entries of each change that was begun since the last commit; a compaction changes nothing."""
         attempts = f"{self.path}/{self._attempts_folder()}"
-        begun = (f"{attempts}/{name}/{_ENTRIES}" for name in SharedPath(self.spark, attempts).children())
+        names = (name for name in SharedPath(self.spark, attempts).children() if not name.startswith(_MERGED))
+        begun = (f"{attempts}/{name}/{_ENTRIES}" for name in names)
         listed = (path for path in begun if SharedPath(self.spark, f"{path}/_SUCCESS").exists())
         return [self.spark.read.schema(schema).parquet(path).drop(_BUCKET) for path in listed]
 
@@ -194,8 +204,8 @@ class KeyedStore:
     def compact(self) -> None:
         """In each bucket whose newest tier has too many layers, merge those."""
         while due := self._overfull():
-            change = self.begin()
-            for table in self._state()["schemas"]:
+            change = Change(self, f"{self._attempts_folder()}/{_MERGED}{uuid.uuid4().hex}", None)
+            for table in self.tables():
                 change.write(table, self._latest(table, due))
             self.publish(change, due)
 

@@ -19,9 +19,9 @@ def _tsv_line(rows: DataFrame, columns: Sequence[str]) -> Column:
     return F.expr(rf"array_join(array({', '.join(fields)}), '\t', '')")
 
 
-def write_tsv(rows: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
+def write_tsv(rows: DataFrame, path: str, order: Sequence[Column | str] = (), single_file: bool = False) -> None:
     """Write all columns as one table with a single header; see :mod:`nearloci.sinks.text`."""
-    write_text(rows, _tsv_line(rows, rows.columns), path, order, header_line(rows.columns))
+    write_text(rows, _tsv_line(rows, rows.columns), path, order, header_line(rows.columns), single_file)
 
 
 def write_tsv_files(
@@ -30,6 +30,7 @@ def write_tsv_files(
     columns: Sequence[str],
     order: Sequence[Column | str] = (),
     also: DataFrame | None = None,
+    keep_former: bool = False,
 ) -> DataFrame:
     """Write a table of ``columns`` for each ``file_name``; see :func:`~nearloci.sinks.named_files.write_files`."""
-    return write_files(rows, _tsv_line(rows, columns), folder, order, header_line(columns), also)
+    return write_files(rows, _tsv_line(rows, columns), folder, order, header_line(columns), also, keep_former)

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from nearloci.functions.names import HEADER_SEPARATOR, genome_from_path, split_orf_header
 from nearloci.functions.text import computed_once, first_word, rtrim_space
-from nearloci.operators.joins import broadcast_if_small, join_aggregate
 from nearloci.schemas import COORDINATES, SCAFFOLD
 from nearloci.sources.files import TextFiles
-from nearloci.workspace import materialize
 
 
 def genome_label() -> Column:
@@ -25,16 +23,17 @@ def current_fasta(files: TextFiles) -> TextFiles:
     return files.only(latest_per_genome(files))
 
 
-def fasta_sections(files: TextFiles) -> DataFrame:
+def fasta_sections(files: TextFiles, mark_repeats: bool = False) -> DataFrame:
     """Like :func:`fasta_records`, with the text before a file's first record as record 0."""
     lines = F.split("section", "\n")
     body = F.transform(lines, lambda line, place: F.when(place > 0, rtrim_space(line)))
-    return files.sections(">", genome_label()).select(
+    return files.sections(">", genome_label(), mark_repeats=mark_repeats).select(
         "file_path",
         "genome",
         F.col("section_no").alias("record_no"),
         rtrim_space(F.substring_index("section", "\n", 1)).alias("header"),
         F.concat_ws("", body).alias("sequence"),
+        *(["is_repeat"] if mark_repeats else []),
     )
 
 
@@ -46,30 +45,26 @@ def fasta_records(files: TextFiles) -> DataFrame:
     return fasta_sections(files).where("record_no > 0")
 
 
-def rejected_scaffolds(records: DataFrame) -> DataFrame:
-    """The DNA records that can't be used, with the ``reason`` ``unnamed`` or ``repeated``."""
-    headers = materialize(records.drop("sequence").withColumn("scaffold", first_word("header")))
-    names = headers.groupBy(*SCAFFOLD).agg(F.min("record_no").alias("first_no"), F.count("*").alias("n"))
-    faulty = join_aggregate(headers, names.where("n > 1 OR scaffold = ''"), SCAFFOLD)
-    reason = "CASE WHEN scaffold = '' THEN 'unnamed' WHEN record_no > first_no THEN 'repeated' END AS reason"
-    return faulty.selectExpr("genome", "record_no", "file_path", "header", reason).where("reason IS NOT NULL")
+def dna_records(files: TextFiles) -> DataFrame:
+    """The records of one file per genome, as ``genome``, ``scaffold``, ``record_no`` and ``bases``, in one scan.
 
+    A scaffold is named by its header's first word. A record without a name, or with that of an earlier one, can't be
+    used. It has a ``rejection``: its number, file and header, and the reason ``unnamed`` or ``repeated``.
+    """
+    records = fasta_sections(files, mark_repeats=True).where("record_no > 0").withColumn("scaffold", first_word("header"))
+    details = "struct(record_no, file_path, header, IF(scaffold = '', 'unnamed', 'repeated') AS reason)"
+    rejection = f"IF(scaffold = '' OR is_repeat, {details}, NULL) AS rejection"
+    return records.selectExpr(*SCAFFOLD, "record_no", "sequence AS bases", rejection)
 
-def scaffolds(records: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """The usable DNA records: named by their header's first word, and the genome's first of that name.
 
-    The others are found from the headers alone; pass them as ``rejected`` if they are known. The bases then move
-    only if there are too many of those to broadcast, and only for the genomes that have any.
-    """
-    rejected = (rejected_scaffolds(records) if rejected is None else rejected).select("genome", "record_no")
-    if (few := broadcast_if_small(rejected)) is not None:
-        usable = records.join(few, rejected.columns, "left_anti")
-    elif (affected := broadcast_if_small(rejected.select("genome").distinct())) is not None:
-        sifted = records.join(affected, "genome", "left_semi").join(rejected, rejected.columns, "left_anti")
-        usable = records.join(affected, "genome", "left_anti").unionByName(sifted)
-    else:
-        usable = records.join(rejected, rejected.columns, "left_anti")
-    return usable.withColumn("scaffold", first_word("header")).selectExpr(*SCAFFOLD, "record_no", "sequence AS bases")
+def scaffolds(records: DataFrame) -> DataFrame:
+    """The usable ones among :func:`dna_records`."""
+    return records.where("rejection IS NULL").drop("rejection")
+
+
+def rejected_scaffolds(records: DataFrame) -> DataFrame:
+    """The others, each with its ``genome`` and the fields of its rejection."""
+    return records.where("rejection IS NOT NULL").select("genome", "rejection.*")
 
 
 def gene_calls(records: DataFrame) -> DataFrame:

@@ -5,18 +5,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nearloci.functions.names import percent_decoded
-from nearloci.functions.text import trim_space
-from nearloci.operators.joins import broadcast_if_small
+from nearloci.functions.text import computed_once, first_word, repeat_flags, trim_space
+from nearloci.operators.joins import broadcast_if_small, narrowed_to
 from nearloci.operators.ordered import chains, concatenated
-from nearloci.schemas import DELIVERED_FILES
-from nearloci.session import coarse_listing, split_bytes
-from nearloci.storage import modified_millis
-from nearloci.workspace import SharedPath, materialize
+from nearloci.session import split_bytes
+from nearloci.sources.listing import list_files
+from nearloci.sources.opening import count_tasks, read_in_ranges, read_whole
+from nearloci.workspace import materialize
 
 MAX_WHOLE_FILE_BYTES = 8 << 20
 
@@ -32,12 +30,13 @@ class TextFiles(ABC):
         """``file_path`` and ``arrived_at`` of every file, empty ones too, without reading any text."""
 
     @abstractmethod
-    def sections(self, marker: str, *labels: Column) -> DataFrame:
+    def sections(self, marker: str, *labels: Column, mark_repeats: bool = False) -> DataFrame:
         """Cut each file before every line that begins with ``marker``.
 
         Gives ``file_path``, the ``labels``, ``section_no`` (from 1, and 0 for text before the first marker)
         and ``section``, the text after the marker. Labels are expressions on ``file_path`` and the file's
-        ``first_line``; they are worked out per file, not per section.
+        ``first_line``; they are worked out per file, not per section. With ``mark_repeats``, a section ``is_repeat``
+        if it begins with the same word as an earlier one of its file.
         """
 
     @abstractmethod
@@ -85,14 +84,20 @@ class DeliveredFiles(TextFiles):
     def listing(self) -> DataFrame:
         return self._table.select("file_path", "arrived_at")
 
-    def sections(self, marker: str, *labels: Column) -> DataFrame:
+    def sections(self, marker: str, *labels: Column, mark_repeats: bool = False) -> DataFrame:
+        """A file is one row, so its repeats are found there, in the same scan."""
         labelled = self._table.withColumn("first_line", F.substring_index("file_text", "\n", 1)).select(
             "file_path", *labels, "file_text"
         )
-        pieces = F.split(F.concat(F.lit("\n"), "file_text"), "\n" + re.escape(marker))
-        return labelled.select("*", F.posexplode(pieces).alias("section_no", "section")).select(
-            *labelled.columns[:-1], F.col("section_no").cast("bigint"), "section"
+        per_file, pieces = labelled.columns[:-1], F.split(F.concat(F.lit("\n"), "file_text"), "\n" + re.escape(marker))
+        if not mark_repeats:
+            cut = labelled.select(*per_file, F.posexplode(pieces))
+            return cut.selectExpr(*per_file, "bigint(pos) AS section_no", "col AS section")
+        flagged = labelled.select(*per_file, computed_once(pieces).alias("section")).withColumn(
+            "is_repeat", repeat_flags(F.transform("section", _opening_word))
         )
+        cut = flagged.select(*per_file, F.posexplode(F.arrays_zip("section", "is_repeat")))
+        return cut.selectExpr(*per_file, "bigint(pos) AS section_no", "col.*")
 
     def blocks(self, terminator: str) -> DataFrame:
         """As for any files, but without a shuffle, since each file is in one row."""
@@ -106,106 +111,91 @@ class DeliveredFiles(TextFiles):
         )
 
     def only(self, wanted: DataFrame) -> "DeliveredFiles":
-        """The wanted or the unwanted paths are broadcast, whichever are few; the text is shuffled if both are many."""
+        """The wanted or the unwanted paths are broadcast, whichever are few; else the wanted texts are shuffled."""
         wanted = wanted.select("file_path")
         for paths, how in ((wanted, "left_semi"), (self.listing.select("file_path").subtract(wanted), "left_anti")):
             few = broadcast_if_small(paths)
             if few is not None:
                 return DeliveredFiles(self._table.join(few, "file_path", how))
-        return DeliveredFiles(self._table.join(wanted, "file_path", "left_semi"))
+        wanted = materialize(wanted)
+        return DeliveredFiles(narrowed_to(self._table, wanted, ["file_path"]).join(wanted, "file_path", "left_semi"))
 
     def where(self, condition: Column) -> "DeliveredFiles":
         return DeliveredFiles(self._table.where(condition))
 
 
-class FolderFiles(TextFiles):
-    """Plain or gzipped files under the given paths or globs; a file arrives when it was last modified.
+class ListedFiles(TextFiles):
+    """Plain or compressed files on storage, named by a table of ``file_path``, ``arrived_at`` and ``n_bytes``.
 
-    Small files are read whole, like delivered ones. Only large files are read in parallel splits, whose pieces are
-    stored once to be numbered. The list of files stays in Spark's file index. Spark skips names that begin with ``_``
-    or ``.``, and Hadoop file systems refuse names with a colon.
+    The paths stay in that table, and the executors open them. So choosing among the files is a join of narrow rows,
+    and the others are never opened. Small files are read whole, like delivered ones. Only large files are read in
+    parallel ranges, whose sections are stored once to be numbered.
     """
 
-    def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
-        self.spark = spark
-        self._paths = [paths] if isinstance(paths, str) else paths
-        if not SharedPath(spark, self._paths[0]).takes_any_name():
-            raise RuntimeError("Start Spark with LC_ALL=C.UTF-8, or it silently skips files with non-ASCII names.")
-
-    def _scan(self, file_format: str, **options: str | bool) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
-        with coarse_listing(self.spark):
-            scan = DataFrame(reader._jreader.load(self.spark._jvm.PythonUtils.toSeq(self._paths)), self.spark)
-        return scan.select("*", "_metadata", _path_of("_metadata.file_path"))
+    def __init__(self, table: DataFrame):
+        self.spark = table.sparkSession
+        self._table = table
 
     @cached_property
-    def _sized_listing(self) -> DataFrame:
-        scan = self._scan("binaryFile")
-        listed = materialize(scan.selectExpr("file_path", "modificationTime AS arrived_at", "length"))
-
-        # Spark finds the files of no bytes but never opens them, so the executors ask for their times.
-        indexed = self.spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-        uris = self.spark._jsparkSession.createDataset(indexed, self._strings)
-        found = DataFrame(uris.toDF(), self.spark).select(_path_of("value"), "value")
-        millis = F.udf(modified_millis, "long", useArrow=True)("value")
-        empty = found.join(listed, "file_path", "left_anti").select("file_path", F.timestamp_millis(millis), F.lit(0))
-        return listed if found.count() == listed.count() else materialize(listed.union(empty))
-
-    @property
-    def _strings(self) -> JavaObject:
-        return self.spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    def _stored(self) -> DataFrame:
+        return materialize(self._table)
 
     @property
     def listing(self) -> DataFrame:
-        return self._sized_listing.drop("length")
-
-    def sections(self, marker: str, *labels: Column) -> DataFrame:
-        limit = min(MAX_WHOLE_FILE_BYTES, split_bytes(self.spark))
-        small = self._scan("text", wholetext=True).where(F.col("_metadata.file_size") <= limit)
-        text = F.expr(r"IF(startswith(value, '\uFEFF'), substr(value, 2), value) AS file_text")
-        sections = DeliveredFiles(small.select("file_path", text)).sections(marker, *labels)
-        if self._sized_listing.where(F.col("length") > limit).isEmpty():
+        return self._table.select("file_path", "arrived_at")
+
+    def only(self, wanted: DataFrame) -> "ListedFiles":
+        return ListedFiles(self._table.join(wanted.select("file_path"), "file_path", "left_semi"))
+
+    def where(self, condition: Column) -> "ListedFiles":
+        return ListedFiles(self._table.where(condition))
+
+    def sections(self, marker: str, *labels: Column, mark_repeats: bool = False) -> DataFrame:
+        files, limit = self._stored, min(MAX_WHOLE_FILE_BYTES, split_bytes(self.spark))
+        is_large = F.col("n_bytes") > limit
+        totals = files.groupBy(is_large).agg(F.count("*"), F.sum("n_bytes")).collect()
+        n_tasks = {large: count_tasks(files, n_files, n_bytes) for large, n_files, n_bytes in totals}
+
+        small = DeliveredFiles(read_whole(files.where(~is_large), n_tasks.get(False, 1)))
+        sections = small.sections(marker, *labels, mark_repeats=mark_repeats)
+        if True not in n_tasks:
             return sections
-        return sections.union(self._sections_in_splits(limit, marker, *labels))
-
-    def _sections_in_splits(self, limit: int, marker: str, *labels: Column) -> DataFrame:
-        large = self._scan("text", lineSep="\n" + marker).where(F.col("_metadata.file_size") > limit)
-        places = "_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _at"
-        pieces = materialize(large.selectExpr("file_path", *places, "value"))
-
-        # A split numbers its own pieces; the sizes of the file's earlier splits turn that into a place.
-        in_file = Window.partitionBy("file_path").orderBy("_split")
-        splits = (
-            pieces.groupBy("file_path", "_split")
-            .agg(
-                F.min("_at").alias("_first"),
-                F.count("*").alias("_n"),
-                F.min_by(F.substring_index("value", "\n", 1), "_at").alias("first_line"),
-            )
-            .withColumns(
-                {"_before": F.sum("_n").over(in_file) - F.col("_n"), "first_line": F.first("first_line").over(in_file)}
-            )
-        )
-        label_names = splits.select(*labels).columns
-        opens = F.startswith("first_line", F.lit(marker)).alias("_opens")
-        splits = splits.select("file_path", "_split", F.expr("_before - _first AS _shift"), opens, *labels)
-        small = broadcast_if_small(splits)
-        return pieces.join(splits if small is None else small, ["file_path", "_split"]).selectExpr(
-            "file_path",
-            *label_names,
-            "_at + _shift + int(_opens) AS section_no",
-            f"IF(_opens AND _at + _shift = 0, substr(value, {len(marker) + 1}), value) AS section",
-        )
+        pieces = read_in_ranges(files.where(is_large), marker, limit, n_tasks[True])
+        if not mark_repeats:
+            return sections.union(_numbered(materialize(pieces), labels).select(*sections.columns))
+        named = _numbered(materialize(pieces.withColumn("word", _opening_word("section"))), labels)
+        return sections.union(_with_repeats(named).select(*sections.columns))
+
+
+class FolderFiles(ListedFiles):
+    """The files at or below paths or globs (:func:`.listing.list_files`); each arrived when it was last modified."""
+
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str] | DataFrame):
+        super().__init__(list_files(spark, [paths] if isinstance(paths, str) else paths))
+
+
+def _opening_word(section: Column | str) -> Column:
+    return first_word(F.substring_index(section, "\n", 1))
+
 
-    def only(self, wanted: DataFrame) -> TextFiles:
-        """The other files are never opened: the wanted paths go straight into a new file index."""
-        literal = F.regexp_replace("file_path", r"[\\*?\[\]{}]", r"\\$0")
-        chosen = self.listing.join(wanted, "file_path", "left_semi").select(literal)
-        paths = getattr(chosen._jdf, "as")(self._strings).collectAsList()
-        if not paths:
-            return DeliveredFiles(self.spark.createDataFrame([], DELIVERED_FILES))
-        return self if len(paths) == self.listing.count() else FolderFiles(self.spark, paths)
+def _numbered(pieces: DataFrame, labels: Sequence[Column]) -> DataFrame:
+    """A range numbers its own sections; the counts of the file's earlier ranges turn that into ``section_no``."""
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    ranges = (
+        pieces.groupBy("file_path", "start")
+        .agg(F.count("*").alias("n"), F.max("first_line").alias("first_line"))
+        .withColumn("first_line", F.first("first_line").over(in_file))
+        .select("file_path", "start", (F.sum("n").over(in_file) - F.col("n")).alias("n_before"), *labels)
+    )
+    few = broadcast_if_small(ranges)
+    joined = pieces.drop("first_line").join(ranges if few is None else few, ["file_path", "start"])
+    return joined.withColumn("section_no", F.expr("n_before + place"))
 
 
-def _path_of(uri: str) -> Column:
-    return F.regexp_replace(percent_decoded(uri), "^file:/+", "file:/").alias("file_path")
+def _with_repeats(named: DataFrame) -> DataFrame:
+    """Repeats across a file's ranges are found from the stored words alone."""
+    words = named.groupBy("file_path", "word").agg(F.min("section_no").alias("first_no"), F.count("*").alias("n"))
+    repeated = words.where("n > 1").drop("n")
+    few = broadcast_if_small(repeated)
+    joined = named.join(repeated if few is None else few, ["file_path", "word"], "left")
+    return joined.withColumn("is_repeat", F.expr("coalesce(section_no > first_no, false)"))

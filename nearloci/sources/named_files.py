@@ -16,6 +16,18 @@ from nearloci.workspace import SharedPath, materialize
 RANGE_BYTES = 16 << 20
 
 
+def with_sizes(names: DataFrame, folder: str) -> DataFrame:
+    """Add the ``size`` in bytes of each ``file_name``; null if there is no such file."""
+    folder_uri = SharedPath(names.sparkSession, folder).uri()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskFolder(folder_uri)
+        for batch in batches:
+            yield batch.append_column("size", pa.array(source.sizes(batch["file_name"].to_pylist()), pa.int64()))
+
+    return names.mapInArrow(measure, names.withColumn("size", F.lit(None).cast("long")).schema)
+
+
 def read_lines(names: DataFrame, folder: str) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` for each distinct ``file_name`` of uncompressed text.
 
@@ -25,12 +37,6 @@ def read_lines(names: DataFrame, folder: str) -> DataFrame:
     spark = names.sparkSession
     folder_uri, n_tasks = SharedPath(spark, folder).uri(), task_count(spark)
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source = TaskFolder(folder_uri)
-        for batch in batches:
-            found = source.files.get_file_info([f"{source.path}/{name}" for name in batch["file_name"].to_pylist()])
-            yield batch.append_column("size", pa.array([file.size or 0 for file in found], pa.int64()))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskFolder(folder_uri)
         for batch in batches:
@@ -47,10 +53,8 @@ def read_lines(names: DataFrame, folder: str) -> DataFrame:
             yield pa.record_batch(columns, ["file_name", "line_no", "line_text"])
 
     ranges = materialize(
-        names.select("file_name")
-        .repartition(n_tasks, "file_name")
-        .distinct()
-        .mapInArrow(measure, "file_name string, size long")
+        with_sizes(names.select("file_name").repartition(n_tasks, "file_name").distinct(), folder)
+        .fillna({"size": 0})
         .selectExpr("file_name", "size", f"explode(sequence(0, greatest(size - 1, 0), {RANGE_BYTES})) AS start")
         .selectExpr("file_name", "start", f"start + {RANGE_BYTES} >= size AS is_last")
         .repartition(n_tasks, "file_name", "start")

@@ -22,6 +22,14 @@ TABLE_SCHEMAS = {
     "cutoffs": schemas.CUTOFFS,
 }
 
+# Further genomes and profiles, each in the form of the table that it adds to.
+SUPPLEMENTS = {
+    "genome_files": "isolate_genome_files",
+    "protein_files": "isolate_protein_files",
+    "proteins": "remote_proteins",
+    "profile_files": "remote_profile_files",
+}
+
 
 def _table(name: str) -> cached_property:
     return cached_property(lambda self: self.read(name))
@@ -41,6 +49,11 @@ class Collection:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def read_with_supplement(self, name: str) -> DataFrame:
+        """A table together with the one that ``SUPPLEMENTS`` names for it."""
+        paths = (f"{self.folder}/{table}.parquet" for table in (name, SUPPLEMENTS[name]))
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*paths)
+
     def stream(self, name: str, max_bytes_per_batch: int = 64 * 2**30) -> DataFrame:
         """The table as a stream, which picks up the Parquet files that are added to it."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch)

@@ -1,8 +1,10 @@
 """Files on shared storage, as tasks read and write them when Spark's own readers and writers won't do."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,19 +14,27 @@ BUFFER_BYTES = 1 << 20
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Java leaves the non-ASCII letters of a URI as they are, which Arrow refuses."""
-    return FileSystem.from_uri(quote(uri, safe="%:/@"))
+    """Java leaves the non-ASCII letters of a URI as they are, which Arrow refuses, and has its own scheme for S3."""
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="%:/@"))
 
 
-def open_stream(uri: str) -> pa.NativeFile:
-    """The bytes of a file as they are stored, whatever its extension."""
-    files, path = _locate(uri)
-    return files.open_input_stream(path, compression=None)
+def blocks_of(stream: pa.NativeFile) -> Iterator[bytes]:
+    """The rest of a stream, in blocks of bounded size."""
+    return iter(partial(stream.read, BUFFER_BYTES), b"")
 
 
-def modified_millis(uri: str) -> int:
-    files, path = _locate(uri)
-    return files.get_file_info(path).mtime_ns // 1_000_000
+class FileSystems:
+    """Finds the file system of full, unescaped paths, connecting to each only once."""
+
+    def __init__(self):
+        self._known: dict[str, tuple[FileSystem, str]] = {}
+
+    def locate(self, path: str) -> tuple[FileSystem, str]:
+        root, rest = re.fullmatch(r"(?s)([\w+.-]+:(?://[^/]*)?|)(.*)", path).groups()
+        if root not in self._known:
+            self._known[root] = _locate(f"{root or 'file:'}/")
+        files, top = self._known[root]
+        return files, top.rstrip("/") + rest
 
 
 class TaskFolder:
@@ -34,6 +44,13 @@ class TaskFolder:
         self.files, self.path = _locate(uri)
         self.files.create_dir(self.path)
 
+    def open(self, name: str) -> pa.NativeFile:
+        return self.files.open_input_stream(f"{self.path}/{name}", compression=None)
+
+    def sizes(self, names: list[str]) -> list[int | None]:
+        """The length of each named file; None if there is no such file."""
+        return [found.size for found in self.files.get_file_info([f"{self.path}/{name}" for name in names])]
+
     @contextmanager
     def publish(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that gets its name only when it is whole, so a lost or repeated task leaves no partial one."""
@@ -46,3 +63,9 @@ class TaskFolder:
         """A new hidden file, by its path and open for writing."""
         path = f"{self.path}/.{uuid.uuid4().hex}.draft"
         return path, self.files.open_output_stream(path, compression=None, buffer_size=BUFFER_BYTES)
+
+
+def open_stream(uri: str) -> pa.NativeFile:
+    """The bytes of a file as they are stored, whatever its extension."""
+    files, path = _locate(uri)
+    return files.open_input_stream(path, compression=None)

@@ -19,10 +19,6 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _file_name_encoding(spark: SparkSession) -> str:
-    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
-
-
 class SharedPath:
     """A path on any file system that Spark can reach."""
 
@@ -30,13 +26,25 @@ class SharedPath:
         self._spark = spark
         self._path, self._fs = _locate(spark, path)
 
+    def full_path(self) -> str:
+        """The path with its file system."""
+        return self._fs.makeQualified(self._path).toString()
+
     def uri(self) -> str:
-        """The path with its file system and with special characters escaped, as :mod:`nearloci.storage` takes it."""
-        return quote(self._fs.makeQualified(self._path).toString(), safe=":/@")
+        """The full path with special characters escaped, as :mod:`nearloci.storage` takes it."""
+        return quote(self.full_path(), safe=":/@")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
+    def move_to(self, unused_path: str) -> None:
+        target, _ = _locate(self._spark, unused_path)
+        if not (self._fs.mkdirs(target.getParent()) and self._fs.rename(self._path, target)):
+            raise OSError(f"{self.full_path()} could not be moved to {unused_path}.")
+
     def touch(self) -> None:
         self._fs.create(self._path, True).close()
 
@@ -47,10 +55,6 @@ class SharedPath:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
-    def takes_any_name(self) -> bool:
-        """False on a mounted file system if the JVM was started without a UTF-8 locale."""
-        return self._fs.getUri().getScheme() != "file" or _file_name_encoding(self._spark) == "UTF-8"
-
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -65,10 +69,14 @@ class SharedPath:
 
 
 class ScratchFolder:
-    """A new, uniquely named folder in the shared folder, removed when the application ends at the latest."""
+    """A new, uniquely named folder, removed when the application ends at the latest.
+
+    It lies in the shared folder, or hidden ``inside`` another.
+    """
 
-    def __init__(self, spark: SparkSession):
-        self.path = f"{shared_folder(spark).rstrip('/')}/nearloci-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, inside: str | None = None):
+        stem = f"{inside.rstrip('/')}/_" if inside else f"{shared_folder(spark).rstrip('/')}/"
+        self.path = f"{stem}nearloci-{uuid.uuid4().hex}"
         self._location, self._fs = _locate(spark, self.path)
         self._fs.mkdirs(self._location)
         self._fs.deleteOnExit(self._location)

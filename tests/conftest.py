@@ -2,7 +2,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from nearloci.session import build_session
 from tests import awkward
@@ -50,3 +50,16 @@ def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def tiny_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     shrink_limits(monkeypatch)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plans of all intermediate tables that the test causes to be written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans

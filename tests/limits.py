@@ -1,7 +1,7 @@
 import pytest
 
 from nearloci.kernels import orfs
-from nearloci.operators import components, itemsets, joins, library, ordered, proximity, rescue, tiles
+from nearloci.operators import components, itemsets, joins, library, ordered, proximity, regions, rescue, tiles
 from nearloci.sources import named_files
 
 
@@ -14,7 +14,10 @@ def shrink_limits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(tiles, "MAX_WHOLE_BASES", 600)
     monkeypatch.setattr(tiles, "MARGIN_BASES", 150)
     monkeypatch.setattr(tiles, "MARGINS_PER_TILE", 2)
-    monkeypatch.setattr(tiles, "REGION_CHUNK_BASES", 50)
+    monkeypatch.setattr(regions, "CHUNK_BASES", 50)
+    monkeypatch.setattr(regions, "MAX_UNCHUNKED_BASES", 600)
+    monkeypatch.setattr(regions, "MAX_GATHERED_BYTES", 2000)
+    monkeypatch.setattr(regions, "MAX_BROADCAST_BYTES", 100)
     monkeypatch.setattr(library, "MAX_BROADCAST_POSITIONS", 40)
     monkeypatch.setattr(library, "SLAB_RESIDUES", 700)
     monkeypatch.setattr(orfs, "SLAB_BASES", 2000)

@@ -8,7 +8,9 @@ import pytest
 from nearloci.kernels.gene_model import MAX_OVERLAP
 from nearloci.operators import tiles
 from nearloci.operators.genes import compare_gene_calls, predict_genes, translate_orfs
+from nearloci.operators.regions import cut_regions
 from nearloci.operators.self_training import self_trained_genes
+from nearloci.queries.genes import self_trained_gene_calls
 from nearloci.queries.standard import Analysis
 from nearloci.sources import fasta
 from nearloci.sources.files import DeliveredFiles
@@ -46,6 +48,26 @@ def test_tiles_change_nothing_even_for_genes_longer_than_a_tile(spark, tiny_limi
     )
 
 
+@pytest.mark.parametrize("limits", [None, "tiny_limits"])
+def test_regions_are_clipped_alike_on_short_long_crowded_and_unusual_scaffolds(spark, request, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    rng = random.Random(8)
+    sizes = {"short": 40, "crowded": 300, "long": 2000, "idle": 50, "empty": 0}
+    sequences = {name: random_text(rng, "ACGTacgtN", size) for name, size in sizes.items()} | {"odd": "ACéGT" * 9}
+    spans = [(3, 9), (3, 9), (-5, 2), (9, 3), (None, 4), (4, None), (38, 10**18), (5000, 5001)]
+    rows = [("g", name, *span) for name in (*sequences, "unknown") if name != "idle" for span in spans]
+    rows += [("g", name, start, start + 120) for name in ("crowded", "long") for start in range(1, 300, 9)]
+
+    def expected(name, start, end):
+        bases = sequences.get(name)
+        cut = bases and start and end and bases[max(start, 1) - 1 : end].encode().upper().decode()
+        return None if bases is None else len(bases), cut or None
+
+    regions = frame(spark, rows, "genome string, scaffold string, region_start long, region_end long")
+    assert bag(cut_regions(regions, scaffolds(spark, sequences))) == bag((*row, *expected(*row[1:])) for row in rows)
+
+
 @pytest.fixture(scope="module")
 def sample_calls(spark, sample_folder):
     data = Analysis(spark, sample_folder)
@@ -61,17 +83,30 @@ def test_self_trained_calls_agree_with_the_outside_caller(sample_calls):
 
 
 def test_ribosome_binding_motifs_lead_to_the_right_starts(spark, sample_folder):
-    def records(kind):
-        files = DeliveredFiles(spark.read.parquet(f"{sample_folder}/isolate_{kind}_files.parquet"))
-        return fasta.fasta_records(fasta.current_fasta(files))
+    def files(kind):
+        return fasta.current_fasta(DeliveredFiles(spark.read.parquet(f"{sample_folder}/isolate_{kind}_files.parquet")))
 
-    dna = fasta.scaffolds(records("genome"))
-    compared = compare_gene_calls(self_trained_genes(dna), fasta.gene_calls(records("protein")), dna)
+    dna = fasta.scaffolds(fasta.dna_records(files("genome")))
+    compared = compare_gene_calls(self_trained_genes(dna), fasta.gene_calls(fasta.fasta_records(files("protein"))), dna)
     totals = compared.toPandas().sum(numeric_only=True)
     assert totals.n_same_stop / totals.n_outside >= 0.95
     assert totals.n_exact / totals.n_same_stop >= 0.85
 
 
+def test_genomes_and_isolates_together_agree_with_the_outside_calls_on_their_scaffolds(spark, sample_folder):
+    data, own = Analysis(spark, sample_folder), self_trained_gene_calls(spark, sample_folder)
+    tables = map(data.read_with_supplement, ("genome_files", "protein_files"))
+    dna, proteins = (fasta.current_fasta(DeliveredFiles(table)) for table in tables)
+    dna = fasta.scaffolds(fasta.dna_records(dna))
+    outside = translate_orfs(fasta.gene_calls(fasta.fasta_records(proteins)), dna).where("gene_bases IS NOT NULL")
+    totals = compare_gene_calls(own, outside, dna).toPandas().sum(numeric_only=True)
+    assert totals.n_same_stop >= max(0.95 * totals.n_outside, 0.9 * totals.n_own)
+    assert totals.n_exact >= 0.75 * totals.n_same_stop
+    placed = own.join(dna.selectExpr("genome", "scaffold", "length(bases) AS n_bases"), ["genome", "scaffold"])
+    gaps = placed.selectExpr("max(IF(partial_left, start_pos - 1, 0))", "max(IF(partial_right, n_bases - end_pos, 0))")
+    assert 0 < max(gaps.first()) < 3
+
+
 def test_self_trained_calls_translate_and_barely_overlap(sample_calls):
     data, calls = sample_calls
     assert translate_orfs(calls, data.scaffolds).where("NOT translation <=> residues").isEmpty()

@@ -9,17 +9,21 @@ from nearloci.kernels.orfs import find_orfs
 from nearloci.operators import joins
 from nearloci.operators.clusters import find_clusters, tandem_duplications
 from nearloci.operators.genes import TILE_GENES, call_by_tile
-from nearloci.operators.joins import broadcast_if_small, join_aggregate, join_in_blocks
+from nearloci.operators.joins import broadcast_if_small, join_aggregate, join_in_blocks, narrowed_to
 from nearloci.operators.proximity import neighbor_distances
 from nearloci.operators.ranking import annotate_best_hits
 from nearloci.operators.sites import hit_sites, matched_sites
 from nearloci.operators.tiles import cut_tiles
+from nearloci.plans.gene_calls import GENE_CALLERS, store_genes
 from nearloci.queries import clusters, colocation, genes, patterns
 from nearloci.queries.standard import Analysis
 from nearloci.schemas import PROFILE_METADATA, SCORES
 from nearloci.session import run_together, setting, spread
+from nearloci.sinks.store import KeyedStore
+from nearloci.sources import fasta
+from nearloci.sources.files import DeliveredFiles
 from nearloci.workspace import SharedPath, brief_scratch, materialize, shared_folder
-from tests.support import frame
+from tests.support import bag, frame
 
 
 def executed_plan(rows):
@@ -48,10 +52,47 @@ def test_only_the_needed_hit_columns_are_read(spark, small_folder):
     assert "ReadSchema: struct<genome:string,target_name:string,query_name:string>" in plan
 
 
-def test_whole_scaffolds_are_never_shuffled(spark, awkward_folder):
-    plan = executed_plan(genes.find_orfs(spark, awkward_folder))
-    assert plan.count("file_text:string") == plan.count("MapInArrow") == 1
-    assert "Sort" not in plan and plan.count("Exchange") == plan.count("BroadcastExchange")
+def watched_genomes(spark, folder):
+    """The current genome files, how many they are, and a count of how often the text of one is read."""
+    current, n_reads = fasta.latest_per_genome(Analysis(spark, folder).genome_files), spark.sparkContext.accumulator(0)
+    table = materialize(Analysis(spark, folder).read("genome_files").join(current, "file_path", "left_semi"))
+    watched = F.udf(lambda text: n_reads.add(1) or text)("file_text")
+    return DeliveredFiles(table.withColumn("file_text", watched)), table.count(), n_reads
+
+
+def test_orfs_are_found_in_one_scan_without_a_shuffle(spark, awkward_folder, stored_plans):
+    last = executed_plan(genes.find_orfs(spark, awkward_folder))
+    plans = "".join([*stored_plans, last])
+    assert plans.count("file_text:string") == plans.count("MapInArrow") == 1
+    assert "Sort " not in plans and plans.count("Exchange") == plans.count("BroadcastExchange")
+
+
+@pytest.mark.parametrize("caller", GENE_CALLERS)
+def test_genes_tiles_and_quarantine_all_come_from_one_reading(spark, awkward_folder, tmp_path, tiny_limits, caller):
+    files, n_files, n_reads = watched_genomes(spark, awkward_folder)
+    store = KeyedStore(spark, str(tmp_path), ["genome"])
+    change = store.begin()
+    assert store_genes(files, change, caller).where("end_pos > 600").count() > 0
+    assert n_reads.value == n_files
+    quarantine = spark.read.parquet(f"{tmp_path}/{change.folder}/quarantine")
+    assert bag(quarantine) == bag(fasta.rejected_scaffolds(fasta.dna_records(files))) != bag([])
+
+
+def test_calls_go_to_their_scaffolds_which_are_read_once(spark, awkward_folder, stored_plans):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        last = executed_plan(genes.translate_orfs(spark, awkward_folder))
+    (cutting,) = (plan for plan in [*stored_plans, last] if "is_repeat" in plan)
+    assert cutting.count("file_text:string") == 1
+    assert "Exchange hashpartitioning" not in cutting.partition("file_text:string")[0]
+
+
+@pytest.mark.parametrize("n_wanted", [2, 2000], ids=["keys", "filter"])
+def test_rows_without_a_partner_are_dropped_before_any_shuffle(spark, tiny_limits, n_wanted):
+    wanted = spark.range(n_wanted).selectExpr("string(7 * id) AS key")
+    narrowed = narrowed_to(spark.range(50_000).selectExpr("string(id) AS key"), wanted, ["key"])
+    kept = {key for (key,) in narrowed.collect()}
+    assert {str(7 * number) for number in range(n_wanted)} <= kept and len(kept) <= n_wanted + 100
+    assert "Exchange" not in executed_plan(narrowed).partition("Range (0, 50000")[0]
 
 
 def test_each_tile_is_called_once(spark, awkward_folder, tiny_limits):

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +111,9 @@ def test_the_score_bound_keeps_every_protein_that_could_be_a_hit(size, dearest_m
     slab = ProteinSlab(pa.array(["".join(rng.choice([*RESIDUES, "X"], n)) for n in rng.integers(0, 90, 400)]))
     match, moves = rng.integers(-9000, 4500, (size, 21)), rng.integers(-dearest_move, 1, (size, 7))
     best = next(_domains(slab, match, moves, None))
-    for cutoff in np.quantile(best["base"] + best["gain"], [0.1, 0.5, 0.9, 1]):
-        needed = best["protein_row"][(best["gain"] > 0) | (best["base"] + best["gain"] >= cutoff)]
+    bits = best["best_millibits"] / 1000
+    for cutoff in np.quantile(bits, [0.1, 0.5, 0.9, 1]):
+        needed = best["protein_row"][(bits > 0) | (bits >= cutoff)]
         assert set(needed) <= set(next(_domains(slab, match, moves, cutoff))["protein_row"])
 
 
@@ -122,15 +124,17 @@ def test_the_bound_loses_no_remote_relative(spark, small_folder):
     assert bag(gapped_search(remote, library)) == bag(gapped_search(remote, library, prefilter=False)) != bag([])
 
 
-def test_an_unreadable_transition_line_affects_only_its_position(spark):
-    before, *after = profile_text("P", "MKFW").split(MOVES)
-    # The second position's line is made up with a decimal comma.
-    lines = [f"{cost} 4 4 1 1 1 *" for cost in ("0.9", "0.1", "0,2", "0.3", "0.4")]
-    text = before + "".join(line + rest for line, rest in zip(lines, after))
-    library = gapped_library(read_profiles(delivered(spark, {"p.hmm": text})))
-    stays = [round(-moves[0] * math.log(2) / 1000, 2) for moves in library.profiles.first().transitions]
-    assert stays == [0.1, 0.02, 0.3, 0.4]
-    assert bag(unreadable_transitions(library)) == bag([("P", 2)])
+def test_transitions_bind_by_position_and_an_unreadable_line_skips_its_profile(spark):
+    def text(name, costs):
+        before, *after = profile_text(name, "MKFW").split(MOVES)
+        return before + "".join(f"{cost} 4 4 1 1 1 *{rest}" for cost, rest in zip(costs.split(), after))
+
+    # One line of the second profile is made up with a decimal comma.
+    texts = {"p.hmm": text("P", "0.9 0.1 0.2 0.3 0.4"), "q.hmm": text("Q", "0.9 0.1 0,2 0.3 0.4")}
+    library = gapped_library(read_profiles(delivered(spark, texts)))
+    (sound,) = library.profiles.collect()
+    assert [round(-moves[0] * math.log(2) / 1000, 2) for moves in sound.transitions] == [0.1, 0.2, 0.3, 0.4]
+    assert bag(unreadable_transitions(library)) == bag([("Q", 2)])
 
 
 def naive_viterbi(codes, match, moves):
@@ -155,8 +159,40 @@ def test_batched_viterbi_equals_the_textbook_recurrence(size):
     sequences = [rng.integers(0, 21, length) for length in (1, 40, 2, 60, 1, 15)]
     lengths = np.array([len(codes) for codes in sequences])
     found = best_local_alignments(np.concatenate(sequences), lengths, match, moves)
-    for codes, score, begin, end in zip(sequences, *found):
-        assert score == naive_viterbi(codes, match, moves) == naive_viterbi(codes[begin : end + 1], match, moves)
+    for codes, score, path in zip(sequences, *found):
+        assert score == naive_viterbi(codes, match, moves) == path_score(path, codes, match, moves)
+
+
+def path_score(path, codes, match, moves):
+    cells = [(position, offset) for position, offset in enumerate(path) if offset >= 0]
+    score = sum(match[position][codes[offset]] for position, offset in cells)
+    for (position, offset), (next_position, next_offset) in pairwise(cells):
+        mm, mi, md, im, ii, _, _ = moves[position]
+        if next_position > position + 1:
+            assert next_offset == offset + 1
+            score += md + moves[position + 1 : next_position - 1, 6].sum() + moves[next_position - 1][5]
+        else:
+            score += mm if next_offset == offset + 1 else mi + (next_offset - offset - 2) * ii + im
+    return score
+
+
+@pytest.mark.parametrize("size", [2, 6])
+def test_the_domains_give_the_best_total_of_all_ways_to_cut_a_protein(size):
+    rng = np.random.default_rng(size)
+    match, moves = rng.integers(-9000, 9000, (size, 21)), rng.integers(-4000, 0, (size, 7))
+    slab = ProteinSlab(pa.array(["".join(rng.choice([*RESIDUES], n)) for n in (1, 24, 0, 9, 30)]))
+    domains = pa.concat_tables(map(pa.table, _domains(slab, match, moves, None))).to_pandas()
+    assert len(domains) > 6
+    for row, found in domains.groupby("protein_row"):
+        codes = slab.codes[slab.starts[row] :][: slab.lengths[row]]
+        cost = round(1000 * math.log2(size * (size + 1) * (len(codes) + 3) / 3))
+        totals = [-math.inf]
+        for end in range(1, len(codes) + 1):
+            scores = (max(totals[at], 0) + naive_viterbi(codes[at:end], match, moves) - cost for at in range(end))
+            totals.append(max(totals[-1], *scores))
+        assert found.millibits.sum() == totals[-1]
+        assert set(found.best_millibits) == {naive_viterbi(codes, match, moves) - cost}
+        assert (found.ali_from.values[:-1] > found.ali_to.values[1:]).all()
 
 
 def test_gapped_search_bridges_gaps_and_counts_domains(spark):
@@ -190,12 +226,16 @@ def test_gapped_search_bridges_gaps_and_counts_domains(spark):
 
 
 def test_gapped_search_reproduces_the_archived_hits(spark, sample_folder):
-    trusted = set(bag(stated(sample_folder, "apply_cutoffs").select(HIT)))
+    """The archive's tool sums over all alignments, so only its hits well above the cutoff must be found."""
+    data = Analysis(spark, sample_folder)
+    cutoffs = dict(gapped_library(data.profiles).profiles.select("query_name", "min_score").collect())
+    archived = bag(data.raw_hits.select("genome", "target_name", "query_name", "full_score").fillna(0))
     stored = set(bag(run_sql(sample_folder, "SELECT genome, protein FROM proteins WHERE residues <> ''")))
-    expected = {hit for hit in trusted if hit[:2] in stored}
-    found = set(bag(searches.gapped_profile_search(spark, sample_folder).select("genome", "target_name", "query_name")))
-    assert len(found & expected) >= 0.8 * len(expected)
-    assert len(found & expected) >= 0.9 * len(found)
+    strong = {hit[:3] for hit in archived if hit[:2] in stored and hit[3] > cutoffs.get(hit[2], math.inf) + 30}
+    hits = set(bag(searches.gapped_profile_search(spark, sample_folder).select("genome", "target_name", "query_name")))
+    found = {hit for hit in hits if hit[:2] in stored}
+    assert len(found & strong) >= 0.85 * len(strong) and len(hits) > len(found)
+    assert len(found & {hit[:3] for hit in archived}) >= 0.9 * len(found)
 
 
 def test_iteration_reaches_members_through_intermediates(spark):

@@ -1,8 +1,10 @@
 """What the writers leave on storage, also on a rerun or after a stop."""
 
+from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
+from pyspark.errors import PythonException
 
 from nearloci import workspace
 from nearloci.plans.exports import export_hits, export_proteins
@@ -11,6 +13,7 @@ from nearloci.queries.searches import refit_profiles
 from nearloci.schemas import PROTEINS
 from nearloci.session import setting
 from nearloci.sinks import named_files, store
+from nearloci.sinks.manifests import FolderManifests
 from nearloci.sinks.profiles import as_profile_text, write_profiles
 from nearloci.sinks.store import KeyedStore
 from nearloci.sinks.tables import write_table
@@ -30,11 +33,60 @@ def test_fasta_files_hold_the_returned_lines(spark, awkward_folder, tmp_path):
     assert (tmp_path / "proteins/a b+c.faa").exists()
 
 
-def test_a_rerun_replaces_its_own_files_and_removes_none(spark, tmp_path):
+def test_a_rerun_leaves_exactly_its_genomes_and_other_peoples_files(spark, tmp_path):
     export_proteins(frame(spark, [("old", "p_1", "MK"), ("both", "p_1", "MK")], PROTEINS), str(tmp_path))
+    (tmp_path / "proteins/theirs.faa").write_text("keep")
     lines = export_proteins(frame(spark, [("both", "p_2", None)], PROTEINS), str(tmp_path))
     assert bag(lines) == bag([("both", 1, ">p_2")])
-    assert files_in(tmp_path / "proteins") == {"both.faa": ">p_2\n", "old.faa": ">p_1\nMK\n"}
+    assert files_in(tmp_path / "proteins") == {"both.faa": ">p_2\n", "theirs.faa": "keep"}
+    assert [file.read_text() for file in tmp_path.glob("_retired/*/proteins/old.faa")] == [">p_1\nMK\n"]
+
+    # A name that was retired is no longer the library's.
+    (tmp_path / "proteins/old.faa").write_text("keep too")
+    assert export_proteins(frame(spark, [], PROTEINS), str(tmp_path)).isEmpty()
+    assert files_in(tmp_path / "proteins") == {"old.faa": "keep too", "theirs.faa": "keep"}
+
+
+def test_the_files_of_a_stopped_export_are_retired_by_the_next(spark, tmp_path, monkeypatch):
+    def export(genome):
+        export_proteins(frame(spark, [(genome, "p_1", "")], PROTEINS), str(tmp_path))
+
+    export("first")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(FolderManifests, "commit")
+        export("stopped")
+    assert len(files_in(tmp_path / "proteins")) == 2
+    export("last")
+    assert list(files_in(tmp_path / "proteins")) == ["last.faa"]
+
+
+@pytest.mark.parametrize("n_rows", [1, 600], ids=["one part", "several parts"])
+@pytest.mark.parametrize("harm", [Path.unlink, lambda part: part.write_text("i")], ids=["lost", "cut short"])
+def test_a_harmed_part_fails_even_beside_an_old_file_of_equal_length(spark, tmp_path, monkeypatch, n_rows, harm):
+    def write(letter):
+        rows = spark.range(n_rows, numPartitions=3).selectExpr("'f' AS file_name", "id", f"'{letter}' AS letter")
+        with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+            write_tsv_files(rows, f"{tmp_path}/out", ["letter"], ["id"])
+
+    def store_and_harm(parts):
+        stored = workspace.materialize(parts)
+        harm(Path(stored.first().part))
+        return stored
+
+    write("a")
+    monkeypatch.setattr(named_files, "materialize", store_and_harm)
+    with pytest.raises(PythonException, match="was lost or damaged"):
+        write("b")
+    assert files_in(tmp_path / "out") == {"f": "letter\n" + "a\n" * n_rows}
+
+
+def test_a_table_can_change_between_a_folder_and_a_single_file(spark, tmp_path):
+    write_tsv(spark.range(2), f"{tmp_path}/out.tsv")
+    write_tsv(spark.range(0), f"{tmp_path}/out.tsv", single_file=True)
+    assert (tmp_path / "out.tsv").read_text() == "id\n"
+    assert [file_text(folder) for folder in tmp_path.glob("_retired/*/out.tsv")] == ["id\n0\n1\n"]
+    write_tsv(spark.range(1), f"{tmp_path}/out.tsv")
+    assert file_text(tmp_path / "out.tsv") == "id\n0\n"
 
 
 def test_no_name_leaves_its_folder_or_hides_its_file(spark, tmp_path):
@@ -78,13 +130,11 @@ def test_hits_can_be_merged_into_a_single_file(spark, awkward_folder, tmp_path):
     assert (header[0], header[5], header[8], header[11]) == ("genome", "full_E-value", "dom_E-value", "exp")
 
 
-def test_names_survive_or_are_refused_without_a_utf8_locale(spark, awkward_folder, tmp_path, monkeypatch):
-    monkeypatch.setattr(workspace, "_file_name_encoding", lambda spark: "ANSI_X3.4-1968")
+def test_non_ascii_names_survive_writing_and_listing(spark, awkward_folder, tmp_path):
     exported = export_hits(Collection(spark, awkward_folder).raw_hits, str(tmp_path))
     assert bag(exported) == bag(stated(awkward_folder, "tsv_sink"))
-    assert (tmp_path / "hit_tables/étang.tsv").exists()
-    with pytest.raises(RuntimeError, match="UTF-8"):
-        FolderFiles(spark, str(tmp_path))
+    listed = {Path(path).name for path, _ in FolderFiles(spark, str(tmp_path)).listing.collect()}
+    assert "étang.tsv" in listed == set(files_in(tmp_path / "hit_tables"))
 
 
 def test_someone_elses_folder_is_never_overwritten(spark, tmp_path):

@@ -2,9 +2,14 @@
 
 import gzip
 import os
+from itertools import chain
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,14 +17,15 @@ from nearloci.functions import names, sequences
 from nearloci.queries.formats import tsv_scan
 from nearloci.schemas import DELIVERED_FILES
 from nearloci.session import setting
-from nearloci.sources import fasta, hit_tables, tsv
+from nearloci.sources import fasta, hit_tables, opening, tsv
 from nearloci.sources.files import DeliveredFiles, FolderFiles
 from nearloci.sources.profiles import parse_profiles, position_scores, read_profiles, rejected_profiles
 from nearloci.sources.tables import Collection
 from tests.support import bag, delivered, frame
 
+LISTING = ["file_path", "arrived_at", "n_bytes"]
 READERS = {
-    "genome_files": lambda files: fasta.scaffolds(fasta.fasta_records(fasta.current_fasta(files))),
+    "genome_files": lambda files: fasta.scaffolds(fasta.dna_records(fasta.current_fasta(files))),
     "protein_files": lambda files: fasta.gene_calls(fasta.fasta_records(fasta.current_fasta(files))),
     "hit_files": lambda files: hit_tables.parse_hits(hit_tables.result_lines(hit_tables.current_results(files))),
     "tsv_files": tsv.read_hit_tables,
@@ -38,8 +44,7 @@ def unpack(table: DataFrame, folder: Path) -> str:
 
 
 def check_against_table(spark, collection, folder, table):
-    # A Hadoop file name can't hold a colon.
-    rows = Collection(spark, collection).read(table).withColumn("file_path", F.translate("file_path", ":", ";"))
+    rows = Collection(spark, collection).read(table)
     expected = bag(READERS[table](DeliveredFiles(rows)))
     on_storage = FolderFiles(spark, unpack(rows, folder))
     with (
@@ -64,7 +69,49 @@ def test_small_files_are_read_in_place_and_unwanted_ones_never(spark, tmp_path):
     (tmp_path / "b.fna.gz").write_text(">s\nGT")
     records = fasta.fasta_records(FolderFiles(spark, str(tmp_path)).where(F.col("file_path").endswith(".fna")))
     assert bag(records.drop("file_path")) == bag([("a [1]*", 1, "s", "AC")])
-    assert [Path(path).suffix for path in records.inputFiles()] == [".fna"]
+    assert {column for path in records.inputFiles() for column in spark.read.parquet(path).columns} == set(LISTING)
+
+
+def test_paths_stay_in_a_table_however_many_they_are(spark, tmp_path, monkeypatch):
+    for number in range(120):
+        (tmp_path / f"{number % 7}/{number % 2}").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"{number % 7}/{number % 2}/g{number}.fna").write_text(f">s\n{'A' * number}")
+    gathered, frames = [], type(spark.range(0))
+    for action in ("collect", "toArrow", "inputFiles"):
+        run = getattr(frames, action)
+        monkeypatch.setattr(frames, action, lambda rows, run=run: gathered.append(result := run(rows)) or result)
+    records = fasta.fasta_records(fasta.current_fasta(FolderFiles(spark, str(tmp_path))))
+    assert records.selectExpr("count(*)", "sum(length(sequence))").first() == (120, sum(range(120)))
+    assert gathered and ".fna" not in str(gathered)
+
+
+def test_listing_follows_globs_and_tables_and_passes_over_hidden_names(spark, tmp_path):
+    for name in ("a/1.fna", "a/2.fa", "a/empty.fna", "a/_3.fna", "b/deep/é:4.fna", "_retired/5.fna", ".6.fna"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("" if "empty" in name else ">s")
+
+    def found(paths):
+        return sorted(Path(path).name for path, _ in FolderFiles(spark, paths).listing.collect())
+
+    assert found([str(tmp_path), f"{tmp_path}/a"]) == ["1.fna", "2.fa", "empty.fna", "é:4.fna"]
+    assert found([f"{tmp_path}/*/[0-9].{{fa,fna}}", f"{tmp_path}/?/de*"]) == ["1.fna", "2.fa", "é:4.fna"]
+    assert found(frame(spark, [(f"{tmp_path}/a/2.fa",)], "file_path string")) == ["2.fa"]
+    with pytest.raises(FileNotFoundError, match="Nothing matches"):
+        found(f"{tmp_path}/a/*.faa")
+    with pytest.raises(PythonException, match="There is no file or folder"):
+        found(f"{tmp_path}/c")
+
+
+@settings(deadline=None)
+@given(text=st.text("\n>a\ufeff", max_size=24), marker=st.sampled_from(["", ">"]), width=st.integers(4, 9))
+def test_ranges_of_any_width_give_each_section_once(tmp_path_factory, text, marker, width):
+    path, separator = tmp_path_factory.mktemp("ranges") / "file", f"\n{marker}".encode()
+    path.write_bytes(text.encode())
+    starts = range(0, path.stat().st_size + 1, width)
+    ranges = [opening._sections_in_range(LocalFileSystem(), str(path), separator, start, width) for start in starts]
+    streamed = opening._all_sections(LocalFileSystem(), str(path), separator)
+    expected = ("\n" + text.removeprefix("\ufeff")).encode().split(separator)
+    assert list(chain(*ranges)) == list(chain(*streamed)) == expected
 
 
 def test_tsv_files_come_back_with_all_their_values(spark, tmp_path):
@@ -117,7 +164,7 @@ def test_metadata_binds_by_name_and_keeps_na(spark):
 
 
 def test_unnamed_and_repeated_scaffolds_are_reported(spark):
-    records = fasta.fasta_records(delivered(spark, {"g.fna": ">a\nA\n> b\nC\n>a again\nG\n>A\nT"}))
+    records = fasta.dna_records(delivered(spark, {"g.fna": ">a\nA\n> b\nC\n>a again\nG\n>A\nT"}))
     rejected = fasta.rejected_scaffolds(records).select("record_no", "reason")
     assert bag(rejected) == bag([(2, "unnamed"), (3, "repeated")])
 
