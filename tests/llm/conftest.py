@@ -1,7 +1,7 @@
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tests.llm.corpus import documents, odd_rows, plan_of, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 
 
 @pytest.fixture(scope="session")
@@ -12,16 +12,3 @@ def odd_docs(spark: SparkSession) -> DataFrame:
 @pytest.fixture(scope="session")
 def no_docs(spark: SparkSession) -> DataFrame:
     return documents(spark, [])
-
-
-@pytest.fixture
-def stored_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
-    """The plans of all intermediate tables that the test causes to be written."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer: DataFrameWriter, path: str) -> None:
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
