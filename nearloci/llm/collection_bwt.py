@@ -1,14 +1,14 @@
 """Column-wise construction of the Burrows-Wheeler transform and common-prefix array of a set of strings.
 
 Every round reads one more symbol from each string, from the ends towards the starts, and inserts the suffix that
-begins there. The transform and the prefix lengths lie in a file between rounds, which is read and written once,
-front to back (Bauer, Cox and Rosone, "Lightweight algorithms for constructing and inverting the BWT of string
-collections", 2013; Cox, Garofalo, Rosone and Sciortino, "Lightweight LCP construction for very large collections
-of strings", 2016). A round costs the size of the whole index, so the method suits many short strings.
+begins there. The partial index lies in one file between rounds, which is read and written once, front to back (Bauer,
+Cox and Rosone, "Lightweight algorithms for constructing and inverting the BWT of string collections", 2013; Cox,
+Garofalo, Rosone and Sciortino, "Lightweight LCP construction for very large collections of strings", 2016). A round
+sorts only its new symbols and merges them in. It still costs the size of the whole index, so the method suits many
+short strings.
 """
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,9 @@ import numpy as np
 from nearloci.storage import TaskFolder
 
 PREFIX_TYPE = np.dtype(np.uint16)
-MAX_STRING_BYTES = np.iinfo(PREFIX_TYPE).max
+
+_ROW_BITS = 32
+_ROW_MASK = (1 << _ROW_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -24,26 +26,23 @@ class CollectionIndex:
     """One row per suffix of the strings, the empty ones included, in sorted order.
 
     Attributes:
-        transform: the byte before the suffix; meaningless in the rows of whole strings.
-        common_prefixes: how many bytes the suffix shares with that of the row before.
+        transform: the symbol before the suffix; meaningless in the rows of whole strings.
+        common_prefixes: how many symbols the suffix shares with that of the row before.
+        by_symbol: the rows of all but the whole strings, in the order of their symbol and then their own.
         lengths: the length of each string.
         end_rows: the row of each string's empty suffix.
-        whole_rows: the rows of the whole strings.
     """
 
     transform: np.ndarray
     common_prefixes: np.ndarray
+    by_symbol: np.ndarray
     lengths: np.ndarray
     end_rows: np.ndarray
-    whole_rows: np.ndarray
 
     def suffix_array(self) -> tuple[np.ndarray, np.ndarray]:
         """The string and the offset of each row's suffix, found by walking all strings back from their ends."""
-        extensible = np.delete(np.arange(len(self.transform)), self.whole_rows)
         longer = np.zeros(len(self.transform), np.int32)
-        by_symbol = extensible[self.transform[extensible].argsort(kind="stable")]
-        longer[by_symbol] = len(self.lengths) + np.arange(len(extensible))
-
+        longer[self.by_symbol] = len(self.lengths) + np.arange(len(self.by_symbol))
         owners, offsets = np.empty((2, len(self.transform)), np.int32)
         strings, rows, left = np.arange(len(self.lengths)), self.end_rows, self.lengths
         while len(strings):
@@ -56,81 +55,87 @@ class CollectionIndex:
 class _RoundFile:
     """The partial index that one round leaves for the next."""
 
-    def __init__(self, folder: TaskFolder, transform: np.ndarray, common_prefixes: np.ndarray):
-        self._files, self._path, self._n_rows = folder.files, f"{folder.path}/{uuid.uuid4().hex}", len(transform)
+    def __init__(self, folder: TaskFolder, *arrays: np.ndarray):
+        self._files, self._path = folder.files, f"{folder.path}/{uuid.uuid4().hex}"
+        self._layout = [(array.nbytes, array.dtype) for array in arrays]
         with self._files.open_output_stream(self._path, compression=None) as stream:
-            stream.write(transform.data)
-            stream.write(common_prefixes.view(np.uint8).data)
+            stream.writelines(array.view(np.uint8).data for array in arrays)
 
-    def consume(self) -> tuple[np.ndarray, np.ndarray]:
+    def consume(self) -> list[np.ndarray]:
         with self._files.open_input_stream(self._path, compression=None) as stream:
-            transform = np.frombuffer(stream.read_buffer(self._n_rows), np.uint8)
-            common_prefixes = np.frombuffer(stream.read_buffer((self._n_rows + 1) * PREFIX_TYPE.itemsize), PREFIX_TYPE)
+            arrays = [np.frombuffer(stream.read_buffer(n_bytes), kind) for n_bytes, kind in self._layout]
         self._files.delete_file(self._path)
-        return transform, common_prefixes
+        return arrays
 
 
-def build_index(strings: Sequence[bytes], folder: TaskFolder) -> CollectionIndex:
-    """Index at least one string of at most ``MAX_STRING_BYTES`` bytes, through files in ``folder``.
+def build_index(symbols: np.ndarray, lengths: np.ndarray, folder: TaskFolder) -> CollectionIndex:
+    """Index at least one string, through files in ``folder``. ``symbols`` has them end to end, as numbers of 31 bits.
 
-    A string joins when the rounds reach its last column, so all are completed in the last round. No byte value
-    has to be set aside as an end marker that way.
+    A string joins when the rounds reach its last column, so all are completed in the last round. No symbol has to be
+    set aside as an end marker that way.
     """
-    lengths = np.array([len(string) for string in strings])
-    starts = np.cumsum(lengths + 1) - lengths - 1
-    preceding = np.frombuffer(b"\0" + b"\0".join(strings), np.uint8)
+    starts, preceding = np.cumsum(lengths) - lengths, np.append(0, symbols).astype(np.int32)
     longest_first = np.argsort(-lengths, kind="stable")
 
-    # ``common_prefixes`` has a zero after the last row, so that every row has a successor.
-    stored = _RoundFile(folder, np.zeros(0, np.uint8), np.zeros(1, PREFIX_TYPE))
-    rows = owners = np.zeros(0, np.intp)
+    # ``common_prefixes`` has a zero after the last row, so that every row has a successor. ``occurrences`` lists each
+    # row under its symbol. A row's place there counts the smaller symbols and the equal ones above it, and so is the
+    # rank of its extended suffix.
+    stored = _RoundFile(folder, np.zeros(0, np.int32), np.zeros(1, PREFIX_TYPE), np.zeros(0, np.int64))
+    ranks = owners = np.zeros(0, np.intp)
     for column in range(lengths.max(), -1, -1):
-        transform, common_prefixes = stored.consume()
-        owners = owners[transform[rows].argsort(kind="stable")]
-        ranks, with_previous, with_next = _extend(transform, common_prefixes, rows)
+        transform, common_prefixes, occurrences = stored.consume()
+        with_previous, with_next = _extended_prefixes(occurrences, common_prefixes, ranks)
 
         # Empty suffixes sort first, in the order in which their strings joined.
         n_joined = np.count_nonzero(lengths >= column)
-        empty, extended = np.arange(len(rows), n_joined), n_joined + ranks
+        empty, extended = np.arange(len(ranks), n_joined), n_joined + ranks
         rows, owners = np.concatenate([empty, extended]), np.concatenate([longest_first[empty], owners])
+        added = preceding[starts[owners] + column]
+
+        is_old = _all_but(rows, len(transform) + n_joined + 1)
+        transform, common_prefixes = _merged(transform, is_old[:-1], added), _merged(common_prefixes, is_old, 0)
+        common_prefixes[extended], common_prefixes[extended + 1] = with_previous, with_next
+        n_old_between = np.diff(rows, prepend=-1, append=len(is_old)) - 1
+        n_inserted_above = np.repeat(np.arange(n_joined + 1, dtype=np.int32), n_old_between)
+        occurrences = occurrences + n_inserted_above.take(occurrences & _ROW_MASK)
+        if column:
+            entries = added.astype(np.int64) << _ROW_BITS | rows
+            order = entries.argsort()
+            ranks, owners = occurrences.searchsorted(entries[order]) + np.arange(n_joined), owners[order]
+            occurrences = _merged(occurrences, _all_but(ranks, len(transform)), entries[order])
+            stored = _RoundFile(folder, transform, common_prefixes, occurrences)
+
+    return CollectionIndex(transform, common_prefixes[:-1], occurrences & _ROW_MASK, lengths, np.argsort(longest_first))
+
+
+def _all_but(places: np.ndarray, size: int) -> np.ndarray:
+    is_other = np.ones(size, bool)
+    is_other[places] = False
+    return is_other
 
-        is_old = np.ones(len(transform) + n_joined + 1, bool)
-        is_old[rows] = False
-        next_transform, next_prefixes = np.empty(len(is_old) - 1, np.uint8), np.zeros(len(is_old), PREFIX_TYPE)
-        next_transform[is_old[:-1]], next_prefixes[is_old] = transform, common_prefixes
-        next_transform[rows] = preceding[starts[owners] + column]
-        next_prefixes[extended], next_prefixes[extended + 1] = with_previous, with_next
-        stored = _RoundFile(folder, next_transform, next_prefixes)
 
-    transform, common_prefixes = stored.consume()
-    return CollectionIndex(transform, common_prefixes[:-1], lengths, np.argsort(longest_first), rows)
+def _merged(old: np.ndarray, is_old: np.ndarray, new: np.ndarray | int) -> np.ndarray:
+    merged = np.empty(len(is_old), old.dtype)
+    merged[is_old], merged[~is_old] = old, new
+    return merged
 
 
-def _extend(
-    transform: np.ndarray, common_prefixes: np.ndarray, rows: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Put each row's symbol before its suffix: the ranks of the results, and their common prefixes on both sides.
+def _extended_prefixes(occurrences: np.ndarray, common_prefixes: np.ndarray, ranks: np.ndarray) -> list[np.ndarray]:
+    """What the suffixes that get these ranks by taking their symbol will share with the one before, and the one after.
 
-    The neighbours of an extended suffix come from the nearest rows with the same symbol. It shares with them
-    that symbol and the least common prefix of the rows in between.
+    Those neighbours come from the nearest rows with the same symbol. A suffix shares with them that symbol and the
+    least common prefix of the rows in between, which is read from minima over stretches of doubling width.
     """
-    row_bits = len(transform).bit_length()
-    entries = transform.astype(np.uint32 if row_bits <= 24 else np.int64)
-    entries <<= row_bits
-    entries |= np.arange(len(entries), dtype=entries.dtype)
-    newest = np.sort(entries[rows])
-    entries.sort()
-    ranks = entries.searchsorted(newest)
-
-    def shared(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        lengths = np.zeros(len(upper), PREFIX_TYPE)
-        pairs = np.flatnonzero((upper < lower) & (transform[upper] == transform[lower]))
-        if len(pairs):
-            # Going upwards, the stretches between the ranges are empty and cost nothing.
-            pairs = pairs[np.argsort(upper[pairs])[::-1]]
-            bounds = np.column_stack([upper[pairs], lower[pairs]]).ravel() + 1
-            lengths[pairs] = np.minimum.reduceat(common_prefixes, bounds)[::2] + 1
-        return lengths
-
-    before, here, after = (entries.take(ranks + step, mode="clip") % (1 << row_bits) for step in (-1, 0, 1))
-    return ranks, shared(before, here), shared(here, after)
+    places = np.concatenate([ranks, ranks + 1])
+    upper, lower = occurrences.take(places - 1, mode="clip"), occurrences.take(places, mode="clip")
+    pairs = np.flatnonzero((upper < lower) & (upper >> _ROW_BITS == lower >> _ROW_BITS))
+    firsts, ends = (upper[pairs] & _ROW_MASK) + 1, (lower[pairs] & _ROW_MASK) + 1
+
+    shared, minima, width = np.zeros(len(places), PREFIX_TYPE), common_prefixes, 1
+    while len(pairs):
+        least = np.minimum(minima[firsts], minima[ends - width])
+        shared[pairs] = least + 1
+        is_open = np.flatnonzero((least > 0) & (ends - firsts > 2 * width))
+        pairs, firsts, ends = pairs[is_open], firsts[is_open], ends[is_open]
+        minima, width = np.minimum(minima[:-width], minima[width:]), 2 * width
+    return np.split(shared, 2)

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearloci.kernels.arrays import slabs
-from nearloci.operators.joins import broadcast_if_small
+from nearloci.operators.joins import broadcast_if_small, narrowed_to
 from nearloci.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,12 +76,12 @@ def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column
     """Set columns of ``docs`` from keyed ``findings``, which have at most one row per document.
 
     ``derive`` gets that row as a struct, null if there is none, and returns the columns by name. Findings grow with
-    the corpus and have no bound on their width, so they are never broadcast; a hash join saves sorting the texts.
+    the corpus and have no bound on their width, so they are never broadcast or hashed: a merge join can spill.
     """
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     values = [name for name in findings.columns if name not in KEY]
     packed = findings.select(F.struct(*KEY).alias(key), F.struct(*values).alias(found))
-    joined = docs.withColumn(key, F.struct(*key_columns())).join(packed.hint("shuffle_hash"), key, "left")
+    joined = docs.withColumn(key, F.struct(*key_columns())).join(packed.hint("merge"), key, "left")
     return joined.withColumns(derive(F.col(found))).drop(key, found)
 
 
@@ -103,13 +103,11 @@ def once_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add the UTF-8 ``text`` to ``wanted``, which has one row per key.
 
-    The other texts stay where they are, unless the keys are too many to broadcast.
+    The other texts are dropped where they are read.
     """
     wanted = materialize(wanted.withColumn("key", F.struct(*KEY)))
     texts = docs.select(join_key(key_columns(), KEY_SCHEMA).alias("key"), whole_text().cast("binary").alias("text"))
-    if (few := broadcast_if_small(wanted.select("key"))) is not None:
-        texts = texts.join(few, "key", "left_semi")
-    return texts.dropDuplicates(["key"]).join(wanted.hint("merge"), "key").drop("key")
+    return narrowed_to(texts, wanted, ["key"]).dropDuplicates(["key"]).join(wanted.hint("merge"), "key").drop("key")
 
 
 def join_key(fields: Sequence[Column], schema: str) -> Column:

@@ -112,13 +112,20 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses to repeated strings of 400 bytes, and a digest of what it keeps."""
-    return remove_repeated_passages(read_table(spark, folder, "documents")).select(
+    """What every document loses to repeated strings of 400 bytes, and what it keeps.
+
+    The digest is that of the kept bytes; in ``text``, a character that a cut has split reads as the replacement
+    character. A passage of over 50 words can be shorter than 400 bytes, so those that repeat are reported as well.
+    """
+    return remove_repeated_passages(read_table(spark, folder, "documents"), window=400, passage_words=51).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         covered(F.col("removed_spans")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"),
+        covered(F.col("repeated_words")).alias("n_repeated_words"),
+        (F.size("repeated_words") > 0).alias("has_repeated_passage"),
     )
 
 

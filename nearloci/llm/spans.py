@@ -1,6 +1,6 @@
 """Stretches of a document, in bytes, words or lines: ``start`` counts from 0 and ``end`` is exclusive."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from nearloci.llm.documents import KEY, let
 
 
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """One row per key, with the sorted ``spans`` that remain when overlapping and touching ones are joined."""
-    edges = spans.groupBy(*KEY).agg(
+def merge_spans(spans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each key and value of ``by``, the sorted ``spans`` left when overlapping and touching ones are joined."""
+    edges = spans.groupBy(*KEY, *by).agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
     )
     # With starts and ends sorted apart, there is a gap exactly where a start lies beyond the end before it.
     starts = F.expr("filter(starts, (place, i) -> coalesce(place > get(ends, i - 1), true))").alias("start")
     ends = F.expr("filter(ends, (place, i) -> coalesce(get(starts, i + 1) > place, true))").alias("end")
-    return edges.select(*KEY, F.arrays_zip(starts, ends).alias("spans"))
+    return edges.select(*KEY, *by, F.arrays_zip(starts, ends).alias("spans"))
 
 
 def spans_or_none(spans: Column) -> Column:

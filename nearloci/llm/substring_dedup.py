@@ -1,228 +1,204 @@
-"""Removing every passage that is repeated anywhere in a corpus, by suffix arrays.
-
-A *window* is a string of ``window`` bytes of one text. Equal windows are neighbours in the suffix array of the
-corpus, with a common prefix of at least their length (Lee et al., "Deduplicating training data makes language
-models better", 2022). No task could hold that array, so it is built in shards that keep equal windows together:
-
-1. A window's *anchor* is its substring of a fixed length with the least hash (Schleimer, Wilkerson and Aiken,
-   "Winnowing", 2003). Consecutive windows around one anchor form a *piece*. Equal windows have equal anchors.
-2. Pieces are grouped by anchor, as narrow rows, and identical pieces are counted instead of kept, so that a
-   passage with a million copies is indexed at most once.
-3. Groups are packed into shards of bounded size, each indexed column by column (:mod:`.collection_bwt`). A group
-   that would crowd a shard is cut again around longer anchors, at last as long as the window itself.
+"""Finding and removing every passage that is repeated anywhere in a corpus, by suffix arrays.
+
+Equal windows of text are neighbours in the suffix array of the corpus, with a common prefix of at least their length
+(Lee et al., "Deduplicating training data makes language models better", 2022). No task could hold that array, so it
+is built in shards that keep equal windows together:
+
+1. Texts are cut into pieces around anchors (:mod:`.window_pieces`), which travel as narrow rows. A piece whose anchor
+   occurs nowhere else can't hold a repeat.
+2. Of identical pieces one is indexed, with the note that it counts twice. So a passage with a million copies costs
+   the index no more than one with two.
+3. Each task indexes the pieces of its anchors together, column by column (:mod:`.collection_bwt`), and reads all
+   repeats from that index. A group that would crowd a task is cut again around longer anchors, at last as long as the
+   window itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.kernels.arrays import run_starts
-from nearloci.llm.collection_bwt import MAX_STRING_BYTES, build_index
-from nearloci.llm.documents import KEY, KEY_SCHEMA, keyed_bytes, let, text_slabs, whole_text, with_findings
+from nearloci.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    arrow_schema,
+    keyed_bytes,
+    text_slabs,
+    texts_of,
+    whole_text,
+    with_findings,
+)
 from nearloci.llm.spans import between_spans, merge_spans, spans_or_none
+from nearloci.llm.window_pieces import Window, cut_pieces, repeated_windows
 from nearloci.operators.joins import join_aggregate
-from nearloci.session import setting, task_count
+from nearloci.session import brief_shuffles, task_count
 from nearloci.storage import TaskFolder
 from nearloci.workspace import SharedPath, materialize, scratch_path
 
 # The anchors' length as a share of the window, for the first cut and for those of groups that are still too large.
-ANCHOR_SHARES = (0.6, 0.9, 1.0)
-MAX_GROUP_PIECES = 256
-SHARD_PIECES = 1024
-WINDOWS_AT_ONCE = 1 << 13
+ANCHOR_SHARES = (0.5, 0.85, 1.0)
+MAX_GROUP_PIECES = 2048
+SHARD_PIECES = 1 << 15
+PART_BYTES = 1 << 20
 
-_HASH_BASE = 0x9E3779B97F4A7C15
-_PASSAGE = [*KEY, "offset"]
 _KIND = ["anchor", "digest"]
-_SPANS = f"{KEY_SCHEMA}, start int, end int"
+_KIND_SCHEMA = "anchor long, digest long"
+_PLACE = "start int, size int, reach int, anchor_at int"
+_PIECES = f"{KEY_SCHEMA}, window_no int, is_repeated boolean, {_PLACE}, {_KIND_SCHEMA}"
+_EXAMPLES = f"{_KIND_SCHEMA}, window_no int, is_repeated boolean, is_crowded boolean, anchor_at int, text binary"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 400) -> DataFrame:
-    """Remove each byte that lies in a window which also starts at another place, in the same row or another.
+def remove_repeated_passages(docs: DataFrame, window: int = 400, passage_words: int | None = None) -> DataFrame:
+    """Remove each byte that lies in a ``window`` of bytes which also starts elsewhere, in the same row or another.
 
-    All occurrences go, the first too, and windows are judged on the input. Repeated rows are copies of each
-    other like any others. A null text counts as empty, and a text shorter than the window stays whole.
+    All occurrences go, the first too, so there are no ties, and windows are judged on the input. Repeated rows are
+    copies of each other like any others. A null text counts as empty, a text shorter than the window stays whole, and
+    a very long one is searched whole. An empty table stays empty.
+
+    A passage of many short words can stay under the window. With ``passage_words``, the same pass also reports where
+    that many words repeat, whatever the white space between them.
 
     Returns:
-        ``docs`` with ``removed_spans``, the maximal removed runs as ``start`` and exclusive ``end`` in bytes from
-        0, and ``kept_bytes``, the rest of the UTF-8 text. A cut may fall inside a character.
+        ``docs`` with ``removed_spans``, the maximal removed runs as ``start`` and exclusive ``end`` in bytes from 0,
+        ``kept_bytes``, the rest of the UTF-8 text, and if asked for ``repeated_words``, such runs in words. A cut may
+        fall inside a character. These replace columns of the same names.
     """
+    extra = {} if passage_words is None else {"repeated_words": Window(passage_words, "words")}
 
     def derive(found: Column) -> dict[str, Column]:
-        spans = spans_or_none(found["spans"])
+        spans = spans_or_none(found["removed_spans"])
         parts = between_spans(whole_text().cast("binary"), spans, F.length, F.substring)
         # Bytes are joined as unchecked strings, because Spark has no linear way to join an array of binaries.
-        return {"removed_spans": spans, "kept_bytes": F.array_join(parts.cast("array<string>"), "").cast("binary")}
+        kept = F.array_join(parts.cast("array<string>"), "").cast("binary")
+        return {"removed_spans": spans, "kept_bytes": kept, **{name: spans_or_none(found[name]) for name in extra}}
+
+    return with_findings(docs, repeated_spans(docs, removed_spans=Window(window), **extra), derive)
 
-    return with_findings(docs, repeated_spans(docs, window), derive)
 
+def repeated_spans(docs: DataFrame, **windows: Window) -> DataFrame:
+    """The key of each document with a repeated window, and under each window's name its sorted, maximal spans."""
+    passages = keyed_bytes(docs, F.lit(None).cast("int").alias("window_no"), F.lit(False).alias("is_repeated"))
+    with brief_shuffles(docs.sparkSession):
+        found = _repeats(passages, partial(texts_of, docs), list(windows.values()), ANCHOR_SHARES)
+        by_name = (F.expr(f"max(IF(window_no = {no}, spans, NULL))").alias(name) for no, name in enumerate(windows))
+        return materialize(found.groupBy(*KEY).agg(*by_name))
 
-def repeated_spans(docs: DataFrame, window: int = 400) -> DataFrame:
-    """The key and the sorted, maximal ``spans`` of repeated windows, for the documents that have any."""
-    if not 1 <= window <= MAX_STRING_BYTES:
-        raise ValueError(f"The window must have 1 to {MAX_STRING_BYTES} bytes.")
-    anchor_sizes = sorted({max(round(share * window), 1) for share in ANCHOR_SHARES})
-    passages = keyed_bytes(docs, F.lit(0).alias("offset")).where(F.length("text") >= window)
-    # Every step ends in a stored table, so its shuffle files can go as soon as it is done.
-    with setting(docs.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return materialize(merge_spans(_repeats(passages, window, anchor_sizes)))
 
+def _repeats(
+    passages: DataFrame, with_texts: Callable[[DataFrame], DataFrame], windows: list[Window], shares: Sequence[float]
+) -> DataFrame:
+    """The key, ``window_no`` and ``spans`` of the passages with repeated windows.
 
-def _repeats(passages: DataFrame, window: int, anchor_sizes: list[int]) -> DataFrame:
-    """Spans that cover the repeated windows of passages, each a ``text`` at an ``offset`` in its document."""
-    anchor_size, *longer_sizes = anchor_sizes
-    pieces = materialize(_cut(passages, window, anchor_size))
-    n_places = F.sum(F.expr("IF(reach > size, 2, 1)")).alias("n_places")
-    recurring = pieces.groupBy("anchor").agg(n_places).where("n_places > 1").select("anchor")
+    A passage with a ``window_no`` is encoded for that window, and one without is a text to be searched with all.
+    """
+    slacks = [window.slack(shares[0]) for window in windows]
+    occurs_twice = F.expr("count(*) > 1 OR max(is_repeated) AS is_repeated")
+    pieces = materialize(_cut(passages, windows, slacks))
+    recurring = pieces.groupBy("anchor").agg(occurs_twice).where("is_repeated").select("anchor")
     pieces = materialize(join_aggregate(pieces, recurring.hint("shuffle_hash"), ["anchor"], "left_semi"))
 
-    example = F.min(F.struct(F.struct(*_PASSAGE).alias("passage"), "start", "size", "anchor_at")).alias("example")
-    kinds = materialize(pieces.groupBy(*_KIND).agg(n_places, example))
-    spans = join_aggregate(pieces, kinds.where("n_places > 1").select(*_KIND), _KIND, "left_semi").selectExpr(
-        *KEY, "offset + start AS start", "offset + start + reach AS end"
+    example = F.min(F.struct(*KEY, "window_no", "start", "size", "anchor_at")).alias("example")
+    kinds = materialize(pieces.groupBy(*_KIND).agg(occurs_twice, example)).select(*_KIND, "is_repeated", "example.*")
+    large = kinds.groupBy("anchor").count().where((F.col("count") > MAX_GROUP_PIECES) & F.lit(len(shares) > 1))
+    is_crowded = F.isnotnull("count").alias("is_crowded")
+    kinds = join_aggregate(kinds, large, ["anchor"], "left").select(*kinds.columns, is_crowded)
+    wanted = kinds.groupBy(*KEY).agg(F.collect_list(F.struct(*kinds.drop(*KEY).columns)).alias("pieces"))
+    examples = materialize(_cut_out(with_texts(wanted), windows, slacks, is_encoded=len(shares) < len(ANCHOR_SHARES)))
+
+    found = _search(examples.where("NOT is_crowded"), windows, slacks)
+    crowded = examples.where("is_crowded").select(*_KIND, "text", "window_no", "is_repeated").toDF(*passages.columns)
+    if not crowded.isEmpty():
+        deeper = _repeats(crowded, lambda some: some.join(crowded.select(*KEY, "text"), KEY), windows, shares[1:])
+        found = found.union(deeper.select(*KEY, F.inline("spans")))
+    spans = pieces.join(materialize(found), _KIND).selectExpr(
+        *KEY, "window_no", "start + first AS start", "start + last + reach - size AS end"
     )
+    return merge_spans(spans, ["window_no"])
 
-    undecided = kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds"), F.min("n_places").alias("fewest"))
-    undecided = undecided.where("n_kinds > 1 AND fewest = 1")
-    wanted = join_aggregate(kinds, undecided, ["anchor"]).select("anchor", "n_kinds", "example.*")
-    examples = materialize(_with_bytes(wanted, passages))
-    crowded = examples.where(F.col("n_kinds") > MAX_GROUP_PIECES)
-    if longer_sizes and not crowded.isEmpty():
-        spans = spans.union(_repeats(crowded.select(*KEY, "text", "offset"), window, longer_sizes))
-        examples = examples.where(F.col("n_kinds") <= MAX_GROUP_PIECES)
-    return spans.union(materialize(_search_shards(examples.drop("n_kinds"), window, anchor_size)))
-
-
-class _Cutter:
-    """Cuts texts into pieces."""
-
-    def __init__(self, window: int, anchor_size: int):
-        self._window, self._anchor_size = window, anchor_size
-        most = WINDOWS_AT_ONCE + window
-        self._places = np.arange(most, dtype=np.uint64)
-        self._place_mask = np.uint64((1 << most.bit_length()) - 1)
-        self._byte_values = np.array([xxhash.xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
-        self._powers = np.cumprod(np.full(most, _HASH_BASE, np.uint64))
-        self._inverse_powers = np.cumprod(np.full(most, pow(_HASH_BASE, -1, 1 << 64), np.uint64))
-
-    def cut(self, text: bytes) -> Iterator[np.ndarray]:
-        """Blocks of pieces, as columns of start, size, place of the anchor within, anchor hash and digest."""
-        offset = 0
-        while len(part := text[offset : offset + WINDOWS_AT_ONCE + self._window - 1]) >= self._window:
-            hashes = self._rolling_hashes(np.frombuffer(part, np.uint8))
-            least = self._least_per_window(hashes & ~self._place_mask | self._places[: len(hashes)])
-            edges = run_starts(least)
-            # The last piece may go on, so the next block starts with it; copies are then cut alike wherever they lie.
-            if len(edges) == 1 or offset + len(part) == len(text):
-                edges = np.append(edges, len(least))
-            starts, ends = edges[:-1], edges[1:] + self._window - 1
-            anchors = (least[starts] & self._place_mask).view(np.int64)
-            digests = [xxhash.xxh3_64_intdigest(part[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-            identity = np.array([hashes[anchors], digests], np.uint64).view(np.int64)
-            yield np.array([offset + starts, ends - starts, anchors - starts, *identity])
-            offset += int(edges[-1])
-
-    def _rolling_hashes(self, codes: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(self._byte_values.take(codes) * self._powers[: len(codes)], out=sums[1:])
-        hashes = sums[self._anchor_size :] - sums[: -self._anchor_size]
-        hashes *= self._inverse_powers[: len(hashes)]
-        return hashes
-
-    def _least_per_window(self, values: np.ndarray) -> np.ndarray:
-        covered, n_choices = 1, self._window - self._anchor_size + 1
-        while covered < n_choices:
-            step = min(covered, n_choices - covered)
-            values, covered = np.minimum(values[:-step], values[step:]), covered + step
-        return values
-
-
-def _cut(passages: DataFrame, window: int, anchor_size: int) -> DataFrame:
-    """One row per piece; a run of identical pieces, as in periodic text, is one row that has their ``reach``."""
-
-    def fold_runs(row: int, block: np.ndarray) -> np.ndarray:
-        starts, sizes, _, anchors, digests = block
-        firsts = run_starts(digests)
-        reach = np.maximum.reduceat(starts + sizes, firsts) - starts[firsts]
-        return np.array([np.full(len(firsts), row), reach, *block[:, firsts]])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = _Cutter(window, anchor_size)
-        for slab in text_slabs(batches):
-            texts = enumerate(slab["text"].to_pylist())
-            blocks = [fold_runs(row, block) for row, text in texts for block in cutter.cut(text)]
-            rows, *places, anchors, digests = np.concatenate(blocks, axis=1)
-            columns = [*slab.select(_PASSAGE).take(rows).columns, *np.array(places, np.int32), anchors, digests]
-            yield pa.record_batch(columns, [*_PASSAGE, "reach", "start", "size", "anchor_at", *_KIND])
-
-    places = "offset int, reach int, start int, size int, anchor_at int"
-    return passages.mapInArrow(cut, f"{KEY_SCHEMA}, {places}, anchor long, digest long")
+def _cut(passages: DataFrame, windows: list[Window], slacks: list[int]) -> DataFrame:
+    """One row per piece. A very long text is cut in overlapping parts, to bound a task's memory."""
 
+    def parts_of(slab: pa.RecordBatch, number: int) -> Iterator[list[tuple[int, int, bytes]]]:
+        window, parts = windows[number], []
+        n_shared = (window.size - 1) * window.unit_bytes
+        for row, (own_number, text) in enumerate(zip(slab["window_no"].to_pylist(), slab["text"].to_pylist())):
+            text = window.encode(text) if own_number is None else text * (own_number == number)
+            for first in range(0, len(text) - n_shared, PART_BYTES):
+                if first:
+                    yield parts
+                    parts = []
+                parts.append((row, first // window.unit_bytes, text[first : first + PART_BYTES + n_shared]))
+        if parts:
+            yield parts
 
-def _with_bytes(pieces: DataFrame, passages: DataFrame) -> DataFrame:
-    """The pieces as passages of their own. Each text meets all its pieces at once, and is never copied per piece."""
-    wanted = pieces.groupBy("passage").agg(F.collect_list(F.struct(*pieces.drop("passage").columns)).alias("pieces"))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in text_slabs(batches):
+            for number, parts in ((no, parts) for no in range(len(windows)) for parts in parts_of(slab, no)):
+                rows, offsets, texts = zip(*parts)
+                pieces = cut_pieces(list(texts), windows[number], slacks[number], seed=number)
+                owners = slab.drop_columns("text").take(np.take(rows, pieces.text_no))
+                is_repeated = owners["is_repeated"].to_numpy(zero_copy_only=False) | (pieces.reach > pieces.size)
+                placed = pieces._replace(start=pieces.start + np.array(offsets, np.int32)[pieces.text_no])
+                numbers = np.full(len(owners), number, np.int32)
+                yield pa.record_batch([*owners.select(KEY).columns, numbers, is_repeated, *placed[1:]], schema)
 
-    def cut_out(text: Column, piece: Column) -> Column:
-        return F.struct(
-            *(piece[name].alias(name) for name in ("anchor", "n_kinds", "anchor_at")),
-            (F.col("offset") + piece["start"]).alias("offset"),
-            F.substring(text, piece["start"] + 1, piece["size"]).alias("text"),
-        )
+    schema = arrow_schema(_PIECES)
+    return passages.mapInArrow(cut, _PIECES)
 
-    joined = passages.withColumn("passage", F.struct(*_PASSAGE)).join(wanted, "passage")
-    all_cut_out = let(F.col("text"), lambda text: F.transform("pieces", partial(cut_out, text)))
-    return joined.select(*KEY, F.inline(all_cut_out)).distinct()
 
+def _cut_out(wanted: DataFrame, windows: list[Window], slacks: list[int], is_encoded: bool) -> DataFrame:
+    """The wanted ``pieces`` of each ``text``, without their anchors unless they are to be cut again."""
 
-def _search_shards(pieces: DataFrame, window: int, anchor_size: int) -> DataFrame:
-    spark = pieces.sparkSession
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in text_slabs(batches):
+            texts, pieces = slab["text"].to_pylist(), pa.RecordBatch.from_struct_array(slab["pieces"].flatten())
+            pieces = pieces.append_column("row", slab["pieces"].value_parent_indices())
+            for number, (window, slack) in enumerate(zip(windows, slacks)):
+                some = pieces.filter(pieces["window_no"].to_numpy() == number)
+                # Neighbouring pieces overlap, so in this order they take little room when they are stored.
+                some = some.sort_by([("row", "ascending"), ("start", "ascending")])
+                rows, start, size, at = (some[name].to_numpy() for name in ("row", "start", "size", "anchor_at"))
+                n_left_out = np.where(some["is_crowded"].to_numpy(zero_copy_only=False), 0, window.size - slack)
+                bounds = np.array([start, start + at, start + at + n_left_out, start + size]) * window.unit_bytes
+                encoded = {row: texts[row] if is_encoded else window.encode(texts[row]) for row in set(rows.tolist())}
+                wholes = map(encoded.get, rows.tolist())
+                parts = [whole[a:b] + whole[c:d] for whole, a, b, c, d in zip(wholes, *bounds.tolist())]
+                yield pa.record_batch([*some.select(schema.names[:-1]).columns, parts], schema)
+
+    schema = arrow_schema(_EXAMPLES)
+    return wanted.select("text", "pieces").mapInArrow(cut_out, _EXAMPLES)
+
+
+def _search(examples: DataFrame, windows: list[Window], slacks: list[int]) -> DataFrame:
+    """For each kind of piece, the runs of its repeated windows, from ``first`` to before ``last``."""
+    spark = examples.sparkSession
     folder_uri = SharedPath(spark, scratch_path(spark, "rounds")).uri()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder, shard = TaskFolder(folder_uri), []
-        for _, group in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("anchor")):
-            shard += group
-            if len(shard) >= SHARD_PIECES:
-                yield _search_shard(shard, window, anchor_size, folder)
-                shard = []
-        if shard:
-            yield _search_shard(shard, window, anchor_size, folder)
-
-    return pieces.repartition(task_count(spark), "anchor").sortWithinPartitions("anchor").mapInArrow(search, _SPANS)
-
-
-def _search_shard(pieces: list[dict], window: int, anchor_size: int, folder: TaskFolder) -> pa.RecordBatch:
-    """The spans of the windows that occur twice among these pieces.
-
-    Every window of a piece holds the whole anchor, so the anchor is left out of the index. Two windows are equal
-    if the rest of them is, and they have the same anchor at the same place.
-    """
-    anchor_numbers: dict[bytes, int] = {}
-    strings, anchors = [], []
-    for text, at in map(itemgetter("text", "anchor_at"), pieces):
-        strings.append(text[:at] + text[at + anchor_size :])
-        anchors.append(anchor_numbers.setdefault(text[at : at + anchor_size], len(anchor_numbers)) * window + at)
-
-    index, rest = build_index(strings, folder), window - anchor_size
-    owners, offsets = index.suffix_array()
-    same_rest = np.cumsum(index.common_prefixes < rest)
-    is_window = offsets + rest <= index.lengths[owners]
-    owners, offsets = owners[is_window].astype(np.int64), offsets[is_window]
-    contents = same_rest[is_window] * (len(pieces) * window) + np.array(anchors)[owners] - offsets
-    _, content_of, counts = np.unique(contents, return_inverse=True, return_counts=True)
-
-    places = np.sort((owners * (window + 1) + offsets)[counts[content_of] > 1])
-    firsts = run_starts(places - np.arange(len(places)))
-    rows, starts = np.divmod(places[firsts], window + 1)
-    found = pa.RecordBatch.from_pylist(pieces, pa.schema(dict.fromkeys(_PASSAGE, pa.int64()))).take(rows)
-    starts += found["offset"].to_numpy()
-    ends = starts + np.diff(firsts, append=len(places)) + window - 1
-    return pa.record_batch([*found.select(KEY).columns, *np.array([starts, ends], np.int32)], [*KEY, "start", "end"])
+        for shard in _shards(batches):
+            number = shard["window_no"][0].as_py()
+            rows, *edges = repeated_windows(shard, windows[number], slacks[number], TaskFolder(folder_uri))
+            kinds = (shard[name].to_numpy()[rows] for name in _KIND)
+            yield pa.record_batch([*kinds, *np.array(edges, np.int32)], [*_KIND, "first", "last"])
+
+    dealt = examples.repartition(task_count(spark), "anchor").sortWithinPartitions("window_no", "anchor")
+    return dealt.mapInArrow(search, f"{_KIND_SCHEMA}, first int, last int")
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A task's pieces for one window, whole anchors at a time, in one table unless they are over ``SHARD_PIECES``."""
+    held = []
+    for batch in batches:
+        table, first = pa.Table.from_batches([*held, batch]), 0
+        numbers, groups = table["window_no"].to_numpy(), run_starts(table["anchor"].to_numpy())
+        while len(cuts := groups[(groups >= first + SHARD_PIECES) | (numbers[groups] > numbers[first])]):
+            yield table.slice(first, cuts[0] - first)
+            first = cuts[0]
+        held = table.slice(first).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

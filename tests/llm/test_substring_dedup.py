@@ -3,15 +3,19 @@ import os
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nearloci.llm import queries, substring_dedup
+from nearloci.llm import collection_bwt, queries, substring_dedup, window_pieces
 from nearloci.llm.collection_bwt import build_index
 from nearloci.llm.substring_dedup import remove_repeated_passages
+from nearloci.llm.window_pieces import Window, cut_pieces, repeated_windows
 from nearloci.storage import TaskFolder
 from tests.llm.corpus import documents, odd_rows, prose, read_rows
 from tests.support import bag, random_text
@@ -30,6 +34,14 @@ def brute_force(rows, window):
         yield row[0], runs, bytes(byte for byte, mark in zip(text, marks) if not mark)
 
 
+def repeated_words(rows, size):
+    """How many of each row's words lie in a run of ``size`` words that occurs twice."""
+    texts = [(row[1] or "").encode().split() for row in rows]
+    runs = [[hash(tuple(words[at : at + size])) for at in range(len(words) - size + 1)] for words in texts]
+    counts = Counter(run for text in runs for run in text)
+    return [len({at + n for at, run in enumerate(text) if counts[run] > 1 for n in range(size)}) for text in runs]
+
+
 def removed(docs, window):
     rows = remove_repeated_passages(docs, window).select("doc_id", "removed_spans", "kept_bytes").collect()
     return Counter((doc_id, tuple(map(tuple, spans)), bytes(kept)) for doc_id, spans, kept in rows)
@@ -39,7 +51,8 @@ def removed(docs, window):
 @given(strings=st.lists(st.lists(st.sampled_from(b"\0ab\xff"), max_size=12).map(bytes), min_size=1, max_size=6))
 def test_the_columnwise_index_equals_sorted_suffixes(tmp_path_factory, strings):
     folder = tmp_path_factory.mktemp("rounds")
-    index = build_index(strings, TaskFolder(folder.as_uri()))
+    symbols, lengths = np.frombuffer(b"".join(strings), np.uint8), np.array([len(string) for string in strings])
+    index = build_index(symbols, lengths, TaskFolder(folder.as_uri()))
     places = list(zip(*index.suffix_array()))
     suffixes = [strings[owner][offset:] for owner, offset in places]
     assert sorted(places) == [(owner, at) for owner, string in enumerate(strings) for at in range(len(string) + 1)]
@@ -49,6 +62,55 @@ def test_the_columnwise_index_equals_sorted_suffixes(tmp_path_factory, strings):
     assert not any(folder.iterdir())
 
 
+def indexed_repeats(texts, window, folder):
+    """The text and start of each window that one shard of all pieces finds repeated."""
+    slack, width = window.slack(0.5), window.unit_bytes
+    pieces, parts = cut_pieces(texts, window, slack, 0), []
+    for number, start, size, at in zip(pieces.text_no, pieces.start, pieces.size, pieces.anchor_at):
+        whole = texts[number][start * width : (start + size) * width]
+        parts.append(whole[: at * width] + whole[(at + window.size - slack) * width :])
+    table = pa.table(pieces._asdict() | {"text": parts, "is_repeated": pieces.reach > pieces.size})
+    return {
+        (pieces.text_no[row], pieces.start[row] + at)
+        for row, first, end in zip(*repeated_windows(table, window, slack, TaskFolder(folder.as_uri())))
+        for at in range(first, end + pieces.reach[row] - pieces.size[row] - window.size + 1)
+    }
+
+
+@pytest.mark.parametrize("window", [Window(17), Window(35), Window(70), Window(5, "words"), Window(18, "words")])
+def test_symbols_and_rims_find_exactly_the_repeated_windows(tmp_path, window):
+    rng, width = random.Random(window.size), window.unit_bytes
+    source = random_text(rng, "ab\0 ", 900)
+    cuts = [sorted(rng.sample(range(900), 2)) for _ in range(8)]
+    texts = ["".join(char if rng.random() < 0.98 else "b" for char in source[a:b]) for a, b in cuts] + ["ab " * 99]
+    texts = [text for text in (window.encode(text.encode()) for text in texts) if len(text) >= window.size * width]
+    windows = {
+        (number, at): text[at * width : (at + window.size) * width]
+        for number, text in enumerate(texts)
+        for at in range(len(text) // width - window.size + 1)
+    }
+    counts = Counter(windows.values())
+    assert indexed_repeats(texts, window, tmp_path) == {place for place, found in windows.items() if counts[found] > 1}
+
+
+def test_all_pieces_of_a_shard_advance_together_with_one_file_a_round(tmp_path, monkeypatch):
+    written, store = [], collection_bwt._RoundFile
+    monkeypatch.setattr(collection_bwt, "_RoundFile", lambda *arrays: written.append(1) or store(*arrays))
+    text = prose(random.Random(3), 20_000).encode()
+    assert len(indexed_repeats([text, text], Window(400), tmp_path)) == 2 * (len(text) - 399)
+    assert len(written) <= 400 // window_pieces.SYMBOL_BYTES + 2
+
+
+def test_nothing_is_removed_without_the_index(spark, monkeypatch):
+    def without_suffixes(symbols, lengths, folder):
+        index = build_index(symbols, lengths, folder)
+        return replace(index, **{name: values[:0] for name, values in vars(index).items()})
+
+    monkeypatch.setattr(window_pieces, "build_index", without_suffixes)
+    rows = [(number, prose(random.Random(4), 300)) for number in range(3)] + [(3, "x" * 900)]
+    assert all(spans == () for _, spans, _ in removed(documents(spark, rows), 400))
+
+
 def test_a_repeat_counts_from_exactly_the_window_size(spark):
     rng = random.Random(1)
     short, enough = random_text(rng, "abcdefgh", 399), random_text(rng, "abcdefgh", 400)
@@ -59,13 +121,14 @@ def test_a_repeat_counts_from_exactly_the_window_size(spark):
     assert all(spans == () for spans, _ in found.values())
 
 
-@pytest.mark.parametrize("window", [1, 9, 20])
+@pytest.mark.parametrize("window", [1, 9, 20, 56])
 def test_dense_repeats_match_brute_force_when_groups_outgrow_a_shard(spark, monkeypatch, window):
     monkeypatch.setattr(substring_dedup, "SHARD_PIECES", 5)
     monkeypatch.setattr(substring_dedup, "MAX_GROUP_PIECES", 5)
-    monkeypatch.setattr(substring_dedup, "WINDOWS_AT_ONCE", 16)
+    monkeypatch.setattr(substring_dedup, "PART_BYTES", 64)
+    monkeypatch.setattr(window_pieces, "WINDOWS_AT_ONCE", 16)
     rng = random.Random(window)
-    shared = random_text(rng, "abé", 14)
+    shared = random_text(rng, "abé", max(14, window * 7 // 10))
     texts = [random_text(rng, "abé", rng.randint(0, 9)) + shared + random_text(rng, "abé", 9) for _ in range(150)]
     texts += [random_text(rng, "ab", 300), "c" * 20, "d" * 21, "xyz" * 40 + "q", "0123456789" * 3]
     rows = list(enumerate(texts))
@@ -84,14 +147,26 @@ def test_odd_rows_match_brute_force(odd_docs):
     assert removed(odd_docs, 400) == Counter(brute_force(odd_rows(), 400))
 
 
+def test_repeated_words_are_reported_below_the_window_and_whatever_the_spacing(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MAX_GROUP_PIECES", 2)
+    rng = random.Random(5)
+    passage = [random_text(rng, "abc", 3) for _ in range(51)]
+    rows = [(n, " \t"[n % 2].join([*[f"w{n}"] * n, *passage[: 50 + (n > 3)], f"end{n}"])) for n in range(9)]
+    rows.append((9, None))
+    found = remove_repeated_passages(documents(spark, rows), passage_words=51).orderBy("doc_id").collect()
+    assert [[*map(tuple, row.repeated_words)] for row in found] == [[(n, n + 51)] * (3 < n < 9) for n in range(10)]
+    assert not any(row.removed_spans for row in found)
+
+
 def test_an_empty_table_stays_empty(no_docs):
     result = remove_repeated_passages(no_docs)
     assert result.columns == [*no_docs.columns, "removed_spans", "kept_bytes"] and result.isEmpty()
 
 
 def test_the_query_matches_brute_force(spark, sample_folder):
-    expected = []
-    for doc_id, runs, kept in brute_force(read_rows(sample_folder, "documents"), 400):
+    rows, expected = read_rows(sample_folder, "documents"), []
+    for (doc_id, runs, kept), n_words in zip(brute_force(rows, 400), repeated_words(rows, 51)):
         n_removed = sum(end - start for start, end in runs)
-        expected.append((doc_id, len(kept) + n_removed, n_removed, len(runs), hashlib.sha256(kept).hexdigest()))
+        sizes, digest = (len(kept) + n_removed, n_removed, len(runs)), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, *sizes, digest, kept.decode(errors="replace"), n_words, n_words > 0))
     assert bag(queries.substring_dedup(spark, sample_folder)) == bag(expected)
