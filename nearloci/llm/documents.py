@@ -72,16 +72,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], dict[str, Column]]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, derive: Callable[[Column], dict[str, Column]], is_narrow: bool = False
+) -> DataFrame:
     """Set columns of ``docs`` from keyed ``findings``, which have at most one row per document.
 
     ``derive`` gets that row as a struct, null if there is none, and returns the columns by name. Findings grow with
-    the corpus and have no bound on their width, so they are never broadcast or hashed: a merge join can spill.
+    the corpus, so they meet the texts in a merge join, which can spill. Only if their width is bounded
+    (``is_narrow``) and they turn out to be few are they broadcast.
     """
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
     values = [name for name in findings.columns if name not in KEY]
     packed = findings.select(F.struct(*KEY).alias(key), F.struct(*values).alias(found))
-    joined = docs.withColumn(key, F.struct(*key_columns())).join(packed.hint("merge"), key, "left")
+    few = broadcast_if_small(packed) if is_narrow else None
+    keyed = docs.withColumn(key, F.struct(*key_columns()))
+    joined = keyed.join(packed.hint("merge") if few is None else few, key, "left")
     return joined.withColumns(derive(F.col(found))).drop(key, found)
 
 

@@ -18,14 +18,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearloci.llm.documents import KEY, bound, decoded, keyed_bytes, let, replace_text, text_slabs
-from nearloci.llm.ngrams import code_points, ngram_hashes, pieces
+from nearloci.llm.documents import (
+    KEY,
+    bound,
+    decoded,
+    keyed_bytes,
+    let,
+    replace_text,
+    spare_name,
+    text_slabs,
+    with_findings,
+)
+from nearloci.llm.ngrams import code_points, ngram_hashes
 from nearloci.llm.web import domain_of, primary_language, suffix_of
 from nearloci.workspace import materialize
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 ORDERS = (2, 4)
+# A task holds the counts of this many languages at a time, in 512 KB each. More languages take more passes.
+LANGUAGES_AT_ONCE = 64
 # The share of any text that may be foreign to its language: names, quotations, code.
 FOREIGN_SHARE = 0.02
 # How much of a country suffix's prior goes to the country's language before any page is seen.
@@ -52,44 +64,49 @@ COUNTRY_SUFFIXES = {
 
 @dataclass(frozen=True)
 class TextModel:
-    """For each language and n-gram bucket, the log of how much likelier the bucket is than by chance.
-
-    The last language is the undetermined one. The table takes 256 KB a language.
-    """
+    """The sorted ``languages``, then the undetermined one, and a stored table of ``language``, ``bucket`` and ``n``."""
 
     languages: tuple[str, ...]
-    log_ratios: np.ndarray
+    counts: DataFrame
+
+    def shards(self) -> Iterator[tuple[list[str], np.ndarray]]:
+        """The languages in groups of bounded size, each with a row of counts per language."""
+        for first in range(0, len(self.languages), LANGUAGES_AT_ONCE):
+            names = list(self.languages[first : first + LANGUAGES_AT_ONCE])
+            row = F.array_position(F.lit(names), F.col("language")) - 1
+            cells = self.counts.where(F.col("language").isin(names)).select(row.alias("row"), "bucket", "n").toArrow()
+            counts = np.zeros((len(names), 1 << BUCKET_BITS), np.float32)
+            counts[cells["row"].to_numpy(), cells["bucket"].to_numpy()] = cells["n"].to_numpy()
+            yield names, counts
 
 
-def train_text_model(docs: DataFrame, label: str = "lang", max_languages: int = 128) -> TextModel:
-    """Count the n-grams of all texts that have a language tag in the column ``label``.
+def train_text_model(docs: DataFrame, label: str = "lang") -> TextModel:
+    """Count the n-grams of all texts, however long, that have a language tag in the column ``label``.
 
-    The model knows the ``max_languages`` commonest languages, ties by name; without labelled rows it knows none.
+    The model knows every language that occurs there, and none if there is no tagged row. Repeated rows each count.
     """
-    labelled = keyed_bytes(docs, primary_language(F.col(label)).alias("language")).where("language IS NOT NULL")
-    commonest = labelled.groupBy("language").count().orderBy(F.desc("count"), "language").limit(max_languages)
-    languages = sorted(row["language"] for row in commonest.collect())
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), 1 << BUCKET_BITS), np.int64)
-        by_language = dict(zip(languages, counts))
+        def hand_over(language: str) -> pa.RecordBatch:
+            buckets = np.flatnonzero(counts := held.pop(language))
+            return pa.record_batch([pa.repeat(language, len(buckets)), buckets, counts[buckets]], names)
+
+        # When too many languages are held, the one that was seen longest ago is handed over.
+        held, names = {}, ["language", "bucket", "n"]
         for slab in text_slabs(batches):
             for text, language in zip(decoded(slab["text"]), slab["language"].to_pylist()):
+                held[language] = held.pop(language) if language in held else np.zeros(1 << BUCKET_BITS, np.int64)
                 for buckets in _ngrams(text):
-                    np.add.at(by_language[language], buckets, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})
+                    np.add.at(held[language], buckets, 1)
+                if len(held) > LANGUAGES_AT_ONCE:
+                    yield hand_over(next(iter(held)))
+        yield from map(hand_over, list(held))
 
-    known = labelled.where(F.col("language").isin(languages)).select("text", "language")
-    cells = known.mapInArrow(count_ngrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(languages) + 1, 1 << BUCKET_BITS))
-    counts.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-
-    # Witten-Bell smoothing: the more of a language's n-grams were new when first seen, the more is left to chance.
-    n_seen, n_kinds = counts.sum(axis=1, keepdims=True), np.count_nonzero(counts, axis=1, keepdims=True) + 1
-    chance = np.maximum(n_kinds / (n_seen + n_kinds), FOREIGN_SHARE)
-    ratios = chance + (1 - chance) * counts / np.maximum(n_seen, 1) * (1 << BUCKET_BITS)
-    return TextModel((*languages, UNDETERMINED), np.log(ratios).astype(np.float32))
+    labelled = keyed_bytes(docs, primary_language(F.col(label)).alias("language")).where("language IS NOT NULL")
+    by_task = labelled.select("text", "language").mapInArrow(count_ngrams, "language string, bucket long, n long")
+    counts = materialize(by_task.groupBy("language", "bucket").agg(F.sum("n").alias("n")))
+    languages = sorted(language for (language,) in counts.select("language").distinct().collect())
+    return TextModel((*languages, UNDETERMINED), counts)
 
 
 def identify_languages(
@@ -102,11 +119,12 @@ def identify_languages(
     declared_reliability: float = 0.9,
     parent_votes: float = 4.0,
     carry: Sequence[str] = (),
+    trained_as: Column | None = None,
 ) -> DataFrame:
     """Find the likeliest language of every row, from its whole text and what else is known of it.
 
     Args:
-        docs: the documents; texts are read once and never shuffled.
+        docs: the documents. Texts are read whole, once for every ``LANGUAGES_AT_ONCE`` languages, and never shuffled.
         model: see :func:`train_text_model`.
         declared: the language tag that the row claims. Null is no evidence, and a language that the model lacks
             speaks for the undetermined one.
@@ -117,17 +135,19 @@ def identify_languages(
         declared_reliability: how often a declared language is the true one.
         parent_votes: the weight of the level above in each prior, in votes.
         carry: columns of ``docs`` to repeat in the result.
+        trained_as: the tag under which the model has counted the row, if it has. The row's own n-grams are then taken
+            out of that language, so that a tag can't vouch for itself.
 
     Returns:
         One row per input row: the key, ``language`` (ties go to the first by name), its ``confidence`` and
         ``prior``, ``text_language`` (by the text alone), and ``kept``. A text that is null or has no letter has
-        no ``text_language`` and is never kept, and neither is an undetermined one.
+        no ``text_language`` and is never kept, and neither is an undetermined one. An empty table stays empty.
     """
     languages, nothing = model.languages, F.lit(None).cast("string")
-    declared, host = (nothing if column is None else column for column in (declared, host))
+    declared, host, trained_as = (nothing if column is None else column for column in (declared, host, trained_as))
+    tags = primary_language(declared).alias("declared"), primary_language(trained_as).alias("trained_as")
     carried = (F.col(name).alias(f"carried_{name}") for name in carry)
-    texts = keyed_bytes(docs, primary_language(declared).alias("declared"), host.alias("name"), *carried)
-    evidence = materialize(_text_evidence(texts, model))
+    evidence = _text_evidence(keyed_bytes(docs, *tags, host.alias("name"), *carried), model)
 
     levels = [
         ("host", F.struct(suffix_of(F.col("name")).alias("suffix"), domain_of(F.col("name")).alias("domain"), "name")),
@@ -159,40 +179,100 @@ def identify_languages(
     )
 
 
+def retagged(docs: DataFrame, found: DataFrame, label: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that were kept, with the language that was ``found`` in the column ``label``.
+
+    ``found`` must carry that column. A tag that names the found language stays as it is spelt. Repeated rows stay or
+    go together. Texts move only if the rows that change are too many to broadcast.
+    """
+    is_changed = ~F.col("kept") | ~primary_language(F.col(label)).eqNullSafe(F.col("language"))
+    verdict = F.expr("min(kept) AS kept"), F.expr("max(struct(confidence, language)).language AS language")
+    changes, stays = materialize(found.where(is_changed).groupBy(*KEY).agg(*verdict)), spare_name(docs, "stays")
+
+    def derive(change: Column) -> dict[str, Column]:
+        return {label: F.coalesce(change["language"], F.col(label)), stays: F.coalesce(change["kept"], F.lit(True))}
+
+    return with_findings(docs, changes, derive, is_narrow=True).where(F.col(stays)).drop(stays)
+
+
 def _ngrams(text: str) -> Iterator[np.ndarray]:
     """The n-gram buckets of a text's lower-cased letters, with one space for every stretch of anything else."""
-    for piece in pieces(text):
-        codes = code_points(piece.lower())
-        is_letter = np.strings.isalpha(codes.view("U1"))
-        stays = np.append(True, is_letter[1:] | is_letter[:-1])
-        yield ngram_hashes(np.where(is_letter, codes, ord(" "))[stays], ORDERS) >> (32 - BUCKET_BITS)
+
+    def letters() -> Iterator[np.ndarray]:
+        follows_letter = True
+        for codes in code_points(text.lower()):
+            is_letter = np.strings.isalpha(codes.view("U1"))
+            yield np.where(is_letter, codes, ord(" "))[is_letter | np.append(follows_letter, is_letter[:-1])]
+            follows_letter = is_letter[-1]
+
+    return (hashes >> (32 - BUCKET_BITS) for hashes in ngram_hashes(letters(), ORDERS))
+
+
+def _log_ratios(counts: np.ndarray, n_seen: np.ndarray, n_kinds: np.ndarray) -> np.ndarray:
+    """The log of how much likelier buckets are than by chance, in a language with these totals.
+
+    Witten-Bell smoothing: the more of a language's n-grams were new when first seen, the more is left to chance.
+    """
+    chance = np.maximum((n_kinds + 1) / (n_seen + n_kinds + 1), FOREIGN_SHARE)
+    scale = (1 - chance) / np.maximum(n_seen, 1) * (1 << BUCKET_BITS)
+    return np.log(np.float32(chance) + np.float32(scale) * counts)
 
 
 def _text_evidence(texts: DataFrame, model: TextModel) -> DataFrame:
     """Replace the text by ``n_ngrams`` and by its ``likelihoods`` under each language, scaled to a sum of 1."""
-    log_ratios = texts.sparkSession.sparkContext.broadcast(model.log_ratios)
+    key, evidence = F.struct(*KEY, "trained_as").alias("key"), None
+    for shard in model.shards():
+        scored = _scored(texts, *shard).select("*", key)
+        if evidence is not None:
+            more = scored.selectExpr("key", "totals AS more").dropDuplicates(["key"])
+            joined = evidence.join(more, "key").withColumn("totals", F.concat("totals", "more"))
+            scored = materialize(joined.drop("more"))
+        evidence = scored
+    # The n-grams overlap, so that each letter has been counted this many times.
+    weights = let(F.array_max("totals"), lambda top: F.transform("totals", lambda x: F.exp((x - top) / sum(ORDERS))))
+    return bound(evidence, likelihoods=_normalized(weights)).drop("key", "totals")
+
+
+def _scored(texts: DataFrame, languages: list[str], counts: np.ndarray) -> DataFrame:
+    """A stored table with ``n_ngrams`` and the ``totals`` of their log ratios in each language, for each text."""
+    n_seen, n_kinds = counts.sum(axis=1, dtype=np.float64), np.count_nonzero(counts, axis=1)
+    shared = texts.sparkSession.sparkContext.broadcast((counts, _log_ratios(counts, n_seen[:, None], n_kinds[:, None])))
+    numbers = {language: number for number, language in enumerate(languages)}
+
+    def score_text(text: str, own: int | None, tally: np.ndarray) -> tuple[int, np.ndarray]:
+        (counts, log_ratios), totals, n_ngrams, kinds = shared.value, np.zeros(len(languages)), 0, []
+        for buckets in _ngrams(text):
+            buckets, repeats = np.unique(buckets, return_counts=True)
+            totals += (log_ratios.take(buckets, axis=1) * repeats).sum(axis=1)
+            n_ngrams += int(repeats.sum())
+            kinds.append(buckets[tally[buckets] == 0])
+            tally[buckets] += repeats
+        buckets = np.concatenate(kinds)
+        repeats, tally[buckets] = tally[buckets], 0
+        if own is not None:
+            rest = (counts[own, buckets] - repeats.astype(np.float32)).clip(min=0)
+            without_own = _log_ratios(rest, max(n_seen[own] - n_ngrams, 0), n_kinds[own] - np.count_nonzero(rest == 0))
+            totals[own] = (without_own * repeats).sum()
+        return n_ngrams, totals
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros(1 << BUCKET_BITS, np.int64)
         for slab in text_slabs(batches):
-            totals, n_ngrams = np.zeros((len(slab), len(log_ratios.value))), np.zeros(len(slab), np.int64)
-            for row, text in enumerate(decoded(slab["text"])):
-                for buckets in _ngrams(text):
-                    totals[row] += log_ratios.value.take(buckets, axis=1).sum(axis=1)
-                    n_ngrams[row] += len(buckets)
-            # The n-grams overlap, so that each letter has been counted this many times.
-            weights = np.exp((totals - totals.max(axis=1, keepdims=True)) / sum(ORDERS))
-            shares = weights / weights.sum(axis=1, keepdims=True)
-            yield replace_text(slab, n_ngrams=n_ngrams, likelihoods=pa.array(list(shares)))
+            rows = zip(decoded(slab["text"]), map(numbers.get, slab["trained_as"].to_pylist()))
+            n_ngrams, totals = zip(*(score_text(*row, tally) for row in rows))
+            yield replace_text(slab, n_ngrams=pa.array(n_ngrams), totals=pa.array(totals))
 
-    added = StructType.fromDDL("n_ngrams long, likelihoods array<double>")
-    return texts.mapInArrow(score, StructType([*texts.drop("text").schema, *added]))
+    added = StructType.fromDDL("n_ngrams long, totals array<double>")
+    scored = materialize(texts.mapInArrow(score, StructType([*texts.drop("text").schema, *added])))
+    shared.unpersist()
+    return scored
 
 
 def _with_priors(
     members: DataFrame, levels: list[tuple[str, Column]], languages: Sequence[str], parent_votes: float
 ) -> DataFrame:
     """Add ``priors`` to rows that have a ``vote``: the votes of the others in their group, smoothed by its priors."""
-    totals = F.array(*(F.sum(F.col("vote")[n]) for n in range(len(languages)))).alias("votes")
+    totals = F.expr(f"array({', '.join(f'sum(vote[{n}])' for n in range(len(languages)))}) AS votes")
     if not levels:
         return members.withColumn("priors", _suffix_priors(members.agg(totals).first()["votes"], languages))
 

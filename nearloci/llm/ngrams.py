@@ -1,34 +1,29 @@
 """Hashed character n-grams of one text, for the models that read texts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-PIECE_CHARS = 1 << 18
+PIECE_CHARS = 1 << 15
 # 2**32 divided by the golden ratio: multiplying by it spreads any input over the high bits.
 SPREAD = np.uint32(0x9E3779B1)
 
 
-def pieces(text: str) -> Iterator[str]:
-    """The whole text in pieces of bounded length, cut at a space where there is one."""
-    start = 0
-    while len(text) - start > PIECE_CHARS:
-        space = text.rfind(" ", start + 1, start + PIECE_CHARS)
-        end = space if space > 0 else start + PIECE_CHARS
-        yield text[start:end]
-        start = end
-    yield text[start:]
-
-
-def code_points(piece: str) -> np.ndarray:
-    """The piece between two spaces, so that its first and last word have edges like the others."""
-    return np.frombuffer(f" {piece} ".encode("utf-32-le"), np.uint32)
-
-
-def ngram_hashes(codes: np.ndarray, orders: Sequence[int]) -> np.ndarray:
-    """A 32-bit hash of every run of code points whose length is in ``orders``; use its high bits."""
-    by_order = [codes * SPREAD]
-    for last in range(1, max(orders)):
-        shorter = by_order[-1][:-1]
-        by_order.append((shorter ^ (shorter >> 15) ^ codes[last:]) * SPREAD)
-    return np.concatenate([by_order[order - 1] for order in orders])
+def code_points(text: str) -> Iterator[np.ndarray]:
+    """The text between two spaces, so that its first and last word have edges too, in pieces of bounded length."""
+    padded = f" {text} "
+    for start in range(0, len(padded), PIECE_CHARS):
+        yield np.frombuffer(padded[start : start + PIECE_CHARS].encode("utf-32-le"), np.uint32)
+
+
+def ngram_hashes(pieces: Iterable[np.ndarray], orders: Sequence[int]) -> Iterator[np.ndarray]:
+    """For each piece, a 32-bit hash of every run that ends in it and has a length in ``orders``; use its high bits."""
+    carried = np.zeros(0, np.uint32)
+    for piece in pieces:
+        codes = np.concatenate([carried, piece])
+        by_order = [codes * SPREAD]
+        for last in range(1, max(orders)):
+            shorter = by_order[-1][:-1]
+            by_order.append((shorter ^ (shorter >> 15) ^ codes[last:]) * SPREAD)
+        yield np.concatenate([by_order[order - 1][max(len(carried) - order + 1, 0) :] for order in orders])
+        carried = codes[max(len(codes) - max(orders) + 1, 0) :]

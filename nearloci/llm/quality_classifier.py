@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearloci.llm.documents import KEY_SCHEMA, decoded, keyed_bytes, replace_text, text_slabs
-from nearloci.llm.ngrams import SPREAD, code_points, ngram_hashes, pieces
+from nearloci.llm.documents import KEY_SCHEMA, decoded, keyed_bytes, replace_text, text_slabs, word_blocks
+from nearloci.llm.ngrams import SPREAD, code_points, ngram_hashes
 from nearloci.workspace import materialize
 
 BUCKET_BITS = 17
@@ -27,7 +27,6 @@ DIMENSIONS = 8
 N_CLASSES = 2
 OUTPUT_RATE_SHARE = 0.1
 SHARD_DOCUMENTS = 2000
-MAX_PASSES_PER_EPOCH = 32
 
 
 @dataclass(frozen=True)
@@ -76,17 +75,20 @@ def train_quality_model(
     epochs: int = 3,
     learning_rate: float = 0.5,
     seed: int = 0,
+    min_steps: int = 2000,
 ) -> SubwordModel:
     """Learn to tell label 1 from label 0 by the whole texts of labelled documents, and by nothing else.
 
     Args:
-        docs: the documents. A null text counts as empty; of several texts under one id, the least is used.
+        docs: the documents. A null text counts as empty and a very long one whole; of several texts under one id,
+            the least is used.
         labels: ``doc_id`` and ``label``. Null ids, labels other than 0 and 1, and ids labelled both ways are
             ignored; repeated rows count once. Without any example, the model scores every text 0.5.
         max_documents: the bound on the training sample, which is drawn by a seeded hash of the id.
         epochs: how often the shards' models are averaged.
         learning_rate: the first step size, which falls linearly to zero.
         seed: fixes the sample, the initial model and the order of the steps; partitioning has no influence.
+        min_steps: the least number of gradient steps on a shard in each epoch; a smaller shard is passed over again.
     """
     sample = materialize(
         labels.where(F.col("label").isin(0, 1))
@@ -107,16 +109,18 @@ def train_quality_model(
     shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(n_shards))).repartitionById(n_shards, "shard")
     rates = np.linspace(learning_rate, 0, epochs + 1)
     for epoch in range(epochs):
-        model = _averaged_epoch(model, shards, (rates[epoch], rates[epoch + 1]), seed + epoch)
+        model = _averaged_epoch(model, shards, (rates[epoch], rates[epoch + 1]), seed + epoch, min_steps)
     return model
 
 
-def _averaged_epoch(model: SubwordModel, shards: DataFrame, rates: tuple[float, float], seed: int) -> SubwordModel:
+def _averaged_epoch(
+    model: SubwordModel, shards: DataFrame, rates: tuple[float, float], seed: int, min_steps: int
+) -> SubwordModel:
     start = shards.sparkSession.sparkContext.broadcast(model.parameters)
 
     def descend(shard: pa.Table) -> pa.Table:
         local = SubwordModel(start.value.copy())
-        _descend(local, shard.sort_by("doc_id"), rates, seed)
+        _descend(local, shard.sort_by("doc_id"), rates, seed, min_steps)
         return pa.table({"shard": shard["shard"][:1], "parameters": [local.parameters.tobytes()]})
 
     models = shards.groupBy("shard").applyInArrow(descend, "shard int, parameters binary").toArrow().sort_by("shard")
@@ -125,12 +129,12 @@ def _averaged_epoch(model: SubwordModel, shards: DataFrame, rates: tuple[float,
     return SubwordModel(total / models.num_rows)
 
 
-def _descend(model: SubwordModel, shard: pa.Table, rates: tuple[float, float], seed: int) -> None:
-    """Pass over the shard in random order, several times if it is too small to give enough steps in one."""
+def _descend(model: SubwordModel, shard: pa.Table, rates: tuple[float, float], seed: int, min_steps: int) -> None:
+    """Pass over the shard in random order, and again until it has given ``min_steps``."""
     bags, labels = [_bag(text) for text in decoded(shard["text"])], shard["label"].to_pylist()
     random = np.random.default_rng(seed)
-    n_passes = min(max(SHARD_DOCUMENTS // len(bags), 1), MAX_PASSES_PER_EPOCH)
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(n_passes)])
+    n_steps = max(len(bags), min_steps)
+    order = np.concatenate([random.permutation(len(bags)) for _ in range(0, n_steps, len(bags))])[:n_steps]
     for example, rate in zip(order, np.linspace(*rates, len(order), endpoint=False).tolist()):
         model.learn(*bags[example], labels[example], rate)
 
@@ -138,7 +142,8 @@ def _descend(model: SubwordModel, shard: pa.Table, rates: tuple[float, float], s
 def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """The key and ``score``, the probability of label 1, for every row, from its whole text; no shuffle.
 
-    A null text scores like the empty text, and equal texts score equally.
+    A null text scores like the empty text, and a very long one is read in pieces without losing a feature. Equal
+    texts, and so repeated rows, score equally. An empty table stays empty.
     """
     # The output layer is linear, so it can be applied to the vectors before they are averaged.
     logits = docs.sparkSession.sparkContext.broadcast(model.output @ model.vectors.T + model.bias[:, None])
@@ -159,11 +164,14 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
 def _features(text: str) -> Iterator[np.ndarray]:
     """The buckets of a text's features, piece by piece. Case and punctuation stay: they tell much about quality."""
-    for piece in pieces(text):
-        words = np.fromiter(map(zlib.crc32, piece.encode().split()), np.uint32)
+    previous = np.zeros(0, np.uint32)
+    for block in word_blocks(text.encode()):
+        words = np.concatenate([previous, np.fromiter(map(zlib.crc32, block), np.uint32)])
         # A pair is hashed as a difference, which gives all words that repeat their predecessor one feature.
-        hashes = [words * SPREAD, np.diff(words) * SPREAD, ngram_hashes(code_points(piece), CHARACTER_ORDERS)]
-        yield np.concatenate(hashes) >> (32 - BUCKET_BITS)
+        yield np.concatenate([words[len(previous) :], words[1:] - words[:-1]]) * SPREAD >> (32 - BUCKET_BITS)
+        previous = words[-1:]
+    for hashes in ngram_hashes(code_points(text), CHARACTER_ORDERS):
+        yield hashes >> (32 - BUCKET_BITS)
 
 
 def _bag(text: str) -> tuple[np.ndarray, np.ndarray]:

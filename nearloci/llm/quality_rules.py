@@ -43,7 +43,7 @@ class DivergenceRules:
         min_words: shorter texts are not judged by their words.
         common_words: how many words of a language have a bin of their own; all others share one.
         min_reference_documents: a language with fewer sound documents has no reference.
-        max_languages: only the commonest languages have references, which bounds the model.
+        max_word_letters: a longer word never has a bin of its own, however common it is.
     """
 
     max_char_distance: float = 0.18
@@ -52,7 +52,7 @@ class DivergenceRules:
     min_words: int = 80
     common_words: int = 16
     min_reference_documents: int = 5
-    max_languages: int = 128
+    max_word_letters: int = 24
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,9 @@ def apply_quality_rules(
     language tag is null or has no reference is held against the nearest reference; if there is none at all, the
     distances are null and only the base rules count. Copies of a text count once towards a reference's shares.
 
+    Every language with enough sound documents gets a reference, of 40 values. Of equally near ones the first by name
+    counts. Very long texts are measured whole, repeated rows each get a row, and an empty table stays empty.
+
     Returns:
         One row per input row: the key, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
         word that equal an earlier line), ``n_repeat_words``, ``base_failed``, ``kept``, the ``reference`` used, and
@@ -106,16 +109,16 @@ def jensen_shannon(left: Column, right: Column) -> Column:
 
 
 def _common_words(texts: DataFrame, rules: DivergenceRules) -> list[Reference]:
-    """For each of the commonest languages, the words of letters that most of its documents use.
+    """For each language with enough documents, the words of letters that most of its documents use.
 
     Untagged rows count as a language only if there is no other.
     """
     sizes = texts.where(F.col("language") != UNTAGGED).groupBy("language").count()
-    commonest = sizes.orderBy(F.desc("count"), "language").limit(rules.max_languages).collect()
+    languages = [language for language, _ in sizes.where(F.col("count") >= rules.min_reference_documents).collect()]
     common = (
-        texts.where(F.col("language").isin([row["language"] for row in commonest] or [UNTAGGED]))
+        texts.where(F.col("language").isin(languages or [UNTAGGED]))
         .select("language", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-        .where(F.col("word").rlike(r"\A[a-z\p{L}\p{M}]{1,24}+\z"))
+        .where(F.col("word").rlike(rf"\A[a-z\p{{L}}\p{{M}}]{{1,{rules.max_word_letters}}}+\z"))
         .groupBy("language", "word")
         .count()
         .withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word")))

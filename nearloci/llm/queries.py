@@ -73,7 +73,7 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every page and of every document; a row has either a ``page_id`` or a ``doc_id``.
 
     The text model is learned from the documents' language tags. A page is judged by its visible text, its markup
-    and its address; a document by its text, its tag and its source.
+    and its address; a document by its tag, its source, and its text under the model of all other documents.
     """
     docs, pages = read_table(spark, folder, "documents"), read_table(spark, folder, "pages")
     crawl = pages.select(
@@ -81,8 +81,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
         web.visible_text(F.col("html")).alias("text"),
         web.markup_language(F.col("html")).alias("lang"),
         web.host_of(F.col("url")).alias("source"),
-    ).unionByName(docs.select("doc_id", "text", "lang", "source"), allowMissingColumns=True)
-    found = identify_languages(crawl, train_text_model(docs), F.col("lang"), F.col("source"), carry=["page_id"])
+    ).unionByName(docs.selectExpr("doc_id", "text", "lang", "source", "lang AS label"), allowMissingColumns=True)
+    evidence = {"declared": F.col("lang"), "host": F.col("source"), "trained_as": F.col("label")}
+    found = identify_languages(crawl, train_text_model(docs), **evidence, carry=["page_id"])
     return found.drop("text_hash")
 
 

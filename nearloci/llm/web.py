@@ -8,9 +8,14 @@ SECOND_LEVEL_LABELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
 
 def visible_text(html: Column) -> Column:
-    """A page without tags, entities, comments, scripts, styles, menus and footers."""
-    hidden = r"!--.*?(?:-->|\z)|(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)"
-    return F.regexp_replace(html, rf"(?is)<(?:{hidden}|[^<>]*+>)|&#?\w{{1,32}};", " ")
+    """A page without tags, entities, comments, scripts, styles, menus and footers.
+
+    As in a browser, an unclosed comment, script or style runs to the end. A menu or footer that isn't closed before
+    the next one begins loses only its tag.
+    """
+    hidden = r"!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
+    framing = r"(nav|footer)(?=[\s/>])(?>.*?(?=</?\2[\s/>]|\z))</\2\s*>"
+    return F.regexp_replace(html, rf"(?is)<(?:{hidden}|{framing}|[^<>]*+>)|&#?\w{{1,32}};", " ")
 
 
 def markup_language(html: Column) -> Column:

@@ -5,7 +5,9 @@ import os
 import random
 import re
 from collections.abc import Iterable
+from itertools import islice, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -40,10 +42,26 @@ def prose(rng: random.Random, n_words: int, lang: str = "en", line_words: int =
     return "\n".join(" ".join(words[at : at + line_words]) + "." for at in range(0, n_words, line_words))
 
 
+def many_languages(n_languages: int, n_each: int = 6) -> list[tuple]:
+    """Rows of id, text and tag in invented languages that each have a vocabulary of their own."""
+    rng, rows = random.Random(9), []
+    for tag in ("q" + "".join(pair) for pair in islice(product(ascii_lowercase, repeat=2), n_languages)):
+        vocabulary = ["".join(rng.choices(ascii_lowercase, k=rng.randint(3, 7))) for _ in range(60)]
+        rows += [(len(rows) + n, " ".join(rng.choices(vocabulary, k=120)), tag) for n in range(n_each)]
+    return rows
+
+
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def ngram_hash(ngram: str) -> int:
+    value = 0
+    for char in ngram:
+        value = (value ^ value >> 15 ^ ord(char)) * 0x9E3779B1 % 2**32
+    return value
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A table from rows of id, text and, if they matter, language and source."""
     full = ((*row, "en", "web")[:4] if len(row) == 2 else (*row, "web")[:4] for row in rows)

@@ -1,12 +1,14 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearloci.llm import queries, web
+from nearloci.llm import language_id, ngrams, queries, web
 from nearloci.llm.language_id import identify_languages, train_text_model
-from tests.llm.corpus import LANGUAGES, documents, odd_rows, prose, read_rows
+from tests.llm.corpus import LANGUAGES, documents, ngram_hash, odd_rows, prose, read_rows
 from tests.support import bag, frame
 
 
@@ -55,6 +57,57 @@ def test_priors_are_smoothed_level_by_level(spark, model):
     assert found[0].prior == pytest.approx((2 + 4 * host) / (2 + 4))
 
 
+def plain_buckets(text):
+    letters = " ".join("".join(char if char.isalpha() else " " for char in text.lower()).split())
+    return [ngram_hash(f" {letters} "[at : at + n]) >> 16 for n in (2, 4) for at in range(len(letters) + 3 - n)]
+
+
+def plain_likelihood(text, examples):
+    counts = Counter(bucket for example in examples for bucket in plain_buckets(example))
+    chance = max((len(counts) + 1) / (counts.total() + len(counts) + 1), 0.02)
+    ratios = (chance + (1 - chance) * counts[bucket] / max(counts.total(), 1) * 2**16 for bucket in plain_buckets(text))
+    return math.prod(ratios) ** (1 / 6)
+
+
+def test_posteriors_match_plain_arithmetic_across_pieces_and_shards_of_languages(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "PIECE_CHARS", 5)
+    monkeypatch.setattr(language_id, "LANGUAGES_AT_ONCE", 2)
+    rng, names = random.Random(4), ["de", "en", "fr", "und"]
+    rows = [(n, prose(rng, 2, lang).upper() + "  1", lang, "one.org") for n, lang in enumerate([*LANGUAGES] * 5)]
+    docs = documents(spark, rows).coalesce(1)
+    found = identified(docs, train_text_model(docs), trained_as=F.col("lang"))
+
+    def others(row, name):
+        return [other[1] for other in rows if other[2] == name and other is not row]
+
+    votes = np.array([[plain_likelihood(row[1], others(row, name)) for name in names] for row in rows])
+    votes /= votes.sum(axis=1, keepdims=True)
+    # With a single host, the levels above it pass the corpus's prior down unchanged.
+    overall = (votes.mean(axis=0) + 1) / (1 + len(names))
+    for row, vote in zip(rows, votes):
+        joint = vote * (votes.sum(axis=0) - vote + 4 * overall) * [27 if name == row[2] else 1 for name in names]
+        assert found[row[0]].language == names[joint.argmax()]
+        assert found[row[0]].confidence == pytest.approx(joint.max() / joint.sum(), rel=1e-4)
+
+
+def test_languages_that_tie_go_to_the_first_by_name(spark):
+    text = prose(random.Random(5), 50)
+    twins = train_text_model(documents(spark, [(1, text, "nn"), (2, text, "nb")]))
+    found = identified(documents(spark, [(3, text, None)]), twins)[3]
+    assert (found.language, found.confidence, found.kept) == ("nb", pytest.approx(0.5), False)
+
+
+def test_only_closed_menus_and_footers_take_their_text_with_them(spark):
+    pages = {
+        "<nav-bar>Menu</nav-bar><p>article</p><footer-links>": "Menuarticle",
+        "<nav class=x>Menu<p>article</p>": "Menuarticle",
+        "<nav>a<NAV>Menu</nav >b<footer>end</footer><style-guide>c": "abc",
+        "<nav>" * 20_000 + "article": "article",
+    }
+    text = F.replace(web.visible_text(F.col("html")), F.lit(" "))
+    assert dict(frame(spark, zip(pages), "html string").select("html", text).collect()) == pages
+
+
 def test_odd_rows_each_get_a_verdict(odd_docs):
     found = identify_languages(odd_docs, train_text_model(odd_docs), F.col("lang"), F.col("source")).collect()
     assert bag((row.doc_id,) for row in found) == bag(row[:1] for row in odd_rows())

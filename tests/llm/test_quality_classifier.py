@@ -1,14 +1,17 @@
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from nearloci.llm import documents as document_helpers
 from nearloci.llm import ngrams, quality_classifier, queries
-from nearloci.llm.quality_classifier import score_quality, train_quality_model
-from tests.llm.corpus import documents, odd_rows, prose, read_rows, write_tables
+from nearloci.llm.quality_classifier import SubwordModel, score_quality, train_quality_model
+from tests.llm.corpus import documents, ngram_hash, odd_rows, prose, read_rows, write_tables
 from tests.support import bag, frame
 
 LABELS = "doc_id long, label int"
@@ -52,6 +55,38 @@ def test_averaged_shards_learn_and_whole_texts_count(spark, monkeypatch):
     assert clean.score > 0.8 and spoilt.score < 0.2
 
 
+def plain_shares(text):
+    words = [zlib.crc32(word) for word in text.encode().split()]
+    hashes = [value * 0x9E3779B1 % 2**32 for value in (*words, *(b - a for a, b in pairwise(words)))]
+    hashes += [ngram_hash(f" {text} "[at : at + n]) for n in (1, 3, 5) for at in range(len(text) + 3 - n)]
+    return {bucket: n / len(hashes) for bucket, n in Counter(value >> 15 for value in hashes).items()}
+
+
+def test_steps_and_scores_match_plain_gradient_descent_across_pieces(spark, monkeypatch):
+    monkeypatch.setattr(ngrams, "PIECE_CHARS", 7)
+    monkeypatch.setattr(document_helpers, "WORD_BLOCK_BYTES", 9)
+    rng, start = random.Random(2), SubwordModel.untrained(0)
+    texts = [prose(rng, 6) if n % 2 else noisy(prose(rng, 6)) for n in range(8)]
+    vectors, output, bias = (values.astype(float) for values in (start.vectors, start.output, start.bias))
+
+    def forward(shares):
+        mean = sum(share * vectors[bucket] for bucket, share in shares.items())
+        return mean, np.exp(output @ mean + bias) / np.exp(output @ mean + bias).sum()
+
+    for step, number in enumerate(np.random.default_rng(0).permutation(8)):
+        shares, rate = plain_shares(texts[number]), 0.5 * (1 - step / 8)
+        mean, error = forward(shares)
+        error[number % 2] -= 1
+        for bucket, share in shares.items():
+            vectors[bucket] -= rate * share / sum(x * x for x in shares.values()) * (error @ output)
+        output, bias = output - output.mean(axis=0) - rate / 10 * np.outer(error, mean), bias - rate / 10 * error
+        output /= min(np.linalg.norm(output), 1)
+
+    docs, labels = documents(spark, enumerate(texts)), frame(spark, [(n, n % 2) for n in range(8)], LABELS)
+    scores = score_quality(docs, train_quality_model(docs, labels, epochs=1, min_steps=1)).orderBy("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx([forward(plain_shares(text))[1][1] for text in texts], 1e-4)
+
+
 def test_odd_rows_and_labels_all_get_a_score(spark, odd_docs):
     labels = [(0, 1), (0, 1), (1, 1), (1, 0), (2, None), (3, 7), (None, 1), (999, 0)]
     labels += [(30, 0), (31, 0), (40, 1), (41, 1), (50, 1)]

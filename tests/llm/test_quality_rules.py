@@ -2,12 +2,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nearloci.llm import queries
 from nearloci.llm.quality_rules import BASE_COLUMNS, apply_quality_rules, jensen_shannon
-from tests.llm.corpus import LANGUAGES, documents, odd_rows, plan_of, prose, read_rows, words
+from tests.llm.corpus import LANGUAGES, documents, many_languages, odd_rows, plan_of, prose, read_rows, words
 from tests.support import bag, frame
 
 
@@ -46,6 +47,43 @@ def test_junk_diverges_and_short_texts_are_spared(spark, stored_plans):
     assert not any(word in plan for plan in (*stored_plans, plan_of(result)) for word in ("Python", "InArrow"))
 
 
+def plain_distance(left, right):
+    return math.sqrt(sum(x * math.log2(2 * x / (p + q)) / 2 for p, q in zip(left, right) for x in (p, q) if x))
+
+
+def test_references_distances_and_verdicts_match_plain_arithmetic(spark):
+    rng = random.Random(4)
+    # Made-up junk in degrees: ever more of a text is shouted.
+    texts = [prose(rng, 200) for _ in range(30)] + [prose(rng, n).upper() + prose(rng, 150) for n in range(5, 60, 5)]
+    used = Counter(word for text in texts for word in set(words(text)) if word.isalpha())
+    common = sorted(sorted(used, key=lambda word: (-used[word], word))[:16])
+    classes = (str.islower, str.isupper, ".".__eq__, str.isdigit, "#".__eq__, "!".__eq__, str.isspace)
+    by_class = np.array([[sum(map(belongs, text)) for belongs in classes] for text in texts])
+    by_word = np.array([[*map(words(text).count, common), len(words(text))] for text in texts])
+    by_word[:, -1] -= by_word[:, :-1].sum(axis=1)
+
+    def judged(centre_of):
+        distances, kept = [], True
+        for counts, limit in ((by_class, 0.18), (by_word, 0.25)):
+            shares = counts / counts.sum(axis=1, keepdims=True)
+            centre = centre_of(shares)
+            distances.append(np.array([plain_distance(row, centre / centre.sum()) for row in shares]))
+            kept &= distances[-1] ** 2 <= limit**2 + 3 * (len(centre) - 1) / (8 * math.log(2) * counts.sum(axis=1))
+        return *distances, kept
+
+    *_, sound = judged(lambda shares: np.median(np.rint(2000 * shares), axis=0))
+    expected = np.column_stack(judged(lambda shares: shares[sound].mean(axis=0)))
+    found = apply_quality_rules(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert np.array(found.select("char_distance", "word_distance", "kept").collect()) == pytest.approx(expected, 1e-5)
+    assert 30 < expected[:, 2].sum() < len(texts)
+
+
+def test_each_of_many_languages_is_judged_by_its_own_reference(spark):
+    rows = many_languages(140)
+    found = apply_quality_rules(documents(spark, rows))
+    assert bag(found.select("doc_id", "reference", "kept")) == bag((doc_id, tag, True) for doc_id, _, tag in rows)
+
+
 def test_odd_rows_match_brute_force(odd_docs):
     result = apply_quality_rules(odd_docs).toArrow()
     assert bag(result.select(["doc_id", *BASE_COLUMNS])) == bag((row[0], *base_counts(row[1])) for row in odd_rows())
