@@ -5,11 +5,14 @@ so on for its first, second and third block, and the highest bids win. Every beg
 fair apportionment, so cutting it into shards gives each shard whole-number quotas close to the targets. A source
 fills the blocks that it won from its documents in a seeded order, starting over when it runs out.
 
+What whole blocks leave of the targets is apportioned again in finer ones, so that a source much smaller than a block
+still gets its share. A finer block bids by the same rule: the target over twice the tokens up to its middle.
+
 Sources, blocks and documents all stay in tables: none is collected, and none is ordered in a single task.
 """
 
-import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +23,7 @@ from nearloci.session import task_count
 from nearloci.workspace import materialize
 
 BLOCKS_PER_TARGET = 500
-BLOCKS_PER_DOCUMENT = 4
-MIN_BLOCK_ALLOWANCE = 100_000
+REFINEMENT = 8
 BIDS_AT_ONCE = 1024
 MIN_LANES = 1024
 
@@ -34,8 +36,9 @@ class MixSettings:
         share: the size of the mix as a multiple of the corpus.
         max_epochs: how often a token may be used. A source's target stops there, and the excess is shared among
             the others by weight; if all are at their limit, the mix comes out smaller.
-        block_tokens: the size of a block. Blocks shrink if the smallest target would have under 500 of them, as long
-            as that leaves at most four for each document, or 100,000.
+        block_tokens: the size of a block. Remainders go into blocks of an eighth, a sixty-fourth and so on, until the
+            smallest target would have 500 of them or they are single tokens. No source misses its target by more than
+            one of those.
         blocks_per_shard: the size of a shard.
         seed: fixes the order of the documents; partitioning and row order have no influence.
     """
@@ -52,10 +55,11 @@ class Mix:
     """The plan of a mix. In its tables ``origin`` is the source in a struct, so that null is a source like any other.
 
     Attributes:
-        sources: ``origin``, ``source_size`` and ``target``.
+        sources: ``origin``, ``source_size``, ``target``, and the tokens ``allotted`` in blocks.
         layout: one row per input row, with ``origin``, the key, ``size`` and its ``offset`` in the source's order.
-        blocks: ``origin``, ``block_no`` within the source, ``seat`` in the mix and ``shard``, all from 0.
-        block_tokens: the size of a block; only a source's last can be short, where it meets ``max_epochs``.
+        blocks: ``origin``, ``block_start`` among the source's tokens, ``width``, ``seat`` in the mix and ``shard``,
+            all from 0. Only a source's last block can stay short, where it meets ``max_epochs``.
+        block_tokens: the greatest width.
         max_epochs: see :class:`MixSettings`.
     """
 
@@ -66,8 +70,9 @@ class Mix:
     max_epochs: int
 
     def quotas(self) -> DataFrame:
-        """``n_blocks`` for each ``shard`` and ``source``."""
-        return self.blocks.groupBy("shard", "origin.source").agg(F.count("*").alias("n_blocks"))
+        """``n_blocks`` for each ``shard`` and ``source``, and the ``n_tokens`` that they hold."""
+        totals = F.count("*").alias("n_blocks"), F.sum("width").alias("n_tokens")
+        return self.blocks.groupBy("shard", "origin.source").agg(*totals)
 
     def pieces(self) -> DataFrame:
         """What fills the blocks: the ``n_tokens`` from ``first_token`` on of a layout row in an ``epoch``."""
@@ -77,11 +82,12 @@ class Mix:
             .join(self.sources, "origin")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(self.max_epochs - 1))))
             .withColumn("start", F.expr("epoch * source_size + offset"))
-            .where(f"start < n_bids * {width}")
-            .withColumn("block_no", F.expr(f"explode(sequence(start div {width}, (start + size - 1) div {width}))"))
-            .join(self.blocks, ["origin", "block_no"])
-            .withColumn("first_token", F.expr(f"greatest(block_no * {width} - start, 0)"))
-            .withColumn("n_tokens", F.expr(f"least((block_no + 1) * {width} - start, size) - first_token"))
+            .where("start < allotted")
+            .withColumn("slot", F.expr(f"explode(sequence(start div {width}, (start + size - 1) div {width}))"))
+            .join(self.blocks.withColumn("slot", F.expr(f"block_start div {width}")), ["origin", "slot"])
+            .withColumn("first_token", F.expr("greatest(block_start - start, 0)"))
+            .withColumn("n_tokens", F.expr("least(block_start + width - start, size) - first_token"))
+            .where("n_tokens > 0")
             .select("shard", "seat", "origin", *KEY, "size", "offset", "epoch", "first_token", "n_tokens")
         )
 
@@ -115,7 +121,7 @@ class Mix:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """A stored table of the key, ``source`` and ``size`` in words of every row; a null text has none."""
+    """A stored table of the key, ``source`` and ``size`` in words of every whole text; a null text has none."""
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     return materialize(docs.select(*key_columns(), "source", size))
 
@@ -126,6 +132,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     Args:
         sizes: see :func:`document_sizes`; sizes in a tokenizer's tokens serve as well, except for :meth:`Mix.apply`.
             Every row counts, repeated rows too, and a null source is a source. An empty table gives an empty mix.
+            A very long document simply fills many blocks.
         weights: ``source`` and ``weight``. A source without a positive weight gets nothing, and of several weights
             the largest counts. Equal bids go to the source that is first by code point, null first.
         settings: see :class:`MixSettings`.
@@ -136,20 +143,13 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, settings: MixSettings = MixSe
     sources = materialize(totals.join(weights, "origin", "left").withColumn("weight", F.expr("greatest(weight, 0)")))
     sources = sources.withColumn("target", _target(sources, settings))
 
-    total, smallest, n_sources, n_documents = sources.selectExpr(
-        "zeroifnull(sum(target))", "min(nullif(target, 0))", "count_if(target > 0)", "zeroifnull(sum(n_documents))"
-    ).first()
-    total = round(total)
-    finest = math.ceil(total / max(BLOCKS_PER_DOCUMENT * n_documents, MIN_BLOCK_ALLOWANCE))
-    width = min(settings.block_tokens, max(int((smallest or 0) / BLOCKS_PER_TARGET), finest, 1))
-    n_seats = round(total / width)
-
-    # No source can win more than its share of the seats and of half a seat per source, rounded up.
-    most_seats = F.ceil(F.col("target") * (n_seats + n_sources / 2) / max(total, 1))
-    most_blocks = F.ceil(settings.max_epochs * F.col("source_size") / width)
-    sources = sources.withColumn("n_bids", F.least(most_seats, most_blocks))
-    blocks = _apportion(sources, n_seats).withColumn("shard", F.expr(f"seat div {settings.blocks_per_shard}"))
-    return Mix(sources, _lay_out(sizes, n_documents, settings.seed), blocks, width, settings.max_epochs)
+    smallest, n_documents = sources.selectExpr("min(nullif(target, 0))", "zeroifnull(sum(n_documents))").first()
+    widths = [settings.block_tokens]
+    while widths[-1] > max((smallest or 0) / BLOCKS_PER_TARGET, 1):
+        widths.append(next(n for n in range(max(widths[-1] // REFINEMENT, 1), 0, -1) if widths[-1] % n == 0))
+    sources = _allot(sources, widths[-1])
+    blocks = _seat(sources, widths).withColumn("shard", F.expr(f"seat div {settings.blocks_per_shard}"))
+    return Mix(sources, _lay_out(sizes, n_documents, settings.seed), blocks, widths[0], settings.max_epochs)
 
 
 def _origin() -> Column:
@@ -174,17 +174,34 @@ def _target(sources: DataFrame, settings: MixSettings) -> Column:
         n_full = now_full
 
 
-def _apportion(sources: DataFrame, n_seats: int) -> DataFrame:
-    """The ``n_seats`` highest bids, each with its ``seat``. A large source's bids are listed by many tasks."""
+def _allot(sources: DataFrame, width: int) -> DataFrame:
+    """Add the tokens ``allotted`` in blocks of the finest width.
+
+    Every block that lies wholly inside its target wins. The seats that are left go to the highest next bids.
+    """
+    sources = sources.withColumn("allotted", F.floor(F.col("target") / width) * width)
+    (left,) = sources.selectExpr("zeroifnull(sum(CAST(target - allotted AS decimal(30, 9))))").first()
+    next_bid = F.expr(f"IF(target > allotted, target / (2 * allotted + {width}), 0)")
+    ranked = number_sorted(sources.orderBy(F.desc(next_bid), "origin"), "rank")
+    won = F.when(F.col("rank") <= round(left / width), width).otherwise(0)
+    return materialize(ranked.withColumn("allotted", F.col("allotted") + won).drop("rank"))
+
+
+def _seat(sources: DataFrame, widths: list[int]) -> DataFrame:
+    """The blocks of the allotted tokens, seated by their bids. A large source's are listed by many tasks."""
+    ends = ["0L", *(f"allotted - allotted % {width}" for width in widths)]
+    tiers = (f"struct({n}L AS width, {a} AS start, {b} AS end)" for n, (a, b) in zip(widths, pairwise(ends)))
+    step = f"{BIDS_AT_ONCE} * width"
     bids = (
-        sources.where("n_bids > 0")
-        .withColumn("first", F.expr(f"explode(sequence(0, n_bids - 1, {BIDS_AT_ONCE}))"))
+        sources.selectExpr("origin", "target", f"inline(array({', '.join(tiers)}))")
+        .where("start < end")
+        .withColumn("first", F.expr(f"explode(sequence(start, end - 1, {step}))"))
         .repartition(task_count(sources.sparkSession), "origin", "first")
-        .withColumn("block_no", F.expr(f"explode(sequence(first, least(first + {BIDS_AT_ONCE}, n_bids) - 1))"))
-        .selectExpr("origin", "block_no", "target / (2 * block_no + 1) AS quotient")
+        .withColumn("block_start", F.expr(f"explode(sequence(first, least(first + {step}, end) - 1, width))"))
+        .selectExpr("origin", "block_start", "width", "target / (2 * block_start + width) AS quotient")
     )
     ranked = number_sorted(bids.orderBy(F.desc("quotient"), "origin"), "rank")
-    return ranked.where(F.col("rank") <= n_seats).selectExpr("origin", "block_no", "rank - 1 AS seat")
+    return ranked.selectExpr("origin", "block_start", "width", "rank - 1 AS seat")
 
 
 def _lay_out(sizes: DataFrame, n_documents: int, seed: int) -> DataFrame:

@@ -28,7 +28,7 @@ def water_filled(rows):
         free = {source: weight for source, weight in free.items() if source not in over}
 
 
-def check_usage(usage, rows, tolerance):
+def check_usage(usage, rows, tolerance=1):
     sizes, targets = water_filled(rows)
     assert bag((row.doc_id, row.size) for row in usage) == bag((row[0], len(words(row[1]))) for row in rows)
     taken = Counter()
@@ -52,10 +52,36 @@ def test_seats_and_shard_quotas_follow_the_highest_quotients(spark, monkeypatch)
         winners.append(max(weights, key=lambda source: weights[source] / (2 * winners.count(source) + 1)))
     assert bag(mix.blocks.select("seat", "origin.source")) == bag(enumerate(winners))
     quotas = Counter((seat // 8, source) for seat, source in enumerate(winners))
-    assert bag(mix.quotas()) == bag((*cell, n_blocks) for cell, n_blocks in quotas.items())
+    assert bag(mix.quotas()) == bag((*cell, n_blocks, 10 * n_blocks) for cell, n_blocks in quotas.items())
     assert bag(mix.pieces().groupBy("seat").sum("n_tokens")) == bag((seat, 10) for seat in range(49))
 
 
+def test_equal_bids_go_to_the_first_source_by_code_point_and_null_first(spark):
+    sources = [None, "B", "a"]
+    docs = documents(spark, [(n, "w " * 8, "en", source) for n, source in enumerate(sources)])
+    weights = frame(spark, [(source, 1.0) for source in sources], WEIGHTS)
+    mix = plan_mix(document_sizes(docs), weights, MixSettings(share=5 / 24, block_tokens=1))
+    assert bag(mix.blocks.select("seat", "origin.source")) == bag(enumerate([*sources, *sources[:2]]))
+
+
+def test_tiny_sources_beside_a_huge_one_get_their_targets_document_by_document(spark):
+    source = "IF(id < 6, string(id % 3), 'huge') AS source"
+    size = "IF(id < 6, bigint(50 * pow(3, id % 3)), 10000) AS size"
+    sizes = spark.range(20_006).selectExpr("id AS doc_id", "id AS text_hash", source, size)
+    mix = plan_mix(sizes, frame(spark, [("0", 1.0), ("1", 1.0), ("2", 5.5e-6), ("huge", 1.0)], WEIGHTS))
+    sources = {row.origin: row for row in mix.sources.collect()}
+    assert sorted(round(row.target) for row in sources.values())[:3] == [300, 900, 1100]
+    assert all(abs(row.allotted - row.target) < 1 for row in sources.values())
+    assert mix.blocks.count() < 2e8 / 2048 + 100
+
+    expected, offsets = {}, Counter()
+    for row in sorted(mix.layout.collect(), key=lambda row: row.offset):
+        left = (sources[row.origin].allotted - epoch * sources[row.origin].source_size for epoch in range(3))
+        expected[row.doc_id] = sum(min(max(tokens - offsets[row.origin], 0), row.size) for tokens in left)
+        offsets[row.origin] += row.size
+    assert dict(mix.usage().select("doc_id", "taken").collect()) == expected
+
+
 def test_only_the_seed_decides_which_documents_are_taken(spark):
     rng = random.Random(1)
     rows = [(n, "w " * rng.randint(1, 9), "en", "ab"[n % 2]) for n in range(200)]
@@ -72,7 +98,7 @@ def test_odd_rows_reach_their_capped_targets(odd_docs):
     sizes = document_sizes(odd_docs)
     mix = plan_mix(sizes, queries.source_weights(sizes))
     usage, mixed = mix.usage().collect(), mix.apply(odd_docs)
-    check_usage(usage, odd_rows(), mix.block_tokens)
+    check_usage(usage, odd_rows())
     assert mixed.columns == [*odd_docs.columns, "epoch", "shard", "taken"]
     uses = mixed.collect()
     assert all(len(words(use.text)) == use.taken for use in uses)
