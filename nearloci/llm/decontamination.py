@@ -25,7 +25,7 @@ def find_contamination(
     """Measure how much of each indexed document lies inside windows of a benchmark's items.
 
     Args:
-        index: the corpus.
+        index: the corpus. Very long texts are indexed whole, and an empty corpus gives no rows.
         benchmark: ``item_id`` and ``text``. Repeated items count once. An item with a null id hits words but is not
             listed. With no items nothing is contaminated.
         window_words: the length of the windows.

@@ -7,9 +7,8 @@ per term, so even the commonest term never makes a large row or a hot key.
 Terms are runs of digits, ASCII letters and non-ASCII characters, with A to Z lower-cased.
 """
 
-import math
 from collections.abc import Iterator
-from functools import reduce
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -21,15 +20,18 @@ from pyspark.sql import functions as F
 
 from nearloci.kernels.arrays import ranges, run_starts, to_texts
 from nearloci.llm.documents import KEY, KEY_SCHEMA, arrow_schema, keyed_bytes, text_slabs
+from nearloci.operators.joins import narrowed_to
+from nearloci.session import task_count
 from nearloci.workspace import materialize, scratch_path
 
 TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SEGMENT_BYTES = 8 << 20
-QUERY_BYTES_PER_PASS = 32 << 20
+FILTER_BITS_PER_PHRASE = 64
+MAX_FILTER_BITS = 1 << 28
 CANDIDATES_AT_ONCE = 1 << 20
 
 # A row is either a term's postings or a document, whose words have the positions from ``first_position`` on.
-_ENTRIES = f"segment long, term string, positions array<int>, {KEY_SCHEMA}, first_position int, n_words int"
+_ENTRIES = f"segment long, term string, n int, positions array<int>, {KEY_SCHEMA}, first_position int, n_words int"
 _MATCHES = f"{KEY_SCHEMA}, phrase_id binary, start int, end int"
 # Each byte as it stands in a term, or zero if it separates terms.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -66,11 +68,13 @@ class PositionalIndex:
     @property
     def documents(self) -> DataFrame:
         """One row per indexed row: ``segment``, the key, ``first_position`` and ``n_words``. Null has no words."""
-        return self._entries.where("n_words IS NOT NULL").drop("term", "positions")
+        return self._entries.where("n_words IS NOT NULL").drop("term", "n", "positions")
 
     @property
     def postings(self) -> DataFrame:
-        return self._entries.where("term IS NOT NULL").select("segment", "term", "positions")
+        """For each ``segment`` and ``term``, a hash of the term as ``term_id``, and its ``n`` ``positions``."""
+        lists = self._entries.where("term IS NOT NULL")
+        return lists.select("segment", "term", F.xxhash64("term").alias("term_id"), "n", "positions")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find the occurrences of phrases, each a distinct binary ``phrase_id`` and its ``terms``.
@@ -79,34 +83,91 @@ class PositionalIndex:
         Of the matches that start at one word the shortest is reported. No match crosses documents, and a phrase
         without terms has none.
 
-        The phrases go to the segments in blocks of measured size, one pass over the index each, and only the
-        postings of their terms are shuffled.
+        The index is scanned three times, however many phrases there are. The first scan counts their terms. The
+        second intersects the lists of each phrase's two rarest terms. In the third, a segment gets only the phrases
+        that have survived in it, and the postings of their terms.
 
         Returns:
             The key, ``phrase_id``, and ``start`` and exclusive ``end`` in words from 0; once for each repeated row.
         """
         phrases = materialize(phrases.select("phrase_id", "terms").where(F.size("terms") > 0))
-        weight = F.length("phrase_id") + F.octet_length(F.array_join("terms", "")) + 4 * F.size("terms")
-        n_blocks = math.ceil((phrases.agg(F.sum(weight)).first()[0] or 1) / QUERY_BYTES_PER_PASS)
-        block = F.pmod(F.xxhash64("phrase_id"), F.lit(n_blocks))
-        found = [self._search_block(phrases.where(block == number), slop) for number in range(n_blocks)]
-        return reduce(lambda earlier, later: earlier.union(later), found)
-
-    def _search_block(self, phrases: DataFrame, slop: int) -> DataFrame:
-        block = phrases.sparkSession.sparkContext.broadcast(phrases.toArrow().combine_chunks())
-        schema = arrow_schema(_MATCHES)
-
-        def search_segment(entries: pa.Table) -> pa.Table:
-            is_document = entries["term"].is_null()
-            documents = entries.select([*KEY, "first_position", "n_words"]).filter(is_document)
-            segment = _Segment(entries.select(["term", "positions"]).filter(pc.invert(is_document)), documents)
-            return pa.Table.from_batches(segment.search(block.value, slop), schema)
-
-        terms = F.broadcast(phrases.select(F.explode("terms").alias("term")).distinct())
-        entries = self.postings.join(terms, "term").unionByName(self.documents, allowMissingColumns=True)
-        matches = materialize(entries.groupBy("segment").applyInArrow(search_segment, _MATCHES))
-        block.unpersist()
-        return matches
+        probes = materialize(self._rarest_pairs(phrases))
+        survivors = self._occurring(probes, slop).join(probes, "probe").join(phrases, "phrase_id")
+        return materialize(self._matches(materialize(survivors.select("segment", "phrase_id", "terms")), slop))
+
+    def _rarest_pairs(self, phrases: DataFrame) -> DataFrame:
+        """The ``rarest`` and ``second`` rarest term of each phrase that can occur, their ``gap``, and a ``probe``."""
+        terms = phrases.select("phrase_id", F.posexplode("terms")).withColumn("term_id", F.xxhash64("col")).drop("col")
+        known = narrowed_to(self.postings, materialize(terms.select("term_id").distinct()), ["term_id"])
+        counts = materialize(known.groupBy("term_id").agg(F.sum("n").alias("n")))
+        by_rarity = F.expr("sort_array(collect_list(struct(zeroifnull(n) AS n, term_id, pos))) AS ranked")
+        return (
+            terms.join(counts, "term_id", "left")
+            .groupBy("phrase_id")
+            .agg(by_rarity)
+            .selectExpr("phrase_id", "ranked[0] AS one", "coalesce(get(ranked, 1), ranked[0]) AS two")
+            .where("one.n > 0")
+            .selectExpr("phrase_id", "one.term_id AS rarest", "two.term_id AS second", "two.pos - one.pos AS gap")
+            .withColumn("probe", F.expr("rarest ^ shiftleft(second, 1) ^ gap"))
+        )
+
+    def _occurring(self, probes: DataFrame, slop: int) -> DataFrame:
+        """Each ``segment`` with every ``probe`` whose two terms it has at their gap, and with a few others.
+
+        Each rare term's list is shifted once by each gap that it has, and so meets the lists of all its partners at
+        once. The work follows the segment's size, not the number of phrases: those are only a bit filter here.
+        """
+        n_bits = min(1 << (FILTER_BITS_PER_PHRASE * (probes.count() + 1)).bit_length(), MAX_FILTER_BITS)
+        word, bits = F.expr(f"pmod(probe, {n_bits}) div 64"), F.expr("bit_or(shiftleft(1L, int(probe & 63)))")
+        numbers, values = probes.groupBy(word).agg(bits).toArrow().columns
+        words = np.zeros(n_bits // 64, np.int64)
+        words[numbers.to_numpy()] = values.to_numpy()
+        wanted = probes.sparkSession.sparkContext.broadcast(words)
+
+        def intersect(lists: pa.Table) -> pa.Table:
+            ids, positions, gaps = (lists[name].combine_chunks() for name in ("term_id", "positions", "gaps"))
+            ids, places, sizes = ids.to_numpy(), positions.flatten().to_numpy(), positions.value_lengths().to_numpy()
+            term_at = np.zeros(places.max() + 2, np.int64)
+            term_at[places] = np.repeat(ids, sizes)
+            starts, owners, gaps = np.cumsum(sizes) - sizes, gaps.value_parent_indices().to_numpy(), gaps.flatten()
+            found = [np.zeros(0, np.int64)]
+            for gap in gaps.unique().to_pylist():
+                rows = owners[gaps.to_numpy() == gap]
+                anchors = places[ranges(starts[rows], sizes[rows])]
+                for shift in {gap + extra * np.sign(gap) for extra in range(slop + 1)}:
+                    seconds = term_at[np.clip(anchors + shift, -1, len(term_at) - 1)]
+                    met = (term_at[anchors] ^ seconds << 1 ^ gap)[seconds != 0]
+                    found.append(met[wanted.value[met % n_bits >> 6] >> (met & 63) & 1 == 1])
+            met = np.unique(np.concatenate(found))
+            return pa.table({"segment": pa.repeat(lists["segment"][0], len(met)), "probe": met})
+
+        roles = probes.selectExpr("rarest AS term_id", "gap").union(probes.selectExpr("second", "NULL"))
+        terms = materialize(roles.groupBy("term_id").agg(F.collect_set("gap").alias("gaps")))
+        lists = narrowed_to(self.postings.drop("term", "n"), terms, ["term_id"]).join(terms, "term_id")
+        return lists.groupBy("segment").applyInArrow(intersect, "segment long, probe long")
+
+    def _matches(self, survivors: DataFrame, slop: int) -> DataFrame:
+        """A task reads a segment's documents and postings, and then its phrases, batch by batch."""
+
+        def search_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number, held, segment = None, [], None
+            for batch in batches:
+                for first, end in pairwise([*run_starts(batch["segment"].to_numpy()), len(batch)]):
+                    rows = batch.slice(first, end - first)
+                    if rows["segment"][0].as_py() != number:
+                        number, held, segment = rows["segment"][0].as_py(), [], None
+                    if n_entries := rows["terms"].null_count:
+                        held.append(rows.slice(0, n_entries))
+                    if n_entries < len(rows):
+                        segment = segment or _Segment(pa.Table.from_batches(held))
+                        yield from segment.search(pa.Table.from_batches([rows.slice(n_entries)]), slop)
+
+        needed = materialize(survivors.select("segment", F.explode("terms").alias("term")).distinct())
+        entries = narrowed_to(self.postings.drop("term_id", "n"), needed, ["segment", "term"])
+        for more in (self.documents, survivors):
+            entries = entries.unionByName(more, allowMissingColumns=True)
+        dealt = entries.repartition(task_count(entries.sparkSession), "segment")
+        return dealt.sortWithinPartitions("segment", F.isnotnull("terms")).mapInArrow(search_segments, _MATCHES)
 
 
 def _invert(slab: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
@@ -121,14 +182,17 @@ def _invert(slab: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     terms = to_texts(codes[in_term], ends - starts).dictionary_encode()
     entries = np.sort(terms.indices.to_numpy().astype(np.int64) << 32 | np.arange(len(starts)))
     offsets = np.append(run_starts(entries >> 32), len(entries)).astype(np.int32)
-    postings = {"term": terms.dictionary, "positions": pa.ListArray.from_arrays(offsets, entries.astype(np.int32))}
+    positions = pa.ListArray.from_arrays(offsets, entries.astype(np.int32))
+    postings = {"term": terms.dictionary, "n": np.diff(offsets), "positions": positions}
     return pa.record_batch(documents), pa.record_batch(postings)
 
 
 class _Segment:
     """The postings of one segment, as one sorted array of term number and position."""
 
-    def __init__(self, postings: pa.Table, documents: pa.Table):
+    def __init__(self, entries: pa.Table):
+        documents = entries.select([*KEY, "first_position", "n_words"]).filter(entries["term"].is_null())
+        postings = entries.select(["term", "positions"]).filter(entries["term"].is_valid())
         lists = postings["positions"].combine_chunks()
         self._terms = postings["term"].combine_chunks()
         # One more number stands for the terms that the segment lacks.

@@ -3,10 +3,10 @@ import re
 
 import pytest
 
-from nearloci.llm import positional_index
+from nearloci.llm import positional_index, queries
 from nearloci.llm.decontamination import decontaminate, find_contamination
 from nearloci.llm.positional_index import TERM, PositionalIndex
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, odd_rows, prose, read_rows
 from tests.support import bag, frame
 
 BENCHMARK = "item_id long, text string"
@@ -48,7 +48,7 @@ def measured(docs, items, **settings):
 @pytest.mark.parametrize("slop", [0, 2])
 def test_a_stored_index_finds_what_a_scan_finds(spark, tmp_path, monkeypatch, slop):
     monkeypatch.setattr(positional_index, "SEGMENT_BYTES", 300)
-    monkeypatch.setattr(positional_index, "QUERY_BYTES_PER_PASS", 500)
+    monkeypatch.setattr(positional_index, "MAX_FILTER_BITS", 128)
     monkeypatch.setattr(positional_index, "CANDIDATES_AT_ONCE", 50)
     rng = random.Random(slop)
     rows = [(n, " ".join(rng.choices("aaabbcdé", k=rng.randint(0, 30)))) for n in range(80)]
@@ -61,6 +61,17 @@ def test_a_stored_index_finds_what_a_scan_finds(spark, tmp_path, monkeypatch, sl
     )
 
 
+def test_many_phrases_take_three_scans_and_reach_only_segments_that_may_hold_them(spark, monkeypatch, stored_plans):
+    monkeypatch.setattr(positional_index, "SEGMENT_BYTES", 20_000)
+    rng, sent, match = random.Random(2), [], PositionalIndex._matches
+    monkeypatch.setattr(PositionalIndex, "_matches", lambda *given: sent.append(given[1].count()) or match(*given))
+    rows = [(number, prose(rng, 500)) for number in range(200)]
+    items = [(number, prose(rng, 100)) for number in range(300)] + [(300, rows[7][1][:300])]
+    assert measured(documents(spark, rows), items) == bag(brute_force(rows, items))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bterm#[^\]]*\b(?:n|positions)#", "".join(stored_plans))) == 3
+    assert 30 < sent[0] < 300
+
+
 def test_a_twentieth_of_the_words_makes_a_document_contaminated(spark):
     item = " ".join(f"w{number}" for number in range(13))
     twelve, last = item.rsplit(" ", 1)
@@ -92,3 +103,9 @@ def test_odd_rows_and_items_match_brute_force(spark, odd_docs):
 def test_empty_tables_and_wordless_corpora(spark, no_docs):
     assert not measured(no_docs, [(1, "some words")])
     assert measured(documents(spark, [(1, "a b"), (2, None)]), []) == bag([(1, 2, 0, [], False), (2, 0, 0, [], False)])
+
+
+def test_the_query_matches_brute_force(spark, sample_folder):
+    expected = brute_force(read_rows(sample_folder, "documents"), read_rows(sample_folder, "benchmark"))
+    found = queries.benchmark_contamination(spark, sample_folder).drop("items_sha256")
+    assert bag(found) == bag((*sizes, len(items), verdict) for *sizes, items, verdict in expected)
