@@ -2,39 +2,50 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the other tables. All but
 the last return the columns that they were given. Extra columns pass through whatever their names, null is allowed
-in every column, and an empty table stays empty.
+in every column, very long texts are judged whole, and an empty table stays empty.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearloci.llm.decontamination import decontaminate
 from nearloci.llm.documents import WORD, without
-from nearloci.llm.language_id import identify_languages, train_text_model
-from nearloci.llm.line_dedup import remove_repeated_lines
+from nearloci.llm.language_id import UNDETERMINED, identify_languages, retagged, train_text_model
+from nearloci.llm.line_dedup import edited_copies, remove_repeated_lines
 from nearloci.llm.mixing import document_sizes, plan_mix
 from nearloci.llm.queries import read_table, source_weights
 from nearloci.llm.simhash import drop_near_duplicates
 from nearloci.workspace import materialize
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the corpus is tagged with.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, examples: DataFrame | None = None
+) -> DataFrame:
+    """Drop the documents that are not clearly in a known language, and write the found one into ``lang``.
 
-    A wrong or null tag is overruled by the text. Null and empty texts and those without a letter go, and without any
-    tag in the corpus all do. Repeated rows stay or go together.
+    The languages are learned from the tags of ``examples``, by default the corpus itself. A wrong or null tag is
+    overruled by the text. Null and empty texts and those without a letter go, and repeated rows stay or go together.
+    Without any tag to learn from nothing can be judged: all rows pass as they are, with a warning.
     """
-    found = identify_languages(docs, train_text_model(docs), declared=F.col("lang"), host=F.col("source"))
-    return without(docs, found.where("NOT kept"))
+    model = train_text_model(docs if examples is None else examples)
+    if model.languages == (UNDETERMINED,):
+        warnings.warn("No text has a language tag, so no language is identified; pass tagged examples.", stacklevel=2)
+        return docs
+    tag = F.col("lang")
+    own_label = tag if examples is None else None
+    return retagged(docs, identify_languages(docs, model, tag, F.col("source"), carry=["lang"], trained_as=own_label))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove later occurrences of three-line windows, and the documents that are left without a word by that.
 
+    Edited copies of an earlier document go whole, as the next stage could not recognise what would be left of them.
     ``n_chars`` follows a changed text. Null and empty texts pass as they are, and repeated rows get equal results.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("others")
-    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others))
+    cleaned = remove_repeated_lines(without(docs.select("doc_id", "text", others), edited_copies(docs)))
     is_changed = F.col("n_lines_removed") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("others.n_chars"))
     row = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)

@@ -18,7 +18,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     input, so a first occurrence loses the lines that it shares with a later one.
 
     Repeated rows are one document and all get the same result. Texts that are null, empty or shorter than a
-    window stay as they are; a text that loses all its lines becomes empty. No row is dropped.
+    window stay as they are; a text that loses all its lines becomes empty, and a very long one is searched whole. No
+    row is dropped, and an empty table stays empty.
 
     Returns:
         ``docs`` with the new ``text``, ``n_lines_removed`` and ``removed_lines``, the maximal removed runs as
@@ -34,6 +35,32 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     return with_findings(docs, materialize(merge_spans(later_windows(docs, window_lines))), derive)
 
 
+def edited_copies(docs: DataFrame, min_share: float = 0.4, length_tolerance: float = 0.1) -> DataFrame:
+    """The keys of the documents that are an earlier one with some lines edited.
+
+    Removing repeated lines would leave only the edited lines of such a copy, which nothing could tell from new text
+    any more. A document counts as one if over ``min_share`` of its bytes lie in lines that first occurred in a single
+    earlier document, whose length differs from its own by at most ``length_tolerance``. Null and empty texts never
+    count, and neither do exact copies of that document.
+    """
+    content = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
+    document = F.struct(*corpus_order(), "length").alias("document")
+    lines = materialize(
+        docs.select(*key_columns(), F.octet_length("text").alias("length"), F.array_distinct(content).alias("lines"))
+        .select(document, F.explode("lines").alias("line"))
+        .where("line != ''")
+        .selectExpr("document", "xxhash64(line) AS hash", "octet_length(line) AS n_bytes")
+    )
+    firsts = lines.groupBy("hash", "n_bytes").agg(F.min("document").alias("origin"), F.max("document").alias("last"))
+    copied = (
+        join_aggregate(lines, firsts.where("origin != last").drop("last"), ["hash", "n_bytes"])
+        .where("document.text_hash != origin.text_hash")
+        .where(f"abs(document.length - origin.length) <= {length_tolerance} * document.length")
+    )
+    shares = copied.distinct().groupBy("document", "origin").agg(F.sum("n_bytes").alias("n_copied"))
+    return shares.where(f"n_copied > {min_share} * document.length").select("document.*").select(*KEY)
+
+
 def later_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """The key, ``start`` and exclusive ``end`` line of each window that is not the first with its content.
 

@@ -8,7 +8,7 @@ exact matching would allow, which keeps the buckets small even among billions of
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     A to Z are lower-cased and words are split at ASCII white space. A bit is set if it is set in the XXH64 hashes
     of more than half of the shingles, repeats included. A text with fewer words than a shingle is one shingle;
-    one without words, or null, has the fingerprint zero.
+    one without words, or null, has the fingerprint zero. A very long text counts whole, block by block.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
@@ -59,7 +59,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     votes, n_shingles = np.zeros(64, np.int64), 0
     for shingles in _shingles(text, shingle_words):
-        digests = b"".join([xxhash.xxh64_digest(shingle, HASH_SEED) for shingle in shingles])
+        digests = b"".join(map(xxhash.xxh64_digest, shingles, repeat(HASH_SEED)))
         bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64)
         votes += bits.sum(axis=0, dtype=np.uint32)
         n_shingles += len(bits)
@@ -80,7 +80,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Group documents whose fingerprints are linked, directly or through others, by at most ``max_distance`` bits.
 
     Only distinct fingerprints are searched, so copies cost one row each and are never paired. Texts without
-    words share a fingerprint, and so a group.
+    words share a fingerprint, and so a group. An empty table stays empty.
 
     Returns:
         One row per input row, repeated rows too: the key, ``fingerprint``, ``component_id`` (the group's least

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -7,12 +8,22 @@ import pytest
 import corpus_pipeline
 from nearloci.session import setting
 from nearloci.workspace import materialize
-from tests.llm.corpus import CLASHING_NAMES, LANGUAGES, documents, odd_rows, prose, words, write_tables
+from tests.llm.corpus import (
+    CLASHING_NAMES,
+    LANGUAGES,
+    documents,
+    many_languages,
+    odd_rows,
+    prose,
+    read_rows,
+    words,
+    write_tables,
+)
 from tests.support import bag
 
 # The ids that each stage drops from the odd rows, when it is applied to them directly.
 DROPPED_ODD_IDS = {
-    "language_id": [30, 31, 32, 35, None],
+    "language_id": [30, 31, 32, 34, 35, None, 2**63 - 1],
     "line_dedup": [37, None],
     "simhash_near_dedup": [31, 32, 35, 37, 40, None, None],
     "decontamination": [],
@@ -44,6 +55,39 @@ def test_each_stage_takes_out_what_is_planted_for_it(spark, tmp_path):
     assert [count / taken[2] for count in taken] == pytest.approx([5, 2, 1, 5], rel=0.01)
 
 
+def test_every_language_survives_and_wrong_tags_are_corrected(spark):
+    rows = many_languages(140)
+    tagged = [(doc_id, text, {0: None, 1: rows[-1][2]}.get(doc_id, tag)) for doc_id, text, tag in rows]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, tagged), "")
+    assert bag(kept.select("doc_id", "text", "lang")) == bag(rows)
+
+
+def test_an_untagged_corpus_passes_with_a_warning_or_is_tagged_from_examples(spark):
+    rows = many_languages(3)
+    untagged = documents(spark, [(*row[:2], None) for row in rows[::2]])
+    with pytest.warns(UserWarning, match="No text has a language tag"):
+        assert bag(corpus_pipeline.keep_known_languages(spark, untagged, "")) == bag(untagged)
+    kept = corpus_pipeline.keep_known_languages(spark, untagged, "", examples=documents(spark, rows[1::2]))
+    assert bag(kept.select("doc_id", "text", "lang")) == bag(rows[::2])
+
+
+def test_near_copies_that_line_dedup_would_cut_leave_no_row_and_their_originals_stay(spark, sample_folder):
+    rng, texts = random.Random(2), [row[1] for row in read_rows(sample_folder, "documents")]
+    n_holders = Counter(line for text in texts for line in set(text.split("\n")))
+    texts = [text for text in texts if text.count("\n") >= 3 and all(n_holders[line] == 1 for line in text.split("\n"))]
+    originals = list(enumerate(texts[:300]))
+    copies = []
+    for doc_id, text in originals:
+        word = rng.choice(list(re.finditer(r"\S+", text)))
+        copies.append((1000 + doc_id, f"{text[: word.start()]}changed{text[word.end() :]}"))
+
+    cut = materialize(corpus_pipeline.drop_repeated_lines(spark, documents(spark, originals + copies), ""))
+    kept = {row.doc_id for row in corpus_pipeline.drop_near_copies(spark, cut, "").collect()}
+    assert len(originals) > 100 and sum(doc_id >= 1000 for doc_id in kept) <= 0.1 * len(copies)
+    assert {doc_id for doc_id, _ in originals} <= kept
+
+
+@pytest.mark.filterwarnings("ignore:No text has a language tag")
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_any_rows_and_shuffles_texts_at_most_once(spark, small_folder, odd_docs, no_docs, name, stage):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
