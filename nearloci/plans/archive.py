@@ -10,7 +10,7 @@ from nearloci.operators.orf_index import orf_index, unsound_orfs
 from nearloci.operators.ranking import latest_hits
 from nearloci.plans.operons import OperonSettings
 from nearloci.schemas import HIT, ORFS, SCAFFOLD, SUMMARY
-from nearloci.session import run_together, task_count
+from nearloci.session import run_together
 from nearloci.sinks.store import KeyedStore
 from nearloci.sinks.tables import write_table
 from nearloci.sources import fasta
@@ -23,10 +23,11 @@ class OrfArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._store = KeyedStore(spark, f"{path}/orfs", ["genome"], task_count(spark))
+        self._store = KeyedStore(spark, f"{path}/orfs", ["genome"])
 
     def load(self, orfs: DataFrame) -> DataFrame:
         """Make ``orfs`` the only rows of their genomes. Returns each genome's ``origin``: added or replaced."""
+        self._store.size_for(orfs)
         change = self._store.begin()
         genomes = change.write("orfs", orfs.select(*ORFS.names)).select("genome").distinct()
         known = genomes.limit(0) if self._store.is_empty() else self._store.entries(genomes)
@@ -56,10 +57,11 @@ class HitArchive:
     """The latest version of every hit. Loads may come in any order and grouping, and may be replayed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = KeyedStore(spark, path, HIT, task_count(spark))
+        self._store = KeyedStore(spark, path, HIT)
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's new hits, and update those for which it has a later search."""
+        self._store.size_for(load)
         winners = latest_hits(load)
         if not self._store.is_empty():
             winners = materialize(winners)
@@ -76,7 +78,7 @@ class StoredSummary:
     def __init__(self, path: str, orfs: DataFrame, metadata: DataFrame, settings: OperonSettings):
         if settings.best_per == "genome":
             raise ValueError("A genome's best hit can move between scaffolds, so such a summary can't be refreshed.")
-        self._store = KeyedStore(orfs.sparkSession, path, SCAFFOLD, task_count(orfs.sparkSession))
+        self._store = KeyedStore(orfs.sparkSession, path, SCAFFOLD)
         self._orfs, self._metadata, self._settings = orfs, metadata, settings
 
     def refresh(self, all_hits: DataFrame, new_hits: DataFrame) -> DataFrame:
@@ -84,6 +86,7 @@ class StoredSummary:
 
         Returns each summary row whose number of copies changed, with the change as ``delta``.
         """
+        self._store.size_for(all_hits)
         is_first = self._store.is_empty()
         change = self._store.begin()
         hits = project_hits(all_hits)

@@ -49,16 +49,22 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of the largest table that ``rows`` come from; None if Spark doesn't know it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = max(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    return None if n_bytes == 2**63 - 1 else n_bytes
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """``rows``, in enough tasks for costly work on each, by the size of the largest table that they come from.
 
     A table with a split for every core is left as it is, so the tasks grow with it and nothing is shuffled. Only a
     smaller one is dealt out.
     """
-    spark, tables = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = max(int(str(tables.apply(number).stats().sizeInBytes())) for number in range(tables.size()))
+    spark, n_bytes = rows.sparkSession, source_bytes(rows)
     n_cores = spark.sparkContext.defaultParallelism
-    if n_bytes >= n_cores * split_bytes(spark) or n_bytes <= MIN_TASK_BYTES:
+    if n_bytes is None or n_bytes >= n_cores * split_bytes(spark) or n_bytes <= MIN_TASK_BYTES:
         return rows
     return rows.repartition(min(n_cores, math.ceil(n_bytes / MIN_TASK_BYTES)))
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.ranking import first_per_group
+from nearloci.session import source_bytes
 from nearloci.workspace import SharedPath
 
 _ENTRIES = "entries"
@@ -22,11 +23,16 @@ _MERGED = "merged-"
 # Readers merge the layers of a bucket, so more than this many of one tier become one layer of the next.
 MAX_CHANGES = 8
 
+BUCKET_BYTES = 1 << 30
+MIN_BUCKETS, MAX_BUCKETS = 4, 1 << 16
+ROW_GROUP_BYTES = 8 << 20
+MAX_PUSHED_KEYS = 4096
+
 # For each bucket, oldest first: the folder of each layer, and how often its rows have been merged.
 Layers = Mapping[int, Sequence[tuple[str, int]]]
 
 
-def in_buckets(stored: DataFrame, buckets: Sequence[int]) -> DataFrame:
+def _in_buckets(stored: DataFrame, buckets: Sequence[int]) -> DataFrame:
     """The rows in these buckets; the files of the others are never opened."""
     return stored.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET) if _BUCKET in stored.columns else stored
 
@@ -66,8 +72,9 @@ class KeyedStore:
     the last change that lists it among its entries, which may be none.
 
     The keys are spread over ``n_buckets`` by a hash of their first column; the number is fixed by the first commit.
-    A lookup reads only its keys' buckets, and only the buckets that keep changing are compacted, in tiers, so that
-    a row is rewritten a logarithmic number of times. With one bucket, writing needs no shuffle.
+    Each bucket is sorted by that column, so a lookup reads only its keys' buckets, and there only their row groups.
+    Only the buckets that keep changing are compacted, in tiers, so that a row is rewritten a logarithmic number of
+    times. With one bucket, writing needs no shuffle and no sort.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], n_buckets: int = 1):
@@ -96,20 +103,36 @@ class KeyedStore:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.n_buckets)).cast("int")
 
-    def buckets_of(self, keys: DataFrame | None) -> list[int]:
-        """The buckets in which such keys can lie."""
+    def size_for(self, rows: DataFrame) -> None:
+        """Give a store that is still empty a bucket for every ``BUCKET_BYTES`` of the table that ``rows`` come from."""
+        if self.is_empty():
+            wanted = (source_bytes(rows) or 0) // BUCKET_BYTES + 1
+            self._known["layers"] = [[] for _ in range(min(max(wanted, MIN_BUCKETS), MAX_BUCKETS))]
+
+    def _whereabouts(self, keys: DataFrame | None) -> tuple[list[int], Column]:
+        """The buckets in which such keys can lie, and a condition for the scan, which lists them if they are few."""
         if self.n_buckets == 1 or keys is None or self.keys[0] not in keys.columns:
-            return list(range(self.n_buckets))
-        return [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+            return list(range(self.n_buckets)), F.lit(True)
+        few = keys.select(self._bucket(), self.keys[0]).distinct().take(MAX_PUSHED_KEYS + 1)
+        if len(few) > MAX_PUSHED_KEYS:
+            return [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()], F.lit(True)
+        return sorted({bucket for bucket, _ in few}), F.col(self.keys[0]).isin([key for _, key in few])
 
     def write_in_buckets(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write a table with a folder for each of this store's buckets, and return it for :func:`in_buckets`."""
+        """Write a table with a folder for each of this store's buckets, and return it for :meth:`around`."""
         if self.n_buckets == 1:
             rows.write.parquet(path)
         else:
-            rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(path)
+            dealt = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            writer = dealt.sortWithinPartitions(_BUCKET, self.keys[0]).write.partitionBy(_BUCKET)
+            writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def around(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The part of a table from :meth:`write_in_buckets` that can hold such keys; the rest is never read."""
+        buckets, condition = self._whereabouts(keys)
+        return _in_buckets(stored, buckets).where(condition)
+
     def live_folders(self) -> list[str]:
         """The folders that readers need. Any other change may be dropped once no job is running on the store."""
         return sorted({folder for layers in self._state()["layers"] for folder, _ in layers})
@@ -166,8 +189,8 @@ class KeyedStore:
         """The current rows of ``table``, for all keys or those ``among`` the given ones."""
         if self.is_empty():
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet.")
-        layers = self._state()["layers"]
-        return self._latest(table, {bucket: layers[bucket] for bucket in self.buckets_of(among)}, among)
+        layers, (buckets, condition) = self._state()["layers"], self._whereabouts(among)
+        return self._latest(table, {bucket: layers[bucket] for bucket in buckets}, among).where(condition)
 
     def _latest(self, table: str, layers: Layers, among: DataFrame | None = None) -> DataFrame:
         versions = self._versions(table, layers, among)
@@ -186,7 +209,7 @@ class KeyedStore:
 
         def part(folder: str) -> DataFrame:
             stored = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}/{table}")
-            return in_buckets(stored, buckets_in[folder])
+            return _in_buckets(stored, buckets_in[folder])
 
         parts = [part(folder) for folder in sorted(buckets_in)] or [self.spark.createDataFrame([], schema)]
         rows = reduce(DataFrame.union, (rows.withColumn("_version", F.lit(age)) for age, rows in enumerate(parts)))

@@ -11,7 +11,7 @@ from nearloci.operators.proximity import DEFAULT_THRESHOLD
 from nearloci.operators.ranking import usable_score
 from nearloci.operators.sites import matched_sites, site_totals
 from nearloci.schemas import SCAFFOLD, SITE
-from nearloci.sinks.store import Change, in_buckets
+from nearloci.sinks.store import Change
 from nearloci.streaming.job import AggregateJob, StreamJob
 from nearloci.workspace import materialize, scratch_path
 
@@ -102,11 +102,12 @@ class GrowingClusters(StreamJob):
     ):
         super().__init__(hits, folder, SCAFFOLD)
         self._metadata, self._threshold = metadata, threshold
+        self.store.size_for(orfs)
         self._orfs = self.store.write_in_buckets(orfs, scratch_path(orfs.sparkSession, "orfs"))
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         touched = change.write_entries(scaffolds_with_hits(batch))
-        sites = matched_sites(batch, in_buckets(self._orfs, self.store.buckets_of(touched)), self._metadata)
+        sites = matched_sites(batch, self.store.around(self._orfs, touched), self._metadata)
         if not self.store.is_empty():
             sites = sites.unionByName(self.store.read("sites", touched)).groupBy(*SITE).agg(*site_totals())
         chained = find_clusters(change.write("sites", sites), self._threshold)

@@ -197,7 +197,7 @@ def test_changes_to_one_key_read_and_compact_one_bucket(spark, tmp_path, monkeyp
     monkeypatch.setattr(store, "MAX_CHANGES", 1)
     table, first = KeyedStore(spark, str(tmp_path), ["key"], 4), [(f"k{number}", 0) for number in range(40)]
     table.replace(keyed(spark, first), rows=keyed(spark, first))
-    own = f"store_bucket={table.buckets_of(keyed(spark, first[:1]))[0]}"
+    own = f"store_bucket={table._whereabouts(keyed(spark, first[:1]))[0][0]}"
 
     # The other buckets' files are damaged on purpose for a while, so that opening one would fail.
     others = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet") if file.parent.name != own}
@@ -212,3 +212,19 @@ def test_changes_to_one_key_read_and_compact_one_bucket(spark, tmp_path, monkeyp
         file.write_bytes(content)
     assert len(others) == 6 and len(list(tmp_path.glob("changes/*"))) == 4
     assert bag(table.entries()) == bag([("k0", 2), *first[1:]])
+
+
+def test_buckets_follow_the_size_and_a_lookup_in_all_of_them_reads_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "BUCKET_BYTES", 150_000)
+    monkeypatch.setattr(store, "ROW_GROUP_BYTES", 4_000)
+    rows = workspace.materialize(spark.range(200_000).selectExpr("string(id % 5000) AS key", "int(id) AS value"))
+    table = KeyedStore(spark, str(tmp_path), ["key"])
+    table.size_for(rows)
+    table.replace(rows.select("key").distinct(), rows=rows)
+    assert table.n_buckets > store.MIN_BUCKETS
+
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = table.read("rows", among=keyed(spark, [(str(number * 97), 0) for number in range(40)]))
+        assert len(found.collect()) == 40 * 40
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 40_000
