@@ -16,6 +16,7 @@ from nearloci.workspace import materialize
 
 MAX_EDGES_IN_ONE_TASK = 2_000_000
 MAX_SUBSETS = 1200
+MAX_PIVOT_ROUNDS = 4
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -65,9 +66,10 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction, parts: DataFr
 
     Two similar sets must share one of their rarest tokens (Xiao et al., "Efficient similarity joins for
     near duplicate detection", 2008). A family of near copies still shares those, so its pairs are never
-    listed. Each set is first compared with one pivot per token, which joins up such families in linear
-    time, and after that only with the holders of a token that are still in another component. Where
-    many of those remain, as in a family just below the threshold, they meet in pairs of blocks, over many tasks.
+    listed. Each set is first compared with one pivot per token, which joins up such families in linear time.
+    That is repeated with other pivots until nothing merges, ``MAX_PIVOT_ROUNDS`` times at most. Then a set is
+    compared with all holders of a token that are still in another component. Where many of those remain,
+    as in a family just below the threshold, they meet in pairs of blocks, over many tasks.
     """
     top, bottom = min_jaccard.as_integer_ratio()
 
@@ -97,28 +99,39 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction, parts: DataFr
     probes = probes.where(may_link("rest"))
     is_filed = enough("rest", "size", "size")
 
-    pivots = probes.where(is_filed).groupBy("token").agg(F.expr("min(struct(size, id)) AS pivot"))
-    first = components_of(
-        join_aggregate(probes, pivots, ["token"])
-        .where(f"id != pivot.id AND {enough('rest', 'size', 'pivot.size')}")
-        .selectExpr("id", "pivot.id AS other", "id AS a", "pivot.id AS b")
-    )
+    def merged(labels: DataFrame, components: DataFrame) -> DataFrame:
+        grouped = with_component(labels.withColumnRenamed("component", "group"), "group", components)
+        return grouped.select("node", "component")
+
+    labels = shared.selectExpr("id AS node", "id AS component")
+    for round_no in range(MAX_PIVOT_ROUNDS):
+        labelled = with_component(probes, "id", labels) if round_no else probes.withColumn("component", F.col("id"))
+        draw = f"xxhash64(id, {round_no})" if round_no else "size"
+        pivot = F.expr(f"min(struct({draw} AS draw, id, size, component)) AS pivot")
+        pivots = labelled.where(is_filed).groupBy("token").agg(pivot)
+        components = components_of(
+            join_aggregate(labelled, pivots, ["token"])
+            .where(f"component != pivot.component AND {enough('rest', 'size', 'pivot.size')}")
+            .selectExpr("id", "pivot.id AS other", "component AS a", "pivot.component AS b")
+        )
+        if components.isEmpty():
+            break
+        labels = materialize(merged(labels, components))
 
-    probes = with_component(probes, "id", first).selectExpr("token", "component AS a", "id", "size", "rest")
-    holders = probes.where(is_filed).toDF("token", "b", "other", "other_size", "other_rest")
+    probes = with_component(probes, "id", labels).selectExpr("token", "component AS a", "id", "size", "rest")
+    holders = materialize(probes.where(is_filed).toDF("token", "b", "other", "other_size", "other_rest"))
     groups = holders.groupBy("token", "b").agg(
         F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
     )
-    second = components_of(
-        join_in_blocks(probes, "id", materialize(groups), "b", ["token"])
-        .where(f"a != b AND least_size <= size AND {enough('least(rest, most_rest)', 'size', 'least_size')}")
-        .join(holders, ["token", "b"])
+    hopeful = join_in_blocks(probes, "id", materialize(groups), "b", ["token"]).where(
+        f"a != b AND least_size <= size AND {enough('least(rest, most_rest)', 'size', 'least_size')}"
+    )
+    components = components_of(
+        join_in_blocks(hopeful, "id", holders, "other", ["token", "b"])
         .where("other_size < size OR (other_size = size AND other < id)")
         .where(enough("least(rest, other_rest)", "size", "other_size"))
     )
-
-    grouped = with_component(shared.select("id"), "id", first).withColumnRenamed("component", "group")
-    return with_component(grouped, "group", second).selectExpr("id AS node", "component")
+    return merged(labels, components)
 
 
 def _shared_tokens(sets: DataFrame, parts: DataFrame | None) -> DataFrame:
