@@ -16,6 +16,7 @@ from nearloci.plans.operons import (
 )
 from nearloci.schemas import CUTOFFS
 from nearloci.session import build_session
+from nearloci.sinks.profiles import join_profile_files
 from nearloci.sources.files import FolderFiles
 from nearloci.sources.tsv import read_tsv
 
@@ -35,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     shared.add_argument("--best-per", choices=BEST_HIT_SCOPES, help="keep only the best hits before measuring")
     shared.add_argument("--no-drawings", action="store_true", help="write the gene maps only as a table, not as SVG")
+    shared.add_argument("--single-files", action="store_true", help="write each summary as one file, not in parts")
 
     parser = argparse.ArgumentParser(prog="nearloci", description="Find genes that lie together in many genomes.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -68,7 +70,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
     try:
-        settings = OperonSettings(args.name, args.anchor, args.threshold, args.best_per, not args.no_drawings)
+        choices = {"draw": not args.no_drawings, "single_files": args.single_files}
+        settings = OperonSettings(args.name, args.anchor, args.threshold, args.best_per, **choices)
     except ValueError as error:
         parser.error(str(error))
 
@@ -77,8 +80,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "from-genomes":
         cutoffs = read_tsv(FolderFiles(spark, args.cutoffs), CUTOFFS) if args.cutoffs else None
         genomes, profiles = FolderFiles(spark, args.genomes), FolderFiles(spark, args.profiles)
-        library_name = args.library_name or _only_stem(profiles)
-        summary = search_genomes(genomes, profiles, cutoffs, *rest, args.caller, library_name)
+        only_stem = _only_stem(profiles)
+        summary = search_genomes(genomes, profiles, cutoffs, *rest, args.caller, args.library_name or only_stem)
+        if only_stem is None and not settings.single_files:
+            join_profile_files(profiles, settings.library_path(args.output))
     elif args.command == "from-tool-output":
         inputs = FolderFiles(spark, args.proteins), FolderFiles(spark, args.results)
         summary = find_operons_from_tool_output(*inputs, *rest)
