@@ -147,6 +147,16 @@ def _traced(
     return scores - floors[firsts], paths
 
 
+def best_stretches(codes: np.ndarray, lengths: np.ndarray, match: np.ndarray) -> np.ndarray:
+    """For each non-empty sequence, the best score of a stretch of it laid on a stretch of the profile, without gaps."""
+    firsts, before, best = np.cumsum(lengths) - lengths, np.zeros(len(codes), np.int64), np.full(len(codes), _NEVER)
+    for emission in match:
+        ending = before + emission.take(codes)
+        np.maximum(best, ending, out=best)
+        before[1:], before[firsts] = ending[:-1].clip(min=0), 0
+    return np.maximum.reduceat(best, firsts)
+
+
 def _domains(
     slab: ProteinSlab, match: np.ndarray, transitions: np.ndarray, cutoff: float | None
 ) -> Iterator[dict[str, np.ndarray]]:

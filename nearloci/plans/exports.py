@@ -6,20 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.names import file_for, file_name, key_of_file
+from nearloci.operators.families import protein_families
+from nearloci.operators.multiple_alignment import align_operons, build_profiles, by_position
 from nearloci.operators.neighborhoods import cluster_proteins, cluster_regions
+from nearloci.operators.proximity import DEFAULT_THRESHOLD
 from nearloci.plans.exchange import ORF_TABLES
 from nearloci.plans.gene_calls import catalog_orfs
 from nearloci.plans.hit_search import convert_hit_tables
-from nearloci.plans.operons import GATHERED_ORFS, OperonSettings, find_operons
+from nearloci.plans.operons import GATHERED_ORFS, OperonSettings, find_operons, metadata_table
 from nearloci.plans.stages import FinishedStage
 from nearloci.schemas import GENOME_HITS, HIT_FIELDS, ORFS, PROTEIN, SCAFFOLD
 from nearloci.session import run_together
 from nearloci.sinks.fasta import on_one_line, record_text, write_fasta
 from nearloci.sinks.named_files import concatenate_files, write_files
-from nearloci.sinks.profiles import join_profile_files
+from nearloci.sinks.profiles import as_profile_text, join_profile_files, write_profiles
 from nearloci.sinks.tsv import write_tsv_files
+from nearloci.sources import fasta, hit_tables
 from nearloci.sources.files import TextFiles
 from nearloci.sources.named_files import read_lines
+from nearloci.sources.profiles import MILLIBITS, read_profiles
 from nearloci.sources.tsv import header_line, read_exported_tsv
 from nearloci.workspace import materialize
 
@@ -108,3 +113,35 @@ def export_cluster_dna(clusters: DataFrame, scaffolds: DataFrame, output: str, f
     named = regions.withColumn("name", name)
     write_fasta(named, f"{output}/cluster_regions.fna", "name", "bases", [*SCAFFOLD, "first_id"])
     return regions
+
+
+def export_operon_alignments(
+    protein_files: TextFiles,
+    hit_files: TextFiles,
+    profile_files: TextFiles,
+    metadata: DataFrame | TextFiles,
+    output: str,
+    threshold: int = DEFAULT_THRESHOLD,
+) -> DataFrame:
+    """Align the copies of each operon and write them as ``OPERON.afa``, for building a tree.
+
+    A record is named ``genome|scaffold|first ordinal``, with the two names URL-encoded.
+    """
+    calls, hits = run_together(
+        protein_files.spark,
+        lambda: materialize(fasta.gene_calls(fasta.fasta_records(fasta.current_fasta(protein_files)))),
+        lambda: materialize(hit_tables.parse_hits(hit_tables.result_lines(hit_tables.current_results(hit_files)))),
+    )
+    aligned = materialize(align_operons(hits, calls, read_profiles(profile_files), metadata_table(metadata), threshold))
+    record = record_text(F.concat_ws("|", *map(F.url_encode, SCAFFOLD), "first_id"), "alignment")
+    named = aligned.withColumn("file_name", file_for("operon_name", ".afa"))
+    write_files(named, record, f"{output}/operon_alignments", [*SCAFFOLD, "first_id"])
+    return aligned
+
+
+def export_family_profiles(proteins: DataFrame, hits: DataFrame, output: str, min_members: int = 5) -> DataFrame:
+    """Turn each family of unmatched proteins into a profile, and write them as the library ``family_profiles.hmm``."""
+    profiles = materialize(build_profiles(protein_families(proteins, hits), proteins, min_members))
+    fitted = by_position(profiles).withColumn("score_bits", F.col("score") / MILLIBITS)
+    write_profiles(as_profile_text(fitted), f"{output}/family_profiles.hmm")
+    return profiles

@@ -93,3 +93,10 @@ def cluster_dna_export(spark: SparkSession, folder: str) -> DataFrame:
     data = Analysis(spark, folder)
     sites = matched_sites(data.outside_hits, data.outside_calls, data.profile_metadata, anchor=SETTINGS.anchor)
     return exports.export_cluster_dna(clusters.find_clusters(sites), data.scaffolds, data.output)
+
+
+def operon_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """All copies of each named operon in the outside tools' output, aligned gene by gene for building a tree."""
+    data = Analysis(spark, folder)
+    inputs = data.protein_files, data.hit_files, data.profile_files, data.profile_metadata
+    return exports.export_operon_alignments(*inputs, data.output, SETTINGS.threshold)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nearloci.operators import families, gene_pairs, itemsets
 from nearloci.operators.clusters import find_clusters
+from nearloci.operators.multiple_alignment import by_position
 from nearloci.operators.neighborhoods import genes_inside
 from nearloci.operators.ranking import annotate_best_hits
+from nearloci.plans.exports import export_family_profiles
 from nearloci.queries.standard import Analysis
 from nearloci.schemas import CLUSTER
 from nearloci.session import run_together
@@ -59,6 +61,13 @@ def protein_families(spark: SparkSession, folder: str) -> DataFrame:
     return families.protein_families(data.proteins, data.raw_hits)
 
 
+def build_family_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """A new profile with a cutoff for each family of at least five unmatched proteins, by position and residue."""
+    data = Analysis(spark, folder)
+    scores = by_position(export_family_profiles(data.proteins, data.raw_hits, data.output))
+    return scores.select(*families.FAMILY, "family_size", "min_score", "pos", "residue", "score")
+
+
 def conserved_gap_families(spark: SparkSession, folder: str) -> DataFrame:
     """Proposed new operon members: unknown protein families that recur inside known clusters."""
     data = Analysis(spark, folder)

@@ -1,5 +1,7 @@
 """Profile libraries as text that :mod:`nearloci.sources.profiles` reads back."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from nearloci.kernels.arrays import RESIDUES
 from nearloci.operators.joins import join_aggregate
 from nearloci.sinks.text import write_text
 from nearloci.sources.files import TextFiles
+from nearloci.sources.profiles import USUAL_TRANSITIONS
 from nearloci.workspace import materialize
 
 
@@ -26,10 +29,18 @@ def join_profile_files(files: TextFiles, path: str) -> None:
 
 
 def as_profile_text(fitted: DataFrame) -> DataFrame:
-    """``query_name`` and ``text`` of profiles given as ``score_bits`` by ``pos`` and ``residue``."""
+    """``query_name`` and ``text`` of profiles given as ``score_bits`` by ``pos`` and ``residue``.
+
+    They get the usual transitions, and as their trusted cutoffs ``min_score``, if there is such a column.
+    """
     cost = f"format_string('%.7f', ln({len(RESIDUES)}) - score_bits * ln(2))"
     costs = F.expr(f"array_join(sort_array(collect_list(struct(residue, {cost} AS cost))).cost, ' ') AS costs")
-    tags = f"'HMMER3/f', 'NAME ' || query_name, 'LENG ' || count(*), 'ALPH amino', 'HMM {' '.join(RESIDUES)}'"
-    lines = "sort_array(collect_list(struct(pos, pos || ' ' || costs AS line))).line"
-    positions = fitted.groupBy("query_name", "pos").agg(costs)
-    return positions.groupBy("query_name").agg(F.expr(rf"concat_ws('\n', {tags}, {lines}) AS text"))
+    profile = [name for name in ("query_name", "min_score") if name in fitted.columns]
+    cutoffs = "format_string('TC %.4f %.4f', min_score, min_score)" if "min_score" in profile else "NULL"
+    tags = f"'HMMER3/f', 'NAME ' || query_name, 'LENG ' || count(*), 'ALPH amino', {cutoffs}"
+
+    inserts, moves = " ".join([f"{math.log(len(RESIDUES)):.5f}"] * len(RESIDUES)), " ".join(map(str, USUAL_TRANSITIONS))
+    opening = rf"'HMM {' '.join(RESIDUES)}\nm->m m->i m->d i->m i->i d->m d->d\n{inserts}\n{moves}'"
+    lines = rf"sort_array(collect_list(struct(pos, pos || ' ' || costs || '\n{inserts}\n{moves}' AS line))).line"
+    positions = fitted.groupBy(*profile, "pos").agg(costs)
+    return positions.groupBy(*profile).agg(F.expr(rf"concat_ws('\n', {tags}, {opening}, {lines}) AS text"))

@@ -23,6 +23,9 @@ SPACE = r"[^\S\n]"
 COST = rf"(?:\*|{DECIMAL})"
 POSITION_LINE = rf"[0-9]++(?:{SPACE}++{COST}){{{len(RESIDUES)}}}"
 
+# Such costs of the moves m->m, m->i, m->d, i->m, i->i, d->m and d->d, for profiles that have none of their own.
+USUAL_TRANSITIONS = (0.02020, 4.60517, 4.60517, 0.61619, 0.77653, 0.48613, 0.95451)
+
 
 def tagged_word(tag: str, place: int = 0, ignoring: str = "") -> Column:
     """The word at ``place`` after ``tag``, on the first line of a profile's ``text`` that begins with that tag."""
