@@ -39,8 +39,8 @@ def rescue_genes(missing: DataFrame, scaffolds: DataFrame, profiles: DataFrame,
     wanted = missing.groupBy("genome").agg(F.collect_set("query_name").alias("wanted"))
     tiles = _overlapping_tiles(scaffolds, (sizes.agg(F.max("n_bases")).first()[0] or 0) + 3)
     # Searching a tile costs far more than moving it, so those of a long scaffold are dealt out.
-    dealt = join_aggregate(tiles, wanted, ["genome"]).repartition(task_count(tiles.sparkSession), *SCAFFOLD, "first_pos")
-    frames = _six_frames(dealt)
+    tiles = join_aggregate(tiles, wanted, ["genome"])
+    frames = _six_frames(tiles.repartition(task_count(tiles.sparkSession), *SCAFFOLD, "first_pos"))
 
     scorer, columns = partial(best_placements, strategy="seeded"), "full_score double, match_start int"
     placed = (

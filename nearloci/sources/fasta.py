@@ -51,7 +51,8 @@ def dna_records(files: TextFiles) -> DataFrame:
     A scaffold is named by its header's first word. A record without a name, or with that of an earlier one, can't be
     used. It has a ``rejection``: its number, file and header, and the reason ``unnamed`` or ``repeated``.
     """
-    records = fasta_sections(files, mark_repeats=True).where("record_no > 0").withColumn("scaffold", first_word("header"))
+    records = fasta_sections(files, mark_repeats=True).where("record_no > 0")
+    records = records.withColumn("scaffold", first_word("header"))
     details = "struct(record_no, file_path, header, IF(scaffold = '', 'unnamed', 'repeated') AS reason)"
     rejection = f"IF(scaffold = '' OR is_repeat, {details}, NULL) AS rejection"
     return records.selectExpr(*SCAFFOLD, "record_no", "sequence AS bases", rejection)

@@ -32,7 +32,7 @@ def list_files(spark: SparkSession, paths: Sequence[str] | DataFrame) -> DataFra
     All folders at one depth are listed side by side, so the steps are as many as the tree is deep.
     """
     if isinstance(paths, DataFrame):
-        places, unmatched = paths.selectExpr("0 AS origin", "file_path", "CAST(array() AS array<string>) AS patterns"), {}
+        places, unmatched = paths.selectExpr("0 AS origin", "file_path", "array()::array<string> AS patterns"), {}
     else:
         roots = [(number, *_split_glob(SharedPath(spark, path).full_path())) for number, path in enumerate(paths)]
         table = pa.table(list(zip(*roots)), to_arrow_schema(StructType.fromDDL(_PLACES)))

@@ -5,6 +5,7 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from nearloci.kernels.arrays import RESIDUES
@@ -14,7 +15,7 @@ from nearloci.operators.components import (
     similar_set_components,
     with_component,
 )
-from nearloci.operators.families import orderings_for, protein_families
+from nearloci.operators.families import nearest_genomes, orderings_for, protein_families
 from nearloci.operators.itemsets import frequent_gene_sets
 from nearloci.queries.patterns import approx_nearest_genomes
 from nearloci.schemas import PROTEINS, RAW_HITS
@@ -116,3 +117,15 @@ def test_nearest_genomes_are_nearly_the_best(spark, request, collection):
     close = [found.get(genome, 0) >= value - 0.1 for genome, value in best.items() if value >= 0.5]
     assert len(found) == len(rows)
     assert sum(close) >= 0.98 * len(close) > 0
+
+
+def test_nearest_genomes_keep_their_recall_among_many_distinct_repertoires(spark):
+    rng = np.random.default_rng(1)
+    holds = np.repeat(rng.random((3_000, 120)) < 0.25, 2, axis=0) ^ (rng.random((6_000, 120)) < 0.04)
+    rows = [(str(number), [f"g{gene}" for gene in np.flatnonzero(genes)]) for number, genes in enumerate(holds)]
+    found = nearest_genomes(frame(spark, rows, "genome string, gene_set array<string>")).toPandas()
+    found = dict(zip(found.genome.astype(int), found.similarity))
+    shared = holds[::20].astype(np.float32) @ holds.T
+    exact = shared / (holds[::20].sum(axis=1)[:, None] + holds.sum(axis=1) - shared)
+    best = np.sort(exact, axis=1)[:, -2]
+    assert np.mean([found.get(20 * row, 0) >= value - 1e-6 for row, value in enumerate(best) if value >= 0.7]) >= 0.95

@@ -24,7 +24,7 @@ def calls(*names):
 
 
 def results(**profiles):
-    return "".join(f"{name} - {profile} - 1e-9 50 0 1e-9 50 0 1 1 0 0 1 1 1 1 -\n" for name, profile in profiles.items())
+    return "".join("{} - {} - 1e-9 50 0 1e-9 50 0 1 1 0 0 1 1 1 1 -\n".format(*hit) for hit in profiles.items())
 
 
 def names_in(output, *folders):
@@ -45,7 +45,8 @@ def test_a_search_after_a_redelivery_leaves_tables_that_give_its_summary(spark,
 
     def run(name, texts):
         profiles = delivered(spark, {"library.hmm": profile_text(name, MOTIFS[name])})
-        return bag(search_genomes(delivered(spark, texts), profiles, cutoffs, metadata, str(output), OperonSettings(name)))
+        inputs = delivered(spark, texts), profiles, cutoffs, metadata
+        return bag(search_genomes(*inputs, str(output), OperonSettings(name)))
 
     first, second = {"g_genomic.fna": genome("A", "A", "B")}, {"g_genomic_v2.fna": genome("B", "B", "A", "A", "A")}
     assert run("A", first).total() == 2

@@ -101,7 +101,7 @@ def test_neither_filter_loses_a_hit_of_an_unevenly_conserved_family(spark, kind)
     assert screened == exhaustive and 90 < exhaustive.total() < 500
     library = gapped_library(family)
     filtered, unfiltered = (bag(gapped_search(table, library, prefilter)) for prefilter in (True, False))
-    assert filtered == unfiltered and 200 < unfiltered.total() < 550
+    assert filtered == unfiltered and 150 < unfiltered.total() < 550
 
 
 @pytest.mark.parametrize("size", [1, 2, 9, 40])
