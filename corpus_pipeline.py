@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearloci.llm.decontamination import decontaminate
-from nearloci.llm.documents import WORD, without
+from nearloci.llm.documents import WORD, small_batches, without
 from nearloci.llm.language_id import UNDETERMINED, identify_languages, retagged, train_text_model
 from nearloci.llm.line_dedup import edited_copies, remove_repeated_lines
 from nearloci.llm.mixing import document_sizes, plan_mix
@@ -29,13 +29,15 @@ def keep_known_languages(
     overruled by the text. Null and empty texts and those without a letter go, and repeated rows stay or go together.
     Without any tag to learn from nothing can be judged: all rows pass as they are, with a warning.
     """
-    model = train_text_model(docs if examples is None else examples)
-    if model.languages == (UNDETERMINED,):
-        warnings.warn("No text has a language tag, so no language is identified; pass tagged examples.", stacklevel=2)
-        return docs
     tag = F.col("lang")
-    own_label = tag if examples is None else None
-    return retagged(docs, identify_languages(docs, model, tag, F.col("source"), carry=["lang"], trained_as=own_label))
+    with small_batches(spark):
+        model = train_text_model(docs if examples is None else examples)
+        if model.languages == (UNDETERMINED,):
+            warnings.warn("No text has a language tag, so none is identified; pass tagged examples.", stacklevel=2)
+            return docs
+        own_label = tag if examples is None else None
+        found = identify_languages(docs, model, tag, F.col("source"), carry=["lang"], trained_as=own_label)
+    return retagged(docs, found)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group; of repeated rows, and of wordless texts, one."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    with small_batches(spark):
+        return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +65,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

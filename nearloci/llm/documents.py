@@ -8,20 +8,23 @@ named like a result column is replaced by the result.
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nearloci.kernels.arrays import slabs
 from nearloci.operators.joins import broadcast_if_small, narrowed_to
+from nearloci.session import setting
 from nearloci.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
 
+BATCH_BYTES = 3 << 20
 WORD_BLOCK_BYTES = 1 << 18
 _REST_OF_WORD = re.compile(rb"\S*")
 
@@ -130,6 +133,14 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, texts reach Python in batches of ``BATCH_BYTES``.
+
+    By default a batch has 10,000 rows however long they are, and both sides hold it several times outside the heap.
+    """
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def text_slabs(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """A task's batches in slices with about ``size`` bytes of ``text``; a longer text is never cut."""
     for batch in batches:
