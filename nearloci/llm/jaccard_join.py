@@ -248,13 +248,15 @@ def _shared_postings(shingles: DataFrame, bands: SizeBands) -> DataFrame:
 
     schema = arrow_schema(_POSTINGS)
     postings = shingles.select("id", "shingles").mapInArrow(file, _POSTINGS)
+    # Most neighbours equal no subset and go first. The hint keeps the planner from broadcasting what it can't size.
+    subsets = postings.where("NOT is_deletion").select("signature").distinct().hint("shuffle_hash")
+    postings = materialize(join_aggregate(postings, subsets, ["signature"], "left_semi"))
     lengths = postings.groupBy("signature").agg(
         F.expr("count_if(is_home AND NOT is_deletion) AS n_subsets"),
         F.expr("count_if(is_home AND is_deletion) AS n_deletions"),
         F.expr("count(*) > 1 AND NOT min(is_deletion) AS is_shared"),
     )
-    # The planner takes the postings for as few as their sets, and might broadcast them.
-    return join_aggregate(postings, lengths.where("is_shared").drop("is_shared").hint("shuffle_hash"), ["signature"])
+    return join_aggregate(postings, lengths.where("is_shared").drop("is_shared"), ["signature"])
 
 
 def _allocate(postings: DataFrame) -> DataFrame:
