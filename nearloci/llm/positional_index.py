@@ -162,8 +162,9 @@ class PositionalIndex:
                         segment = segment or _Segment(pa.Table.from_batches(held))
                         yield from segment.search(pa.Table.from_batches([rows.slice(n_entries)]), slop)
 
-        needed = materialize(survivors.select("segment", F.explode("terms").alias("term")).distinct())
-        entries = narrowed_to(self.postings.drop("term_id", "n"), needed, ["segment", "term"])
+        entries = self.postings.drop("term_id", "n")
+        for needed in (survivors.select("segment"), survivors.select(F.explode("terms").alias("term"))):
+            entries = narrowed_to(entries, materialize(needed.distinct()), needed.columns)
         for more in (self.documents, survivors):
             entries = entries.unionByName(more, allowMissingColumns=True)
         dealt = entries.repartition(task_count(entries.sparkSession), "segment")
