@@ -57,7 +57,8 @@ def edited_copies(docs: DataFrame, min_share: float = 0.4, length_tolerance: flo
         .where("document.text_hash != origin.text_hash")
         .where(f"abs(document.length - origin.length) <= {length_tolerance} * document.length")
     )
-    shares = copied.distinct().groupBy("document", "origin").agg(F.sum("n_bytes").alias("n_copied"))
+    n_copied = F.expr("aggregate(collect_set(struct(hash, n_bytes)).n_bytes, 0L, (total, n) -> total + n) AS n_copied")
+    shares = copied.groupBy("document", "origin").agg(n_copied)
     return shares.where(f"n_copied > {min_share} * document.length").select("document.*").select(*KEY)
 
 
