@@ -11,7 +11,7 @@ from nearloci.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 BLOCK_ROWS = 128
-MAX_FILTER_WORDS = 1 << 22
+MAX_FILTER_WORDS = 1 << 21
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
