@@ -46,7 +46,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is stored as a
     response, and the others as revisits of it. A null id is the smallest, and equal ids are ordered by address.
     Rows that agree in all three columns are each written, as the same record. Null html is an empty payload, a null
-    address is ``about:blank``, and other columns are ignored. No rows give no archives.
+    address is ``about:blank``, and other columns are ignored. A very long page is one record like any other, and no
+    rows give no archives.
 
     Each archive has a dictionary trained on its first records, and ends after about ``archive_bytes``. A task's files
     have fixed names and contents and appear only when whole, so a repeated task replaces its own work.
