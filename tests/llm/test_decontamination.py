@@ -30,9 +30,10 @@ def brute_force(rows, items):
     for item_id, words in ((item_id, terms(text)) for item_id, text in items):
         for at in range(max(len(words) - 12, bool(words))):
             windows.setdefault(tuple(words[at : at + 13]), set()).add(item_id)
+    sizes = set(map(len, windows))
     for doc_id, words in ((row[0], terms(row[1])) for row in rows):
         hit, listed = set(), set()
-        for size in set(map(len, windows)):
+        for size in sizes:
             for at in range(len(words) - size + 1):
                 if found := windows.get(tuple(words[at : at + size])):
                     hit.update(range(at, at + size))
@@ -46,7 +47,7 @@ def measured(docs, items, **settings):
 
 
 @pytest.mark.parametrize("slop", [0, 2])
-def test_a_stored_index_finds_what_a_scan_finds(spark, tmp_path, monkeypatch, slop):
+def test_a_stored_index_finds_what_a_scan_finds(spark, tmp_path, monkeypatch, tiny_limits, slop):
     monkeypatch.setattr(positional_index, "SEGMENT_BYTES", 300)
     monkeypatch.setattr(positional_index, "MAX_FILTER_BITS", 128)
     monkeypatch.setattr(positional_index, "CANDIDATES_AT_ONCE", 50)

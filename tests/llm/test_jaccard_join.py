@@ -123,7 +123,7 @@ def test_steps_are_spent_where_a_common_passage_is_not(spark):
     assert lengths.selectExpr("max(count)").first()[0] > 30 and probed.selectExpr("avg(count)").first()[0] < 4
 
 
-def test_odd_rows_match_all_pairs(odd_docs):
+def test_odd_rows_match_all_pairs_when_nothing_can_be_broadcast(odd_docs, tiny_limits):
     assert bag(JaccardJoin.build(odd_docs).groups().drop("text_hash")) == bag(plain_groups(odd_rows(), 5, 0.8))
 
 
