@@ -18,21 +18,30 @@ from pyspark.sql import functions as F
 from nearloci.session import task_count
 from nearloci.sources.named_files import with_sizes
 from nearloci.storage import TaskFolder
-from nearloci.workspace import SharedPath
+from nearloci.workspace import SharedPath, claim
 
 MANIFEST = "file_name string, n_bytes long"
 RETIRED_FOLDER = "_retired"
 
 
-def retirement_folder(output: str) -> str:
+def _retirement_folder(output: str) -> str:
     """An unused folder for retired files, named so that later ones sort last."""
     return f"{output}/{RETIRED_FOLDER}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def vacate(spark: SparkSession, path: str) -> str:
+    """Claim ``path`` for a result, and retire what an earlier run has left there."""
+    former = SharedPath(spark, claim(spark, path))
+    if former.exists():
+        output, _, name = former.full_path().rpartition("/")
+        former.move_to(f"{_retirement_folder(output)}/{name}")
+    return path
+
+
 def retire_files(names: DataFrame, output: str) -> None:
     """Retire each ``file_name`` that still exists. The executors do it, and repeating it does no harm."""
     spark = names.sparkSession
-    output_uri, target_uri = (SharedPath(spark, path).uri() for path in (output, retirement_folder(output)))
+    output_uri, target_uri = (SharedPath(spark, path).uri() for path in (output, _retirement_folder(output)))
 
     def retire(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskFolder(output_uri)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from nearloci.operators.ordered import sort_evenly
 from nearloci.session import task_count
-from nearloci.sinks.manifests import FolderManifests, retirement_folder
+from nearloci.sinks.manifests import FolderManifests, vacate
 from nearloci.storage import TaskFolder, blocks_of
 from nearloci.workspace import ScratchFolder, SharedPath, claim, materialize
 
@@ -153,10 +153,9 @@ def _drafted(ordered: DataFrame, contents: Contents, folder: str, header: str |
 def _publish_one(ordered: DataFrame, contents: Contents, path: str, header: str | None) -> None:
     """An earlier run may have written this result as a folder of parts, which is retired to make room."""
     target = SharedPath(ordered.sparkSession, claim(ordered.sparkSession, path))
-    folder, _, name = target.full_path().rpartition("/")
-    with _drafted(ordered, contents, folder, header) as drafts:
+    with _drafted(ordered, contents, target.full_path().rpartition("/")[0], header) as drafts:
         if target.is_folder():
-            target.move_to(f"{retirement_folder(folder)}/{name}")
+            vacate(ordered.sparkSession, path)
         drafts.publish()
 
 

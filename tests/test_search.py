@@ -17,7 +17,7 @@ from nearloci.operators.profile_fitting import iterative_search
 from nearloci.operators.search import profile_search
 from nearloci.queries import searches
 from nearloci.queries.standard import Analysis
-from nearloci.schemas import CUTOFFS, GENOME_HITS, HIT, PROTEINS
+from nearloci.schemas import CUTOFFS, GENOME_HITS, PROTEINS
 from nearloci.sources.files import DeliveredFiles
 from nearloci.sources.profiles import read_profiles
 from tests.support import (

@@ -86,7 +86,7 @@ def test_a_table_can_change_between_a_folder_and_a_single_file(spark, tmp_path):
     assert (tmp_path / "out.tsv").read_text() == "id\n"
     assert [file_text(folder) for folder in tmp_path.glob("_retired/*/out.tsv")] == ["id\n0\n1\n"]
     write_tsv(spark.range(1), f"{tmp_path}/out.tsv")
-    assert file_text(tmp_path / "out.tsv") == "id\n0\n"
+    assert file_text(tmp_path / "out.tsv") == "id\n0\n" and len(list(tmp_path.glob("_retired/*/out.tsv"))) == 2
 
 
 def test_no_name_leaves_its_folder_or_hides_its_file(spark, tmp_path):
