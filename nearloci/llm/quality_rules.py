@@ -24,6 +24,7 @@ SYMBOL_CLASS = 4
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 UNTAGGED = ""
+START_BITS = 32
 
 BASE_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -137,8 +138,10 @@ def _measure(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
         chars=F.array_join("words", ""),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         common=F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))),
-        windows=F.sort_array(_windows(F.col("words"))),
+        windows=_windows(F.col("words")),
     )
+    # In a step of its own, away from the lambdas, the sort is compiled and works on primitive numbers.
+    rows = rows.withColumn("windows", F.sort_array("windows"))
     return bound(rows, char_counts=_class_counts(F.col("chars"), CHARACTER_CLASSES)).select(
         *KEY,
         "language",
@@ -146,7 +149,7 @@ def _measure(texts: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
         _total(F.col("char_counts")).cast("long").alias("word_chars"),
         F.col("char_counts")[SYMBOL_CLASS].cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeat_words(F.col("windows")).cast("long").alias("n_repeat_words"),
+        _repeat_words(F.col("words"), F.col("windows")).cast("long").alias("n_repeat_words"),
         F.array_append("char_counts", F.octet_length("text") - F.octet_length("chars")).alias("char_counts"),
         _tally(F.col("common")).alias("word_counts"),
     )
@@ -163,23 +166,41 @@ def _class_counts(chars: Column, classes: Sequence[str]) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """The ``hash`` and ``start`` of each three-word window."""
+    """A number for each three-word window: a hash in its upper half, and the window's start in the lower."""
     return F.transform(
         F.slice(words, 3, F.size(words)),
-        lambda last, at: F.struct(F.xxhash64(words[at], words[at + 1], last).alias("hash"), at.alias("start")),
+        lambda last, at: F.shiftleft(F.xxhash64(F.concat(words[at], words[at + 1], last)), START_BITS).bitwiseOR(at),
     )
 
 
-def _repeat_words(windows: Column) -> Column:
-    """How many words lie in windows that occur twice, given the windows sorted by hash."""
+def _repeat_words(words: Column, windows: Column) -> Column:
+    """How many words lie in windows that occur twice, given the sorted :func:`_windows`.
 
-    def has_twin(window: Column, rank: Column) -> Column:
-        return window["hash"].isin(F.get(windows, rank - 1)["hash"], F.get(windows, rank + 1)["hash"])
+    The hashes only rule windows out. The few that share one are compared by their words.
+    """
+
+    def rank_if_shared(window: Column, rank: Column) -> Column:
+        return F.when(F.shiftright(window.bitwiseXOR(F.get(windows, rank + 1)), START_BITS) == 0, rank).otherwise(-1)
+
+    def spelt(window: Column) -> Column:
+        start = window.bitwiseAND((1 << START_BITS) - 1).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, 3), " ").alias("text"), start.alias("start"))
+
+    def suspects(ranks: Column) -> Column:
+        sides = (F.transform(ranks, lambda rank: windows[rank + step]) for step in (0, 1))
+        return F.sort_array(F.transform(F.array_union(*sides), spelt))
+
+    def repeated_starts(ordered: Column) -> Column:
+        def has_twin(window: Column, rank: Column) -> Column:
+            return window["text"].isin(F.get(ordered, rank - 1)["text"], F.get(ordered, rank + 1)["text"])
+
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, n: F.least(F.lit(3), start - F.get(starts, n - 1))))
 
-    return let(F.sort_array(F.filter(windows, has_twin)["start"]), covered)
+    ranks = F.array_remove(F.transform(windows, rank_if_shared), -1)
+    return let(let(let(ranks, suspects), repeated_starts), covered)
 
 
 def _tally(ordered: Column) -> Column:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from nearloci.llm import queries
+from nearloci.llm import quality_rules, queries
 from nearloci.llm.quality_rules import BASE_COLUMNS, apply_quality_rules, jensen_shannon
 from tests.llm.corpus import LANGUAGES, documents, many_languages, odd_rows, plan_of, prose, read_rows, words
 from tests.support import bag, frame
@@ -97,6 +97,14 @@ def test_dense_repeats_without_any_language_match_brute_force(spark):
     assert bag(result) == bag((row[0], *base_counts(row[1])) for row in rows)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "START_BITS", 62)
+    rng = random.Random(5)
+    rows = list(enumerate(["ab c d a bc d", "a b c x a b c", *(prose(rng, 10 * n) for n in range(30))]))
+    result = apply_quality_rules(documents(spark, rows)).select("doc_id", *BASE_COLUMNS)
+    assert bag(result) == bag((doc_id, *base_counts(text)) for doc_id, text in rows)
+
+
 def test_without_a_reference_only_the_base_rules_count(spark, no_docs):
     assert apply_quality_rules(no_docs).isEmpty()
     alone = apply_quality_rules(documents(spark, [(1, prose(random.Random(3), 100))])).first()
