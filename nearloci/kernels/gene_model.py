@@ -151,17 +151,40 @@ class ModelledTiles:
 
 
 def best_disjoint(begins: np.ndarray, ends: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Mark the disjoint half-open intervals of greatest total score (weighted interval scheduling)."""
+    """Mark the disjoint half-open intervals of greatest total score (weighted interval scheduling).
+
+    Intervals are not empty, and scores are whole numbers, none negative. Of equal totals, the one that ends first wins.
+
+    The intervals fall into chains that nothing bridges, and all chains advance together. A step takes in all of a
+    chain's next intervals whose predecessors are settled, so there are as many steps as genes fit into one chain.
+    """
     order = np.lexsort((scores, begins, ends))
-    n_compatible = np.searchsorted(ends[order], begins[order], "right").tolist()
-    best = [0.0]
-    for earlier, score in zip(n_compatible, scores[order].tolist()):
-        best.append(max(best[-1], best[earlier] + score))
-    chosen, count = np.zeros(len(order), bool), len(order)
-    while count:
-        is_used = best[count] > best[count - 1]
-        chosen[order[count - 1]] = is_used
-        count = n_compatible[count - 1] if is_used else count - 1
+    places, scores = np.arange(len(order)), scores[order].astype(np.int64)
+    n_compatible = np.searchsorted(ends[order], begins[order], "right")
+    firsts = np.flatnonzero(np.minimum.accumulate(n_compatible[::-1])[::-1] == places)
+    sizes = np.diff(firsts, append=len(order))
+    first_of, n_needed = np.repeat(firsts, sizes), np.maximum.accumulate(n_compatible)
+
+    # A chain counts up from the sum of all scores before it, so that one running maximum serves all chains.
+    floor = (np.cumsum(scores) - scores)[first_of]
+    best, settled, limits = floor.copy(), firsts, firsts + sizes
+
+    def best_before(end: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.where(end > first_of[at], best[end - 1], floor[at])
+
+    while len(settled):
+        reach = np.minimum(np.searchsorted(n_needed, settled, "right"), limits)
+        step = ranges(settled, reach - settled)
+        taken = best_before(n_compatible[step], step) + scores[step]
+        best[step] = np.maximum.accumulate(np.maximum(taken, best_before(step, step)))
+        settled, limits = reach[reach < limits], limits[reach < limits]
+
+    last_used = np.maximum.accumulate(np.r_[-1, np.where(best > best_before(places, places), places, -1)])
+    chosen, used = np.zeros(len(order), bool), last_used[firsts + sizes]
+    while (is_in_chain := used >= firsts).any():
+        used, firsts = used[is_in_chain], firsts[is_in_chain]
+        chosen[order[used]] = True
+        used = last_used[n_compatible[used]]
     return chosen
 
 

@@ -1,11 +1,14 @@
 """ORF finding against a plain loop, and the self-trained caller against the outside gene calls."""
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from nearloci.kernels.gene_model import MAX_OVERLAP
+from nearloci.kernels.gene_model import MAX_OVERLAP, best_disjoint
 from nearloci.operators import tiles
 from nearloci.operators.genes import compare_gene_calls, predict_genes, translate_orfs
 from nearloci.operators.regions import cut_regions
@@ -135,3 +138,16 @@ def test_self_trained_calls_are_the_same_in_tiles(sample_calls, monkeypatch):
     monkeypatch.setattr(tiles, "MARGIN_BASES", 5_000)
     monkeypatch.setattr(tiles, "MARGINS_PER_TILE", 2)
     assert bag(self_trained_genes(data.scaffolds)) == bag(calls)
+
+
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 8), st.integers(0, 5)), max_size=10))
+def test_the_chosen_genes_are_the_best_of_all_disjoint_sets(candidates):
+    intervals = [(begin, begin + length, score) for begin, length, score in candidates]
+
+    def total(some):
+        is_disjoint = all(one[1] <= following[0] for one, following in pairwise(sorted(some)))
+        return sum(score for *_, score in some) if is_disjoint else -1
+
+    table = np.array(intervals, int).reshape(-1, 3)
+    subsets = (some for size in range(len(intervals) + 1) for some in combinations(intervals, size))
+    assert total(table[best_disjoint(*table.T)].tolist()) == max(map(total, subsets))
