@@ -20,7 +20,7 @@ from nearloci.sinks.tables import write_table
 from nearloci.sinks.tsv import write_tsv, write_tsv_files
 from nearloci.sources import fasta, hit_tables, tsv
 from nearloci.sources.files import TextFiles
-from nearloci.workspace import materialize
+from nearloci.workspace import materialize, read_stored
 
 GATHERED_ORFS = "orf_summary.tsv"
 
@@ -100,7 +100,7 @@ def write_gene_maps(summary: DataFrame, output: str, settings: OperonSettings) -
 
 
 def read_gene_map(spark: SparkSession, output: str, settings: OperonSettings, genome: str) -> DataFrame:
-    return spark.read.parquet(settings.result_path(output, "gene_maps")).where(F.col("genome") == genome)
+    return read_stored(spark, settings.result_path(output, "gene_maps")).where(F.col("genome") == genome)
 
 
 def gather_orfs(orfs: DataFrame, output: str, single_file: bool = False) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from nearloci.operators.joins import join_aggregate
 from nearloci.operators.ranking import first_per_group
 from nearloci.session import source_bytes
-from nearloci.workspace import SharedPath
+from nearloci.workspace import SharedPath, read_stored
 
 _ENTRIES = "entries"
 _BUCKET = "store_bucket"
@@ -126,7 +126,7 @@ class KeyedStore:
             dealt = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
             writer = dealt.sortWithinPartitions(_BUCKET, self.keys[0]).write.partitionBy(_BUCKET)
             writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return read_stored(self.spark, path, rows.schema)
 
     def around(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
         """The part of a table from :meth:`write_in_buckets` that can hold such keys; the rest is never read."""
@@ -140,6 +140,9 @@ class KeyedStore:
     def tables(self) -> set[str]:
         return set(self._state()["schemas"])
 
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self._state()["schemas"][table])
+
     def is_empty(self) -> bool:
         return not self._state()["version"]
 
@@ -163,7 +166,7 @@ class KeyedStore:
         names = (name for name in SharedPath(self.spark, attempts).children() if not name.startswith(_MERGED))
         begun = (f"{attempts}/{name}/{_ENTRIES}" for name in names)
         listed = (path for path in begun if SharedPath(self.spark, f"{path}/_SUCCESS").exists())
-        return [self.spark.read.schema(schema).parquet(path).drop(_BUCKET) for path in listed]
+        return [read_stored(self.spark, path, schema).drop(_BUCKET) for path in listed]
 
     def publish(self, change: Change, merged: Layers | None = None) -> None:
         """Log a change as the newest layer of the buckets that it has entries in, in place of those ``merged``."""
@@ -202,13 +205,13 @@ class KeyedStore:
         return join_aggregate(versions, latest, [*self.keys, "_version"], "left_semi").select(*versions.columns[:-1])
 
     def _versions(self, table: str, layers: Layers, among: DataFrame | None) -> DataFrame:
-        schema, buckets_in = StructType.fromJson(self._state()["schemas"][table]), defaultdict(list)
+        schema, buckets_in = self.schema(table), defaultdict(list)
         for bucket, stack in layers.items():
             for folder, _ in stack:
                 buckets_in[folder].append(bucket)
 
         def part(folder: str) -> DataFrame:
-            stored = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}/{table}")
+            stored = read_stored(self.spark, f"{self.path}/{folder}/{table}", schema)
             return _in_buckets(stored, buckets_in[folder])
 
         parts = [part(folder) for folder in sorted(buckets_in)] or [self.spark.createDataFrame([], schema)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from nearloci.operators.ordered import sort_evenly
 from nearloci.sinks.manifests import vacate
+from nearloci.workspace import read_stored
 
 
 def write_table(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
@@ -16,4 +17,4 @@ def write_table(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> Data
     """
     ordered = sort_evenly(rows, sort_by) if sort_by else rows
     ordered.write.parquet(vacate(rows.sparkSession, path))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_stored(rows.sparkSession, path, rows.schema)

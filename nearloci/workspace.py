@@ -1,5 +1,6 @@
 """Folders on the cluster's shared storage: scratch space, intermediate tables and job outputs."""
 
+import re
 import threading
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,7 @@ from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from nearloci.session import is_one_process
 
@@ -123,6 +125,11 @@ def brief_scratch(spark: SparkSession) -> Iterator[None]:
         scratch.remove()
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """The Parquet table at exactly this path. Spark writes to a path as it is spelt, but reads it as a pattern."""
+    return spark.read.load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path), "parquet", schema)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder.
 
@@ -131,7 +138,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_stored(rows.sparkSession, path, rows.schema)
 
 
 def claim(spark: SparkSession, path: str) -> str:
