@@ -3,6 +3,8 @@
 import argparse
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from nearloci.functions.names import stem_from_path
 from nearloci.operators.proximity import NO_THRESHOLD
 from nearloci.operators.ranking import BEST_HIT_SCOPES
@@ -14,9 +16,11 @@ from nearloci.plans.operons import (
     find_operons_from_tool_output,
     find_operons_from_tsv,
 )
+from nearloci.plans.verification import DAMAGES, verify_output
 from nearloci.schemas import CUTOFFS
 from nearloci.session import build_session
 from nearloci.sinks.profiles import join_profile_files
+from nearloci.sinks.tsv import write_tsv
 from nearloci.sources.files import FolderFiles
 from nearloci.sources.tsv import read_tsv
 
@@ -58,9 +62,25 @@ def build_parser() -> argparse.ArgumentParser:
     merged = commands.add_parser("from-merged", parents=[shared], help="analyse the two merged tables of a run")
     merged.add_argument("--hits", required=True, metavar="PATH", help="OPERON_summary.tsv, with or without genomes")
     merged.add_argument("--orfs", required=True, metavar="PATH", help="orf_summary.tsv")
+
+    verify = commands.add_parser("verify", help="hold an output folder's files against their recorded checksums")
+    verify.add_argument("--output", required=True, help="the folder of an earlier run, or a copy of it")
+    verify.add_argument("--quick", action="store_true", help="trust the files whose length and time are as recorded")
+    verify.add_argument("--report", metavar="PATH", help="TSV file for the files that are not sound")
     return parser
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the number of files of each status, and exit with 1 if any is damaged."""
+    files = verify_output(spark, args.output, read_all=not args.quick)
+    if args.report:
+        write_tsv(files.where("status != 'sound'"), args.report, ["file_name"], single_file=True)
+    counts = dict(files.groupBy("status").count().collect())
+    print(", ".join(f"{count} {status}" for status, count in sorted(counts.items())) or "no files")
+    if counts.keys() & DAMAGES:
+        raise SystemExit(1)
+
+
 def _only_stem(files: FolderFiles) -> str | None:
     stems = files.listing.select(stem_from_path("file_path")).take(2)
     return stems[0][0] if len(stems) == 1 else None
@@ -69,6 +89,8 @@ def _only_stem(files: FolderFiles) -> str | None:
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     args = parser.parse_args(argv)
+    if args.command == "verify":
+        return _verify(build_session(), args)
     try:
         choices = {"draw": not args.no_drawings, "single_files": args.single_files}
         settings = OperonSettings(args.name, args.anchor, args.threshold, args.best_per, **choices)

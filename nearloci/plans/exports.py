@@ -15,6 +15,7 @@ from nearloci.plans.gene_calls import catalog_orfs
 from nearloci.plans.hit_search import convert_hit_tables
 from nearloci.plans.operons import GATHERED_ORFS, OperonSettings, find_operons, metadata_table
 from nearloci.plans.stages import FinishedStage
+from nearloci.plans.verification import verify_output
 from nearloci.schemas import GENOME_HITS, HIT_FIELDS, ORFS, PROTEIN, SCAFFOLD
 from nearloci.session import run_together
 from nearloci.sinks.fasta import on_one_line, record_text, write_fasta
@@ -70,6 +71,15 @@ def export_exchange_files(protein_files: TextFiles, hit_files: TextFiles, output
     return lines.select("genome", file_name("file_name").alias("file_name"), "line_no", "line_text")
 
 
+def verify_exchange_files(protein_files: TextFiles, hit_files: TextFiles, output: str) -> DataFrame:
+    """Bring the files of :func:`export_exchange_files` up to date, then verify every byte of the output folder.
+
+    Returns the packing list of a hand-over; see :func:`~nearloci.plans.verification.verify_output`.
+    """
+    _convert_tool_output(protein_files, hit_files, output)
+    return verify_output(protein_files.spark, output)
+
+
 def export_run_files(
     protein_files: TextFiles,
     hit_files: TextFiles,

@@ -8,13 +8,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearloci.plans.exchange import ExchangeFiles
-from nearloci.sinks.manifests import damaged_files, retire_files
+from nearloci.sinks.manifests import MANIFEST, damaged_files, retire_files
 from nearloci.sinks.store import Change, KeyedStore
-from nearloci.workspace import materialize
+from nearloci.workspace import SharedPath, materialize
 
 _FILES = "files"
+# A stage is named like ``genes`` or ``hits/LIBRARY``.
+_MAX_DEPTH = 2
 
 # Given the unfinished inputs, writes their tables to a change and their files, and returns a manifest for each kind.
 Work = Callable[[DataFrame, Change], Sequence[DataFrame]]
@@ -30,6 +33,20 @@ def settings_hash(parameters: Mapping[str, object], **tables: DataFrame) -> str:
     return hashlib.sha256(json.dumps([parameters, contents], sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
+def stage_manifests(spark: SparkSession, output: str, name: str = "stages") -> dict[str, DataFrame]:
+    """The present manifest, without its keys, of each stage at or below ``name`` in an output folder."""
+    path = f"{output}/{name}"
+    store = KeyedStore(spark, path, [])
+    if store.is_empty():
+        is_group = SharedPath(spark, path).is_folder() and name.count("/") < _MAX_DEPTH
+        below = (f"{name}/{child}" for child in SharedPath(spark, path).children()) if is_group else ()
+        return {stage: files for child in below for stage, files in stage_manifests(spark, output, child).items()}
+    if _FILES not in store.tables():
+        return {}
+    keys = [column for column in store.schema(_FILES).names if column not in StructType.fromDDL(MANIFEST).names]
+    return {name: KeyedStore(spark, path, keys).read(_FILES).drop(*keys)}
+
+
 @dataclass(frozen=True)
 class FinishedStage:
     """A stage's stored tables, as far as they belong to the inputs of the present run."""
@@ -64,7 +81,7 @@ class Stage:
 
         ``inputs`` has a row per key, whose ``file_path`` and other columns tell one delivery from another. Only after
         ``work`` returns do they count as finished, even the ones that gave no rows. Whatever a stopped run had begun
-        is done again, and so is an input whose file has been lost or cut short since. Other keys keep what they have.
+        is done again, and so is an input whose file was lost, cut short or edited. Other keys keep what they have.
         """
         todo = inputs.withColumn("config_hash", F.lit(config_hash))
         if begun := self.store.abandoned_entries(todo.schema):

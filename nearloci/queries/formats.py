@@ -77,6 +77,12 @@ def export_exchange_files(spark: SparkSession, folder: str) -> DataFrame:
     return exports.export_exchange_files(data.protein_files, data.hit_files, data.output)
 
 
+def verify_exchange_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each genome's exchange files and hold them against their recorded checksums; a row for each file."""
+    data = Analysis(spark, folder)
+    return exports.verify_exchange_files(data.protein_files, data.hit_files, data.output)
+
+
 def export_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """Hand over a run's library, ORFs, hits and filtered summary as one plain file each; the result is their lines.
 

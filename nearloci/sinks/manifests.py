@@ -1,8 +1,9 @@
 """Knowing which files the library wrote, so that those of an earlier run never pass for the present one's.
 
-A *manifest* is a table of ``file_name``, relative to an output folder, and ``n_bytes``. A recorded file that no longer
-belongs to the result is *retired*: moved, under its old name, into a new folder below ``_retired``, which readers
-skip. Nothing is deleted, there or anywhere else, and a file that no manifest names is never touched.
+A *manifest* is a table of ``file_name``, relative to an output folder, ``n_bytes``, the ``stretches`` that make up the
+file, each with its CRC-32, and where known the file's time, ``written_ns``. A recorded file that no longer belongs to
+the result is *retired*: moved, under its old name, into a new folder below ``_retired``, which readers skip. Nothing is
+deleted, there or anywhere else, and a file that no manifest names is never touched.
 """
 
 import posixpath
@@ -14,13 +15,16 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nearloci.session import task_count
-from nearloci.sources.named_files import with_sizes
+from nearloci.sources.named_files import with_checksums, with_sizes
 from nearloci.storage import TaskFolder
-from nearloci.workspace import SharedPath, claim
+from nearloci.workspace import SharedPath, claim, read_stored
 
-MANIFEST = "file_name string, n_bytes long"
+_EVIDENCE = "stretches array<struct<start: long, length: long, checksum: long>>, written_ns long"
+MANIFEST = f"file_name string, n_bytes long, {_EVIDENCE}"
+MANIFESTS_FOLDER = "_manifests"
 RETIRED_FOLDER = "_retired"
 
 
@@ -59,10 +63,37 @@ def retire_files(names: DataFrame, output: str) -> None:
     distinct.mapInArrow(retire, distinct.schema).count()
 
 
+def inspect_files(manifest: DataFrame, output: str, read_all: bool = False) -> DataFrame:
+    """Hold the files against a manifest, on the executors.
+
+    A file of the right length is read only if its time is not the recorded one, unless ``read_all`` is set. So an
+    edit is found at the cost of one look-up for each untouched file, and a mere copy stays sound. A file that was
+    recorded without checksums is judged by its length.
+
+    Returns:
+        The manifest's rows without stretches and time, but with the ``size`` found and a ``status``: ``sound``,
+        ``missing``, ``resized`` or ``changed``. For the last, ``damaged_from`` is where the first bad stretch begins.
+    """
+    evidence = StructType.fromDDL(_EVIDENCE)
+    lacking = {field.name: F.lit(None).cast(field.dataType) for field in evidence if field.name not in manifest.columns}
+    columns = [*(name for name in manifest.columns if name not in evidence.names), "size"]
+    dealt = manifest.withColumns(lacking).repartition(task_count(manifest.sparkSession), "file_name")
+    is_untouched = F.lit(not read_all) & F.expr("(touched_ns = written_ns) IS TRUE")
+    to_read = F.when(F.expr("size = n_bytes") & ~is_untouched, F.col("stretches"))
+    status = """
+        CASE WHEN size IS NULL THEN 'missing' WHEN size != n_bytes THEN 'resized'
+             WHEN damaged_from IS NOT NULL THEN 'changed' ELSE 'sound' END"""
+    return (
+        with_checksums(with_sizes(dealt, output).select(*columns, F.inline_outer(to_read)), output)
+        .groupBy(*columns)
+        .agg(F.expr("min(start) FILTER (WHERE found_checksum != checksum) AS damaged_from"))
+        .withColumn("status", F.expr(status))
+    )
+
+
 def damaged_files(manifest: DataFrame, output: str) -> DataFrame:
-    """The rows of a manifest whose file is gone or has another length, as the executors find it."""
-    dealt = manifest.repartition(task_count(manifest.sparkSession), "file_name")
-    return with_sizes(dealt, output).where("NOT size <=> n_bytes").drop("size")
+    """The rows of :func:`inspect_files` whose file is gone, has another length or has been edited."""
+    return inspect_files(manifest, output).where("status != 'sound'")
 
 
 class FolderManifests:
@@ -75,7 +106,7 @@ class FolderManifests:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._output, _, self._name = SharedPath(spark, folder).full_path().rpartition("/")
-        self._home = f"{self._output}/_manifests/{self._name}"
+        self._home = f"{self._output}/{MANIFESTS_FOLDER}/{self._name}"
 
     def _runs(self) -> list[int]:
         return sorted(int(name) for name in SharedPath(self._spark, self._home).children() if name.isdigit())
@@ -84,13 +115,17 @@ class FolderManifests:
         return SharedPath(self._spark, f"{self._home}/{run:08d}/committed")
 
     def _read(self, run: int) -> DataFrame:
-        return self._spark.read.schema(MANIFEST).parquet(f"{self._home}/{run:08d}/files")
+        return read_stored(self._spark, f"{self._home}/{run:08d}/files", MANIFEST)
+
+    def current(self) -> DataFrame | None:
+        """The manifest of the last finished run; None if there is none."""
+        return next((self._read(run) for run in reversed(self._runs()) if self._mark(run).exists()), None)
 
     def announce(self, files: DataFrame) -> int:
         """Record the files that are about to be put into the folder, and return the number of this run."""
         run = max(self._runs(), default=0) + 1
         in_output = F.concat(F.lit(f"{self._name}/"), "file_name").alias("file_name")
-        files.select(in_output, "n_bytes").write.parquet(f"{self._home}/{run:08d}/files")
+        files.select(in_output, "n_bytes", "stretches").write.parquet(f"{self._home}/{run:08d}/files")
         return run
 
     def commit(self, run: int) -> None:

@@ -2,7 +2,8 @@
 
 Writing has two steps. First every task drafts its part of each file in a hidden folder and reports its length and
 checksum. Only when all have done so are the parts put together and given their names. Each file is then held against
-its expected length, so a part that was lost or cut short fails the job instead of leaving a plausible file.
+its expected length, so a part that was lost or cut short fails the job instead of leaving a plausible file. The
+checksums go into the manifest, so that the file can be verified later, also by many tasks.
 """
 
 import zlib
@@ -15,7 +16,7 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearloci.operators.ordered import sort_evenly
@@ -45,15 +46,14 @@ def write_files(
 
     The rows are sorted across the cluster, so a large file is prepared by many tasks. Returns the manifest.
     """
-    spark = rows.sparkSession
-    with _drafted(_sorted_lines(rows, text, order, also), _runs, claim(spark, folder), header) as drafts:
+    spark, lines = rows.sparkSession, _sorted_lines(rows, F.col("file_name"), text, order, also)
+    with _drafted(lines, _runs, claim(spark, folder), header) as drafts:
         if keep_former:
-            drafts.publish()
-        else:
-            manifests = FolderManifests(spark, folder)
-            run = manifests.announce(drafts.manifest())
-            drafts.publish()
-            manifests.commit(run)
+            return materialize(drafts.published())
+        manifests = FolderManifests(spark, folder)
+        run = manifests.announce(drafts.manifest())
+        drafts.published().count()
+        manifests.commit(run)
         return drafts.manifest()
 
 
@@ -62,7 +62,7 @@ def write_file(
 ) -> None:
     """Like :func:`write_files` for the one file ``path``, which is written even without rows."""
     name = F.lit(path.rpartition("/")[2]).alias("file_name")
-    lines = _sorted_lines(rows.withColumn("file_name", name), text, order, rows.sparkSession.range(1).select(name))
+    lines = _sorted_lines(rows, name, text, order, rows.sparkSession.range(1).select(name))
     _publish_one(lines, _runs, path, header)
 
 
@@ -90,36 +90,53 @@ def concatenate_files(manifest: DataFrame, folder: str, path: str, header: str)
 
 @dataclass(frozen=True)
 class _Drafts:
-    """Files whose parts are all written, each beginning with the header, but which don't have their names yet."""
+    """Files whose parts are all written, each beginning with the header, but which don't have their names yet.
+
+    A part's ``length`` and ``checksum`` are those of what follows the header.
+    """
 
     parts: DataFrame
     drafts_uri: str
     folder_uri: str
-    header_bytes: int
-
-    def _length(self) -> Column:
-        return (F.sum(F.col("n_bytes") - self.header_bytes) + self.header_bytes).alias("n_bytes")
+    opening: bytes
+
+    def _files(self, parts: DataFrame) -> DataFrame:
+        """A row for each file, with its ``parts`` in order. The header is a stretch of its own."""
+        end = len(self.opening) + F.sum("length").over(Window.partitionBy("file_name").orderBy("task"))
+        header = f"struct(0L AS start, {len(self.opening)}L AS length, {zlib.crc32(self.opening)}L AS checksum)"
+        bodies = "transform(parts, p -> struct(p.start AS start, p.length AS length, p.checksum AS checksum))"
+        return (
+            parts.withColumn("start", end - F.col("length"))
+            .groupBy("file_name")
+            .agg(
+                F.expr("max(start + length) AS n_bytes"),
+                F.expr("sort_array(collect_list(struct(task, part, start, length, checksum))) AS parts"),
+            )
+            .withColumn("stretches", F.expr(f"array({header}) || {bodies}"))
+        )
 
     def manifest(self) -> DataFrame:
-        return self.parts.groupBy("file_name").agg(self._length())
+        return self._files(self.parts).drop("parts")
 
-    def publish(self) -> None:
-        drafts_uri, folder_uri, header_bytes = self.drafts_uri, self.folder_uri, self.header_bytes
+    def published(self) -> DataFrame:
+        """The manifest with ``written_ns``. Computing it gives the files their names."""
+        drafts_uri, folder_uri, opening = self.drafts_uri, self.folder_uri, self.opening
 
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             drafts, folder = TaskFolder(drafts_uri), TaskFolder(folder_uri)
             for batch in batches:
                 names = batch["file_name"].to_pylist()
                 for name, parts in zip(names, batch["parts"].to_pylist()):
-                    _assemble(drafts, parts, f"{folder.path}/{name}", header_bytes)
-                for name, size, expected in zip(names, folder.sizes(names), batch["n_bytes"].to_pylist()):
-                    if size != expected:
-                        raise OSError(f"{name} should have {expected} bytes, but has {size}.")
-                yield batch.select(["file_name"])
+                    _assemble(drafts, parts, f"{folder.path}/{name}", opening)
+                files = folder.look_up(names)
+                for name, file, expected in zip(names, files, batch["n_bytes"].to_pylist()):
+                    if file.size != expected:
+                        raise OSError(f"{name} should have {expected} bytes, but has {file.size}.")
+                times = pa.array([file.mtime_ns for file in files], pa.int64())
+                yield batch.drop_columns("parts").append_column("written_ns", times)
 
-        in_order = F.expr("sort_array(collect_list(struct(task, part, n_bytes, checksum))) AS parts")
-        dealt = self.parts.repartition(task_count(self.parts.sparkSession), "file_name")
-        dealt.groupBy("file_name").agg(self._length(), in_order).mapInArrow(finish, "file_name string").count()
+        files = self._files(self.parts.repartition(task_count(self.parts.sparkSession), "file_name"))
+        return files.mapInArrow(finish, files.drop("parts").withColumn("written_ns", F.lit(None).cast("long")).schema)
 
 
 @contextmanager
@@ -132,20 +149,20 @@ def _drafted(ordered: DataFrame, contents: Contents, folder: str, header: str |
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drafts, task, parts = TaskFolder(drafts_uri), TaskContext.get().partitionId(), []
         for name, runs in groupby(contents(batches), itemgetter(0)):
-            (part, stream), n_bytes, checksum = drafts.draft(), len(opening), zlib.crc32(opening)
+            (part, stream), length, checksum = drafts.draft(), 0, 0
             with stream:
                 stream.write(opening)
                 for _, content in runs:
                     stream.write(content)
-                    n_bytes, checksum = n_bytes + len(content), zlib.crc32(content, checksum)
-            parts.append({"file_name": name, "task": task, "part": part, "n_bytes": n_bytes, "checksum": checksum})
+                    length, checksum = length + len(content), zlib.crc32(content, checksum)
+            parts.append({"file_name": name, "task": task, "part": part, "length": length, "checksum": checksum})
         if parts:
             yield pa.RecordBatch.from_pylist(parts)
 
     try:
-        schema = "file_name string, task long, part string, n_bytes long, checksum long"
+        schema = "file_name string, task long, part string, length long, checksum long"
         parts = materialize(ordered.mapInArrow(write, schema))
-        yield _Drafts(parts, drafts_uri, SharedPath(spark, folder).uri(), len(opening))
+        yield _Drafts(parts, drafts_uri, SharedPath(spark, folder).uri(), opening)
     finally:
         scratch.remove()
 
@@ -156,13 +173,15 @@ def _publish_one(ordered: DataFrame, contents: Contents, path: str, header: str
     with _drafted(ordered, contents, target.full_path().rpartition("/")[0], header) as drafts:
         if target.is_folder():
             vacate(ordered.sparkSession, path)
-        drafts.publish()
+        drafts.published().count()
 
 
-def _sorted_lines(rows: DataFrame, text: Column, order: Sequence[Column | str], also: DataFrame | None) -> DataFrame:
+def _sorted_lines(
+    rows: DataFrame, file_name: Column, text: Column, order: Sequence[Column | str], also: DataFrame | None
+) -> DataFrame:
     sort_keys = {f"by{place}": F.col(by) if isinstance(by, str) else by for place, by in enumerate(order)}
     content = F.concat(text, F.lit("\n")).alias("content")
-    lines = rows.select("file_name", content, *(key.alias(name) for name, key in sort_keys.items()))
+    lines = rows.select(file_name, content, *(key.alias(name) for name, key in sort_keys.items()))
     if also is not None:
         lines = lines.unionByName(also.select("file_name"), allowMissingColumns=True)
     return sort_evenly(lines, ["file_name", *sort_keys]).selectExpr("file_name", "coalesce(content, '') AS content")
@@ -176,30 +195,31 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         yield from zip(runs.values.to_pylist(), (joined.as_buffer() for joined in pc.binary_join(contents, "")))
 
 
-def _assemble(drafts: TaskFolder, parts: Sequence[dict], target: str, header_bytes: int) -> None:
+def _assemble(drafts: TaskFolder, parts: Sequence[dict], target: str, opening: bytes) -> None:
     """Turn a file's parts into the file. Several are copied, so they outlast a lost task; a single one is moved."""
     if len(parts) > 1:
         whole, stream = drafts.draft()
         with stream:
-            for number, part in enumerate(parts):
-                stream.writelines(_checked_blocks(drafts, part["part"], part, header_bytes if number else 0, target))
+            stream.write(opening)
+            for part in parts:
+                stream.writelines(_checked_body(drafts, part["part"], part, opening, target))
         drafts.files.move(whole, target)
-    elif drafts.files.get_file_info(parts[0]["part"]).size == parts[0]["n_bytes"]:
+    elif drafts.files.get_file_info(parts[0]["part"]).size == len(opening) + parts[0]["length"]:
         drafts.files.move(parts[0]["part"], target)
     else:
         # An earlier attempt may have moved it, but the file could as well be an earlier run's of the same length.
-        for _ in _checked_blocks(drafts, target, parts[0], 0, target):
+        for _ in _checked_body(drafts, target, parts[0], opening, target):
             pass
 
 
-def _checked_blocks(drafts: TaskFolder, path: str, part: dict, skip: int, target: str) -> Iterator[bytes]:
-    """The bytes of ``path`` after the first ``skip``; raises an error unless they are all as ``part`` was written."""
-    if drafts.files.get_file_info(path).size == part["n_bytes"]:
+def _checked_body(drafts: TaskFolder, path: str, part: dict, opening: bytes, target: str) -> Iterator[bytes]:
+    """The bytes of ``path`` after its ``opening``; raises an error unless they are all as ``part`` was written."""
+    if drafts.files.get_file_info(path).size == len(opening) + part["length"]:
         with drafts.files.open_input_stream(path, compression=None) as stream:
-            checksum = zlib.crc32(stream.read(skip))
+            opens_well, checksum = stream.read(len(opening)) == opening, 0
             for block in blocks_of(stream):
                 checksum = zlib.crc32(block, checksum)
                 yield block
-        if checksum == part["checksum"]:
+        if opens_well and checksum == part["checksum"]:
             return
     raise OSError(f"A part of {target} was lost or damaged before the file was finished.")

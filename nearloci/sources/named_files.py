@@ -1,7 +1,9 @@
 """Reading the files that a table names. The executors open them, so any name will do and nothing is listed."""
 
 import io
+import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,22 +12,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearloci.session import task_count
-from nearloci.storage import TaskFolder
+from nearloci.storage import BUFFER_BYTES, TaskFolder
 from nearloci.workspace import SharedPath, materialize
 
 RANGE_BYTES = 16 << 20
 
 
 def with_sizes(names: DataFrame, folder: str) -> DataFrame:
-    """Add the ``size`` in bytes of each ``file_name``; null if there is no such file."""
+    """Add the ``size`` in bytes of each ``file_name`` and when it was ``touched_ns``; null if there is no such file."""
     folder_uri = SharedPath(names.sparkSession, folder).uri()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskFolder(folder_uri)
         for batch in batches:
-            yield batch.append_column("size", pa.array(source.sizes(batch["file_name"].to_pylist()), pa.int64()))
+            files = source.look_up(batch["file_name"].to_pylist())
+            sized = batch.append_column("size", pa.array([file.size for file in files], pa.int64()))
+            yield sized.append_column("touched_ns", pa.array([file.mtime_ns for file in files], pa.int64()))
 
-    return names.mapInArrow(measure, names.withColumn("size", F.lit(None).cast("long")).schema)
+    added = dict.fromkeys(["size", "touched_ns"], F.lit(None).cast("long"))
+    return names.mapInArrow(measure, names.withColumns(added).schema)
+
+
+def with_checksums(stretches: DataFrame, folder: str) -> DataFrame:
+    """Add ``found_checksum``, the CRC-32 of ``length`` bytes of each ``file_name`` from ``start``; null without one.
+
+    The stretches of a large file are dealt out to many tasks, while a small file is opened once for all of its own.
+    """
+    spark = stretches.sparkSession
+    folder_uri = SharedPath(spark, folder).uri()
+
+    def checksums(source: TaskFolder, rows: list[dict]) -> Iterator[int | None]:
+        for (name, is_skipped), run in groupby(rows, lambda row: (row["file_name"], row["start"] is None)):
+            if is_skipped:
+                yield from (None for _ in run)
+                continue
+            with source.files.open_input_file(f"{source.path}/{name}") as stream:
+                yield from (_checksum(stream, row["start"], row["start"] + row["length"]) for row in run)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = TaskFolder(folder_uri)
+        for batch in batches:
+            rows = batch.select(["file_name", "start", "length"]).to_pylist()
+            yield batch.append_column("found_checksum", pa.array(checksums(source, rows), pa.int64()))
+
+    dealt = stretches.repartition(task_count(spark), "file_name", F.expr(f"start div {RANGE_BYTES}"))
+    schema = stretches.withColumn("found_checksum", F.lit(None).cast("long")).schema
+    return dealt.sortWithinPartitions("file_name", "start").mapInArrow(read, schema)
+
+
+def _checksum(stream: pa.NativeFile, start: int, end: int) -> int:
+    checksum = 0
+    for at in range(start, end, BUFFER_BYTES):
+        checksum = zlib.crc32(stream.read_at(min(BUFFER_BYTES, end - at), at), checksum)
+    return checksum
 
 
 def read_lines(names: DataFrame, folder: str) -> DataFrame:

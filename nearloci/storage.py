@@ -8,7 +8,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSystem
 
 BUFFER_BYTES = 1 << 20
 
@@ -47,9 +47,12 @@ class TaskFolder:
     def open(self, name: str) -> pa.NativeFile:
         return self.files.open_input_stream(f"{self.path}/{name}", compression=None)
 
+    def look_up(self, names: list[str]) -> list[FileInfo]:
+        return self.files.get_file_info([f"{self.path}/{name}" for name in names])
+
     def sizes(self, names: list[str]) -> list[int | None]:
         """The length of each named file; None if there is no such file."""
-        return [found.size for found in self.files.get_file_info([f"{self.path}/{name}" for name in names])]
+        return [found.size for found in self.look_up(names)]
 
     @contextmanager
     def publish(self, name: str) -> Iterator[pa.NativeFile]:

@@ -89,6 +89,16 @@ def test_a_table_can_change_between_a_folder_and_a_single_file(spark, tmp_path):
     assert file_text(tmp_path / "out.tsv") == "id\n0\n" and len(list(tmp_path.glob("_retired/*/out.tsv"))) == 2
 
 
+def test_a_single_file_keeps_a_column_called_file_name(spark, tmp_path):
+    write_tsv(frame(spark, [("b",), ("a",)], "file_name string"), f"{tmp_path}/out", ["file_name"], single_file=True)
+    assert (tmp_path / "out").read_text() == "file_name\na\nb\n"
+
+
+def test_wildcards_in_an_output_path_stand_for_themselves(spark, tmp_path):
+    for number, name in enumerate(["run 1", "run [1]", "run*", "run {1,2}"]):
+        assert bag(write_table(spark.range(number, number + 1), f"{tmp_path}/{name}/table")) == bag([(number,)])
+
+
 def test_no_name_leaves_its_folder_or_hides_its_file(spark, tmp_path):
     genomes = ["", "..", "../up", "_x", "a/b", "a%2Fb", "a\nb"]
     lines = export_proteins(frame(spark, [(genome, "p", "") for genome in genomes], PROTEINS), str(tmp_path))
