@@ -87,9 +87,7 @@ class JaccardJoin:
 
         A family of near copies has as many links as pairs; :meth:`groups` does without them.
         """
-        entries = self.entries.withColumn("component", F.col("id"))
-        links = self._verified(self._meetings(entries.where("is_probe"), entries.where("NOT is_probe"), _LIST))
-        named = links.join(self.sets.selectExpr("id AS a", "set_id AS one"), "a")
+        named = self._all_links().join(self.sets.selectExpr("id AS a", "set_id AS one"), "a")
         return named.join(self.sets.selectExpr("id AS b", "set_id AS other"), "b").selectExpr(
             "IF(one > other, other, one) AS set_a",
             "IF(one > other, one, other) AS set_b",
@@ -97,6 +95,18 @@ class JaccardJoin:
             "n_shared / n_united AS jaccard",
         )
 
+    def link_counts(self) -> DataFrame:
+        """One row per input row: the key, ``n_shingles``, and ``n_links``, the number of other rows that it links with.
+
+        Copies, repeated rows among them, are counted without being paired. Different sets cost as in :meth:`links`.
+        """
+        both_ways = "inline(array(struct(a AS id, b AS partner), struct(b AS id, a AS partner)))"
+        copies = self.sets.selectExpr("id AS partner", "n_copies")
+        partners = self._all_links().selectExpr(both_ways).join(copies, "partner")
+        near = partners.groupBy("id").agg(F.sum("n_copies").alias("n_near"))
+        counted = self.sets.join(near, "id", "left").withColumn("n_links", F.expr("n_copies - 1 + zeroifnull(n_near)"))
+        return self._label_members(counted, "n_links", if_empty="0")
+
     def groups(self) -> DataFrame:
         """One row per input row: the key, ``n_shingles``, and ``component_id``, the least ``doc_id`` it can reach.
 
@@ -107,10 +117,14 @@ class JaccardJoin:
         least = grouped.groupBy("component").agg(F.min("set_id").alias("component_id"))
         return self._label_members(join_aggregate(grouped, least, ["component"]), "component_id")
 
-    def _label_members(self, by_set: DataFrame, label: str) -> DataFrame:
-        own_if_empty = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col(label))
+    def _label_members(self, by_set: DataFrame, label: str, if_empty: str = "doc_id") -> DataFrame:
         labelled = self.members.join(by_set.select(*_DIGEST, label), _DIGEST, "left")
-        return labelled.select(*KEY, "n_shingles", own_if_empty.alias(label))
+        value = F.when(F.col("n_shingles") == 0, F.expr(if_empty)).otherwise(F.col(label))
+        return labelled.select(*KEY, "n_shingles", value.alias(label))
+
+    def _all_links(self) -> DataFrame:
+        entries = self.entries.withColumn("component", F.col("id"))
+        return self._verified(self._meetings(entries.where("is_probe"), entries.where("NOT is_probe"), _LIST))
 
     def _components(self) -> DataFrame:
         """The connected components of all links, without listing the pairs inside a family.

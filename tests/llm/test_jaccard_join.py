@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -89,6 +90,15 @@ def test_links_and_groups_match_all_pairs(spark, monkeypatch, shingle_words, thr
     assert not join.entries.where("is_probe AND is_deletion").isEmpty()
 
 
+def test_link_counts_match_all_pairs_with_copies_and_odd_rows(spark):
+    rows = families(5, 10, 8)
+    rows += [*rows[:9], *((None, text) for _, text in rows[20:24]), (0, rows[40][1]), (1, None), (1, None), (2, " ")]
+    sets = [plain_set(text, 2) for _, text in rows]
+    ends = Counter(end for link in plain_links(sets, Fraction(3, 5)) for end in link)
+    counts = JaccardJoin.build(documents(spark, rows), 2, Fraction(3, 5)).link_counts().drop("text_hash")
+    assert bag(counts) == bag((row[0], len(sets[at]), ends[at]) for at, row in enumerate(rows))
+
+
 def test_an_index_equal_to_the_threshold_links_and_case_and_spacing_do_not_matter(spark):
     rows = [(1, "a b c d e f g h i"), (2, "A\tb\n c d e f g h i j"), (3, "k l m n o p q r"), (4, "k l m n o p q r s")]
     rows += [(5, "É"), (6, "é"), (7, ""), (8, None), (9, " ")]
@@ -129,4 +139,4 @@ def test_odd_rows_match_all_pairs_when_nothing_can_be_broadcast(odd_docs, tiny_l
 
 def test_an_empty_table_stays_empty(no_docs):
     join = JaccardJoin.build(no_docs)
-    assert join.groups().isEmpty() and join.links().isEmpty()
+    assert join.groups().isEmpty() and join.links().isEmpty() and join.link_counts().isEmpty()
