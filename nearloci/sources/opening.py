@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.session import MIN_TASK_BYTES, split_bytes
+from nearloci.sources import blocked_gzip
 from nearloci.storage import BUFFER_BYTES, FileSystems, blocks_of
 
 # Opening a file takes about as long as reading this much.
 OPEN_COST_BYTES = 16 << 10
 
-_IS_COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
+_IS_ONE_STREAM = r"\.(bz2|lz4|zst)\z"
 
 
 def count_tasks(listing: DataFrame, n_files: int, n_bytes: int) -> int:
@@ -56,7 +57,9 @@ def read_in_ranges(listing: DataFrame, marker: str, range_bytes: int, n_tasks: i
 
     A ``section`` belongs to the range, known by its ``start``, in which the line feed before it lies, and has a
     ``place`` among that range's sections. A file counts as beginning with a line feed, and its first section is what
-    precedes the first marker. Only that one has the file's ``first_line``. A compressed file is one range.
+    precedes the first marker. Only that one has the file's ``first_line``.
+
+    A file that ``bgzip`` wrote is shared out like a plain one. Any other compressed file can only be read by one task.
     """
     separator = f"\n{marker}".encode()
 
@@ -64,8 +67,10 @@ def read_in_ranges(listing: DataFrame, marker: str, range_bytes: int, n_tasks: i
         systems = FileSystems()
         for span in (span for batch in batches for span in batch.to_pylist()):
             (files, path), start, n_before = systems.locate(span["file_path"]), span["start"], 0
-            if span["is_compressed"]:
+            if span["is_one_stream"]:
                 groups = _all_sections(files, path, separator)
+            elif path.endswith(".gz"):
+                groups = _sections_in_gzip(files, path, separator, start, range_bytes)
             else:
                 groups = [_sections_in_range(files, path, separator, start, range_bytes)]
             for sections in filter(None, groups):
@@ -75,8 +80,8 @@ def read_in_ranges(listing: DataFrame, marker: str, range_bytes: int, n_tasks: i
                 yield pa.record_batch([*columns, sections], ["file_path", "start", "place", "first_line", "section"])
                 n_before += len(sections)
 
-    spans = listing.withColumn("is_compressed", F.col("file_path").rlike(_IS_COMPRESSED)).selectExpr(
-        "file_path", "is_compressed", f"explode(sequence(0, IF(is_compressed, 0, n_bytes), {range_bytes})) AS start"
+    spans = listing.withColumn("is_one_stream", F.col("file_path").rlike(_IS_ONE_STREAM)).selectExpr(
+        "file_path", "is_one_stream", f"explode(sequence(0, IF(is_one_stream, 0, n_bytes), {range_bytes})) AS start"
     )
     schema = "file_path string, start long, place long, first_line binary, section binary"
     sections = spans.repartition(n_tasks).mapInArrow(read, schema)
@@ -95,15 +100,39 @@ def _all_sections(files: FileSystem, path: str, separator: bytes) -> Iterator[li
 
 
 def _sections_in_range(files: FileSystem, path: str, separator: bytes, start: int, range_bytes: int) -> list[bytes]:
-    """Reads on to the end of the range's last section, unless the whole range lies inside an earlier one's."""
     with files.open_input_file(path) as stream:
         stream.seek(max(start - 1, 0))
         block = stream.read(start + range_bytes + len(separator) - 2 - stream.tell())
-        cuts = _cut(chain([block if start else b"\n" + block.removeprefix(BOM_UTF8)], blocks_of(stream)), separator)
-        ended = next(cuts)
-        if start and not ended:
+        return _sections_begun_in(block, blocks_of(stream), separator, not start)
+
+
+def _sections_in_gzip(
+    files: FileSystem, path: str, separator: bytes, start: int, range_bytes: int
+) -> Iterable[list[bytes]]:
+    """Without blocks, the first range gets all sections."""
+    with files.open_input_file(path) as stream:
+        if not blocked_gzip.is_blocked(stream):
+            return [] if start else _all_sections(files, path, separator)
+        limit = min(start + range_bytes, stream.size())
+        if (first := blocked_gzip.next_member(stream, start, limit)) == limit:
             return []
-        return [*ended[bool(start) :], next(chain.from_iterable(cuts))]
+        end = blocked_gzip.next_member(stream, limit, stream.size())
+        own = b"".join(blocked_gzip.inflated(stream, first, end))
+        rest = blocked_gzip.inflated(stream, end, stream.size())
+        # A separator belongs to the range of its line feed, so the bytes that complete one are borrowed.
+        n_borrowed, ahead = len(separator) - 1, b""
+        while len(ahead) < n_borrowed and (block := next(rest, None)) is not None:
+            ahead += block
+        return [_sections_begun_in(own + ahead[:n_borrowed], chain([ahead[n_borrowed:]], rest), separator, not start)]
+
+
+def _sections_begun_in(block: bytes, rest: Iterable[bytes], separator: bytes, opens_file: bool) -> list[bytes]:
+    """Reads on to the end of the block's last section, unless the whole block lies inside an earlier one's."""
+    cuts = _cut(chain([b"\n" + block.removeprefix(BOM_UTF8) if opens_file else block], rest), separator)
+    ended = next(cuts)
+    if not (opens_file or ended):
+        return []
+    return [*ended[not opens_file :], next(chain.from_iterable(cuts))]
 
 
 def _cut(blocks: Iterable[bytes], separator: bytes) -> Iterator[list[bytes]]:
