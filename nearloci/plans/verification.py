@@ -6,18 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearloci.plans.stages import stage_manifests
-from nearloci.sinks.manifests import MANIFESTS_FOLDER, FolderManifests, inspect_files
+from nearloci.sinks.manifests import MANIFESTS_FOLDER, FolderManifests, describe_files, inspect_files
 from nearloci.sources.listing import list_files
-from nearloci.workspace import SharedPath, materialize
+from nearloci.workspace import SharedPath, claim_marker, materialize
 
 DAMAGES = ("missing", "resized", "changed")
 
 
+def seal_results(spark: SparkSession, output: str) -> list[str]:
+    """Record checksums for the summaries, gene maps and other finished tables at the top of an output folder.
+
+    Spark reports none for the parts that it writes, so the executors read them once. A result that is already sealed
+    keeps its checksums, and loses them only when a run replaces it. Unfinished tables and other people's files are
+    passed over. Returns the names of the newly sealed results.
+    """
+
+    def is_due(path: str) -> bool:
+        is_whole = not SharedPath(spark, path).is_folder() or SharedPath(spark, f"{path}/_SUCCESS").exists()
+        return is_whole and claim_marker(spark, path).exists() and FolderManifests(spark, path).current() is None
+
+    names = sorted(name for name in SharedPath(spark, output).children() if is_due(f"{output}/{name}"))
+    if names:
+        manifest = materialize(describe_files(_files_in(spark, output, set(names)), output))
+        for name in names:
+            parts = manifest.where(F.substring_index("file_name", "/", 1) == name)
+            FolderManifests(spark, f"{output}/{name}").adopt(parts)
+    return names
+
+
 def verify_output(spark: SparkSession, output: str, read_all: bool = True) -> DataFrame:
     """Say of every per-genome file and export in an output folder whether it still is as it was written.
 
     Nothing in the folder is changed. Every byte is read once, by the executors; without ``read_all``, a stage's files
-    are trusted while their length and time are the recorded ones. The summaries have no manifest and are not covered.
+    are trusted while their length and time are the recorded ones. Summaries are covered after :func:`seal_results`.
 
     Returns:
         A row for each recorded file: its ``file_name`` within the folder, the stage or exported folder that is its

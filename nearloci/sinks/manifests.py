@@ -9,6 +9,7 @@ deleted, there or anywhere else, and a file that no manifest names is never touc
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -20,12 +21,13 @@ from pyspark.sql.types import StructType
 from nearloci.session import task_count
 from nearloci.sources.named_files import with_checksums, with_sizes
 from nearloci.storage import TaskFolder
-from nearloci.workspace import SharedPath, claim, read_stored
+from nearloci.workspace import ScratchFolder, SharedPath, claim, read_stored
 
 _EVIDENCE = "stretches array<struct<start: long, length: long, checksum: long>>, written_ns long"
 MANIFEST = f"file_name string, n_bytes long, {_EVIDENCE}"
 MANIFESTS_FOLDER = "_manifests"
 RETIRED_FOLDER = "_retired"
+STRETCH_BYTES = 64 << 20
 
 
 def _retirement_folder(output: str) -> str:
@@ -36,12 +38,51 @@ def _retirement_folder(output: str) -> str:
 def vacate(spark: SparkSession, path: str) -> str:
     """Claim ``path`` for a result, and retire what an earlier run has left there."""
     former = SharedPath(spark, claim(spark, path))
+    FolderManifests(spark, path).forget()
     if former.exists():
         output, _, name = former.full_path().rpartition("/")
         former.move_to(f"{_retirement_folder(output)}/{name}")
     return path
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Where to write a table so that an earlier run's stays at ``path``, and readable, until the new one is whole."""
+    former = SharedPath(spark, claim(spark, path))
+    if not former.exists():
+        yield vacate(spark, path)
+        return
+    scratch = ScratchFolder(spark, former.full_path().rpartition("/")[0])
+    try:
+        yield f"{scratch.path}/table"
+        SharedPath(spark, f"{scratch.path}/table").move_to(vacate(spark, path))
+    finally:
+        scratch.remove()
+
+
+def refuse_foreign_files(unrecorded: DataFrame, output: str) -> None:
+    """Raise an error if a ``file_name`` that is about to be written, and that no manifest has, is already taken."""
+    dealt = unrecorded.select("file_name").repartition(task_count(unrecorded.sparkSession), "file_name")
+    n_taken, first = with_sizes(dealt, output).where("size IS NOT NULL").agg(F.count("*"), F.min("file_name")).first()
+    if n_taken:
+        raise FileExistsError(f"This job did not write {n_taken} of the files it would replace, such as {first}.")
+
+
+def describe_files(names: DataFrame, output: str) -> DataFrame:
+    """The manifest of existing files as they are now. Many tasks read a large one, a stretch each."""
+    stretches = (
+        with_sizes(names.select("file_name"), output)
+        .selectExpr("*", f"explode(sequence(0, greatest(size - 1, 0), {STRETCH_BYTES})) AS start")
+        .selectExpr("*", f"least(size - start, {STRETCH_BYTES}) AS length")
+    )
+    return (
+        with_checksums(stretches, output)
+        .groupBy("file_name", "size", "touched_ns")
+        .agg(F.expr("sort_array(collect_list(struct(start, length, found_checksum AS checksum))) AS stretches"))
+        .selectExpr("file_name", "size AS n_bytes", "stretches", "touched_ns AS written_ns")
+    )
+
+
 def retire_files(names: DataFrame, output: str) -> None:
     """Retire each ``file_name`` that still exists. The executors do it, and repeating it does no harm."""
     spark = names.sparkSession
@@ -122,20 +163,40 @@ class FolderManifests:
         return next((self._read(run) for run in reversed(self._runs()) if self._mark(run).exists()), None)
 
     def announce(self, files: DataFrame) -> int:
-        """Record the files that are about to be put into the folder, and return the number of this run."""
+        """Record the files that are about to be put into the folder, and return the number of this run.
+
+        If someone else's file has one of the names, an error is raised and nothing is recorded.
+        """
         run = max(self._runs(), default=0) + 1
-        in_output = F.concat(F.lit(f"{self._name}/"), "file_name").alias("file_name")
-        files.select(in_output, "n_bytes", "stretches").write.parquet(f"{self._home}/{run:08d}/files")
+        files = files.select(F.concat(F.lit(f"{self._name}/"), "file_name").alias("file_name"), "n_bytes", "stretches")
+        if (former := self._before(run)) is not None:
+            refuse_foreign_files(files.join(former, "file_name", "left_anti"), self._output)
+        files.write.parquet(f"{self._home}/{run:08d}/files")
         return run
 
     def commit(self, run: int) -> None:
         """Retire what the last finished run and any stopped ones wrote and this one didn't, and mark it finished."""
+        if (former := self._before(run)) is not None:
+            retire_files(former.join(self._read(run), "file_name", "left_anti"), self._output)
+        self._mark(run).touch()
+
+    def adopt(self, manifest: DataFrame) -> None:
+        """Record, as a finished run, files that are already in place."""
+        run = max(self._runs(), default=0) + 1
+        manifest.write.parquet(f"{self._home}/{run:08d}/files")
+        self._mark(run).touch()
+
+    def forget(self) -> None:
+        """Retire the manifests themselves, before the result that they describe is replaced as a whole."""
+        if (home := SharedPath(self._spark, self._home)).exists():
+            home.move_to(f"{_retirement_folder(self._output)}/{MANIFESTS_FOLDER}/{self._name}")
+
+    def _before(self, run: int) -> DataFrame | None:
+        """All the files that earlier runs may have left."""
         former = []
         for earlier in reversed([number for number in self._runs() if number < run]):
             if SharedPath(self._spark, f"{self._home}/{earlier:08d}/files").exists():
                 former.append(self._read(earlier))
             if self._mark(earlier).exists():
                 break
-        if former:
-            retire_files(reduce(DataFrame.union, former).join(self._read(run), "file_name", "left_anti"), self._output)
-        self._mark(run).touch()
+        return reduce(DataFrame.union, former) if former else None

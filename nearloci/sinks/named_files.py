@@ -42,7 +42,8 @@ def write_files(
 
     The names in ``also`` get a file even without rows. A file takes the place of an earlier one of its name only when
     it is whole. The other files that earlier calls put into the folder are retired (:mod:`.manifests`), unless the
-    caller has a manifest of its own and asks to ``keep_former``. Anyone else's files stay.
+    caller has a manifest of its own and asks to ``keep_former``. Anyone else's files stay; if one of them has a
+    name that is needed, an error is raised before any file appears.
 
     The rows are sorted across the cluster, so a large file is prepared by many tasks. Returns the manifest.
     """
@@ -173,6 +174,7 @@ def _publish_one(ordered: DataFrame, contents: Contents, path: str, header: str
     with _drafted(ordered, contents, target.full_path().rpartition("/")[0], header) as drafts:
         if target.is_folder():
             vacate(ordered.sparkSession, path)
+        FolderManifests(ordered.sparkSession, path).forget()
         drafts.published().count()
 
 

@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from nearloci.operators.ordered import sort_evenly
-from nearloci.sinks.manifests import vacate
+from nearloci.sinks.manifests import replacing
 from nearloci.workspace import read_stored
 
 
 def write_table(rows: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Write a result in place of an earlier run's, which is retired, and return the stored table.
+    """Write a result in place of an earlier run's, which is then retired, and return the stored table.
 
     With ``sort_by``, the files and row groups cover disjoint ranges of those columns, so a reader who
     filters on the first of them skips all the others.
     """
     ordered = sort_evenly(rows, sort_by) if sort_by else rows
-    ordered.write.parquet(vacate(rows.sparkSession, path))
+    with replacing(rows.sparkSession, path) as target:
+        ordered.write.parquet(target)
     return read_stored(rows.sparkSession, path, rows.schema)

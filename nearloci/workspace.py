@@ -141,10 +141,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
+def claim_marker(spark: SparkSession, path: str) -> SharedPath:
+    """The hidden file beside ``path`` that shows it to be one of the library's results."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return SharedPath(spark, f"{parent}{slash}.{name}.nearloci")
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Reserve ``path`` for a result, so that a rerun may replace it but never someone else's data."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    marker = SharedPath(spark, f"{parent}{slash}.{name}.nearloci")
+    marker = claim_marker(spark, path)
     if not marker.exists():
         if SharedPath(spark, path).exists():
             raise FileExistsError(f"{path} exists and was not written by this library.")

@@ -89,6 +89,22 @@ def test_a_table_can_change_between_a_folder_and_a_single_file(spark, tmp_path):
     assert file_text(tmp_path / "out.tsv") == "id\n0\n" and len(list(tmp_path.glob("_retired/*/out.tsv"))) == 2
 
 
+@pytest.mark.parametrize("write", [write_table, write_tsv])
+def test_a_rerun_that_fails_leaves_the_earlier_table_in_place(spark, tmp_path, write):
+    write(spark.range(3), f"{tmp_path}/out")
+    before = {file: file.read_bytes() for file in tmp_path.glob("out/*")}
+    with pytest.raises(Exception, match="made-up failure"):
+        write(spark.range(9).selectExpr("IF(id < 8, id, raise_error('made-up failure')) AS id"), f"{tmp_path}/out")
+    assert {file: file.read_bytes() for file in tmp_path.glob("out/*")} == before != {}
+    assert not (tmp_path / "_retired").exists()
+
+
+def test_a_table_can_be_replaced_by_one_that_is_made_from_it(spark, tmp_path):
+    stored = write_table(spark.range(3), f"{tmp_path}/out")
+    assert bag(write_table(stored.where("id > 0"), f"{tmp_path}/out")) == bag([(1,), (2,)])
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["_retired", "out"]
+
+
 def test_a_single_file_keeps_a_column_called_file_name(spark, tmp_path):
     write_tsv(frame(spark, [("b",), ("a",)], "file_name string"), f"{tmp_path}/out", ["file_name"], single_file=True)
     assert (tmp_path / "out").read_text() == "file_name\na\nb\n"

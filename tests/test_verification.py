@@ -11,11 +11,13 @@ from nearloci import cli
 from nearloci.plans.exports import export_proteins, verify_exchange_files
 from nearloci.plans.gene_calls import catalog_orfs
 from nearloci.plans.hit_search import search_proteins
-from nearloci.plans.verification import verify_output
+from nearloci.plans.verification import seal_results, verify_output
 from nearloci.schemas import PROTEINS
 from nearloci.session import setting
+from nearloci.sinks import manifests
 from nearloci.sinks.manifests import inspect_files
-from nearloci.sinks.tsv import write_tsv_files
+from nearloci.sinks.tables import write_table
+from nearloci.sinks.tsv import write_tsv, write_tsv_files
 from nearloci.sources.named_files import with_checksums
 from tests.support import bag, delivered, files_in, frame
 from tests.test_redeliveries import calls, results
@@ -104,3 +106,27 @@ def test_a_folder_without_a_manifest_is_refused_but_an_empty_export_is_not(spark
         verify_output(spark, str(tmp_path))
     export_proteins(frame(spark, [], PROTEINS), str(tmp_path))
     assert verify_output(spark, str(tmp_path)).isEmpty()
+
+
+def test_sealed_results_are_verified_until_a_run_replaces_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifests, "STRETCH_BYTES", 100)
+    rows, output = spark.range(200, numPartitions=2), str(tmp_path)
+    write_tsv(rows, f"{output}/one.tsv", ["id"], single_file=True)
+    write_tsv(rows, f"{output}/parts.tsv")
+    for name in ("table", "unfinished"):
+        write_table(rows, f"{output}/{name}")
+    (tmp_path / "unfinished/_SUCCESS").unlink()
+    (tmp_path / "theirs.tsv").write_text("keep")
+    assert seal_results(spark, output) == ["one.tsv", "parts.tsv", "table"]
+    assert bag(verify_output(spark, output).select("status")) == {("sound",): 6}
+
+    flip(tmp_path / "one.tsv", 250, keep_time=True)
+    max(tmp_path.glob("parts.tsv/part-*")).unlink()
+    assert seal_results(spark, output) == []
+    faults = verify_output(spark, output).where("status != 'sound'").select("owner", "status", "damaged_from")
+    assert bag(faults) == bag([("one.tsv", "changed", 200), ("parts.tsv", "missing", None)])
+
+    write_tsv(spark.range(3), f"{output}/one.tsv", single_file=True)
+    write_tsv(spark.range(3), f"{output}/parts.tsv")
+    assert bag(verify_output(spark, output).select("owner", "status")) == {("table", "sound"): 2}
+    assert seal_results(spark, output) == ["one.tsv", "parts.tsv"]
