@@ -16,11 +16,13 @@ from nearloci.plans.operons import (
     find_operons_from_tool_output,
     find_operons_from_tsv,
 )
-from nearloci.plans.verification import DAMAGES, verify_output
+from nearloci.plans.verification import DAMAGES, seal_results, verify_output
+from nearloci.plans.withdrawals import withdraw_absent, withdraw_genomes
 from nearloci.schemas import CUTOFFS
 from nearloci.session import build_session
 from nearloci.sinks.profiles import join_profile_files
 from nearloci.sinks.tsv import write_tsv
+from nearloci.sources.fasta import latest_per_genome
 from nearloci.sources.files import FolderFiles
 from nearloci.sources.tsv import read_tsv
 
@@ -41,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--best-per", choices=BEST_HIT_SCOPES, help="keep only the best hits before measuring")
     shared.add_argument("--no-drawings", action="store_true", help="write the gene maps only as a table, not as SVG")
     shared.add_argument("--single-files", action="store_true", help="write each summary as one file, not in parts")
+    shared.add_argument("--seal", action="store_true", help="record checksums of the summaries too, for verify")
 
     parser = argparse.ArgumentParser(prog="nearloci", description="Find genes that lie together in many genomes.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -51,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
     genomes.add_argument("--caller", choices=GENE_CALLERS, default="self_trained", help="default: %(default)s")
     genomes.add_argument("--cutoffs", help="TSV of query_name and min_score, for the faster ungapped search")
     genomes.add_argument("--library-name", help="for the hit tables; default: the one profile file's stem, or --name")
+    genomes.add_argument("--withdraw-absent", action="store_true", help="retire the files of genomes that aren't given")
 
     tools = commands.add_parser("from-tool-output", parents=[shared], help="analyse outside gene calls and hits")
     tools.add_argument("--proteins", **paths, help="protein FASTA files with coordinates in their headers")
@@ -67,9 +71,21 @@ def build_parser() -> argparse.ArgumentParser:
     verify.add_argument("--output", required=True, help="the folder of an earlier run, or a copy of it")
     verify.add_argument("--quick", action="store_true", help="trust the files whose length and time are as recorded")
     verify.add_argument("--report", metavar="PATH", help="TSV file for the files that are not sound")
+
+    withdraw = commands.add_parser("withdraw", help="retire the files of some genomes; the next run redoes the summary")
+    withdraw.add_argument("--output", required=True, help="the folder of an earlier run")
+    withdraw.add_argument("names", nargs="+", metavar="GENOME")
     return parser
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the number of files retired for each genome, so that a mistyped name shows."""
+    genomes = spark.createDataFrame([(name,) for name in args.names], "genome string")
+    counts = dict(withdraw_genomes(genomes, args.output).groupBy("genome").count().collect())
+    for name in dict.fromkeys(args.names):
+        print(f"{name}: {counts.get(name, 0)} files retired")
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the number of files of each status, and exit with 1 if any is damaged."""
     files = verify_output(spark, args.output, read_all=not args.quick)
@@ -91,6 +107,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "verify":
         return _verify(build_session(), args)
+    if args.command == "withdraw":
+        return _withdraw(build_session(), args)
     try:
         choices = {"draw": not args.no_drawings, "single_files": args.single_files}
         settings = OperonSettings(args.name, args.anchor, args.threshold, args.best_per, **choices)
@@ -106,6 +124,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         summary = search_genomes(genomes, profiles, cutoffs, *rest, args.caller, args.library_name or only_stem)
         if only_stem is None and not settings.single_files:
             join_profile_files(profiles, settings.library_path(args.output))
+        if args.withdraw_absent:
+            withdraw_absent(latest_per_genome(genomes), args.output)
     elif args.command == "from-tool-output":
         inputs = FolderFiles(spark, args.proteins), FolderFiles(spark, args.results)
         summary = find_operons_from_tool_output(*inputs, *rest)
@@ -113,4 +133,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         summary = find_operons_from_merged(args.hits, args.orfs, *rest)
     else:
         summary = find_operons_from_tsv(FolderFiles(spark, args.tables), *rest)
+    if args.seal:
+        seal_results(spark, args.output)
     print(f"{summary.count()} hits kept in {settings.result_path(args.output, 'filtered_summary.tsv')}")

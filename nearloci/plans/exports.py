@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.names import file_for, file_name, key_of_file
+from nearloci.operators.deliveries import validate_tool_output
 from nearloci.operators.families import protein_families
 from nearloci.operators.multiple_alignment import align_operons, build_profiles, by_position
 from nearloci.operators.neighborhoods import cluster_proteins, cluster_regions
@@ -16,6 +17,7 @@ from nearloci.plans.hit_search import convert_hit_tables
 from nearloci.plans.operons import GATHERED_ORFS, OperonSettings, find_operons, metadata_table
 from nearloci.plans.stages import FinishedStage
 from nearloci.plans.verification import verify_output
+from nearloci.plans.withdrawals import withdraw_genomes
 from nearloci.schemas import GENOME_HITS, HIT_FIELDS, ORFS, PROTEIN, SCAFFOLD
 from nearloci.session import run_together
 from nearloci.sinks.fasta import on_one_line, record_text, write_fasta
@@ -80,6 +82,18 @@ def verify_exchange_files(protein_files: TextFiles, hit_files: TextFiles, output
     return verify_output(protein_files.spark, output)
 
 
+def withdraw_unfinished_genomes(protein_files: TextFiles, hit_files: TextFiles, output: str) -> DataFrame:
+    """Bring the exchange files up to date, then withdraw each genome for which a search result was cut short.
+
+    Such a genome's hit table looks whole, so its reader would take the genes that were never searched for as absent.
+    Returns the ``file_name``, ``owner``, ``status`` and ``n_bytes`` of the verified files and the ``withdrawn`` ones.
+    """
+    _convert_tool_output(protein_files, hit_files, output)
+    withdrawn = withdraw_genomes(validate_tool_output(protein_files, hit_files).where("n_unfinished > 0"), output)
+    left = verify_output(protein_files.spark, output, read_all=False).select("file_name", "owner", "status", "n_bytes")
+    return left.union(withdrawn.selectExpr("file_name", "owner", "'withdrawn'", "n_bytes"))
+
+
 def export_run_files(
     protein_files: TextFiles,
     hit_files: TextFiles,

@@ -1,6 +1,6 @@
 """From FASTA files to sequence tables, protein files and ORF tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from nearloci.operators import genes
 from nearloci.operators.self_training import call_self_trained
@@ -20,6 +20,14 @@ from nearloci.workspace import materialize
 GENE_CALLERS = {"six_frame": genes.call_six_frames, "self_trained": call_self_trained}
 
 
+def calling_stage(spark: SparkSession, output: str) -> Stage:
+    return Stage(spark, output, "genes", ["genome"], PROTEIN_FILES, ORF_TABLES)
+
+
+def catalog_stage(spark: SparkSession, output: str) -> Stage:
+    return Stage(spark, output, "catalog", ["genome"], PROTEIN_FILES, ORF_TABLES)
+
+
 def load_sequences(genome_files: TextFiles, output: str) -> DataFrame:
     """Store the records of each genome's current file as the table ``sequences``."""
     records = fasta.fasta_records(fasta.current_fasta(genome_files))
@@ -55,7 +63,7 @@ def predict_genes(
         called = store_genes(genome_files.only(todo), change, caller, min_bases)
         return _export(todo, called, called, ["scaffold", "protein_id"], output)
 
-    stage = Stage(genome_files.spark, output, "genes", ["genome"], PROTEIN_FILES, ORF_TABLES)
+    stage = calling_stage(genome_files.spark, output)
     config_hash = settings_hash({"caller": caller, "min_bases": min_bases})
     return stage.run(fasta.latest_per_genome(genome_files), config_hash, work)
 
@@ -76,7 +84,7 @@ def catalog_orfs(protein_files: TextFiles, output: str) -> FinishedStage:
         change.write("quarantine", fasta.invalid_gene_calls(headers))
         return _export(todo, calls, fasta.spelt_gene_calls(headers), ["record_no"], output)
 
-    stage = Stage(protein_files.spark, output, "catalog", ["genome"], PROTEIN_FILES, ORF_TABLES)
+    stage = catalog_stage(protein_files.spark, output)
     return stage.run(fasta.latest_per_genome(protein_files), settings_hash({}), work)
 
 

@@ -77,10 +77,18 @@ def withdraw_outdated_hits(inputs: DataFrame, output: str, but_not: Collection[s
     Genes that are called anew get the names of the former ones, so such hits would fall on the wrong genes. The next
     search with one of those libraries finds its genomes unfinished.
     """
-    spark = inputs.sparkSession
+    stages = search_stages(inputs.sparkSession, output, but_not)
+    run_together(inputs.sparkSession, *(partial(stage.withdraw_outdated, inputs) for stage in stages))
+
+
+def search_stages(spark: SparkSession, output: str, but_not: Collection[str] = ()) -> list[Stage]:
+    """The stage of each library that has been searched with in an output folder."""
     libraries = {unquote(name.removesuffix("%")) for name in SharedPath(spark, f"{output}/stages/hits").children()}
-    stages = (_stage_of(spark, library, output) for library in libraries - set(but_not))
-    run_together(spark, *(partial(stage.withdraw_outdated, inputs) for stage in stages))
+    return [_stage_of(spark, library, output) for library in sorted(libraries - set(but_not))]
+
+
+def conversion_stage(spark: SparkSession, output: str) -> Stage:
+    return Stage(spark, output, "converted_hits", ["genome", "library"], CONVERTED_HITS)
 
 
 def _stage_of(spark: SparkSession, library: str, output: str) -> Stage:
@@ -130,7 +138,7 @@ def convert_hit_tables(hit_files: TextFiles, output: str) -> FinishedStage:
         )
         return [manifest]
 
-    stage = Stage(hit_files.spark, output, "converted_hits", ["genome", "library"], CONVERTED_HITS)
+    stage = conversion_stage(hit_files.spark, output)
     return stage.run(hit_tables.latest_per_library(hit_files), settings_hash({}), work)
 
 

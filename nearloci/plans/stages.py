@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearloci.plans.exchange import ExchangeFiles
-from nearloci.sinks.manifests import MANIFEST, damaged_files, retire_files
+from nearloci.sinks.manifests import MANIFEST, damaged_files, refuse_foreign_files, retire_files
 from nearloci.sinks.store import Change, KeyedStore
 from nearloci.workspace import SharedPath, materialize
 
@@ -74,14 +74,15 @@ class Stage:
 
     def __init__(self, spark: SparkSession, output: str, name: str, keys: Sequence[str], *kinds: ExchangeFiles):
         self.store = KeyedStore(spark, f"{output}/stages/{name}", keys)
-        self._output, self._keys, self._kinds = output, list(keys), kinds
+        self.name, self._output, self._keys, self._kinds = name, output, list(keys), kinds
 
     def run(self, inputs: DataFrame, config_hash: str, work: Work) -> FinishedStage:
         """Call ``work`` on the inputs that aren't finished under ``config_hash``.
 
         ``inputs`` has a row per key, whose ``file_path`` and other columns tell one delivery from another. Only after
         ``work`` returns do they count as finished, even the ones that gave no rows. Whatever a stopped run had begun
-        is done again, and so is an input whose file was lost, cut short or edited. Other keys keep what they have.
+        is done again, and so is an input whose file was lost, cut short or edited; what is left of it is retired.
+        Other keys keep what they have. If someone else's file is in the way, an error is raised before any work.
         """
         todo = inputs.withColumn("config_hash", F.lit(config_hash))
         if begun := self.store.abandoned_entries(todo.schema):
@@ -90,10 +91,11 @@ class Stage:
             self._finish(todo, work)
             return FinishedStage(self.store, None)
 
-        damaged = damaged_files(self.store.read(_FILES, inputs), self._output)
+        damaged = materialize(damaged_files(self.store.read(_FILES, inputs), self._output))
         finished = self.store.entries().join(damaged, self._keys, "left_anti")
         todo = materialize(todo.subtract(finished.select(*todo.columns)))
         if not todo.isEmpty():
+            retire_files(damaged, self._output)
             self._finish(todo, work)
         return FinishedStage(self.store, inputs)
 
@@ -109,14 +111,37 @@ class Stage:
             if set(finished.columns) != set(schema.names):
                 return
             outdated.append(finished.select(*inputs.columns).subtract(inputs).withColumn("config_hash", F.lit("")))
-        if outdated and not (entries := materialize(reduce(DataFrame.unionByName, outdated))).isEmpty():
+        self._withdraw_all(outdated)
+
+    def withdraw(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Take back the keys whose rows ``choose`` keeps, and whatever a stopped run has left, files included.
+
+        Returns the manifest of the chosen keys' files, or None if the stage has never finished anything.
+        """
+        if self.store.is_empty():
+            naming = StructType.fromDDL(", ".join(f"{name} string" for name in (*self._keys, "file_path")))
+            return self._withdraw_all(self.store.abandoned_entries(naming))
+        finished, files = self.store.entries().where("config_hash IS NOT NULL"), self.store.read(_FILES)
+        self._withdraw_all([choose(finished), *self.store.abandoned_entries(finished.schema)])
+        return choose(files)
+
+    def _withdraw_all(self, parts: Sequence[DataFrame]) -> None:
+        if parts and not (entries := materialize(reduce(DataFrame.unionByName, parts))).isEmpty():
             self._withdraw(entries)
 
     def _names(self, entries: DataFrame) -> DataFrame:
         return entries.select(*self._keys, F.explode(F.array([kind.path() for kind in self._kinds])).alias("file_name"))
 
+    def _check_names(self, todo: DataFrame) -> None:
+        if not self.store.is_empty():
+            unrecorded = self._names(todo).join(self.store.read(_FILES, todo), "file_name", "left_anti")
+            refuse_foreign_files(unrecorded, self._output)
+        elif any(SharedPath(self.store.spark, f"{self._output}/{kind.folder}").exists() for kind in self._kinds):
+            refuse_foreign_files(self._names(todo), self._output)
+
     def _finish(self, todo: DataFrame, work: Work) -> None:
         """The entries are written first: they tell a later run which files this one may have left."""
+        self._check_names(todo)
         change = self.store.begin()
         todo = change.write_entries(todo)
         manifests = (

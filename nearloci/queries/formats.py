@@ -83,6 +83,12 @@ def verify_exchange_files(spark: SparkSession, folder: str) -> DataFrame:
     return exports.verify_exchange_files(data.protein_files, data.hit_files, data.output)
 
 
+def withdraw_unfinished_genomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the genomes whose search was cut short out of the exchange files; a row for each file, kept or withdrawn."""
+    data = Analysis(spark, folder)
+    return exports.withdraw_unfinished_genomes(data.protein_files, data.hit_files, data.output)
+
+
 def export_run_files(spark: SparkSession, folder: str) -> DataFrame:
     """Hand over a run's library, ORFs, hits and filtered summary as one plain file each; the result is their lines.
 
