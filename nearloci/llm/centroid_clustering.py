@@ -18,6 +18,7 @@ from nearloci.workspace import materialize
 MAX_CENTROID_VALUES = 1 << 22
 # How many numbers a task's working arrays hold.
 VALUES_AT_ONCE = 1 << 18
+CACHED_VALUES = 1 << 15
 
 _FAR = np.iinfo(np.int64).max
 
@@ -26,9 +27,11 @@ class CentroidLists:
     """Centroids, listed once for each dimension in the order of their value there."""
 
     def __init__(self, centroids: np.ndarray):
-        self._centroids = centroids
-        self._numbers = np.argsort(centroids, axis=0, kind="stable")
-        self._values = np.take_along_axis(centroids, self._numbers, axis=0)
+        self._shape, self._largest = centroids.shape, int(np.abs(centroids).max(initial=0))
+        numbers = np.argsort(centroids.T, axis=1, kind="stable")
+        self._values = np.take_along_axis(centroids.T, numbers, axis=1)
+        self._numbers = np.pad(numbers, ((0, 0), (1, 1))).ravel()
+        self._by_type = {kind: (centroids.astype(kind), _fenced(self._values, kind)) for kind in (np.int32, np.int64)}
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's nearest centroid, the squared distance to it, and how many centroids had to be measured.
@@ -36,43 +39,54 @@ class CentroidLists:
         Every list is walked outward from the vector's own value, and each centroid met is measured exactly. One that
         has not been met lies beyond the frontier of every list, so the frontier's squared gaps add up to a bound on
         its distance. The walk stops when that bound is strictly above the best distance; at equality a centroid with
-        a smaller number could still tie.
+        a smaller number could still tie. The arithmetic is done in 32 bits where no sum can exceed them.
         """
-        n_centroids, n_dimensions = self._centroids.shape
-        dimensions, walking = np.arange(n_dimensions), np.arange(len(vectors))
-        nearest, best = np.zeros(len(vectors), np.int64), np.full(len(vectors), _FAR)
-        is_measured, n_measured = np.zeros((len(vectors), n_centroids), bool), np.zeros(len(vectors), np.int64)
-        above = np.column_stack([self._values[:, at].searchsorted(vectors[:, at]) for at in dimensions])
+        n_centroids, n_dimensions = self._shape
+        widest_gap = self._largest + int(np.abs(vectors).max(initial=0))
+        kind = np.int32 if n_dimensions * widest_gap**2 < 2**31 else np.int64
+        (centroids, values), vectors = self._by_type[kind], vectors.astype(kind)
+
+        distances, best = np.full(len(vectors) * n_centroids, _FAR), np.full(len(vectors), _FAR)
+        walking, n_measured = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
+        above = np.column_stack([listed.searchsorted(own) for listed, own in zip(self._values, vectors.T)])
+        above += np.arange(n_dimensions) * (n_centroids + 2) + 1
 
         for n_steps in range(n_centroids):
-            below = above - n_steps - 1
-            gap_below = vectors[walking] - self._values[below.clip(min=0), dimensions]
-            gap_above = self._values[above.clip(max=n_centroids - 1), dimensions] - vectors[walking]
-            goes_up = (below < 0) | ((above < n_centroids) & (gap_above < gap_below))
-            threshold = _squared_norms(np.where(goes_up, gap_above, gap_below))
+            own = vectors[walking]
+            gap_below, gap_above = own - values.take(above - n_steps - 1), values.take(above) - own
+            threshold = _squared_norms(np.minimum(gap_below, gap_above))
             is_open = (threshold <= best[walking]) & (n_measured[walking] < n_centroids)
-            met = np.sort(self._numbers[np.where(goes_up, above, below)[is_open], dimensions], axis=1)
-            walking, above = walking[is_open], (above + goes_up)[is_open]
+            walking, above, goes_up = walking[is_open], above[is_open], (gap_above < gap_below)[is_open]
             if not len(walking):
                 break
-
-            is_new = ~is_measured[walking[:, None], met] & (np.diff(met, axis=1, prepend=-1) > 0)
-            is_measured[walking[:, None], met] = True
-            n_measured[walking] += is_new.sum(axis=1)
-            distances = self._measure(vectors[walking], met, is_new)
-            numbers, least = met[np.arange(len(met)), distances.argmin(axis=1)], distances.min(axis=1)
-            is_better = (least < best[walking]) | ((least == best[walking]) & (numbers < nearest[walking]))
-            nearest[walking[is_better]], best[walking[is_better]] = numbers[is_better], least[is_better]
-
-        return nearest, best, n_measured
-
-    def _measure(self, vectors: np.ndarray, numbers: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
-        """The squared distances from each vector to the wanted centroids in its row of ``numbers``."""
-        distances, cells = np.full(numbers.shape, _FAR), np.argwhere(is_wanted)
-        for block in np.array_split(cells, len(cells) * vectors.shape[1] // VALUES_AT_ONCE + 1):
-            rows, places = block.T
-            distances[rows, places] = _squared_norms(vectors[rows] - self._centroids[numbers[rows, places]])
-        return distances
+            met = (self._numbers.take(above - ~goes_up * (n_steps + 1)) + walking[:, None] * n_centroids).ravel()
+            above += goes_up
+
+            # Several lists may meet a centroid at once. Each signs its cell, and the one that stays measures it.
+            met = met.compress(distances.take(met) == _FAR)
+            distances[met] = signatures = np.arange(len(met))
+            met = met.compress(distances.take(met) == signatures)
+            rows = met // n_centroids
+            distances[met] = _distances(vectors, rows, centroids, met - rows * n_centroids)
+            np.minimum.at(best, rows, distances[met])
+            n_measured += np.bincount(rows, minlength=len(vectors))
+
+        return distances.reshape(len(vectors), n_centroids).argmin(axis=1), best, n_measured
+
+
+def _fenced(lists: np.ndarray, kind: type) -> np.ndarray:
+    """The lists end to end, each between two values so remote that no walk steps onto them."""
+    remote = np.iinfo(kind).max // 2
+    return np.pad(lists.astype(kind), ((0, 0), (1, 1)), constant_values=(-remote, remote)).ravel()
+
+
+def _distances(vectors: np.ndarray, rows: np.ndarray, centroids: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The squared distance of each listed vector from the centroid listed beside it, in blocks that fit a cache."""
+    distances, n_pairs = np.empty(len(rows), np.int64), CACHED_VALUES // vectors.shape[1] + 1
+    for first in range(0, len(rows), n_pairs):
+        pairs = slice(first, first + n_pairs)
+        distances[pairs] = _squared_norms(vectors.take(rows[pairs], axis=0) - centroids.take(numbers[pairs], axis=0))
+    return distances
 
 
 def _squared_norms(rows: np.ndarray) -> np.ndarray:

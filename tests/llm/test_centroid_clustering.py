@@ -42,6 +42,14 @@ def test_the_walk_finds_the_nearest_centroid_and_the_first_of_equals(data, n_dim
     assert list(zip(nearest, distances)) == [plain_nearest(vector, centroids) for vector in vectors]
 
 
+@pytest.mark.parametrize("largest", [2896, 2897, 2**27 - 1])
+def test_distances_are_exact_on_both_sides_of_the_limit_of_32_bits(largest):
+    centroids = np.array([[largest] * 64, [largest] * 63 + [largest - 1], [largest] * 64])
+    vectors = np.array([[-largest] * 64, [largest] * 64, [largest, -largest] * 32])
+    nearest, distances, _ = CentroidLists(centroids).nearest(vectors)
+    assert list(zip(nearest, distances)) == [plain_nearest(vector, centroids.tolist()) for vector in vectors.tolist()]
+
+
 def test_the_walk_goes_on_while_the_threshold_only_equals_the_best_distance():
     nearest, distances, n_measured = CentroidLists(np.array([[2], [-2], [9], [-9]])).nearest(np.array([[0]]))
     assert (nearest[0], distances[0], n_measured[0]) == (0, 4, 2)
