@@ -8,12 +8,13 @@ from nearloci.plans.gene_calls import catalog_orfs, predict_genes
 from nearloci.plans.genome_search import search_genomes
 from nearloci.plans.hit_search import convert_hit_tables
 from nearloci.plans.operons import find_operons_from_tsv
+from nearloci.plans.verification import verify_output
 from nearloci.plans.withdrawals import withdraw_absent, withdraw_genomes
 from nearloci.schemas import PROTEINS
 from nearloci.sources.files import FolderFiles
-from tests.support import bag, delivered, files_in, frame
+from tests.support import bag, delivered, files_in, frame, profile_text
 from tests.test_redeliveries import calls, names_in, results
-from tests.test_reruns import SETTINGS, genome, library, stop_before_commit, versions
+from tests.test_reruns import MOTIFS, SETTINGS, genome, library, stop_before_commit, versions
 
 
 def listed(spark, *names):
@@ -48,6 +49,25 @@ def test_the_command_takes_all_libraries_and_the_genome_can_come_back(spark, tmp
     assert names_in(tmp_path, "proteins") == ["g_cleaned.faa", "h_cleaned.faa"]
 
 
+def test_one_command_leaves_a_sealed_folder_of_exactly_its_genomes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    inputs = {
+        "genomes": ("g.fna", genome("A", "A")),
+        "profiles": ("A.hmm", profile_text("A", MOTIFS["A"])),
+        "cutoffs": ("cutoffs.tsv", "query_name\tmin_score\nA\t40\n"),
+        "metadata": ("genes.tsv", "hmm_name\tgene\tcolor\nA\tgeneA\tred\n"),
+    }
+    arguments = ["from-genomes", f"--output={tmp_path}/out", "--name=demo", "--caller=six_frame", "--no-drawings"]
+    for option, (name, text) in inputs.items():
+        (tmp_path / name).write_text(text)
+        arguments.append(f"--{option}={tmp_path}/{name}")
+    catalog(spark, tmp_path / "out", "gone")
+    cli.main([*arguments, "--withdraw-absent", "--seal"])
+    files = verify_output(spark, f"{tmp_path}/out").collect()
+    assert {file.status for file in files} == {"sound"} and names_in(tmp_path / "out", "proteins") == ["g_cleaned.faa"]
+    assert {"demo_filtered_summary.tsv", "demo_gene_maps", "orf_summary.tsv"} < {file.owner for file in files}
+
+
 def test_a_withdrawal_clears_up_after_a_stopped_run_and_after_itself(spark, tmp_path, monkeypatch):
     def withdraw():
         return withdraw_genomes(listed(spark, "g"), str(tmp_path)).count()
