@@ -3,12 +3,14 @@
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nearloci.kernels.postings import LISTS, PACKS, holder_lists, pack_postings
 from nearloci.kernels.sets import label_components
 from nearloci.operators.joins import join_aggregate, join_in_blocks
 from nearloci.session import run_together, task_count
@@ -17,6 +19,10 @@ from nearloci.workspace import materialize
 MAX_EDGES_IN_ONE_TASK = 2_000_000
 MAX_SUBSETS = 1200
 MAX_PIVOT_ROUNDS = 4
+# A token is rare if at most this many sets hold it, and common otherwise.
+MAX_RARE_HOLDERS = 32
+BUCKET_TOKENS = 1_000_000
+BUCKETS_PER_TASK = 16
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -60,12 +66,15 @@ def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFra
 def similar_set_components(sets: DataFrame, min_jaccard: Fraction, parts: DataFrame | None = None) -> DataFrame:
     """Group sets by single linkage at a Jaccard index of at least ``min_jaccard``, exactly.
 
-    ``sets``, which is read twice, has a unique ``id`` and ``tokens``, an array without repeats. ``parts`` has
+    ``sets``, read several times, has a unique integer ``id`` and ``tokens``, an array without repeats. ``parts`` has
     further sets, each as the union of any number of such rows with one ``id``. Returns ``node`` and
     ``component`` for at least the sets that have a partner; see :func:`with_component`.
 
-    Two similar sets must share one of their rarest tokens (Xiao et al., "Efficient similarity joins for
-    near duplicate detection", 2008). A family of near copies still shares those, so its pairs are never
+    Rare tokens are counted for every pair of their holders, which takes a bounded number of steps for each and
+    settles all sets without common tokens. A pair that its common tokens could still tip is compared on those.
+
+    That leaves the pairs with only common tokens between them. If similar, they share one of the rarest (Xiao et al.,
+    "Efficient similarity joins for near duplicate detection", 2008). The pairs of a large family of near copies are not
     listed. Each set is first compared with one pivot per token, which joins up such families in linear time.
     That is repeated with other pivots until nothing merges, ``MAX_PIVOT_ROUNDS`` times at most. Then a set is
     compared with all holders of a token that are still in another component. Where many of those remain,
@@ -81,39 +90,55 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction, parts: DataFr
         """SQL for: this overlap makes sets of these sizes similar."""
         return f"{top + bottom}L * {overlap} >= {top}L * ({size} + {other_size})"
 
-    def components_of(candidates: DataFrame) -> DataFrame:
+    def verified(candidates: DataFrame, n_rare: str = "0") -> DataFrame:
         """Link ``a`` to ``b`` wherever the sets ``id`` and ``other`` turn out to be similar."""
-        return connected_components(
-            candidates.select("id", "other", "a", "b")
+        return (
+            candidates.selectExpr("id", "other", "a", "b", f"{n_rare} AS n_rare")
             .distinct()
             .repartition(task_count(sets.sparkSession))
-            .join(shared.toDF("other", "other_size", "other_tokens"), "other")
-            .join(shared, "id")
-            .where(enough("size(array_intersect(tokens, other_tokens))", "size", "other_size"))
+            .join(common.toDF("other", "other_size", "other_tokens"), "other")
+            .join(common, "id")
+            .where(enough("(n_rare + size(array_intersect(tokens, other_tokens)))", "size", "other_size"))
         )
 
+    def merged(labels: DataFrame, components: DataFrame) -> DataFrame:
+        grouped = with_component(labels.withColumnRenamed("component", "group"), "group", components)
+        return grouped.select("node", "component")
+
+    sizes, overlaps, common = _shared_tokens(sets, parts)
+    pairs = materialize(
+        overlaps.join(sizes, "id")
+        .where(may_link("(n_rare + n_common)"))
+        .join(sizes.toDF("other", "other_size", "other_common"), "other")
+        .where(enough("(n_rare + least(n_common, other_common))", "size", "other_size"))
+        .selectExpr("id", "other", "n_rare", f"{enough('n_rare', 'size', 'other_size')} AS is_link")
+    )
+    labels = connected_components(pairs.where("is_link").selectExpr("id AS a", "other AS b"))
+    if common.isEmpty():
+        return labels
+
+    labels = labels.union(common.selectExpr("id AS node", "id AS component").join(labels, "node", "left_anti"))
+    doubtful = pairs.where("NOT is_link").join(labels.toDF("id", "a"), "id").join(labels.toDF("other", "b"), "other")
+    labels = materialize(merged(labels, connected_components(verified(doubtful.where("a != b"), "n_rare"))))
+
     # A set looks for partners no larger than itself. ``rest`` bounds their overlap if this is the rarest
     # token they share. The smaller partner needs more of its tokens, so it is filed under fewer.
-    shared = materialize(_shared_tokens(sets, parts).where(may_link("size(tokens)")))
+    shared = common.where(may_link("size(tokens)"))
     probes = shared.selectExpr("id", "size", "posexplode(tokens)").selectExpr("*", "col AS token", "pos + 1 AS rest")
     probes = probes.where(may_link("rest"))
     is_filed = enough("rest", "size", "size")
 
-    def merged(labels: DataFrame, components: DataFrame) -> DataFrame:
-        grouped = with_component(labels.withColumnRenamed("component", "group"), "group", components)
-        return grouped.select("node", "component")
-
-    labels = shared.selectExpr("id AS node", "id AS component")
     for round_no in range(MAX_PIVOT_ROUNDS):
-        labelled = with_component(probes, "id", labels) if round_no else probes.withColumn("component", F.col("id"))
+        labelled = with_component(probes, "id", labels)
         draw = f"xxhash64(id, {round_no})" if round_no else "size"
         pivot = F.expr(f"min(struct({draw} AS draw, id, size, component)) AS pivot")
         pivots = labelled.where(is_filed).groupBy("token").agg(pivot)
-        components = components_of(
+        candidates = (
             join_aggregate(labelled, pivots, ["token"])
             .where(f"component != pivot.component AND {enough('rest', 'size', 'pivot.size')}")
             .selectExpr("id", "pivot.id AS other", "component AS a", "pivot.component AS b")
         )
+        components = connected_components(verified(candidates))
         if components.isEmpty():
             break
         labels = materialize(merged(labels, components))
@@ -126,27 +151,57 @@ def similar_set_components(sets: DataFrame, min_jaccard: Fraction, parts: DataFr
     hopeful = join_in_blocks(probes, "id", materialize(groups), "b", ["token"]).where(
         f"a != b AND least_size <= size AND {enough('least(rest, most_rest)', 'size', 'least_size')}"
     )
-    components = components_of(
+    candidates = (
         join_in_blocks(hopeful, "id", holders, "other", ["token", "b"])
         .where("other_size < size OR (other_size = size AND other < id)")
         .where(enough("least(rest, other_rest)", "size", "other_size"))
     )
-    return merged(labels, components)
+    return merged(labels, connected_components(verified(candidates)))
+
 
+def _shared_tokens(sets: DataFrame, parts: DataFrame | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the sets have in common, from a single shuffle of their tokens.
 
-def _shared_tokens(sets: DataFrame, parts: DataFrame | None) -> DataFrame:
-    """Each set's ``size``, and those of its ``tokens`` that another set has too, the commonest first."""
-    postings = sets.selectExpr("id", "size(tokens) AS size", "explode(tokens) AS token")
+    Returns:
+        Each set's ``size`` and ``n_common``; ``n_rare`` for each ``id`` and ``other`` that share rare tokens; and the
+        ``size`` and common ``tokens``, the commonest first, of each set that has any.
+    """
+    rows = sets.selectExpr("bigint(id) AS id", "tokens")
     if parts is not None:
         united = materialize(parts.selectExpr("id", "explode(tokens) AS token").distinct())
-        sizes = united.groupBy("id").agg(F.count("*").cast("int").alias("size"))
-        postings = postings.unionByName(join_aggregate(united, sizes, ["id"]))
-    frequencies = postings.groupBy("token").count().where("count > 1")
-    return (
-        join_aggregate(postings, frequencies.hint("shuffle_hash"), ["token"])
-        .groupBy("id", "size")
-        .agg(F.expr("sort_array(collect_list(struct(count, token)), false).token AS tokens"))
+        rows = rows.union(united.selectExpr("id", "array(token)"))
+    sizes = materialize(rows.groupBy("id").agg(F.expr("sum(array_size(tokens)) AS size")))
+    n_buckets = (sizes.agg(F.sum("size")).first()[0] or 0) // BUCKET_TOKENS + 1
+    n_tasks, max_holders = max(task_count(sets.sparkSession), n_buckets // BUCKETS_PER_TASK), MAX_RARE_HOLDERS
+
+    packs = _with_integer_tokens(rows).mapInArrow(partial(pack_postings, n_buckets=n_buckets), PACKS)
+    buckets = packs.repartition(n_tasks, "bucket").groupBy("bucket")
+    lists = materialize(buckets.applyInArrow(lambda bucket: holder_lists(bucket, max_holders), LISTS))
+
+    # Dealt by their least holder, a family's lists meet in few tasks, which add up its pairs before the shuffle.
+    overlaps = (
+        lists.where("token IS NULL")
+        .selectExpr("sort_array(holders) AS holders")
+        .repartition(n_tasks, F.col("holders")[0])
+        .selectExpr("holders", "posexplode(holders) AS (place, id)")
+        .selectExpr("id", "explode(slice(holders, 1, place)) AS other")
+        .groupBy("id", "other")
+        .agg(F.count("*").alias("n_rare"))
     )
+    postings = lists.where("token IS NOT NULL").selectExpr("token", "count", "explode(holders) AS id")
+    tokens = F.expr("sort_array(collect_list(struct(count, token)), false).token AS tokens")
+    common = materialize(sizes.join(postings.groupBy("id").agg(tokens), "id"))
+    counted = sizes.join(common.selectExpr("id", "size(tokens) AS n_common"), "id", "left")
+    return counted.fillna({"n_common": 0}), overlaps, common
+
+
+def _with_integer_tokens(rows: DataFrame) -> DataFrame:
+    """Tokens of any other kind are numbered, and then get a row each."""
+    if dict(rows.dtypes)["tokens"] == "array<bigint>":
+        return rows
+    postings = rows.selectExpr("id", "explode(tokens) AS token")
+    numbers = materialize(postings.select("token").distinct().withColumn("number", F.monotonically_increasing_id()))
+    return postings.join(numbers, "token").selectExpr("id", "array(number) AS tokens")
 
 
 def near_equal_set_components(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from nearloci.kernels.arrays import RESIDUES
+from nearloci.operators import components
 from nearloci.operators.components import (
     connected_components,
     near_equal_set_components,
@@ -19,7 +20,8 @@ from nearloci.operators.families import nearest_genomes, orderings_for, protein_
 from nearloci.operators.itemsets import frequent_gene_sets
 from nearloci.queries.patterns import approx_nearest_genomes
 from nearloci.schemas import PROTEINS, RAW_HITS
-from tests.support import bag, frame, stated
+from tests.support import bag, frame, random_text, stated
+from tests.traffic import traffic
 
 
 def groups(labelled):
@@ -68,6 +70,36 @@ def test_a_large_family_just_below_the_threshold_equals_brute_force(spark):
     assert links and groups(labelled.collect()) == naive_components(links + [(i, i) for i, _ in sets])
 
 
+@pytest.mark.parametrize("max_rare_holders", [1, 4])
+def test_links_through_rare_common_and_mixed_tokens_are_all_found(spark, monkeypatch, max_rare_holders):
+    monkeypatch.setattr(components, "MAX_RARE_HOLDERS", max_rare_holders)
+    monkeypatch.setattr(components, "BUCKET_TOKENS", 300)
+    rng, sets = random.Random(11), [set()]
+    for _ in range(250):
+        inherited = {token for token in rng.choice(sets) if rng.random() < 0.66}
+        sets.append(inherited | {rng.randrange(-(2**63), 2**63) for _ in range(rng.choice([1, 2, 12]))})
+    numbered = list(enumerate(sets))
+    links = [(i, j) for (i, a), (j, b) in combinations(numbered, 2) if a & b and 2 * len(a & b) >= len(a | b)]
+    table = frame(spark, [(i, sorted(tokens)) for i, tokens in numbered], "id bigint, tokens array<bigint>")
+    labelled = with_component(table.select("id"), "id", similar_set_components(table, Fraction(1, 2)))
+    assert links and groups(labelled.collect()) == naive_components(links + [(i, i) for i, _ in numbered])
+
+
+def test_small_families_cost_a_few_shuffled_bytes_for_each_residue(spark):
+    # The proteins are made up: six variants of each ancestor.
+    rng = random.Random(12)
+    ancestors = [random_text(rng, RESIDUES, 400) for _ in range(100)]
+    rows = [
+        (f"g{family}", f"p{member}", "".join(rng.choice(RESIDUES) if rng.random() < 0.02 else one for one in ancestor))
+        for family, ancestor in enumerate(ancestors)
+        for member in range(6)
+    ]
+    with traffic(spark) as moved:
+        found = bag(protein_families(frame(spark, rows, PROTEINS), frame(spark, [], RAW_HITS)))
+    assert found == bag((genome, protein, genome, "p0", 6) for genome, protein, _ in rows)
+    assert 0 < moved["shuffled_bytes"] < 15 * 400 * len(rows)
+
+
 def test_a_protein_with_many_sequences_has_the_words_of_them_all(spark):
     rng = random.Random(10)
     pool = ["".join(rng.choices(RESIDUES, k=20)) for _ in range(400)]
