@@ -19,7 +19,7 @@ from nearloci.kernels.sets import distinct_words
 from nearloci.operators.annotate import annotate_by_operon
 from nearloci.operators.families import FAMILY, WORD_LENGTH
 from nearloci.operators.gapped import with_transitions
-from nearloci.operators.joins import join_aggregate, join_ranges
+from nearloci.operators.joins import join_aggregate, join_ranges, narrowed_to
 from nearloci.operators.named_operons import operon_completeness, operon_members
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
 from nearloci.operators.ranking import first_per_group
@@ -132,7 +132,8 @@ def build_profiles(families: DataFrame, proteins: DataFrame, min_members: int =
     """
     name = F.concat_ws("|", *map(F.url_encode, FAMILY)).alias("query_name")
     members = materialize(families.where(F.col("family_size") >= min_members).select("*", name))
-    blocks = _in_blocks(members.join(proteins, PROTEIN).withColumn("residues", prepared_residues("residues")))
+    sequences = members.join(narrowed_to(proteins, members, PROTEIN), PROTEIN)
+    blocks = _in_blocks(sequences.withColumn("residues", prepared_residues("residues")))
 
     def count(block: _Block) -> dict:
         paths = block.paths()

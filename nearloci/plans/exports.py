@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nearloci.functions.names import file_for, file_name, key_of_file
 from nearloci.operators.deliveries import validate_tool_output
 from nearloci.operators.families import protein_families
-from nearloci.operators.multiple_alignment import align_operons, build_profiles, by_position
+from nearloci.operators.multiple_alignment import align_operons, build_profiles
 from nearloci.operators.neighborhoods import cluster_proteins, cluster_regions
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
 from nearloci.plans.exchange import ORF_TABLES
@@ -22,12 +22,12 @@ from nearloci.schemas import GENOME_HITS, HIT_FIELDS, ORFS, PROTEIN, SCAFFOLD
 from nearloci.session import run_together
 from nearloci.sinks.fasta import on_one_line, record_text, write_fasta
 from nearloci.sinks.named_files import concatenate_files, write_files
-from nearloci.sinks.profiles import as_profile_text, join_profile_files, write_profiles
+from nearloci.sinks.profiles import join_profile_files, write_scored_profiles
 from nearloci.sinks.tsv import write_tsv_files
 from nearloci.sources import fasta, hit_tables
 from nearloci.sources.files import TextFiles
 from nearloci.sources.named_files import read_lines
-from nearloci.sources.profiles import MILLIBITS, read_profiles
+from nearloci.sources.profiles import read_profiles
 from nearloci.sources.tsv import header_line, read_exported_tsv
 from nearloci.workspace import materialize
 
@@ -166,6 +166,5 @@ def export_operon_alignments(
 def export_family_profiles(proteins: DataFrame, hits: DataFrame, output: str, min_members: int = 5) -> DataFrame:
     """Turn each family of unmatched proteins into a profile, and write them as the library ``family_profiles.hmm``."""
     profiles = materialize(build_profiles(protein_families(proteins, hits), proteins, min_members))
-    fitted = by_position(profiles).withColumn("score_bits", F.col("score") / MILLIBITS)
-    write_profiles(as_profile_text(fitted), f"{output}/family_profiles.hmm")
+    write_scored_profiles(profiles, f"{output}/family_profiles.hmm")
     return profiles

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearloci.functions.text import without_suffix
@@ -10,7 +10,7 @@ from nearloci.kernels.arrays import RESIDUES
 from nearloci.operators.joins import join_aggregate
 from nearloci.sinks.text import write_text
 from nearloci.sources.files import TextFiles
-from nearloci.sources.profiles import USUAL_TRANSITIONS
+from nearloci.sources.profiles import MILLIBITS, USUAL_TRANSITIONS
 from nearloci.workspace import materialize
 
 
@@ -33,14 +33,32 @@ def as_profile_text(fitted: DataFrame) -> DataFrame:
 
     They get the usual transitions, and as their trusted cutoffs ``min_score``, if there is such a column.
     """
-    cost = f"format_string('%.7f', ln({len(RESIDUES)}) - score_bits * ln(2))"
-    costs = F.expr(f"array_join(sort_array(collect_list(struct(residue, {cost} AS cost))).cost, ' ') AS costs")
+    costs = f"array_join(sort_array(collect_list(struct(residue, {_cost('score_bits')} AS cost))).cost, ' ') AS costs"
     profile = [name for name in ("query_name", "min_score") if name in fitted.columns]
-    cutoffs = "format_string('TC %.4f %.4f', min_score, min_score)" if "min_score" in profile else "NULL"
-    tags = f"'HMMER3/f', 'NAME ' || query_name, 'LENG ' || count(*), 'ALPH amino', {cutoffs}"
+    positions = fitted.groupBy(*profile, "pos").agg(F.expr(costs))
+    gathered = positions.groupBy(*profile).agg(F.expr("sort_array(collect_list(struct(pos, costs))) AS positions"))
+    return gathered.select(*profile, _text("positions", "size(positions)", "min_score" in profile).alias("text"))
 
+
+def write_scored_profiles(profiles: DataFrame, path: str) -> None:
+    """:func:`write_profiles` for rows with ``min_score``, and ``scores`` in millibits by position and residue.
+
+    Only the scores are sorted. The text, which is many times as large, is made by the task that writes it.
+    """
+    costs = f"array_join(transform(by_residue, score -> {_cost(f'score / {MILLIBITS}')}), ' ')"
+    positions = f"transform(scores, (by_residue, place) -> struct(place + 1 AS pos, {costs} AS costs))"
+    write_text(profiles, F.concat(_text(positions, "size(scores)", True), F.lit("\n//")), path, ["query_name"])
+
+
+def _cost(bits: str) -> str:
+    return f"format_string('%.7f', ln({len(RESIDUES)}) - {bits} * ln(2))"
+
+
+def _text(positions: str, n_positions: str, has_cutoff: bool) -> Column:
+    """A profile's text, from an array with the ``pos`` and the written ``costs`` of each position."""
+    cutoffs = "format_string('TC %.4f %.4f', min_score, min_score)" if has_cutoff else "NULL"
+    tags = f"'HMMER3/f', 'NAME ' || query_name, 'LENG ' || {n_positions}, 'ALPH amino', {cutoffs}"
     inserts, moves = " ".join([f"{math.log(len(RESIDUES)):.5f}"] * len(RESIDUES)), " ".join(map(str, USUAL_TRANSITIONS))
     opening = rf"'HMM {' '.join(RESIDUES)}\nm->m m->i m->d i->m i->i d->m d->d\n{inserts}\n{moves}'"
-    lines = rf"sort_array(collect_list(struct(pos, pos || ' ' || costs || '\n{inserts}\n{moves}' AS line))).line"
-    positions = fitted.groupBy(*profile, "pos").agg(costs)
-    return positions.groupBy(*profile).agg(F.expr(rf"concat_ws('\n', {tags}, {opening}, {lines}) AS text"))
+    lines = rf"transform({positions}, one -> one.pos || ' ' || one.costs || '\n{inserts}\n{moves}')"
+    return F.expr(rf"concat_ws('\n', {tags}, {opening}, {lines})")

@@ -12,10 +12,12 @@ from nearloci.operators.gapped import gapped_library, gapped_search
 from nearloci.plans.exports import export_family_profiles, export_operon_alignments
 from nearloci.queries import clusters, patterns
 from nearloci.schemas import PROFILE_METADATA, PROTEINS, RAW_HITS
+from nearloci.sinks.profiles import as_profile_text, write_profiles, write_scored_profiles
 from nearloci.sources.files import FolderFiles
 from nearloci.sources.profiles import read_profiles
 from nearloci.sources.tables import Collection
-from tests.support import MOVES, bag, delivered, files_in, frame, profile_text, random_text
+from tests.support import MOVES, bag, delivered, file_text, files_in, frame, profile_text, random_text
+from tests.traffic import traffic
 
 
 def test_each_copy_of_an_operon_gives_one_row_with_a_block_per_gene(spark, tmp_path, monkeypatch):
@@ -109,3 +111,15 @@ def test_family_profiles_accept_their_members_and_refuse_them_reversed(spark, sa
         usual = (cell for cell, count in shown.items() if 2 * count > len(matches))
         is_best += [scores[at, RESIDUES.index(letter)] == scores[at].max() for at, letter in usual]
     assert np.mean(reached) >= 0.95 and np.mean(reached_reversed) <= 0.05 and np.mean(is_best) >= 0.99
+
+
+def test_built_profiles_are_written_without_shuffling_their_text(spark, tmp_path):
+    scores = np.random.default_rng(5).integers(-6000, 4300, (30, 40, len(RESIDUES)))
+    rows = [(f"P{number}", 10.5 + number, matrix.tolist()) for number, matrix in enumerate(scores)]
+    built = frame(spark, rows, "query_name string, min_score double, scores array<array<int>>")
+    with traffic(spark) as moved:
+        write_scored_profiles(built, f"{tmp_path}/direct.hmm")
+    fitted = multiple_alignment.by_position(built).selectExpr("*", "score / 1000 AS score_bits")
+    write_profiles(as_profile_text(fitted), f"{tmp_path}/gathered.hmm")
+    assert file_text(tmp_path / "direct.hmm") == file_text(tmp_path / "gathered.hmm") != ""
+    assert moved["shuffled_rows"] == len(rows) and moved["shuffled_bytes"] < 6 * scores.size
