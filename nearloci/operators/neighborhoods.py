@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearloci.functions.sequences import reverse_complement, without_stop
 from nearloci.operators.annotate import project_hits
-from nearloci.operators.joins import join_aggregate, join_ranges
+from nearloci.operators.joins import join_aggregate, join_ranges, narrowed_to_spans
 from nearloci.operators.ordered import running
 from nearloci.operators.orf_index import one_per_site, sound_orfs
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
@@ -41,7 +41,8 @@ def anchor_neighborhood(sites: DataFrame, orfs: DataFrame, anchor: str, reach: i
 
 def genes_inside(clusters: DataFrame, sites: DataFrame, orfs: DataFrame) -> DataFrame:
     """The genes within a cluster's span that are not among the matched ``sites``."""
-    spanned = join_ranges(sound_orfs(orfs), clusters.select(*CLUSTER, "first_id", "last_id"), SCAFFOLD)
+    spans = materialize(clusters.select(*CLUSTER, "first_id", "last_id"))
+    spanned = join_ranges(narrowed_to_spans(sound_orfs(orfs), spans, SCAFFOLD), spans, SCAFFOLD)
     return one_per_site(spanned).join(sites, SITE, "left_anti").select(*CLUSTER, "protein_id", "protein", *COORDINATES)
 
 
