@@ -4,8 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from nearloci.kernels.arrays import ranges, run_starts
+from nearloci.kernels.domain_filter import possible_hits
 from nearloci.kernels.placements import CELLS_AT_ONCE, ProteinSlab, score_matrices
 
 # The prior odds, in bits, against a match being due to composition alone.
@@ -212,8 +214,15 @@ def find_domains(residues: pa.Array, profiles: pa.Table, prefilter: bool) -> Ite
     which may span several of those, and ``bias`` is what a domain owes to its composition, in bits. With
     ``prefilter``, proteins that can't reach the profile's ``min_score`` may be left out.
     """
-    slab = ProteinSlab(residues)
-    for number, (match, transitions) in enumerate(zip(score_matrices(profiles), transition_matrices(profiles))):
-        cutoff = profiles["min_score"][number].as_py() if prefilter else None
-        for found in _domains(slab, match.astype(np.int64), transitions, cutoff):
-            yield {**found, "profile_row": np.full(len(found["bias"]), number)}
+    matches, transitions = score_matrices(profiles), transition_matrices(profiles)
+    cutoffs, lengths = profiles["min_score"].to_numpy(), pc.binary_length(residues).fill_null(0).to_numpy()
+    if prefilter:
+        candidates = possible_hits(residues, matches, transitions, cutoffs - ROUNDING_BITS)
+    else:
+        candidates = [np.arange(len(residues))] * len(matches)
+    for number, (match, moves, proteins) in enumerate(zip(matches, transitions, candidates)):
+        for rows in np.split(proteins, run_starts(np.cumsum(lengths[proteins]) // CELLS_AT_ONCE))[1:]:
+            slab = ProteinSlab(residues.take(rows))
+            for found in _domains(slab, match.astype(np.int64), moves, cutoffs[number] if prefilter else None):
+                owners = rows[found["protein_row"]]
+                yield {**found, "protein_row": owners, "profile_row": np.full(len(owners), number)}

@@ -23,6 +23,9 @@ from nearloci.sources.profiles import COST, MILLIBITS, POSITION_LINE, SPACE, mod
 _TRANSITION_LINE = rf"\A(?:[^\n]*+\n){{2}}{SPACE}*+({COST}(?:{SPACE}++{COST}){{6}})(?!{SPACE}*+\S)"
 _IMPOSSIBLE_MOVE = -2_000_000
 
+# So few proteins pass the filter that those of several slabs are best aligned together.
+FILTERED_SLABS = 8
+
 
 def _transition_lines() -> Column:
     """For each position in order, its transition line; empty if it can't be read."""
@@ -75,11 +78,12 @@ def align_domains(proteins: DataFrame, library: ProfileLibrary, prefilter: bool
     """One row per domain, with ``ali_from``, ``ali_to`` and its parts of the score.
 
     ``variant`` tells apart different sequences under one name. The ``prefilter`` skips only pairs that provably
-    miss the cutoff; without it, their domains are returned too, which takes several times as long.
+    miss the cutoff; without it, their domains are returned too, which takes many times as long.
     """
     sequences = searchable(proteins).withColumn("variant", F.xxhash64("residues"))
     columns = "ali_from bigint, ali_to bigint, millibits bigint, best_millibits bigint, bias double"
-    domains = library.scan(sequences, partial(find_domains, prefilter=prefilter), columns)
+    n_slabs = FILTERED_SLABS if prefilter else 1
+    domains = library.scan(sequences, partial(find_domains, prefilter=prefilter), columns, n_slabs=n_slabs)
     return domains.dropDuplicates([*HIT, "variant", "ali_from"])
 
 
