@@ -76,11 +76,15 @@ def _distinct_sequences(proteins: DataFrame) -> DataFrame:
     return materialize(_digested(proteins).select("digest", "residues").dropDuplicates(["digest"]))
 
 
-def _residue_counts(placed: DataFrame, sequences: DataFrame, profiles: DataFrame) -> DataFrame:
+def _placed(sequences: DataFrame, library: ProfileLibrary) -> DataFrame:
+    """The hits, each with its ``sequence``, so that they need not be joined to all the sequences again."""
+    return place_profiles(sequences.withColumn("sequence", F.col("residues")), library)
+
+
+def _residue_counts(placed: DataFrame, profiles: DataFrame) -> DataFrame:
     """``counts``: for each profile and ``pos``, how many placed sequences have each of the 20 residues."""
-    sized = placed.join(sequences, "digest").join(profiles.select("query_name", "n_positions"), "query_name")
-    letters = sized.selectExpr(
-        "query_name", "posexplode(split(substr(residues, match_start, n_positions), '')) AS (place, letter)"
+    letters = placed.join(profiles.select("query_name", "n_positions"), "query_name").selectExpr(
+        "query_name", "posexplode(split(substr(sequence, match_start, n_positions), '')) AS (place, letter)"
     )
     counts = ", ".join(f"count_if(letter = '{residue}')" for residue in RESIDUES)
     return letters.groupBy("query_name", F.expr("place + 1").alias("pos")).agg(F.expr(f"array({counts}) AS counts"))
@@ -89,7 +93,7 @@ def _residue_counts(placed: DataFrame, sequences: DataFrame, profiles: DataFrame
 def refit_profiles(proteins: DataFrame, library: ProfileLibrary) -> DataFrame:
     """Re-estimate position scores, with one pseudocount, from the distinct sequences that reach the cutoffs."""
     size, sequences = len(RESIDUES), _distinct_sequences(proteins)
-    counts = _residue_counts(place_profiles(sequences, library), sequences, library.profiles)
+    counts = _residue_counts(_placed(sequences, library), library.profiles)
     return (
         counts.selectExpr("*", "aggregate(counts, 0L, (total, n) -> total + n) AS total")
         .selectExpr("query_name", "pos", "total", "posexplode(counts) AS (letter, n_observed)")
@@ -103,16 +107,17 @@ def refit_profiles(proteins: DataFrame, library: ProfileLibrary) -> DataFrame:
     )
 
 
-def _rebuilt_profiles(members: DataFrame, sequences: DataFrame, profiles: DataFrame, prior_weight: float) -> DataFrame:
+def _rebuilt_profiles(members: DataFrame, profiles: DataFrame, prior_weight: float) -> DataFrame:
     """The profiles with their members' residues mixed in; the original counts as ``prior_weight`` members."""
     size = len(RESIDUES)
     total = "aggregate(counts, 0L, (total, n) -> total + n)"
     odds = f"({size} * n + {prior_weight}D * pow(2, prior / {MILLIBITS})) / (total + {prior_weight}D)"
     mixed = f"zip_with(counts, priors, (n, prior) -> int(greatest(rint({MILLIBITS} * log2({odds})), {MIN_SCORE})))"
+    counts = _residue_counts(members, profiles).selectExpr("*", f"{total} AS total")
     return (
         profiles.selectExpr("query_name", "n_positions", "min_score", "posexplode(scores) AS (place, priors)")
         .withColumn("pos", F.col("place") + 1)
-        .join(_residue_counts(members, sequences, profiles).selectExpr("*", f"{total} AS total"), ["query_name", "pos"])
+        .join(counts.hint("merge"), ["query_name", "pos"])
         .groupBy("query_name", "n_positions", "min_score")
         .agg(F.expr(f"sort_array(collect_list(struct(pos, {mixed} AS scores))).scores AS scores"))
     )
@@ -126,16 +131,17 @@ def iterative_search(proteins: DataFrame, original: ProfileLibrary, prior_weight
     and ``match_start`` it had then. Iteration 1 is the plain seeded search.
     """
     sequences = _distinct_sequences(proteins)
-    members = joined = materialize(place_profiles(sequences, original).withColumn("iteration", F.lit(1)))
+    members = joined = materialize(_placed(sequences, original).withColumn("iteration", F.lit(1)))
     iteration = 1
     while not joined.isEmpty():
         iteration += 1
         grown = original.profiles.join(joined.select("query_name").distinct(), "query_name", "left_semi")
-        found = place_profiles(sequences, ProfileLibrary(_rebuilt_profiles(members, sequences, grown, prior_weight)))
-        new = found.join(members, ["digest", "query_name"], "left_anti")
+        found = _placed(sequences, ProfileLibrary(_rebuilt_profiles(members, grown, prior_weight)))
+        # Without the hint, each pass would broadcast all members anew, by way of the driver.
+        new = found.join(members.hint("merge"), ["digest", "query_name"], "left_anti")
         joined = materialize(new.withColumn("iteration", F.lit(iteration)))
         members = members.unionByName(joined)
 
-    named = _digested(proteins).select(*PROTEIN, "digest").join(members, "digest")
+    named = _digested(proteins).select(*PROTEIN, "digest").join(members.drop("sequence").hint("merge"), "digest")
     first_joined = first_per_group(named.drop("digest"), HIT, ["iteration", F.desc("full_score"), "match_start"])
     return first_joined.select(*HIT, "iteration", "full_score", "match_start")

@@ -249,6 +249,14 @@ def test_iteration_reaches_members_through_intermediates(spark):
     assert joined == {**dict.fromkeys(family, 1), "distant": 2}
 
 
+def test_neither_members_nor_sequences_are_broadcast_between_iterations(spark, stored_plans):
+    table = proteins(spark, {f"p{number}": MOTIF + "A" * number for number in range(20)})
+    library = ProfileLibrary.ungapped(profiles(spark, P=MOTIF), frame(spark, [("P", 40.0)], CUTOFFS))
+    assert iterative_search(table, library).count() == 20
+    joins = [line for plan in stored_plans for line in plan.splitlines() if "Join [digest" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+
+
 def test_the_first_iteration_is_the_plain_search(spark, sample_folder):
     found = searches.iterative_profile_search(spark, sample_folder)
     assert bag(found.where("iteration = 1").drop("iteration")) == bag(stated(sample_folder, "hits_above_cutoffs"))
