@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearloci.operators.annotate import project_hits
+from nearloci.operators.joins import narrowed_to
 from nearloci.operators.ordered import block_of, rank_by_count
 from nearloci.operators.orf_index import one_per_site, sound_orfs
 from nearloci.operators.proximity import DEFAULT_THRESHOLD
@@ -92,7 +93,7 @@ def gene_adjacency(best_per_orf: DataFrame, orfs: DataFrame) -> DataFrame:
     """Pairs of directly adjacent genes, each under its best name, by relative direction and with their spacing."""
     named = best_per_orf.where("gene_name IS NOT NULL")
     names = materialize(named.selectExpr(*SITE, "protein AS named", "gene_name"))
-    genes = one_per_site(sound_orfs(orfs).join(names, SITE), "named").where("protein = named")
+    genes = one_per_site(narrowed_to(sound_orfs(orfs), names, SITE).join(names, SITE), "named").where("protein = named")
     genes = materialize(genes.selectExpr(*SITE, "struct(gene_name AS name, start_pos, end_pos, strand) AS gene"))
     lower = genes.withColumnRenamed("gene", "low")
     higher = genes.selectExpr(*SCAFFOLD, "protein_id - 1 AS protein_id", "gene AS high")

@@ -2,8 +2,11 @@
 
 import pytest
 
-from nearloci.operators import joins
+from nearloci.operators import annotate, joins
+from nearloci.operators.gene_pairs import gene_adjacency
 from nearloci.operators.neighborhoods import genes_inside
+from nearloci.operators.ranking import annotate_best_hits
+from nearloci.schemas import PROFILE_METADATA, SCORES
 from nearloci.session import setting
 from tests.support import bag, frame
 from tests.traffic import traffic
@@ -32,3 +35,13 @@ def test_only_the_orfs_near_clusters_are_shuffled(spark, orfs):
         found = bag(genes_inside(clusters, pairs_of_sites(spark, 2), orfs).select("cluster_id", "protein"))
     assert found == bag((first, f"s_{first + 1}") for first in FIRSTS)
     assert 0 < moved["shuffled_rows"] < N_ORFS / 10
+
+
+def test_only_matched_orfs_are_shuffled_for_adjacency(spark, orfs, monkeypatch):
+    monkeypatch.setattr(annotate, "MAX_SHUFFLED_ORF_BYTES", 1000)
+    columns = "genome", "'s_' || protein_id AS protein", "'P' AS query_name", *(f"1D AS {name}" for name in SCORES)
+    hits, metadata = pairs_of_sites(spark, 1).selectExpr(*columns), frame(spark, [("P", "p")], PROFILE_METADATA)
+    with traffic(spark) as moved:
+        found = bag(gene_adjacency(annotate_best_hits(hits, orfs, metadata, "orf"), orfs))
+    assert found == bag([("p", "p", "tandem", len(FIRSTS), 1, 10.0)])
+    assert 0 < moved["shuffled_rows"] < N_ORFS / 10
