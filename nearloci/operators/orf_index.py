@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nearloci.functions.names import has_ordinal
 from nearloci.operators.annotate import split_protein_name
-from nearloci.operators.joins import join_in_blocks
+from nearloci.operators.joins import join_in_blocks, narrowed_to
 from nearloci.operators.ordered import chains, number_sorted
 from nearloci.operators.ranking import first_per_group
 from nearloci.schemas import COORDINATES, SCAFFOLD, SITE
@@ -48,10 +48,10 @@ def distinct_genes(orfs: DataFrame) -> DataFrame:
 def genes_at(sites: DataFrame, orfs: DataFrame) -> DataFrame:
     """The :func:`distinct_genes` at the positions in ``sites``.
 
-    The positions are stored first, so that the planner can see when they are few enough to filter the ORFs
-    where they lie.
+    The positions are stored first, so that the other ORFs can be dropped where they are read.
     """
-    return one_per_site(sound_orfs(orfs).join(materialize(sites.select(*SITE).distinct()), SITE, "left_semi"))
+    wanted = materialize(sites.selectExpr(*SCAFFOLD, "bigint(protein_id) AS protein_id").distinct())
+    return one_per_site(narrowed_to(sound_orfs(orfs), wanted, SITE).join(wanted, SITE, "left_semi"))
 
 
 def orf_index(orfs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from nearloci.operators import annotate, joins
+from nearloci.operators.clusters import basepair_clusters
 from nearloci.operators.gene_pairs import gene_adjacency
 from nearloci.operators.neighborhoods import genes_inside
 from nearloci.operators.ranking import annotate_best_hits
@@ -45,3 +46,11 @@ def test_only_matched_orfs_are_shuffled_for_adjacency(spark, orfs, monkeypatch):
         found = bag(gene_adjacency(annotate_best_hits(hits, orfs, metadata, "orf"), orfs))
     assert found == bag([("p", "p", "tandem", len(FIRSTS), 1, 10.0)])
     assert 0 < moved["shuffled_rows"] < N_ORFS / 10
+
+
+def test_only_matched_orfs_are_shuffled_for_clusters_by_bases(spark, orfs):
+    sites = pairs_of_sites(spark, 3).selectExpr("genome", "scaffold", "int(protein_id) AS protein_id")
+    with traffic(spark) as moved:
+        found = bag(basepair_clusters(sites, orfs).select("first_id", "last_id", "n_orfs"))
+    assert found == bag((first, first + 3, 2) for first in FIRSTS)
+    assert 0 < moved["shuffled_rows"] < N_ORFS / 10
