@@ -2,6 +2,7 @@
 
 import pytest
 
+from nearloci.learning.same_operon import describe_pairs
 from nearloci.operators import annotate, joins
 from nearloci.operators.clusters import basepair_clusters
 from nearloci.operators.gene_pairs import gene_adjacency
@@ -54,3 +55,11 @@ def test_only_matched_orfs_are_shuffled_for_clusters_by_bases(spark, orfs):
         found = bag(basepair_clusters(sites, orfs).select("first_id", "last_id", "n_orfs"))
     assert found == bag((first, first + 3, 2) for first in FIRSTS)
     assert 0 < moved["shuffled_rows"] < N_ORFS / 10
+
+
+def test_only_the_orfs_of_labelled_pairs_are_shuffled(spark, orfs):
+    rows = [("g", f"s_{first}", f"s_{first + 2}") for first in FIRSTS]
+    with traffic(spark) as moved:
+        found = bag(describe_pairs(frame(spark, rows, "genome string, protein_a string, protein_b string"), orfs))
+    assert found == bag((*row, True, False, 1, 110) for row in rows)
+    assert 0 < moved["shuffled_rows"] < N_ORFS / 10
