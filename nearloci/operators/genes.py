@@ -18,9 +18,12 @@ from nearloci.operators.ordered import running
 from nearloci.operators.regions import cut_regions
 from nearloci.operators.tiles import TILE, TILE_COLUMNS, Tiles, cut_tiles
 from nearloci.schemas import COORDINATES, SCAFFOLD
+from nearloci.session import setting
 from nearloci.workspace import materialize
 
 MIN_ORF_BASES = 90
+# How much DNA reaches a Python worker at a time; it holds each batch several times over.
+BATCH_BYTES = 2 << 20
 
 TILE_GENES = "genome string, scaffold string, tile_no int, rank bigint, start_pos bigint, end_pos bigint, strand int"
 
@@ -76,7 +79,8 @@ def call_six_frames(
                 yield pa.record_batch(blanks | {"aside": aside})
 
     tiles = cut_tiles(records).rows
-    found = materialize(tiles.mapInArrow(call_or_set_aside, f"{columns}, aside {tiles.schema.simpleString()}"))
+    with setting(records.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        found = materialize(tiles.mapInArrow(call_or_set_aside, f"{columns}, aside {tiles.schema.simpleString()}"))
     aside, whole = found.where("rank IS NULL").select("aside.*"), found.where("rank IS NOT NULL").drop("aside")
     return GeneCalls(call_by_tile(Tiles(aside), lambda pieces: pieces.mapInArrow(call, columns), whole), aside)
 
