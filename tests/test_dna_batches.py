@@ -28,3 +28,9 @@ def scaffolds(spark, monkeypatch):
 
 def test_genes_are_predicted_from_small_batches(scaffolds):
     assert bag(genes.predict_genes(scaffolds).select("residues")) == {(f"M{'A' * 40}*",): N_SCAFFOLDS}
+
+
+def test_calls_are_compared_from_small_batches(scaffolds):
+    call = "scaffold || '_1' AS protein", "1L AS start_pos", f"{len(GENE)}L AS end_pos", "1 AS strand"
+    compared = genes.compare_gene_calls(genes.find_orfs(scaffolds), scaffolds.selectExpr("genome", *call), scaffolds)
+    assert bag(compared) == bag([("g", *[N_SCAFFOLDS] * 4, 0, 1.0)])
