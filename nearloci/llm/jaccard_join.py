@@ -24,12 +24,15 @@ from nearloci.llm.documents import KEY, KEY_SCHEMA, arrow_schema, keyed_bytes, t
 from nearloci.llm.segment_signatures import SKETCH_WORDS, SizeBands, parity_sketch, shingle_set
 from nearloci.operators.components import connected_components, with_component
 from nearloci.operators.joins import join_aggregate, join_in_blocks
+from nearloci.operators.ranking import first_per_group
 from nearloci.session import brief_shuffles
 from nearloci.workspace import materialize
 
 # Open pairs are compared directly once they are this few for each probe, or after this many rounds of pivots.
 PAIRS_PER_PROBE = 8
 MAX_PIVOT_ROUNDS = 4
+# Pivots are also given up once a round leaves more than this share of the components that the probes meet.
+MAX_SHARE_LEFT = 0.75
 BLOCK_SETS = 2048
 SLAB_BYTES = 1 << 20
 
@@ -130,16 +133,18 @@ class JaccardJoin:
         """The connected components of all links, without listing the pairs inside a family.
 
         Each list names one of its sets as pivot, and a set is compared with the nearest pivot of the lists that it
-        probes. That joins up a family in linear time. In the end, every probe meets all holders of its list that are
-        still in another component.
+        probes. That joins up a family in linear time. It is repeated only while it thins out the crowded lists, which
+        it can't in a family below the threshold. In the end, every probe meets all holders of its list that are still
+        in another component.
         """
-        entries, n_open = _open_entries(self.entries.withColumn("component", F.col("id")), 0)
+        entries, n_open, n_met = _open_entries(self.entries.withColumn("component", F.col("id")), 0)
         links = materialize(self._verified(self._nearest_pivots(entries)))
         for round_no in range(1, MAX_PIVOT_ROUNDS + 1):
             components = connected_components(links)
             relabelled = with_component(entries.select(*self.entries.columns), "id", components)
-            entries, n_open = _open_entries(relabelled, round_no)
-            if n_open <= PAIRS_PER_PROBE or round_no == MAX_PIVOT_ROUNDS:
+            n_met_before = n_met
+            entries, n_open, n_met = _open_entries(relabelled, round_no)
+            if n_open <= PAIRS_PER_PROBE or n_met > MAX_SHARE_LEFT * n_met_before or round_no == MAX_PIVOT_ROUNDS:
                 break
             found = materialize(self._verified(self._nearest_pivots(entries)))
             if found.isEmpty():
@@ -299,27 +304,32 @@ def _allocate(postings: DataFrame) -> DataFrame:
     return holders.union(probes.selectExpr(*_LIST, "id", "true"))
 
 
-def _open_entries(entries: DataFrame, seed: int) -> tuple[DataFrame, float]:
-    """The entries of the lists in which a probe can meet another ``component``, and how many sets it meets on average.
+def _open_entries(entries: DataFrame, seed: int) -> tuple[DataFrame, float, float]:
+    """The entries of the lists in which a probe can meet another ``component``.
 
-    Each gets its list's ``pivot`` and ``largest`` component.
+    Each gets its list's ``pivot`` and ``largest`` component. Near copies meet in most of their segments, so of the
+    lists with the same probes and holders, by a hash of 128 bits, only one is kept. Also returns how many sets a probe
+    meets on average, and how many components all probes meet together.
     """
     drawn = F.when(~F.col("is_probe"), F.struct(F.xxhash64("id", F.lit(seed)).alias("draw"), "id", "component"))
     parts = entries.groupBy(*_LIST, "component").agg(
         F.expr("double(count_if(is_probe)) AS n_probes"),
         F.expr("count_if(NOT is_probe) AS n_holders"),
         F.min(drawn).alias("pivot"),
+        *(F.bit_xor(F.xxhash64(F.lit(half), "id", "is_probe")).alias(half) for half in _DIGEST),
     )
     lists = parts.groupBy(*_LIST).agg(
         F.expr("count(*) > 1 AND max(n_probes) > 0 AND max(n_holders) > 0 AS is_open"),
         F.expr("greatest(sum(n_probes) * sum(n_holders) - sum(n_probes * n_holders), 1) AS n_pairs"),
         F.expr("sum(n_probes) AS n_probes"),
         F.expr("max_by(component, n_holders) AS largest"),
+        F.expr("sum(n_probes) * count_if(n_holders > 0) AS n_met"),
         F.min("pivot").alias("pivot"),
+        *(F.bit_xor(half).alias(half) for half in _DIGEST),
     )
-    lists = materialize(lists.where("is_open"))
-    (n_open,) = lists.selectExpr("zeroifnull(sum(n_pairs) / sum(n_probes))").first()
-    return materialize(entries.join(lists.select(*_LIST, "pivot", "largest"), _LIST)), n_open
+    lists = materialize(first_per_group(lists.where("is_open"), _DIGEST, _LIST))
+    totals = lists.selectExpr("zeroifnull(sum(n_pairs) / sum(n_probes))", "zeroifnull(sum(n_met))").first()
+    return materialize(entries.join(lists.select(*_LIST, "pivot", "largest"), _LIST)), *totals
 
 
 def _sketch_difference() -> Column:

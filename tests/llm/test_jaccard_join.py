@@ -122,6 +122,24 @@ def test_a_large_family_is_joined_without_comparing_its_pairs(spark, monkeypatch
     assert bag(groups.select("component_id")) == {(0,): 1400} and sum(n_compared) < 3 * len(rows)
 
 
+def test_pivots_are_given_up_in_a_family_below_the_threshold(spark, monkeypatch):
+    rounds, pivots = [], JaccardJoin._nearest_pivots
+    monkeypatch.setattr(JaccardJoin, "_nearest_pivots", lambda *given: rounds.append(1) or pivots(*given))
+    rng = random.Random(6)
+    changes = [set(rng.sample(range(100), 10)) for _ in range(300)]
+    texts = (" ".join(f"new{n}.{at}" if at in own else f"w{at}" for at in range(100)) for n, own in enumerate(changes))
+    rows = list(enumerate(texts))
+    groups = JaccardJoin.build(documents(spark, rows), 1, Fraction(9, 10)).groups()
+    assert bag(groups.drop("text_hash")) == bag((n, 100, n) for n, _ in rows) and len(rounds) == 1
+
+
+def test_near_copies_that_meet_in_many_segments_keep_few_lists(spark):
+    text = " ".join(f"w{at}" for at in range(2000))
+    entries = JaccardJoin.build(documents(spark, [(1, text), (2, f"{text} more")]), 1, Fraction(9, 10)).entries
+    still_open, *_ = jaccard_join._open_entries(entries.selectExpr("*", "id AS component"), 0)
+    assert entries.count() > 500 and 0 < still_open.count() < 20
+
+
 def test_steps_are_spent_where_a_common_passage_is_not(spark):
     rng = random.Random(4)
     passage = prose(rng, 150)
