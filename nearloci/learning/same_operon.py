@@ -7,7 +7,7 @@ from nearloci.functions.names import has_ordinal, ordinal_of, scaffold_of
 from nearloci.learning import classifier
 from nearloci.operators.annotate import split_protein_name
 from nearloci.operators.orf_index import genes_at
-from nearloci.schemas import PROTEIN
+from nearloci.schemas import COORDINATES, PROTEIN, SITE
 from nearloci.workspace import materialize
 
 # Spacing matters only between genes of one strand, and differently for direct neighbours and for the rest.
@@ -27,15 +27,27 @@ FEATURES = [
 ]
 
 
+def _with_gene(pairs: DataFrame, genes: DataFrame, side: str) -> DataFrame:
+    """Add the gene named ``protein_<side>`` as the column ``side``. The pairs go to the genes, which stay in place."""
+    protein, site = f"protein_{side}", ["genome", "_scaffold", "_ordinal"]
+    genes = genes.select(*SITE, "protein", F.struct("protein_id", *COORDINATES)).toDF(*site, "_protein", side)
+    placed = pairs.withColumns({"_scaffold": scaffold_of(protein), "_ordinal": ordinal_of(protein)})
+    # An equality would become a further join key, for which Spark would shuffle the genes again.
+    same_name = F.col("_protein").between(F.col(protein), F.col(protein))
+    return placed.join(genes.hint("merge"), site).where(same_name).select(*pairs.columns, side)
+
+
 def describe_pairs(pairs: DataFrame, orfs: DataFrame) -> DataFrame:
-    """Add spacing and strands to the pairs whose ``protein_a`` and ``protein_b`` lie on one scaffold."""
+    """Add spacing and strands to the pairs whose ``protein_a`` and ``protein_b`` lie on one scaffold.
+
+    Both genes are looked up by position, so the two joins share the shuffle that chose each position's gene.
+    """
     named = split_protein_name(pairs.selectExpr("genome", "explode(array(protein_a, protein_b)) AS protein"))
     genes = genes_at(named, orfs)
-    genes = materialize(genes.selectExpr(*PROTEIN, "struct(scaffold, protein_id, start_pos, end_pos, strand) AS gene"))
     return (
-        pairs.join(genes.toDF("genome", "protein_a", "a"), ["genome", "protein_a"])
-        .join(genes.toDF("genome", "protein_b", "b"), ["genome", "protein_b"])
-        .where("a.scaffold = b.scaffold")
+        pairs.where(scaffold_of("protein_a") == scaffold_of("protein_b"))
+        .transform(_with_gene, genes, "a")
+        .transform(_with_gene, genes, "b")
         .selectExpr(
             *pairs.columns,
             "a.strand = b.strand AS same_strand",
@@ -54,7 +66,7 @@ def score_pairs(pairs: DataFrame, orfs: DataFrame, model: classifier.Model) -> D
 
 def learn_same_operon(labels: DataFrame, orfs: DataFrame, model_path: str) -> DataFrame:
     """Fit a model to the labels that aren't held out, store it, and score every labelled pair with it."""
-    described = materialize(describe_pairs(labels, orfs))
+    described = materialize(describe_pairs(labels, orfs).drop("genome", "protein_a", "protein_b"))
     model = classifier.fit(described.where("NOT held_out"), FEATURES, "same_operon")
     classifier.save(labels.sparkSession, model, model_path)
     return described.select("label_id", "held_out", classifier.probability(model, FEATURES).alias("probability"))

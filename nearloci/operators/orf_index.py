@@ -48,10 +48,11 @@ def distinct_genes(orfs: DataFrame) -> DataFrame:
 def genes_at(sites: DataFrame, orfs: DataFrame) -> DataFrame:
     """The :func:`distinct_genes` at the positions in ``sites``.
 
-    The positions are stored first, so that the other ORFs can be dropped where they are read.
+    The positions are stored first, so that the other ORFs can be dropped where they are read. Positions and ORFs are
+    each shuffled once, and the genes stay partitioned by position.
     """
-    wanted = materialize(sites.selectExpr(*SCAFFOLD, "bigint(protein_id) AS protein_id").distinct())
-    return one_per_site(narrowed_to(sound_orfs(orfs), wanted, SITE).join(wanted, SITE, "left_semi"))
+    wanted = materialize(sites.selectExpr(*SCAFFOLD, "bigint(protein_id) AS protein_id"))
+    return one_per_site(narrowed_to(sound_orfs(orfs), wanted, SITE).join(wanted.distinct(), SITE, "left_semi"))
 
 
 def orf_index(orfs: DataFrame) -> DataFrame:

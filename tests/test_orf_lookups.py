@@ -8,8 +8,9 @@ from nearloci.operators.clusters import basepair_clusters
 from nearloci.operators.gene_pairs import gene_adjacency
 from nearloci.operators.neighborhoods import genes_inside
 from nearloci.operators.ranking import annotate_best_hits
-from nearloci.schemas import PROFILE_METADATA, SCORES
+from nearloci.schemas import ORFS, PROFILE_METADATA, SCORES
 from nearloci.session import setting
+from nearloci.workspace import materialize
 from tests.support import bag, frame
 from tests.traffic import traffic
 
@@ -63,3 +64,23 @@ def test_only_the_orfs_of_labelled_pairs_are_shuffled(spark, orfs):
         found = bag(describe_pairs(frame(spark, rows, "genome string, protein_a string, protein_b string"), orfs))
     assert found == bag((*row, True, False, 1, 110) for row in rows)
     assert 0 < moved["shuffled_rows"] < N_ORFS / 10
+
+
+def test_both_genes_of_the_pairs_come_from_one_shuffle(spark, orfs):
+    n_pairs = N_ORFS // 10
+    names = "'s_' || (10 * id) AS protein_a", "'s_' || (10 * id + 2) AS protein_b"
+    pairs, orfs = materialize(spark.range(n_pairs).selectExpr("'g' AS genome", *names)), materialize(orfs)
+    with traffic(spark) as moved:
+        found = bag(describe_pairs(pairs, orfs).select("same_strand", "is_divergent", "n_between", "gap"))
+    assert found == {(True, False, 1, 110): n_pairs}
+    # Two positions, two ORFs and at most two words of the filter for each pair, which itself goes to both genes.
+    assert moved["shuffled_rows"] < 8.5 * n_pairs
+
+
+def test_a_pair_must_spell_the_names_of_the_genes_kept_at_its_positions(spark):
+    calls = [("s_1", 1, 90, -1), ("s_01", 5, 90, 1), ("s_002", 101, 190, 1), ("s_2", 111, 190, 1), ("t_2", 1, 90, 1)]
+    names = [("s_1", "s_002"), ("s_002", "s_1"), ("s_002", "s_1"), ("s_01", "s_002"), ("s_1", "s_2"), ("s_1", "t_2")]
+    rows = [("g", "own", *pair) for pair in [*names, ("s_1", "s_+2"), ("s_1", "s"), ("s_1", None)]]
+    pairs = frame(spark, rows, "genome string, scaffold string, protein_a string, protein_b string")
+    described = describe_pairs(pairs, frame(spark, [("g", *call) for call in 2 * calls], ORFS))
+    assert bag(described) == bag((*row, False, True, 0, 10) for row in rows[:3])
