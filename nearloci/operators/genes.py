@@ -35,6 +35,12 @@ class GeneCalls(NamedTuple):
     rejected: DataFrame
 
 
+def _store_calls(calls: DataFrame) -> DataFrame:
+    """Run a gene caller's plan into a stored table, handing Python ``BATCH_BYTES`` of DNA at a time."""
+    with setting(calls.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        return materialize(calls)
+
+
 def call_by_tile(tiles: Tiles, caller: Callable[[DataFrame], DataFrame], whole: DataFrame | None = None) -> DataFrame:
     """Run a gene caller once on every stored tile and name its genes ``<scaffold>_<ordinal>``.
 
@@ -44,7 +50,7 @@ def call_by_tile(tiles: Tiles, caller: Callable[[DataFrame], DataFrame], whole:
     """
     genes = (caller(tiles.whole) if whole is None else whole).selectExpr("0L AS n_before", "*")
     if tiles.has_pieces():
-        pieces = materialize(caller(tiles.pieces))
+        pieces = _store_calls(caller(tiles.pieces))
         offsets = running(pieces.groupBy(*TILE).count(), SCAFFOLD, "tile_no", "sum", "count", "n_before").drop("count")
         genes = genes.unionByName(pieces.join(offsets, TILE).fillna({"n_before": 0}))
     return genes.selectExpr(
@@ -79,8 +85,7 @@ def call_six_frames(
                 yield pa.record_batch(blanks | {"aside": aside})
 
     tiles = cut_tiles(records).rows
-    with setting(records.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
-        found = materialize(tiles.mapInArrow(call_or_set_aside, f"{columns}, aside {tiles.schema.simpleString()}"))
+    found = _store_calls(tiles.mapInArrow(call_or_set_aside, f"{columns}, aside {tiles.schema.simpleString()}"))
     aside, whole = found.where("rank IS NULL").select("aside.*"), found.where("rank IS NOT NULL").drop("aside")
     return GeneCalls(call_by_tile(Tiles(aside), lambda pieces: pieces.mapInArrow(call, columns), whole), aside)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from nearloci.kernels import orfs
-from nearloci.operators import genes
+from nearloci.operators import genes, tiles
 from tests.support import bag
 
 N_SCAFFOLDS = 120
@@ -34,3 +34,12 @@ def test_calls_are_compared_from_small_batches(scaffolds):
     call = "scaffold || '_1' AS protein", "1L AS start_pos", f"{len(GENE)}L AS end_pos", "1 AS strand"
     compared = genes.compare_gene_calls(genes.find_orfs(scaffolds), scaffolds.selectExpr("genome", *call), scaffolds)
     assert bag(compared) == bag([("g", *[N_SCAFFOLDS] * 4, 0, 1.0)])
+
+
+def test_the_tiles_of_long_scaffolds_come_in_small_batches(scaffolds, monkeypatch):
+    monkeypatch.setattr(tiles, "task_count", lambda spark: 1)
+    bases = f"repeat('{GENE}' || repeat('N', 10000 + length(scaffold)), 600) AS bases"
+    long = scaffolds.where("scaffold IN ('s0', 's1')").selectExpr("genome", "scaffold", bases)
+    call = "scaffold || '_1' AS protein", "1L AS start_pos", f"{len(GENE)}L AS end_pos", "1 AS strand"
+    compared = genes.compare_gene_calls(genes.find_orfs(long), long.selectExpr("genome", *call), long)
+    assert bag(compared) == bag([("g", 1200, 2, 2, 2, 1198, 1.0)])
